@@ -1,0 +1,77 @@
+"""Literals, names and clauses in Spark SQL text."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for ``groupBy`` and ``agg``, which take no SQL text themselves."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def identifier(name: str) -> str:
+    """A column name that may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string(value: str) -> str:
+    """A string literal. Dollars are escaped so that Spark substitutes no ``${variable}`` in it."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"
+
+
+def double(value: float) -> str:
+    """A literal of type double; a bare ``12.1`` would be a decimal."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def one_of(expression: str, values: Iterable[str]) -> str:
+    return f"{expression} IN ({', '.join(map(string, values))})"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
+
+
+def first_case(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The result of the first ``(condition, result)`` pair whose condition holds."""
+    branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in cases)
+    return f"CASE {branches} ELSE {otherwise} END" if branches else otherwise
+
+
+def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """An ``OVER`` clause."""
+    clauses = [
+        f"PARTITION BY {', '.join(partition)}" if partition else "",
+        f"ORDER BY {', '.join(order)}" if order else "",
+        frame,
+    ]
+    return f"OVER ({' '.join(filter(None, clauses))})"
+
+
+RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
+def stack(columns: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
+    """A generator that turns each input row into the given rows of expressions."""
+    rows = list(rows)
+    cells = ", ".join(cell for row in rows for cell in row)
+    return f"stack({len(rows)}, {cells}) AS ({', '.join(columns)})"
+
+
+def floor_div(dividend: str, divisor: int) -> str:
+    """Exact integer division that rounds down, also below zero."""
+    return f"((({dividend}) - pmod({dividend}, {divisor}L)) div {divisor}L)"
+
+
+def ceil_div(dividend: str, divisor: int) -> str:
+    """Exact integer division that rounds up."""
+    return floor_div(f"{dividend} + {divisor - 1}L", divisor)
