@@ -1,0 +1,110 @@
+"""Neighbouring rows and runs in ordered series that may be too long for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from sensorlake.functions.sql import RUNNING, exprs, over, stack, string
+from sensorlake.functions.times import HOUR_SECONDS, period_number
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = (), bucket_seconds: int = HOUR_SECONDS
+) -> DataFrame:
+    """Each row's keys, time and columns, with the same of the row before it in the struct ``previous``.
+
+    Rows must be unique by key and time. They are ordered inside time buckets; only the first and last
+    of each bucket meet those of the other buckets, so a silence may have any length.
+    """
+    entry = f"struct({', '.join([time, *columns])}) AS entry"
+    bucketed = rows.selectExpr(*keys, time, entry, f"{period_number(time, bucket_seconds)} AS bucket")
+    inside = bucketed.selectExpr(*keys, "entry", f"lag(entry) {over([*keys, 'bucket'], [time])} AS previous")
+    across = (
+        bucketed.groupBy(*keys, "bucket")
+        .agg(*exprs("min(entry) AS entry", "max(entry) AS closing"))
+        .selectExpr(*keys, "entry", f"lag(closing) {over(keys, ['bucket'])} AS previous")
+    )
+    return inside.where("previous IS NOT NULL").unionByName(across).selectExpr(*keys, "entry.*", "previous")
+
+
+def find_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    channels: Mapping[str, str],
+    keep: str,
+    chunks: int | None = None,
+) -> DataFrame:
+    """The longest runs of equal consecutive values, per key and channel, that meet ``keep``.
+
+    ``channels`` maps names to expressions; null values are skipped. ``order`` must be unique within a
+    key. A run has ``channel``, ``value`` and ``length``, which ``keep`` may use, and three structs of
+    ``order``: ``opening`` and ``closing`` for its own ends, and ``following`` for the row after it.
+
+    Rows are cut into equal ranges of key and order, so even one key at one moment is spread out. Runs
+    are found per range, and only those that touch an end of theirs are compared with other ranges.
+    """
+    per_channel = stack(["channel", "value"], ([string(name), value] for name, value in channels.items()))
+    cells = (
+        rows.repartitionByRange(*([chunks] if chunks else []), *keys, *order)
+        .selectExpr("*", "spark_partition_id() AS chunk")
+        .repartition("chunk")
+        .selectExpr(*keys, *order, "chunk", per_channel)
+        .where("value IS NOT NULL")
+    )
+    series, place = [*keys, "channel"], f"struct({', '.join(order)})"
+    in_chunk = over([*series, "chunk"], order)
+    pieces = (
+        cells.selectExpr(
+            "*",
+            f"row_number() {in_chunk} AS position",
+            f"NOT (lag(value) {in_chunk} <=> value) AS opens",
+            f"NOT (lead(value) {in_chunk} <=> value) AS closes",
+            f"lead({place}) {in_chunk} AS following",
+        )
+        .where("opens OR closes")
+        .selectExpr(
+            "*",
+            f"IF(opens, position, lag(position) {in_chunk}) AS first_position",
+            f"IF(opens, {place}, lag({place}) {in_chunk}) AS opening",
+        )
+        .where("closes")
+        .selectExpr(
+            *series,
+            "value",
+            "opening",
+            f"{place} AS closing",
+            "following",
+            "CAST(position - first_position + 1 AS BIGINT) AS length",
+            "first_position = 1 AS opens_chunk",
+            "first_position = 1 OR following IS NULL AS on_edge",
+        )
+        .where(f"on_edge OR ({keep})")
+    )
+    return _join_pieces(pieces, series).where(keep)
+
+
+def _join_pieces(pieces: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Join pieces across chunks. A piece that is already whole gets a lane of its own and passes through."""
+    lane = [*series, "lane"]
+    return (
+        pieces.selectExpr("*", "IF(on_edge, NULL, opening) AS lane")
+        .selectExpr(
+            "*",
+            f"opens_chunk AND lag(value) {over(lane, ['opening'])} <=> value AS continues",
+            f"coalesce(following, lead(opening) {over(lane, ['opening'])}) AS successor",
+        )
+        .selectExpr("*", f"count_if(NOT continues) {over(lane, ['opening'], RUNNING)} AS run_no")
+        .groupBy(*lane, "run_no", "value")
+        .agg(
+            *exprs(
+                "min(opening) AS opening",
+                "max(closing) AS closing",
+                "max_by(successor, closing) AS following",
+                "sum(length) AS length",
+            )
+        )
+        .drop("lane", "run_no")
+    )
