@@ -1,0 +1,125 @@
+"""Source apportionment by non-negative matrix factorisation.
+
+Each hour's five pollutants are modelled as a non-negative sum of a few source signatures. Pollutants are
+divided by their network means, so that their units do not decide the fit.
+"""
+
+from __future__ import annotations
+
+import itertools
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.functions.sql import all_of, double, exprs, stack, string
+from sensorlake.plans.history import distinct_hours, is_usable
+from sensorlake.rules import POLLUTANTS
+from sensorlake.sources.workspace import materialize
+
+# Where each source's signature starts, in the order pm2_5, pm10, co, no2, o3. The fit moves on from here,
+# but the names keep their meaning.
+STARTING_SIGNATURES = {
+    "traffic": (0.2, 0.2, 0.6, 1.0, 0.0),
+    "smoke": (1.0, 0.5, 0.6, 0.1, 0.0),
+    "dust": (0.2, 1.0, 0.0, 0.0, 0.1),
+    "photochemical": (0.1, 0.1, 0.1, 0.0, 1.0),
+}
+
+# Mixes are pooled in steps of one sixteenth per pollutant, so there are fewer than 17**4 pools.
+_MIX_STEPS = 16
+_FIT_SWEEPS = 500
+_TINY = 1e-12
+
+
+@dataclass(frozen=True)
+class SourceModel:
+    """One signature per source, as shares of the pollutants in units of ``scales``."""
+
+    names: tuple[str, ...]
+    signatures: np.ndarray
+    scales: np.ndarray
+
+
+def complete_hours(history: DataFrame) -> DataFrame:
+    """The hours in which all five pollutants are usable, none is negative and one is positive."""
+    usable = all_of(f"{is_usable(p)} AND {p.mean} >= 0" for p in POLLUTANTS)
+    means = [pollutant.mean for pollutant in POLLUTANTS]
+    hours = distinct_hours(history.where(f"{usable} AND greatest({', '.join(means)}) > 0"))
+    return hours.select("station_id", "window_start", *means)
+
+
+def fit_sources(hours: DataFrame) -> SourceModel:
+    """Learn signatures from all ``complete_hours``.
+
+    A factorisation does not depend on how strong an hour is, only on its mix. Spark therefore pools hours
+    of nearly the same mix, and the alternating least squares run on that summary of bounded size.
+    """
+    averages = hours.selectExpr(*(f"avg({pollutant.mean})" for pollutant in POLLUTANTS)).first()
+    scales = np.array([average or 1.0 for average in averages])
+    scaled = [f"{pollutant.mean} / {double(scale)}" for pollutant, scale in zip(POLLUTANTS, scales)]
+    shares = [f"{value} / ({' + '.join(scaled)})" for value in scaled]
+    pools = (
+        hours.selectExpr(*(f"{share} AS {pollutant.name}" for share, pollutant in zip(shares, POLLUTANTS)))
+        .groupBy(*exprs(*(f"floor({pollutant.name} * {_MIX_STEPS})" for pollutant in POLLUTANTS[:-1])))
+        .agg(*exprs("count(1) AS hours", f"array({', '.join(f'avg({p.name})' for p in POLLUTANTS)}) AS mix"))
+        .collect()
+    )
+    signatures = np.array(list(STARTING_SIGNATURES.values()))
+    if pools:
+        mixes = np.array([np.sqrt(pool.hours) * np.array(pool.mix) for pool in pools])
+        strengths = np.zeros((len(mixes), len(signatures)))
+        for _ in range(_FIT_SWEEPS):
+            strengths = _improve(strengths, signatures, mixes)
+            signatures = _improve(signatures.T, strengths.T, mixes.T).T
+    shares_of_one = signatures / np.maximum(signatures.sum(axis=1, keepdims=True), _TINY)
+    return SourceModel(tuple(STARTING_SIGNATURES), shares_of_one, scales)
+
+
+def split_hours(hours: DataFrame, model: SourceModel) -> DataFrame:
+    """One row per hour and source: its ``share`` of the hour, and how much of each pollutant it explains.
+
+    With so few sources, the non-negative fit is found exactly by trying every set of active ones.
+    """
+    signatures, scales = model.signatures, model.scales
+    active_sets = itertools.product((0, 1), repeat=len(signatures))
+    solvers = [np.linalg.pinv(signatures * np.array(active)[:, None]) * np.array(active) for active in active_sets]
+
+    @F.pandas_udf("array<double>")
+    def strengths(means: pd.DataFrame) -> pd.Series:
+        scaled = means.to_numpy() / scales
+        candidates = np.stack([np.maximum(scaled @ solver, 0) for solver in solvers])
+        errors = ((candidates @ signatures - scaled) ** 2).sum(axis=2)
+        return pd.Series(list(candidates[errors.argmin(axis=0), np.arange(len(scaled))]))
+
+    means = [pollutant.mean for pollutant in POLLUTANTS]
+    total = " + ".join(f"strength[{number}]" for number in range(len(signatures)))
+    cells = (
+        [
+            string(name),
+            f"coalesce(try_divide(strength[{number}], {total}), 0D)",
+            *(f"strength[{number}] * {double(amount)}" for amount in signatures[number] * scales),
+        ]
+        for number, name in enumerate(model.names)
+    )
+    columns = ["source", "share", *(mean.removesuffix("_mean") + "_part" for mean in means)]
+    return hours.withColumn("strength", strengths(F.struct(*means))).selectExpr(
+        "station_id", "window_start", stack(columns, cells)
+    )
+
+
+def apportion_sources(history: DataFrame) -> DataFrame:
+    """Learn the sources from the history and split each of its complete hours among them."""
+    hours = materialize(complete_hours(history))
+    return split_hours(hours, fit_sources(hours))
+
+
+def _improve(factors: np.ndarray, basis: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """One sweep of coordinate descent towards the non-negative ``factors @ basis`` nearest to the targets."""
+    factors, overlaps, projections = factors.copy(), basis @ basis.T, targets @ basis.T
+    for column in range(len(basis)):
+        step = (projections[:, column] - factors @ overlaps[:, column]) / max(overlaps[column, column], _TINY)
+        factors[:, column] = np.maximum(factors[:, column] + step, 0)
+    return factors
