@@ -1,0 +1,243 @@
+"""The command line: ``python -m sensorlake <job> --help``."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorlake.functions.times import as_utc
+from sensorlake.plans import archive, exports, messages, sketches, snapshot, stores
+from sensorlake.queries import named_queries
+from sensorlake.rules import FIVE_MINUTES, STANDARD_RULES, Period, Rules
+from sensorlake.session import build_session
+from sensorlake.sources.catalog import Catalog
+from sensorlake.sources.csv_files import csv_readings
+from sensorlake.sources.files import read_folder, read_station_folder
+from sensorlake.sources.store import StoredTable
+from sensorlake.sources.topics import FolderTopic, KafkaTopic, Topic
+from sensorlake.streaming.runner import StreamRunner, wait_for
+from sensorlake.streaming.service import LATENESS, ServiceTables, start_service
+
+
+def _moment(text: str) -> datetime:
+    return as_utc(datetime.now(UTC) if text == "now" else datetime.fromisoformat(text))
+
+
+# Every option that some job takes. One without a default is required.
+_OPTIONS = {
+    "name": {"help": "a query from the job 'list'"},
+    "tables": {"help": "folder of input tables"},
+    "lake": {"help": "folder of the raw archive and the other stored tables"},
+    "topic": {"help": "a folder of messages, or kafka://<servers>/<topic>"},
+    "files": {"help": "folder of input files"},
+    "output": {"help": "where to write the result"},
+    "quarantine": {"help": "table for what was set aside"},
+    "report": {"help": "table for the counts of missing values"},
+    "since": {"help": "time from which archived readings are new", "type": _moment},
+    "as_of": {"help": "the current time, in UTC unless it has a zone", "type": _moment, "default": "now"},
+    "days": {"help": "days to keep", "type": int, "default": archive.RETENTION_DAYS},
+    "minutes": {"help": "length of the range", "type": int, "default": 60},
+    "station": {"help": "station of files whose path names none", "type": int, "default": 0},
+    "interval": {"help": "seconds between batches; without it, stop when all is read", "type": int, "default": None},
+    "lateness": {"help": "how long a window stays open after its end", "default": LATENESS},
+    "window_seconds": {"help": "averaging period", "type": int, "default": FIVE_MINUTES.seconds},
+    "expected": {"help": "values expected per window", "type": int, "default": FIVE_MINUTES.expected},
+    "rules": {"help": "folder with measure_rules and aqi_bands, to replace the standard rules", "default": None},
+}
+
+Job = Callable[[SparkSession, argparse.Namespace], None]
+_JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
+
+
+def _job(name: str, *options: str) -> Callable[[Job], Job]:
+    def register(run: Job) -> Job:
+        _JOBS[name] = (run, options)
+        return run
+
+    return register
+
+
+@_job("query", "name", "tables", "output")
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on a folder of input tables, and write its result to a new Parquet folder."""
+    named_queries()[args.name](spark, args.tables).write.parquet(args.output)
+
+
+@_job("service", "topic", "lake", "interval", "lateness", "window_seconds", "expected", "rules")
+def _service(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed the raw archive, the validation report and the index store from a topic."""
+    stream, runner = _topic(args).subscribe(spark), StreamRunner(f"{args.lake}/checkpoints", args.interval)
+    wait_for(*start_service(stream, _rules(spark, args), _lake(spark, args), runner, _period(args), args.lateness))
+
+
+@_job("expire", "lake", "as_of", "days")
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove old readings from the raw archive. Aggregates stay."""
+    print(f"deleted {archive.apply_retention(_lake(spark, args).archive, args.as_of, args.days)} readings")
+
+
+@_job("compact", "lake")
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the raw archive without copies and small files."""
+    archive.compact_archive(_lake(spark, args).archive)
+
+
+@_job("obsolete", "lake")
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the data folders of the service's tables that no longer belong to them."""
+    for table in vars(_lake(spark, args)).values():
+        for folder in table.obsolete_folders():
+            print(folder)
+
+
+@_job("backfill", "lake", "window_seconds", "expected", "rules")
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the index store from the raw archive."""
+    lake = _lake(spark, args)
+    stores.backfill_windows(lake.windows, lake.archive.read(), _rules(spark, args), _period(args))
+
+
+@_job("revise", "lake", "since", "window_seconds", "expected", "rules")
+def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Revise the stored windows that got late readings."""
+    lake = _lake(spark, args)
+    changed = stores.revise_windows(lake.windows, lake.archive.read(), args.since, _rules(spark, args), _period(args))
+    print(f"revised {changed} windows")
+
+
+@_job("summarise", "lake", "rules")
+def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new readings into the hourly means and the sketches of active stations. Run it before 'expire'."""
+    readings, rules = _lake(spark, args).archive.read(), _rules(spark, args)
+    stores.merge_into_history(stores.window_store(spark, f"{args.lake}/hourly_means"), readings, rules)
+    sketches.summarise_active_stations(StoredTable(spark, f"{args.lake}/active_stations"), readings, rules)
+
+
+@_job("snapshot", "lake", "as_of", "rules")
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the table of each station's current values and indices."""
+    lake, table = _lake(spark, args), StoredTable(spark, f"{args.lake}/metric_snapshot")
+    snapshot.export_snapshot(table, lake.archive.read(), lake.windows.read(), _rules(spark, args), args.as_of)
+
+
+@_job("recent", "lake", "tables", "output", "as_of", "minutes")
+def _recent(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the latest raw readings, with their station's name and city, to a new Parquet folder."""
+    readings, stations = _lake(spark, args).archive.read(), Catalog(spark, args.tables).table("stations")
+    archive.recent_readings(readings, stations, args.as_of, timedelta(minutes=args.minutes)).write.parquet(args.output)
+
+
+@_job("republish", "lake", "topic", "rules")
+def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the raw archive as messages again."""
+    skipped = messages.republish(_lake(spark, args).archive.read(), _rules(spark, args), _topic(args))
+    print(f"skipped {skipped} readings without a time")
+
+
+@_job("check-messages", "files", "output", "rules")
+def _check_messages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split a folder of messages into those that meet the message contract and a quarantine."""
+    messages.enforce_contract(FolderTopic(args.files).read(spark), _rules(spark, args), args.output)
+
+
+@_job("audit-exports", "files", "output", "rules")
+def _audit_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a folder of export files before loading it."""
+    files = _export_files(spark, args)
+    named = exports.audit_files(files, _rules(spark, args)).join(files.select("file_id", "file_name"), "file_id")
+    StoredTable(spark, args.output).replace(named)
+
+
+@_job("profile-exports", "files", "output", "quarantine")
+def _profile_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rank the columns in a folder of export files by how much is missing."""
+    profile = exports.profile_files(_export_files(spark, args), StoredTable(spark, args.quarantine))
+    StoredTable(spark, args.output).replace(profile)
+
+
+@_job("load-exports", "files", "output", "quarantine", "rules")
+def _load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of export files into one typed table."""
+    table, quarantine = StoredTable(spark, args.output), StoredTable(spark, args.quarantine)
+    exports.load_files(_export_files(spark, args), _rules(spark, args), table, quarantine)
+
+
+@_job("fuse-exports", "files", "tables", "output", "report", "rules")
+def _fuse_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fuse a folder of export files into a new folder of CSV files."""
+    devices, report = Catalog(spark, args.tables).table("devices"), StoredTable(spark, args.report)
+    exports.fuse_to_csv(_export_files(spark, args), devices, _rules(spark, args), args.output, report)
+
+
+@_job("replay-exports", "files", "tables", "lake", "rules")
+def _replay_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry a folder of export files into the raw archive and the index store."""
+    lake, devices = _lake(spark, args), Catalog(spark, args.tables).table("devices")
+    sent = StoredTable(spark, f"{args.lake}/replayed_messages")
+    exports.exports_to_indices(_export_files(spark, args), devices, _rules(spark, args), sent, lake.archive, lake.windows)
+
+
+@_job("load-csv", "files", "output", "station", "rules")
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of fused CSV files into one typed table."""
+    files = read_station_folder(spark, args.files, args.station)
+    StoredTable(spark, args.output).upsert(csv_readings(files, _rules(spark, args)), ["file_id"])
+
+
+@_job("publish-csv", "files", "topic", "quarantine", "station", "as_of", "rules")
+def _publish_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stamp the lines in a folder of fused CSV files with send times, and publish the valid ones."""
+    files, skipped = read_station_folder(spark, args.files, args.station), StoredTable(spark, args.quarantine)
+    messages.publish_csv(files, _rules(spark, args), args.as_of, _topic(args), skipped)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    args = _parser().parse_args(arguments)
+    if args.job == "list":
+        for name, query in sorted(named_queries().items()):
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("sensorlake").setLevel(logging.INFO)
+    run, _ = _JOBS[args.job]
+    run(spark or build_session(f"sensorlake {args.job}"), args)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="sensorlake", description="Air-quality and sensor analytics on Spark.")
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
+    jobs.add_parser("list", help="List the named queries.")
+    for name, (run, options) in _JOBS.items():
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for option in options:
+            choices = {"choices": sorted(named_queries()), "metavar": "NAME"} if option == "name" else {}
+            settings = _OPTIONS[option] | choices
+            job.add_argument(f"--{option.replace('_', '-')}", required="default" not in settings, **settings)
+    return parser
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
+    return Catalog(spark, args.rules).rules() if args.rules else STANDARD_RULES
+
+
+def _period(args: argparse.Namespace) -> Period:
+    return Period(args.window_seconds, args.expected)
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> ServiceTables:
+    return ServiceTables.under(spark, args.lake)
+
+
+def _topic(args: argparse.Namespace) -> Topic:
+    if args.topic.startswith("kafka://"):
+        servers, _, name = args.topic.removeprefix("kafka://").partition("/")
+        return KafkaTopic(servers, name)
+    return FolderTopic(args.topic)
+
+
+def _export_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_folder(spark, args.files, "*.json")

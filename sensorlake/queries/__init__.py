@@ -4,3 +4,24 @@ A query that stores something does so in a new folder under ``spark.checkpoint.d
 input. To run the same jobs on lasting tables, use ``python -m sensorlake`` or call ``plans`` and ``streaming``.
 Beside most modules, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """The public functions of this package's query modules, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not module.name.endswith("_sql"):
+            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            found |= {name: query for name, query in members if query.__module__ == module.name and name[0] != "_"}
+    return found

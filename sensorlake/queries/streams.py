@@ -14,6 +14,7 @@ from sensorlake.plans.stores import window_store
 from sensorlake.queries.defaults import RESTARTS
 from sensorlake.rules import MEASURE_COLUMNS
 from sensorlake.sources.catalog import Catalog
+from sensorlake.sources.connectors import Connector
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import FolderTopic
 from sensorlake.sources.workspace import new_run_folder
@@ -62,7 +63,7 @@ def stream_aqi_across_restarts(spark: SparkSession, folder: str, restarts: Seque
         topic.publish(waiting.where(has_arrived))
         waiting = waiting.where(f"NOT ({has_arrived})")
         windows = service.closed_windows(topic.subscribe(spark), rules).selectExpr("*", f"{delivery} AS closed_after")
-        wait_for(runner.to_table("indices", windows, store))
+        wait_for(runner.append("indices", windows, store))
     columns = ("station_id", "window_start", "closed_after", "reading_count AS message_count", "aqi_max")
     return store.read().selectExpr(*columns)
 
@@ -79,24 +80,27 @@ def stream_deduplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Drop redelivered messages, so that copies cannot make a window look complete."""
     catalog, run, runner = _prepare(spark, folder, "live_distinct")
     messages = stations.distinct_messages(catalog.stream("sensor_messages"))
-    wait_for(runner.to_files("distinct", messages, f"{run}/messages"))
-    return _appended(messages, f"{run}/messages").select("station_id", "payload", "event_time", "message_id")
+    output = Connector.parquet(f"{run}/messages")
+    wait_for(runner.append("distinct", messages, output))
+    return output.read(spark, messages.schema).select("station_id", "payload", "event_time", "message_id")
 
 
 def stream_sliding_hour_aqi(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each station's index over the trailing hour every five minutes."""
     catalog, run, runner = _prepare(spark, folder, "live_sliding")
     windows = stations.sliding_indices(catalog.stream("sensor_messages"), catalog.rules())
-    wait_for(runner.to_files("sliding", windows, f"{run}/windows"))
-    return _appended(windows, f"{run}/windows")
+    output = Connector.parquet(f"{run}/windows")
+    wait_for(runner.append("sliding", windows, output))
+    return output.read(spark, windows.schema)
 
 
 def stream_station_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Report each spell of a station's activity once it has gone silent."""
     catalog, run, runner = _prepare(spark, folder, "live_sessions")
     sessions = stations.finished_sessions(catalog.stream("sensor_messages"))
-    wait_for(stations.start_sessions(sessions, f"{run}/sessions", runner))
-    return _appended(sessions, f"{run}/sessions")
+    output = Connector.parquet(f"{run}/sessions")
+    wait_for(stations.start_sessions(sessions, output, runner))
+    return output.read(spark, sessions.schema)
 
 
 def stream_aqi_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +131,3 @@ def stream_fuse_devices(spark: SparkSession, folder: str) -> DataFrame:
 def _prepare(spark: SparkSession, folder: str, job: str) -> tuple[Catalog, str, StreamRunner]:
     run = new_run_folder(spark, job)
     return Catalog(spark, folder), run, StreamRunner(f"{run}/checkpoints")
-
-
-def _appended(stream: DataFrame, folder: str) -> DataFrame:
-    return stream.sparkSession.read.schema(stream.schema).parquet(folder)

@@ -39,22 +39,27 @@ def cell_positions(sources: Mapping[str, str]) -> list[str]:
     return [f"CAST(array_position(names, {string(name)}) - 1 AS INT) AS {column}_at" for column, name in sources.items()]
 
 
-def export_rows(exports: DataFrame, rules: Rules) -> DataFrame:
-    """Stack the rows of parsed files by column name, typed and numbered from 1 within their file.
+def export_cells(exports: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """Stack the rows of parsed files by name, as text and numbered from 1 within their file.
 
-    Names are looked up once per file. What a file or a short row lacks is null.
+    ``sources`` maps each wanted column to its name in the files. Names are looked up once per file, and
+    what a file or a short row lacks is null.
     """
-    numbers = {measure.column: measure.wire_name for measure in rules.measures} | POSITION_COLUMNS
-    sources = {"event_time": "time", **{column: column for column in TEXT_COLUMNS}, **numbers}
     return (
         exports.selectExpr("file_id", "cell_rows", *cell_positions(sources))
         .selectExpr("*", "posexplode(cell_rows) AS (position, cells)")
-        .selectExpr("file_id", "position + 1 AS row_no", *(f"get(cells, {column}_at) AS {column}" for column in sources))
-        .selectExpr(
-            "file_id",
-            "row_no",
-            f"{parse_event_time('event_time')} AS event_time",
-            *TEXT_COLUMNS,
-            *(f"{parse_decimal(column)} AS {column}" for column in numbers),
-        )
+        .selectExpr("file_id", "position + 1 AS row_no", *(f"get(cells, {name}_at) AS {name}" for name in sources))
+    )
+
+
+def export_rows(exports: DataFrame, rules: Rules) -> DataFrame:
+    """The time, device, place and measures of every row of the parsed files, typed."""
+    numbers = {measure.column: measure.wire_name for measure in rules.measures} | POSITION_COLUMNS
+    sources = {"time_text": "time", **{column: column for column in TEXT_COLUMNS}, **numbers}
+    return export_cells(exports, sources).selectExpr(
+        "file_id",
+        "row_no",
+        f"{parse_event_time('time_text')} AS event_time",
+        *TEXT_COLUMNS,
+        *(f"{parse_decimal(column)} AS {column}" for column in numbers),
     )

@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sensorlake.sources.connectors import Connector
 from sensorlake.sources.store import Progress, StoredTable
 
 BatchHandler = Callable[[DataFrame, Progress], None]
+Destination = StoredTable | Connector
 
 
 @dataclass(frozen=True)
@@ -24,20 +26,18 @@ class StreamRunner:
     checkpoints: str
     interval_seconds: int | None = None
 
-    def to_files(self, name: str, rows: DataFrame, folder: str) -> StreamingQuery:
-        """Append to a Parquet folder, whose own log makes every batch count once."""
-        return self._writer(name, rows).format("parquet").start(folder)
+    def append(self, name: str, rows: DataFrame, destination: Destination) -> StreamingQuery:
+        """Append through a connector, or to a stored table that batch jobs may expire or compact meanwhile."""
+        if isinstance(destination, Connector):
+            return self._writer(name, rows).format(destination.format).options(**destination.options).start()
 
-    def to_table(self, name: str, rows: DataFrame, table: StoredTable) -> StreamingQuery:
-        """Append to a stored table, which batch jobs may expire, compact or revise meanwhile."""
-
-        def append(batch: DataFrame, progress: Progress) -> None:
-            if not table.append(batch, progress):
+        def append_once(batch: DataFrame, progress: Progress) -> None:
+            if not destination.append(batch, progress):
                 # Stateful operators commit their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
 
-        table.create(rows.schema)
-        return self.each_batch(name, rows, append)
+        destination.create(rows.schema)
+        return self.each_batch(name, rows, append_once)
 
     def each_batch(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Hand every batch to a function, with the progress under which to store its results."""

@@ -16,7 +16,7 @@ from sensorlake.plans.quality import rejected_values, validation_counts
 from sensorlake.plans.stores import window_store, with_window_date
 from sensorlake.rules import FIVE_MINUTES, Period, Rules
 from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.streaming.runner import StreamRunner
+from sensorlake.streaming.runner import Destination, StreamRunner
 
 LATENESS = "5 minutes"
 
@@ -27,8 +27,8 @@ _COUNTS = ("total_records", "null_count", "nan_count", "out_of_range_count", "to
 class ServiceTables:
     """The destinations of the live service."""
 
-    archive: StoredTable
-    windows: StoredTable
+    archive: Destination
+    windows: Destination
     validation: StoredTable
     rejected: StoredTable
 
@@ -54,9 +54,9 @@ def closed_windows(
     return with_window_date(window_indices(with_watermark(decode_readings(messages, rules), lateness), rules, period))
 
 
-def start_archive(messages: DataFrame, rules: Rules, archive: StoredTable, runner: StreamRunner) -> StreamingQuery:
+def start_archive(messages: DataFrame, rules: Rules, archive: Destination, runner: StreamRunner) -> StreamingQuery:
     """Append every message to the archive, before any check and however late."""
-    return runner.to_table("archive", as_archived(decode_readings(messages, rules)), archive)
+    return runner.append("archive", as_archived(decode_readings(messages, rules)), archive)
 
 
 def start_validation(
@@ -109,7 +109,7 @@ def start_service(
     """Start the three outputs. Each has its own checkpoint; a running report is made once per period."""
     per_period = runner if runner.interval_seconds is None else replace(runner, interval_seconds=period.seconds)
     return [
-        runner.to_table("indices", closed_windows(messages, rules, period, lateness), tables.windows),
+        runner.append("indices", closed_windows(messages, rules, period, lateness), tables.windows),
         start_archive(messages, rules, tables.archive, runner),
         start_validation(messages, rules, tables.validation, tables.rejected, per_period, period),
     ]

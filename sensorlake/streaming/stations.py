@@ -12,7 +12,7 @@ from sensorlake.plans.messages import decode_readings, decode_times
 from sensorlake.plans.snapshot import latest_per_station
 from sensorlake.rules import FIVE_MINUTES, INDEX_COLUMNS, MEASURE_COLUMNS, ONE_HOUR, STALE_SECONDS, Period, Rules
 from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.streaming.runner import StreamRunner, query_settings
+from sensorlake.streaming.runner import Destination, StreamRunner, query_settings
 from sensorlake.streaming.service import with_watermark
 
 REDELIVERY_HORIZON = "1 day"
@@ -79,7 +79,7 @@ def finished_sessions(messages: DataFrame, gap_seconds: int = STALE_SECONDS) ->
     )
 
 
-def start_sessions(sessions: DataFrame, folder: str, runner: StreamRunner) -> StreamingQuery:
+def start_sessions(sessions: DataFrame, destination: Destination, runner: StreamRunner) -> StreamingQuery:
     """Append ``finished_sessions``. Tasks merge their own messages first, so a busy station shuffles few rows."""
     with query_settings(sessions.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
-        return runner.to_files("sessions", sessions, folder)
+        return runner.append("sessions", sessions, destination)

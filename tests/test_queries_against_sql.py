@@ -1,25 +1,49 @@
 """Every named query that has a DuckDB statement returns what that states."""
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
 
 import pytest
 
-import sensorlake.queries
+from sensorlake.queries import named_queries
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import assert_matches_sql
 
 
-def stated_queries():
-    """Each query of a module with the constant of the same name in the ``_sql`` module beside it."""
-    modules = {module.name for module in pkgutil.iter_modules(sensorlake.queries.__path__)}
-    for name in sorted(name for name in modules if f"{name}_sql" in modules):
-        statements = importlib.import_module(f"sensorlake.queries.{name}_sql")
-        for label, query in inspect.getmembers(importlib.import_module(f"sensorlake.queries.{name}"), inspect.isfunction):
-            if not label.startswith("_") and hasattr(statements, label.upper()):
-                yield pytest.param(query, getattr(statements, label.upper()), id=label)
+def statement_of(query):
+    """The constant of the query's name in the ``_sql`` module beside it, if there is one."""
+    module = f"{query.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_on_sample_tables(spark, sample_folder, query, statement):
-    assert assert_matches_sql(query(spark, sample_folder), sample_folder, statement) > 0
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+
+
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory):
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_tables(spark, sample_folder, name):
+    assert assert_matches_sql(QUERIES[name](spark, sample_folder), sample_folder, statement_of(QUERIES[name])) > 0
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_tables(spark, odd_folder, name):
+    assert assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, statement_of(QUERIES[name])) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_folder, name):
+    rows = QUERIES[name](spark, empty_folder).collect()
+    if name == "device_null_profile":
+        assert {(row.total_rows, row.missing_pct) for row in rows} == {(0, None)}
+    else:
+        assert rows == []
