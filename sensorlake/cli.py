@@ -147,9 +147,7 @@ def _check_messages(spark: SparkSession, args: argparse.Namespace) -> None:
 @_job("audit-exports", "files", "output", "rules")
 def _audit_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a folder of export files before loading it."""
-    files = _export_files(spark, args)
-    named = exports.audit_files(files, _rules(spark, args)).join(files.select("file_id", "file_name"), "file_id")
-    StoredTable(spark, args.output).replace(named)
+    StoredTable(spark, args.output).replace(exports.audit_files(_export_files(spark, args), _rules(spark, args)))
 
 
 @_job("profile-exports", "files", "output", "quarantine")

@@ -1,6 +1 @@
-"""Scalar expressions.
-
-Every function here takes and returns Spark SQL text, for use in ``selectExpr``, ``where`` or
-``pyspark.sql.functions.expr``. Most are repeated for every measure or band, and text reaches the
-JVM in one call where a ``Column`` tree needs several calls for each node.
-"""
+"""Column expressions. All are built from Spark's own functions, and work on tables and streams alike."""

@@ -6,7 +6,11 @@ from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from sensorlake.functions.sql import double, first_case, string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sensorlake.functions.expressions import first_case
+from sensorlake.functions.values import is_finite
 from sensorlake.rules import Band, Pollutant
 
 # Absorbs the error of binary fractions, so that 0.29 * 100 is cut to 29 rather than 28.
@@ -31,65 +35,56 @@ CATEGORIES = (
 )
 
 
-def breakpoint_index(concentration: str, bands: Sequence[Band]) -> str:
+def breakpoint_index(concentration: Column, bands: Sequence[Band]) -> Column:
     """Interpolate, unrounded, in the band that contains the concentration; null outside all bands."""
-
-    def interpolated(band: Band) -> str:
-        slope = (band.i_high - band.i_low) / (band.c_high - band.c_low)
-        return f"{double(slope)} * ({concentration} - {double(band.c_low)}) + {double(band.i_low)}"
-
-    return first_case((_within(concentration, band.c_low, band.c_high), interpolated(band)) for band in bands)
+    return first_case(
+        (concentration.between(band.c_low, band.c_high), band.slope * (concentration - band.c_low) + band.i_low)
+        for band in bands
+    )
 
 
-def band_units(concentration: str, pollutant: Pollutant) -> str:
-    """A mean as a whole number of the last digit that its bands are written in, cut downwards.
+def band_units(mean: Column, pollutant: Pollutant) -> Column:
+    """A finite mean as a whole number of the last digit that its bands are written in, cut downwards.
 
     Cutting closes the gaps between bands: 12.05 ug/m3 of PM2.5 becomes 120 tenths.
     """
     scale = pollutant.band_factor * 10**pollutant.decimals
-    return f"IF(isnan({concentration}), NULL, floor({concentration} * {double(scale)} + {double(_CUT_TOLERANCE)}))"
+    return F.when(is_finite(mean) & (mean >= 0), F.floor(mean * scale + _CUT_TOLERANCE))
 
 
-def corrected_index(units: str, pollutant: Pollutant, bands: Sequence[Band]) -> str:
+def corrected_index(units: Column, pollutant: Pollutant, bands: Sequence[Band]) -> Column:
     """The whole-number index of a concentration in ``band_units``, also above the top band.
 
     The only division comes last and has whole operands, so an exact half is met exactly and goes up.
     """
 
-    def scaled(concentration: float) -> float:
+    def in_units(concentration: float) -> float:
         return float(Decimal(repr(concentration)).scaleb(pollutant.decimals))
 
-    def rounded(band: Band) -> str:
-        low, high = scaled(band.c_low), scaled(band.c_high)
-        rise = f"{double(band.i_high - band.i_low)} * ({units} - {double(low)}) / {double(high - low)}"
-        return f"CAST(floor({rise} + {double(band.i_low + 0.5)}) AS INT)"
-
-    cases = [(_within(units, scaled(band.c_low), scaled(band.c_high)), rounded(band)) for band in bands]
-    top = max(scaled(band.c_high) for band in bands)
-    return first_case([*cases, (f"{units} > {double(top)}", str(pollutant.beyond_bands))])
-
-
-def overall_index(sub_indices: Sequence[str]) -> str:
-    """The greatest sub-index; null only when all are."""
-    return f"greatest({', '.join(sub_indices)})"
+    cases = []
+    for band in bands:
+        low, high = in_units(band.c_low), in_units(band.c_high)
+        cases.append((units.between(low, high), (units - low) * (band.i_high - band.i_low) / (high - low) + band.i_low))
+    index = first_case(cases).when(units > in_units(max(band.c_high for band in bands)), pollutant.beyond_bands)
+    return F.floor(index + 0.5).cast("int")
 
 
-def health_category(index: str) -> str:
+def health_category(index: Column) -> Column:
     """The category of the index rounded half up. A missing index has none: it is never Good."""
-    cases = [(f"{index} < {double(category.high + 0.5)}", string(category.label)) for category in CATEGORIES[:-1]]
-    return first_case([*cases, (f"{index} IS NOT NULL", string(CATEGORIES[-1].label))])
+    *bounded, worst = CATEGORIES
+    return first_case((index < c.high + 0.5, c.label) for c in bounded).when(index.isNotNull(), worst.label)
 
 
-def tile_category(index: str) -> str:
+def tile_category(index: Column) -> Column:
     """The category as a dashboard tile maps it: by closed ranges, so that 50.5 has none."""
-    return first_case((_within(index, category.low, category.high), string(category.label)) for category in CATEGORIES)
+    return first_case((index.between(category.low, category.high), category.label) for category in CATEGORIES)
 
 
-def threshold_band(value: str, base: str, steps: Sequence[tuple[float, str]]) -> str:
-    """The label of the highest ``(threshold, label)`` step at or below the value, else ``base``."""
-    cases = [(f"{value} >= {double(threshold)}", string(label)) for threshold, label in sorted(steps, reverse=True)]
-    return first_case([(f"{value} IS NULL", "NULL"), *cases], otherwise=string(base))
+def threshold_band(value: Column, steps: Sequence[tuple[float, str]]) -> Column:
+    """The label of the highest ``(threshold, label)`` step at or below the value; the lowest step has no floor."""
+    *higher, (_, lowest) = sorted(steps, reverse=True)
+    return first_case([*((value >= threshold, label) for threshold, label in higher), (value.isNotNull(), lowest)])
 
 
-def _within(value: str, low: float, high: float) -> str:
-    return f"{value} >= {double(low)} AND {value} <= {double(high)}"
+def index_colour(index: Column) -> Column:
+    return threshold_band(index, [(category.low, category.colour) for category in CATEGORIES])

@@ -1,26 +1,26 @@
-"""Positions on a spherical earth."""
+"""Positions on a spherical earth. A position is a struct of ``lat`` and ``lon`` in degrees."""
 
 from __future__ import annotations
 
-from sensorlake.functions.sql import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
-HAS_POSITION = "(abs(lat) <= 90 AND abs(lon) <= 180)"
 
+def is_on_earth(position: Column) -> Column:
+    return (F.abs(position["lat"]) <= 90) & (F.abs(position["lon"]) <= 180)
 
-def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+
+def distance_km(a: Column, b: Column) -> Column:
     """The great-circle distance, by the haversine formula."""
-    north = f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
-    east = f"cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
-    return f"({double(2 * EARTH_RADIUS_KM)} * asin(sqrt(least({north} + {east}, 1D))))"
-
-
-def cartesian_km(lat: str, lon: str) -> tuple[str, str, str]:
-    """Coordinates from the earth's centre, in which neither pole nor date line is special."""
-    radius = double(EARTH_RADIUS_KM)
-    return (
-        f"{radius} * cos(radians({lat})) * cos(radians({lon}))",
-        f"{radius} * cos(radians({lat})) * sin(radians({lon}))",
-        f"{radius} * sin(radians({lat}))",
-    )
+    north, east = (F.sin(F.radians(b[axis] - a[axis]) / 2) ** 2 for axis in ("lat", "lon"))
+    haversine = north + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * east
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
+def cartesian_km(position: Column) -> tuple[Column, Column, Column]:
+    """Coordinates from the earth's centre, in which neither the poles nor the date line are special."""
+    lat, lon = F.radians(position["lat"]), F.radians(position["lon"])
+    from_axis = EARTH_RADIUS_KM * F.cos(lat)
+    return from_axis * F.cos(lon), from_axis * F.sin(lon), EARTH_RADIUS_KM * F.sin(lat)

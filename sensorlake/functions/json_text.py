@@ -1,48 +1,110 @@
-"""Strict JSON on top of Spark's forgiving parser."""
+"""Strict JSON on top of ``from_json``.
+
+On its own, ``from_json`` ignores whatever follows the closing brace and reads the string ``"NaN"`` as a number.
+``parse_json`` refuses the bare ``NaN`` and ``Infinity`` that sensors send, which count as numbers here.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructField, StructType
 
-from sensorlake.functions.sql import string
+from sensorlake.functions.values import is_finite
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_BROKEN = "_corrupt_record"
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _BROKEN}
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 
-def parse_object(text: str, data_type: str) -> str:
-    """A generator of exactly one row: the text as a struct or map, or null unless it is one such object.
+def parse_object(text: Column, data_type: StructType | MapType) -> Column:
+    """The text as a struct or map, or null unless it is exactly one well-formed object of that type.
 
-    ``from_json`` alone returns the fields before a syntax error and ignores whatever follows the
-    closing brace. Inside an envelope, both show. As a generator, the parse also runs only once,
-    however many later columns and filters use its result.
+    The text is parsed as the first of two array items, so that the parser has to read all of it to reach the second.
     """
-    wrapped = f"""concat('{{"items":[', {text}, '],"complete":true}}')"""
-    envelope = f"from_json({wrapped}, {string(f'items ARRAY<{data_type}>, complete BOOLEAN, broken STRING')}, {_OPTIONS})"
-    content = "IF(e.complete AND e.broken IS NULL AND size(e.items) = 1, get(e.items, 0), NULL)"
-    return f"explode(transform(array({envelope}), e -> {content}))"
+    if isinstance(data_type, StructType):
+        data_type = StructType([*data_type, StructField("end", StringType())])
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"end":"reached"}]}'))
+
+    def is_whole(envelope: Column) -> Column:
+        return F.get(envelope["items"], 1)["end"] == "reached"
 
+    return F.get(_parse_if(wrapped, [StructField("items", ArrayType(data_type))], is_whole)["items"], 0)
 
-def is_json_string(variant: str) -> str:
-    return f"(schema_of_variant({variant}) <=> 'STRING')"
 
+def parse_plain_object(text: Column, strings: Iterable[str], numbers: Iterable[str]) -> Column:
+    """A quick parse of the usual message: a flat object whose ``numbers``, if present, are finite or null.
+
+    Returns a struct of the named members, or null for any other text, which then needs ``JsonMembers``.
+    """
+    numbers = list(numbers)
+    fields = [StructField(name, StringType()) for name in strings] + [StructField(n, DoubleType()) for n in numbers]
+    ends_at_first_brace = F.concat(F.substring_index(text, "}", 1), F.lit("}")) == text
+
+    def all_finite(parsed: Column) -> Column:
+        return is_finite(F.array_max(F.array(F.lit(0.0), *(F.abs(parsed[name]) for name in numbers))))
+
+    return F.when(ends_at_first_brace, _parse_if(text, fields, all_finite))
+
+
+class JsonMembers:
+    """Reads a column made by ``parse``: an object's members with their JSON types. Of repeated keys the last counts.
+
+    A map of strings cannot tell ``1`` from ``"1"``. So ``parse`` first puts a space after every quote, which
+    means nothing after a closing quote and marks every key and string after an opening one.
+    """
 
-def is_json_number(variant: str) -> str:
-    """Whether a variant is a BIGINT, DECIMAL or DOUBLE; bare NaN and Infinity are doubles."""
-    return f"coalesce(substring(schema_of_variant({variant}), 1, 2) IN ('BI', 'DE', 'DO'), false)"
+    def __init__(self, parsed: Column) -> None:
+        self.is_object = parsed.isNotNull()
+        self._keys, self._values = parsed["key"], parsed["value"]
 
+    @staticmethod
+    def parse(text: Column) -> Column:
+        marked = F.replace(text, F.lit('"'), F.lit('" '))
+        return F.reverse(F.map_entries(parse_object(marked, MapType(StringType(), StringType()))))
 
-def bare_nan_to_null(text: str) -> str:
+    def has(self, name: str) -> Column:
+        return F.array_contains(self._keys, _marked(name))
+
+    def has_other_than(self, names: Iterable[str]) -> Column:
+        return F.size(F.array_except(self._keys, F.lit([_marked(name) for name in names]))) > 0
+
+    def string(self, name: str) -> Column:
+        """The member if it is a string, else null."""
+        value = self._value(name)
+        return F.when(value.startswith(" "), F.replace(F.substr(value, F.lit(2)), F.lit('" '), F.lit('"')))
+
+    def number(self, name: str) -> Column:
+        """The member if it is a number, else null. Spark hands over NaN and the infinities in quotes."""
+        value = self._value(name)
+        return F.when(~value.startswith(" "), F.btrim(value, F.lit('"')).try_cast("double"))
+
+    def _value(self, name: str) -> Column:
+        return F.get(self._values, (F.array_position(self._keys, _marked(name)) - 1).cast("int"))
+
+
+def bare_nan_to_null(text: Column) -> Column:
     """JSON text with ``null`` for every ``NaN`` that stands outside a string."""
-    return f"IF(contains({text}, 'NaN'), regexp_replace({text}, r'{_UP_TO_BARE_NAN}', '$1null'), {text})"
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
 
 
-def message_payload(event_time_text: str, numbers: Mapping[str, str]) -> str:
-    """A JSON object of an event time and the non-null numbers, under the given keys.
+def message_payload(event_time_text: Column, numbers: Mapping[str, Column]) -> Column:
+    """A JSON object of an event time and the non-null numbers, under the given keys; null without a time.
 
     ``to_json`` would quote NaN and the infinities, which makes them strings to every reader.
     """
-    members = [f"""concat('"event_time":"', {event_time_text}, '"')"""]
-    members += [f"concat({string(json.dumps(key) + ':')}, CAST({value} AS STRING))" for key, value in numbers.items()]
-    return f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')"
+    members = (F.concat(F.lit(f",{json.dumps(key)}:"), number.cast("string")) for key, number in numbers.items())
+    return F.concat(F.lit('{"event_time":"'), event_time_text, F.lit('"'), F.concat_ws("", *members), F.lit("}"))
+
+
+def _parse_if(text: Column, fields: list[StructField], condition: Callable[[Column], Column]) -> Column:
+    """The parsed struct if it had no error and meets the condition. Filtering an array of it parses only once."""
+    parsed = F.from_json(text, StructType([*fields, StructField(_BROKEN, StringType())]), _OPTIONS)
+    return F.get(F.filter(F.array(parsed), lambda struct: struct[_BROKEN].isNull() & condition(struct)), 0)
+
+
+def _marked(name: str) -> str:
+    return " " + name.replace('"', '" ')

@@ -1,28 +1,27 @@
-"""Labels of metric samples. A null or empty label is the same as an absent one."""
+"""The ``labels`` map of metric samples. A null or empty label is the same as an absent one."""
 
 from __future__ import annotations
 
-from sensorlake.functions.sql import string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-PRESENT_LABELS = "sort_array(filter(map_entries(labels), entry -> entry.value <> ''))"
+from sensorlake.functions.expressions import ColumnOrName
 
 
-def label(name: str) -> str:
+def label(name: str) -> Column:
     """The label's value, or the empty string."""
-    return f"coalesce(try_element_at(labels, {string(name)}), '')"
+    return F.coalesce(F.try_element_at("labels", F.lit(name)), F.lit(""))
 
 
-def label_matches(name: str, pattern: str) -> str:
+def label_matches(name: str, pattern: str) -> Column:
     """Whether the regular expression matches the label's whole value."""
-    anchored = rf"(?s)\A(?:{pattern})\z"
-    return f"{label(name)} RLIKE {string(anchored)}"
+    return label(name).rlike(rf"(?s)\A(?:{pattern})\z")
 
 
-def label_text(entries: str = PRESENT_LABELS) -> str:
-    """``{a=x,b=y}``, with the names in code point order."""
-    return f"concat('{{', array_join(transform({entries}, entry -> concat(entry.key, '=', entry.value)), ','), '}}')"
-
-
-def series_name() -> str:
-    """``metric{a=x,b=y}``: the identity of a series, whatever the order of its labels."""
-    return f"concat(metric, {label_text()})"
+def series_name(metric: ColumnOrName = "metric") -> Column:
+    """``metric{a=x,b=y}``, with the names in code point order: the identity of a series."""
+    pairs = F.transform(
+        F.sort_array(F.map_entries("labels")),
+        lambda entry: F.when(entry["value"] != "", F.concat_ws("=", entry["key"], entry["value"])),
+    )
+    return F.concat(metric, F.lit("{"), F.array_join(pairs, ","), F.lit("}"))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from sensorlake.functions.sql import floor_div
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sensorlake.functions.expressions import ColumnOrName
 
 MICROS = 1_000_000
 HOUR_SECONDS = 3600
@@ -23,57 +26,52 @@ def epoch_micros(moment: datetime) -> int:
     return (as_utc(moment) - _EPOCH) // timedelta(microseconds=1)
 
 
-def timestamp(moment: datetime) -> str:
-    """A timestamp literal."""
-    return f"timestamp_micros({epoch_micros(moment)}L)"
-
-
-def parse_event_time(text: str) -> str:
+def parse_event_time(text: Column) -> Column:
     """The moment that ISO-like text names, in UTC unless it has a zone; null for any other text.
 
     A plain cast is too forgiving: it would read ``2025`` or ``12:30`` as times.
     """
-    has_zone = f"(endswith({text}, 'Z') OR substring({text}, -6, 1) IN ('+', '-'))"
-    zoned = f"IF({has_zone}, {text}, concat({text}, 'Z'))"
-    return f"IF({text} RLIKE r'{_READABLE_TIME}', try_cast({zoned} AS TIMESTAMP), NULL)"
+    has_zone = text.endswith("Z") | text.substr(-6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_READABLE_TIME), zoned.try_cast("timestamp_ltz"))
 
 
-def format_event_time(time: str) -> str:
+def format_event_time(time: ColumnOrName) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` in UTC, with any fraction cut off."""
-    moment = f"timestampadd(SECOND, {period_number(time, 1)}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    return f"CAST({moment} AS STRING)"
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
 
 
-def round_event_time(time: str) -> str:
+def round_event_time(time: ColumnOrName) -> Column:
     """The nearest whole second; exact halves go to the even one."""
-    return f"timestamp_micros(bround(unix_micros({time}), -6))"
+    return F.timestamp_micros(F.bround(F.unix_micros(time), -6))
 
 
-def period_number(time: str, seconds: int) -> str:
+def period_number(time: ColumnOrName, seconds: int) -> Column:
     """The number of whole periods of this length between the epoch and the time."""
-    return floor_div(f"unix_micros({time})", seconds * MICROS)
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
-def period_start(time: str, seconds: int) -> str:
+def period_start(time: ColumnOrName, seconds: int) -> Column:
     """The start of the epoch-aligned period that holds the time."""
-    return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {seconds * MICROS}L))"
+    return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
-def plus_seconds(time: str, seconds: int | str) -> str:
-    return f"timestamp_micros(unix_micros({time}) + ({seconds}) * {MICROS}L)"
+def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * MICROS)
 
 
-def micros_between(earlier: str, later: str) -> str:
-    return f"(unix_micros({later}) - unix_micros({earlier}))"
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def utc_date(time: str) -> str:
-    return f"date_from_unix_date(CAST({period_number(time, DAY_SECONDS)} AS INT))"
+def utc_date(time: ColumnOrName) -> Column:
+    return F.date_from_unix_date(period_number(time, DAY_SECONDS).cast("int"))
 
 
-def utc_hour(time: str) -> str:
-    return f"CAST(pmod({period_number(time, HOUR_SECONDS)}, 24) AS INT)"
+def utc_hour(time: ColumnOrName) -> Column:
+    return F.pmod(period_number(time, HOUR_SECONDS), 24).cast("int")
 
 
-def is_weekend(time: str) -> str:
-    return f"(weekday({utc_date(time)}) >= 5)"
+def is_weekend(time: ColumnOrName) -> Column:
+    return F.weekday(utc_date(time)) >= 5

@@ -5,46 +5,55 @@ Spark orders NaN above every number, so a closed range never contains it.
 
 from __future__ import annotations
 
-from sensorlake.functions.sql import double, first_case
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sensorlake.functions.expressions import ColumnOrName
 from sensorlake.rules import Measure
 
 _DECIMAL_NUMBER = r"^-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities; null, and so not true, for null."""
-    return f"(abs({value}) < double('inf'))"
+    return F.abs(value) < math.inf
 
 
-def is_present(value: str) -> str:
+def is_present(value: ColumnOrName) -> Column:
     """Whether a floating-point value is neither null nor NaN."""
-    return f"({value} IS NOT NULL AND NOT isnan({value}))"
+    return F.isnotnull(value) & ~F.isnan(value)
 
 
-def is_valid(measure: Measure) -> str:
-    return f"({measure.column} >= {double(measure.min_valid)} AND {measure.column} <= {double(measure.max_valid)})"
+def is_valid(measure: Measure) -> Column:
+    """Whether the measure's value lies in its range; null for null."""
+    return F.col(measure.column).between(measure.min_valid, measure.max_valid)
 
 
-def valid_value(measure: Measure) -> str:
+def valid_value(measure: Measure) -> Column:
     """The measure's value if it lies in its range, else null."""
-    return f"IF({is_valid(measure)}, {measure.column}, NULL)"
+    return F.when(is_valid(measure), F.col(measure.column))
 
 
-def rejection_status(measure: Measure) -> str:
+def rejection_status(measure: Measure) -> Column:
     """``NULL``, ``NaN`` or ``OUT_OF_RANGE`` for a bad value; null for a valid one."""
-    return first_case(
-        [
-            (f"{measure.column} IS NULL", "'NULL'"),
-            (f"isnan({measure.column})", "'NaN'"),
-            (f"NOT {is_valid(measure)}", "'OUT_OF_RANGE'"),
-        ]
+    return (
+        F.when(F.isnull(measure.column), "NULL")
+        .when(F.isnan(measure.column), "NaN")
+        .when(~is_valid(measure), "OUT_OF_RANGE")
     )
 
 
-def parse_decimal(text: str) -> str:
+def parse_decimal(text: Column) -> Column:
     """The number in text such as ``-1.5e3``. Unlike a cast, it refuses ``inf``, ``1f`` and padding."""
-    return f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', CAST({text} AS DOUBLE), NULL)"
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.cast("double"))
+
+
+def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
+    """The value held to a range. Null stays null, and a null bound holds nothing back."""
+    return F.when(F.isnotnull(value), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
-def bytes_to_megabytes(value: str) -> str:
-    return f"({value} / 1024 / 1024)"
+def bytes_to_megabytes(value: Column) -> Column:
+    return value / 1024 / 1024

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import all_of, double, exprs, stack, string
-from sensorlake.plans.history import distinct_hours, is_usable
+from sensorlake.operators.reshaping import unpivot_groups
+from sensorlake.plans.history import concentration, distinct_hours
 from sensorlake.rules import POLLUTANTS
 from sensorlake.sources.workspace import materialize
 
@@ -32,6 +32,7 @@ STARTING_SIGNATURES = {
 _MIX_STEPS = 16
 _FIT_SWEEPS = 500
 _TINY = 1e-12
+_MEANS = [pollutant.mean for pollutant in POLLUTANTS]
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,8 @@ class SourceModel:
 
 def complete_hours(history: DataFrame) -> DataFrame:
     """The hours in which all five pollutants are usable, none is negative and one is positive."""
-    usable = all_of(f"{is_usable(p)} AND {p.mean} >= 0" for p in POLLUTANTS)
-    means = [pollutant.mean for pollutant in POLLUTANTS]
-    hours = distinct_hours(history.where(f"{usable} AND greatest({', '.join(means)}) > 0"))
-    return hours.select("station_id", "window_start", *means)
+    hours = history.select("station_id", "window_start", *(concentration(p).alias(p.mean) for p in POLLUTANTS))
+    return distinct_hours(hours.dropna().where(F.greatest(*_MEANS) > 0))
 
 
 def fit_sources(hours: DataFrame) -> SourceModel:
@@ -57,14 +56,12 @@ def fit_sources(hours: DataFrame) -> SourceModel:
     A factorisation does not depend on how strong an hour is, only on its mix. Spark therefore pools hours
     of nearly the same mix, and the alternating least squares run on that summary of bounded size.
     """
-    averages = hours.selectExpr(*(f"avg({pollutant.mean})" for pollutant in POLLUTANTS)).first()
-    scales = np.array([average or 1.0 for average in averages])
-    scaled = [f"{pollutant.mean} / {double(scale)}" for pollutant, scale in zip(POLLUTANTS, scales)]
-    shares = [f"{value} / ({' + '.join(scaled)})" for value in scaled]
+    scales = np.array([average or 1.0 for average in hours.agg(*map(F.avg, _MEANS)).first()])
+    scaled = [F.col(mean) / scale for mean, scale in zip(_MEANS, scales.tolist())]
+    shares = [F.try_divide(value, sum(scaled)) for value in scaled]
     pools = (
-        hours.selectExpr(*(f"{share} AS {pollutant.name}" for share, pollutant in zip(shares, POLLUTANTS)))
-        .groupBy(*exprs(*(f"floor({pollutant.name} * {_MIX_STEPS})" for pollutant in POLLUTANTS[:-1])))
-        .agg(*exprs("count(1) AS hours", f"array({', '.join(f'avg({p.name})' for p in POLLUTANTS)}) AS mix"))
+        hours.groupBy(*(F.floor(share * _MIX_STEPS) for share in shares[:-1]))
+        .agg(F.count("*").alias("hours"), F.array(*map(F.avg, shares)).alias("mix"))
         .collect()
     )
     signatures = np.array(list(STARTING_SIGNATURES.values()))
@@ -94,20 +91,14 @@ def split_hours(hours: DataFrame, model: SourceModel) -> DataFrame:
         errors = ((candidates @ signatures - scaled) ** 2).sum(axis=2)
         return pd.Series(list(candidates[errors.argmin(axis=0), np.arange(len(scaled))]))
 
-    means = [pollutant.mean for pollutant in POLLUTANTS]
-    total = " + ".join(f"strength[{number}]" for number in range(len(signatures)))
-    cells = (
-        [
-            string(name),
-            f"coalesce(try_divide(strength[{number}], {total}), 0D)",
-            *(f"strength[{number}] * {double(amount)}" for amount in signatures[number] * scales),
-        ]
-        for number, name in enumerate(model.names)
-    )
-    columns = ["source", "share", *(mean.removesuffix("_mean") + "_part" for mean in means)]
-    return hours.withColumn("strength", strengths(F.struct(*means))).selectExpr(
-        "station_id", "window_start", stack(columns, cells)
-    )
+    strength = [F.col("strengths")[number] for number in range(len(signatures))]
+    cells = {
+        name: [F.coalesce(F.try_divide(own, sum(strength)), F.lit(0.0)), *(own * amount for amount in amounts)]
+        for name, own, amounts in zip(model.names, strength, (signatures * scales).tolist())
+    }
+    columns = ["share", *(mean.removesuffix("_mean") + "_part" for mean in _MEANS)]
+    solved = hours.withColumn("strengths", strengths(F.struct(*_MEANS)))
+    return unpivot_groups(solved, ["station_id", "window_start"], cells, "source", columns)
 
 
 def apportion_sources(history: DataFrame) -> DataFrame:

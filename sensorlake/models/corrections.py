@@ -5,51 +5,41 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
-from sensorlake.functions.sql import all_of, double, first_case
-from sensorlake.functions.times import timestamp, utc_date, utc_hour
-from sensorlake.functions.values import is_finite
-from sensorlake.models.forecasts import MAX_PM2_5
-from sensorlake.models.linear import clamped, fit_least_squares
-from sensorlake.plans.history import distinct_hours, is_usable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.functions.times import as_utc, utc_date, utc_hour
+from sensorlake.functions.values import clamp, is_finite
+from sensorlake.models.forecasts import from_level, to_level
+from sensorlake.models.linear import fit_least_squares
+from sensorlake.plans.history import distinct_hours, is_usable, usable_mean
 from sensorlake.rules import O3, PM2_5
 from sensorlake.sources.workspace import materialize
 
 MAX_O3_PPM = 1
-
-_DAMPNESS = f"({clamped('humidity_mean', 0, 100)} / 100)"
-_WARMTH = f"({clamped('temp_mean', -60, 80)} / 10)"
-_HAS_WEATHER = all_of([is_finite("humidity_mean"), is_finite("temp_mean")])
+# The relative humidities at which the correction of PM2.5 may bend.
+HUMIDITY_KNOTS = (0.4, 0.6, 0.8)
 
 
 def calibrate_pm2_5(history: DataFrame, monitor_hours: DataFrame) -> DataFrame:
     """Correct every usable hour's PM2.5 for the water that swells particles in damp air.
 
-    The model learns the logarithm of the ratio between monitor and sensor as a curve in humidity. Labels
-    on every third day of the month are held out as ``test``.
+    The model learns the logarithm of the ratio between monitor and sensor as a curve in humidity. Labels on every
+    third day of the month are held out as ``test``.
     """
-    labels = distinct_hours(monitor_hours.where(f"monitor_pm2_5 >= 0 AND {is_finite('monitor_pm2_5')}"))
-    split = first_case(
-        [("monitor_pm2_5 IS NULL", "'unlabelled'"), (f"day({utc_date('window_start')}) % 3 = 0", "'test'")], "'train'"
-    )
+    labels = distinct_hours(monitor_hours.where(is_finite("monitor_pm2_5") & (F.col("monitor_pm2_5") >= 0)))
+    is_held_out = F.day(utc_date("window_start")) % 3 == 0
+    split = F.when(F.isnull("monitor_pm2_5"), "unlabelled").when(is_held_out, "test").otherwise("train")
     hours = materialize(
-        distinct_hours(history.where(f"{is_usable(PM2_5)} AND {_HAS_WEATHER}"))
-        .select("station_id", "window_start", "pm2_5_mean", "humidity_mean", "temp_mean")
+        _with_weather(history.where(is_usable(PM2_5)), F.col("pm2_5_mean"))
         .join(labels, ["station_id", "window_start"], "left")
-        .selectExpr("*", f"{split} AS data_split")
-    )
-    sensed, monitored = (f"log1p({clamped(column, 0, MAX_PM2_5)})" for column in ("pm2_5_mean", "monitor_pm2_5"))
-    features = [sensed, _WARMTH, _DAMPNESS, *(f"greatest({_DAMPNESS} - {knot}, 0)" for knot in (0.4, 0.6, 0.8))]
-    ratio = fit_least_squares(hours.where("data_split = 'train'"), features, f"{monitored} - {sensed}")
-    return hours.selectExpr(
-        "station_id",
-        "window_start",
-        "pm2_5_mean",
-        "monitor_pm2_5",
-        "data_split",
-        f"{clamped(f'expm1({sensed} + {ratio.score})', 0, MAX_PM2_5)} AS calibrated",
+        .withColumn("data_split", split)
     )
+    sensed, dampness = to_level("pm2_5_mean"), F.col("dampness")
+    features = [sensed, F.col("warmth"), dampness, *(F.greatest(dampness - knot, F.lit(0)) for knot in HUMIDITY_KNOTS)]
+    log_ratio = fit_least_squares(_training_rows(hours), features, to_level("monitor_pm2_5") - sensed)
+    calibrated = from_level(sensed + log_ratio).alias("calibrated")
+    return hours.select("station_id", "window_start", "pm2_5_mean", "monitor_pm2_5", "data_split", calibrated)
 
 
 def estimate_ozone(history: DataFrame, cutoff: datetime) -> DataFrame:
@@ -57,17 +47,27 @@ def estimate_ozone(history: DataFrame, cutoff: datetime) -> DataFrame:
 
     Measured hours before the cutoff are ``train``, later ones ``test``, and the others ``missing``.
     """
-    split = first_case([("measured IS NULL", "'missing'"), (f"window_start < {timestamp(cutoff)}", "'train'")], "'test'")
-    hours = materialize(
-        distinct_hours(history.where(f"{is_finite('no2_ppm_mean')} AND {_HAS_WEATHER}"))
-        .selectExpr("*", f"IF({is_usable(O3)}, o3_ppm_mean, NULL) AS measured")
-        .selectExpr("station_id", "window_start", "no2_ppm_mean", "humidity_mean", "temp_mean", "measured")
-        .selectExpr("*", f"{split} AS data_split")
+    is_early = F.col("window_start") < as_utc(cutoff)
+    split = F.when(F.isnull("measured"), "missing").when(is_early, "train").otherwise("test")
+    inputs = [F.log1p(clamp("no2_ppm_mean", 0, 2) * 1000).alias("no2"), usable_mean(O3).alias("measured")]
+    hours = materialize(_with_weather(history.where(is_finite("no2_ppm_mean")), *inputs).withColumn("data_split", split))
+
+    angle = utc_hour("window_start") * (math.tau / 24)
+    daily_waves = [wave(harmonic * angle) for harmonic in (1, 2) for wave in (F.sin, F.cos)]
+    features = [F.col("no2"), F.col("no2") ** 2, F.col("warmth"), F.col("dampness"), *daily_waves]
+    ppb = fit_least_squares(_training_rows(hours), features, clamp("measured", 0, MAX_O3_PPM) * 1000)
+    estimate = clamp(ppb / 1000, 0, MAX_O3_PPM).alias("o3_estimate")
+    return hours.select("station_id", "window_start", "measured", "data_split", estimate)
+
+
+def _with_weather(history: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns of the distinct hours that have weather, with that as ``dampness`` and ``warmth``."""
+    dampness, warmth = clamp("humidity_mean", 0, 100) / 100, clamp("temp_mean", -60, 80) / 10
+    known = history.where(is_finite("humidity_mean") & is_finite("temp_mean"))
+    return distinct_hours(
+        known.select("station_id", "window_start", dampness.alias("dampness"), warmth.alias("warmth"), *columns)
     )
-    no2 = f"log1p({clamped('no2_ppm_mean', 0, 2)} * 1000)"
-    angle = f"{utc_hour('window_start')} * {double(math.tau / 24)}"
-    waves = [f"{wave}({harmonic} * {angle})" for harmonic in (1, 2) for wave in ("sin", "cos")]
-    features = [no2, f"pow({no2}, 2)", _WARMTH, _DAMPNESS, *waves]
-    ppb = fit_least_squares(hours.where("data_split = 'train'"), features, f"{clamped('measured', 0, MAX_O3_PPM)} * 1000")
-    estimate = clamped(f"{ppb.score} / 1000", 0, MAX_O3_PPM)
-    return hours.selectExpr("station_id", "window_start", "measured", "data_split", f"{estimate} AS o3_estimate")
+
+
+def _training_rows(hours: DataFrame) -> DataFrame:
+    return hours.where(F.col("data_split") == "train")

@@ -1,94 +1,94 @@
 """Forecasts of PM2.5 from a station's recent hours and its usual day.
 
-Models learn only from hours before a cutoff, and a row's features come only from its own hour, earlier
-hours and the usual day before the cutoff. Levels are logarithms, as pollution varies by factors.
+Models learn only from hours before a cutoff, and a row's features come only from its own hour, earlier hours and
+the usual day before the cutoff. Levels are logarithms, as pollution varies by factors.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import double, over
-from sensorlake.functions.times import HOUR_SECONDS, plus_seconds, timestamp
-from sensorlake.models.linear import clamped, fit_least_squares, fit_logistic
-from sensorlake.plans.history import HOUR_NUMBER, usable_pm2_5
+from sensorlake.functions.times import HOUR_SECONDS, as_utc, plus_seconds, utc_hour
+from sensorlake.functions.values import clamp
+from sensorlake.models.linear import fit_least_squares, fit_logistic
+from sensorlake.plans.history import hour_number, usable_pm2_5
 from sensorlake.rules import UNHEALTHY_PM2_5
 from sensorlake.sources.workspace import materialize
 
+# Inputs and predictions are held below this, so that one absurd row cannot tilt a fit or overflow.
 MAX_PM2_5 = 10_000
 
 _FEATURES = ("level", "level_before", "level_of_day", "usual_before", "usual_now", "usual_ahead")
 
 
+def to_level(pm2_5: str) -> Column:
+    return F.log1p(clamp(pm2_5, 0, MAX_PM2_5))
+
+
+def from_level(level: Column) -> Column:
+    return clamp(F.expm1(level), 0, MAX_PM2_5)
+
+
 def next_hour_forecasts(history: DataFrame, cutoff: datetime) -> DataFrame:
     """From the cutoff on, each usable hour's ``actual`` value with the ``forecast`` made an hour before."""
-    examples = _examples(history, cutoff, hours_ahead=1)
-    past = examples.where(f"target_start < {timestamp(cutoff)}")
-    change = fit_least_squares(past, _FEATURES, f"{_log('target')} - level")
-    return examples.where(f"target_start >= {timestamp(cutoff)}").selectExpr(
+    examples, is_past = _examples(history, cutoff, hours_ahead=1), F.col("target_start") < as_utc(cutoff)
+    change = fit_least_squares(examples.where(is_past), _features(), to_level("target") - F.col("level"))
+    return examples.where(~is_past).select(
         "station_id",
-        "target_start AS window_start",
-        "target AS actual",
-        "pm2_5_mean AS last_known",
-        f"{clamped(f'expm1(level + {change.score})', 0, MAX_PM2_5)} AS forecast",
+        F.col("target_start").alias("window_start"),
+        F.col("target").alias("actual"),
+        F.col("pm2_5_mean").alias("last_known"),
+        from_level(F.col("level") + change).alias("forecast"),
     )
 
 
 def unhealthy_probabilities(history: DataFrame, cutoff: datetime, hours_ahead: int = 6) -> DataFrame:
     """From the cutoff on, the ``probability`` that PM2.5 is unhealthy some hours later, and whether it was."""
-    examples = _examples(history, cutoff, hours_ahead)
-    unhealthy = f"target >= {double(UNHEALTHY_PM2_5)}"
-    model = fit_logistic(examples.where(f"target_start < {timestamp(cutoff)}"), _FEATURES, unhealthy)
-    return examples.where(f"window_start >= {timestamp(cutoff)}").selectExpr(
-        "station_id", "window_start", "target_start", f"{unhealthy} AS unhealthy", f"{model.probability} AS probability"
+    examples = _examples(history, cutoff, hours_ahead).withColumn("unhealthy", F.col("target") >= UNHEALTHY_PM2_5)
+    probability = fit_logistic(examples.where(F.col("target_start") < as_utc(cutoff)), _features(), F.col("unhealthy"))
+    return examples.where(F.col("window_start") >= as_utc(cutoff)).select(
+        "station_id", "window_start", "target_start", "unhealthy", probability.alias("probability")
     )
 
 
+def _features() -> list[Column]:
+    return [F.col(name) for name in _FEATURES]
+
+
 def _examples(history: DataFrame, cutoff: datetime, hours_ahead: int) -> DataFrame:
-    """Usable hours with their features and the usable ``target`` that lies ahead, from one shuffle by station.
+    """Usable hours with their features and the usable ``target`` that lies ahead. All windows share one shuffle.
 
-    The usual level at an hour of the day leaves the target's own day out. A training row would otherwise
-    see a part of its answer, and the model would trust the usual day more than it deserves.
+    The usual level at an hour of the day leaves the row's own day out. A training row would otherwise see a part
+    of its answer, and the model would trust the usual day more than it deserves.
     """
+    by_hour = Window.partitionBy("station_id").orderBy("hour")
+    same_time_of_day = Window.partitionBy("station_id", utc_hour("window_start"))
 
-    def at(first: int, last: int) -> str:
-        return over(["station_id"], ["hour"], f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING")
+    def hours_later(column: str, hours: int) -> Column:
+        return F.max(column).over(by_hour.rangeBetween(hours, hours))
 
-    same_hour = over(["station_id", "pmod(hour, 24)"])
-    others = f"(count(learned) {same_hour} - IF(learned IS NULL, 0, 1))"
+    learned = F.when(F.col("window_start") < as_utc(cutoff), F.col("level"))
+    other_days = F.count(learned).over(same_time_of_day) - learned.isNotNull().cast("int")
+    usual = F.try_divide(F.sum(learned).over(same_time_of_day) - F.coalesce(learned, F.lit(0)), other_days)
     hours = (
         usable_pm2_5(history)
         .repartition("station_id")
-        .selectExpr("*", f"{HOUR_NUMBER} AS hour", f"{_log('pm2_5_mean')} AS level")
-        .selectExpr("*", f"IF(window_start < {timestamp(cutoff)}, level, NULL) AS learned")
-        .selectExpr("*", f"try_divide(sum(learned) {same_hour} - coalesce(learned, 0), {others}) AS usual")
-        .selectExpr(
-            "*",
-            f"max(pm2_5_mean) {at(hours_ahead, hours_ahead)} AS target",
-            f"max(usual) {at(hours_ahead, hours_ahead)} AS usual_at_target",
-            f"max(level) {at(-1, -1)} AS level_an_hour_ago",
-            f"max(usual) {at(-1, -1)} AS usual_an_hour_ago",
-            f"avg(level) {at(-23, 0)} AS level_of_day",
-        )
-    )
-    return materialize(
-        hours.where("target IS NOT NULL").selectExpr(
-            "station_id",
-            "window_start",
-            f"{plus_seconds('window_start', hours_ahead * HOUR_SECONDS)} AS target_start",
-            "pm2_5_mean",
-            "target",
-            "level",
-            "level_of_day",
-            "coalesce(level_an_hour_ago, level) AS level_before",
-            "coalesce(usual_an_hour_ago, usual, level_of_day) AS usual_before",
-            "coalesce(usual, level_of_day) AS usual_now",
-            "coalesce(usual_at_target, usual, level_of_day) AS usual_ahead",
+        .withColumns({"hour": hour_number(), "level": to_level("pm2_5_mean")})
+        .withColumn("usual", usual)
+        .withColumn("level_of_day", F.avg("level").over(by_hour.rangeBetween(-23, 0)))
+        .withColumns(
+            {
+                "target": hours_later("pm2_5_mean", hours_ahead),
+                "target_start": plus_seconds("window_start", hours_ahead * HOUR_SECONDS),
+                "level_before": F.coalesce(hours_later("level", -1), "level"),
+                "usual_before": F.coalesce(hours_later("usual", -1), "usual", "level_of_day"),
+                "usual_now": F.coalesce("usual", "level_of_day"),
+                "usual_ahead": F.coalesce(hours_later("usual", hours_ahead), "usual", "level_of_day"),
+            }
         )
     )
-
-
-def _log(concentration: str) -> str:
-    return f"log1p({clamped(concentration, 0, MAX_PM2_5)})"
+    columns = ("station_id", "window_start", "target_start", "pm2_5_mean", "target", *_FEATURES)
+    return materialize(hours.where(F.isnotnull("target")).select(*columns))

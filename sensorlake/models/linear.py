@@ -1,67 +1,47 @@
-"""Linear models that MLlib fits and that are then applied as plain SQL expressions."""
+"""Linear models that MLlib fits and that are then applied as plain column expressions."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import double
-
 # Just enough shrinkage to keep features that are constant or repeat each other from breaking a fit.
 _RIDGE = 1e-4
 
 
-@dataclass(frozen=True)
-class LinearModel:
-    """An intercept, and a weight for each feature expression."""
-
-    features: Sequence[str]
-    weights: Sequence[float]
-    intercept: float
-
-    @property
-    def score(self) -> str:
-        terms = [f"{double(weight)} * ({feature})" for feature, weight in zip(self.features, self.weights)]
-        return f"({' + '.join([double(self.intercept), *terms])})"
-
-    @property
-    def probability(self) -> str:
-        return f"(1 / (1 + exp(-{self.score})))"
-
+def fit_least_squares(rows: DataFrame, features: Sequence[Column], label: Column) -> Column:
+    """Return the prediction of the label from the features. Without rows to learn from, it is 0.
 
-def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Solve the normal equations, which one distributed pass adds up. Without rows, the model predicts 0."""
-    examples = _examples(rows, features, label)
-    lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
+    The normal equations are added up in one distributed pass.
+    """
+    lowest, highest = rows.agg(F.min(label), F.max(label)).first()
     if lowest == highest:
-        return LinearModel((), (), lowest or 0.0)
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    return LinearModel(features, model.coefficients.toArray().tolist(), model.intercept)
+        return F.lit(lowest or 0.0)
+    return _score(LinearRegression(solver="normal", regParam=_RIDGE).fit(_examples(rows, features, label)), features)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, iterations: int = 25) -> LinearModel:
-    """Learn the log odds of a boolean label. With only one outcome to learn from, they are a smoothed constant."""
-    examples = _examples(rows, features, label)
-    positives, negatives, odds = examples.selectExpr(
-        "count_if(label = 1)", "count_if(label = 0)", "ln((count_if(label = 1) + 1) / (count_if(label = 0) + 1))"
-    ).first()
-    if not positives or not negatives:
-        return LinearModel((), (), odds)
-    model = LogisticRegression(maxIter=iterations, regParam=_RIDGE, tol=1e-4).fit(examples)
-    return LinearModel(features, model.coefficients.toArray().tolist(), model.intercept)
+def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column, iterations: int = 25) -> Column:
+    """Return the probability of a boolean label. With only one outcome to learn from, it is a smoothed constant."""
+    positives, negatives = rows.agg(F.count_if(label), F.count_if(~label)).first()
+    if positives and negatives:
+        model = LogisticRegression(maxIter=iterations, regParam=_RIDGE, tol=1e-4).fit(_examples(rows, features, label))
+        log_odds = _score(model, features)
+    else:
+        log_odds = F.lit(math.log((positives + 1) / (negatives + 1)))
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def clamped(value: str, low: float, high: float) -> str:
-    """A feature or prediction held to a range, so that one absurd row cannot tilt a fit or overflow."""
-    return f"least(greatest({value}, {double(low)}), {double(high)})"
+def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    return rows.select(vector.alias("features"), label.cast("double").alias("label"))
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
-    return rows.select(vector.alias("features"), F.expr(f"CAST({label} AS DOUBLE) AS label"))
+def _score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    weights = model.coefficients.toArray().tolist()
+    return sum((weight * feature for weight, feature in zip(weights, features)), F.lit(model.intercept))

@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import exprs
-from sensorlake.functions.times import utc_date, utc_hour
+from sensorlake.functions.times import utc_date
 from sensorlake.plans.history import usable_pm2_5
 from sensorlake.sources.workspace import materialize, materialize_counted
 
@@ -17,14 +16,14 @@ _HOURS = range(24)
 
 def daily_profiles(history: DataFrame) -> DataFrame:
     """The ``profile`` of every station day with 24 usable hours and a positive mean: each hour over that mean."""
-    by_hour = ", ".join(f"max(IF(hour = {hour}, pm2_5_mean, NULL))" for hour in _HOURS)
+    hours = F.sort_array(F.collect_list(F.struct("window_start", "pm2_5_mean")))
+    profile = F.transform("hours.pm2_5_mean", lambda hourly: hourly / F.col("level"))
     return (
         usable_pm2_5(history)
-        .selectExpr("*", f"{utc_date('window_start')} AS profile_date", f"{utc_hour('window_start')} AS hour")
-        .groupBy("station_id", "profile_date")
-        .agg(*exprs("count(1) AS hours", "avg(pm2_5_mean) AS level", f"array({by_hour}) AS levels"))
-        .where(f"hours = {len(_HOURS)} AND level > 0")
-        .selectExpr("station_id", "profile_date", "transform(levels, hourly -> hourly / level) AS profile")
+        .groupBy("station_id", utc_date("window_start").alias("profile_date"))
+        .agg(hours.alias("hours"), F.avg("pm2_5_mean").alias("level"))
+        .where((F.size("hours") == len(_HOURS)) & (F.col("level") > 0))
+        .select("station_id", "profile_date", profile.alias("profile"))
     )
 
 
@@ -36,11 +35,11 @@ def cluster_profiles(history: DataFrame, clusters: int = 4, seed: int = 1) -> Da
         model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster_id").fit(points)
         assigned = materialize(model.transform(points).drop("features"))
     else:
-        assigned = profiles.selectExpr("*", "0 AS cluster_id")
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
     # The fitted centres lag the final assignment by one step. There is one row per cluster to broadcast.
-    means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
-    centres = assigned.groupBy("cluster_id").agg(*exprs(f"array({means}) AS centre"))
-    distance = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in _HOURS)
-    return assigned.join(F.broadcast(centres), "cluster_id").selectExpr(
-        "station_id", "profile_date", "cluster_id", f"{distance} AS squared_distance"
+    profile, centre = F.col("profile"), F.col("centre")
+    centres = assigned.groupBy("cluster_id").agg(F.array(*(F.avg(profile[hour]) for hour in _HOURS)).alias("centre"))
+    distance = F.aggregate(F.zip_with(profile, centre, lambda a, b: (a - b) ** 2), F.lit(0.0), lambda a, b: a + b)
+    return assigned.join(F.broadcast(centres), "cluster_id").select(
+        "station_id", "profile_date", "cluster_id", distance.alias("squared_distance")
     )

@@ -1 +1 @@
-"""DataFrame operators that Spark lacks, written so that no single key decides the size of a task."""
+"""General operators that Spark lacks, written so that no key, however busy, has to fit in one task."""

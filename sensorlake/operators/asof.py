@@ -1,9 +1,8 @@
 """Nearest-time joins.
 
-Rows are first reduced to one per key and time, so a crowded moment shrinks before the shuffle. Those
-moments are matched inside time buckets, so a long series is spread over many tasks and no pair of
-rows is ever listed. The matches are then joined back on key and time, a plain equi-join that adaptive
-execution splits if it is skewed.
+Rows are first reduced to one per key and time, so a crowded moment shrinks before the shuffle. Those moments are
+matched inside time buckets, so a long series is spread over many tasks and no pair of rows is ever listed. The
+matches are then joined back on key and time, a plain equi-join that adaptive execution splits if it is skewed.
 """
 
 from __future__ import annotations
@@ -11,18 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import RUNNING, exprs, first_case, over
 from sensorlake.functions.times import HOUR_SECONDS, MICROS, micros_between, period_number
 from sensorlake.operators.buckets import with_overlapping_buckets
 
 
 class Partner(NamedTuple):
-    """A kind of row to look for: the name of the result, how to tell such rows and what to take."""
+    """A kind of row to look for: the name of the result, how to tell such rows and what to take from them."""
 
     name: str
-    condition: str
+    condition: Column
     columns: Sequence[str]
 
 
@@ -31,35 +30,33 @@ def match_nearest(
     keys: Sequence[str],
     time: str,
     order: Sequence[str],
-    anchor: str,
+    anchor: Column,
     partners: Sequence[Partner],
     tolerance_seconds: int,
     bucket_seconds: int = HOUR_SECONDS,
 ) -> DataFrame:
     """The rows that meet ``anchor``, each with a struct per partner: its nearest row with the same keys.
 
-    The struct holds ``time``, ``order`` and the partner's columns, all from one row, and is null if none
-    lies within the inclusive tolerance. Equal distances go to the earlier time. Among rows of one time
-    the last in ``order`` wins, but the first if that time is after the anchor's.
+    The struct holds ``time``, ``order`` and the partner's columns, all from one row, and is null if none lies
+    within the inclusive tolerance. Equal distances go to the earlier time. Among rows of one time the last in
+    ``order`` wins, but the first if that time is after the anchor's.
     """
-    aggregates = [f"bool_or({anchor}) AS wanted"]
-    for partner in partners:
-        candidate = f"IF({partner.condition}, struct({', '.join([time, *order, *partner.columns])}), NULL)"
-        aggregates += [f"min({candidate}) AS {partner.name}_first", f"max({candidate}) AS {partner.name}_last"]
-    moments = rows.where(f"{time} IS NOT NULL").groupBy(*keys, time).agg(*exprs(*aggregates))
-
-    forwards, backwards = (over([*keys, "bucket"], [f"{time} {way}"], RUNNING) for way in ("ASC", "DESC"))
+    in_order = Window.partitionBy(*keys, "bucket").orderBy(time)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    candidates, neighbours = [], {}
+    for name, condition, columns in partners:
+        row = F.when(condition, F.struct(time, *order, *columns))
+        candidates += [F.min(row).alias(f"{name}_first"), F.max(row).alias(f"{name}_last")]
+        neighbours[f"{name}_before"] = F.last(f"{name}_last", ignorenulls=True).over(so_far)
+        # Unlike a frame that reaches to the end of the bucket, this looks at every row only once.
+        neighbours[f"{name}_after"] = F.expr(f"lead({name}_first) IGNORE NULLS").over(in_order)
+
+    moments = rows.where(F.isnotnull(time)).groupBy(*keys, time).agg(F.bool_or(anchor).alias("wanted"), *candidates)
     matches = (
         with_overlapping_buckets(moments, time, bucket_seconds, tolerance_seconds, tolerance_seconds)
-        .selectExpr(
-            *keys,
-            time,
-            f"wanted AND bucket = {period_number(time, bucket_seconds)} AS wanted",
-            *(f"last({partner.name}_last, true) {forwards} AS {partner.name}_before" for partner in partners),
-            *(f"last({partner.name}_first, true) {backwards} AS {partner.name}_after" for partner in partners),
-        )
-        .where("wanted")
-        .selectExpr(*keys, time, *(_nearer(partner.name, time, tolerance_seconds) for partner in partners))
+        .withColumns(neighbours)
+        .where(F.col("wanted") & (F.col("bucket") == period_number(time, bucket_seconds)))
+        .select(*keys, time, *(_nearer(name, time, tolerance_seconds).alias(name) for name, _, _ in partners))
     )
     return rows.where(anchor).join(matches, [*keys, time], "left")
 
@@ -78,16 +75,15 @@ def asof_join_nearest(
     Both sides have the ``keys`` and ``time`` columns; ``order`` names columns of the right side.
     """
     values = [column for column in right.columns if column not in (*keys, time, *order)]
-    both = left.selectExpr(*keys, time, "struct(*) AS left_row").unionByName(right, allowMissingColumns=True)
-    partners = [Partner("nearest", "left_row IS NULL", values)]
-    anchor = "left_row IS NOT NULL"
-    matched = match_nearest(both, keys, time, order, anchor, partners, tolerance_seconds, bucket_seconds)
+    both = left.select(*keys, time, F.struct("*").alias("left_row")).unionByName(right, allowMissingColumns=True)
+    is_left = F.isnotnull("left_row")
+    partners = [Partner("nearest", ~is_left, values)]
+    matched = match_nearest(both, keys, time, order, is_left, partners, tolerance_seconds, bucket_seconds)
     return matched.select("left_row.*", "nearest")
 
 
-def _nearer(name: str, time: str, tolerance_seconds: int) -> str:
-    before, after = f"{name}_before", f"{name}_after"
-    back, ahead = micros_between(f"{before}.{time}", time), micros_between(time, f"{after}.{time}")
-    tolerance = f"{tolerance_seconds * MICROS}L"
-    cases = [(f"{back} <= least({ahead}, {tolerance})", before), (f"{ahead} <= {tolerance}", after)]
-    return f"{first_case(cases)} AS {name}"
+def _nearer(name: str, time: str, tolerance_seconds: int) -> Column:
+    before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+    back, ahead = micros_between(before[time], time), micros_between(time, after[time])
+    tolerance = F.lit(tolerance_seconds * MICROS)
+    return F.when(back <= F.least(ahead, tolerance), before).when(ahead <= tolerance, after)

@@ -1,19 +1,66 @@
-"""Cutting a long series into time buckets that can be processed on their own."""
+"""Ordered computations on series that may be too long for one task.
+
+A plain window sorts all rows of a key in one task. These functions cut each series into time buckets, order the
+buckets on their own, and let only a summary row per bucket meet the others.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sensorlake.functions.times import period_number, plus_seconds
+from sensorlake.functions.expressions import ColumnOrName
+from sensorlake.functions.times import HOUR_SECONDS, period_number, plus_seconds
 
 
 def with_overlapping_buckets(
-    rows: DataFrame, time: str, bucket_seconds: int, before: int | str = 0, after: int | str = 0
+    rows: DataFrame, time: str, bucket_seconds: int, before: Column | int = 0, after: Column | int = 0
 ) -> DataFrame:
     """Copy each row to every ``bucket`` that it can affect, from ``before`` to ``after`` seconds around it.
 
     Most rows stay single as long as buckets are much longer than that reach.
     """
-    first = period_number(plus_seconds(time, f"-({before})"), bucket_seconds)
+    first = period_number(plus_seconds(time, -before), bucket_seconds)
     last = period_number(plus_seconds(time, after), bucket_seconds)
-    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket")
+    return rows.withColumn("bucket", F.explode(F.sequence(first, last)))
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = (), bucket_seconds: int = HOUR_SECONDS
+) -> DataFrame:
+    """Each row's keys, time and columns, with those of the row before it in the struct ``previous``.
+
+    Rows must be unique by key and time. A silence between two may have any length.
+    """
+    bucketed = rows.select(
+        *keys, time, F.struct(time, *columns).alias("entry"), period_number(time, bucket_seconds).alias("bucket")
+    )
+    in_bucket = Window.partitionBy(*keys, "bucket").orderBy(time)
+    inside = bucketed.select(*keys, "entry", F.lag("entry").over(in_bucket).alias("previous"))
+    across = (
+        bucketed.groupBy(*keys, "bucket")
+        .agg(F.min("entry").alias("entry"), F.max("entry").alias("closing"))
+        .select(*keys, "entry", F.lag("closing").over(Window.partitionBy(*keys).orderBy("bucket")).alias("previous"))
+    )
+    return inside.where(F.isnotnull("previous")).unionByName(across).select(*keys, "entry.*", "previous")
+
+
+def with_least_ahead(
+    rows: DataFrame, keys: Sequence[str], time: str, value: ColumnOrName, name: str, bucket_seconds: int = HOUR_SECONDS
+) -> DataFrame:
+    """Add the column ``name``: the least value among the key's rows at this time or any later one."""
+    bucketed = rows.withColumn("bucket", period_number(time, bucket_seconds))
+    later_buckets = Window.partitionBy(*keys).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        bucketed.groupBy(*keys, "bucket")
+        .agg(F.min(value).alias("least"))
+        .select(*keys, "bucket", F.min("least").over(later_buckets).alias("carried"))
+    )
+    rest_of_bucket = Window.partitionBy(*keys, "bucket").orderBy(F.desc(time))
+    return (
+        bucketed.join(carried, [*keys, "bucket"])
+        .withColumn(name, F.least(F.min(value).over(rest_of_bucket), "carried"))
+        .drop("bucket", "carried")
+    )

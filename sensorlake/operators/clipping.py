@@ -7,10 +7,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import double, exprs
-from sensorlake.operators.medians import GROUP_LIMIT, split_crowded
-from sensorlake.sources.workspace import materialize
+from sensorlake.operators.groups import GROUP_LIMIT, split_crowded
+from sensorlake.sources.workspace import materialize, materialize_with
 
 # Keeps a value that lies exactly on the limit, as one outlier among nine equal values does.
 _MARGIN = 1 + 1e-12
@@ -21,28 +21,27 @@ def sigma_clip(
 ) -> DataFrame:
     """Per group, remove values beyond ``sigmas`` population deviations from the mean until none is.
 
-    Returns ``value_count``, ``kept_count``, ``kept_mean`` and ``kept_sd``. Values are first counted.
-    A group with at most ``limit`` distinct values then iterates inside one task; a larger one takes a
-    distributed pass per iteration.
+    Returns ``value_count``, ``kept_count``, ``kept_mean`` and ``kept_sd``. Equal values are counted first. A group
+    with at most ``limit`` distinct values then iterates inside one task; a larger one takes a distributed pass per
+    iteration.
     """
-    counted = rows.groupBy(*keys, *exprs(f"{value} AS value")).agg(*exprs("count(1) AS weight"))
+    counted = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
     ordinary, crowded, _ = split_crowded(materialize(counted), keys, limit)
-    clipped = _clip_in_tasks(ordinary, keys, sigmas)
-    return clipped if crowded is None else clipped.unionByName(_clip_in_passes(crowded, keys, sigmas))
+    clipped = _clip_in_tasks(ordinary, keys, sigmas * _MARGIN)
+    return clipped if crowded is None else clipped.unionByName(_clip_in_passes(crowded, keys, sigmas * _MARGIN))
 
 
 def _clip_in_tasks(counted: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    reach = sigmas * _MARGIN
-
     def clip(group: pa.Table) -> pa.Table:
         values, weights = group["value"].to_numpy(), group["weight"].to_numpy()
         total = weights.sum()
         while True:
-            mean = values[0] + np.average(values - values[0], weights=weights)
-            sd = np.sqrt(np.average((values - mean) ** 2, weights=weights))
-            inside = np.abs(values - mean) <= reach * sd
+            kept = weights.sum()
+            mean = values[0] + (values - values[0]) @ weights / kept
+            sd = np.sqrt((values - mean) ** 2 @ weights / kept)
+            inside = np.abs(values - mean) <= sigmas * sd
             if inside.all():
-                summary = {"value_count": [total], "kept_count": [weights.sum()], "kept_mean": [mean], "kept_sd": [sd]}
+                summary = {"value_count": [total], "kept_count": [kept], "kept_mean": [mean], "kept_sd": [sd]}
                 return pa.table({key: group[key].slice(0, 1) for key in keys} | summary)
             values, weights = values[inside], weights[inside]
 
@@ -53,41 +52,38 @@ def _clip_in_tasks(counted: DataFrame, keys: Sequence[str], sigmas: float) -> Da
 
 def _clip_in_passes(counted: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     """What is kept is always an interval, so a pass only has to narrow ``low`` and ``high`` per group."""
+    value, weight, total = F.col("value"), F.col("weight"), F.sum("weight")
+    least, greatest = F.min("value"), F.max("value")
+    # Moments are taken around the last mean, which keeps the variance from cancelling.
+    offset = value - F.col("centre")
+    shift = F.sum(offset * weight) / total
+    variance = F.greatest(F.sum(offset * offset * weight) / total - shift * shift, F.lit(0.0))
+    mean = F.when(least == greatest, least).otherwise(F.min("centre") + shift)
+    sd = F.when(least == greatest, 0.0).otherwise(F.sqrt(variance))
+    low, high = F.greatest(least, mean - sigmas * sd), F.least(greatest, mean + sigmas * sd)
+
     counted = materialize(counted)
-    state = materialize(
-        counted.groupBy(*keys).agg(
-            *exprs(
-                "sum(weight) AS value_count",
-                "min(value) AS low",
-                "max(value) AS high",
-                "sum(value * weight) / sum(weight) AS centre",
-            )
-        )
+    start = counted.groupBy(*keys).agg(
+        total.alias("value_count"),
+        (F.sum(value * weight) / total).alias("kept_mean"),
+        least.alias("low"),
+        greatest.alias("high"),
     )
-    # Moments are taken around the last mean, which keeps the variance from cancelling.
-    shift = "(sum((value - centre) * weight) / sum(weight))"
-    variance = f"sum(pow(value - centre, 2) * weight) / sum(weight) - pow({shift}, 2)"
-    reach = f"{double(sigmas * _MARGIN)} * kept_sd"
-    while True:
-        state = materialize(
-            counted.join(state.select(*keys, "value_count", "low", "high", "centre"), list(keys))
-            .where("value BETWEEN low AND high")
+    state, narrowed = materialize(start), True
+    while narrowed:
+        limits = state.select(*keys, "value_count", "low", "high", F.col("kept_mean").alias("centre"))
+        summaries = (
+            counted.join(limits, list(keys))
+            .where(value.between(F.col("low"), F.col("high")))
             .groupBy(*keys, "value_count")
             .agg(
-                *exprs(
-                    "sum(weight) AS kept_count",
-                    "min(value) AS least_kept",
-                    "max(value) AS greatest_kept",
-                    f"IF(min(value) = max(value), min(value), min(centre) + {shift}) AS kept_mean",
-                    f"IF(min(value) = max(value), 0D, sqrt(greatest({variance}, 0D))) AS kept_sd",
-                )
-            )
-            .selectExpr(
-                "*",
-                "kept_mean AS centre",
-                f"greatest(least_kept, kept_mean - {reach}) AS low",
-                f"least(greatest_kept, kept_mean + {reach}) AS high",
+                total.alias("kept_count"),
+                mean.alias("kept_mean"),
+                sd.alias("kept_sd"),
+                low.alias("low"),
+                high.alias("high"),
+                ((low > least) | (high < greatest)).alias("narrowed"),
             )
         )
-        if state.where("low > least_kept OR high < greatest_kept").isEmpty():
-            return state.select(*keys, "value_count", "kept_count", "kept_mean", "kept_sd")
+        state, narrowed = materialize_with(summaries, F.bool_or("narrowed"))
+    return state.select(*keys, "value_count", "kept_count", "kept_mean", "kept_sd")

@@ -3,32 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import exprs
 from sensorlake.sources.workspace import materialize, materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(a, b)``, each linked ``node`` with its ``component``, named by one of the members.
 
-    In each pass every node merges into whichever of itself and its neighbours has the least hash. The
-    graph shrinks by a constant factor per pass, so even a long chain needs only logarithmically many.
-    A hub's links are reduced before the shuffle, and adaptive execution splits its side of the joins.
+    In each pass every node merges into whichever of itself and its neighbours has the least hash. The graph
+    shrinks by a constant factor per pass, so even a long chain needs only logarithmically many. A hub's links are
+    reduced before the shuffle, and adaptive execution splits its side of the joins.
     """
     merges = []
     remaining, count = materialize_counted(_without_loops(links))
     while count:
-        seed = len(merges)
         parents = materialize(
-            remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
+            remaining.withColumn("node", F.explode(F.array("a", "b")))
+            .withColumn("candidate", F.explode(F.array("a", "b")))
             .groupBy("node")
-            .agg(*exprs(f"min_by(candidate, xxhash64(candidate, {seed})) AS component"))
+            .agg(F.min_by("candidate", F.xxhash64("candidate", F.lit(len(merges)))).alias("component"))
         )
         merges.append(parents)
         contracted = (
             remaining.join(parents.toDF("a", "merged_a"), "a")
             .join(parents.toDF("b", "merged_b"), "b")
-            .selectExpr("merged_a AS a", "merged_b AS b")
+            .select(F.col("merged_a").alias("a"), F.col("merged_b").alias("b"))
         )
         remaining, count = materialize_counted(_without_loops(contracted))
 
@@ -37,10 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = (
             parents.toDF("node", "parent")
             .join(labels.toDF("parent", "component"), "parent", "left")
-            .selectExpr("node", "coalesce(component, parent) AS component")
+            .select("node", F.coalesce("component", "parent").alias("component"))
         )
     return labels
 
 
 def _without_loops(links: DataFrame) -> DataFrame:
-    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    proper = links.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import all_of, ceil_div, exprs, floor_div, over
-from sensorlake.functions.times import MICROS, epoch_micros
+from sensorlake.functions.times import MICROS, as_utc, epoch_micros
 from sensorlake.operators.buckets import with_overlapping_buckets
 from sensorlake.rules import REPORTING_SECONDS, STALE_SECONDS
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Steps from ``start`` to ``end``, both included, or without end.
+    """Steps from ``start`` to ``end``, both included, or without end. Its methods count in epoch microseconds.
 
     One task orders ``bucket_steps`` steps of a series at a time, however long the series is.
     """
@@ -24,40 +24,41 @@ class Grid:
     step_seconds: int = REPORTING_SECONDS
     start: datetime | None = None
     end: datetime | None = None
-    bucket_steps: int = 480
+    bucket_steps: int = 240
 
     @property
     def step_micros(self) -> int:
         return self.step_seconds * MICROS
 
-    @property
-    def step(self) -> str:
-        return f"timestamp_micros(step_no * {self.step_micros}L) AS step"
-
-    def reaches(self, time: str, lookback_seconds: int) -> str:
-        """Whether a row can affect any step. It compares the bare column, so scans can skip files."""
-        bounds = [f"{time} IS NOT NULL"]
+    def reaches(self, time: str, lookback_seconds: int) -> Column:
+        """Whether a row can affect any step. It compares the bare column, so that scans can skip files."""
+        condition = F.isnotnull(time)
         if self.start:
-            bounds.append(f"{time} >= timestamp_micros({epoch_micros(self.start) - lookback_seconds * MICROS}L)")
+            condition &= F.col(time) >= as_utc(self.start) - timedelta(seconds=lookback_seconds)
         if self.end:
-            bounds.append(f"{time} <= timestamp_micros({epoch_micros(self.end)}L)")
-        return all_of(bounds)
+            condition &= F.col(time) <= as_utc(self.end)
+        return condition
+
+    def first_step_from(self, micros: Column) -> Column:
+        return micros + F.pmod(-micros, self.step_micros)
 
-    def with_buckets(self, rows: DataFrame, time: str, lookback_seconds: int | str) -> DataFrame:
+    def with_buckets(self, rows: DataFrame, time: str, lookback_seconds: Column | int) -> DataFrame:
         return with_overlapping_buckets(rows, time, self.bucket_steps * self.step_seconds, after=lookback_seconds)
 
-    def with_steps(self, rows: DataFrame, first: str, last: str) -> DataFrame:
-        """Repeat bucketed rows for each ``step_no`` from first to last that lies in their bucket."""
-        lower, upper = [first, f"bucket * {self.bucket_steps}"], [last, f"(bucket + 1) * {self.bucket_steps} - 1"]
+    def with_steps(self, bucketed: DataFrame, first_step: Column, until: Column) -> DataFrame:
+        """Repeat rows for each ``step_micros`` of their bucket from ``first_step`` up to and including ``until``."""
+        bucket_micros = self.bucket_steps * self.step_micros
+        bucket_start = F.col("bucket") * bucket_micros
+        first, last = F.greatest(first_step, bucket_start), F.least(until, bucket_start + bucket_micros - 1)
         if self.start:
-            lower.append(f"{-(-epoch_micros(self.start) // self.step_micros)}L")
+            first = F.greatest(first, self.first_step_from(F.lit(epoch_micros(self.start))))
         if self.end:
-            upper.append(f"{epoch_micros(self.end) // self.step_micros}L")
-        return (
-            rows.selectExpr("*", f"greatest({', '.join(lower)}) AS from_step", f"least({', '.join(upper)}) AS to_step")
-            .where("from_step <= to_step")
-            .selectExpr("*", "explode(sequence(from_step, to_step)) AS step_no")
-        )
+            last = F.least(last, F.lit(epoch_micros(self.end)))
+        steps = F.when(first <= last, F.sequence(first, last, F.lit(self.step_micros)))
+        return bucketed.withColumn("step_micros", F.explode(steps))
+
+
+EVERY_STEP = Grid()
 
 
 def sample_on_grid(
@@ -65,81 +66,80 @@ def sample_on_grid(
     keys: Sequence[str],
     time: str,
     columns: Sequence[str],
-    grid: Grid = Grid(),
+    grid: Grid = EVERY_STEP,
     lookback_seconds: int = STALE_SECONDS,
 ) -> DataFrame:
     """For each key and ``step``, the latest row at or before the step that is at most the lookback old.
 
-    Rows of one time are ranked by ``columns`` in turn, and the greatest wins. Only the latest row between
-    two steps can ever be chosen, so the others are dropped before the shuffle.
+    Rows of one time are ranked by ``columns`` in turn, and the greatest wins. Only the latest row between two
+    steps can ever be chosen, so the others are dropped before the shuffle.
     """
     candidates = (
         rows.where(grid.reaches(time, lookback_seconds))
-        .groupBy(*keys, *exprs(f"{ceil_div(f'unix_micros({time})', grid.step_micros)} AS first_step"))
-        .agg(*exprs(f"max(struct({', '.join([time, *columns])})) AS latest"))
+        .groupBy(*keys, grid.first_step_from(F.unix_micros(time)).alias("first_step"))
+        .agg(F.max(F.struct(time, *columns)).alias("latest"))
+        .select(*keys, "first_step", "latest.*")
     )
-    bucketed = grid.with_buckets(candidates, f"latest.{time}", lookback_seconds).selectExpr(
-        "*", f"lead(first_step) {over([*keys, 'bucket'], ['first_step'])} AS replaced_at"
+    replaced_at = F.lead("first_step").over(Window.partitionBy(*keys, "bucket").orderBy("first_step"))
+    bucketed = grid.with_buckets(candidates, time, lookback_seconds).withColumn(
+        "shown_until", F.least(replaced_at - 1, F.unix_micros(time) + lookback_seconds * MICROS)
     )
-    last_fresh_step = floor_div(f"unix_micros(latest.{time}) + {lookback_seconds * MICROS}L", grid.step_micros)
-    stepped = grid.with_steps(bucketed, "first_step", f"least(replaced_at - 1, {last_fresh_step})")
-    return stepped.selectExpr(*keys, grid.step, "latest.*")
+    stepped = grid.with_steps(bucketed, F.col("first_step"), F.col("shown_until"))
+    return stepped.select(*keys, F.timestamp_micros("step_micros").alias("step"), time, *columns)
 
 
 def counter_increase(
-    samples: DataFrame, keys: Sequence[str], time: str, value: str, range_seconds: int | str, grid: Grid = Grid()
+    samples: DataFrame, keys: Sequence[str], time: str, value: str, range_seconds: Column | int, grid: Grid = EVERY_STEP
 ) -> DataFrame:
     """For each key and ``step``, how much a counter grew in ``(step - range, step]``.
 
-    Samples must be unique by key and time, and a step needs two. A fall is a restart from zero. The
-    growth between the outer samples is extrapolated to the edges of the range, unless the series seems
-    to begin or end inside it, and never to below zero. The range may be an expression of the keys.
-    One shuffle serves both the ordering and the sums.
+    Samples must be unique by key and time, and a step needs two. A fall is a restart from zero. The growth between
+    the outer samples is extrapolated to the edges of the range, unless the series seems to begin or end inside it,
+    and never to below zero. The range may depend on the keys. One shuffle serves both the ordering and the sums.
     """
-    in_order = over([*keys, "bucket"], ["micros"])
-    rows = samples.selectExpr(
-        *keys,
-        time,
-        f"unix_micros({time}) AS micros",
-        f"{value} AS level",
-        f"({range_seconds}) * {MICROS}L AS range_micros",
-    )
-    rises = grid.with_buckets(rows, time, range_seconds).selectExpr(
-        "*",
-        f"lag(micros) {in_order} AS previous_micros",
-        f"IF(level < lag(level) {in_order}, level, level - lag(level) {in_order}) AS rise",
+    micros, level = F.unix_micros(time), F.col(value)
+    range_micros = F.lit(range_seconds).cast("bigint") * MICROS
+    in_order = Window.partitionBy(*keys, "bucket").orderBy(time)
+    previous_level = F.lag(level).over(in_order)
+    rises = grid.with_buckets(samples, time, range_seconds).withColumns(
+        {
+            "previous_micros": F.lag(micros).over(in_order),
+            "rise": F.when(level < previous_level, level).otherwise(level - previous_level),
+        }
     )
-    first_step = ceil_div("micros", grid.step_micros)
-    last_step = f"{ceil_div('micros + range_micros', grid.step_micros)} - 1"
-    range_end = f"step_no * {grid.step_micros}L"
+
+    range_end = F.col("step_micros")
+    range_start = range_end - range_micros
     ranges = (
-        grid.with_steps(rises, first_step, last_step)
-        .groupBy(*keys, "bucket", "range_micros", "step_no")
+        grid.with_steps(rises, grid.first_step_from(micros), micros + range_micros - 1)
+        .groupBy(*keys, "bucket", "step_micros")
         .agg(
-            *exprs(
-                "count(1) - 1 AS intervals",
-                "max(micros) - min(micros) AS span",
-                f"min(micros) - ({range_end} - range_micros) AS start_gap",
-                f"{range_end} - max(micros) AS end_gap",
-                "min_by(level, micros) AS first_level",
-                f"sum(IF(previous_micros > {range_end} - range_micros, rise, 0D)) AS delta",
-            )
+            (F.count("*") - 1).alias("intervals"),
+            (F.max(micros) - F.min(micros)).alias("span"),
+            (F.min(micros) - range_start).alias("start_gap"),
+            (range_end - F.max(micros)).alias("end_gap"),
+            F.min_by(level, micros).alias("first_level"),
+            F.sum(F.when(F.col("previous_micros") > range_start, F.col("rise"))).alias("delta"),
         )
-        .where("intervals > 0")
+        .where(F.col("intervals") > 0)
     )
-    until_zero = "IF(delta > 0 AND first_level >= 0, span * first_level / delta, NULL)"
-    covered = f"span + least({_extrapolated('start_gap')}, {until_zero}) + {_extrapolated('end_gap')}"
-    return ranges.selectExpr(*keys, grid.step, f"delta * (({covered}) / span) AS increase")
+
+    span, delta, first_level = F.col("span"), F.col("delta"), F.col("first_level")
+    back_to_zero = F.when((delta > 0) & (first_level >= 0), span * first_level / delta)
+    covered = span + F.least(_extrapolated(F.col("start_gap")), back_to_zero) + _extrapolated(F.col("end_gap"))
+    increase = delta * (covered / span)
+    return ranges.select(*keys, F.timestamp_micros("step_micros").alias("step"), increase.alias("increase"))
 
 
 def counter_rate(
-    samples: DataFrame, keys: Sequence[str], time: str, value: str, range_seconds: int | str, grid: Grid = Grid()
+    samples: DataFrame, keys: Sequence[str], time: str, value: str, range_seconds: Column | int, grid: Grid = EVERY_STEP
 ) -> DataFrame:
     """``counter_increase`` per second of its range."""
     increases = counter_increase(samples, keys, time, value, range_seconds, grid)
-    return increases.selectExpr(*keys, "step", f"increase / ({range_seconds}) AS rate_per_second")
+    return increases.select(*keys, "step", (F.col("increase") / range_seconds).alias("rate_per_second"))
 
 
-def _extrapolated(gap: str) -> str:
+def _extrapolated(gap: Column) -> Column:
     """A gap of at least 1.1 mean spacings counts as half a spacing. The test is made in whole numbers."""
-    return f"IF(10 * {gap} * intervals >= 11 * span, span / intervals / 2, {gap})"
+    span, intervals = F.col("span"), F.col("intervals")
+    return F.when(10 * gap * intervals >= 11 * span, span / intervals / 2).otherwise(gap)

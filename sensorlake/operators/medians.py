@@ -1,87 +1,67 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` keeps every distinct value of a group in one task. Groups are therefore counted
-first. For a crowded one, a quantile sketch finds two values that enclose the middle, and all others are
-clamped to them. That leaves the median as it is, and about the square root of the values to keep: the
-two-pass selection of Munro and Paterson (1980).
+Spark's ``median`` keeps every distinct value of a group in one task. Groups are therefore counted first. For a
+crowded one, a quantile sketch finds two values that enclose the middle, and all others are clamped to them. That
+leaves the median as it is, and about the square root of the values to keep: the two-pass selection of Munro and
+Paterson (1980).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import double, exprs, over
+from sensorlake.functions.expressions import ColumnOrName
+from sensorlake.functions.values import clamp
+from sensorlake.operators.groups import GROUP_LIMIT, split_crowded
 from sensorlake.sources.workspace import materialize
 
-GROUP_LIMIT = 200_000
-
-
-class GroupSplit(NamedTuple):
-    """Rows by the size of their group. ``crowded`` is None if no group is over the limit."""
-
-    ordinary: DataFrame
-    crowded: DataFrame | None
-    largest: int
-
-
-def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMIT) -> GroupSplit:
-    """Set aside the groups of more than ``limit`` rows. Keys must not be null."""
-    sizes = rows.groupBy(*keys).agg(*exprs("count(1) AS group_size"))
-    largest = sizes.selectExpr("coalesce(max(group_size), 0)").first()[0]
-    if largest <= limit:
-        return GroupSplit(rows, None, largest)
-    crowded = materialize(sizes.where(f"group_size > {limit}").select(*keys))
-    return GroupSplit(rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi"), largest)
+# The values to take medians of, by the name of the result.
+Medians = Mapping[str, ColumnOrName]
 
 
 def group_medians(
-    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], *aggregates: str, limit: int = GROUP_LIMIT
+    rows: DataFrame, keys: Sequence[str], medians: Medians, *aggregates: Column, limit: int = GROUP_LIMIT
 ) -> DataFrame:
-    """One row per group, with the other ``aggregates`` and the named medians of the given expressions."""
-    split = split_crowded(rows, keys, limit)
-    direct = (f"median({value}) AS {name}" for name, value in medians.items())
-    result = split.ordinary.groupBy(*keys).agg(*exprs(*aggregates, *direct))
-    if split.crowded is None:
+    """One row per group, with the other ``aggregates`` and the named medians."""
+    ordinary, crowded, largest = split_crowded(rows, keys, limit)
+    result = ordinary.groupBy(*keys).agg(*aggregates, *(F.median(value).alias(name) for name, value in medians.items()))
+    if crowded is None:
         return result
-    return result.unionByName(_clamped_medians(split.crowded, keys, medians, aggregates, split.largest))
+    return result.unionByName(_clamped_medians(crowded, keys, medians, aggregates, largest))
 
 
-def with_group_medians(
-    rows: DataFrame, keys: Sequence[str], *stages: Mapping[str, str], limit: int = GROUP_LIMIT
-) -> DataFrame:
+def with_group_medians(rows: DataFrame, keys: Sequence[str], *stages: Medians, limit: int = GROUP_LIMIT) -> DataFrame:
     """Give each row the named medians of its group, and as ``<name>_count`` the number of values behind each.
 
     A stage may use the medians of earlier stages. All stages of ordinary groups share one shuffle.
     """
     ordinary, crowded, largest = split_crowded(rows, keys, limit)
+    group = Window.partitionBy(*keys)
     for medians in stages:
-        ordinary = ordinary.selectExpr(
-            "*",
-            *(f"count({value}) {over(keys)} AS {name}_count" for name, value in medians.items()),
-            *(f"median({value}) {over(keys)} AS {name}" for name, value in medians.items()),
-        )
+        counts = {f"{name}_count": F.count(value) for name, value in medians.items()}
+        both = counts | {name: F.median(value) for name, value in medians.items()}
+        ordinary = ordinary.withColumns({name: aggregate.over(group) for name, aggregate in both.items()})
         if crowded is not None:
-            counts = [f"count({value}) AS {name}_count" for name, value in medians.items()]
-            crowded = crowded.join(materialize(_clamped_medians(crowded, keys, medians, counts, largest)), list(keys))
+            summary = _clamped_medians(crowded, keys, medians, [n.alias(name) for name, n in counts.items()], largest)
+            crowded = crowded.join(materialize(summary), list(keys))
     return ordinary if crowded is None else ordinary.unionByName(crowded)
 
 
 def _clamped_medians(
-    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], aggregates: Sequence[str], largest: int
+    rows: DataFrame, keys: Sequence[str], medians: Medians, aggregates: Sequence[Column], largest: int
 ) -> DataFrame:
     accuracy = max(math.isqrt(largest), 10)
     slack = 4 / accuracy
-    around_middle = f"array({double(0.5 - slack)}, {double(0.5 + slack)})"
     enclosing, clamped = [], []
     for name, value in medians.items():
         # With fewer values than the accuracy the slack is too few ranks to be safe, and clamping is needless.
-        sketched = f"percentile_approx({value}, {around_middle}, {accuracy})"
-        enclosing.append(f"IF(count({value}) > {accuracy}, {sketched}, NULL) AS {name}_ends")
-        inside = f"least(greatest({value}, {name}_ends[0]), {name}_ends[1])"
-        clamped.append(f"median(IF({value} IS NULL, NULL, {inside})) AS {name}")
-    ends = materialize(rows.groupBy(*keys).agg(*exprs(*enclosing)))
-    return rows.join(ends, list(keys)).groupBy(*keys).agg(*exprs(*aggregates, *clamped))
+        sketched = F.percentile_approx(value, [0.5 - slack, 0.5 + slack], accuracy)
+        enclosing.append(F.when(F.count(value) > accuracy, sketched).alias(f"{name}_ends"))
+        ends = F.col(f"{name}_ends")
+        clamped.append(F.median(clamp(value, ends[0], ends[1])).alias(name))
+    enclosed = rows.join(materialize(rows.groupBy(*keys).agg(*enclosing)), list(keys))
+    return enclosed.groupBy(*keys).agg(*aggregates, *clamped)

@@ -1,39 +1,39 @@
 """Stations near each other.
 
-The unit is the site, a struct of ``lat`` and ``lon``. Any number of stations may share one, such as a
-default position, without being paired with each other.
+The unit is the site, a struct of ``lat`` and ``lon``. Any number of stations may share one, such as a default
+position, without being paired with each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.geo import HAS_POSITION, cartesian_km, distance_km
-from sensorlake.functions.sql import double
+from sensorlake.functions.geo import cartesian_km, distance_km, is_on_earth
 
 NEIGHBOUR_KM = 2.0
 
 
 def station_sites(stations: DataFrame) -> DataFrame:
     """``station_id`` and ``site`` of the stations that have a position."""
-    return stations.where(HAS_POSITION).selectExpr("station_id", "struct(lat, lon) AS site")
+    return stations.select("station_id", F.struct("lat", "lon").alias("site")).where(is_on_earth(F.col("site")))
 
 
 def nearby_sites(sites: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each ``site`` with every ``near_site`` within the radius, itself included.
 
-    Space is cut into cubes twice the radius wide. A site looks into the eight cubes that its radius
-    touches, so the candidates are a small multiple of the true neighbours.
+    Space is cut into cubes twice the radius wide. A site looks into the eight cubes that its radius touches, so
+    the candidates are a small multiple of the true neighbours.
     """
     reach = radius_km * (1 + 1e-9)
-    axes = dict(zip("xyz", cartesian_km("site.lat", "site.lon")))
+    axes = dict(zip("xyz", cartesian_km(F.col("site"))))
 
-    def cube(coordinate: str, offset: float) -> str:
-        return f"floor(({coordinate} + {double(offset)}) / {double(2 * reach)})"
+    def cube(coordinate: Column) -> Column:
+        return F.floor(coordinate / (2 * reach))
 
     visitors = sites.select("site").distinct()
-    residents = visitors.selectExpr("site AS near_site", *(f"{cube(at, 0)} AS {axis}" for axis, at in axes.items()))
+    residents = visitors.select(F.col("site").alias("near_site"), *(cube(at).alias(axis) for axis, at in axes.items()))
     for axis, at in axes.items():
-        visitors = visitors.selectExpr("*", f"explode(sequence({cube(at, -reach)}, {cube(at, reach)})) AS {axis}")
-    distance = distance_km("site.lat", "site.lon", "near_site.lat", "near_site.lon")
-    return visitors.join(residents, list(axes)).where(f"{distance} <= {double(radius_km)}").select("site", "near_site")
+        visitors = visitors.withColumn(axis, F.explode(F.sequence(cube(at - reach), cube(at + reach))))
+    is_near = distance_km(F.col("site"), F.col("near_site")) <= radius_km
+    return visitors.join(residents, list(axes)).where(is_near).select("site", "near_site")

@@ -2,46 +2,36 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import all_of, exprs, identifier, over, stack, string
 from sensorlake.functions.values import is_finite, is_present
+from sensorlake.operators.reshaping import unpivot_groups
 from sensorlake.sources.workspace import materialize
 
 
-def filled_tests(rows: DataFrame, columns: Sequence[str] | None = None) -> dict[str, str]:
+def filled_tests(rows: DataFrame, columns: Sequence[str] | None = None) -> dict[str, Column]:
     """For each column, by default all, the condition that its cell is not missing."""
-    types = dict(rows.dtypes)
-    return {
-        name: is_present(identifier(name)) if types[name] in ("double", "float") else f"{identifier(name)} IS NOT NULL"
-        for name in columns or types
-    }
+    floating = {name for name, data_type in rows.dtypes if data_type in ("double", "float")}
+    return {name: (is_present if name in floating else F.isnotnull)(_named(name)) for name in columns or rows.columns}
 
 
 def filled_counts(rows: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """``filled_rows`` and ``total_rows`` per group and ``column_name``, in one pass."""
     tests = filled_tests(rows, columns)
-    counts = [f"count_if({test}) AS filled_{number}" for number, test in enumerate(tests.values())]
-    cells = ([string(name), f"filled_{number}"] for number, name in enumerate(tests))
-    return (
-        rows.groupBy(*keys)
-        .agg(*exprs("count(1) AS total_rows", *counts))
-        .selectExpr(*keys, stack(["column_name", "filled_rows"], cells), "total_rows")
-    )
+    filled = F.map_from_arrays(F.lit(list(tests)), F.array(*map(F.count_if, tests.values())))
+    counts = rows.groupBy(*keys).agg(filled.alias("filled"), F.count("*").alias("total_rows"))
+    return counts.select(*keys, F.explode("filled").alias("column_name", "filled_rows"), "total_rows")
 
 
 def rank_missing_columns(counts: DataFrame) -> DataFrame:
-    """Turn ``filled_counts`` into percentages, halves to even, and ranks. There is one row per column."""
-    return counts.selectExpr(
-        "column_name",
-        "total_rows",
-        "total_rows - filled_rows AS missing_count",
-        "rint(try_divide((total_rows - filled_rows) * 10000D, total_rows)) / 100 AS missing_pct",
-    ).selectExpr("*", f"row_number() {over([], ['missing_pct DESC', 'column_name'])} AS missing_rank")
+    """Turn ``filled_counts`` into percentages, halves to even, and ranks. There is only one row per column."""
+    missing = F.col("total_rows") - F.col("filled_rows")
+    percentage = F.rint(F.try_divide(missing * 10_000.0, "total_rows")) / 100
+    profile = counts.select("column_name", "total_rows", missing.alias("missing_count"), percentage.alias("missing_pct"))
+    return profile.withColumn("missing_rank", F.row_number().over(Window.orderBy(F.desc("missing_pct"), "column_name")))
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -51,54 +41,49 @@ def null_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's values as text, null included, with the number of rows that hold them."""
-    cells = ([string(name), f"CAST({identifier(name)} AS STRING)"] for name in columns)
-    values = rows.selectExpr(stack(["column_name", "column_value"], cells))
-    return values.groupBy("column_name", "column_value").agg(*exprs("count(1) AS row_count"))
+    texts = {name: [_named(name).cast("string")] for name in columns}
+    cells = unpivot_groups(rows, [], texts, "column_name", ["column_value"])
+    return cells.groupBy("column_name", "column_value").agg(F.count("*").alias("row_count"))
 
 
 def drop_empty_columns(rows: DataFrame) -> DataFrame:
     """Keep the columns in which at least one cell is filled."""
     tests = filled_tests(rows)
-    filled = rows.selectExpr(*(f"bool_or({test})" for test in tests.values())).first()
-    return rows.select(*(identifier(name) for name, has_value in zip(tests, filled) if has_value))
-
-
-def drop_incomplete_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    return rows.where(all_of(filled_tests(rows, columns).values()))
-
-
-def union_by_name(*tables: DataFrame) -> DataFrame:
-    """Stack tables with differing columns; what one lacks is null."""
-    return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
-    """The first rows of each group, numbered from 1. Spark cuts every group down before the shuffle."""
-    return rows.selectExpr("*", f"row_number() {over(keys, order)} AS {rank}").where(f"{rank} <= {count}")
+    filled = rows.agg(*map(F.bool_or, tests.values())).first()
+    return rows.select(*(_named(name) for name, has_value in zip(tests, filled) if has_value))
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
     """Counts of each column's finite values in equal bins from its least to its greatest value.
 
     Empty bins are listed, the last bin includes its upper edge, and a constant column spans 0.5 either way.
+    The input is read once; the edges and the bins both come from the counts of its distinct values.
     """
-    cells = rows.selectExpr(stack(["measure", "value"], ([string(name), identifier(name)] for name in columns)))
-    counts = materialize(cells.where(is_finite("value")).groupBy("measure", "value").count())
-    padding = "IF(min(value) = max(value), 0.5D, 0D)"
-    # One row per column, so it is safe to broadcast.
-    spans = counts.groupBy("measure").agg(*exprs(f"min(value) - {padding} AS low", f"max(value) + {padding} AS high"))
-    bin_no = f"least(floor(try_divide({bins} * (value - low), high - low)), {bins - 1}) AS bin_no"
-    filled = counts.join(F.broadcast(spans), "measure").selectExpr("measure", "low", "high", bin_no, "count")
-    empty = spans.selectExpr("*", f"explode(sequence(0L, {bins - 1}L)) AS bin_no", "0L AS count")
+    cells = rows.unpivot([], [_named(name) for name in columns], "measure", "value").where(is_finite("value"))
+    counts = materialize(cells.groupBy("measure", "value").count())
+    least, greatest = F.min("value"), F.max("value")
+    padding = F.when(least == greatest, 0.5).otherwise(0.0)
+    spans = counts.groupBy("measure").agg((least - padding).alias("low"), (greatest + padding).alias("high"))
+
+    low, width, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
+    bin_of_value = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)), F.lit(bins - 1)).cast("int")
+    # There is one span per column, so they are safe to broadcast.
+    filled = counts.join(F.broadcast(spans), "measure").withColumn("bin_no", bin_of_value).drop("value")
+    empty = spans.withColumn("count", F.lit(0)).withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return (
         filled.unionByName(empty)
         .groupBy("measure", "low", "high", "bin_no")
-        .agg(*exprs("sum(count) AS value_count"))
-        .selectExpr(
+        .agg(F.sum("count").alias("value_count"))
+        .select(
             "measure",
-            "CAST(bin_no AS INT) AS bin_no",
-            f"low + (high - low) * bin_no / {bins} AS bin_low",
-            f"low + (high - low) * (bin_no + 1) / {bins} AS bin_high",
+            "bin_no",
+            (low + width * bin_no / bins).alias("bin_low"),
+            (low + width * (bin_no + 1) / bins).alias("bin_high"),
             "value_count",
         )
     )
+
+
+def _named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")

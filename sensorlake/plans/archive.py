@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+import operator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import exprs
-from sensorlake.functions.times import as_utc, timestamp, utc_date
+from sensorlake.functions.times import as_utc, utc_date
 from sensorlake.rules import MEASURE_COLUMNS
 from sensorlake.sources.store import StoredTable
 
@@ -23,22 +24,22 @@ def raw_archive(spark: SparkSession, path: str) -> StoredTable:
 
 
 def with_event_date(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("event_date", *exprs(utc_date("event_time")))
+    return readings.withColumn("event_date", utc_date("event_time"))
 
 
 def as_archived(decoded: DataFrame) -> DataFrame:
     """Decoded messages as rows of the archive, unchecked. A reading keeps the id of its message."""
-    stamped = decoded.selectExpr("*", "message_id AS reading_id", "current_timestamp() AS stored_at")
+    stamped = decoded.withColumns({"reading_id": F.col("message_id"), "stored_at": F.current_timestamp()})
     return with_event_date(stamped.select(*ARCHIVE_COLUMNS))
 
 
-def readings_between(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
+def readings_between(readings: DataFrame, start: datetime | None, end: datetime | None = None) -> DataFrame:
     """Readings in a closed range of event time. Of a stored archive, only those dates are opened."""
-    for bound, comparison in ((start, ">="), (end, "<=")):
+    for bound, holds in ((start, operator.ge), (end, operator.le)):
         if bound is not None:
-            readings = readings.where(f"event_time {comparison} {timestamp(bound)}")
+            readings = readings.where(holds(F.col("event_time"), as_utc(bound)))
             if "event_date" in readings.columns:
-                readings = readings.where(f"event_date {comparison} DATE '{as_utc(bound).date()}'")
+                readings = readings.where(holds(F.col("event_date"), as_utc(bound).date()))
     return readings
 
 
@@ -51,13 +52,13 @@ def recent_readings(archive: DataFrame, stations: DataFrame, as_of: datetime, sp
 def apply_retention(archive: StoredTable, as_of: datetime, days: int = RETENTION_DAYS) -> int:
     """Remove readings whose event time is more than ``days`` before ``as_of``, and return how many.
 
-    Earlier dates leave the table without being rewritten; only the date of the cutoff is. Readings
-    without a time stay.
+    Earlier dates leave the table without being rewritten; only the date of the cutoff is. Readings without a
+    time stay.
     """
     cutoff = as_utc(as_of) - timedelta(days=days)
     base = archive.version()
     old_dates = {day for day in base.dates() if day is not None and day <= cutoff.date()}
-    expired = archive.read(base, old_dates).where(f"event_time < {timestamp(cutoff)}").count()
+    expired = archive.read(base, old_dates).where(F.col("event_time") < cutoff).count()
     if expired:
         archive.replace(readings_between(archive.read(base, {cutoff.date()}), cutoff), old_dates, base)
     logger.info("removed %d readings from before %s from %s", expired, cutoff, archive.path)
@@ -66,44 +67,34 @@ def apply_retention(archive: StoredTable, as_of: datetime, days: int = RETENTION
 
 def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per station, what an archive held before retention and what it holds after."""
-    kept = after.groupBy("station_id").agg(*exprs("count(1) AS kept", "min(event_time) AS oldest_kept"))
-    return (
-        before.groupBy("station_id")
-        .agg(*exprs("count(1) AS rows_before"))
-        .join(kept, "station_id", "left")
-        .selectExpr(
-            "station_id",
-            "rows_before",
-            "rows_before - coalesce(kept, 0) AS rows_deleted",
-            "coalesce(kept, 0) AS rows_kept",
-            "oldest_kept",
-        )
-    )
+    held = before.groupBy("station_id").agg(F.count("*").alias("rows_before"))
+    kept = after.groupBy("station_id").agg(F.count("*").alias("rows_kept"), F.min("event_time").alias("oldest_kept"))
+    deleted = (F.col("rows_before") - F.col("rows_kept")).alias("rows_deleted")
+    both = held.join(kept, "station_id", "left").fillna(0, ["rows_kept"])
+    return both.select("station_id", "rows_before", deleted, "rows_kept", "oldest_kept")
 
 
 def without_copies(readings: DataFrame) -> DataFrame:
     """Of readings alike in station, time and values, keep the least id, with their ``copy_count``.
 
-    Readings without a time are never copies. Counts from an earlier compaction carry over. It is an
-    aggregate, so a flood of copies shrinks before the shuffle.
+    Readings without a time are never copies. Counts from an earlier compaction carry over. It is an aggregate,
+    so a flood of copies shrinks before the shuffle.
     """
-    copies = "coalesce(copy_count, 1)" if "copy_count" in readings.columns else "1"
-    untimed_id = "IF(event_time IS NULL, reading_id, NULL) AS untimed_id"
+    copies = F.coalesce("copy_count", F.lit(1)) if "copy_count" in readings.columns else F.lit(1)
+    untimed_id = F.when(F.isnull("event_time"), F.col("reading_id"))
     return (
-        readings.groupBy("station_id", "event_time", *MEASURE_COLUMNS, *exprs(untimed_id))
+        readings.groupBy("station_id", "event_time", *MEASURE_COLUMNS, untimed_id)
         .agg(
-            *exprs(
-                "min(reading_id) AS reading_id",
-                "min_by(stored_at, reading_id) AS stored_at",
-                f"sum({copies}) AS copy_count",
-            )
+            F.min("reading_id").alias("reading_id"),
+            F.min_by("stored_at", "reading_id").alias("stored_at"),
+            F.sum(copies).alias("copy_count"),
         )
         .select(*ARCHIVE_COLUMNS, "copy_count")
     )
 
 
-def compact_archive(archive: StoredTable, readings: DataFrame | None = None) -> None:
-    """Replace the archive by its own readings, or the given ones, without copies."""
+def compact_archive(archive: StoredTable, since: datetime | None = None) -> None:
+    """Rewrite the archive without copies and small files; with ``since``, only from that date on."""
     base = archive.version()
-    source = archive.read(base) if readings is None else readings
-    archive.replace(with_event_date(without_copies(source)), based_on=base)
+    dates = since and {day for day in base.dates() if day is not None and day >= as_utc(since).date()}
+    archive.replace(with_event_date(without_copies(archive.read(base, dates))), dates, base)

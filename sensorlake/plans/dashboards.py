@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.aqi import CATEGORIES, threshold_band, tile_category
+from sensorlake.functions.aqi import index_colour, threshold_band, tile_category
 from sensorlake.functions.labels import label
 from sensorlake.functions.values import bytes_to_megabytes
 from sensorlake.operators.grid import Grid
-from sensorlake.operators.profiling import union_by_name
+from sensorlake.operators.reshaping import union_by_name
 from sensorlake.plans import metrics
 from sensorlake.plans.metrics import Selector
 
@@ -88,34 +89,37 @@ SELECTOR_LABELS = (
     ("jvm_memory_bytes_used", "instance"),
 )
 
-_RED_FROM_80 = threshold_band("shown_value", "green", [(80, "red")])
+# The values from which tiles take each colour.
+PLAIN_COLOURS = ((0, "green"), (80, "red"))
+RUNNING_COLOURS = ((0, "red"), (1, "green"))
 
 
 def air_status(samples: DataFrame, as_of: datetime) -> DataFrame:
     """The air tiles. They ignore availability flags, so an index published as zero shows as Good."""
-    index_colour = threshold_band("shown_value", CATEGORIES[0].colour, [(c.low, c.colour) for c in CATEGORIES[1:]])
-    return metrics.last_values(metrics.select(samples, AIR_TILES), as_of - AIR_SPAN, as_of).selectExpr(
+    value, is_overall = F.col("shown_value"), F.col("metric") == "aqi_max"
+    return metrics.last_values(metrics.select(samples, AIR_TILES), as_of - AIR_SPAN, as_of).select(
         "series",
         "last_ts",
-        "shown_value",
-        f"IF(metric = 'aqi_max', {tile_category('shown_value')}, NULL) AS category",
-        f"IF(metric = 'aqi_max', {index_colour}, {_RED_FROM_80}) AS colour",
+        value,
+        F.when(is_overall, tile_category(value)).alias("category"),
+        F.when(is_overall, index_colour(value)).otherwise(threshold_band(value, PLAIN_COLOURS)).alias("colour"),
     )
 
 
 def air_trends(samples: DataFrame, as_of: datetime) -> DataFrame:
     """The air charts, with memory in megabytes."""
-    value = f"IF(metric = 'process_resident_memory_bytes', {bytes_to_megabytes('sample_value')}, sample_value)"
-    values = metrics.step_values(metrics.select(samples, AIR_CHARTS), Grid(start=as_of - AIR_SPAN, end=as_of))
-    return values.selectExpr("series", "step", f"{value} AS panel_value")
+    value, is_memory = F.col("sample_value"), F.col("metric") == "process_resident_memory_bytes"
+    shown = F.when(is_memory, bytes_to_megabytes(value)).otherwise(value)
+    points = metrics.step_values(metrics.select(samples, AIR_CHARTS), Grid(start=as_of - AIR_SPAN, end=as_of))
+    return points.select("series", "step", shown.alias("panel_value"))
 
 
 def status_lights(samples: DataFrame, as_of: datetime) -> DataFrame:
     """The last known state of brokers and databases, as red or green."""
-    running = threshold_band("shown_value", "red", [(1, "green")])
-    return metrics.last_values(metrics.select(samples, STATUS_LIGHTS), as_of - SERVICE_SPAN, as_of).selectExpr(
-        "series", "last_ts", "shown_value", f"IF(metric = 'kafka_broker_info', {_RED_FROM_80}, {running}) AS colour"
-    )
+    value, is_info = F.col("shown_value"), F.col("metric") == "kafka_broker_info"
+    colour = F.when(is_info, threshold_band(value, PLAIN_COLOURS)).otherwise(threshold_band(value, RUNNING_COLOURS))
+    lights = metrics.last_values(metrics.select(samples, STATUS_LIGHTS), as_of - SERVICE_SPAN, as_of)
+    return lights.select("series", "last_ts", value, colour.alias("colour"))
 
 
 def broker_charts(samples: DataFrame, as_of: datetime) -> DataFrame:
@@ -142,7 +146,7 @@ def processor_charts(samples: DataFrame, as_of: datetime) -> DataFrame:
     """The charts of every instance that has ever reported JVM memory."""
     grid = _last_hour(as_of)
     instances = metrics.label_values(samples, [("jvm_memory_bytes_used", "instance")]).select("label_value")
-    shown = samples.selectExpr("*", f"{label('instance')} AS label_value").join(instances, "label_value", "left_semi")
+    shown = samples.withColumn("label_value", label("instance")).join(instances, "label_value", "left_semi")
     return union_by_name(
         _chart("value", metrics.step_values(metrics.select(shown, PROCESSOR_VALUES), grid), "sample_value"),
         _chart("increase", metrics.increases(shown, PROCESSOR_INCREASES, grid), "increase"),
@@ -154,4 +158,4 @@ def _last_hour(as_of: datetime) -> Grid:
 
 
 def _chart(calc: str, points: DataFrame, value: str) -> DataFrame:
-    return points.selectExpr(f"'{calc}' AS calc", "series", "step", f"{value} AS panel_value")
+    return points.select(F.lit(calc).alias("calc"), "series", "step", F.col(value).alias("panel_value"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import exprs, string
-from sensorlake.functions.times import DAY_SECONDS, round_event_time
-from sensorlake.operators.profiling import filled_counts, filled_tests, first_rows
-from sensorlake.operators.sequences import with_previous
-from sensorlake.plans.fusion import TOLERANCE_SECONDS, with_event_time
+from sensorlake.functions.times import DAY_SECONDS
+from sensorlake.operators.buckets import with_previous
+from sensorlake.operators.groups import first_rows
+from sensorlake.operators.profiling import drop_empty_columns, filled_counts, filled_tests
+from sensorlake.plans.fusion import TOLERANCE_SECONDS, timed_rows, with_event_time
 from sensorlake.rules import MEASURE_COLUMNS
 from sensorlake.sources.store import StoredTable
 
@@ -19,13 +19,13 @@ USED_COLUMNS = ("time_text", "site_id", "room_id", *MEASURE_COLUMNS, "lat", "lon
 
 def select_measures(device_readings: DataFrame) -> DataFrame:
     """The rows that name a device, without the columns that are always empty, constant or of no use."""
-    return device_readings.where("device_id IS NOT NULL").select("row_id", "device_id", *USED_COLUMNS)
+    return device_readings.where(F.isnotnull("device_id")).select("row_id", "device_id", *USED_COLUMNS)
 
 
 def capabilities(device_readings: DataFrame) -> DataFrame:
     """Which columns each device fills, in how many of its rows."""
     counts = filled_counts(select_measures(device_readings), ["device_id"], USED_COLUMNS)
-    return counts.where("filled_rows > 0").withColumnRenamed("total_rows", "device_rows")
+    return counts.where(F.col("filled_rows") > 0).withColumnRenamed("total_rows", "device_rows")
 
 
 def earliest_rows(device_readings: DataFrame, count: int = 5) -> DataFrame:
@@ -37,21 +37,19 @@ def earliest_rows(device_readings: DataFrame, count: int = 5) -> DataFrame:
 def cadence(device_readings: DataFrame, wide_seconds: int = 2 * TOLERANCE_SECONDS) -> DataFrame:
     """The gaps between each device's distinct seconds. A wide one leaves moments that fusion cannot match.
 
-    Gaps are whole numbers that add up to the span of the series, so a year has fewer than 8,000 distinct
-    ones, and the exact median is safe however often a device reports.
+    Gaps are whole numbers that add up to the span of the series, so a year has fewer than 8,000 distinct ones,
+    and the exact median is safe however often a device reports.
     """
     times = _timed(device_readings).select("device_id", "reading_time").distinct()
+    gap = F.unix_seconds("reading_time") - F.unix_seconds("previous.reading_time")
     return (
         with_previous(times, ["device_id"], "reading_time", bucket_seconds=DAY_SECONDS)
-        .selectExpr("device_id", "unix_seconds(reading_time) - unix_seconds(previous.reading_time) AS gap")
         .groupBy("device_id")
         .agg(
-            *exprs(
-                "count(1) AS time_count",
-                "median(gap) AS median_gap",
-                "max(gap) AS max_gap",
-                f"count_if(gap > {wide_seconds}) AS wide_gaps",
-            )
+            F.count("*").alias("time_count"),
+            F.median(gap).alias("median_gap"),
+            F.max(gap).alias("max_gap"),
+            F.count_if(gap > wide_seconds).alias("wide_gaps"),
         )
     )
 
@@ -59,48 +57,37 @@ def cadence(device_readings: DataFrame, wide_seconds: int = 2 * TOLERANCE_SECOND
 class DeviceStore:
     """An export split by device.
 
-    A folder per device would mean millions of small files, named by ids that may hold any character.
-    Rows are instead ranged and sorted by device, so reading one skips the row groups of all others, and
-    a busy device is spread over several files. A second table records each device's columns.
+    A folder per device would mean millions of small files, named by ids that may hold any character. Rows are
+    instead ranged and sorted by device, so reading one skips the row groups of all others, and a busy device is
+    spread over several files.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._rows = StoredTable(spark, f"{path}/rows")
-        self._devices = StoredTable(spark, f"{path}/devices")
+        self._rows = StoredTable(spark, path)
 
     def write(self, device_readings: DataFrame) -> None:
         ranged = select_measures(device_readings).repartitionByRange("device_id", "row_id")
         self._rows.replace(ranged.sortWithinPartitions("device_id", "row_id"))
-        stored = self._rows.read()
-        tests = filled_tests(stored, sorted(USED_COLUMNS))
-        kept = ", ".join(f"IF(count_if({test}) > 0, {string(name)}, NULL)" for name, test in tests.items())
-        self._devices.replace(
-            with_event_time(stored)
+
+    def devices(self) -> DataFrame:
+        """One row per stored device: its rows, the columns that it fills and its first and last time."""
+        rows = self._rows.read()
+        kept = (F.when(F.bool_or(filled), name) for name, filled in filled_tests(rows, sorted(USED_COLUMNS)).items())
+        return (
+            with_event_time(rows)
             .groupBy("device_id")
             .agg(
-                *exprs(
-                    "count(1) AS row_count",
-                    f"concat_ws(',', {kept}) AS kept_columns",
-                    "min(event_time) AS first_time",
-                    "max(event_time) AS last_time",
-                )
+                F.count("*").alias("row_count"),
+                F.concat_ws(",", *kept).alias("kept_columns"),
+                F.min("event_time").alias("first_time"),
+                F.max("event_time").alias("last_time"),
             )
         )
 
-    def devices(self) -> DataFrame:
-        """One row per stored device: its rows, its columns and its first and last time."""
-        return self._devices.read()
-
     def read(self, device_id: str) -> DataFrame:
         """One device's rows, with only the columns that it fills."""
-        is_device = F.col("device_id") == device_id
-        entry = self.devices().where(is_device).first()
-        if entry is None:
-            raise KeyError(device_id)
-        kept = entry.kept_columns.split(",")
-        return self._rows.read().where(is_device).select(*(column for column in USED_COLUMNS if column in kept))
+        return drop_empty_columns(self._rows.read().where(F.col("device_id") == device_id).select(*USED_COLUMNS))
 
 
 def _timed(device_readings: DataFrame) -> DataFrame:
-    timed = with_event_time(select_measures(device_readings)).where("event_time IS NOT NULL")
-    return timed.selectExpr("*", f"{round_event_time('event_time')} AS reading_time")
+    return timed_rows(with_event_time(select_measures(device_readings)))

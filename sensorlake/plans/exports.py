@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import exprs, over, string
-from sensorlake.operators.profiling import drop_incomplete_rows, null_profile, rank_missing_columns, union_by_name
+from sensorlake.operators.profiling import null_profile, rank_missing_columns
+from sensorlake.operators.reshaping import union_by_name
+from sensorlake.plans import fusion
 from sensorlake.plans.archive import as_archived
-from sensorlake.plans.fusion import TOLERANCE_SECONDS, combine_measures, fusable_rows, fuse_sensors, match_devices
 from sensorlake.plans.messages import decode_readings, encode_readings
 from sensorlake.plans.stores import backfill_windows
 from sensorlake.rules import MEASURE_COLUMNS, Rules
 from sensorlake.sources.csv_files import write_station_csv
 from sensorlake.sources.exports import export_rows, parse_exports
 from sensorlake.sources.store import StoredTable
-from sensorlake.sources.workspace import materialize
+from sensorlake.sources.workspace import materialize, materialize_with
 
 ROW_ORDER = ("file_id", "row_no")
 
@@ -22,23 +23,27 @@ ROW_ORDER = ("file_id", "row_no")
 def audit_files(files: DataFrame, rules: Rules) -> DataFrame:
     """Per file: whether it is readable, its shape, the measures it lacks and an earlier upload of it.
 
-    Copies are found by SHA-256, so no body is shuffled.
+    Copies are found by SHA-256, so no body is shuffled for that, and only repeated digests are joined back.
     """
-    wire_names = ", ".join(map(string, sorted(measure.wire_name for measure in rules.measures)))
+    ragged = F.filter("cell_rows", lambda cells: F.size(cells) != F.size("names"))
+    absent = F.array_except(F.lit(sorted(rules.wire_names.values())), "names")
     audited = materialize(
-        parse_exports(files).selectExpr(
+        parse_exports(files).select(
             "file_id",
-            "names IS NOT NULL AS readable",
-            "array_size(names) AS column_count",
-            "CAST(array_size(cell_rows) AS BIGINT) AS row_count",
-            "CAST(array_size(filter(cell_rows, cells -> size(cells) <> size(names))) AS BIGINT) AS ragged_rows",
-            f"array_join(array_except(array({wire_names}), names), ',') AS absent_measures",
-            "coalesce(sha2(body, 256), concat('no body in ', file_id)) AS digest",
+            "file_name",
+            F.isnotnull("names").alias("readable"),
+            F.array_size("names").alias("column_count"),
+            F.array_size("cell_rows").cast("bigint").alias("row_count"),
+            F.array_size(ragged).cast("bigint").alias("ragged_rows"),
+            F.array_join(absent, ",").alias("absent_measures"),
+            F.coalesce(F.sha2("body", 256), F.col("file_id").cast("string")).alias("digest"),
         )
     )
-    uploads = audited.groupBy("digest").agg(*exprs("min(file_id) AS original", "count(1) AS uploads"))
-    return audited.join(materialize(uploads.where("uploads > 1")), "digest", "left").selectExpr(
-        "* EXCEPT (digest, original, uploads)", "IF(original < file_id, original, NULL) AS duplicate_of"
+    uploads = audited.groupBy("digest").agg(F.min("file_id").alias("original"), F.count("*").alias("uploads"))
+    return (
+        audited.join(materialize(uploads.where(F.col("uploads") > 1)), "digest", "left")
+        .withColumn("duplicate_of", F.when(F.col("original") < F.col("file_id"), F.col("original")))
+        .drop("digest", "original", "uploads")
     )
 
 
@@ -47,26 +52,18 @@ def profile_files(files: DataFrame, unreadable: StoredTable) -> DataFrame:
 
     Cells are counted inside their file, so only one row per file and column is ever made.
     """
-    summaries = materialize(
-        parse_exports(files).selectExpr(
-            "file_id",
-            "file_name",
-            "names",
-            "array_size(cell_rows) AS row_count",
-            "transform(names, (name, place) -> size(filter(cell_rows, cells -> get(cells, place) IS NOT NULL))) filled",
-        )
-    )
-    unreadable.replace(summaries.where("names IS NULL").select("file_id", "file_name"))
-    # An entry without a name carries the file's row count through the same aggregation.
-    entries = "arrays_zip(array_append(names, string(NULL)), array_append(filled, row_count))"
-    counts = (
-        summaries.selectExpr(f"inline({entries}) AS (column_name, cells)")
-        .groupBy("column_name")
-        .agg(*exprs("sum(cells) AS filled_rows"))
-        .selectExpr("*", f"max(IF(column_name IS NULL, filled_rows, NULL)) {over([])} AS total_rows")
-        .where("column_name IS NOT NULL")
+
+    def counted(name: Column, position: Column) -> Column:
+        filled = F.filter("cell_rows", lambda cells: F.get(cells, position).isNotNull())
+        return F.struct(name.alias("column_name"), F.size(filled).alias("filled_rows"))
+
+    per_file = parse_exports(files).select(
+        "file_id", "file_name", F.array_size("cell_rows").alias("row_count"), F.transform("names", counted).alias("counts")
     )
-    return rank_missing_columns(counts)
+    summaries, total_rows = materialize_with(per_file, F.sum("row_count"))
+    unreadable.replace(summaries.where(F.isnull("row_count")).select("file_id", "file_name"))
+    counts = summaries.select(F.inline("counts")).groupBy("column_name").agg(F.sum("filled_rows").alias("filled_rows"))
+    return rank_missing_columns(counts.withColumn("total_rows", F.lit(total_rows).cast("bigint")))
 
 
 def load_files(files: DataFrame, rules: Rules, table: StoredTable, quarantine: StoredTable) -> None:
@@ -74,36 +71,35 @@ def load_files(files: DataFrame, rules: Rules, table: StoredTable, quarantine: S
 
     Each file is parsed once. Loading a file again replaces its rows.
     """
-    unread_body = "IF(names IS NULL, body, NULL) AS body"
-    parsed = materialize(parse_exports(files).selectExpr("file_id", "file_name", unread_body, "names", "cell_rows"))
-    quarantine.upsert(parsed.where("names IS NULL").select("file_id", "file_name", "body"), ["file_id"])
+    is_unreadable = F.isnull("names")
+    parsed = materialize(parse_exports(files).withColumn("body", F.when(is_unreadable, F.col("body"))))
+    quarantine.upsert(parsed.where(is_unreadable).select("file_id", "file_name", "body"), ["file_id"])
     table.upsert(export_rows(parsed, rules), ["file_id"])
 
 
-def fuse_to_csv(
-    files: DataFrame,
-    devices: DataFrame,
-    rules: Rules,
-    folder: str,
-    report: StoredTable,
-    tolerance_seconds: int = TOLERANCE_SECONDS,
-) -> None:
-    """Fuse the files' rows and write them to a new folder as CSV, station by station.
-
-    ``report`` gets the row count and missing values per measure at each ``stage``: the rows as
-    ``exported``, the particulate rows once ``matched``, and the complete ones as ``fused``.
-    """
+def fusion_stages(
+    files: DataFrame, devices: DataFrame, rules: Rules, tolerance_seconds: int = fusion.TOLERANCE_SECONDS
+) -> dict[str, DataFrame]:
+    """The files' rows as ``exported``, the particulate rows once ``matched``, and the complete ones as ``fused``."""
     stacked = export_rows(parse_exports(files), rules)
     exported = materialize(stacked.select(*ROW_ORDER, "event_time", "device_id", *MEASURE_COLUMNS))
-    rows = fusable_rows(exported, devices, ROW_ORDER)
-    matched = materialize(combine_measures(match_devices(rows, ROW_ORDER, tolerance_seconds), ROW_ORDER))
-    fused = drop_incomplete_rows(matched, MEASURE_COLUMNS)
-    write_station_csv(fused, rules, folder)
-    profiles = (
-        null_profile(stage, MEASURE_COLUMNS).selectExpr(f"'{name}' AS stage", "*")
-        for name, stage in {"exported": exported, "matched": matched, "fused": fused}.items()
+    rows = fusion.fusable_rows(exported, devices, ROW_ORDER)
+    matched = materialize(fusion.combine_measures(fusion.match_devices(rows, ROW_ORDER, tolerance_seconds), ROW_ORDER))
+    return {"exported": exported, "matched": matched, "fused": fusion.complete_readings(matched)}
+
+
+def fusion_report(stages: dict[str, DataFrame]) -> DataFrame:
+    """The row count and the missing values per measure at each ``stage`` of ``fusion_stages``."""
+    return union_by_name(
+        *(null_profile(rows, MEASURE_COLUMNS).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
     )
-    report.replace(union_by_name(*profiles))
+
+
+def fuse_to_csv(files: DataFrame, devices: DataFrame, rules: Rules, folder: str, report: StoredTable) -> None:
+    """Fuse the files' rows, write them to a new folder as CSV, station by station, and store the report."""
+    stages = fusion_stages(files, devices, rules)
+    write_station_csv(stages["fused"], rules, folder)
+    report.replace(fusion_report(stages))
 
 
 def exports_to_indices(
@@ -116,12 +112,12 @@ def exports_to_indices(
 ) -> None:
     """Carry old exports the way live data goes: fuse, encode as messages, decode, archive and score.
 
-    Messages keep the time of their reading. Their ids come from file and row, so a second run replaces
-    what the first one wrote.
+    Messages keep the time of their reading. Their ids come from file and row, so a second run replaces what the
+    first one wrote.
     """
-    rows = materialize(fusable_rows(export_rows(parse_exports(files), rules), devices, ROW_ORDER))
-    encoded = encode_readings(fuse_sensors(rows, ROW_ORDER), rules, time="reading_time")
-    messages.replace(encoded.selectExpr("xxhash64(file_id, row_no) AS message_id", "station_id", "payload"))
+    rows = materialize(fusion.fusable_rows(export_rows(parse_exports(files), rules), devices, ROW_ORDER))
+    encoded = encode_readings(fusion.fuse_sensors(rows, ROW_ORDER), rules, time="reading_time")
+    messages.replace(encoded.select(F.xxhash64(*ROW_ORDER).alias("message_id"), "station_id", "payload"))
     readings = materialize(as_archived(decode_readings(messages.read(), rules)))
     archive.upsert(readings, ["reading_id"])
     backfill_windows(windows, readings, rules)

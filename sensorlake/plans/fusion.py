@@ -4,36 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import all_of, exprs, one_of, stack
+from sensorlake.functions.expressions import all_of, evaluated_once
 from sensorlake.functions.times import parse_event_time, round_event_time
 from sensorlake.functions.values import is_present
 from sensorlake.operators.asof import Partner, match_nearest
-from sensorlake.operators.profiling import drop_incomplete_rows
 from sensorlake.rules import DEVICE_MEASURES, MEASURE_COLUMNS
 
 TOLERANCE_SECONDS = 60
-IS_ANCHOR = "device_kind = 'particulate'"
+ANCHOR_KIND = "particulate"
 PARTNER_KINDS = ("gas", "ozone")
 
 
 def with_event_time(device_readings: DataFrame) -> DataFrame:
     """Add ``event_time``, which is null where ``time_text`` is unreadable."""
-    return device_readings.selectExpr("*", f"{parse_event_time('time_text')} AS event_time")
+    return device_readings.withColumn("event_time", parse_event_time(F.col("time_text")))
+
+
+def timed_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have an ``event_time``, with its nearest second as ``reading_time``."""
+    rounded = rows.select("*", evaluated_once(round_event_time("event_time").alias("reading_time")))
+    return rounded.where(F.isnotnull("reading_time"))
 
 
 def fusable_rows(rows: DataFrame, devices: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The timed rows of registered devices of the three kinds, with station, kind and ``reading_time``.
+    """The ``timed_rows`` of registered devices of the three kinds, with their station and kind.
 
-    Times are rounded to the second. ``order`` names the columns that rank rows of one second.
+    ``order`` names the columns that rank rows of one second.
     """
-    reading_time = f"{round_event_time('event_time')} AS reading_time"
-    return (
-        rows.where("event_time IS NOT NULL")
-        .join(devices.where(one_of("device_kind", DEVICE_MEASURES)), "device_id")
-        .selectExpr(*order, "station_id", "device_kind", reading_time, *MEASURE_COLUMNS)
-    )
+    known = devices.where(F.col("device_kind").isin(list(DEVICE_MEASURES)))
+    registered = timed_rows(rows).join(known, "device_id")
+    return registered.select(*order, "station_id", "device_kind", "reading_time", *MEASURE_COLUMNS)
 
 
 def match_devices(
@@ -41,33 +44,37 @@ def match_devices(
     order: Sequence[str],
     tolerance_seconds: int = TOLERANCE_SECONDS,
     kinds: Sequence[str] = PARTNER_KINDS,
-    anchor: str = IS_ANCHOR,
 ) -> DataFrame:
     """Each particulate row of ``fusable_rows`` with a struct, named after the kind, of each nearest partner."""
-    partners = [Partner(kind, f"device_kind = '{kind}'", DEVICE_MEASURES[kind]) for kind in kinds]
-    relevant = rows.where(one_of("device_kind", ["particulate", *kinds]))
-    return match_nearest(relevant, ["station_id"], "reading_time", order, anchor, partners, tolerance_seconds)
+    device_kind = F.col("device_kind")
+    partners = [Partner(kind, device_kind == kind, DEVICE_MEASURES[kind]) for kind in kinds]
+    relevant, is_anchor = rows.where(device_kind.isin(ANCHOR_KIND, *kinds)), device_kind == ANCHOR_KIND
+    return match_nearest(relevant, ["station_id"], "reading_time", order, is_anchor, partners, tolerance_seconds)
 
 
 def combine_measures(matched: DataFrame, order: Sequence[str]) -> DataFrame:
     """Take each measure from the device that owns it. What is missing there stays missing."""
-    sources = (f"{source} AS {column}" for column, source in _measure_sources().items())
-    return matched.selectExpr(*order, "station_id", "reading_time", *sources)
+    return matched.select(*order, "station_id", "reading_time", *_owned_measures())
+
+
+def complete_readings(combined: DataFrame) -> DataFrame:
+    """The readings in which no measure is null or NaN."""
+    return combined.dropna(subset=list(MEASURE_COLUMNS))
 
 
 def fuse_sensors(rows: DataFrame, order: Sequence[str], tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
     """One reading for each particulate row of ``fusable_rows`` that gets all eight values."""
-    return drop_incomplete_rows(combine_measures(match_devices(rows, order, tolerance_seconds), order), MEASURE_COLUMNS)
+    return complete_readings(combine_measures(match_devices(rows, order, tolerance_seconds), order))
 
 
 def nearest_gas_readings(rows: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
     """Every particulate row with the values of its nearest gas row, and how far off that is."""
-    return match_devices(rows, ["row_id"], tolerance_seconds, ["gas"]).selectExpr(
+    return match_devices(rows, ["row_id"], tolerance_seconds, ["gas"]).select(
         "row_id",
         "station_id",
         "reading_time",
-        "gas.row_id AS gas_row_id",
-        f"CAST({_offset('gas')} AS INT) AS offset_seconds",
+        F.col("gas.row_id").alias("gas_row_id"),
+        _offset_seconds("gas").cast("int").alias("offset_seconds"),
         *(f"gas.{column}" for column in DEVICE_MEASURES["gas"]),
     )
 
@@ -77,35 +84,26 @@ def fusion_yield(rows: DataFrame, tolerances: Sequence[int] = (15, 30, 60, 120))
 
     The nearest row is the same at any tolerance that admits it, so one match at the widest serves all.
     """
-    complete = all_of(is_present(source) for source in _measure_sources().values())
+    has_gas, has_ozone = (F.abs(_offset_seconds(kind)) <= F.col("tolerance_seconds") for kind in PARTNER_KINDS)
     return (
         match_devices(rows, ["row_id"], max(tolerances))
-        .selectExpr(
-            "station_id",
-            f"abs({_offset('gas')}) AS gas_gap",
-            f"abs({_offset('ozone')}) AS ozone_gap",
-            f"{complete} AS complete",
-        )
-        .selectExpr("*", stack(["tolerance_seconds"], ([str(seconds)] for seconds in tolerances)))
+        .withColumn("complete", all_of(map(is_present, _owned_measures())))
+        .withColumn("tolerance_seconds", F.explode(F.lit(list(tolerances))))
         .groupBy("station_id", "tolerance_seconds")
         .agg(
-            *exprs(
-                "count(1) AS particulate_rows",
-                "count_if(gas_gap <= tolerance_seconds) AS gas_matched",
-                "count_if(ozone_gap <= tolerance_seconds) AS ozone_matched",
-                "count_if(complete AND greatest(gas_gap, ozone_gap) <= tolerance_seconds) AS fused_rows",
-            )
+            F.count("*").alias("particulate_rows"),
+            F.count_if(has_gas).alias("gas_matched"),
+            F.count_if(has_ozone).alias("ozone_matched"),
+            F.count_if(has_gas & has_ozone & F.col("complete")).alias("fused_rows"),
         )
     )
 
 
-def _measure_sources() -> dict[str, str]:
-    return {
-        column: f"{kind}.{column}" if kind in PARTNER_KINDS else column
-        for kind, columns in DEVICE_MEASURES.items()
-        for column in columns
-    }
+def _owned_measures() -> list[str]:
+    """Where each measure stands in a row of ``match_devices``."""
+    partners = (f"{kind}.{column}" for kind in PARTNER_KINDS for column in DEVICE_MEASURES[kind])
+    return [*DEVICE_MEASURES[ANCHOR_KIND], *partners]
 
 
-def _offset(kind: str) -> str:
-    return f"(unix_seconds({kind}.reading_time) - unix_seconds(reading_time))"
+def _offset_seconds(kind: str) -> Column:
+    return F.unix_seconds(f"{kind}.reading_time") - F.unix_seconds("reading_time")

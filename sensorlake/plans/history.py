@@ -1,20 +1,21 @@
 """Reports on the store of hourly means.
 
-Every report starts from ``distinct_hours``. From there on a station has at most one row per hour, so
-ordering by station is bounded by the calendar, however much the station reported.
+Every report starts from ``distinct_hours``. From there on a station has at most one row per hour, so ordering by
+station is bounded by the calendar, however much the station reported.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from sensorlake.functions.aqi import health_category
-from sensorlake.functions.sql import double, exprs, over, stack, string
 from sensorlake.functions.times import HOUR_SECONDS, is_weekend, period_number, plus_seconds, utc_date, utc_hour
 from sensorlake.functions.values import is_finite
+from sensorlake.operators.groups import first_rows
 from sensorlake.operators.medians import group_medians
-from sensorlake.operators.profiling import first_rows
-from sensorlake.plans.indices import MEAN_COLUMNS, with_corrected_indices, with_indices
+from sensorlake.operators.reshaping import unpivot_groups
+from sensorlake.plans.indices import with_corrected_indices, with_indices
 from sensorlake.rules import (
     CO,
     INDEX_COLUMNS,
@@ -29,14 +30,12 @@ from sensorlake.rules import (
     Rules,
 )
 
-HOUR_NUMBER = period_number("window_start", HOUR_SECONDS)
+# How many usable hours a mean over a day, or over eight hours, needs.
 HOURS_FOR_A_DAY = 18
 HOURS_FOR_EIGHT = 6
 
 # Indices this close are taken to be equal.
-_TIE = double(1e-6)
-_AQI_DATE = f"{utc_date('window_start')} AS aqi_date"
-_IS_UNHEALTHY = f"aqi_max >= {UNHEALTHY_INDEX}"
+_TIE = 1e-6
 
 
 def distinct_hours(history: DataFrame) -> DataFrame:
@@ -44,9 +43,22 @@ def distinct_hours(history: DataFrame) -> DataFrame:
     return history.dropDuplicates(["station_id", "window_start"])
 
 
-def is_usable(pollutant: Pollutant) -> str:
+def hour_number() -> Column:
+    return period_number("window_start", HOUR_SECONDS)
+
+
+def is_usable(pollutant: Pollutant) -> Column:
     """Whether an hour's mean is finite and rests on enough values."""
-    return f"({pollutant.count} >= {ONE_HOUR.min_count} AND {is_finite(pollutant.mean)})"
+    return (F.col(pollutant.count) >= ONE_HOUR.min_count) & is_finite(pollutant.mean)
+
+
+def usable_mean(pollutant: Pollutant) -> Column:
+    return F.when(is_usable(pollutant), F.col(pollutant.mean))
+
+
+def concentration(pollutant: Pollutant) -> Column:
+    """The usable mean, unless it is negative."""
+    return F.when(F.col(pollutant.mean) >= 0, usable_mean(pollutant))
 
 
 def usable_pm2_5(history: DataFrame) -> DataFrame:
@@ -54,68 +66,69 @@ def usable_pm2_5(history: DataFrame) -> DataFrame:
 
 
 def scored_hours(history: DataFrame, rules: Rules) -> DataFrame:
-    return with_indices(distinct_hours(history), rules, ONE_HOUR.min_count)
+    """``distinct_hours`` with indices. Scoring comes first, so that only the indices in use are shuffled."""
+    return distinct_hours(with_indices(history, rules, ONE_HOUR.min_count))
 
 
 def with_city(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """The rows of registered stations that have a city."""
-    return rows.join(stations.where("city IS NOT NULL").select("station_id", "city"), "station_id")
+    return rows.join(stations.where(F.isnotnull("city")).select("station_id", "city"), "station_id")
+
+
+def with_episode(hours: DataFrame) -> DataFrame:
+    """Add ``episode``, a number that a station's consecutive hours share and no other of its hours has."""
+    position = F.row_number().over(Window.partitionBy("station_id").orderBy("window_start"))
+    return hours.withColumn("episode", hour_number() - position)
 
 
 def category_hours(history: DataFrame, rules: Rules) -> DataFrame:
     """How many of each station's hours fell in each health category, or had no index."""
     return (
         scored_hours(history, rules)
-        .groupBy("station_id", *exprs(_category("category")))
-        .agg(*exprs("count(1) AS hour_count"))
-        .selectExpr("*", f"hour_count / sum(hour_count) {over(['station_id'])} AS hour_share")
+        .groupBy("station_id", _category().alias("category"))
+        .agg(F.count("*").alias("hour_count"))
+        .withColumn("hour_share", F.col("hour_count") / F.sum("hour_count").over(Window.partitionBy("station_id")))
     )
 
 
 def category_moves(history: DataFrame, rules: Rules) -> DataFrame:
     """How hours would move between health categories if the corrected index replaced the original."""
-    original = scored_hours(history, rules).selectExpr("station_id", *MEAN_COLUMNS, _category("original_category"))
+    original = with_indices(history, rules, ONE_HOUR.min_count).withColumn("original_category", _category())
     return (
-        with_corrected_indices(original, rules, ONE_HOUR.min_count)
-        .groupBy("original_category", *exprs(_category("corrected_category")))
-        .agg(*exprs("count(1) AS hour_count", "count(DISTINCT station_id) AS station_count"))
+        distinct_hours(with_corrected_indices(original, rules, ONE_HOUR.min_count))
+        .groupBy("original_category", _category().alias("corrected_category"))
+        .agg(F.count("*").alias("hour_count"), F.count_distinct("station_id").alias("station_count"))
     )
 
 
 def daily_indices(history: DataFrame, rules: Rules) -> DataFrame:
     """A corrected index per station and date; not a regulatory figure.
 
-    Particulates are averaged over the day, CO and ozone over its worst eight hours, and NO2 is taken at
-    its worst hour. Eight hours may start at an hour that is absent, and may reach into the next day.
+    Particulates are averaged over the day, CO and ozone over its worst eight hours, and NO2 is taken at its worst
+    hour. Eight hours may start at an hour that is absent, and may reach into the next day.
     """
 
-    def mean_of(pollutant: Pollutant, needed: int) -> str:
-        return f"IF(count({pollutant.mean}) >= {needed}, avg({pollutant.mean}), NULL) AS {pollutant.mean}"
+    def mean_of(pollutant: Pollutant, needed: int) -> Column:
+        return F.when(F.count(pollutant.mean) >= needed, F.avg(pollutant.mean)).alias(pollutant.mean)
 
-    values = [f"IF({is_usable(p)} AND {p.mean} >= 0, {p.mean}, NULL) AS {p.mean}" for p in POLLUTANTS]
+    is_first = F.col("age") == 0
     starts = (
-        distinct_hours(history)
-        .selectExpr("station_id", "window_start", *values)
+        distinct_hours(history.withColumns({p.mean: concentration(p) for p in POLLUTANTS}))
         .repartition("station_id")
-        .selectExpr("*", "explode(sequence(0, 7)) AS age")
-        .groupBy("station_id", *exprs(f"{plus_seconds('window_start', f'-age * {HOUR_SECONDS}')} AS window_start"))
+        .withColumn("age", F.explode(F.lit(list(range(8)))))
+        .groupBy("station_id", plus_seconds("window_start", -F.col("age") * HOUR_SECONDS).alias("window_start"))
         .agg(
-            *exprs(
-                "bool_or(age = 0) AS stored",
-                *(f"max(IF(age = 0, {p.mean}, NULL)) AS {p.mean}" for p in (PM2_5, PM10, NO2)),
-                *(mean_of(p, HOURS_FOR_EIGHT) for p in (CO, O3)),
-            )
+            F.bool_or(is_first).alias("stored"),
+            *(F.max(F.when(is_first, F.col(p.mean))).alias(p.mean) for p in (PM2_5, PM10, NO2)),
+            *(mean_of(p, HOURS_FOR_EIGHT) for p in (CO, O3)),
         )
     )
-    days = starts.groupBy("station_id", *exprs(_AQI_DATE)).agg(
-        *exprs(
-            "bool_or(stored) AS stored",
-            *(mean_of(p, HOURS_FOR_A_DAY) for p in (PM2_5, PM10)),
-            *(f"max({p.mean}) AS {p.mean}" for p in (CO, NO2, O3)),
-        )
+    days = starts.groupBy("station_id", _aqi_date()).agg(
+        F.bool_or("stored").alias("stored"),
+        *(mean_of(p, HOURS_FOR_A_DAY) for p in (PM2_5, PM10)),
+        *(F.max(p.mean).alias(p.mean) for p in (CO, NO2, O3)),
     )
-    scored = with_corrected_indices(days.where("stored"), rules, min_count=None)
-    return scored.select("station_id", "aqi_date", *INDEX_COLUMNS)
+    return with_corrected_indices(days.where("stored"), rules).select("station_id", "aqi_date", *INDEX_COLUMNS)
 
 
 def nowcast(history: DataFrame) -> DataFrame:
@@ -123,70 +136,51 @@ def nowcast(history: DataFrame) -> DataFrame:
 
     It needs two of the last three hours.
     """
+    by_hour = Window.partitionBy("station_id").orderBy("hour")
+    used = F.collect_list(F.when(F.isnotnull("level"), F.struct("hour", "level"))).over(by_hour.rangeBetween(-11, 0))
+    is_current = F.count("level").over(by_hour.rangeBetween(-2, 0)) >= 2
+    steadiness = F.coalesce(F.try_divide(F.array_min("used.level"), F.array_max("used.level")), F.lit(1.0))
 
-    def trailing(hours: int) -> str:
-        return over(["station_id"], ["hour"], f"RANGE BETWEEN {hours - 1} PRECEDING AND CURRENT ROW")
-
-    def weighted(term: str) -> str:
-        return f"aggregate(used, 0D, (total, past) -> total + {term} * pow(weight_factor, hour - past.hour))"
+    def add(sums: Column, past: Column) -> Column:
+        weight = F.col("weight_factor") ** (F.col("hour") - past["hour"])
+        return F.array(sums[0] + weight * past["level"], sums[1] + weight)
 
+    weighted_mean = F.aggregate("used", F.lit([0.0, 0.0]), add, lambda sums: F.try_divide(sums[0], sums[1]))
     return (
-        distinct_hours(history)
-        .selectExpr(
-            "station_id",
-            "window_start",
-            f"{HOUR_NUMBER} AS hour",
-            f"IF({is_usable(PM2_5)} AND pm2_5_mean >= 0, pm2_5_mean, NULL) AS level",
-        )
-        .selectExpr(
-            "*",
-            f"collect_list(IF(level IS NULL, NULL, struct(hour, level))) {trailing(12)} AS used",
-            f"count(level) {trailing(3)} >= 2 AS is_current",
-        )
-        .selectExpr("*", "coalesce(try_divide(array_min(used.level), array_max(used.level)), 1D) AS steadiness")
-        .selectExpr("*", "IF(is_current, greatest(steadiness, 0.5D), NULL) AS weight_factor")
-        .selectExpr(
-            "station_id",
-            "window_start",
-            "size(used) AS hours_used",
-            "weight_factor",
-            f"IF(is_current, {weighted('past.level')} / {weighted('1D')}, NULL) AS nowcast",
-        )
+        distinct_hours(history.select("station_id", "window_start", concentration(PM2_5).alias("level")))
+        .withColumn("hour", hour_number())
+        .withColumns({"used": used, "is_current": is_current})
+        .withColumn("weight_factor", F.when(F.col("is_current"), F.greatest(steadiness, F.lit(0.5))))
+        .withColumns({"hours_used": F.size("used"), "nowcast": weighted_mean})
+        .select("station_id", "window_start", "hours_used", "weight_factor", "nowcast")
     )
 
 
 def dominant_pollutants(history: DataFrame, stations: DataFrame, rules: Rules) -> DataFrame:
     """Per city and date, in how many station hours each pollutant set the index. Ties all count."""
-    cells = stack(["pollutant", "sub_index"], ([string(p.name), p.index] for p in POLLUTANTS))
+    sub_indices = [F.col(pollutant.index).alias(pollutant.name) for pollutant in POLLUTANTS]
     return (
         with_city(scored_hours(history, rules), stations)
-        .selectExpr("city", _AQI_DATE, "aqi_max", cells)
-        .where(f"aqi_max - sub_index <= {_TIE}")
+        .unpivot(["city", _aqi_date(), "aqi_max"], sub_indices, "pollutant", "sub_index")
+        .where(F.col("aqi_max") - F.col("sub_index") <= _TIE)
         .groupBy("city", "aqi_date", "pollutant")
-        .agg(*exprs("count(1) AS dominant_hours", "max(sub_index) AS peak_index"))
+        .agg(F.count("*").alias("dominant_hours"), F.max("sub_index").alias("peak_index"))
     )
 
 
-def with_episode(hours: DataFrame) -> DataFrame:
-    """Add ``episode``, a number that a station's consecutive hours share and no other of its hours has."""
-    return hours.selectExpr("*", f"{HOUR_NUMBER} - row_number() {over(['station_id'], ['window_start'])} AS episode")
-
-
 def unhealthy_episodes(history: DataFrame, rules: Rules) -> DataFrame:
     """Each station's unbroken spells of unhealthy hours. An absent or unscored hour ends one."""
-    unhealthy = scored_hours(history, rules).select("station_id", "window_start", "aqi_max").where(_IS_UNHEALTHY)
+    below_peak = F.max("aqi_max").over(Window.partitionBy("station_id", "episode")) - F.col("aqi_max")
     return (
-        with_episode(unhealthy)
-        .selectExpr("*", f"max(aqi_max) {over(['station_id', 'episode'])} AS peak")
+        with_episode(scored_hours(history, rules).where(_is_unhealthy()))
+        .withColumn("is_peak", below_peak <= _TIE)
         .groupBy("station_id", "episode")
         .agg(
-            *exprs(
-                "min(window_start) AS episode_start",
-                f"{plus_seconds('max(window_start)', HOUR_SECONDS)} AS episode_end",
-                "count(1) AS hour_count",
-                "max(aqi_max) AS peak_index",
-                f"min(IF(peak - aqi_max <= {_TIE}, window_start, NULL)) AS peak_hour",
-            )
+            F.min("window_start").alias("episode_start"),
+            plus_seconds(F.max("window_start"), HOUR_SECONDS).alias("episode_end"),
+            F.count("*").alias("hour_count"),
+            F.max("aqi_max").alias("peak_index"),
+            F.min(F.when(F.col("is_peak"), F.col("window_start"))).alias("peak_hour"),
         )
         .drop("episode")
     )
@@ -196,12 +190,12 @@ def worst_stations(history: DataFrame, stations: DataFrame, rules: Rules, count:
     """The stations of each city with the largest share of unhealthy hours."""
     shares = (
         scored_hours(history, rules)
+        .where(F.isnotnull("aqi_max"))
         .groupBy("station_id")
-        .agg(*exprs("count(aqi_max) AS scored_hours", f"count_if({_IS_UNHEALTHY}) AS unhealthy_hours"))
-        .where("scored_hours > 0")
-        .selectExpr("*", "unhealthy_hours / scored_hours AS unhealthy_share")
+        .agg(F.count("*").alias("scored_hours"), F.count_if(_is_unhealthy()).alias("unhealthy_hours"))
+        .withColumn("unhealthy_share", F.col("unhealthy_hours") / F.col("scored_hours"))
     )
-    order = ["unhealthy_share DESC", "station_id"]
+    order = [F.desc("unhealthy_share"), "station_id"]
     worst = first_rows(with_city(shares, stations), ["city"], order, count, "city_rank")
     return worst.select("city", "city_rank", "station_id", "scored_hours", "unhealthy_hours", "unhealthy_share")
 
@@ -213,63 +207,59 @@ def area_rollup(history: DataFrame, stations: DataFrame, rules: Rules) -> DataFr
     """
     station_days = (
         scored_hours(history, rules)
-        .groupBy("station_id", *exprs(_AQI_DATE))
+        .where(F.isnotnull("aqi_max"))
+        .groupBy("station_id", _aqi_date())
         .agg(
-            *exprs(
-                "count(aqi_max) AS hours",
-                f"count_if({_IS_UNHEALTHY}) AS unhealthy",
-                "sum(aqi_max) AS total",
-                "max(aqi_max) AS peak",
-            )
+            F.count("*").alias("hours"),
+            F.count_if(_is_unhealthy()).alias("unhealthy"),
+            F.sum("aqi_max").alias("total"),
+            F.max("aqi_max").alias("peak"),
         )
-        .where("hours > 0")
     )
-    placed = station_days.join(stations, "station_id", "left").fillna("unknown", ["province", "city"])
-    levels = [["aqi_date", "province", "city"], ["aqi_date", "province"], ["aqi_date"]]
+    figures = {
+        "station_count": F.count("*"),
+        "scored_hours": F.sum("hours"),
+        "unhealthy_hours": F.sum("unhealthy"),
+        "mean_index": F.sum("total") / F.sum("hours"),
+        "peak_index": F.max("peak"),
+    }
+    areas = [["aqi_date", "province", "city"], ["aqi_date", "province"], ["aqi_date"]]
+    level = F.when(F.isnull("province"), "network").when(F.isnull("city"), "province").otherwise("city")
     return (
-        placed.groupingSets(levels, *levels[0])
-        .agg(
-            *exprs(
-                "count(1) AS station_count",
-                "sum(hours) AS scored_hours",
-                "sum(unhealthy) AS unhealthy_hours",
-                "sum(total) / sum(hours) AS mean_index",
-                "max(peak) AS peak_index",
-            )
-        )
-        .selectExpr(
-            "aqi_date",
-            "CASE WHEN province IS NULL THEN 'network' WHEN city IS NULL THEN 'province' ELSE 'city' END AS area_level",
-            "* EXCEPT (aqi_date)",
-        )
+        station_days.join(stations, "station_id", "left")
+        .fillna("unknown", ["province", "city"])
+        .groupingSets(areas, *areas[0])
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("aqi_date", level.alias("area_level"), "province", "city", *figures)
         .fillna("", ["province", "city"])
     )
 
 
 def diurnal_profile(history: DataFrame, stations: DataFrame) -> DataFrame:
     """Each city's mean and median of every pollutant by hour of day, on weekdays and at weekends."""
-    keys = ["city", "weekend", "hour_of_day"]
-    hours = with_city(distinct_hours(history), stations).selectExpr(
-        "city",
-        f"{is_weekend('window_start')} AS weekend",
-        f"{utc_hour('window_start')} AS hour_of_day",
-        *(f"IF({is_usable(p)}, {p.mean}, NULL) AS {p.name}" for p in POLLUTANTS),
-    )
-    names = [pollutant.name for pollutant in POLLUTANTS]
+    keys, names = ["city", "weekend", "hour_of_day"], [pollutant.name for pollutant in POLLUTANTS]
+    hours = distinct_hours(history.withColumns({p.name: usable_mean(p) for p in POLLUTANTS}))
+    timed = hours.withColumns({"weekend": is_weekend("window_start"), "hour_of_day": utc_hour("window_start")})
     profiles = group_medians(
-        hours,
+        with_city(timed, stations),
         keys,
         {f"{name}_median": name for name in names},
-        *(f"count({name}) AS {name}_hours" for name in names),
-        *(f"avg({name}) AS {name}_average" for name in names),
-    )
-    cells = ([string(name), f"{name}_hours", f"{name}_average", f"{name}_median"] for name in names)
-    return (
-        profiles.selectExpr(*keys, stack(["pollutant", "hour_count", "mean_value", "median_value"], cells))
-        .where("hour_count > 0")
-        .select("city", "pollutant", "weekend", "hour_of_day", "hour_count", "mean_value", "median_value")
+        *(F.count(name).alias(f"{name}_hours") for name in names),
+        *(F.avg(name).alias(f"{name}_average") for name in names),
     )
+    cells = {name: [f"{name}_hours", f"{name}_average", f"{name}_median"] for name in names}
+    figures = ["hour_count", "mean_value", "median_value"]
+    pollutants = unpivot_groups(profiles, keys, cells, "pollutant", figures).where(F.col("hour_count") > 0)
+    return pollutants.select("city", "pollutant", "weekend", "hour_of_day", *figures)
+
+
+def _aqi_date() -> Column:
+    return utc_date("window_start").alias("aqi_date")
+
+
+def _is_unhealthy() -> Column:
+    return F.col("aqi_max") >= UNHEALTHY_INDEX
 
 
-def _category(name: str) -> str:
-    return f"coalesce({health_category('aqi_max')}, 'No index') AS {name}"
+def _category() -> Column:
+    return F.coalesce(health_category(F.col("aqi_max")), F.lit("No index"))

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.aqi import band_units, breakpoint_index, corrected_index, health_category, overall_index
-from sensorlake.functions.sql import double, exprs, first_case, stack, string
-from sensorlake.functions.values import is_finite, valid_value
+from sensorlake.functions.aqi import band_units, breakpoint_index, corrected_index, health_category
+from sensorlake.functions.values import valid_value
 from sensorlake.rules import FIVE_MINUTES, INDEX_COLUMNS, MEASURE_COLUMNS, POLLUTANTS, WEATHER_MEANS, Period, Rules
 
 STATION = ("station_id",)
-MEAN_COLUMNS = (*(name for p in POLLUTANTS for name in (p.mean, p.count)), *WEATHER_MEANS.values())
+POLLUTANT_COLUMNS = tuple(name for pollutant in POLLUTANTS for name in (pollutant.mean, pollutant.count))
+MEAN_COLUMNS = (*POLLUTANT_COLUMNS, *WEATHER_MEANS.values())
 WINDOW_COLUMNS = ("window_start", "window_end", *MEAN_COLUMNS, *INDEX_COLUMNS)
+MISSING_REASONS = ("few_readings", "few_valid", "scored", "above_bands", "between_bands")
 
 _TOTALS = ("reading_count", *(f"{column}_{part}" for column in MEASURE_COLUMNS for part in ("sum", "n")))
-_MISSING_REASONS = ("few_readings", "few_valid", "scored", "above_bands", "between_bands")
 
 
 def window_totals(
@@ -25,52 +25,57 @@ def window_totals(
 ) -> DataFrame:
     """Per key and ``window`` of event time: the readings, and each measure's sum and number of valid values.
 
-    Totals combine before the shuffle, so a busy station costs no more there than a quiet one, and they
-    can be added up again into longer windows or larger areas.
+    Totals combine before the shuffle, so a busy station costs no more there than a quiet one, and they can be
+    added up again into longer windows or larger areas.
     """
-    totals = ["count(1) AS reading_count"]
+    totals = [F.count("*").alias("reading_count")]
     for measure in rules.measures:
         value = valid_value(measure)
-        totals += [f"sum({value}) AS {measure.column}_sum", f"count({value}) AS {measure.column}_n"]
-    return readings.groupBy(*keys, F.window("event_time", period.duration)).agg(*exprs(*totals))
+        totals += [F.sum(value).alias(f"{measure.column}_sum"), F.count(value).alias(f"{measure.column}_n")]
+    return readings.groupBy(*keys, F.window("event_time", period.duration)).agg(*totals)
 
 
-def added_totals() -> list[str]:
+def added_totals() -> list[Column]:
     """The aggregates that add up rows of ``window_totals``."""
-    return [f"sum({total}) AS {total}" for total in _TOTALS]
+    return [F.sum(total).alias(total) for total in _TOTALS]
 
 
 def window_means(totals: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Turn totals into ``MEAN_COLUMNS``. Means are given whatever their count; a mean of none is null."""
+
+    def mean(column: str) -> Column:
+        return F.try_divide(f"{column}_sum", f"{column}_n")
+
     means = []
-    for pollutant in POLLUTANTS:
-        mean = f"{pollutant.measure}_sum / {pollutant.measure}_n / {pollutant.mean_divisor}"
-        means += [f"{mean} AS {pollutant.mean}", f"{pollutant.measure}_n AS {pollutant.count}"]
-    means += [f"{column}_sum / {column}_n AS {mean}" for column, mean in WEATHER_MEANS.items()]
-    return totals.selectExpr(*keys, "window.start AS window_start", "window.end AS window_end", "reading_count", *means)
+    for p in POLLUTANTS:
+        means += [(mean(p.measure) / p.mean_divisor).alias(p.mean), F.col(f"{p.measure}_n").alias(p.count)]
+    means += [mean(column).alias(name) for column, name in WEATHER_MEANS.items()]
+    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    return totals.select(*keys, *bounds, "reading_count", *means)
 
 
 def with_indices(means: DataFrame, rules: Rules, min_count: int) -> DataFrame:
-    """Add the five sub-indices and ``aqi_max``, unrounded. A sub-index needs ``min_count`` valid values.
+    """Add the five sub-indices and their greatest, ``aqi_max``. A sub-index needs ``min_count`` valid values.
 
-    Means are looked up in the bands as they are. So one between two bands or above the top band has no
-    index, and NO2, whose bands are in ppb, never scores above 1; ``with_corrected_indices`` mends all three.
+    Means are looked up in the bands as they are, and nothing is rounded. So a mean between two bands or above the
+    top band has no index, and NO2, whose bands are in ppb, never scores above 1. ``with_corrected_indices`` mends
+    all three.
     """
-    indices = [
-        f"IF({p.count} >= {min_count}, {breakpoint_index(p.mean, rules.bands[p.name])}, NULL) AS {p.index}"
+    indices = {
+        p.index: F.when(F.col(p.count) >= min_count, breakpoint_index(F.col(p.mean), rules.bands[p.name]))
         for p in POLLUTANTS
-    ]
-    return _with_overall(means.selectExpr("*", *indices))
+    }
+    return _with_overall(means, indices)
 
 
-def with_corrected_indices(means: DataFrame, rules: Rules, min_count: int | None) -> DataFrame:
-    """Add whole-number indices for every finite, non-negative mean; with ``min_count``, only complete ones."""
-    units = []
+def with_corrected_indices(means: DataFrame, rules: Rules, min_count: int | None = None) -> DataFrame:
+    """Add whole-number indices for every finite, non-negative mean; with ``min_count``, only for complete ones."""
+    units, indices = {}, {}
     for p in POLLUTANTS:
-        usable = f"{p.mean} >= 0 AND {is_finite(p.mean)}" + (f" AND {p.count} >= {min_count}" if min_count else "")
-        units.append(f"IF({usable}, {band_units(p.mean, p)}, NULL) AS {p.name}_units")
-    indices = [f"{corrected_index(f'{p.name}_units', p, rules.bands[p.name])} AS {p.index}" for p in POLLUTANTS]
-    return _with_overall(means.selectExpr("*", *units).selectExpr(*means.columns, *indices))
+        cut = band_units(F.col(p.mean), p)
+        units[f"{p.name}_units"] = F.when(F.col(p.count) >= min_count, cut) if min_count else cut
+        indices[p.index] = corrected_index(F.col(f"{p.name}_units"), p, rules.bands[p.name])
+    return _with_overall(means.withColumns(units), indices).drop(*units)
 
 
 def window_indices(
@@ -86,37 +91,36 @@ def corrected_window_indices(
     """``window_indices`` with corrected indices and the health ``category``."""
     means = window_means(window_totals(readings, rules, period, keys), keys)
     scored = with_corrected_indices(means, rules, period.min_count)
-    return scored.selectExpr("*", f"{health_category('aqi_max')} AS category")
+    return scored.withColumn("category", health_category(F.col("aqi_max")))
 
 
 def network_indices(readings: DataFrame, rules: Rules, period: Period = FIVE_MINUTES) -> DataFrame:
     """One index per window for all readings together, and the number of stations behind it."""
     per_station = window_totals(readings, rules, period)
-    totals = per_station.groupBy("window").agg(*exprs("count(1) AS station_count", *added_totals()))
+    totals = per_station.groupBy("window").agg(F.count("*").alias("station_count"), *added_totals())
     return with_indices(window_means(totals, ["station_count"]), rules, period.min_count)
 
 
 def missing_index_reasons(readings: DataFrame, rules: Rules, period: Period = FIVE_MINUTES) -> DataFrame:
     """Per station and pollutant, how many windows were scored and why the others were not."""
-    reasons = []
-    for p in POLLUTANTS:
-        top = max(band.c_high for band in rules.bands[p.name])
-        tests = [
-            f"reading_count < {period.min_count}",
-            f"{p.count} < {period.min_count}",
-            f"{p.index} IS NOT NULL",
-            f"{p.mean} > {double(top)}",
-            "true",
-        ]
-        reasons.append([string(p.name), first_case(zip(tests, map(string, _MISSING_REASONS)))])
-    counts = (f"count_if(reason = '{reason}') AS {reason}" for reason in _MISSING_REASONS)
+    reasons = (
+        F.when(F.col("reading_count") < period.min_count, "few_readings")
+        .when(F.col(p.count) < period.min_count, "few_valid")
+        .when(F.isnotnull(p.index), "scored")
+        .when(F.col(p.mean) > max(band.c_high for band in rules.bands[p.name]), "above_bands")
+        .otherwise("between_bands")
+        .alias(p.name)
+        for p in POLLUTANTS
+    )
+    counts = (F.count_if(F.col("reason") == reason).alias(reason) for reason in MISSING_REASONS)
     return (
         window_indices(readings, rules, period)
-        .selectExpr("station_id", stack(["pollutant", "reason"], reasons))
+        .select("station_id", *reasons)
+        .unpivot("station_id", None, "pollutant", "reason")
         .groupBy("station_id", "pollutant")
-        .agg(*exprs("count(1) AS window_count", *counts))
+        .agg(F.count("*").alias("window_count"), *counts)
     )
 
 
-def _with_overall(scored: DataFrame) -> DataFrame:
-    return scored.selectExpr("*", f"{overall_index([pollutant.index for pollutant in POLLUTANTS])} AS aqi_max")
+def _with_overall(rows: DataFrame, sub_indices: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns(dict(sub_indices)).withColumn("aqi_max", F.greatest(*sub_indices))

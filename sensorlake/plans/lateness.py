@@ -5,74 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import exprs, floor_div, over, stack
-from sensorlake.functions.times import period_number
+from sensorlake.functions.times import DAY_SECONDS, period_start, plus_seconds
+from sensorlake.operators.buckets import with_least_ahead
+from sensorlake.operators.reshaping import union_by_name, unpivot_groups
 from sensorlake.plans.messages import decode_times
 from sensorlake.sources.workspace import materialize
 
 ALLOWANCE_MINUTES = (0, 1, 5, 15, 60)
 
-_DAY_MINUTES = 1440
-
 
 def lateness_losses(
     messages: DataFrame, allowances: Sequence[int] = ALLOWANCE_MINUTES, window_minutes: int = 5
 ) -> DataFrame:
     """Per station and allowance in minutes, how many messages a watermark with that delay would drop.
 
-    A window closes on the first arrival of any message whose event time is past its end by the allowance,
-    and loses what arrives after that. Looking that arrival up per window avoids ordering the whole topic.
+    A window closes on the first arrival of any message whose event time is past its end by the allowance, and
+    loses what arrives after that. Looking that arrival up per minute avoids ordering the whole topic.
     """
-    arrivals = materialize(
-        decode_times(messages)
-        .where("event_time IS NOT NULL")
-        .selectExpr(
-            "station_id",
-            "arrived_at",
-            f"{period_number('event_time', 60)} AS minute",
-            f"({period_number('event_time', window_minutes * 60)} + 1) * {window_minutes} AS end_minute",
-        )
-    )
-    deadlines = (
-        arrivals.select("end_minute")
-        .distinct()
-        .selectExpr("end_minute", f"explode(array({', '.join(map(str, allowances))})) AS allowance")
-        .selectExpr("*", "end_minute + allowance AS minute")
-    )
-    closings = (
-        _with_first_arrival(deadlines, arrivals)
-        .groupBy("end_minute")
-        .agg(*exprs(*(f"min(IF(allowance = {m}, first_arrival, NULL)) AS closed_{m}" for m in allowances)))
-    )
-    cells = ([str(m), "message_count", f"lost_{m}"] for m in allowances)
-    return (
-        arrivals.join(materialize(closings), "end_minute")
+    timed = decode_times(messages).where(F.isnotnull("event_time"))
+    arrivals = materialize(timed.select("station_id", "arrived_at", period_start("event_time", 60).alias("minute")))
+    losses = (F.count_if(F.col("arrived_at") > F.col(f"closed_{m}")).alias(f"lost_{m}") for m in allowances)
+    totals = (
+        arrivals.join(materialize(_closing_times(arrivals, allowances, window_minutes)), "minute")
         .groupBy("station_id")
-        .agg(*exprs("count(1) AS message_count", *(f"count_if(arrived_at > closed_{m}) AS lost_{m}" for m in allowances)))
-        .selectExpr("station_id", stack(["allowance_minutes", "message_count", "lost_count"], cells))
+        .agg(F.count("*").alias("messages"), *losses)
     )
+    cells = {minutes: ["messages", f"lost_{minutes}"] for minutes in allowances}
+    return unpivot_groups(totals, ["station_id"], cells, "allowance_minutes", ["message_count", "lost_count"])
 
 
-def _with_first_arrival(deadlines: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add the first arrival with an event time in each deadline's minute or later.
-
-    Minutes are ordered within their day; the only global order is over one row per day.
-    """
-    timeline = (
-        arrivals.groupBy("minute")
-        .agg(*exprs("min(arrived_at) AS arrived_at"))
-        .unionByName(deadlines, allowMissingColumns=True)
-        .selectExpr("*", f"{floor_div('minute', _DAY_MINUTES)} AS day")
-    )
-    later = over([], ["day DESC"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    later_days = (
-        timeline.groupBy("day")
-        .agg(*exprs("min(arrived_at) AS arrived_at"))
-        .selectExpr("day", f"min(arrived_at) {later} AS on_later_days")
-    )
-    return (
-        timeline.join(later_days, "day")
-        .selectExpr("*", f"least(min(arrived_at) {over(['day'], ['minute DESC'])}, on_later_days) AS first_arrival")
-        .where("allowance IS NOT NULL")
+def _closing_times(arrivals: DataFrame, allowances: Sequence[int], window_minutes: int) -> DataFrame:
+    """For each ``minute`` of event time, when its window closes under each allowance, as ``closed_<allowance>``."""
+    minutes = arrivals.groupBy("minute").agg(F.min("arrived_at").alias("arrived_at"))
+    deadline = plus_seconds(period_start("minute", window_minutes * 60), (F.col("allowance") + window_minutes) * 60)
+    timeline = union_by_name(
+        minutes.withColumnRenamed("minute", "moment"),
+        minutes.select("minute", F.explode(F.lit(list(allowances))).alias("allowance")).withColumn("moment", deadline),
     )
+    closings = (F.min(F.when(F.col("allowance") == m, F.col("reached_at"))).alias(f"closed_{m}") for m in allowances)
+    reached = with_least_ahead(timeline, [], "moment", "arrived_at", "reached_at", DAY_SECONDS)
+    return reached.where(F.isnotnull("minute")).groupBy("minute").agg(*closings)

@@ -1,24 +1,25 @@
 """Readings as JSON messages: decoding, the message contract and publishing.
 
-The contract is closed: a message is one object with a string ``event_time``, any of the measures as
-numbers, and nothing else. Bare ``NaN`` and ``Infinity`` are numbers. Ranges are no part of it.
+The contract is closed: a message is one object with a string ``event_time``, any of the measures as numbers, and
+nothing else. Bare ``NaN`` and ``Infinity`` are numbers. Ranges are no part of it.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from sensorlake.functions.json_text import is_json_number, is_json_string, message_payload, parse_object
-from sensorlake.functions.sql import RUNNING, any_of, exprs, first_case, identifier, over, string
-from sensorlake.functions.times import format_event_time, parse_event_time, plus_seconds, timestamp
-from sensorlake.functions.values import parse_decimal
-from sensorlake.rules import MEASURE_COLUMNS, REPORTING_SECONDS, Measure, Rules
+from sensorlake.functions.expressions import any_of, evaluated_once
+from sensorlake.functions.json_text import JsonMembers, message_payload, parse_plain_object
+from sensorlake.functions.times import as_utc, format_event_time, parse_event_time, plus_seconds
+from sensorlake.rules import MEASURE_COLUMNS, REPORTING_SECONDS, Rules
 from sensorlake.sources.catalog import SCHEMAS
-from sensorlake.sources.csv_files import csv_cells, csv_number
+from sensorlake.sources.csv_files import TIME_NAME, csv_number, parse_csv_files
+from sensorlake.sources.files import cell, with_positions
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import Topic
 from sensorlake.sources.workspace import materialize
@@ -29,64 +30,56 @@ logger = logging.getLogger(__name__)
 def decode_readings(messages: DataFrame, rules: Rules) -> DataFrame:
     """Add ``event_time`` and the eight measures to each message of a table or stream.
 
-    A cell is null unless it has the right JSON type, and all are null if the payload is no JSON object.
-    Other keys are ignored, and of repeated keys the last counts.
+    A cell is null unless it has the right JSON type, and all are null if the payload is no JSON object. Other keys
+    are ignored, and of repeated keys the last counts.
     """
-    return _decode(messages, rules.measures)
+    return _decode(messages, rules.wire_names)
 
 
 def decode_times(messages: DataFrame) -> DataFrame:
     """``decode_readings`` for jobs that need only ``event_time``."""
-    return _decode(messages, ())
+    return _decode(messages, {})
 
 
 def with_verdict(messages: DataFrame, rules: Rules) -> DataFrame:
     """Add the first way in which each payload breaks the contract, or ``accepted``, as ``verdict``."""
-    allowed = ", ".join(map(string, ["event_time", *(measure.wire_name for measure in rules.measures)]))
-    wrong_types = [f"NOT {is_json_string('fields.event_time')}"] + [
-        f"array_contains(keys, {string(measure.wire_name)}) AND NOT {is_json_number(_field(measure))}"
-        for measure in rules.measures
-    ]
-    verdict = first_case(
-        [
-            ("fields IS NULL", "'not_object'"),
-            ("NOT array_contains(keys, 'event_time')", "'missing_time'"),
-            (f"size(array_except(keys, array({allowed}))) > 0", "'unknown_key'"),
-            (any_of(wrong_types), "'wrong_type'"),
-        ],
-        otherwise="'accepted'",
-    )
-    return (
-        _with_fields(messages, rules.measures)
-        .selectExpr("*", "map_keys(from_json(payload, 'MAP<STRING, STRING>')) AS keys")
-        .selectExpr(*messages.columns, f"{verdict} AS verdict")
+    members, wire_names = JsonMembers(F.col("members")), rules.wire_names.values()
+    has_no_number = any_of(members.has(name) & members.number(name).isNull() for name in wire_names)
+    verdict = (
+        F.when(~members.is_object, "not_object")
+        .when(~members.has("event_time"), "missing_time")
+        .when(members.has_other_than(["event_time", *wire_names]), "unknown_key")
+        .when(members.string("event_time").isNull() | has_no_number, "wrong_type")
+        .otherwise("accepted")
     )
+    parsed = messages.withColumn("members", JsonMembers.parse(F.col("payload")))
+    return parsed.select(*messages.columns, evaluated_once(verdict.alias("verdict")))
 
 
 def enforce_contract(messages: DataFrame, rules: Rules, folder: str) -> DataFrame:
     """Sort messages, unchanged, into ``outcome=accepted`` and ``outcome=quarantined`` of a new folder.
 
-    Both come from one write, so each message lands in exactly one. The first can be read as a
-    ``FolderTopic``. Returns what was written.
+    Both come from one write, so each message lands in exactly one. The first can be read as a ``FolderTopic``.
+    Returns what was written.
     """
-    outcome = "IF(verdict = 'accepted', 'accepted', 'quarantined') AS outcome"
-    with_verdict(messages, rules).selectExpr("*", outcome).write.partitionBy("outcome").parquet(folder)
+    outcome = F.when(F.col("verdict") == "accepted", "accepted").otherwise("quarantined")
+    with_verdict(messages, rules).withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
     schema = f"{SCHEMAS['sensor_messages']}, verdict STRING, outcome STRING"
     return messages.sparkSession.read.schema(schema).parquet(folder)
 
 
 def encode_readings(readings: DataFrame, rules: Rules, time: str = "event_time") -> DataFrame:
-    """Add the ``payload`` of each reading, which must have a time. Null measures get no key."""
-    numbers = {measure.wire_name: measure.column for measure in rules.measures}
-    return readings.selectExpr("*", f"{message_payload(format_event_time(time), numbers)} AS payload")
+    """Add each reading's ``payload``, which is null without a time. Null measures get no key."""
+    numbers = {name: F.col(column) for column, name in rules.wire_names.items()}
+    return readings.withColumn("payload", message_payload(format_event_time(time), numbers))
 
 
 def republish(readings: DataFrame, rules: Rules, topic: Topic) -> int:
     """Publish archived readings again, and return how many were skipped for want of a time."""
     seen = Observation()
-    counted = readings.observe(seen, *exprs("count_if(event_time IS NULL) AS skipped"))
-    encoded = encode_readings(counted.where("event_time IS NOT NULL"), rules)
-    topic.publish(encoded.selectExpr("reading_id AS message_id", "station_id", "payload"))
+    counted = readings.observe(seen, F.count_if(F.isnull("event_time")).alias("skipped"))
+    encoded = encode_readings(counted.where(F.isnotnull("event_time")), rules)
+    topic.publish(encoded.withColumnRenamed("reading_id", "message_id"))
     skipped = seen.get["skipped"]
     logger.info("skipped %d readings without a time", skipped)
     return skipped
@@ -95,62 +88,65 @@ def republish(readings: DataFrame, rules: Rules, topic: Topic) -> int:
 def stamp_csv_lines(files: DataFrame, rules: Rules, start: datetime, spacing: int = REPORTING_SECONDS) -> DataFrame:
     """Check each CSV line against the contract, and give those that pass a send time and a payload.
 
-    ``status`` is ``sent`` or the verdict against the line. The file's own times are discarded: its sent
-    lines are ``spacing`` seconds apart from ``start``. An empty cell is sent as NaN.
+    ``status`` is ``sent`` or the verdict against the line. The file's own times are discarded: its sent lines are
+    ``spacing`` seconds apart from ``start``. An empty cell is sent as NaN.
     """
-    not_numbers = (f"{column} NOT IN ('', 'NaN') AND {parse_decimal(column)} IS NULL" for column in MEASURE_COLUMNS)
-    status = first_case([("has_unknown_name", "'unknown_key'"), (any_of(not_numbers), "'wrong_type'")], "'sent'")
-    # A file is a single cell of the input, so its lines fit in one task.
-    sent_before = f"(count_if(status = 'sent') {over(['file_id'], ['line_no'], RUNNING)} - 1)"
-    numbers = (
-        f"IF(status = 'sent' AND {column}_at >= 0, coalesce({csv_number(column)}, double('nan')), NULL) AS {column}"
-        for column in MEASURE_COLUMNS
-    )
-    stamped = (
-        csv_cells(files, rules)
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr(
-            "file_id",
-            "line_no",
-            "station_id",
-            "status",
-            "IF(status = 'sent', NULL, line) AS skipped_line",
-            f"IF(status = 'sent', {plus_seconds(timestamp(start), f'{sent_before} * {spacing}')}, NULL) AS event_time",
-            *numbers,
-        )
-    )
-    return encode_readings(stamped, rules).selectExpr(
-        "* EXCEPT (payload, event_time)",
-        f"{format_event_time('event_time')} AS event_time_text",
-        "IF(status = 'sent', payload, NULL) AS payload",
+    is_sent, cells = F.isnull("line.fault"), F.col("line.cells")
+
+    def sent_value(column: str) -> Column:
+        in_header = F.col("positions")[column] >= 0
+        return F.when(is_sent & in_header, F.coalesce(csv_number(cell(cells, column)), F.lit(float("nan"))))
+
+    lines = _checked_lines(files, rules).select(
+        "file_id",
+        "line.line_no",
+        "station_id",
+        F.coalesce("line.fault", F.lit("sent")).alias("status"),
+        F.when(~is_sent, F.array_join(cells, ",")).alias("skipped_line"),
+        F.when(is_sent, plus_seconds(F.lit(as_utc(start)), F.col("rank") * spacing)).alias("event_time"),
+        *(sent_value(column).alias(column) for column in MEASURE_COLUMNS),
     )
+    return encode_readings(lines, rules).withColumn("event_time_text", format_event_time("event_time"))
 
 
 def publish_csv(files: DataFrame, rules: Rules, start: datetime, topic: Topic, skipped: StoredTable) -> DataFrame:
     """Publish the lines that meet the contract and record the others. Returns all lines with their status."""
-    lines = materialize(stamp_csv_lines(files, rules, start))
-    refused = lines.where("status <> 'sent'").select("file_id", "line_no", "station_id", "status", "skipped_line")
+    lines, is_sent = materialize(stamp_csv_lines(files, rules, start)), F.col("status") == "sent"
+    refused = lines.where(~is_sent).select("file_id", "line_no", "station_id", "status", "skipped_line")
     skipped.upsert(refused, ["file_id", "line_no"])
-    sent = lines.where("status = 'sent'")
-    topic.publish(sent.selectExpr("xxhash64(file_id, line_no) AS message_id", "station_id", "payload"))
+    topic.publish(lines.where(is_sent).withColumn("message_id", F.xxhash64("file_id", "line_no")))
     return lines
 
 
-def _decode(messages: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    numbers = (f"IF({is_json_number(_field(m))}, CAST({_field(m)} AS DOUBLE), NULL) AS {m.column}" for m in measures)
-    return (
-        _with_fields(messages, measures)
-        .selectExpr(*messages.columns, "try_cast(fields.event_time AS STRING) AS event_time", *numbers)
-        .withColumn("event_time", *exprs(parse_event_time("event_time")))
-    )
+def _checked_lines(files: DataFrame, rules: Rules) -> DataFrame:
+    """One row per data ``line``, a struct of its ``fault``, if any, its ``line_no`` and its ``cells``.
 
+    Lines are checked while they are still in their file's array and sorted with the faultless ones first. That
+    numbers those in ``rank`` without a shuffle.
+    """
+
+    def check(cells: Column, index: Column) -> Column:
+        texts = (cell(cells, column) for column in MEASURE_COLUMNS)
+        has_no_number = any_of((text != "") & csv_number(text).isNull() for text in texts)
+        fault = F.when(F.col("has_unknown_name"), "unknown_key").when(has_no_number, "wrong_type")
+        return F.struct(fault.alias("fault"), (index + 1).alias("line_no"), cells.alias("cells"))
 
-def _with_fields(messages: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Add ``fields``: the payload's known members as variants, which remember their JSON type."""
-    names = ["event_time", *(measure.wire_name for measure in measures)]
-    members = ", ".join(f"{identifier(name)}: VARIANT" for name in names)
-    return messages.selectExpr("*", f"{parse_object('payload', f'STRUCT<{members}>')} AS fields")
+    unknown_names = F.array_except("names", F.lit([TIME_NAME, *rules.wire_names.values()]))
+    lines = F.posexplode(F.sort_array(F.transform("cell_rows", check))).alias("rank", "line")
+    return (
+        with_positions(parse_csv_files(files), rules.wire_names)
+        .withColumn("has_unknown_name", F.size(unknown_names) > 0)
+        .select("file_id", "station_id", "positions", lines)
+    )
 
 
-def _field(measure: Measure) -> str:
-    return f"fields.{identifier(measure.wire_name)}"
+def _decode(messages: DataFrame, wire_names: Mapping[str, str]) -> DataFrame:
+    """Nearly all payloads take the quick parse; only the others are parsed a second time, member by member."""
+    payload, plain, members = F.col("payload"), F.col("plain"), JsonMembers(F.col("members"))
+    numbers = (F.coalesce(plain[name], members.number(name)).alias(column) for column, name in wire_names.items())
+    return (
+        messages.withColumn("plain", parse_plain_object(payload, ["event_time"], wire_names.values()))
+        .withColumn("members", F.when(plain.isNull(), JsonMembers.parse(payload)))
+        .withColumn("time_text", F.coalesce(plain["event_time"], members.string("event_time")))
+        .select(*messages.columns, evaluated_once(parse_event_time(F.col("time_text")).alias("event_time"), *numbers))
+    )

@@ -1,27 +1,28 @@
 """Service metrics: samples of ``(metric, labels, ts, sample_value)``.
 
-Apart from selection, every function counts only finite samples, and of two for one series and time
-the greater.
+Apart from selection, every function counts only finite samples, and of two for one series and time the greater.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.labels import label, label_matches, label_text, series_name
-from sensorlake.functions.sql import all_of, any_of, exprs, first_case, one_of, stack, string
-from sensorlake.functions.times import HOUR_SECONDS, MICROS, micros_between, period_start, timestamp
+from sensorlake.functions.expressions import all_of, any_of, lookup
+from sensorlake.functions.labels import label, label_matches, series_name
+from sensorlake.functions.times import HOUR_SECONDS, MICROS, as_utc, micros_between, period_start
 from sensorlake.functions.values import is_finite
-from sensorlake.operators.grid import Grid, counter_increase, counter_rate, sample_on_grid
-from sensorlake.operators.sequences import find_runs, with_previous
+from sensorlake.operators.buckets import with_least_ahead, with_previous
+from sensorlake.operators.grid import EVERY_STEP, Grid, counter_increase, counter_rate, sample_on_grid
+from sensorlake.operators.groups import last_row
 
 SERIES = ("metric", "series")
 RATE_SECONDS = 60
-IS_COUNTER = any_of(f"endswith(metric, '{suffix}')" for suffix in ("_total", "_count", "_sum"))
+COUNTER_SUFFIXES = ("_total", "_count", "_sum")
 RESOURCE_LIMITS = {"jvm_memory_bytes_used": "jvm_memory_bytes_max", "process_open_fds": "process_max_fds"}
 
 
@@ -33,12 +34,11 @@ class Selector:
     equal: Mapping[str, str] = field(default_factory=dict)
     matching: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def condition(self) -> str:
+    def condition(self) -> Column:
         return all_of(
             [
-                f"metric = {string(self.metric)}",
-                *(f"{label(name)} = {string(value)}" for name, value in self.equal.items()),
+                F.col("metric") == self.metric,
+                *(label(name) == value for name, value in self.equal.items()),
                 *(label_matches(name, pattern) for name, pattern in self.matching.items()),
             ]
         )
@@ -47,14 +47,20 @@ class Selector:
 def select(samples: DataFrame, selectors: Iterable[Selector | str]) -> DataFrame:
     """The samples that meet any selector; text selects a whole metric. The names reach the scan."""
     selectors = [Selector(choice) if isinstance(choice, str) else choice for choice in selectors]
-    named = samples.where(one_of("metric", sorted({selector.metric for selector in selectors})))
+    named = samples.where(F.col("metric").isin(sorted({selector.metric for selector in selectors})))
     if any(selector.equal or selector.matching for selector in selectors):
-        return named.where(any_of(selector.condition for selector in selectors))
+        return named.where(any_of(selector.condition() for selector in selectors))
     return named
 
 
+def counters(samples: DataFrame) -> DataFrame:
+    """The samples of metrics that only ever grow, as their names tell."""
+    return samples.where(any_of(F.col("metric").endswith(suffix) for suffix in COUNTER_SUFFIXES))
+
+
 def with_series(samples: DataFrame) -> DataFrame:
-    return samples.selectExpr("metric", f"{series_name()} AS series", "ts", "sample_value")
+    """Samples with the text ``series`` in the place of their labels."""
+    return samples.select("metric", series_name().alias("series"), "ts", "sample_value")
 
 
 def finite_samples(samples: DataFrame) -> DataFrame:
@@ -63,76 +69,81 @@ def finite_samples(samples: DataFrame) -> DataFrame:
 
 def unique_samples(finite: DataFrame) -> DataFrame:
     """One row of ``finite_samples`` per series and time."""
-    return finite.groupBy(*SERIES, "ts").agg(*exprs("max(sample_value) AS sample_value"))
+    return finite.groupBy(*SERIES, "ts").agg(F.max("sample_value").alias("sample_value"))
 
 
 def last_samples(finite: DataFrame) -> DataFrame:
     """The newest row of ``finite_samples`` per series."""
-    return finite.groupBy(*SERIES).agg(*exprs("max(struct(ts, sample_value)) AS latest")).select(*SERIES, "latest.*")
+    return last_row(finite, SERIES, ["ts", "sample_value"])
 
 
-def label_values(samples: DataFrame, labels: Iterable[tuple[str, str]]) -> DataFrame:
+def label_values(samples: DataFrame, labels: Sequence[tuple[str, str]]) -> DataFrame:
     """The distinct values of each ``(metric, label name)`` pair."""
-    labels = list(labels)
-    cells = ([string(name), f"IF(metric = {string(metric)}, {label(name)}, '')"] for metric, name in labels)
+    is_wanted = any_of((F.col("metric") == metric) & (F.col("label_name") == name) for metric, name in labels)
     return (
         select(samples, (metric for metric, _ in labels))
-        .selectExpr("metric", stack(["label_name", "label_value"], cells))
-        .where("label_value <> ''")
+        .select("metric", F.explode("labels").alias("label_name", "label_value"))
+        .where(is_wanted & (F.col("label_value") != ""))
         .distinct()
     )
 
 
 def last_values(samples: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each series' ``last_ts`` and ``shown_value`` in a closed range. A newer null or NaN hides nothing."""
-    in_range = finite_samples(samples.where(f"ts >= {timestamp(start)} AND ts <= {timestamp(end)}"))
-    return last_samples(in_range).selectExpr(*SERIES, "ts AS last_ts", "sample_value AS shown_value")
+    in_range = samples.where(F.col("ts").between(as_utc(start), as_utc(end)))
+    return last_samples(finite_samples(in_range)).withColumnsRenamed({"ts": "last_ts", "sample_value": "shown_value"})
 
 
-def step_values(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
+def step_values(samples: DataFrame, grid: Grid = EVERY_STEP) -> DataFrame:
     """Each series' latest ``sample_value`` at every step, until it goes stale."""
     return sample_on_grid(finite_samples(samples), SERIES, "ts", ["sample_value"], grid).drop("ts")
 
 
 def sum_over_series(values: DataFrame) -> DataFrame:
     """Add up ``step_values`` per metric and step."""
-    return values.groupBy("metric", "step").agg(*exprs("count(1) AS live_series", "sum(sample_value) AS total"))
+    return values.groupBy("metric", "step").agg(F.count("*").alias("live_series"), F.sum("sample_value").alias("total"))
 
 
-def increases(samples: DataFrame, ranges: Mapping[str, int], grid: Grid = Grid()) -> DataFrame:
+def increases(samples: DataFrame, ranges: Mapping[str, int], grid: Grid = EVERY_STEP) -> DataFrame:
     """The ``increase`` of counters at every step; ``ranges`` maps their metrics to trailing seconds."""
-    range_seconds = first_case((f"metric = {string(metric)}", str(seconds)) for metric, seconds in ranges.items())
-    counters = finite_samples(select(samples, ranges).where(grid.reaches("ts", max(ranges.values()))))
-    return counter_increase(unique_samples(counters), SERIES, "ts", "sample_value", range_seconds, grid)
+    wanted = finite_samples(select(samples, ranges).where(grid.reaches("ts", max(ranges.values()))))
+    return counter_increase(unique_samples(wanted), SERIES, "ts", "sample_value", lookup(ranges, "metric"), grid)
 
 
-def rates(samples: DataFrame, metrics: Iterable[str], grid: Grid = Grid(), seconds: int = RATE_SECONDS) -> DataFrame:
-    """The ``rate_per_second`` of counters over the trailing ``seconds`` at every step."""
-    counters = finite_samples(select(samples, metrics).where(grid.reaches("ts", seconds)))
-    return counter_rate(unique_samples(counters), SERIES, "ts", "sample_value", seconds, grid)
+def rates(samples: DataFrame, names: Iterable[str], grid: Grid = EVERY_STEP, seconds: int = RATE_SECONDS) -> DataFrame:
+    """The ``rate_per_second`` of the named counters over the trailing ``seconds`` at every step."""
+    wanted = finite_samples(select(samples, names).where(grid.reaches("ts", seconds)))
+    return counter_rate(unique_samples(wanted), SERIES, "ts", "sample_value", seconds, grid)
 
 
 def counter_resets(unique: DataFrame) -> DataFrame:
     """The ``unique_samples`` that are lower than the one before, however long ago that was."""
-    falls = with_previous(unique, ["series"], "ts", ["sample_value"]).where("sample_value < previous.sample_value")
-    return falls.selectExpr(
-        "series",
-        "ts",
-        "previous.ts AS previous_ts",
-        "previous.sample_value AS previous_value",
-        "sample_value AS new_value",
+    return (
+        with_previous(unique, ["series"], "ts", ["sample_value"])
+        .where(F.col("sample_value") < F.col("previous.sample_value"))
+        .select(
+            "series",
+            "ts",
+            F.col("previous.ts").alias("previous_ts"),
+            F.col("previous.sample_value").alias("previous_value"),
+            F.col("sample_value").alias("new_value"),
+        )
     )
 
 
 def outages(samples: DataFrame) -> DataFrame:
-    """Runs of failed scrapes. Only a sample of ``up`` other than 0 ends one; missing scrapes do not."""
-    scrapes = unique_samples(finite_samples(select(samples, ["up"])))
-    return find_runs(scrapes, ["series"], ["ts"], {"down": "sample_value = 0"}, keep="value").selectExpr(
-        "series",
-        "opening.ts AS down_from",
-        "length AS failed_scrapes",
-        "following.ts AS recovered_at",
-        f"{micros_between('opening.ts', 'following.ts')} / {MICROS} AS down_seconds",
+    """Runs of failed scrapes. Only a sample of ``up`` other than 0 ends one; missing scrapes do not.
+
+    The failures of one outage are those that are followed by the same good scrape.
+    """
+    scrapes, failed = unique_samples(finite_samples(select(samples, ["up"]))), F.col("sample_value") == 0
+    return (
+        with_least_ahead(scrapes, ["series"], "ts", F.when(~failed, F.col("ts")), "recovered_at")
+        .where(failed)
+        .groupBy("series", "recovered_at")
+        .agg(F.min("ts").alias("down_from"), F.count("*").alias("failed_scrapes"))
+        .select("series", "down_from", "failed_scrapes", "recovered_at")
+        .withColumn("down_seconds", micros_between("down_from", "recovered_at") / MICROS)
     )
 
 
@@ -141,16 +152,15 @@ def saturation(samples: DataFrame, limits: Mapping[str, str] = RESOURCE_LIMITS)
 
     A limit is renamed after its use, so that one aggregation removes repeats and pairs the two.
     """
-    use_metric = first_case(((f"metric = {string(limit)}", string(use)) for use, limit in limits.items()), "metric")
-    is_use = one_of("metric", limits)
+    use_metric = F.coalesce(lookup({limit: use for use, limit in limits.items()}, "metric"), "metric")
+    is_use, value = F.col("metric").isin(list(limits)), F.col("sample_value")
     return (
         select(samples, [*limits, *limits.values()])
-        .where(is_finite("sample_value"))
-        .selectExpr(f"concat({use_metric}, {label_text()}) AS series", "ts", "sample_value", f"{is_use} AS is_use")
-        .groupBy("series", "ts")
-        .agg(*exprs("max(IF(is_use, sample_value, NULL)) AS used", "max(IF(is_use, NULL, sample_value)) AS allowed"))
-        .where("used IS NOT NULL AND allowed > 0")
-        .selectExpr("series", f"{period_start('ts', HOUR_SECONDS)} AS hour_start", "used / allowed AS ratio")
-        .groupBy("series", "hour_start")
-        .agg(*exprs("count(1) AS pair_count", "avg(ratio) AS mean_ratio", "max(ratio) AS peak_ratio"))
+        .where(is_finite(value))
+        .groupBy(series_name(use_metric).alias("series"), "ts")
+        .agg(F.max(F.when(is_use, value)).alias("used"), F.max(F.when(~is_use, value)).alias("allowed"))
+        .where(F.isnotnull("used") & (F.col("allowed") > 0))
+        .withColumn("ratio", F.col("used") / F.col("allowed"))
+        .groupBy("series", period_start("ts", HOUR_SECONDS).alias("hour_start"))
+        .agg(F.count("*").alias("pair_count"), F.avg("ratio").alias("mean_ratio"), F.max("ratio").alias("peak_ratio"))
     )

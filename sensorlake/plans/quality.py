@@ -5,136 +5,135 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import all_of, any_of, double, exprs, over, stack, string
-from sensorlake.functions.times import (
-    DAY_SECONDS,
-    MICROS,
-    micros_between,
-    period_number,
-    period_start,
-    timestamp,
-    utc_date,
-)
+from sensorlake.functions.expressions import any_of
+from sensorlake.functions.times import DAY_SECONDS, MICROS, as_utc, micros_between, period_number, period_start, utc_date
 from sensorlake.functions.values import is_valid, rejection_status, valid_value
-from sensorlake.operators.medians import GROUP_LIMIT, with_group_medians
-from sensorlake.operators.sequences import find_runs
-from sensorlake.rules import FIVE_MINUTES, POLLUTANTS, STALE_SECONDS, Period, Rules
+from sensorlake.operators.groups import GROUP_LIMIT
+from sensorlake.operators.medians import with_group_medians
+from sensorlake.operators.reshaping import unpivot_groups
+from sensorlake.operators.runs import find_runs
+from sensorlake.rules import FIVE_MINUTES, MEASURE_COLUMNS, POLLUTANTS, STALE_SECONDS, Period, Rules
 
 READING_KEYS = ("reading_id", "station_id", "event_time")
 
+# The order in which a report goes through the measures.
+REPORT_ORDER = ("pm10_ug_m3", "pm2_5_ug_m3", "temperature", "humidity", "co_ppm", "no2_ppm", "o3_ppb", "bme_pressure")
+
+_ISSUE_WORDS = {"null_count": "missing", "nan_count": "NaN", "out_of_range_count": "out of range"}
+
 
 def mask_out_of_range(readings: DataFrame, rules: Rules) -> DataFrame:
     """Blank every value that is NaN or outside its range. All rows and other columns stay."""
-    return readings.withColumns({measure.column: F.expr(valid_value(measure)) for measure in rules.measures})
+    return readings.withColumns({measure.column: valid_value(measure) for measure in rules.measures})
 
 
-def rejected_values(readings: DataFrame, rules: Rules, keys: Sequence[str] = READING_KEYS) -> DataFrame:
-    """One row per bad cell: its ``measure``, ``bad_value`` and ``status``."""
-    all_valid = all_of(is_valid(measure) for measure in rules.measures)
-    cells = ([string(measure.column), measure.column, rejection_status(measure)] for measure in rules.measures)
-    return (
-        readings.where(f"{all_valid} IS NOT TRUE")
-        .selectExpr(*keys, stack(["measure", "bad_value", "status"], cells))
-        .where("status IS NOT NULL")
-    )
+def rejected_values(
+    readings: DataFrame, rules: Rules, keys: Sequence[str] = READING_KEYS, first_measure_only: bool = False
+) -> DataFrame:
+    """One row per bad cell: its ``measure``, ``bad_value`` and ``status``.
+
+    For a short report, ``first_measure_only`` lists just the first measure in ``REPORT_ORDER`` that has any.
+    """
+    statuses = {column: rejection_status(rules.measure(column)) for column in REPORT_ORDER}
+    if first_measure_only:
+        bad_cells = readings.agg(*map(F.count, statuses.values())).first()
+        first = next((column for column, count in zip(statuses, bad_cells) if count), REPORT_ORDER[0])
+        statuses = {first: statuses[first]}
+    dirty = readings.where(F.coalesce(*statuses.values()).isNotNull())
+    cells = {column: [column, status] for column, status in statuses.items()}
+    return unpivot_groups(dirty, keys, cells, "measure", ["bad_value", "status"]).where(F.isnotnull("status"))
 
 
 def validation_counts(readings: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and measure, how many values are null, NaN and out of range, in one pass.
 
-    NaN lies in no range, so ``total_invalid`` counts it twice; ``invalid_cells`` counts each cell once.
-    No readings give no rows.
+    NaN lies in no range, so ``total_invalid`` counts it twice; ``invalid_cells`` counts each cell once. No
+    readings give no rows.
     """
-    counts, cells = ["count(1) AS total_records"], []
-    for measure in rules.measures:
-        column = measure.column
-        counts += [
-            f"count_if({column} IS NULL) AS {column}_null",
-            f"count_if(isnan({column})) AS {column}_nan",
-            f"count_if(NOT {is_valid(measure)}) AS {column}_outside",
-        ]
-        cells.append([string(column), f"{column}_null", f"{column}_nan", f"{column}_outside"])
+    counts = (
+        F.struct(
+            F.count_if(F.isnull(measure.column)).alias("null_count"),
+            F.count_if(F.isnan(measure.column)).alias("nan_count"),
+            F.count_if(~is_valid(measure)).alias("out_of_range_count"),
+        ).alias(measure.column)
+        for measure in rules.measures
+    )
+    invalid_cells = F.col("null_count") + F.col("out_of_range_count")
     return (
         readings.groupBy(*keys)
-        .agg(*exprs(*counts))
-        .where("total_records > 0")
-        .selectExpr(*keys, "total_records", stack(["measure", "null_count", "nan_count", "out_of_range_count"], cells))
-        .selectExpr(
-            "*",
-            "null_count + nan_count + out_of_range_count AS total_invalid",
-            "null_count + out_of_range_count AS invalid_cells",
-        )
+        .agg(F.count("*").alias("total_records"), *counts)
+        .where(F.col("total_records") > 0)
+        .unpivot([*keys, "total_records"], list(MEASURE_COLUMNS), "measure", "counts")
+        .select(*keys, "measure", "total_records", "counts.*")
+        .withColumns({"total_invalid": invalid_cells + F.col("nan_count"), "invalid_cells": invalid_cells})
     )
 
 
 def violation_summary(counts: DataFrame) -> DataFrame:
     """The ``validation_counts`` that found something, with ``issues`` such as ``3 missing, 1 NaN``."""
-    wording = {"null_count": "missing", "nan_count": "NaN", "out_of_range_count": "out of range"}
-    parts = ", ".join(f"IF({count} > 0, concat({count}, ' {words}'), NULL)" for count, words in wording.items())
-    return counts.where("total_invalid > 0").selectExpr("*", f"concat_ws(', ', {parts}) AS issues")
+    issues = (F.when(F.col(count) > 0, F.concat(count, F.lit(f" {words}"))) for count, words in _ISSUE_WORDS.items())
+    return counts.where(F.col("total_invalid") > 0).withColumn("issues", F.concat_ws(", ", *issues))
 
 
 def daily_completeness(readings: DataFrame, rules: Rules, period: Period = FIVE_MINUTES) -> DataFrame:
     """Per station, date and pollutant, how many windows were complete, with and without repeated times."""
     names = [pollutant.name for pollutant in POLLUTANTS]
     moments = (
-        readings.where("event_time IS NOT NULL")
+        readings.where(F.isnotnull("event_time"))
         .groupBy("station_id", "event_time")
-        .agg(*exprs(*(f"count_if({is_valid(rules.measure(p.measure))}) AS {p.name}" for p in POLLUTANTS)))
+        .agg(*(F.count_if(is_valid(rules.measure(p.measure))).alias(p.name) for p in POLLUTANTS))
     )
-    windows = moments.groupBy("station_id", *exprs(f"{period_start('event_time', period.seconds)} AS start")).agg(
-        *exprs(*(f"sum({name}) AS {name}_values" for name in names)),
-        *exprs(*(f"count_if({name} > 0) AS {name}_times" for name in names)),
+    windows = moments.groupBy("station_id", period_start("event_time", period.seconds).alias("window_start")).agg(
+        *(F.sum(name).alias(f"{name}_values") for name in names),
+        *(F.count_if(F.col(name) > 0).alias(f"{name}_times") for name in names),
     )
-    cells = stack(["pollutant", "n", "times"], ([string(name), f"{name}_values", f"{name}_times"] for name in names))
+    day = ["station_id", utc_date("window_start").alias("event_date")]
+    cells = {name: [f"{name}_values", f"{name}_times"] for name in names}
     return (
-        windows.selectExpr("station_id", f"{utc_date('start')} AS event_date", cells)
+        unpivot_groups(windows, day, cells, "pollutant", ["valid_values", "valid_times"])
         .groupBy("station_id", "event_date", "pollutant")
         .agg(
-            *exprs(
-                "count(1) AS seen_windows",
-                f"count_if(n >= {period.min_count}) AS complete_windows",
-                f"count_if(times >= {period.min_count}) AS complete_without_repeats",
-                f"count_if(n >= {period.min_count}) / {DAY_SECONDS // period.seconds} AS day_coverage",
-            )
+            F.count("*").alias("seen_windows"),
+            F.count_if(F.col("valid_values") >= period.min_count).alias("complete_windows"),
+            F.count_if(F.col("valid_times") >= period.min_count).alias("complete_without_repeats"),
         )
+        .withColumn("day_coverage", F.col("complete_windows") / (DAY_SECONDS // period.seconds))
     )
 
 
 def reporting_gaps(readings: DataFrame, as_of: datetime, longer_than: int = STALE_SECONDS) -> DataFrame:
     """Silences of more than ``longer_than`` seconds; one that lasts until ``as_of`` has no ``gap_end``.
 
-    No such silence fits inside a period of that length, so only each period's first and last time are
-    shuffled, and what a station sorts is bounded by the calendar rather than by its readings.
+    No such silence fits inside a period of that length, so only each period's first and last time are shuffled,
+    and what a station sorts is bounded by the calendar rather than by its readings.
     """
-    now = timestamp(as_of)
-    length = micros_between("gap_start", f"coalesce(gap_end, {now})")
+    now = F.lit(as_utc(as_of))
+    next_time = F.lead("first_time").over(Window.partitionBy("station_id").orderBy("first_time"))
+    length = micros_between("gap_start", F.coalesce("gap_end", now))
     return (
-        readings.where(f"event_time <= {now}")
-        .groupBy("station_id", *exprs(f"{period_number('event_time', longer_than)} AS period"))
-        .agg(*exprs("min(event_time) AS first_time", "max(event_time) AS gap_start"))
-        .selectExpr("station_id", "gap_start", f"lead(first_time) {over(['station_id'], ['period'])} AS gap_end")
-        .where(f"{length} > {longer_than * MICROS}L")
-        .selectExpr("*", f"{length} div {MICROS} AS gap_seconds")
+        readings.where(F.col("event_time") <= now)
+        .groupBy("station_id", period_number("event_time", longer_than))
+        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("gap_start"))
+        .select("station_id", "gap_start", next_time.alias("gap_end"))
+        .where(length > longer_than * MICROS)
+        .withColumn("gap_seconds", F.floor((length - length % MICROS) / MICROS))
     )
 
 
 def stuck_runs(readings: DataFrame, rules: Rules, min_length: int = FIVE_MINUTES.expected) -> DataFrame:
     """Runs in which a measure repeats one valid value. Invalid values and silences break no run."""
-    channels = {measure.column: valid_value(measure) for measure in rules.measures}
-    timed = readings.where("event_time IS NOT NULL")
-    runs = find_runs(timed, ["station_id"], ["event_time", "reading_id"], channels, f"length >= {min_length}")
-    return runs.selectExpr(
-        "channel AS measure",
-        "opening.reading_id AS first_reading_id",
+    masked = mask_out_of_range(readings.where(F.isnotnull("event_time")), rules)
+    return find_runs(masked, ["station_id"], ["event_time", "reading_id"], MEASURE_COLUMNS, min_length).select(
+        F.col("column_name").alias("measure"),
+        F.col("opening.reading_id").alias("first_reading_id"),
         "station_id",
-        "opening.event_time AS run_start",
-        "closing.event_time AS run_end",
-        "length AS reading_count",
-        "value AS stuck_value",
+        F.col("opening.event_time").alias("run_start"),
+        F.col("closing.event_time").alias("run_end"),
+        F.col("length").alias("reading_count"),
+        F.col("value").alias("stuck_value"),
     )
 
 
@@ -146,26 +145,23 @@ def spikes(
     The MAD is the median absolute deviation. Incomplete windows, and those in which it is zero, are skipped.
     """
     columns = [pollutant.measure for pollutant in POLLUTANTS]
-    masked = mask_out_of_range(readings.where("event_time IS NOT NULL"), rules).selectExpr(
-        *READING_KEYS, *columns, f"{period_number('event_time', period.seconds)} AS period"
-    )
-    distances = {column: f"abs({column} - {column}_median)" for column in columns}
+    distances = {column: F.abs(F.col(column) - F.col(f"{column}_median")) for column in columns}
+    masked = mask_out_of_range(readings.where(F.isnotnull("event_time")), rules)
     judged = with_group_medians(
-        masked,
+        masked.select(*READING_KEYS, *columns, period_number("event_time", period.seconds).alias("period")),
         ["station_id", "period"],
         {f"{column}_median": column for column in columns},
         {f"{column}_mad": distance for column, distance in distances.items()},
         limit=limit,
     )
-    is_spike = {
-        column: f"{column}_median_count >= {period.min_count} AND {column}_mad > 0"
-        f" AND {distance} > {double(deviations)} * {column}_mad"
-        for column, distance in distances.items()
-    }
-    cells = ([string(column), column, f"{column}_median", f"{column}_mad", is_spike[column]] for column in columns)
+    is_spike = {}
+    for column, distance in distances.items():
+        mad, count = F.col(f"{column}_mad"), F.col(f"{column}_median_count")
+        is_spike[column] = (count >= period.min_count) & (mad > 0) & (distance > deviations * mad)
+    cells = {column: [column, f"{column}_median", f"{column}_mad", is_spike[column]] for column in columns}
+    found = ["spike_value", "window_median", "window_mad"]
     return (
-        judged.where(any_of(is_spike.values()))
-        .selectExpr(*READING_KEYS, stack(["measure", "spike_value", "window_median", "window_mad", "is_spike"], cells))
+        unpivot_groups(judged.where(any_of(is_spike.values())), READING_KEYS, cells, "measure", [*found, "is_spike"])
         .where("is_spike")
-        .select("reading_id", "measure", "station_id", "event_time", "spike_value", "window_median", "window_mad")
+        .select("reading_id", "measure", "station_id", "event_time", *found)
     )

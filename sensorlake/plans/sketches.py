@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.labels import PRESENT_LABELS
-from sensorlake.functions.sql import exprs, stack, string
+from sensorlake.functions.labels import series_name
 from sensorlake.functions.times import utc_date
-from sensorlake.functions.values import is_finite, is_valid, valid_value
-from sensorlake.rules import POLLUTANTS, Rules
+from sensorlake.functions.values import is_finite, is_valid
+from sensorlake.operators.reshaping import unpivot_groups
+from sensorlake.plans.quality import mask_out_of_range
+from sensorlake.rules import MEASURE_COLUMNS, POLLUTANTS, Rules
 from sensorlake.sources.store import StoredTable
 
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 # 2**14 registers give a standard error of 0.8 percent in at most 16 KB.
 HLL_BITS = 14
 # Ranks are off by at most one in this many values.
@@ -21,75 +24,64 @@ TRACKED_VALUES = 4096
 
 def measure_percentiles(readings: DataFrame, rules: Rules) -> DataFrame:
     """The median and the 90th and 98th percentile of every station's valid values."""
-    sketches, cells = [], []
-    for measure in rules.measures:
-        column, value = measure.column, valid_value(measure)
-        sketches += [
-            f"count({value}) AS {column}_n",
-            f"percentile_approx({value}, array(0.5, 0.9, 0.98), {QUANTILE_ACCURACY}) AS {column}_at",
-        ]
-        cells.append([string(column), f"{column}_n", *(f"{column}_at[{place}]" for place in range(3))])
-    return (
-        readings.groupBy("station_id")
-        .agg(*exprs(*sketches))
-        .selectExpr("station_id", stack(["measure", "value_count", "p50", "p90", "p98"], cells))
-        .where("value_count > 0")
-    )
+    sketches, cells = [], {}
+    for column in MEASURE_COLUMNS:
+        estimates = F.percentile_approx(column, list(PERCENTILES.values()), QUANTILE_ACCURACY)
+        sketches += [F.count(column).alias(f"{column}_n"), estimates.alias(column)]
+        cells[column] = [f"{column}_n", *(F.get(column, place) for place in range(len(PERCENTILES)))]
+    stations = mask_out_of_range(readings, rules).groupBy("station_id").agg(*sketches)
+    measures = unpivot_groups(stations, ["station_id"], cells, "measure", ["value_count", *PERCENTILES])
+    return measures.where(F.col("value_count") > 0)
 
 
 def summarise_active_stations(summaries: StoredTable, readings: DataFrame, rules: Rules) -> None:
     """Add the stations that delivered each pollutant on each date to a stored table of sketches.
 
-    Sketches are merged with the stored ones. Readings may so be summarised twice, and a date keeps its
-    stations after its readings have expired.
+    Sketches are merged with the stored ones. So readings may be summarised twice, and a date keeps its stations
+    after its readings have expired.
     """
     active = (
-        f"hll_sketch_agg(IF({is_valid(rules.measure(p.measure))}, station_id, NULL), {HLL_BITS}) AS {p.name}"
+        F.hll_sketch_agg(F.when(is_valid(rules.measure(p.measure)), F.col("station_id")), HLL_BITS).alias(p.name)
         for p in POLLUTANTS
     )
     days = (
-        readings.where("event_time IS NOT NULL")
-        .groupBy(*exprs(f"{utc_date('event_time')} AS event_date"))
-        .agg(*exprs(*active))
-        .selectExpr("event_date", stack(["pollutant", "stations"], ([string(p.name), p.name] for p in POLLUTANTS)))
-        .where("hll_sketch_estimate(stations) > 0")
+        readings.where(F.isnotnull("event_time"))
+        .groupBy(utc_date("event_time").alias("event_date"))
+        .agg(*active)
+        .unpivot("event_date", None, "pollutant", "stations")
+        .where(F.hll_sketch_estimate("stations") > 0)
     )
     base = summaries.version()
     if base.schema:
         both = days.unionByName(summaries.read(base))
-        days = both.groupBy("event_date", "pollutant").agg(*exprs("hll_union_agg(stations) AS stations"))
+        days = both.groupBy("event_date", "pollutant").agg(F.hll_union_agg("stations").alias("stations"))
     summaries.replace(days, based_on=base)
 
 
 def active_stations(summaries: DataFrame, trailing_days: int = 7) -> DataFrame:
     """The distinct stations per pollutant on each date and in its trailing week, from the sketches alone."""
     return (
-        summaries.selectExpr("*", f"explode(sequence(0, {trailing_days - 1})) AS age")
-        .groupBy("pollutant", *exprs("date_add(event_date, age) AS event_date"))
+        summaries.withColumn("age", F.explode(F.lit(list(range(trailing_days)))))
+        .groupBy("pollutant", F.date_add("event_date", "age").alias("event_date"))
         .agg(
-            *exprs(
-                "max(IF(age = 0, hll_sketch_estimate(stations), NULL)) AS day_stations",
-                "hll_sketch_estimate(hll_union_agg(stations)) AS week_stations",
-            )
+            F.max(F.when(F.col("age") == 0, F.hll_sketch_estimate("stations"))).alias("day_stations"),
+            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("week_stations"),
         )
-        .where("day_stations IS NOT NULL")
+        .where(F.isnotnull("day_stations"))
     )
 
 
 def series_cardinality(samples: DataFrame) -> DataFrame:
     """Per metric and label, how many series carry it and how many values it takes."""
     return (
-        samples.selectExpr("metric", f"{PRESENT_LABELS} AS entries")
-        .selectExpr("metric", "entries", "xxhash64(entries) AS series")
-        .selectExpr("metric", "series", "inline_outer(entries) AS (label_name, label_value)")
-        .where("label_name IS NOT NULL")
+        samples.withColumn("series", F.xxhash64(series_name()))
+        .select("metric", "series", F.explode("labels").alias("label_name", "label_value"))
+        .where(F.col("label_value") != "")
         .groupBy("metric", "label_name")
         .agg(
-            *exprs(
-                "count(1) AS sample_count",
-                f"hll_sketch_estimate(hll_sketch_agg(series, {HLL_BITS})) AS series_estimate",
-                f"hll_sketch_estimate(hll_sketch_agg(label_value, {HLL_BITS})) AS value_estimate",
-            )
+            F.count("*").alias("sample_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("series", HLL_BITS)).alias("series_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("label_value", HLL_BITS)).alias("value_estimate"),
         )
     )
 
@@ -97,13 +89,15 @@ def series_cardinality(samples: DataFrame) -> DataFrame:
 def frequent_bad_values(readings: DataFrame, rules: Rules, min_share: float = 0.015) -> DataFrame:
     """The finite out-of-range values that make up about ``min_share`` or more of a measure's: its error codes."""
     # Adding zero turns -0.0 into 0.0, which a sketch would count apart.
-    cells = ([string(m.column), f"IF({is_valid(m)}, NULL, {m.column} + 0D)"] for m in rules.measures)
+    bad = (F.when(~is_valid(m), F.col(m.column) + 0.0).alias(m.column) for m in rules.measures)
+    leaders = F.call_function("approx_top_k", "value", F.lit(int(2 / min_share)), F.lit(TRACKED_VALUES))
     return (
-        readings.selectExpr(stack(["measure", "value"], cells))
+        readings.select(*bad)
+        .unpivot([], None, "measure", "value")
         .where(is_finite("value"))
         .groupBy("measure")
-        .agg(*exprs("count(1) AS total", f"approx_top_k(value, {int(2 / min_share)}, {TRACKED_VALUES}) AS leaders"))
-        .selectExpr("measure", "total", "inline(leaders) AS (bad_value, count_estimate)")
-        .where(f"count_estimate >= {min_share} * total")
+        .agg(F.count("*").alias("total"), leaders.alias("leaders"))
+        .select("measure", "total", F.inline("leaders").alias("bad_value", "count_estimate"))
+        .where(F.col("count_estimate") >= min_share * F.col("total"))
         .drop("total")
     )

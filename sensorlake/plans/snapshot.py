@@ -2,73 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import exprs, stack, string
-from sensorlake.functions.times import timestamp
-from sensorlake.operators.grid import Grid, sample_on_grid
+from sensorlake.functions.times import as_utc
+from sensorlake.operators.grid import EVERY_STEP, Grid, sample_on_grid
+from sensorlake.operators.groups import last_row
+from sensorlake.operators.reshaping import unpivot_groups
 from sensorlake.plans.archive import readings_between
-from sensorlake.plans.indices import MEAN_COLUMNS, with_indices
+from sensorlake.plans.indices import POLLUTANT_COLUMNS, STATION, with_indices
 from sensorlake.rules import INDEX_COLUMNS, MEASURE_COLUMNS, ONE_HOUR, POLLUTANTS, STALE_SECONDS, Rules
 from sensorlake.sources.store import StoredTable
 
-INDEX_METRICS = {pollutant.index: pollutant.metric for pollutant in POLLUTANTS} | {"aqi_max": "aqi_max"}
 
+class Gauge(NamedTuple):
+    """A published column, with the metric names of its value and of its availability flag."""
 
-def to_metric_rows(rows: DataFrame, keys: Sequence[str], metrics: Mapping[str, str]) -> DataFrame:
-    """One row per input row and metric, for ``metrics`` that map columns to names.
+    column: str
+    metric: str
+    flag_metric: str
+
+
+INDEX_GAUGES = (
+    *(Gauge(p.index, p.metric, f"{p.index.upper()}_available") for p in POLLUTANTS),
+    Gauge("aqi_max", "aqi_max", "AQI_Max_available"),
+)
+
+
+def raw_gauges(rules: Rules) -> list[Gauge]:
+    return [Gauge(measure.column, measure.metric, f"{measure.wire_name}_available") for measure in rules.measures]
+
+
+def to_metric_rows(rows: DataFrame, keys: Sequence[str], gauges: Sequence[Gauge]) -> DataFrame:
+    """One row per input row and gauge, with ``metric``, ``metric_value``, ``flag_metric`` and ``available``.
 
     A gauge cannot be null, so a null becomes 0 with ``available`` 0. NaN stays NaN and is available.
     """
-    cells = (
-        [string(metric), f"coalesce(try_cast({column} AS DOUBLE), 0D)", f"CAST({column} IS NOT NULL AS INT)"]
-        for column, metric in metrics.items()
-    )
-    return rows.selectExpr(*keys, stack(["metric", "metric_value", "available"], cells))
+    cells = {}
+    for column, metric, flag_metric in gauges:
+        filled = F.coalesce(F.col(column).try_cast("double"), F.lit(0.0))
+        cells[metric] = [filled, F.lit(flag_metric), F.isnotnull(column).cast("int")]
+    return unpivot_groups(rows, keys, cells, "metric", ["metric_value", "flag_metric", "available"])
 
 
 def reading_metrics(readings: DataFrame, rules: Rules) -> DataFrame:
-    """Eight metric rows for each reading with a time, each with the name of its availability flag."""
-    flags = ", ".join(f"{string(m.metric)}, {string(m.wire_name + '_available')}" for m in rules.measures)
-    timed = readings.where("event_time IS NOT NULL")
-    return to_metric_rows(timed, ["reading_id", "station_id", "event_time"], _raw_metrics(rules)).selectExpr(
-        "reading_id",
-        "metric",
-        "station_id",
-        "event_time",
-        "metric_value",
-        f"map({flags})[metric] AS flag_metric",
-        "available",
-    )
-
-
-def latest_per_station(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each station's last row in ``order``, whole: older rows never fill in. It combines before the shuffle."""
-    latest = rows.groupBy("station_id").agg(*exprs(f"max(struct({', '.join([*order, *columns])})) AS latest"))
-    return latest.select("station_id", "latest.*")
+    """Eight metric rows for each reading that has a time."""
+    timed = readings.where(F.isnotnull("event_time"))
+    rows = to_metric_rows(timed, ["reading_id", "station_id", "event_time"], raw_gauges(rules))
+    return rows.select("reading_id", "metric", "station_id", "event_time", "metric_value", "flag_metric", "available")
 
 
 def metric_snapshot(
     readings: DataFrame, windows: DataFrame, rules: Rules, as_of: datetime, stale_seconds: int = STALE_SECONDS
 ) -> DataFrame:
-    """Fourteen metrics for each station that has readings.
+    """Fourteen metric rows for each station that has readings.
 
-    Raw values come, unchecked, from its newest reading that is not stale. Indices come from its last
-    window that the live service would have closed by ``as_of``, however old that is.
+    Raw values come, unchecked, from its newest reading that is not stale. Indices come from its last window that
+    the live service would have closed by ``as_of``, however old that is.
     """
-    fresh_from = as_of - timedelta(seconds=stale_seconds)
-    newest = latest_per_station(readings_between(readings, fresh_from), ["event_time", "reading_id"], MEASURE_COLUMNS)
-    closed = windows.where(f"window_end <= {timestamp(fresh_from)}")
-    current = (
-        readings.select("station_id")
-        .distinct()
-        .join(newest, "station_id", "left")
-        .join(latest_per_station(closed, ["window_start"], INDEX_COLUMNS), "station_id", "left")
-    )
-    return to_metric_rows(current, ["station_id"], _raw_metrics(rules) | INDEX_METRICS)
+    fresh_from = as_utc(as_of) - timedelta(seconds=stale_seconds)
+    newest = last_row(readings_between(readings, fresh_from), STATION, ["event_time", "reading_id"], MEASURE_COLUMNS)
+    scored = last_row(windows.where(F.col("window_end") <= fresh_from), STATION, ["window_start"], INDEX_COLUMNS)
+    stations = readings.select("station_id").distinct()
+    current = stations.join(newest, "station_id", "left").join(scored, "station_id", "left")
+    return to_metric_rows(current, STATION, [*raw_gauges(rules), *INDEX_GAUGES])
 
 
 def export_snapshot(table: StoredTable, readings: DataFrame, windows: DataFrame, rules: Rules, as_of: datetime) -> None:
@@ -76,19 +77,26 @@ def export_snapshot(table: StoredTable, readings: DataFrame, windows: DataFrame,
     table.replace(metric_snapshot(readings, windows, rules, as_of))
 
 
+def as_samples(snapshot: DataFrame, as_of: datetime) -> DataFrame:
+    """A snapshot as the samples that one scrape would record, labelled by station, which dashboards can read.
+
+    Each value and each flag is a series of its own.
+    """
+    labels = F.create_map(F.lit("station_id"), F.col("station_id").cast("string"))
+    series = {"value": ["metric", "metric_value"], "flag": ["flag_metric", F.col("available").cast("double")]}
+    samples = unpivot_groups(snapshot, [labels.alias("labels")], series, "kind", ["metric", "sample_value"])
+    return samples.select("metric", "labels", F.lit(as_utc(as_of)).alias("ts"), "sample_value")
+
+
 def latest_hour_metrics(stations: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
     """The six indices of each registered station's last stored hour. Only that hour is scored."""
-    latest = with_indices(latest_per_station(history, ["window_start"], MEAN_COLUMNS), rules, ONE_HOUR.min_count)
+    latest = with_indices(last_row(history, STATION, ["window_start"], POLLUTANT_COLUMNS), rules, ONE_HOUR.min_count)
     registered = stations.select("station_id").join(latest, "station_id", "left")
-    metrics = to_metric_rows(registered, ["station_id", "window_start"], INDEX_METRICS)
-    return metrics.select("station_id", "metric", "window_start", "metric_value", "available")
+    rows = to_metric_rows(registered, ["station_id", "window_start"], INDEX_GAUGES)
+    return rows.select("station_id", "metric", "window_start", "metric_value", "available")
 
 
-def resample_readings(readings: DataFrame, grid: Grid = Grid()) -> DataFrame:
+def resample_readings(readings: DataFrame, grid: Grid = EVERY_STEP) -> DataFrame:
     """The reading that a scraper would have seen at each step: the newest that is not stale."""
-    sampled = sample_on_grid(readings, ["station_id"], "event_time", ["reading_id", *MEASURE_COLUMNS], grid)
+    sampled = sample_on_grid(readings, STATION, "event_time", ["reading_id", *MEASURE_COLUMNS], grid)
     return sampled.select("station_id", "step", "reading_id", "event_time", *MEASURE_COLUMNS)
-
-
-def _raw_metrics(rules: Rules) -> dict[str, str]:
-    return {measure.column: measure.metric for measure in rules.measures}

@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import EARTH_RADIUS_KM, distance_km
-from sensorlake.functions.sql import double, exprs, over
 from sensorlake.functions.times import HOUR_SECONDS, utc_date
 from sensorlake.operators.components import connected_components
 from sensorlake.operators.neighbours import NEIGHBOUR_KM, nearby_sites, station_sites
-from sensorlake.operators.profiling import union_by_name
-from sensorlake.plans.history import HOUR_NUMBER, HOURS_FOR_A_DAY, distinct_hours, is_usable, usable_pm2_5, with_episode
+from sensorlake.operators.reshaping import union_by_name
+from sensorlake.plans.history import (
+    HOURS_FOR_A_DAY,
+    distinct_hours,
+    hour_number,
+    usable_mean,
+    usable_pm2_5,
+    with_episode,
+)
 from sensorlake.rules import PM2_5, UNHEALTHY_PM2_5
-from sensorlake.sources.workspace import materialize
+from sensorlake.sources.workspace import materialize, materialize_with
 
 POINTS_PER_DEGREE = 100
+# A station that is nearer than this to a grid point weighs no more for it.
 NEAREST_KM = 0.05
 
 _SITE_HOUR = ["site", "window_start"]
@@ -25,39 +33,29 @@ _SITE_HOUR = ["site", "window_start"]
 def neighbour_deviation(history: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """How far each station hour lies from the median of at least two neighbours.
 
-    The values around a site, its own included, are ranked once per hour. Leaving out any one of them
-    shifts the middle by at most one rank, so each station's median follows from the ranks there.
+    The values around a site, its own included, are ranked once per hour. Leaving out any one of them shifts the
+    middle by at most one rank, so each station's median follows from the ranks there.
     """
     sites = station_sites(stations)
-    pools = (
-        usable_pm2_5(history)
-        .join(sites.withColumnRenamed("site", "near_site"), "station_id")
-        .join(nearby_sites(sites, radius_km), "near_site")
-        .selectExpr(
-            "*",
-            f"row_number() {over(_SITE_HOUR, ['pm2_5_mean'])} - 1 AS position",
-            f"count(1) {over(_SITE_HOUR)} - 1 AS neighbour_count",
-        )
-    )
-
-    def ranked(position: str) -> str:
-        return f"max(IF(position = {position}, pm2_5_mean, NULL)) {over(_SITE_HOUR)}"
+    pool, level, rank = Window.partitionBy(*_SITE_HOUR), F.col("pm2_5_mean"), F.col("rank")
+    neighbour_count = F.col("neighbour_count")
 
-    def among_others(position: str) -> str:
-        return f"IF(position > {position}, {ranked(position)}, {ranked(f'{position} + 1')})"
+    def of_others(wanted: Column) -> Column:
+        """The value of this rank once the row's own is left out."""
+        same, following = (F.max(F.when(rank == wanted + shift, level)).over(pool) for shift in (0, 1))
+        return F.when(rank > wanted, same).otherwise(following)
 
-    median = f"({among_others('(neighbour_count - 1) div 2')} + {among_others('neighbour_count div 2')}) / 2"
+    median = (of_others(F.floor((neighbour_count - 1) / 2)) + of_others(F.floor(neighbour_count / 2))) / 2
     return (
-        pools.selectExpr("*", f"{median} AS neighbour_median")
-        .where("site = near_site AND neighbour_count >= 2")
-        .selectExpr(
-            "station_id",
-            "window_start",
-            "pm2_5_mean",
-            "neighbour_count",
-            "neighbour_median",
-            "pm2_5_mean - neighbour_median AS deviation",
-        )
+        usable_pm2_5(history)
+        .join(sites.withColumnRenamed("site", "near_site"), "station_id")
+        .join(nearby_sites(sites, radius_km), "near_site")
+        .withColumn("rank", F.row_number().over(pool.orderBy(level)) - 1)
+        .withColumn("neighbour_count", F.count("*").over(pool) - 1)
+        .withColumn("neighbour_median", median)
+        .where((F.col("site") == F.col("near_site")) & (neighbour_count >= 2))
+        .select("station_id", "window_start", level, neighbour_count, "neighbour_median")
+        .withColumn("deviation", level - F.col("neighbour_median"))
     )
 
 
@@ -65,41 +63,16 @@ def map_grid(history: DataFrame, stations: DataFrame, radius_km: float = NEIGHBO
     """Daily PM2.5 at every grid point near a station, weighted by inverse squared distance."""
     days = (
         usable_pm2_5(history)
-        .groupBy("station_id", *exprs(f"{utc_date('window_start')} AS map_date"))
-        .agg(*exprs("avg(pm2_5_mean) AS level", "count(1) AS hours"))
-        .where(f"hours >= {HOURS_FOR_A_DAY}")
+        .groupBy("station_id", utc_date("window_start").alias("map_date"))
+        .agg(F.avg("pm2_5_mean").alias("level"), F.count("*").alias("hours"))
+        .where(F.col("hours") >= HOURS_FOR_A_DAY)
     )
+    weight = 1 / F.greatest("km", F.lit(NEAREST_KM)) ** 2
+    estimate = F.sum(F.col("level") * weight) / F.sum(weight)
     return (
-        days.join(_grid_weights(station_sites(stations), radius_km), "station_id")
+        days.join(_grid_points(station_sites(stations), radius_km), "station_id")
         .groupBy("map_date", "lat_index", "lon_index")
-        .agg(*exprs("count(1) AS station_count", "sum(level * weight) / sum(weight) AS pm2_5_estimate"))
-    )
-
-
-def _grid_weights(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Each station's grid points, found in the box of latitudes and longitudes around its circle."""
-    angle = radius_km / EARTH_RADIUS_KM
-    half_turn, pole = 180 * POINTS_PER_DEGREE, 90 * POINTS_PER_DEGREE
-    lat_reach = double(math.degrees(angle))
-    widest = f"degrees(asin(least({double(math.sin(angle))} / cos(radians(site.lat)), 1D)))"
-    # A circle that contains a pole reaches every longitude.
-    lon_reach = f"IF(abs(site.lat) + {lat_reach} >= 90, 180D, {widest})"
-
-    def edge(rounding: str, degrees: str) -> str:
-        return f"CAST({rounding}(({degrees}) * {POINTS_PER_DEGREE}) AS INT)"
-
-    south = f"greatest({edge('floor', f'site.lat - {lat_reach}')}, {-pole})"
-    north = f"least({edge('ceil', f'site.lat + {lat_reach}')}, {pole})"
-    west = edge("floor", f"site.lon - {lon_reach}")
-    east = f"least({edge('ceil', f'site.lon + {lon_reach}')}, {west} + {2 * half_turn - 1})"
-    point = (f"lat_index / {POINTS_PER_DEGREE}", f"lon_index / {POINTS_PER_DEGREE}")
-    return (
-        sites.selectExpr("*", f"explode(sequence({south}, {north})) AS lat_index")
-        .selectExpr("*", f"explode(sequence({west}, {east})) AS unwrapped")
-        .selectExpr("*", f"pmod(unwrapped + {half_turn}, {2 * half_turn}) - {half_turn} AS lon_index")
-        .selectExpr("station_id", "lat_index", "lon_index", f"{distance_km('site.lat', 'site.lon', *point)} AS km")
-        .where(f"km <= {double(radius_km)}")
-        .selectExpr("* EXCEPT (km)", f"1 / pow(greatest(km, {double(NEAREST_KM)}), 2) AS weight")
+        .agg(F.count("*").alias("station_count"), estimate.alias("pm2_5_estimate"))
     )
 
 
@@ -108,38 +81,33 @@ def pollution_events(
 ) -> DataFrame:
     """Polluted station hours grouped into events, linked through time and between neighbours.
 
-    A station's consecutive hours are one node from the start. Per site and hour, one node speaks for all
-    that are there, so stations that share a site are not linked pair by pair.
+    A station's consecutive hours are one node from the start. Per site and hour, one node speaks for all that are
+    there, so stations that share a site are not linked pair by pair.
     """
     sites = station_sites(stations)
     hours = materialize(
-        with_episode(usable_pm2_5(history).where(f"pm2_5_mean >= {double(polluted_from)}"))
+        with_episode(usable_pm2_5(history.where(F.col("pm2_5_mean") >= polluted_from)))
         .join(sites, "station_id", "left")
-        .selectExpr("station_id", "window_start", "pm2_5_mean", "site", "struct(station_id, episode) AS node")
+        .select("station_id", "window_start", "pm2_5_mean", "site", F.struct("station_id", "episode").alias("node"))
     )
-    placed = hours.where("site IS NOT NULL")
+    placed = hours.where(F.isnotnull("site"))
     links = (
         placed.groupBy(*_SITE_HOUR)
-        .agg(*exprs("min(node) AS a"))
-        .join(nearby_sites(sites, radius_km).where("site <= near_site"), "site")
-        .selectExpr("near_site AS site", "window_start", "a")
-        .join(placed.selectExpr(*_SITE_HOUR, "node AS b"), _SITE_HOUR)
+        .agg(F.min("node").alias("a"))
+        .join(nearby_sites(sites, radius_km).where(F.col("site") <= F.col("near_site")), "site")
+        .select(F.col("near_site").alias("site"), "window_start", "a")
+        .join(placed.select(*_SITE_HOUR, F.col("node").alias("b")), _SITE_HOUR)
     )
-    per_station = ("min(window_start) AS since", "max(window_start) AS until", "max(pm2_5_mean) AS peak")
     return (
         hours.join(connected_components(links), "node", "left")
-        .groupBy(*exprs("coalesce(component, node) AS event"), "station_id")
-        .agg(*exprs(*per_station, "count(1) AS hours"))
-        .groupBy("event")
+        .groupBy(F.coalesce("component", "node").alias("event"))
         .agg(
-            *exprs(
-                "min(since) AS first_hour",
-                "min(struct(since, station_id)).station_id AS first_station_id",
-                "max(until) AS last_hour",
-                "count(1) AS station_count",
-                "sum(hours) AS station_hours",
-                "max(peak) AS peak_pm2_5",
-            )
+            F.min("window_start").alias("first_hour"),
+            F.min(F.struct("window_start", "station_id"))["station_id"].alias("first_station_id"),
+            F.max("window_start").alias("last_hour"),
+            F.count_distinct("station_id").alias("station_count"),
+            F.count("*").alias("station_hours"),
+            F.max("pm2_5_mean").alias("peak_pm2_5"),
         )
         .drop("event")
     )
@@ -148,46 +116,68 @@ def pollution_events(
 def fill_from_neighbours(history: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Estimate every absent or unusable hour of a station from its neighbours, working inwards.
 
-    In each pass a hole takes the mean of what its neighbours hold for that hour. A hole that is still
-    open had no such neighbour before, so only the values of the previous pass need to be offered, and
-    the work shrinks with the holes.
+    In each pass a hole takes the mean of what its neighbours hold for that hour. A hole that is still open had no
+    such neighbour before, so only the values of the previous pass need to be offered, and the work shrinks with
+    the holes.
     """
     sites = station_sites(stations)
     near = materialize(nearby_sites(sites, radius_km))
-    hours = materialize(
-        distinct_hours(history)
-        .selectExpr("station_id", "window_start", f"IF({is_usable(PM2_5)}, pm2_5_mean, NULL) AS level")
-        .join(sites, "station_id")
-    )
-    holes = materialize(_holes(hours))
-    offered = hours.where("level IS NOT NULL").selectExpr(*_SITE_HOUR, "level", "1L AS stations")
-    waiting = holes.groupBy(*_SITE_HOUR).agg(*exprs("count(1) AS stations"))
-    passes = []
-    while not passes or not offered.isEmpty():
-        sources = offered.selectExpr("site AS near_site", "window_start", "level", "stations AS weight")
-        outcome = materialize(
+    levels = history.select("station_id", "window_start", usable_mean(PM2_5).alias("level"))
+    hours = materialize(_with_absent_hours(distinct_hours(levels)).join(sites, "station_id"))
+    has_level = F.isnotnull("level")
+    holes = hours.where(~has_level).drop("level")
+
+    offered = hours.where(has_level).withColumn("stations", F.lit(1))
+    waiting = holes.groupBy(*_SITE_HOUR).agg(F.count("*").alias("stations"))
+    passes, unfinished = [], True
+    while unfinished:
+        sources = offered.select(F.col("site").alias("near_site"), "window_start", "level", F.col("stations").alias("n"))
+        estimates = (
             waiting.join(near, "site")
             .join(sources, ["near_site", "window_start"], "left")
             .groupBy(*_SITE_HOUR, "stations")
-            .agg(*exprs("sum(level * weight) / sum(weight) AS level"))
+            .agg((F.sum(F.col("level") * F.col("n")) / F.sum("n")).alias("level"))
         )
-        offered, waiting = outcome.where("level IS NOT NULL"), outcome.where("level IS NULL").drop("level")
-        passes.append(offered.selectExpr(*_SITE_HOUR, f"{len(passes) + 1} AS fill_round", "level AS pm2_5_estimate"))
+        outcome, unfinished = materialize_with(estimates, F.bool_or(has_level) & F.bool_or(~has_level))
+        offered, waiting = outcome.where(has_level), outcome.where(~has_level).drop("level")
+        passes.append(offered.withColumn("fill_round", F.lit(len(passes) + 1)))
     filled = holes.join(union_by_name(*passes), _SITE_HOUR, "left")
-    return filled.select("station_id", "window_start", "fill_round", "pm2_5_estimate")
+    return filled.select("station_id", "window_start", "fill_round", F.col("level").alias("pm2_5_estimate"))
 
 
-def _holes(hours: DataFrame) -> DataFrame:
-    """The unusable hours, and the absent ones between each station's first and last."""
-    following = f"lead({HOUR_NUMBER}) {over(['station_id'], ['window_start'])}"
+def _with_absent_hours(levels: DataFrame) -> DataFrame:
+    """Add the hours that are absent between each station's first and last, with a null ``level``."""
+    next_hour = F.lead(hour_number()).over(Window.partitionBy("station_id").orderBy("window_start"))
     return (
-        hours.selectExpr(
+        levels.withColumn("until", F.coalesce(next_hour - 1, hour_number()))
+        .withColumn("hour", F.explode(F.sequence(hour_number(), "until")))
+        .select(
             "station_id",
-            "site",
-            f"{HOUR_NUMBER} + IF(level IS NULL, 0, 1) AS first_hole",
-            f"coalesce({following} - 1, {HOUR_NUMBER}) AS last_hole",
+            F.timestamp_seconds(F.col("hour") * HOUR_SECONDS).alias("window_start"),
+            F.when(F.col("hour") == hour_number(), F.col("level")).alias("level"),
         )
-        .where("first_hole <= last_hole")
-        .selectExpr("station_id", "site", "explode(sequence(first_hole, last_hole)) AS hour")
-        .selectExpr("station_id", "site", f"timestamp_seconds(hour * {HOUR_SECONDS}) AS window_start")
+    )
+
+
+def _grid_points(sites: DataFrame, radius_km: float) -> DataFrame:
+    """The grid points within each station's radius and their distance ``km``, found in a box around the circle."""
+    lat, lon = F.col("site.lat"), F.col("site.lon")
+    pole, half_turn, turn = (degrees * POINTS_PER_DEGREE for degrees in (90, 180, 360))
+    angle = radius_km / EARTH_RADIUS_KM
+    lat_reach = math.degrees(angle)
+    holds_pole = F.abs(lat) + lat_reach >= 90
+    widest = F.degrees(F.asin(F.least(math.sin(angle) / F.cos(F.radians(lat)), F.lit(1.0))))
+    lon_reach = F.when(holds_pole, 180.0).otherwise(widest)
+
+    south = F.greatest(F.floor((lat - lat_reach) * POINTS_PER_DEGREE), F.lit(-pole))
+    north = F.least(F.ceil((lat + lat_reach) * POINTS_PER_DEGREE), F.lit(pole))
+    west = F.floor((lon - lon_reach) * POINTS_PER_DEGREE)
+    east = F.least(F.ceil((lon + lon_reach) * POINTS_PER_DEGREE), west + turn - 1)
+    point = F.struct(*((F.col(f"{axis}_index") / POINTS_PER_DEGREE).alias(axis) for axis in ("lat", "lon")))
+    return (
+        sites.withColumn("lat_index", F.explode(F.sequence(south.cast("int"), north.cast("int"))))
+        .withColumn("unwrapped", F.explode(F.sequence(west.cast("int"), east.cast("int"))))
+        .withColumn("lon_index", F.pmod(F.col("unwrapped") + half_turn, turn) - half_turn)
+        .select("station_id", "lat_index", "lon_index", distance_km(F.col("site"), point).alias("km"))
+        .where(F.col("km") <= radius_km)
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import all_of, double, exprs, over, stack, string
+from sensorlake.functions.expressions import all_of
 from sensorlake.functions.times import DAY_SECONDS
-from sensorlake.functions.values import valid_value
+from sensorlake.functions.values import is_finite
 from sensorlake.operators.clipping import sigma_clip
 from sensorlake.operators.medians import with_group_medians
 from sensorlake.plans.history import distinct_hours, is_usable, usable_pm2_5, with_city
@@ -17,85 +18,84 @@ from sensorlake.rules import MEASURE_COLUMNS, POLLUTANTS, Rules
 
 # The 99.9th percentile of the chi-squared distribution with five degrees of freedom.
 UNUSUAL_SCORE = 20.5
+# Below this, a station's pollutants follow from each other too closely for a distance to mean anything.
 MIN_DETERMINANT = 1e-6
 
 
 def correlations(readings: DataFrame, rules: Rules) -> DataFrame:
-    """Pearson's coefficient for each station and pair of measures, over the readings where both are valid."""
-    pairs = list(combinations(sorted(MEASURE_COLUMNS), 2))
-    cells = ([str(n), f"IF({b} IS NULL, NULL, {a})", f"IF({a} IS NULL, NULL, {b})"] for n, (a, b) in enumerate(pairs))
-    names = [f"array({', '.join(string(pair[side]) for pair in pairs)})[pair]" for side in (0, 1)]
+    """Pearson's coefficient for each station and pair of measures, over the readings where both are valid.
+
+    The 28 pairs of a reading are aggregated as they are made, so only their moments are shuffled.
+    """
+    measures = sorted(MEASURE_COLUMNS)
+    pairs = (F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(len(measures)), 2))
+    a, b = F.get("values", F.col("i")), F.get("values", F.col("j"))
     # Merged moments of a constant are not exactly zero, so constancy is judged by the extremes.
-    varies = "min(a) < max(a) AND min(b) < max(b)"
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
         mask_out_of_range(readings, rules)
-        .selectExpr("station_id", stack(["pair", "a", "b"], cells))
-        .groupBy("station_id", "pair")
-        .agg(
-            *exprs(
-                "count(a) AS pair_count",
-                f"IF({varies}, try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL) AS correlation",
-            )
-        )
-        .selectExpr("station_id", f"{names[0]} AS measure_a", f"{names[1]} AS measure_b", "pair_count", "correlation")
+        .select("station_id", F.array(*measures).alias("values"))
+        .select("*", F.inline(F.array(*pairs)))
+        .withColumns({"a": F.when(b.isNotNull(), a), "b": F.when(a.isNotNull(), b)})
+        .groupBy("station_id", "i", "j")
+        .agg(F.count("a").alias("pair_count"), F.when(both_vary, coefficient).alias("correlation"))
+        .withColumns({"measure_a": F.lit(measures)[F.col("i")], "measure_b": F.lit(measures)[F.col("j")]})
+        .select("station_id", "measure_a", "measure_b", "pair_count", "correlation")
     )
 
 
 def baselines(readings: DataFrame, rules: Rules) -> DataFrame:
     """Each station's background level of each pollutant: what is left once plumes and spikes are clipped."""
-    cells = ([string(p.measure), valid_value(rules.measure(p.measure))] for p in POLLUTANTS)
-    values = readings.selectExpr("station_id", stack(["measure", "level"], cells)).where("level IS NOT NULL")
-    clipped = sigma_clip(values, ["station_id", "measure"], "level")
+    levels = mask_out_of_range(readings, rules).unpivot("station_id", [p.measure for p in POLLUTANTS], "measure", "level")
+    clipped = sigma_clip(levels.where(F.isnotnull("level")), ["station_id", "measure"], "level")
     return clipped.withColumnsRenamed({"kept_mean": "baseline_mean", "kept_sd": "baseline_sd"})
 
 
 def sensor_drift(history: DataFrame, stations: DataFrame, min_stations: int = 3, min_hours: int = 72) -> DataFrame:
     """The level and daily trend of each station's PM2.5 as a ratio to the median of its city."""
     hours = with_city(usable_pm2_5(history), stations)
+    ratio, day = F.col("pm2_5_mean") / F.col("typical"), F.unix_seconds("window_start") / DAY_SECONDS
     return (
         with_group_medians(hours, ["city", "window_start"], {"typical": "pm2_5_mean"})
-        .where(f"typical_count >= {min_stations} AND typical > 0")
-        .selectExpr("station_id", "pm2_5_mean / typical AS ratio", f"unix_seconds(window_start) / {DAY_SECONDS} AS day")
+        .where((F.col("typical_count") >= min_stations) & (F.col("typical") > 0))
         .groupBy("station_id")
-        .agg(*exprs("count(1) AS hour_count", "avg(ratio) AS mean_ratio", "regr_slope(ratio, day) AS drift_per_day"))
-        .where(f"hour_count >= {min_hours}")
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.avg(ratio).alias("mean_ratio"),
+            F.regr_slope(ratio, day).alias("drift_per_day"),
+        )
+        .where(F.col("hour_count") >= min_hours)
     )
 
 
 def unusual_mixes(history: DataFrame, min_hours: int = 48) -> DataFrame:
     """The squared Mahalanobis distance of each hour's five pollutants from its station's usual mix.
 
-    Gram-Schmidt takes the place of a matrix inverse: each pollutant in turn is regressed out of the later
-    ones. The score is then a sum of squared, scaled residuals, and the determinant of the correlation
-    matrix is the product of the unexplained shares. All steps share one shuffle by station.
+    Gram-Schmidt takes the place of a matrix inverse: each pollutant in turn is regressed out of the later ones.
+    The score is then a sum of squared, scaled residuals, and the determinant of the correlation matrix is the
+    product of their variances. All steps share one shuffle by station.
     """
-    station = over(["station_id"])
-    names = [pollutant.name for pollutant in POLLUTANTS]
-    standardised = (
-        f"try_divide({p.mean} - avg({p.mean}) {station}, stddev_samp({p.mean}) {station}) AS {p.name}"
-        for p in POLLUTANTS
+    station = Window.partitionBy("station_id")
+    means = [pollutant.mean for pollutant in POLLUTANTS]
+    standardised = (F.try_divide(F.col(m) - F.avg(m).over(station), F.stddev(m).over(station)).alias(m) for m in means)
+    can_fit = (F.count("*").over(station) >= min_hours) & all_of(
+        F.min(mean).over(station) < F.max(mean).over(station) for mean in means
     )
-    varies = all_of(f"min({p.mean}) {station} < max({p.mean}) {station}" for p in POLLUTANTS)
     residuals = (
-        distinct_hours(history.where(all_of(is_usable(pollutant) for pollutant in POLLUTANTS)))
-        .selectExpr("station_id", "window_start", f"count(1) {station} AS hours", f"{varies} AS varies", *standardised)
-        .where(f"hours >= {min_hours} AND varies")
-        .selectExpr("station_id", "window_start", "hours", *names, "0D AS score", "1D AS determinant")
-    )
-    for position, name in enumerate(names):
-        squares = f"sum({name} * {name}) {station}"
-        unexplained = (
-            f"{later} - {name} * try_divide(sum({name} * {later}) {station}, {squares}) AS {later}"
-            for later in names[position + 1 :]
-        )
-        residuals = residuals.selectExpr(
-            "station_id",
-            "window_start",
-            "hours",
-            *unexplained,
-            f"score + try_divide((hours - 1) * {name} * {name}, {squares}) AS score",
-            f"determinant * {squares} / (hours - 1) AS determinant",
-        )
-    return residuals.where(f"determinant >= {double(MIN_DETERMINANT)} AND NOT isnan(determinant)").selectExpr(
-        "station_id", "window_start", "score", f"score > {double(UNUSUAL_SCORE)} AS unusual"
+        distinct_hours(history.where(all_of(map(is_usable, POLLUTANTS))))
+        .select("station_id", "window_start", can_fit.alias("can_fit"), *standardised)
+        .where("can_fit")
+        .withColumns({"score": F.lit(0.0), "determinant": F.lit(1.0)})
     )
+    for position, name in enumerate(means):
+        residual, variance = F.col(name), F.var_samp(name).over(station)
+        step = {
+            later: F.col(later) - residual * F.try_divide(F.covar_samp(name, later).over(station), variance)
+            for later in means[position + 1 :]
+        }
+        step["score"] = F.col("score") + F.try_divide(residual * residual, variance)
+        step["determinant"] = F.col("determinant") * variance
+        residuals = residuals.withColumns(step)
+    fitted = residuals.where(is_finite("determinant") & (F.col("determinant") >= MIN_DETERMINANT))
+    return fitted.select("station_id", "window_start", "score", (F.col("score") > UNUSUAL_SCORE).alias("unusual"))

@@ -1,20 +1,24 @@
-"""The stores of five-minute indices and of hourly means, which outlive the raw readings."""
+"""The stores of five-minute indices and of hourly means, which outlive the raw readings.
+
+Each row says in ``merge_action`` what last happened to it: it was ``kept`` as first written, or ``inserted`` or
+``updated`` for late readings.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import exprs, first_case
-from sensorlake.functions.times import epoch_micros, period_start, timestamp, utc_date
+from sensorlake.functions.times import as_utc, epoch_micros, period_start, utc_date
 from sensorlake.functions.values import is_finite
-from sensorlake.plans.indices import window_indices, window_means, window_totals
+from sensorlake.plans.indices import MEAN_COLUMNS, window_indices, window_means, window_totals
 from sensorlake.rules import FIVE_MINUTES, ONE_HOUR, POLLUTANTS, WEATHER_MEANS, Period, Rules
 from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.sources.workspace import materialize, materialize_counted
+from sensorlake.sources.workspace import materialize
 
-WINDOW_KEYS = ["station_id", "window_start"]
+WINDOW_KEYS = ("station_id", "window_start")
 
 _MERGED_UNTIL = "merged_until"
 
@@ -23,101 +27,90 @@ def window_store(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, "window_date")
 
 
-def with_window_date(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window_date", *exprs(utc_date("window_start")))
+def as_stored_windows(windows: DataFrame) -> DataFrame:
+    """Scored windows as rows of the index store, not yet revised."""
+    unrevised = {"merge_action": F.lit("kept"), "previous_aqi_max": F.col("aqi_max")}
+    return _with_window_date(windows.withColumns(unrevised))
 
 
 def backfill_windows(store: StoredTable, readings: DataFrame, rules: Rules, period: Period = FIVE_MINUTES) -> None:
     """Rebuild every window that holds one of the readings. Other stored windows stay."""
-    store.upsert(with_window_date(window_indices(readings, rules, period)), WINDOW_KEYS)
+    store.upsert(as_stored_windows(window_indices(readings, rules, period)), WINDOW_KEYS)
 
 
 def revise_windows(
     store: StoredTable, archive: DataFrame, stored_since: datetime, rules: Rules, period: Period = FIVE_MINUTES
-) -> int:
-    """Rebuild the windows that got a reading since a time, and return how many changed.
+) -> None:
+    """Bring the index store up to date with the readings archived since a time. Only their dates are rewritten.
 
-    A window is rebuilt from all its readings in the archive and written only if it now has more, with
-    ``merge_action`` and ``previous_aqi_max``. So a second run changes nothing, and a window whose
-    readings have expired is not overwritten by a straggler.
+    A window is rebuilt from all its readings in the archive, and takes the place of the stored one only if it now
+    has more. So a second run changes nothing, and a straggler cannot replace a window whose readings have expired.
     """
-    window_start = f"{period_start('event_time', period.seconds)} AS window_start"
-    timed = archive.where("event_time IS NOT NULL").selectExpr("*", window_start)
-    new = timed.where(f"stored_at >= {timestamp(stored_since)}")
-    touched = materialize(with_window_date(new.select(*WINDOW_KEYS).distinct()))
-    dates = store.dates_in(touched)
-    if "event_date" in archive.columns:
-        timed = timed.where(timed.event_date.isin(list(dates)))
-    rebuilt = with_window_date(window_indices(timed.join(touched, WINDOW_KEYS, "left_semi"), rules, period))
+    window_date = utc_date(period_start("event_time", period.seconds)).alias("window_date")
+    timed = archive.where(F.isnotnull("event_time"))
+    dates = store.dates_in(timed.where(F.col("stored_at") >= as_utc(stored_since)).select(window_date))
+    if not dates:
+        return
+    date = F.col("event_date") if "event_date" in archive.columns else window_date
+    rebuilt = as_stored_windows(window_indices(timed.where(date.isin(sorted(dates))), rules, period))
 
     store.create(rebuilt.schema)
     base = store.version()
     stored = store.read(base, dates)
-    before = stored.selectExpr(*WINDOW_KEYS, "reading_count AS stored_count", "aqi_max AS previous_aqi_max")
-    changes, changed = materialize_counted(
-        rebuilt.join(before, WINDOW_KEYS, "left")
-        .where("reading_count > coalesce(stored_count, 0)")
-        .selectExpr("* EXCEPT (stored_count)", "IF(stored_count IS NULL, 'inserted', 'updated') AS merge_action")
-    )
-    if changed:
-        others = stored.join(changes, WINDOW_KEYS, "left_anti")
-        store.replace(others.unionByName(changes, allowMissingColumns=True), dates, base)
-    return changed
-
-
-def window_revisions(store: StoredTable) -> DataFrame:
-    """Each stored window with its last revision; one that was never revised is ``kept``."""
-    windows = store.read()
-    if "merge_action" not in windows.columns:
-        windows = windows.selectExpr("*", "string(NULL) AS merge_action", "double(NULL) AS previous_aqi_max")
-    return windows.selectExpr(
-        *WINDOW_KEYS,
-        "coalesce(merge_action, 'kept') AS merge_action",
-        "reading_count",
-        "IF(merge_action IS NULL, aqi_max, previous_aqi_max) AS previous_aqi_max",
-        "aqi_max",
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(rebuilt.withColumn("is_new", F.lit(True)))
+    is_new, best_first = F.col("is_new"), Window.partitionBy(*WINDOW_KEYS).orderBy(F.desc("reading_count"), "is_new")
+    action = F.when(F.lead("is_new").over(best_first).isNull(), "inserted").otherwise("updated")
+    ranked = both.withColumns(
+        {
+            "rank": F.row_number().over(best_first),
+            "merge_action": F.when(is_new, action).otherwise(F.col("merge_action")),
+            "previous_aqi_max": F.when(is_new, F.lead("aqi_max").over(best_first)).otherwise(F.col("previous_aqi_max")),
+        }
     )
+    store.replace(ranked.where(F.col("rank") == 1).select(*stored.columns), dates, base)
 
 
 def start_history(store: StoredTable, history: DataFrame) -> None:
     """Fill an hourly store from existing hourly means, each hour once."""
-    store.replace(with_window_date(history.dropDuplicates(WINDOW_KEYS).selectExpr("*", "'kept' AS merge_action")))
+    store.replace(_with_window_date(history.dropDuplicates(list(WINDOW_KEYS)).withColumn("merge_action", F.lit("kept"))))
 
 
 def merge_into_history(store: StoredTable, archive: DataFrame, rules: Rules, until: datetime | None = None) -> bool:
     """Add the readings archived before ``until``, by default all, to the hourly store.
 
-    The store remembers up to which ``stored_at`` it has merged and takes only later readings, so the job
-    can be pointed at the whole archive every night. Returns whether there was anything new.
+    The store remembers up to which ``stored_at`` it has merged and takes only later readings, so the job can be
+    pointed at the whole archive every night. Returns whether that mark moved.
     """
     base = store.version()
-    mark = epoch_micros(until) if until else archive.selectExpr("max(unix_micros(stored_at)) + 1").first()[0]
+    mark = epoch_micros(until) if until else archive.agg(F.unix_micros(F.max("stored_at")) + 1).first()[0]
     progress = Progress(_MERGED_UNTIL, mark)
     if mark is None or base.covers(progress):
         return False
-    fresh = archive.where(f"stored_at < timestamp_micros({mark}L)")
+    fresh = archive.where(F.col("stored_at") < F.timestamp_micros(F.lit(mark)))
     if _MERGED_UNTIL in base.progress:
-        fresh = fresh.where(f"stored_at >= timestamp_micros({base.progress[_MERGED_UNTIL]}L)")
-    added = materialize(with_window_date(window_means(window_totals(fresh, rules, ONE_HOUR))))
+        fresh = fresh.where(F.col("stored_at") >= F.timestamp_micros(F.lit(base.progress[_MERGED_UNTIL])))
+    hours = window_means(window_totals(fresh, rules, ONE_HOUR)).select(*WINDOW_KEYS, *MEAN_COLUMNS)
+    added = materialize(_with_window_date(hours.withColumn("merge_action", F.lit("inserted"))))
     dates = store.dates_in(added)
-    stored = store.read(base, dates) if base.schema else added.limit(0).selectExpr("*", "'kept' AS merge_action")
-    return store.replace(with_window_date(_merged_hours(stored, added)), dates, base, progress)
+    merged = _with_window_date(_merged_hours(store.read(base, dates), added)) if base.schema else added
+    return store.replace(merged, dates, base, progress)
 
 
 def _merged_hours(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Pollutant means are weighed by their counts. Weather means have none, so a stored one stays."""
-    untouched = "added.reading_count IS NULL"
-    actions = [(untouched, "stored.merge_action"), ("stored.merge_action IS NULL", "'inserted'"), ("true", "'updated'")]
-    columns = [f"{first_case(actions)} AS merge_action"]
+    untouched = F.isnull("added.merge_action")
+    revised = {"merge_action": F.when(F.isnull("stored.merge_action"), "inserted").otherwise("updated")}
     for p in POLLUTANTS:
-        old_mean, new_mean, new_count = f"stored.{p.mean}", f"added.{p.mean}", f"added.{p.count}"
-        old_count = f"IF({is_finite(old_mean)}, stored.{p.count}, 0)"
-        mean = first_case(
-            [(untouched, old_mean), (f"{old_count} = 0", new_mean), (f"{new_count} = 0", old_mean)],
-            otherwise=f"try_divide({old_mean} * {old_count} + {new_mean} * {new_count}, {old_count} + {new_count})",
-        )
-        count = f"IF({untouched}, stored.{p.count}, {old_count} + {new_count})"
-        columns += [f"{mean} AS {p.mean}", f"{count} AS {p.count}"]
+        old_mean, new_mean, new_count = F.col(f"stored.{p.mean}"), F.col(f"added.{p.mean}"), F.col(f"added.{p.count}")
+        old_count = F.when(is_finite(old_mean), F.col(f"stored.{p.count}")).otherwise(0)
+        combined = F.try_divide(old_mean * old_count + new_mean * new_count, old_count + new_count)
+        revised[p.mean] = F.when(old_count == 0, new_mean).when(new_count == 0, old_mean).otherwise(combined)
+        revised[p.count] = old_count + new_count
     for name in WEATHER_MEANS.values():
-        columns.append(f"IF({untouched} OR {is_finite(f'stored.{name}')}, stored.{name}, added.{name}) AS {name}")
-    return stored.alias("stored").join(added.alias("added"), WINDOW_KEYS, "full").selectExpr(*WINDOW_KEYS, *columns)
+        revised[name] = F.when(is_finite(f"stored.{name}"), F.col(f"stored.{name}")).otherwise(F.col(f"added.{name}"))
+    columns = (F.when(untouched, F.col(f"stored.{name}")).otherwise(new).alias(name) for name, new in revised.items())
+    return stored.alias("stored").join(added.alias("added"), list(WINDOW_KEYS), "full").select(*WINDOW_KEYS, *columns)
+
+
+def _with_window_date(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("window_date", utc_date("window_start"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans import archive, snapshot
 from sensorlake.plans.indices import window_indices
+from sensorlake.plans.metrics import with_series
 from sensorlake.queries.defaults import AS_OF
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.store import StoredTable
@@ -28,7 +29,7 @@ def expire_raw_readings(
 def compact_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Store the archive without the copies that redelivery left in it, and return that."""
     stored = archive.raw_archive(spark, new_run_folder(spark, "raw_archive"))
-    archive.compact_archive(stored, Catalog(spark, folder).table("raw_readings"))
+    stored.replace(archive.with_event_date(archive.without_copies(Catalog(spark, folder).table("raw_readings"))))
     return stored.read().drop("event_date")
 
 
@@ -46,7 +47,15 @@ def export_metric_snapshot(spark: SparkSession, folder: str, as_of: datetime = A
     readings, rules = catalog.table("raw_readings"), catalog.rules()
     stored = StoredTable(spark, new_run_folder(spark, "metric_snapshot"))
     snapshot.export_snapshot(stored, readings, window_indices(readings, rules), rules, as_of)
-    return stored.read()
+    return stored.read().drop("flag_metric")
+
+
+def snapshot_samples(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each station's snapshot as 28 labelled samples, values and flags, in the form that the dashboards read."""
+    catalog = Catalog(spark, folder)
+    readings, rules = catalog.table("raw_readings"), catalog.rules()
+    current = snapshot.metric_snapshot(readings, window_indices(readings, rules), rules, as_of)
+    return with_series(snapshot.as_samples(current, as_of)).drop("metric")
 
 
 def readings_to_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,14 @@ SELECT station_id, metric, {_FILLED} FROM {cells("shown")}
 UNION ALL
 SELECT station_id, metric, {_FILLED} FROM ({_INDEX_METRICS} FROM reporters LEFT JOIN closed USING (station_id))"""
 
+SNAPSHOT_SAMPLES = f"""WITH flags AS (
+    SELECT metric, wire_name FROM measure_rules
+    UNION ALL VALUES ('aqi_pm25', 'AQI_PM2_5'), ('aqi_pm10', 'AQI_PM10'), ('aqi_co', 'AQI_CO'), ('aqi_no2', 'AQI_NO2'),
+        ('aqi_o3', 'AQI_O3'), ('aqi_max', 'AQI_Max'))
+SELECT unnest([metric, wire_name || '_available']) || '{{station_id=' || station_id || '}}' AS series, {NOW} AS ts,
+    unnest([metric_value, available]) AS sample_value
+FROM ({EXPORT_METRIC_SNAPSHOT}) JOIN flags USING (metric)"""
+
 READINGS_TO_METRICS = f"""WITH {READINGS}
 SELECT reading_id, metric, station_id, event_time, wire_name || '_available' AS flag_metric, {_FILLED}
 FROM {cells("readings")} WHERE event_time IS NOT NULL"""

@@ -20,20 +20,20 @@ HISTOGRAM_MEASURES = ("humidity", "temperature", "bme_pressure", "co_ppm", "no2_
 def audit_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each export file's readability, shape, absent measures and earlier upload."""
     catalog = Catalog(spark, folder)
-    return exports.audit_files(catalog.table("export_files"), catalog.rules())
+    return exports.audit_files(catalog.files("export_files"), catalog.rules()).drop("file_name")
 
 
 def profile_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of all export files, ranked by how much is missing."""
     unreadable = StoredTable(spark, new_run_folder(spark, "unreadable_exports"))
-    return exports.profile_files(Catalog(spark, folder).table("export_files"), unreadable)
+    return exports.profile_files(Catalog(spark, folder).files("export_files"), unreadable)
 
 
 def load_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the export files into one typed table, setting unreadable ones aside, and return the table."""
     catalog, run = Catalog(spark, folder), new_run_folder(spark, "loaded_exports")
     table, quarantine = StoredTable(spark, f"{run}/rows"), StoredTable(spark, f"{run}/quarantine")
-    exports.load_files(catalog.table("export_files"), catalog.rules(), table, quarantine)
+    exports.load_files(catalog.files("export_files"), catalog.rules(), table, quarantine)
     return table.read()
 
 
@@ -41,16 +41,23 @@ def fuse_exports_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Fuse the export files into complete readings, write them as CSV and return what that reads back to."""
     catalog, run = Catalog(spark, folder), new_run_folder(spark, "fused_exports")
     report = StoredTable(spark, f"{run}/report")
-    exports.fuse_to_csv(catalog.table("export_files"), catalog.table("devices"), catalog.rules(), f"{run}/csv", report)
+    exports.fuse_to_csv(catalog.files("export_files"), catalog.table("devices"), catalog.rules(), f"{run}/csv", report)
     return read_station_csv(spark, f"{run}/csv")
 
 
+def fusion_missing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each measure is missing in the export files, after matching and in the fused readings."""
+    catalog = Catalog(spark, folder)
+    stages = exports.fusion_stages(catalog.files("export_files"), catalog.table("devices"), catalog.rules())
+    return exports.fusion_report(stages)
+
+
 def exports_to_aqi(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the export files through fusion, messages and the archive, and return the index store."""
     catalog, run = Catalog(spark, folder), new_run_folder(spark, "replayed_exports")
     windows = window_store(spark, f"{run}/window_indices")
     exports.exports_to_indices(
-        catalog.table("export_files"),
+        catalog.files("export_files"),
         catalog.table("devices"),
         catalog.rules(),
         messages=StoredTable(spark, f"{run}/messages"),
@@ -64,11 +71,11 @@ def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the fused CSV files, each by its own header, into one typed table and return it."""
     catalog = Catalog(spark, folder)
     table = StoredTable(spark, new_run_folder(spark, "loaded_csv"))
-    table.upsert(csv_readings(catalog.table("csv_files"), catalog.rules()), ["file_id"])
+    table.upsert(csv_readings(catalog.files("csv_files"), catalog.rules()), ["file_id"])
     return table.read()
 
 
 def fused_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of six fused measures, in thirty equal bins each."""
     catalog = Catalog(spark, folder)
-    return histograms(csv_readings(catalog.table("csv_files"), catalog.rules()), HISTOGRAM_MEASURES)
+    return histograms(csv_readings(catalog.files("csv_files"), catalog.rules()), HISTOGRAM_MEASURES)

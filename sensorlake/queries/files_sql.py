@@ -71,6 +71,18 @@ LOAD_EXPORT_FILES = f"WITH {_LOADED} SELECT * FROM loaded"
 
 FUSE_EXPORTS_TO_CSV = f"WITH {_FUSED} SELECT * FROM fused"
 
+
+def _stage_profile(stage: str, source: str) -> str:
+    counts = f"""SELECT '{stage}' AS stage, '$' AS column_name, count(*) AS total_rows,
+        count(*) FILTER ($ IS NULL OR isnan($)) AS missing_count FROM {source}"""
+    return f"(WITH missing AS ({each(counts, separator=UNION)}) {RANKED_PROFILE})"
+
+
+FUSION_MISSING_REPORT = f"""WITH {_FUSED}
+{_stage_profile("exported", "loaded")}
+UNION ALL {_stage_profile("matched", "combined")}
+UNION ALL {_stage_profile("fused", "fused")}"""
+
 EXPORTS_TO_AQI = f"""WITH {_FUSED}, readings AS (SELECT *, reading_time AS event_time FROM fused)
 SELECT station_id, window_start, window_end, {MEANS}, {INDICES} FROM {scored(means("readings"))}"""
 

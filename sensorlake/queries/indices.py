@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.functions.times import timestamp
+from sensorlake.functions.times import as_utc
 from sensorlake.plans import indices, stores
 from sensorlake.queries.defaults import SECOND_LOAD_FROM
-from sensorlake.rules import INDEX_COLUMNS, ONE_HOUR, POLLUTANTS
+from sensorlake.rules import INDEX_COLUMNS, ONE_HOUR
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.workspace import new_run_folder
 
@@ -54,9 +55,9 @@ def upsert_late_windows(spark: SparkSession, folder: str, second_load_from: date
     catalog = Catalog(spark, folder)
     readings, rules = catalog.table("raw_readings"), catalog.rules()
     store = stores.window_store(spark, new_run_folder(spark, "window_indices"))
-    stores.backfill_windows(store, readings.where(f"stored_at < {timestamp(second_load_from)}"), rules)
+    stores.backfill_windows(store, readings.where(F.col("stored_at") < as_utc(second_load_from)), rules)
     stores.revise_windows(store, readings, second_load_from, rules)
-    return stores.window_revisions(store)
+    return store.read().select(*stores.WINDOW_KEYS, "merge_action", "reading_count", "previous_aqi_max", "aqi_max")
 
 
 def merge_readings_into_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,5 +66,4 @@ def merge_readings_into_history(spark: SparkSession, folder: str) -> DataFrame:
     store = stores.window_store(spark, new_run_folder(spark, "hourly_means"))
     stores.start_history(store, catalog.table("hourly_history"))
     stores.merge_into_history(store, catalog.table("raw_readings"), catalog.rules())
-    means = (name for pollutant in POLLUTANTS for name in (pollutant.mean, pollutant.count))
-    return store.read().select("station_id", "window_start", "merge_action", *means)
+    return store.read().select(*stores.WINDOW_KEYS, "merge_action", *indices.POLLUTANT_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.plans import messages
 from sensorlake.plans.lateness import lateness_losses
@@ -35,11 +36,11 @@ def republish_archive(spark: SparkSession, folder: str) -> DataFrame:
     catalog = Catalog(spark, folder)
     topic = FolderTopic(new_run_folder(spark, "republished_topic"))
     messages.republish(catalog.table("raw_readings"), catalog.rules(), topic)
-    return topic.read(spark).selectExpr(
-        "message_id AS reading_id",
+    return topic.read(spark).select(
+        F.col("message_id").alias("reading_id"),
         "station_id",
-        """regexp_extract(payload, '"event_time":"([^"]*)"', 1) AS event_time_text""",
-        """regexp_count(payload, ',"') AS measure_keys""",
+        F.regexp_extract("payload", '"event_time":"([^"]*)"', 1).alias("event_time_text"),
+        F.regexp_count("payload", F.lit(',"')).alias("measure_keys"),
         "payload",
     )
 
@@ -48,7 +49,7 @@ def publish_csv_readings(spark: SparkSession, folder: str, start: datetime = AS_
     """Publish the lines of the fused CSV files as messages, and return each line with its fate."""
     catalog, run = Catalog(spark, folder), new_run_folder(spark, "published_csv")
     topic, skipped = FolderTopic(f"{run}/topic"), StoredTable(spark, f"{run}/skipped")
-    lines = messages.publish_csv(catalog.table("csv_files"), catalog.rules(), start, topic, skipped)
+    lines = messages.publish_csv(catalog.files("csv_files"), catalog.rules(), start, topic, skipped)
     return lines.select("file_id", "line_no", "station_id", "status", "event_time_text", "payload", *MEASURE_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.models import corrections, forecasts, profiles, sources
+from sensorlake.models import apportionment, corrections, forecasts, profiles
 from sensorlake.queries.defaults import TRAINING_CUTOFF
 from sensorlake.sources.catalog import Catalog
 
@@ -38,7 +38,7 @@ def cluster_daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def apportion_pollution_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the signatures of traffic, smoke, dust and photochemistry, and split each hour among them."""
-    return sources.apportion_sources(_history(spark, folder))
+    return apportionment.apportion_sources(_history(spark, folder))
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def validation_counts(spark: SparkSession, folder: str) -> DataFrame:
 def violation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """In words, which measures of a station had bad values on each day of archiving."""
     catalog = Catalog(spark, folder)
-    readings = catalog.table("raw_readings").selectExpr("*", f"{utc_date('stored_at')} AS stored_date")
+    readings = catalog.table("raw_readings").withColumn("stored_date", utc_date("stored_at"))
     counts = quality.validation_counts(readings, catalog.rules(), ["station_id", "stored_date"])
     return quality.violation_summary(counts).select(
         "station_id", "stored_date", "measure", "total_records", "total_invalid", "invalid_cells", "issues"

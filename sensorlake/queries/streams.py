@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.functions.times import timestamp
+from sensorlake.functions.times import as_utc
 from sensorlake.plans.archive import raw_archive
 from sensorlake.plans.indices import WINDOW_COLUMNS
-from sensorlake.plans.stores import window_store
+from sensorlake.plans.stores import as_stored_windows, window_store
 from sensorlake.queries.defaults import RESTARTS
 from sensorlake.rules import MEASURE_COLUMNS
 from sensorlake.sources.catalog import Catalog
@@ -38,8 +39,8 @@ def stream_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     catalog, run, runner = _prepare(spark, folder, "live_archive")
     archive = raw_archive(spark, f"{run}/raw_archive")
     wait_for(service.start_archive(catalog.stream("sensor_messages"), catalog.rules(), archive, runner))
-    columns = ("reading_id AS message_id", "station_id", "event_date", "event_time", *MEASURE_COLUMNS)
-    return archive.read().selectExpr(*columns)
+    message_id = F.col("reading_id").alias("message_id")
+    return archive.read().select(message_id, "station_id", "event_date", "event_time", *MEASURE_COLUMNS)
 
 
 def stream_validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,14 +59,14 @@ def stream_aqi_across_restarts(spark: SparkSession, folder: str, restarts: Seque
     catalog, run, runner = _prepare(spark, folder, "restarted_indices")
     rules, topic, store = catalog.rules(), FolderTopic(f"{run}/topic"), window_store(spark, f"{run}/window_indices")
     waiting = catalog.table("sensor_messages")
-    arrived_before = [*(f"arrived_at < {timestamp(restart)}" for restart in restarts), "true"]
+    arrived_before = [*(F.col("arrived_at") < as_utc(restart) for restart in restarts), F.lit(True)]
     for delivery, has_arrived in enumerate(arrived_before, start=1):
         topic.publish(waiting.where(has_arrived))
-        waiting = waiting.where(f"NOT ({has_arrived})")
-        windows = service.closed_windows(topic.subscribe(spark), rules).selectExpr("*", f"{delivery} AS closed_after")
-        wait_for(runner.append("indices", windows, store))
-    columns = ("station_id", "window_start", "closed_after", "reading_count AS message_count", "aqi_max")
-    return store.read().selectExpr(*columns)
+        waiting = waiting.where(~has_arrived)
+        windows = as_stored_windows(service.closed_windows(topic.subscribe(spark), rules))
+        wait_for(runner.append("indices", windows.withColumn("closed_after", F.lit(delivery)), store))
+    message_count = F.col("reading_count").alias("message_count")
+    return store.read().select("station_id", "window_start", "closed_after", message_count, "aqi_max")
 
 
 def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,10 @@ class Band(NamedTuple):
     i_low: float
     i_high: float
 
+    @property
+    def slope(self) -> float:
+        return (self.i_high - self.i_low) / (self.c_high - self.c_low)
+
 
 @dataclass(frozen=True)
 class Pollutant:
@@ -68,6 +72,7 @@ POLLUTANTS = (PM2_5, PM10, CO, NO2, O3)
 INDEX_COLUMNS = (*(pollutant.index for pollutant in POLLUTANTS), "aqi_max")
 WEATHER_MEANS = {"temperature": "temp_mean", "humidity": "humidity_mean", "bme_pressure": "pressure_mean"}
 
+# Which measures each kind of device contributes to a reading.
 DEVICE_MEASURES = {
     "particulate": ("pm10_ug_m3", "pm2_5_ug_m3", "bme_pressure"),
     "gas": ("temperature", "humidity", "co_ppm", "no2_ppm"),
@@ -75,8 +80,11 @@ DEVICE_MEASURES = {
 }
 MEASURE_COLUMNS = tuple(column for columns in DEVICE_MEASURES.values() for column in columns)
 
+# Where air starts to be unhealthy for sensitive groups, as an index and in ug/m3 of PM2.5.
 UNHEALTHY_INDEX = 101
 UNHEALTHY_PM2_5 = 35.5
+
+# How often stations report and services are scraped, and for how long a value counts as current.
 REPORTING_SECONDS = 15
 STALE_SECONDS = 300
 
@@ -117,6 +125,11 @@ class Rules:
         if unscored:
             raise ValueError(f"rules have no bands for {unscored}")
 
+    @property
+    def wire_names(self) -> dict[str, str]:
+        """The name of each measure in messages and files, by column."""
+        return {measure.column: measure.wire_name for measure in self.measures}
+
     def measure(self, column: str) -> Measure:
         return self.measures[MEASURE_COLUMNS.index(column)]
 

@@ -1,34 +1,32 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.rules import MEASURE_COLUMNS, POLLUTANTS, WEATHER_MEANS, Band, Measure, Rules
+from sensorlake.rules import MEASURE_COLUMNS, Band, Measure, Rules
 
 MAX_RULE_ROWS = 1000
 
-
-def _doubles(*columns: str) -> str:
-    return ", ".join(f"{column} DOUBLE" for column in columns)
-
+_MEASURES = ", ".join(f"{column} DOUBLE" for column in MEASURE_COLUMNS)
 
 SCHEMAS = {
-    "raw_readings": f"""reading_id BIGINT, station_id BIGINT, stored_at TIMESTAMP, event_time TIMESTAMP,
-        {_doubles(*MEASURE_COLUMNS)}""",
+    "raw_readings": f"reading_id BIGINT, station_id BIGINT, stored_at TIMESTAMP, event_time TIMESTAMP, {_MEASURES}",
     "sensor_messages": "message_id BIGINT, station_id BIGINT, arrived_at TIMESTAMP, payload STRING",
-    "hourly_history": f"""station_id BIGINT, window_start TIMESTAMP,
-        {", ".join(f"{pollutant.mean} DOUBLE, {pollutant.count} BIGINT" for pollutant in POLLUTANTS)},
-        {_doubles(*WEATHER_MEANS.values())}""",
+    "hourly_history": """station_id BIGINT, window_start TIMESTAMP,
+        pm2_5_mean DOUBLE, pm2_5_count BIGINT, pm10_mean DOUBLE, pm10_count BIGINT,
+        co_ppm_mean DOUBLE, co_count BIGINT, no2_ppm_mean DOUBLE, no2_count BIGINT,
+        o3_ppm_mean DOUBLE, o3_count BIGINT, temp_mean DOUBLE, humidity_mean DOUBLE, pressure_mean DOUBLE""",
     "monitor_hours": "station_id BIGINT, window_start TIMESTAMP, monitor_pm2_5 DOUBLE",
     "export_files": "file_id BIGINT, file_name STRING, body STRING",
     "csv_files": "file_id BIGINT, station_id BIGINT, body STRING",
     "device_readings": f"""row_id BIGINT, time_text STRING, device_id STRING, placement STRING,
-        application_id STRING, site_id STRING, room_id STRING, {_doubles(*MEASURE_COLUMNS)},
-        {_doubles("dust_2_5", "dust_1_0", "dust_0_5", "dust_0_3", "pm1_ug_m3", "o3_ug_m3", "co2_ppm", "ch4")},
-        {_doubles("nh3_ppm", "lat", "lon", "gps_spd")}""",
+        application_id STRING, site_id STRING, room_id STRING, {_MEASURES},
+        dust_2_5 DOUBLE, dust_1_0 DOUBLE, dust_0_5 DOUBLE, dust_0_3 DOUBLE, pm1_ug_m3 DOUBLE, o3_ug_m3 DOUBLE,
+        co2_ppm DOUBLE, ch4 DOUBLE, nh3_ppm DOUBLE, lat DOUBLE, lon DOUBLE, gps_spd DOUBLE""",
     "metric_samples": "metric STRING, labels MAP<STRING, STRING>, ts TIMESTAMP, sample_value DOUBLE",
     "stations": "station_id BIGINT, station_name STRING, province STRING, city STRING, lat DOUBLE, lon DOUBLE",
     "devices": "device_id STRING, station_id BIGINT, device_kind STRING",
@@ -47,25 +45,32 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def files(self, name: str) -> DataFrame:
+        """A table of one text file per row, ready to be parsed by every core.
+
+        Such text shrinks a hundredfold on disk, so a scan can fit a great deal of parsing into a few splits.
+        A table with more splits than cores is left as it is.
+        """
+        files, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() <= cores else files
+
     def stream(self, name: str) -> DataFrame:
         """The table as a file stream. The glob admits a single file as well as a folder."""
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def rules(self) -> Rules:
-        """The two rule tables, which jobs compile into literal expressions instead of joining them."""
+        """The two small rule tables, which jobs compile into literal expressions instead of joining them."""
         both = self.table("measure_rules").unionByName(self.table("aqi_bands"), allowMissingColumns=True)
         rows = both.coalesce(1).take(MAX_RULE_ROWS + 1)
         if len(rows) > MAX_RULE_ROWS:
             raise ValueError(f"the rule tables in {self.folder} have more than {MAX_RULE_ROWS} rows")
-        measures = {
-            row.measure: Measure(row.measure, row.wire_name, row.min_valid, row.max_valid, row.metric)
-            for row in rows
-            if row.measure
-        }
-        bands = {
-            pollutant.name: tuple(
-                sorted(Band(row.c_low, row.c_high, row.i_low, row.i_high) for row in rows if row.pollutant == pollutant.name)
-            )
-            for pollutant in POLLUTANTS
-        }
-        return Rules(tuple(measures[column] for column in MEASURE_COLUMNS if column in measures), bands)
+        measures, bands = {}, defaultdict(list)
+        for row in rows:
+            if row.measure:
+                measures[row.measure] = Measure(row.measure, row.wire_name, row.min_valid, row.max_valid, row.metric)
+            else:
+                bands[row.pollutant].append(Band(row.c_low, row.c_high, row.i_low, row.i_high))
+        return Rules(
+            measures=tuple(measures[column] for column in MEASURE_COLUMNS if column in measures),
+            bands={pollutant: tuple(sorted(listed)) for pollutant, listed in bands.items()},
+        )

@@ -2,72 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.functions.sql import identifier, string
+from sensorlake.functions.expressions import evaluated_once
 from sensorlake.functions.times import format_event_time, parse_event_time
 from sensorlake.functions.values import parse_decimal
 from sensorlake.rules import MEASURE_COLUMNS, Rules
-from sensorlake.sources.exports import cell_positions
+from sensorlake.sources.files import stack_rows
 
+TIME_NAME = "time"
 
-def csv_cells(files: DataFrame, rules: Rules) -> DataFrame:
-    """One row per non-empty data line, with its cells as text, found by the file's own header.
 
-    ``<measure>_at`` is negative if the header lacks the measure, and ``has_unknown_name`` says
-    whether it names anything else. Spark's CSV reader would match all files by position instead.
+def parse_csv_files(files: DataFrame) -> DataFrame:
+    """Add ``names``, from each file's header, and ``cell_rows``, from its other non-empty lines.
+
+    Spark's CSV reader would match the columns of all files by position instead of by each one's own header.
     """
-    sources = {"time_text": "time"} | {measure.column: measure.wire_name for measure in rules.measures}
-    known = ", ".join(map(string, sources.values()))
-    return (
-        files.selectExpr("file_id", "station_id", r"split(replace(body, '\r\n', '\n'), '\n') AS lines")
-        .selectExpr("*", "split(get(lines, 0), ',') AS names")
-        .selectExpr(
-            "file_id",
-            "station_id",
-            *cell_positions(sources),
-            f"size(array_except(names, array({known}))) > 0 AS has_unknown_name",
-            "array_remove(slice(lines, 2, size(lines)), '') AS data_lines",
-        )
-        .selectExpr("*", "posexplode(data_lines) AS (position, line)")
-        .selectExpr("* EXCEPT (data_lines, position)", "position + 1 AS line_no", "split(line, ',') AS cells")
-        .selectExpr("* EXCEPT (cells)", *(f"get(cells, {column}_at) AS {column}" for column in sources))
-    )
+    lines = F.col("lines")
+    names = F.split(F.get(lines, 0), ",")
+    cell_rows = F.transform(F.array_remove(F.slice(lines, 2, F.array_size(lines)), ""), lambda line: F.split(line, ","))
+    split = files.withColumn("lines", F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"))
+    return split.select(*files.columns, evaluated_once(names.alias("names"), cell_rows.alias("cell_rows")))
 
 
-def csv_number(cell: str) -> str:
+def csv_number(cell: Column) -> Column:
     """A cell's decimal number, NaN for the text ``NaN``, else null."""
-    return f"IF({cell} = 'NaN', double('nan'), {parse_decimal(cell)})"
+    return F.when(cell == "NaN", float("nan")).otherwise(parse_decimal(cell))
 
 
 def csv_readings(files: DataFrame, rules: Rules) -> DataFrame:
     """Every data line as a typed reading with its original time. No line is dropped."""
-    return csv_cells(files, rules).selectExpr(
+    lines = stack_rows(parse_csv_files(files), {"time_text": TIME_NAME} | rules.wire_names, ["file_id", "station_id"])
+    return lines.select(
         "file_id",
-        "line_no",
+        F.col("row_no").alias("line_no"),
         "station_id",
-        f"{parse_event_time('time_text')} AS event_time",
-        *(f"{csv_number(column)} AS {column}" for column in MEASURE_COLUMNS),
+        parse_event_time(F.col("time_text")).alias("event_time"),
+        *(csv_number(F.col(column)).alias(column) for column in MEASURE_COLUMNS),
     )
 
 
 def write_station_csv(fused: DataFrame, rules: Rules, folder: str) -> None:
     """Write fused readings to a new folder, under ``station_id=<n>`` and in time order.
 
-    Tasks take equal ranges of rows, so a busy station gets several files, in the order of their names.
+    Tasks take equal ranges of rows, so a busy station gets several files, in the order of their names. The
+    other columns of ``fused`` break ties, so that even one crowded second can be split.
     """
-    lines = fused.selectExpr(
+    order = ["station_id", "reading_time"]
+    tie_breakers = [column for column in fused.columns if column not in (*order, *MEASURE_COLUMNS)]
+    tasks = int(fused.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = fused.repartitionByRange(tasks, *order, *tie_breakers).select(
         "station_id",
-        f"{format_event_time('reading_time')} AS time",
-        *(f"{measure.column} AS {identifier(measure.wire_name)}" for measure in rules.measures),
-        "xxhash64(file_id, row_no) AS tie_breaker",
+        format_event_time("reading_time").alias(TIME_NAME),
+        *(F.col(column).alias(name) for column, name in rules.wire_names.items()),
     )
-    ordered = lines.repartitionByRange("station_id", "time", "tie_breaker").drop("tie_breaker")
-    ordered.sortWithinPartitions("station_id", "time").write.partitionBy("station_id").csv(folder, header=True)
+    lines.sortWithinPartitions("station_id", TIME_NAME).write.partitionBy("station_id").csv(folder, header=True)
 
 
 def read_station_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what ``write_station_csv`` wrote."""
-    schema = f"time STRING, {', '.join(f'{column} DOUBLE' for column in MEASURE_COLUMNS)}, station_id BIGINT"
+    schema = f"{TIME_NAME} STRING, {', '.join(f'{column} DOUBLE' for column in MEASURE_COLUMNS)}, station_id BIGINT"
     lines = spark.read.schema(schema).csv(folder, header=True, positiveInf="Infinity", negativeInf="-Infinity")
-    return lines.selectExpr("station_id", f"{parse_event_time('time')} AS reading_time", *MEASURE_COLUMNS)
+    return lines.select("station_id", parse_event_time(F.col(TIME_NAME)).alias("reading_time"), *MEASURE_COLUMNS)

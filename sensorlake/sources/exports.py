@@ -2,64 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
-from sensorlake.functions.json_text import bare_nan_to_null, is_json_string, parse_object
-from sensorlake.functions.sql import string
+from sensorlake.functions.expressions import evaluated_once
+from sensorlake.functions.json_text import bare_nan_to_null, parse_object
 from sensorlake.functions.times import parse_event_time
 from sensorlake.functions.values import parse_decimal
 from sensorlake.rules import Rules
+from sensorlake.sources.files import stack_rows
 
 TEXT_COLUMNS = ("device_id", "site_id", "room_id")
 POSITION_COLUMNS = {"lat": "lat", "lon": "long", "gps_spd": "gps_spd"}
 
+_EXPORT = StructType().add("columns", ArrayType(VariantType())).add("values", ArrayType(ArrayType(StringType())))
+
 
 def parse_exports(files: DataFrame) -> DataFrame:
     """Add ``names`` and ``cell_rows`` to each file; both are null if it is unreadable.
 
-    A readable file has distinct names and rows that are arrays. Cells are text, and null where the
-    file has ``null`` or a bare ``NaN``.
-    """
-    export = parse_object(bare_nan_to_null("body"), "STRUCT<columns: ARRAY<VARIANT>, values: ARRAY<ARRAY<STRING>>>")
-    names = "CAST(export.columns AS ARRAY<STRING>)"
-    readable = f"""forall(export.columns, name -> {is_json_string("name")})
-        AND size(array_distinct({names})) = size(export.columns)
-        AND forall(export.values, cells -> cells IS NOT NULL)"""
-    return (
-        files.selectExpr("*", f"{export} AS export")
-        .selectExpr("*", f"{readable} AS readable")
-        .selectExpr(*files.columns, f"IF(readable, {names}, NULL) AS names", "IF(readable, export.values, NULL) AS cell_rows")
-    )
-
-
-def cell_positions(sources: Mapping[str, str]) -> list[str]:
-    """For each wanted column, where a file has its source name in ``names``: from 0, or -1 if nowhere."""
-    return [f"CAST(array_position(names, {string(name)}) - 1 AS INT) AS {column}_at" for column, name in sources.items()]
-
-
-def export_cells(exports: DataFrame, sources: Mapping[str, str]) -> DataFrame:
-    """Stack the rows of parsed files by name, as text and numbered from 1 within their file.
-
-    ``sources`` maps each wanted column to its name in the files. Names are looked up once per file, and
-    what a file or a short row lacks is null.
+    A readable file has distinct names and rows that are arrays. Cells are text, and null where the file has
+    ``null`` or a bare ``NaN``.
     """
-    return (
-        exports.selectExpr("file_id", "cell_rows", *cell_positions(sources))
-        .selectExpr("*", "posexplode(cell_rows) AS (position, cells)")
-        .selectExpr("file_id", "position + 1 AS row_no", *(f"get(cells, {name}_at) AS {name}" for name in sources))
+    columns, cell_rows = F.col("export.columns"), F.col("export.values")
+    names = columns.cast("array<string>")
+    readable = (
+        F.forall(columns, lambda name: F.schema_of_variant(name) == "STRING")
+        & (F.size(F.array_distinct(names)) == F.size(columns))
+        & F.forall(cell_rows, F.isnotnull)
     )
+    content = evaluated_once(F.when(readable, names).alias("names"), F.when(readable, cell_rows).alias("cell_rows"))
+    parsed = files.withColumn("export", parse_object(bare_nan_to_null(F.col("body")), _EXPORT))
+    return parsed.select(*files.columns, content)
 
 
 def export_rows(exports: DataFrame, rules: Rules) -> DataFrame:
-    """The time, device, place and measures of every row of the parsed files, typed."""
-    numbers = {measure.column: measure.wire_name for measure in rules.measures} | POSITION_COLUMNS
+    """The time, device, place and measures of every row of the parsed files, typed. No row is dropped."""
+    numbers = rules.wire_names | POSITION_COLUMNS
     sources = {"time_text": "time", **{column: column for column in TEXT_COLUMNS}, **numbers}
-    return export_cells(exports, sources).selectExpr(
+    return stack_rows(exports, sources).select(
         "file_id",
         "row_no",
-        f"{parse_event_time('time_text')} AS event_time",
+        parse_event_time(F.col("time_text")).alias("event_time"),
         *TEXT_COLUMNS,
-        *(f"{parse_decimal(column)} AS {column}" for column in numbers),
+        *(parse_decimal(F.col(column)).alias(column) for column in numbers),
     )

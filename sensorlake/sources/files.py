@@ -1,30 +1,53 @@
 """Sets of text files as rows of ``(file_id, file_name, body)``.
 
-Export and CSV files each declare their own columns, so a file is the unit of parsing. A set comes
-from a folder, or from a table that already holds one file per row; the second suits large numbers of
-small files, which are slow to list.
+Export and CSV files each declare their own columns, so a file is the unit of parsing. A set comes from a folder,
+or from a table that already holds one file per row; the second suits large numbers of small files, which are slow
+to list. A parsed file of either kind has ``names``, its column names, and ``cell_rows``, its rows of text cells.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file in or below a folder. ``file_id`` hashes the name, so it is the same in every run."""
     reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
-    contents = reader.text(folder, wholetext=True)
-    files = contents.selectExpr("input_file_name() AS file_name", "value AS body")
+    file_name = F.input_file_name().alias("file_name")
+    filled = reader.text(folder, wholetext=True).select(file_name, F.col("value").alias("body"))
     # A scan skips empty files, but they are in the listing that Spark made to plan it.
-    listing = spark.createDataFrame(pa.table({"file_name": pa.array(contents.inputFiles(), pa.string())}))
-    scanned = reader.format("binaryFile").load(folder).selectExpr("input_file_name() AS file_name")
-    empty = listing.join(scanned, "file_name", "left_anti").selectExpr("file_name", "'' AS body")
-    return files.unionByName(empty).selectExpr("xxhash64(file_name) AS file_id", "file_name", "body")
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(filled.inputFiles(), pa.string())}))
+    scanned = reader.format("binaryFile").load(folder).select(file_name)
+    empty = listed.join(scanned, "file_name", "left_anti").withColumn("body", F.lit(""))
+    return filled.unionByName(empty).select(F.xxhash64("file_name").alias("file_id"), "file_name", "body")
 
 
 def read_station_folder(spark: SparkSession, folder: str, default_station: int = 0) -> DataFrame:
     """CSV files with the station that a ``station_id=<n>`` part of their path names."""
-    station = r"try_cast(regexp_extract(file_name, r'.*/station_id=(-?\d+)/', 1) AS BIGINT)"
-    files = read_folder(spark, folder, "*.csv")
-    return files.selectExpr("*", f"coalesce({station}, {default_station}L) AS station_id")
+    station = F.regexp_extract("file_name", r".*/station_id=(-?\d+)/", 1).try_cast("bigint")
+    return read_folder(spark, folder, "*.csv").withColumn("station_id", F.coalesce(station, F.lit(default_station)))
+
+
+def with_positions(parsed: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """Add ``positions``, a struct that says where each file has each wanted column: from 0, or -1 if nowhere.
+
+    ``sources`` maps the wanted columns to their names in the files.
+    """
+    found = ((F.array_position("names", name) - 1).cast("int").alias(column) for column, name in sources.items())
+    return parsed.withColumn("positions", F.struct(*found))
+
+
+def cell(cells: Column, column: str) -> Column:
+    """A wanted column's text in one row of a file ``with_positions``; null if the file or the row lacks it."""
+    return F.get(cells, F.col("positions")[column])
+
+
+def stack_rows(parsed: DataFrame, sources: Mapping[str, str], keys: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The rows of all parsed files under one set of text columns, with ``row_no`` from 1 within each file."""
+    rows = with_positions(parsed, sources).select(*keys, "positions", F.posexplode("cell_rows").alias("index", "cells"))
+    texts = (cell(F.col("cells"), column).alias(column) for column in sources)
+    return rows.select(*keys, (F.col("index") + 1).alias("row_no"), *texts)

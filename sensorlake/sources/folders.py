@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -15,30 +16,23 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._resolve(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if len(found) else None
+    def names_in(self, name: str) -> list[str]:
+        """The names of the entries of a subfolder; none if it does not exist."""
+        statuses = self._fs.listStatus(self._resolve(name)) if self.exists(name) else []
+        return sorted(status.getPath().getName() for status in statuses)
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._resolve(name))
-        try:
+        with closing(self._fs.open(self._resolve(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
         """Create a file that appears whole or not at all; return False if the name is taken."""
-        draft, target = self._resolve(f"_drafts/{uuid.uuid4().hex}"), self._resolve(name)
-        stream = self._fs.create(draft, False)
-        try:
+        draft, target = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         if not self._fs.exists(target) and self._fs.rename(draft, target):
             return True
         self._fs.delete(draft, False)
@@ -47,7 +41,7 @@ class Folder:
         return False
 
     def new_scratch_folder(self, prefix: str) -> str:
-        """Create a folder with a fresh name, to be removed when the application ends."""
+        """Create a subfolder with a fresh name, to be removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         created = self._resolve(name)
         self._fs.mkdirs(created)
@@ -56,7 +50,3 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
-
-    def _glob(self, pattern: str):
-        found = self._fs.globStatus(self._resolve(pattern))
-        return [] if found is None else found

@@ -1,14 +1,14 @@
 """Parquet tables that change atomically.
 
-Plain Parquet cannot replace rows safely: an overwrite that stops midway has already removed the old
-files. Here every write goes to a new folder, and a small numbered file then names the folders that
-make up the table::
+An overwrite of plain Parquet that stops midway has already removed the old files. Here every write goes to a new
+folder, and a small numbered file then names the folders that make up the table::
 
     data/write=<id>/event_date=2025-03-01/part-....parquet
     versions/0000000007.json
 
-A reader sees the old table or the new one, never a mixture. No data is ever deleted;
-``obsolete_folders`` tells the storage's own clean-up what may go.
+A reader sees the old table or the new one, never a mixture. No data is ever deleted; ``obsolete_folders`` tells
+the storage's own clean-up what may go. Writers may overlap where a rename refuses to overwrite, as on HDFS;
+elsewhere a table should have one writer at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql.types import StructType
 from sensorlake.sources.folders import Folder
 from sensorlake.sources.workspace import materialize
 
+Dates = Collection[date | None]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -35,7 +37,7 @@ class ConcurrentChange(RuntimeError):
 
 
 class Progress(NamedTuple):
-    """How far a named writer has got. It is saved with the rows, so that a retry adds nothing."""
+    """How far a named writer has got. It is saved together with the rows, so that a retry adds nothing."""
 
     writer: str
     position: int
@@ -58,31 +60,43 @@ class Version:
     def dates(self) -> set[date | None]:
         return {_date_of(folder) for folder in self.folders}
 
+    def folders_of(self, dates: Dates | None) -> list[str]:
+        """The folders of the given dates, or all."""
+        if dates is None:
+            return self.folders
+        return [folder for folder in self.folders if _date_of(folder) in dates] if dates else []
+
 
 class StoredTable:
     """A table at a path, optionally partitioned by one date column."""
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
         self.spark = spark
-        self.path = str(path).rstrip("/")
         self.date_column = date_column
-        self._versions = Folder(spark, f"{self.path}/versions")
+        self._root = Folder(spark, path)
+        self.path = self._root.path
 
     def version(self) -> Version:
-        newest = self._versions.last_name("*.json")
-        return Version(**json.loads(self._versions.read_text(newest))) if newest else Version()
-
-    def read(self, version: Version | None = None, dates: Collection[date | None] | None = None) -> DataFrame:
+        """The newest version. Numbers have no gaps, so a binary search finds it without listing them all."""
+        newest, stride = 0, 1
+        while stride:
+            if self._root.exists(_version_file(newest + stride)):
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        return Version(**json.loads(self._root.read_text(_version_file(newest)))) if newest else Version()
+
+    def read(self, version: Version | None = None, dates: Dates | None = None) -> DataFrame:
         """The rows of a version, by default the newest; with ``dates``, only those folders are listed."""
         version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         schema = StructType.fromJson(version.schema)
-        folders = [f"{self.path}/data/{folder}" for folder in _folders_of(version, dates)]
+        folders = [f"{self.path}/data/{folder}" for folder in version.folders_of(dates)]
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).selectExpr(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one, so that it can be read before the first write."""
@@ -96,19 +110,19 @@ class StoredTable:
     def replace(
         self,
         rows: DataFrame,
-        dates: Collection[date | None] | None = None,
+        dates: Dates | None = None,
         based_on: Version | None = None,
         progress: Progress | None = None,
     ) -> bool:
         """Put rows in the place of the given dates, or of the whole table.
 
-        Rows derived from the table itself must name the version they were read from. What was appended
-        since then stays, so maintenance can run beside a stream.
+        Rows derived from the table itself must name the version they were read from. What was appended since
+        then stays, so maintenance can run beside a stream.
         """
         base = based_on or self.version()
         if base.covers(progress):
             return False
-        self._publish(base, rows.schema, self._write(rows), set(_folders_of(base, dates)), progress)
+        self._publish(base, rows.schema, self._write(rows), set(base.folders_of(dates)), progress)
         return True
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -118,19 +132,18 @@ class StoredTable:
             self.replace(rows, based_on=base)
             return
         rows = materialize(rows)
-        dates = self.dates_in(rows)
-        others = self.read(base, dates).join(rows, list(keys), "left_anti")
+        dates = self.dates_in(rows) if self.date_column else None
+        others = self.read(base, dates).join(rows.select(*keys).distinct(), list(keys), "left_anti")
         self.replace(others.unionByName(rows, allowMissingColumns=True), dates, base)
 
-    def dates_in(self, rows: DataFrame) -> set[date | None] | None:
-        """The partitions that rows belong to, at most one per calendar day; None without partitions."""
-        return {row[0] for row in rows.select(self.date_column).distinct().collect()} if self.date_column else None
+    def dates_in(self, rows: DataFrame) -> set[date | None]:
+        """The partitions that rows belong to: at most one per calendar day."""
+        return {row[0] for row in rows.select(self.date_column).distinct().collect()}
 
     def obsolete_folders(self) -> list[str]:
         """Data folders outside the newest version: replaced, expired, abandoned or still being written."""
-        data = Folder(self.spark, f"{self.path}/data")
-        stored = [folder for write in data.names("write=*") for folder in self._folders_in(write)]
-        return [f"{data.path}/{folder}" for folder in sorted(set(stored) - set(self.version().folders))]
+        stored = [folder for write in self._root.names_in("data") for folder in self._folders_in(write)]
+        return [f"{self.path}/data/{folder}" for folder in sorted(set(stored) - set(self.version().folders))]
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
@@ -144,7 +157,7 @@ class StoredTable:
     def _folders_in(self, write: str) -> list[str]:
         if not self.date_column:
             return [write]
-        return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/data/{write}").names("*=*")]
+        return [f"{write}/{name}" for name in self._root.names_in(f"data/{write}") if name.startswith(self.date_column)]
 
     def _publish(
         self, base: Version, schema: StructType, added: list[str], removed: set[str], progress: Progress | None
@@ -161,14 +174,12 @@ class StoredTable:
                 folders=kept + added,
                 progress={**newest.progress, **dict([progress] if progress else [])},
             )
-            if self._versions.publish_text(f"{successor.number:010d}.json", json.dumps(asdict(successor))):
+            if self._root.publish_text(_version_file(successor.number), json.dumps(asdict(successor))):
                 return
 
 
-def _folders_of(version: Version, dates: Collection[date | None] | None) -> list[str]:
-    if dates is None:
-        return version.folders
-    return [folder for folder in version.folders if _date_of(folder) in dates] if dates else []
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
 
 
 def _date_of(folder: str) -> date | None:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.sources.catalog import SCHEMAS
 
@@ -36,7 +37,7 @@ class FolderTopic:
         return spark.read.schema(SCHEMAS["sensor_messages"]).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        stamped = messages.selectExpr("message_id", "station_id", "current_timestamp() AS arrived_at", "payload")
+        stamped = messages.select("message_id", "station_id", F.current_timestamp().alias("arrived_at"), "payload")
         stamped.write.mode("append").parquet(self.path)
 
 
@@ -61,18 +62,20 @@ class KafkaTopic:
         self.to_records(messages).write.format("kafka").options(**self._with({"topic": self.name})).save()
 
     def to_messages(self, records: DataFrame) -> DataFrame:
-        station = "CAST(get(filter(headers, header -> header.key = 'station_id'), 0).value AS STRING)"
-        return records.selectExpr(
-            f"shiftleft(CAST(`partition` AS BIGINT), {_OFFSET_BITS}) + `offset` AS message_id",
-            f"coalesce(try_cast({station} AS BIGINT), {self.default_station}L) AS station_id",
-            "`timestamp` AS arrived_at",
-            "CAST(value AS STRING) AS payload",
+        header = F.get(F.filter("headers", lambda header: header["key"] == "station_id"), 0)
+        station = header["value"].cast("string").try_cast("bigint")
+        return records.select(
+            (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
+            F.coalesce(station, F.lit(self.default_station)).alias("station_id"),
+            F.col("timestamp").alias("arrived_at"),
+            F.col("value").cast("string").alias("payload"),
         )
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
-        header = "named_struct('key', 'station_id', 'value', CAST(CAST(station_id AS STRING) AS BINARY))"
-        return messages.selectExpr("CAST(payload AS BINARY) AS value", f"array({header}) AS headers")
+        station = F.col("station_id").cast("string").cast("binary")
+        header = F.struct(F.lit("station_id").alias("key"), station.alias("value"))
+        return messages.select(F.col("payload").cast("binary").alias("value"), F.array(header).alias("headers"))
 
     def _with(self, options: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.options}

@@ -5,8 +5,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.sources.folders import Folder
@@ -28,10 +29,10 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as a written table.
+    """Compute rows once and return them as a written table, which lasts as long as the application.
 
-    This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()``, the copy is
-    columnar and has a true size, from which Spark decides whether a join may broadcast it.
+    This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()``, the copy is columnar
+    and has a true size, from which Spark decides whether a join may broadcast it.
     """
     spark = rows.sparkSession
     path = f"{Folder(spark, shared_folder(spark)).new_scratch_folder('sensorlake-scratch')}/rows"
@@ -39,11 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of a small aggregate that is taken while the rows are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, aggregate.alias("value")))
+    return stored, written.get["value"]
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows written."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.expr("count(1) AS row_count")))
-    return stored, written.get["row_count"]
+    return materialize_with(rows, F.count("*"))
 
 
 @functools.cache

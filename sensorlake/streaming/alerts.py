@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.functions.sql import over
-from sensorlake.plans.snapshot import latest_per_station
+from sensorlake.operators.groups import last_row
 from sensorlake.rules import UNHEALTHY_INDEX, Rules
 from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.sources.workspace import materialize_counted
 from sensorlake.streaming.runner import StreamRunner
 from sensorlake.streaming.service import closed_windows
 
@@ -25,34 +24,35 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append an alert whenever a station's index crosses ``raise_from``. Unscored windows change nothing.
 
-    ``states`` keeps each station's last scored window. It is written after the alerts, so that a batch
-    that is retried between the two still sees the states from before it.
+    ``states`` keeps each station's last scored window, and so shows which alerts are open. It is written after the
+    alerts, so that a batch that is retried between the two still sees the states from before it.
     """
-    scored = closed_windows(messages, rules).selectExpr(
-        "station_id", "window_start", "aqi_max", f"aqi_max >= {raise_from} AS raised"
+    scored = (
+        closed_windows(messages, rules)
+        .select("station_id", "window_start", "aqi_max")
+        .withColumn("raised", F.col("aqi_max") >= raise_from)
     )
 
     def update(batch: DataFrame, progress: Progress) -> None:
-        windows, count = materialize_counted(batch.where("aqi_max IS NOT NULL"))
-        if count:
-            base = states.version()
-            known = states.read(base)
-            alerts.append(_changes(windows, known, stations), progress)
-            last = latest_per_station(known.unionByName(windows), ["window_start"], ["aqi_max", "raised"])
-            states.replace(last, based_on=base, progress=progress)
+        base = states.version()
+        windows, known = batch.where(F.isnotnull("aqi_max")), states.read(base)
+        alerts.append(_changes(windows, known, stations), progress)
+        last = last_row(known.unionByName(windows), ["station_id"], ["window_start"], ["aqi_max", "raised"])
+        states.replace(last, based_on=base, progress=progress)
 
     states.create(scored.schema)
     alerts.create(_changes(states.read(), states.read(), stations).schema)
-    return runner.each_batch("alerts", scored, update)
+    return runner.each_cached_batch("alerts", scored, update)
 
 
 def _changes(windows: DataFrame, states: DataFrame, stations: DataFrame) -> DataFrame:
     """The windows at which a station turns unhealthy or recovers. A station has at most 288 windows a day."""
-    before = f"coalesce(lag(raised) {over(['station_id'], ['window_start'])}, was_raised, false)"
+    window_before = F.lag("raised").over(Window.partitionBy("station_id").orderBy("window_start"))
+    alert = F.when(F.col("raised"), "raised").otherwise("cleared")
     return (
-        windows.join(states.selectExpr("station_id", "raised AS was_raised"), "station_id", "left")
-        .selectExpr("*", f"raised <> {before} AS changes")
-        .where("changes")
+        windows.join(states.select("station_id", F.col("raised").alias("was_raised")), "station_id", "left")
+        .withColumn("was_raised", F.coalesce(window_before, "was_raised", F.lit(False)))
+        .where(F.col("raised") != F.col("was_raised"))
         .join(stations, "station_id", "left")
-        .selectExpr("station_id", "window_start", "IF(raised, 'raised', 'cleared') AS alert", "aqi_max", "city")
+        .select("station_id", "window_start", alert.alias("alert"), "aqi_max", "city")
     )

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.plans.metrics import IS_COUNTER, counter_resets, finite_samples, last_samples, unique_samples
+from sensorlake.plans.metrics import counter_resets, counters, finite_samples, last_samples, unique_samples
 from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.sources.workspace import materialize_counted
 from sensorlake.streaming.runner import StreamRunner
 
 
@@ -16,25 +16,22 @@ def start_reset_detection(
 ) -> StreamingQuery:
     """Append every fall of a counter. A sample older than one from an earlier batch is too late to judge.
 
-    The state is a table of last samples rather than per-key state in Python, so that a long backlog of
-    one series is ordered by many tasks. It is written after the resets, which makes a retry safe.
+    The state is a table of last samples rather than per-key state in Python, so that a long backlog of one series
+    is ordered by many tasks. It is written after the resets, which makes a retry safe.
     """
-    counters = finite_samples(samples.where(IS_COUNTER))
+    counter_samples = finite_samples(counters(samples))
 
     def detect(batch: DataFrame, progress: Progress) -> None:
         base = state.version()
         known = state.read(base)
-        fresh, count = materialize_counted(
-            unique_samples(batch)
-            .join(known.selectExpr("series", "ts AS known_until"), "series", "left")
-            .where("known_until IS NULL OR ts >= known_until")
+        in_time = (
+            batch.join(known.select("series", F.col("ts").alias("known_until")), "series", "left")
+            .where(F.isnull("known_until") | (F.col("ts") >= F.col("known_until")))
             .drop("known_until")
         )
-        if count:
-            together = fresh.unionByName(known)
-            resets.append(counter_resets(unique_samples(together)), progress)
-            state.replace(last_samples(together), based_on=base, progress=progress)
+        resets.append(counter_resets(unique_samples(in_time.unionByName(known))), progress)
+        state.replace(last_samples(batch.unionByName(known)), based_on=base, progress=progress)
 
-    state.create(counters.schema)
+    state.create(counter_samples.schema)
     resets.create(counter_resets(state.read()).schema)
-    return runner.each_batch("resets", counters, detect)
+    return runner.each_cached_batch("resets", counter_samples, detect)

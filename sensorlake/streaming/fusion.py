@@ -1,27 +1,24 @@
 """Fusing live device feeds.
 
-A row that arrives however late may be a nearer partner than the one already used. So instead of waiting
-behind a watermark, each batch fuses the minutes around its rows afresh and appends the outcome as
-revisions. The work follows the size of the batch, and nothing is dropped or held back.
+A row that arrives however late may be a nearer partner than the one already used. So instead of waiting behind a
+watermark, each batch fuses the minutes around its rows afresh and appends the outcome as revisions. The work
+follows the size of the batch, and nothing is dropped or held back.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.functions.sql import exprs
-from sensorlake.functions.times import DAY_SECONDS, period_number, utc_date
-from sensorlake.operators.profiling import drop_incomplete_rows
+from sensorlake.functions.times import period_number, plus_seconds, utc_date
+from sensorlake.operators.groups import last_row
 from sensorlake.plans import fusion
 from sensorlake.rules import MEASURE_COLUMNS
 from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.sources.workspace import materialize, materialize_counted
 from sensorlake.streaming.runner import StreamRunner
 
-_ORDER = ("row_id",)
+_ROW_ID = ("row_id",)
 _REVISED = ("station_id", "reading_time", *MEASURE_COLUMNS)
 
 
@@ -34,14 +31,13 @@ class LiveFusion:
         self.tolerance_seconds = tolerance_seconds
 
     def start(self, device_readings: DataFrame, devices: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        rows = fusion.fusable_rows(fusion.with_event_time(device_readings), devices, _ORDER)
-        self.revisions.create(rows.selectExpr(*_ORDER, *_REVISED, "0L AS revision").schema)
-        dated = rows.selectExpr("*", f"{utc_date('reading_time')} AS reading_date")
-        return runner.each_batch("fusion", dated, self._fuse)
+        rows = fusion.fusable_rows(fusion.with_event_time(device_readings), devices, _ROW_ID)
+        self.revisions.create(self._as_revision(rows).schema)
+        return runner.each_cached_batch("fusion", rows.withColumn("reading_date", utc_date("reading_time")), self._fuse)
 
     def readings(self) -> DataFrame:
         """The fused readings as they stand: each particulate row's last revision, if it is complete."""
-        return drop_incomplete_rows(_last_revisions(self.revisions.read()).drop("revision"), MEASURE_COLUMNS)
+        return fusion.complete_readings(_last_revisions(self.revisions.read()).drop("revision"))
 
     def compact(self) -> None:
         """Forget superseded revisions."""
@@ -49,41 +45,40 @@ class LiveFusion:
         self.revisions.replace(_last_revisions(self.revisions.read(base)), based_on=base)
 
     def _fuse(self, batch: DataFrame, progress: Progress) -> None:
-        fresh, count = materialize_counted(batch)
-        if not count:
-            return
-        self.received.append(fresh, progress)
-        rows = materialize(self._surroundings(fresh))
-        matched = fusion.match_devices(rows, _ORDER, self.tolerance_seconds, anchor=f"{fusion.IS_ANCHOR} AND affected")
-        revision = f"{self.revisions.version().number}L AS revision"
-        self.revisions.append(fusion.combine_measures(matched, _ORDER).selectExpr("*", revision), progress)
+        self.received.append(batch, progress)
+        matched = fusion.match_devices(self._surroundings(batch), _ROW_ID, self.tolerance_seconds)
+        self.revisions.append(self._as_revision(fusion.combine_measures(matched, _ROW_ID)), progress)
+
+    def _as_revision(self, readings: DataFrame) -> DataFrame:
+        revision = F.lit(self.revisions.version().number).cast("bigint").alias("revision")
+        return readings.select(*_ROW_ID, revision, *_REVISED)
 
     def _surroundings(self, fresh: DataFrame) -> DataFrame:
-        """The received rows that fresh ones may be partners of, marked ``affected``, and all their partners.
+        """The received particulate rows that fresh rows may be partners of, and all their possible partners.
 
         In slots as long as the tolerance, the first lie within one slot of a fresh row, the others within two.
         """
-        slot = f"{period_number('reading_time', self.tolerance_seconds)} AS slot"
         slots = (
-            fresh.selectExpr("station_id", slot)
+            fresh.select("station_id", self._slot().alias("slot"))
             .distinct()
-            .selectExpr("*", "explode(sequence(-2, 2)) AS shift")
-            .groupBy("station_id", *exprs("slot + shift AS slot"))
-            .agg(*exprs("bool_or(abs(shift) <= 1) AS affected"))
+            .withColumn("shift", F.explode(F.lit([-2, -1, 0, 1, 2])))
+            .groupBy("station_id", (F.col("slot") + F.col("shift")).alias("slot"))
+            .agg(F.bool_or(F.abs("shift") <= 1).alias("affected"))
         )
-        reach = 3 * self.tolerance_seconds
-        days = reach // DAY_SECONDS + 1
-        dates = {day + timedelta(shift) for day in self.received.dates_in(fresh) for shift in range(-days, days + 1)}
-        first, last = fresh.selectExpr("min(unix_seconds(reading_time))", "max(unix_seconds(reading_time))").first()
+        earliest, latest = (plus_seconds("reading_time", way * 3 * self.tolerance_seconds) for way in (-1, 1))
+        dates = F.flatten(F.collect_set(F.sequence(utc_date(earliest), utc_date(latest))))
+        dates, *span = fresh.agg(dates, F.unix_micros(F.min(earliest)), F.unix_micros(F.max(latest))).first()
         return (
-            self.received.read(dates=dates)
-            .where(f"reading_time >= timestamp_seconds({first - reach}L)")
-            .where(f"reading_time <= timestamp_seconds({last + reach}L)")
-            .selectExpr("*", slot)
+            self.received.read(dates=set(dates))
+            .where(F.col("reading_time").between(*(F.timestamp_micros(F.lit(micros)) for micros in span)))
+            .withColumn("slot", self._slot())
             .join(slots, ["station_id", "slot"])
+            .where(F.col("affected") | (F.col("device_kind") != fusion.ANCHOR_KIND))
         )
 
+    def _slot(self) -> Column:
+        return period_number("reading_time", self.tolerance_seconds)
+
 
 def _last_revisions(revisions: DataFrame) -> DataFrame:
-    last = revisions.groupBy(*_ORDER).agg(*exprs(f"max(struct(revision, {', '.join(_REVISED)})) AS last"))
-    return last.select(*_ORDER, *(f"last.{column}" for column in _REVISED), "last.revision")
+    return last_row(revisions, _ROW_ID, ["revision"], _REVISED)

@@ -49,6 +49,18 @@ class StreamRunner:
 
         return self._writer(name, rows).foreachBatch(with_progress).start()
 
+    def each_cached_batch(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """``each_batch`` for a function that reads its batch more than once. Empty batches are skipped."""
+
+        def with_cache(batch: DataFrame, progress: Progress) -> None:
+            try:
+                if batch.persist().count():
+                    handle(batch, progress)
+            finally:
+                batch.unpersist()
+
+        return self.each_batch(name, rows, with_cache)
+
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.outputMode("append").option("checkpointLocation", f"{self.checkpoints}/{name}")
         if self.interval_seconds is None:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.functions.sql import exprs
 from sensorlake.functions.times import period_start
 from sensorlake.plans.archive import as_archived, raw_archive
 from sensorlake.plans.indices import window_indices
 from sensorlake.plans.messages import decode_readings
 from sensorlake.plans.quality import rejected_values, validation_counts
-from sensorlake.plans.stores import window_store, with_window_date
+from sensorlake.plans.stores import as_stored_windows, window_store
 from sensorlake.rules import FIVE_MINUTES, Period, Rules
 from sensorlake.sources.store import Progress, StoredTable
 from sensorlake.streaming.runner import Destination, StreamRunner
@@ -44,14 +44,26 @@ class ServiceTables:
 
 def with_watermark(decoded: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """The decoded messages that have a time, with a watermark ``lateness`` behind the newest of any station."""
-    return decoded.where("event_time IS NOT NULL").withWatermark("event_time", lateness)
+    return decoded.where(F.isnotnull("event_time")).withWatermark("event_time", lateness)
 
 
 def closed_windows(
     messages: DataFrame, rules: Rules, period: Period = FIVE_MINUTES, lateness: str = LATENESS
 ) -> DataFrame:
     """Each station's windows, once, as they close. A late message counts until then and is dropped after."""
-    return with_window_date(window_indices(with_watermark(decode_readings(messages, rules), lateness), rules, period))
+    return window_indices(with_watermark(decode_readings(messages, rules), lateness), rules, period)
+
+
+def start_indices(
+    messages: DataFrame,
+    rules: Rules,
+    store: Destination,
+    runner: StreamRunner,
+    period: Period = FIVE_MINUTES,
+    lateness: str = LATENESS,
+) -> StreamingQuery:
+    """Append the ``closed_windows`` to the index store."""
+    return runner.append("indices", as_stored_windows(closed_windows(messages, rules, period, lateness)), store)
 
 
 def start_archive(messages: DataFrame, rules: Rules, archive: Destination, runner: StreamRunner) -> StreamingQuery:
@@ -68,34 +80,27 @@ def start_validation(
     period: Period = FIVE_MINUTES,
 ) -> StreamingQuery:
     """Store each batch's validation counts by period of arrival, and its bad values."""
-    readings = decode_readings(messages, rules).selectExpr(
-        "* EXCEPT (payload)", f"{period_start('arrived_at', period.seconds)} AS period_start"
-    )
+    decoded = decode_readings(messages, rules).drop("payload")
+    readings = decoded.withColumn("period_start", period_start("arrived_at", period.seconds))
 
     def counted(batch: DataFrame, batch_id: int) -> DataFrame:
-        return validation_counts(batch, rules, ["period_start"]).selectExpr(f"{batch_id}L AS batch_id", "*")
+        return validation_counts(batch, rules, ["period_start"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
     def listed(batch: DataFrame) -> DataFrame:
         return rejected_values(batch, rules, ["message_id", "station_id", "event_time"])
 
     def report(batch: DataFrame, progress: Progress) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                counts.append(counted(batch, progress.position), progress)
-                rejected.append(listed(batch), progress)
-        finally:
-            batch.unpersist()
+        counts.append(counted(batch, progress.position), progress)
+        rejected.append(listed(batch), progress)
 
     counts.create(counted(readings, 0).schema)
     rejected.create(listed(readings).schema)
-    return runner.each_batch("validation", readings, report)
+    return runner.each_cached_batch("validation", readings, report)
 
 
 def validation_report(counts: StoredTable) -> DataFrame:
     """The stored counts per period and measure, however the period was cut into batches."""
-    sums = (f"sum({count}) AS {count}" for count in _COUNTS)
-    return counts.read().groupBy("period_start", "measure").agg(*exprs(*sums))
+    return counts.read().groupBy("period_start", "measure").agg(*(F.sum(count).alias(count) for count in _COUNTS))
 
 
 def start_service(
@@ -109,7 +114,7 @@ def start_service(
     """Start the three outputs. Each has its own checkpoint; a running report is made once per period."""
     per_period = runner if runner.interval_seconds is None else replace(runner, interval_seconds=period.seconds)
     return [
-        runner.append("indices", closed_windows(messages, rules, period, lateness), tables.windows),
+        start_indices(messages, rules, tables.windows, runner, period, lateness),
         start_archive(messages, rules, tables.archive, runner),
         start_validation(messages, rules, tables.validation, tables.rejected, per_period, period),
     ]

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.functions.sql import exprs
-from sensorlake.plans.indices import added_totals, window_means, window_totals, with_indices
+from sensorlake.operators.groups import last_row
+from sensorlake.plans.indices import STATION, added_totals, window_means, window_totals, with_indices
 from sensorlake.plans.messages import decode_readings, decode_times
-from sensorlake.plans.snapshot import latest_per_station
 from sensorlake.rules import FIVE_MINUTES, INDEX_COLUMNS, MEASURE_COLUMNS, ONE_HOUR, STALE_SECONDS, Period, Rules
 from sensorlake.sources.store import Progress, StoredTable
 from sensorlake.streaming.runner import Destination, StreamRunner, query_settings
@@ -24,11 +23,11 @@ _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessi
 def start_latest(messages: DataFrame, rules: Rules, latest: StoredTable, runner: StreamRunner) -> StreamingQuery:
     """Keep each station's newest reading in a table. A late message never replaces a newer one."""
     columns = ("station_id", "message_id", "event_time", *MEASURE_COLUMNS)
-    readings = decode_readings(messages, rules).where("event_time IS NOT NULL").select(*columns)
+    readings = decode_readings(messages, rules).where(F.isnotnull("event_time")).select(*columns)
 
     def upsert(batch: DataFrame, progress: Progress) -> None:
         base = latest.version()
-        newest = latest_per_station(batch.unionByName(latest.read(base)), ["event_time", "message_id"], MEASURE_COLUMNS)
+        newest = last_row(batch.unionByName(latest.read(base)), STATION, ["event_time", "message_id"], MEASURE_COLUMNS)
         latest.replace(newest.select(*columns), based_on=base, progress=progress)
 
     latest.create(readings.schema)
@@ -38,18 +37,19 @@ def start_latest(messages: DataFrame, rules: Rules, latest: StoredTable, runner:
 def distinct_messages(messages: DataFrame, horizon: str = REDELIVERY_HORIZON, lanes: int = COPY_LANES) -> DataFrame:
     """One of each station's messages with the same payload, among those that have a time.
 
-    A digest is remembered for ``horizon`` after arrival; station clocks are too unreliable to expire it
-    by. Copies are first thinned out in separate lanes, so that a flood of one message is shared by many
-    tasks and at most ``lanes`` of it meet in one.
+    A digest is remembered for ``horizon`` after arrival; station clocks are too unreliable to expire it by. Copies
+    are first thinned out in separate lanes, so that a flood of one message is shared by many tasks and at most
+    ``lanes`` of it meet in one.
     """
+    digest, lane = F.unhex(F.sha2("payload", 256)), F.pmod(F.xxhash64("message_id"), lanes)
     single = (
-        messages.selectExpr("*", "unhex(sha2(payload, 256)) AS digest", f"pmod(xxhash64(message_id), {lanes}) AS lane")
+        messages.withColumns({"digest": digest, "lane": lane})
         .withWatermark("arrived_at", horizon)
         .dropDuplicatesWithinWatermark(["station_id", "digest", "lane"])
         .dropDuplicatesWithinWatermark(["station_id", "digest"])
         .select(*messages.columns)
     )
-    return decode_times(single).where("event_time IS NOT NULL")
+    return decode_times(single).where(F.isnotnull("event_time"))
 
 
 def sliding_indices(
@@ -62,10 +62,10 @@ def sliding_indices(
     totals = (
         window_totals(with_watermark(decode_readings(messages, rules)), rules, slide)
         .groupBy("station_id", F.window("window", period.duration, slide.duration))
-        .agg(*exprs(*added_totals()))
+        .agg(*added_totals())
     )
-    return with_indices(window_means(totals), rules, period.min_count).selectExpr(
-        "station_id", "window_start", "window_end", "reading_count AS message_count", *INDEX_COLUMNS
+    return with_indices(window_means(totals), rules, period.min_count).select(
+        "station_id", "window_start", "window_end", F.col("reading_count").alias("message_count"), *INDEX_COLUMNS
     )
 
 
@@ -74,7 +74,11 @@ def finished_sessions(messages: DataFrame, gap_seconds: int = STALE_SECONDS) ->
     return (
         with_watermark(decode_times(messages))
         .groupBy("station_id", F.session_window("event_time", f"{gap_seconds} seconds"))
-        .agg(*exprs("min(event_time) AS first_time", "max(event_time) AS last_time", "count(1) AS message_count"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("message_count"),
+        )
         .drop("session_window")
     )
 

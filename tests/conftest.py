@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from sensorlake.session import build_session
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +29,18 @@ def spark(tmp_path_factory):
 def sample_folder():
     """The sample tables at a scale that has every kind of dirt."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def folders(spark, sample_folder, tmp_path_factory):
+    """Folders of input tables, by kind."""
+    return {
+        "sample": sample_folder,
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=["sample", "odd"])
+def folder(request, folders):
+    return folders[request.param]

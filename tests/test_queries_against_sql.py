@@ -1,13 +1,13 @@
-"""Every named query that has a DuckDB statement returns what that states."""
+"""Every named query returns what its DuckDB statement says, on realistic, odd and empty tables."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from sensorlake.queries import named_queries
-from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def statement_of(query):
@@ -18,32 +18,37 @@ def statement_of(query):
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+ONE_ROW_PER_COLUMN = ("device_null_profile", "fusion_missing_report")
 
 
 @pytest.fixture(scope="module")
-def odd_folder(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+def results(request, spark, folders):
+    """The selected cases' results, computed a few at a time: at this size a query keeps only one core busy."""
 
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
-@pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_folder, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_folder), sample_folder, statement_of(QUERIES[name])) > 0
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, odd_folder, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, statement_of(QUERIES[name])) > 0
+def test_result_equals_statement(results, folders, name, tables):
+    expected = run_sql(folders[tables], statement_of(QUERIES[name]))
+    actual = results[name, tables].result()
+    assert expected.num_rows > 0
+    assert sorted(actual.column_names) == sorted(expected.column_names)
+    assert_same_rows(tuples(actual), tuples(expected, *actual.column_names))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_folder, name):
-    rows = QUERIES[name](spark, empty_folder).collect()
-    if name == "device_null_profile":
-        assert {(row.total_rows, row.missing_pct) for row in rows} == {(0, None)}
+def test_no_input_gives_no_rows(results, name, tables):
+    actual = results[name, tables].result()
+    if name in ONE_ROW_PER_COLUMN:
+        assert set(tuples(actual, "total_rows", "missing_pct")) == {(0, None)}
     else:
-        assert rows == []
+        assert actual.num_rows == 0
