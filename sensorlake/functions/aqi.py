@@ -37,10 +37,8 @@ CATEGORIES = (
 
 def breakpoint_index(concentration: Column, bands: Sequence[Band]) -> Column:
     """Interpolate, unrounded, in the band that contains the concentration; null outside all bands."""
-    return first_case(
-        (concentration.between(band.c_low, band.c_high), band.slope * (concentration - band.c_low) + band.i_low)
-        for band in bands
-    )
+    c_low, c_high, i_low, i_high = _first_band_reaching(concentration, bands)
+    return (i_high - i_low) / (c_high - c_low) * F.when(concentration >= c_low, concentration - c_low) + i_low
 
 
 def band_units(mean: Column, pollutant: Pollutant) -> Column:
@@ -61,12 +59,11 @@ def corrected_index(units: Column, pollutant: Pollutant, bands: Sequence[Band])
     def in_units(concentration: float) -> float:
         return float(Decimal(repr(concentration)).scaleb(pollutant.decimals))
 
-    cases = []
-    for band in bands:
-        low, high = in_units(band.c_low), in_units(band.c_high)
-        cases.append((units.between(low, high), (units - low) * (band.i_high - band.i_low) / (high - low) + band.i_low))
-    index = first_case(cases).when(units > in_units(max(band.c_high for band in bands)), pollutant.beyond_bands)
-    return F.floor(index + 0.5).cast("int")
+    scaled = [band._replace(c_low=in_units(band.c_low), c_high=in_units(band.c_high)) for band in bands]
+    c_low, c_high, i_low, i_high = _first_band_reaching(units, scaled)
+    inside = (i_high - i_low) * F.when(units >= c_low, units - c_low) / (c_high - c_low) + i_low
+    above = F.when(units > max(scaled).c_high, pollutant.beyond_bands)
+    return F.coalesce(F.floor(inside + 0.5).cast("int"), above)
 
 
 def health_category(index: Column) -> Column:
@@ -88,3 +85,13 @@ def threshold_band(value: Column, steps: Sequence[tuple[float, str]]) -> Column:
 
 def index_colour(index: Column) -> Column:
     return threshold_band(index, [(category.low, category.colour) for category in CATEGORIES])
+
+
+def _first_band_reaching(concentration: Column, bands: Sequence[Band]) -> list[Column]:
+    """The four fields of the lowest band that ends at or above the concentration.
+
+    A branch with its own formula for each band would make the generated method too long for the JVM to compile.
+    """
+    ordered = sorted(bands)
+    place = first_case((concentration <= band.c_high, number) for number, band in enumerate(ordered))
+    return [F.get(F.lit(list(map(float, field))), place) for field in zip(*ordered)]

@@ -7,83 +7,87 @@ On its own, ``from_json`` ignores whatever follows the closing brace and reads t
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructField, StructType
 
-from sensorlake.functions.values import is_finite
-
-_BROKEN = "_corrupt_record"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _BROKEN}
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN|-?Infinity"
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 
 def parse_object(text: Column, data_type: StructType | MapType) -> Column:
     """The text as a struct or map, or null unless it is exactly one well-formed object of that type.
 
-    The text is parsed as the first of two array items, so that the parser has to read all of it to reach the second.
+    The text is parsed as the first of two array items, so the parser has to read all of it to reach the second.
     """
     if isinstance(data_type, StructType):
         data_type = StructType([*data_type, StructField("end", StringType())])
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"end":"reached"}]}'))
 
-    def is_whole(envelope: Column) -> Column:
-        return F.get(envelope["items"], 1)["end"] == "reached"
+    def content(envelope: Column) -> Column:
+        is_whole = envelope["broken"].isNull() & (F.get(envelope["items"], 1)["end"] == "reached")
+        return F.when(is_whole, F.get(envelope["items"], 0))
 
-    return F.get(_parse_if(wrapped, [StructField("items", ArrayType(data_type))], is_whole)["items"], 0)
+    schema = StructType().add("items", ArrayType(data_type)).add("broken", StringType())
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    return _with_value(F.from_json(wrapped, schema, options), content)
 
 
-def parse_plain_object(text: Column, strings: Iterable[str], numbers: Iterable[str]) -> Column:
-    """A quick parse of the usual message: a flat object whose ``numbers``, if present, are finite or null.
+def parse_members(text: Column) -> Column:
+    """An object's members as an array of ``(key, string, number)``, or null if the text is no object.
 
-    Returns a struct of the named members, or null for any other text, which then needs ``JsonMembers``.
+    ``string`` and ``number`` are null unless the value has that type. A map of strings cannot tell ``1`` from
+    ``"1"``, so a space is first put after every quote. It means nothing after a closing quote, and marks every key
+    and string after an opening one.
     """
-    numbers = list(numbers)
-    fields = [StructField(name, StringType()) for name in strings] + [StructField(n, DoubleType()) for n in numbers]
-    ends_at_first_brace = F.concat(F.substring_index(text, "}", 1), F.lit("}")) == text
 
-    def all_finite(parsed: Column) -> Column:
-        return is_finite(F.array_max(F.array(F.lit(0.0), *(F.abs(parsed[name]) for name in numbers))))
+    def unmarked(marked: Column) -> Column:
+        return F.replace(F.substr(marked, F.lit(2)), F.lit('" '), F.lit('"'))
 
-    return F.when(ends_at_first_brace, _parse_if(text, fields, all_finite))
+    def typed(entry: Column) -> Column:
+        value = entry["value"]
+        is_string = value.startswith(" ")
+        return F.struct(
+            unmarked(entry["key"]).alias("key"),
+            F.when(is_string, unmarked(value)).alias("string"),
+            # Spark hands over a bare NaN or Infinity in quotes.
+            F.when(~is_string, F.replace(value, F.lit('"')).try_cast("double")).alias("number"),
+        )
 
+    members = parse_object(F.replace(text, F.lit('"'), F.lit('" ')), MapType(StringType(), StringType()))
+    return F.transform(F.map_entries(members), typed)
 
-class JsonMembers:
-    """Reads a column made by ``parse``: an object's members with their JSON types. Of repeated keys the last counts.
 
-    A map of strings cannot tell ``1`` from ``"1"``. So ``parse`` first puts a space after every quote, which
-    means nothing after a closing quote and marks every key and string after an opening one.
-    """
+def member(members: Column, key: Column | str) -> Column:
+    """The one of ``parse_members`` with this key, or null. Of repeated keys the last counts."""
+    return F.try_element_at(F.filter(members, lambda candidate: candidate["key"] == key), F.lit(-1))
 
-    def __init__(self, parsed: Column) -> None:
-        self.is_object = parsed.isNotNull()
-        self._keys, self._values = parsed["key"], parsed["value"]
 
-    @staticmethod
-    def parse(text: Column) -> Column:
-        marked = F.replace(text, F.lit('"'), F.lit('" '))
-        return F.reverse(F.map_entries(parse_object(marked, MapType(StringType(), StringType()))))
+def is_plain_object(text: Column, string_key: str, number_keys: Sequence[str] | None = None) -> Column:
+    """Whether the text is an object as senders usually write it: on one line, with one string and else only numbers.
 
-    def has(self, name: str) -> Column:
-        return F.array_contains(self._keys, _marked(name))
+    The numbers may have the given keys, by default any. Checking this takes a third of the time of
+    ``parse_members``, which every text that fails the check still needs.
+    """
+    key = r"\w++" if number_keys is None else "|".join(map(re.escape, number_keys))
+    number = rf'"(?:{key})": ?(?:{_NUMBER})'
+    string = rf'"{re.escape(string_key)}": ?"[^"\\\x00-\x1f]*+"'
+    return text.rlike(rf"^\{{(?:{number}, ?)*+{string}(?:, ?{number})*+\}}\z")
 
-    def has_other_than(self, names: Iterable[str]) -> Column:
-        return F.size(F.array_except(self._keys, F.lit([_marked(name) for name in names]))) > 0
 
-    def string(self, name: str) -> Column:
-        """The member if it is a string, else null."""
-        value = self._value(name)
-        return F.when(value.startswith(" "), F.replace(F.substr(value, F.lit(2)), F.lit('" '), F.lit('"')))
+def parse_fields(text: Column, string_key: str, number_keys: Sequence[str]) -> Column:
+    """A struct of an object's named members, each null unless it has the stated type."""
 
-    def number(self, name: str) -> Column:
-        """The member if it is a number, else null. Spark hands over NaN and the infinities in quotes."""
-        value = self._value(name)
-        return F.when(~value.startswith(" "), F.btrim(value, F.lit('"')).try_cast("double"))
+    def from_members(members: Column) -> Column:
+        numbers = (member(members, key)["number"].alias(key) for key in number_keys)
+        return F.struct(member(members, string_key)["string"].alias(string_key), *numbers)
 
-    def _value(self, name: str) -> Column:
-        return F.get(self._values, (F.array_position(self._keys, _marked(name)) - 1).cast("int"))
+    schema = StructType([StructField(string_key, StringType()), *(StructField(k, DoubleType()) for k in number_keys)])
+    careful = _with_value(parse_members(text), from_members)
+    return F.when(is_plain_object(text, string_key), F.from_json(text, schema)).otherwise(careful)
 
 
 def bare_nan_to_null(text: Column) -> Column:
@@ -100,11 +104,6 @@ def message_payload(event_time_text: Column, numbers: Mapping[str, Column]) -> C
     return F.concat(F.lit('{"event_time":"'), event_time_text, F.lit('"'), F.concat_ws("", *members), F.lit("}"))
 
 
-def _parse_if(text: Column, fields: list[StructField], condition: Callable[[Column], Column]) -> Column:
-    """The parsed struct if it had no error and meets the condition. Filtering an array of it parses only once."""
-    parsed = F.from_json(text, StructType([*fields, StructField(_BROKEN, StringType())]), _OPTIONS)
-    return F.get(F.filter(F.array(parsed), lambda struct: struct[_BROKEN].isNull() & condition(struct)), 0)
-
-
-def _marked(name: str) -> str:
-    return " " + name.replace('"', '" ')
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

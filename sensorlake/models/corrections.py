@@ -50,7 +50,8 @@ def estimate_ozone(history: DataFrame, cutoff: datetime) -> DataFrame:
     is_early = F.col("window_start") < as_utc(cutoff)
     split = F.when(F.isnull("measured"), "missing").when(is_early, "train").otherwise("test")
     inputs = [F.log1p(clamp("no2_ppm_mean", 0, 2) * 1000).alias("no2"), usable_mean(O3).alias("measured")]
-    hours = materialize(_with_weather(history.where(is_finite("no2_ppm_mean")), *inputs).withColumn("data_split", split))
+    known = _with_weather(history.where(is_finite("no2_ppm_mean")), *inputs)
+    hours = materialize(known.withColumn("data_split", split))
 
     angle = utc_hour("window_start") * (math.tau / 24)
     daily_waves = [wave(harmonic * angle) for harmonic in (1, 2) for wave in (F.sin, F.cos)]

@@ -32,8 +32,9 @@ def cluster_profiles(history: DataFrame, clusters: int = 4, seed: int = 1) -> Da
     profiles, count = materialize_counted(daily_profiles(history))
     if count:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster_id").fit(points)
-        assigned = materialize(model.transform(points).drop("features"))
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, solver="row", predictionCol="cluster_id")
+        assigned = materialize(k_means.fit(points).transform(points).drop("features"))
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     # The fitted centres lag the final assignment by one step. There is one row per cluster to broadcast.

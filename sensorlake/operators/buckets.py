@@ -34,17 +34,17 @@ def with_previous(
 
     Rows must be unique by key and time. A silence between two may have any length.
     """
-    bucketed = rows.select(
-        *keys, time, F.struct(time, *columns).alias("entry"), period_number(time, bucket_seconds).alias("bucket")
-    )
+    fields = [time, *columns]
+    bucketed = rows.withColumn("bucket", period_number(time, bucket_seconds))
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy(time)
-    inside = bucketed.select(*keys, "entry", F.lag("entry").over(in_bucket).alias("previous"))
+    inside = bucketed.select(*keys, *fields, F.lag(F.struct(*fields)).over(in_bucket).alias("previous"))
+    closing = F.struct(*(F.max_by(name, time).alias(name) for name in fields))
     across = (
         bucketed.groupBy(*keys, "bucket")
-        .agg(F.min("entry").alias("entry"), F.max("entry").alias("closing"))
-        .select(*keys, "entry", F.lag("closing").over(Window.partitionBy(*keys).orderBy("bucket")).alias("previous"))
+        .agg(closing.alias("closing"), *(F.min_by(name, time).alias(name) for name in fields))
+        .select(*keys, *fields, F.lag("closing").over(Window.partitionBy(*keys).orderBy("bucket")).alias("previous"))
     )
-    return inside.where(F.isnotnull("previous")).unionByName(across).select(*keys, "entry.*", "previous")
+    return inside.where(F.isnotnull("previous")).unionByName(across)
 
 
 def with_least_ahead(

@@ -76,7 +76,7 @@ def sample_on_grid(
     """
     candidates = (
         rows.where(grid.reaches(time, lookback_seconds))
-        .groupBy(*keys, grid.first_step_from(F.unix_micros(time)).alias("first_step"))
+        .groupBy(grid.first_step_from(F.unix_micros(time)).alias("first_step"), *keys)
         .agg(F.max(F.struct(time, *columns)).alias("latest"))
         .select(*keys, "first_step", "latest.*")
     )

@@ -30,7 +30,9 @@ def rank_missing_columns(counts: DataFrame) -> DataFrame:
     """Turn ``filled_counts`` into percentages, halves to even, and ranks. There is only one row per column."""
     missing = F.col("total_rows") - F.col("filled_rows")
     percentage = F.rint(F.try_divide(missing * 10_000.0, "total_rows")) / 100
-    profile = counts.select("column_name", "total_rows", missing.alias("missing_count"), percentage.alias("missing_pct"))
+    profile = counts.select(
+        "column_name", "total_rows", missing.alias("missing_count"), percentage.alias("missing_pct")
+    )
     return profile.withColumn("missing_rank", F.row_number().over(Window.orderBy(F.desc("missing_pct"), "column_name")))
 
 

@@ -17,7 +17,7 @@ def find_runs(
     """For each key and column, the runs of at least ``min_length`` equal values. Nulls are skipped.
 
     The columns share one type. Keys and ``order`` are never null, and together they are unique. A run has its keys,
-    ``column_name``, ``value``, ``length``, and the ``order`` of its two ends as the structs ``opening`` and ``closing``.
+    ``column_name``, ``value`` and ``length``, and the ``order`` of its ends as the structs ``opening`` and ``closing``.
 
     Rows are sorted into equal ranges, so even one key at one moment is spread over many tasks. A window could not
     use that order without a second shuffle, and one sort per column. Runs are found per Arrow batch instead, and

@@ -58,7 +58,10 @@ def profile_files(files: DataFrame, unreadable: StoredTable) -> DataFrame:
         return F.struct(name.alias("column_name"), F.size(filled).alias("filled_rows"))
 
     per_file = parse_exports(files).select(
-        "file_id", "file_name", F.array_size("cell_rows").alias("row_count"), F.transform("names", counted).alias("counts")
+        "file_id",
+        "file_name",
+        F.array_size("cell_rows").alias("row_count"),
+        F.transform("names", counted).alias("counts"),
     )
     summaries, total_rows = materialize_with(per_file, F.sum("row_count"))
     unreadable.replace(summaries.where(F.isnull("row_count")).select("file_id", "file_name"))

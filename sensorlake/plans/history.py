@@ -6,7 +6,9 @@ station is bounded by the calendar, however much the station reported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.aqi import health_category
@@ -34,6 +36,8 @@ from sensorlake.rules import (
 HOURS_FOR_A_DAY = 18
 HOURS_FOR_EIGHT = 6
 
+NOWCAST_HOURS = 12
+
 # Indices this close are taken to be equal.
 _TIE = 1e-6
 
@@ -70,6 +74,26 @@ def scored_hours(history: DataFrame, rules: Rules) -> DataFrame:
     return distinct_hours(with_indices(history, rules, ONE_HOUR.min_count))
 
 
+def continuous_levels(history: DataFrame, level: Column, longest_gap: int | None = None) -> DataFrame:
+    """The ``level`` of every hour from a station's first to its last; it is null unless the hour ``is_stored``.
+
+    With ``longest_gap``, only that many hours of a longer absence are listed.
+    """
+    hour, is_stored = hour_number(), F.col("offset") == 0
+    absent = F.coalesce(F.lead(hour).over(_in_time_order()) - hour - 1, F.lit(0))
+    return (
+        distinct_hours(history.select("station_id", "window_start", level.alias("level")))
+        .withColumn("absent", F.least(absent, F.lit(longest_gap)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "absent")))
+        .select(
+            "station_id",
+            plus_seconds("window_start", F.col("offset") * HOUR_SECONDS).alias("window_start"),
+            is_stored.alias("is_stored"),
+            F.when(is_stored, F.col("level")).alias("level"),
+        )
+    )
+
+
 def with_city(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """The rows of registered stations that have a city."""
     return rows.join(stations.where(F.isnotnull("city")).select("station_id", "city"), "station_id")
@@ -77,15 +101,14 @@ def with_city(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 def with_episode(hours: DataFrame) -> DataFrame:
     """Add ``episode``, a number that a station's consecutive hours share and no other of its hours has."""
-    position = F.row_number().over(Window.partitionBy("station_id").orderBy("window_start"))
-    return hours.withColumn("episode", hour_number() - position)
+    return hours.withColumn("episode", hour_number() - F.row_number().over(_in_time_order()))
 
 
 def category_hours(history: DataFrame, rules: Rules) -> DataFrame:
     """How many of each station's hours fell in each health category, or had no index."""
     return (
         scored_hours(history, rules)
-        .groupBy("station_id", _category().alias("category"))
+        .groupBy("station_id", _category("aqi_max").alias("category"))
         .agg(F.count("*").alias("hour_count"))
         .withColumn("hour_share", F.col("hour_count") / F.sum("hour_count").over(Window.partitionBy("station_id")))
     )
@@ -93,10 +116,10 @@ def category_hours(history: DataFrame, rules: Rules) -> DataFrame:
 
 def category_moves(history: DataFrame, rules: Rules) -> DataFrame:
     """How hours would move between health categories if the corrected index replaced the original."""
-    original = with_indices(history, rules, ONE_HOUR.min_count).withColumn("original_category", _category())
+    original = with_indices(history, rules, ONE_HOUR.min_count).withColumnRenamed("aqi_max", "original")
     return (
         distinct_hours(with_corrected_indices(original, rules, ONE_HOUR.min_count))
-        .groupBy("original_category", _category().alias("corrected_category"))
+        .groupBy(_category("original").alias("original_category"), _category("aqi_max").alias("corrected_category"))
         .agg(F.count("*").alias("hour_count"), F.count_distinct("station_id").alias("station_count"))
     )
 
@@ -136,22 +159,21 @@ def nowcast(history: DataFrame) -> DataFrame:
 
     It needs two of the last three hours.
     """
-    by_hour = Window.partitionBy("station_id").orderBy("hour")
-    used = F.collect_list(F.when(F.isnotnull("level"), F.struct("hour", "level"))).over(by_hour.rangeBetween(-11, 0))
-    is_current = F.count("level").over(by_hour.rangeBetween(-2, 0)) >= 2
-    steadiness = F.coalesce(F.try_divide(F.array_min("used.level"), F.array_max("used.level")), F.lit(1.0))
+    earlier = {f"level_{age}": F.lag("level", age).over(_in_time_order()) for age in range(NOWCAST_HOURS)}
+    levels = [F.col(name) for name in earlier]
+    used = [level.isNotNull().cast("int") for level in levels]
+    steadiness = F.coalesce(F.try_divide(F.least(*levels), F.greatest(*levels)), F.lit(1.0))
 
-    def add(sums: Column, past: Column) -> Column:
-        weight = F.col("weight_factor") ** (F.col("hour") - past["hour"])
-        return F.array(sums[0] + weight * past["level"], sums[1] + weight)
+    def discounted_sum(terms: list[Column]) -> Column:
+        return functools.reduce(lambda older, term: older * F.col("weight_factor") + term, reversed(terms))
 
-    weighted_mean = F.aggregate("used", F.lit([0.0, 0.0]), add, lambda sums: F.try_divide(sums[0], sums[1]))
+    weighted_mean = F.try_divide(discounted_sum(list(map(F.zeroifnull, levels))), discounted_sum(used))
     return (
-        distinct_hours(history.select("station_id", "window_start", concentration(PM2_5).alias("level")))
-        .withColumn("hour", hour_number())
-        .withColumns({"used": used, "is_current": is_current})
-        .withColumn("weight_factor", F.when(F.col("is_current"), F.greatest(steadiness, F.lit(0.5))))
-        .withColumns({"hours_used": F.size("used"), "nowcast": weighted_mean})
+        continuous_levels(history, concentration(PM2_5), longest_gap=NOWCAST_HOURS)
+        .withColumns(earlier)
+        .where("is_stored")
+        .withColumn("weight_factor", F.when(sum(used[:3]) >= 2, F.greatest(steadiness, F.lit(0.5))))
+        .withColumns({"hours_used": sum(used), "nowcast": weighted_mean})
         .select("station_id", "window_start", "hours_used", "weight_factor", "nowcast")
     )
 
@@ -253,6 +275,10 @@ def diurnal_profile(history: DataFrame, stations: DataFrame) -> DataFrame:
     return pollutants.select("city", "pollutant", "weekend", "hour_of_day", *figures)
 
 
+def _in_time_order() -> WindowSpec:
+    return Window.partitionBy("station_id").orderBy("window_start")
+
+
 def _aqi_date() -> Column:
     return utc_date("window_start").alias("aqi_date")
 
@@ -261,5 +287,5 @@ def _is_unhealthy() -> Column:
     return F.col("aqi_max") >= UNHEALTHY_INDEX
 
 
-def _category() -> Column:
-    return F.coalesce(health_category(F.col("aqi_max")), F.lit("No index"))
+def _category(index: str) -> Column:
+    return F.coalesce(health_category(F.col(index)), F.lit("No index"))

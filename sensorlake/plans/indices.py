@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.aqi import band_units, breakpoint_index, corrected_index, health_category
 from sensorlake.functions.values import valid_value
-from sensorlake.rules import FIVE_MINUTES, INDEX_COLUMNS, MEASURE_COLUMNS, POLLUTANTS, WEATHER_MEANS, Period, Rules
+from sensorlake.rules import (
+    FIVE_MINUTES,
+    INDEX_COLUMNS,
+    MEASURE_COLUMNS,
+    POLLUTANTS,
+    WEATHER_MEANS,
+    Period,
+    Pollutant,
+    Rules,
+)
 
 STATION = ("station_id",)
 POLLUTANT_COLUMNS = tuple(name for pollutant in POLLUTANTS for name in (pollutant.mean, pollutant.count))
@@ -61,21 +70,14 @@ def with_indices(means: DataFrame, rules: Rules, min_count: int) -> DataFrame:
     top band has no index, and NO2, whose bands are in ppb, never scores above 1. ``with_corrected_indices`` mends
     all three.
     """
-    indices = {
-        p.index: F.when(F.col(p.count) >= min_count, breakpoint_index(F.col(p.mean), rules.bands[p.name]))
-        for p in POLLUTANTS
-    }
-    return _with_overall(means, indices)
+    complete = means.withColumns({p.index: _complete_mean(p, min_count) for p in POLLUTANTS})
+    return _with_overall(complete, {p.index: breakpoint_index(F.col(p.index), rules.bands[p.name]) for p in POLLUTANTS})
 
 
 def with_corrected_indices(means: DataFrame, rules: Rules, min_count: int | None = None) -> DataFrame:
     """Add whole-number indices for every finite, non-negative mean; with ``min_count``, only for complete ones."""
-    units, indices = {}, {}
-    for p in POLLUTANTS:
-        cut = band_units(F.col(p.mean), p)
-        units[f"{p.name}_units"] = F.when(F.col(p.count) >= min_count, cut) if min_count else cut
-        indices[p.index] = corrected_index(F.col(f"{p.name}_units"), p, rules.bands[p.name])
-    return _with_overall(means.withColumns(units), indices).drop(*units)
+    units = means.withColumns({p.index: band_units(_complete_mean(p, min_count), p) for p in POLLUTANTS})
+    return _with_overall(units, {p.index: corrected_index(F.col(p.index), p, rules.bands[p.name]) for p in POLLUTANTS})
 
 
 def window_indices(
@@ -122,5 +124,10 @@ def missing_index_reasons(readings: DataFrame, rules: Rules, period: Period = FI
     )
 
 
+def _complete_mean(pollutant: Pollutant, min_count: int | None) -> Column:
+    mean = F.col(pollutant.mean)
+    return F.when(F.col(pollutant.count) >= min_count, mean) if min_count else mean
+
+
 def _with_overall(rows: DataFrame, sub_indices: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(dict(sub_indices)).withColumn("aqi_max", F.greatest(*sub_indices))

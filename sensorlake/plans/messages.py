@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensorlake.functions.expressions import any_of, evaluated_once
-from sensorlake.functions.json_text import JsonMembers, message_payload, parse_plain_object
+from sensorlake.functions.json_text import is_plain_object, member, message_payload, parse_fields, parse_members
 from sensorlake.functions.times import as_utc, format_event_time, parse_event_time, plus_seconds
 from sensorlake.rules import MEASURE_COLUMNS, REPORTING_SECONDS, Rules
 from sensorlake.sources.catalog import SCHEMAS
@@ -43,17 +43,24 @@ def decode_times(messages: DataFrame) -> DataFrame:
 
 def with_verdict(messages: DataFrame, rules: Rules) -> DataFrame:
     """Add the first way in which each payload breaks the contract, or ``accepted``, as ``verdict``."""
-    members, wire_names = JsonMembers(F.col("members")), rules.wire_names.values()
-    has_no_number = any_of(members.has(name) & members.number(name).isNull() for name in wire_names)
+    payload, members, wire_names = F.col("payload"), F.col("members"), list(rules.wire_names.values())
+    event_time = member(members, "event_time")
+    unknown_keys = F.array_except(members["key"], F.lit(["event_time", *wire_names]))
+    not_numbers = F.filter(members, lambda m: m["number"].isNull() & (m["key"] != "event_time"))
+    has_wrong_measure = F.exists(not_numbers, lambda m: member(members, m["key"])["number"].isNull())
     verdict = (
-        F.when(~members.is_object, "not_object")
-        .when(~members.has("event_time"), "missing_time")
-        .when(members.has_other_than(["event_time", *wire_names]), "unknown_key")
-        .when(members.string("event_time").isNull() | has_no_number, "wrong_type")
+        F.when(F.col("is_plain"), "accepted")
+        .when(members.isNull(), "not_object")
+        .when(event_time.isNull(), "missing_time")
+        .when(F.size(unknown_keys) > 0, "unknown_key")
+        .when(event_time["string"].isNull() | has_wrong_measure, "wrong_type")
         .otherwise("accepted")
     )
-    parsed = messages.withColumn("members", JsonMembers.parse(F.col("payload")))
-    return parsed.select(*messages.columns, evaluated_once(verdict.alias("verdict")))
+    return (
+        messages.withColumn("is_plain", is_plain_object(payload, "event_time", wire_names))
+        .withColumn("members", F.when(~F.col("is_plain"), parse_members(payload)))
+        .select(*messages.columns, evaluated_once(verdict.alias("verdict")))
+    )
 
 
 def enforce_contract(messages: DataFrame, rules: Rules, folder: str) -> DataFrame:
@@ -141,12 +148,8 @@ def _checked_lines(files: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _decode(messages: DataFrame, wire_names: Mapping[str, str]) -> DataFrame:
-    """Nearly all payloads take the quick parse; only the others are parsed a second time, member by member."""
-    payload, plain, members = F.col("payload"), F.col("plain"), JsonMembers(F.col("members"))
-    numbers = (F.coalesce(plain[name], members.number(name)).alias(column) for column, name in wire_names.items())
-    return (
-        messages.withColumn("plain", parse_plain_object(payload, ["event_time"], wire_names.values()))
-        .withColumn("members", F.when(plain.isNull(), JsonMembers.parse(payload)))
-        .withColumn("time_text", F.coalesce(plain["event_time"], members.string("event_time")))
-        .select(*messages.columns, evaluated_once(parse_event_time(F.col("time_text")).alias("event_time"), *numbers))
-    )
+    fields = F.col("fields")
+    event_time = parse_event_time(fields["event_time"]).alias("event_time")
+    measures = (fields[name].alias(column) for column, name in wire_names.items())
+    parsed = messages.withColumn("fields", parse_fields(F.col("payload"), "event_time", list(wire_names.values())))
+    return parsed.select(*messages.columns, evaluated_once(event_time, *measures))

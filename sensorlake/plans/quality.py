@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.expressions import any_of
-from sensorlake.functions.times import DAY_SECONDS, MICROS, as_utc, micros_between, period_number, period_start, utc_date
+from sensorlake.functions.times import (
+    DAY_SECONDS,
+    MICROS,
+    as_utc,
+    micros_between,
+    period_number,
+    period_start,
+    utc_date,
+)
 from sensorlake.functions.values import is_valid, rejection_status, valid_value
 from sensorlake.operators.groups import GROUP_LIMIT
 from sensorlake.operators.medians import with_group_medians

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.labels import series_name
 from sensorlake.functions.times import utc_date
 from sensorlake.functions.values import is_finite, is_valid
-from sensorlake.operators.reshaping import unpivot_groups
 from sensorlake.plans.quality import mask_out_of_range
 from sensorlake.rules import MEASURE_COLUMNS, POLLUTANTS, Rules
 from sensorlake.sources.store import StoredTable
@@ -16,22 +14,30 @@ from sensorlake.sources.store import StoredTable
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 # 2**14 registers give a standard error of 0.8 percent in at most 16 KB.
 HLL_BITS = 14
-# Ranks are off by at most one in this many values.
-QUANTILE_ACCURACY = 1000
+# Ranks are off by less than 0.3 percent in 99 of 100 cases, in about 24 KB.
+KLL_SIZE = 1000
 # Counts are off by at most 3.5 in this many values.
 TRACKED_VALUES = 4096
 
 
 def measure_percentiles(readings: DataFrame, rules: Rules) -> DataFrame:
     """The median and the 90th and 98th percentile of every station's valid values."""
-    sketches, cells = [], {}
-    for column in MEASURE_COLUMNS:
-        estimates = F.percentile_approx(column, list(PERCENTILES.values()), QUANTILE_ACCURACY)
-        sketches += [F.count(column).alias(f"{column}_n"), estimates.alias(column)]
-        cells[column] = [f"{column}_n", *(F.get(column, place) for place in range(len(PERCENTILES)))]
-    stations = mask_out_of_range(readings, rules).groupBy("station_id").agg(*sketches)
-    measures = unpivot_groups(stations, ["station_id"], cells, "measure", ["value_count", *PERCENTILES])
-    return measures.where(F.col("value_count") > 0)
+    summaries = (
+        F.struct(F.count(column).alias("value_count"), F.kll_sketch_agg_double(column, KLL_SIZE).alias("sketch"))
+        for column in MEASURE_COLUMNS
+    )
+    estimates = (
+        F.kll_sketch_get_quantile_double("summary.sketch", F.lit(rank)).alias(name)
+        for name, rank in PERCENTILES.items()
+    )
+    return (
+        mask_out_of_range(readings, rules)
+        .groupBy("station_id")
+        .agg(*(summary.alias(column) for column, summary in zip(MEASURE_COLUMNS, summaries)))
+        .unpivot("station_id", None, "measure", "summary")
+        .where(F.col("summary.value_count") > 0)
+        .select("station_id", "measure", "summary.value_count", *estimates)
+    )
 
 
 def summarise_active_stations(summaries: StoredTable, readings: DataFrame, rules: Rules) -> None:
@@ -72,14 +78,19 @@ def active_stations(summaries: DataFrame, trailing_days: int = 7) -> DataFrame:
 
 
 def series_cardinality(samples: DataFrame) -> DataFrame:
-    """Per metric and label, how many series carry it and how many values it takes."""
+    """Per metric and label, how many series carry it and how many values it takes.
+
+    Samples are counted per set of labels first, so that a series is taken apart once and not for every scrape.
+    """
+    present = F.sort_array(F.filter("entries", lambda entry: entry["value"] != ""))
     return (
-        samples.withColumn("series", F.xxhash64(series_name()))
-        .select("metric", "series", F.explode("labels").alias("label_name", "label_value"))
-        .where(F.col("label_value") != "")
+        samples.groupBy("metric", F.map_entries("labels").alias("entries"))
+        .count()
+        .withColumn("series", F.xxhash64(present))
+        .select("*", F.inline(present).alias("label_name", "label_value"))
         .groupBy("metric", "label_name")
         .agg(
-            F.count("*").alias("sample_count"),
+            F.sum("count").alias("sample_count"),
             F.hll_sketch_estimate(F.hll_sketch_agg("series", HLL_BITS)).alias("series_estimate"),
             F.hll_sketch_estimate(F.hll_sketch_agg("label_value", HLL_BITS)).alias("value_estimate"),
         )

@@ -8,18 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import EARTH_RADIUS_KM, distance_km
-from sensorlake.functions.times import HOUR_SECONDS, utc_date
+from sensorlake.functions.times import utc_date
 from sensorlake.operators.components import connected_components
 from sensorlake.operators.neighbours import NEIGHBOUR_KM, nearby_sites, station_sites
 from sensorlake.operators.reshaping import union_by_name
-from sensorlake.plans.history import (
-    HOURS_FOR_A_DAY,
-    distinct_hours,
-    hour_number,
-    usable_mean,
-    usable_pm2_5,
-    with_episode,
-)
+from sensorlake.plans.history import HOURS_FOR_A_DAY, continuous_levels, usable_mean, usable_pm2_5, with_episode
 from sensorlake.rules import PM2_5, UNHEALTHY_PM2_5
 from sensorlake.sources.workspace import materialize, materialize_with
 
@@ -122,8 +115,7 @@ def fill_from_neighbours(history: DataFrame, stations: DataFrame, radius_km: flo
     """
     sites = station_sites(stations)
     near = materialize(nearby_sites(sites, radius_km))
-    levels = history.select("station_id", "window_start", usable_mean(PM2_5).alias("level"))
-    hours = materialize(_with_absent_hours(distinct_hours(levels)).join(sites, "station_id"))
+    hours = materialize(continuous_levels(history, usable_mean(PM2_5)).join(sites, "station_id"))
     has_level = F.isnotnull("level")
     holes = hours.where(~has_level).drop("level")
 
@@ -131,12 +123,12 @@ def fill_from_neighbours(history: DataFrame, stations: DataFrame, radius_km: flo
     waiting = holes.groupBy(*_SITE_HOUR).agg(F.count("*").alias("stations"))
     passes, unfinished = [], True
     while unfinished:
-        sources = offered.select(F.col("site").alias("near_site"), "window_start", "level", F.col("stations").alias("n"))
+        sources = offered.withColumnsRenamed({"site": "near_site", "stations": "weight"})
         estimates = (
             waiting.join(near, "site")
             .join(sources, ["near_site", "window_start"], "left")
             .groupBy(*_SITE_HOUR, "stations")
-            .agg((F.sum(F.col("level") * F.col("n")) / F.sum("n")).alias("level"))
+            .agg((F.sum(F.col("level") * F.col("weight")) / F.sum("weight")).alias("level"))
         )
         outcome, unfinished = materialize_with(estimates, F.bool_or(has_level) & F.bool_or(~has_level))
         offered, waiting = outcome.where(has_level), outcome.where(~has_level).drop("level")
@@ -145,20 +137,6 @@ def fill_from_neighbours(history: DataFrame, stations: DataFrame, radius_km: flo
     return filled.select("station_id", "window_start", "fill_round", F.col("level").alias("pm2_5_estimate"))
 
 
-def _with_absent_hours(levels: DataFrame) -> DataFrame:
-    """Add the hours that are absent between each station's first and last, with a null ``level``."""
-    next_hour = F.lead(hour_number()).over(Window.partitionBy("station_id").orderBy("window_start"))
-    return (
-        levels.withColumn("until", F.coalesce(next_hour - 1, hour_number()))
-        .withColumn("hour", F.explode(F.sequence(hour_number(), "until")))
-        .select(
-            "station_id",
-            F.timestamp_seconds(F.col("hour") * HOUR_SECONDS).alias("window_start"),
-            F.when(F.col("hour") == hour_number(), F.col("level")).alias("level"),
-        )
-    )
-
-
 def _grid_points(sites: DataFrame, radius_km: float) -> DataFrame:
     """The grid points within each station's radius and their distance ``km``, found in a box around the circle."""
     lat, lon = F.col("site.lat"), F.col("site.lon")

@@ -6,12 +6,12 @@ Each row says in ``merge_action`` what last happened to it: it was ``kept`` as f
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import as_utc, epoch_micros, period_start, utc_date
+from sensorlake.functions.times import MICROS, as_utc, epoch_micros, period_start, utc_date
 from sensorlake.functions.values import is_finite
 from sensorlake.plans.indices import MEAN_COLUMNS, window_indices, window_means, window_totals
 from sensorlake.rules import FIVE_MINUTES, ONE_HOUR, POLLUTANTS, WEATHER_MEANS, Period, Rules
@@ -33,13 +33,19 @@ def as_stored_windows(windows: DataFrame) -> DataFrame:
     return _with_window_date(windows.withColumns(unrevised))
 
 
+def settled_readings(readings: DataFrame, until: datetime, period: Period = FIVE_MINUTES) -> DataFrame:
+    """The readings whose window had ended by a time. Beside a live service, only those should be rebuilt."""
+    first_open = as_utc(until) - timedelta(microseconds=epoch_micros(until) % (period.seconds * MICROS))
+    return readings.where(F.col("event_time") < first_open)
+
+
 def backfill_windows(store: StoredTable, readings: DataFrame, rules: Rules, period: Period = FIVE_MINUTES) -> None:
     """Rebuild every window that holds one of the readings. Other stored windows stay."""
     store.upsert(as_stored_windows(window_indices(readings, rules, period)), WINDOW_KEYS)
 
 
 def revise_windows(
-    store: StoredTable, archive: DataFrame, stored_since: datetime, rules: Rules, period: Period = FIVE_MINUTES
+    store: StoredTable, archive: DataFrame, stored_since: datetime | None, rules: Rules, period: Period = FIVE_MINUTES
 ) -> None:
     """Bring the index store up to date with the readings archived since a time. Only their dates are rewritten.
 
@@ -48,7 +54,8 @@ def revise_windows(
     """
     window_date = utc_date(period_start("event_time", period.seconds)).alias("window_date")
     timed = archive.where(F.isnotnull("event_time"))
-    dates = store.dates_in(timed.where(F.col("stored_at") >= as_utc(stored_since)).select(window_date))
+    new = timed.where(F.col("stored_at") >= as_utc(stored_since)) if stored_since else timed
+    dates = store.dates_in(new.select(window_date))
     if not dates:
         return
     date = F.col("event_date") if "event_date" in archive.columns else window_date
@@ -72,7 +79,8 @@ def revise_windows(
 
 def start_history(store: StoredTable, history: DataFrame) -> None:
     """Fill an hourly store from existing hourly means, each hour once."""
-    store.replace(_with_window_date(history.dropDuplicates(list(WINDOW_KEYS)).withColumn("merge_action", F.lit("kept"))))
+    hours = history.dropDuplicates(list(WINDOW_KEYS))
+    store.replace(_with_window_date(hours.withColumn("merge_action", F.lit("kept"))))
 
 
 def merge_into_history(store: StoredTable, archive: DataFrame, rules: Rules, until: datetime | None = None) -> bool:

@@ -79,7 +79,8 @@ def means(source: str, minutes: int = 5, keys: str = "station_id", start: str |
     """Means and counts of valid values per window, which starts at ``start`` or is aligned to the epoch."""
     start = start or f"time_bucket(INTERVAL {minutes} MINUTE, event_time)"
     pollutants = per_pollutant("avg({measure}) AS {mean}, count({measure}) AS {name}_count")
-    return f"""(SELECT * REPLACE (o3_ppm_mean / 1000 AS o3_ppm_mean), window_start + INTERVAL {minutes} MINUTE window_end
+    return f"""(SELECT * REPLACE (o3_ppm_mean / 1000 AS o3_ppm_mean),
+            window_start + INTERVAL {minutes} MINUTE AS window_end
         FROM (SELECT {keys}, {start} AS window_start, count(*) AS reading_count, {pollutants},
                 avg(temperature) AS temp_mean, avg(humidity) AS humidity_mean, avg(bme_pressure) AS pressure_mean
             FROM {masked(source)} WHERE event_time IS NOT NULL GROUP BY ALL))"""
@@ -168,7 +169,8 @@ csv_lines AS (
             FROM csv_texts)))"""
 
 SERIES_NAME = """metric || '{' || array_to_string(list_transform(
-    list_sort(list_filter(map_entries(labels), lambda e: e.value <> '')), lambda e: e.key || '=' || e.value), ',') || '}'"""
+    list_sort(list_filter(map_entries(labels), lambda e: e.value <> '')),
+    lambda e: e.key || '=' || e.value), ',') || '}'"""
 SAMPLES = f"""samples AS (
     SELECT metric, {SERIES_NAME} AS series, {utc("ts")} AS ts, max(sample_value) AS value,
         any_value(labels['instance']) AS instance, any_value(labels['area']) AS area

@@ -39,7 +39,8 @@ METADATA_DISTINCT_VALUES = each(
     UNION,
 )
 
-DEVICE_CAPABILITIES = f"""SELECT device_id, column_name, count(*) FILTER (filled) AS filled_rows, count(*) AS device_rows
+DEVICE_CAPABILITIES = f"""SELECT device_id, column_name, count(*) FILTER (filled) AS filled_rows,
+    count(*) AS device_rows
 FROM {_filled(_USED_TEXTS, _USED_NUMBERS)} WHERE device_id IS NOT NULL GROUP BY ALL HAVING filled_rows > 0"""
 
 SPLIT_BY_DEVICE = f"""WITH {DEVICE_ROWS}, capabilities AS ({DEVICE_CAPABILITIES})

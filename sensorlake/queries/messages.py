@@ -39,8 +39,8 @@ def republish_archive(spark: SparkSession, folder: str) -> DataFrame:
     return topic.read(spark).select(
         F.col("message_id").alias("reading_id"),
         "station_id",
-        F.regexp_extract("payload", '"event_time":"([^"]*)"', 1).alias("event_time_text"),
-        F.regexp_count("payload", F.lit(',"')).alias("measure_keys"),
+        F.split("payload", '"', 5)[3].alias("event_time_text"),
+        (F.size(F.split("payload", ",")) - 1).alias("measure_keys"),
         "payload",
     )
 

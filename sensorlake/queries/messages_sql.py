@@ -1,4 +1,4 @@
-"""What the queries in ``messages`` return, in DuckDB's SQL. The spelling of payloads is free, so publishing has none."""
+"""What the queries in ``messages`` return, in DuckDB's SQL. Publishing is tested by round trip instead."""
 
 from sensorlake.queries.common_sql import MESSAGES, each, rule
 

@@ -30,7 +30,8 @@ def _growth(metrics: str, seconds: int) -> str:
             IF(tail * spacings >= 1.1 * span, span / spacings / 2, tail) AS end_gap
         FROM ranges)
     SELECT series, instance, step, delta * (span + end_gap
-        + IF(delta > 0 AND first_value >= 0, least(start_gap, span * first_value / delta), start_gap)) / span AS increase
+        + IF(delta > 0 AND first_value >= 0, least(start_gap, span * first_value / delta), start_gap)
+    ) / span AS increase
     FROM gaps)"""
 
 

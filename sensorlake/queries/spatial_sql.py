@@ -23,7 +23,8 @@ days AS (
     GROUP BY ALL HAVING count(*) >= 18),
 parallels AS (SELECT *, (round(lat * 100) + unnest(range(-3, 4)))::INT AS lat_index FROM placed),
 points AS (
-    SELECT station_id, lat_index, ((round(lon * 100) + unnest(range(-20, 21)) + 54000) % 36000 - 18000)::INT AS lon_index
+    SELECT station_id, lat_index,
+        ((round(lon * 100) + unnest(range(-20, 21)) + 54000) % 36000 - 18000)::INT AS lon_index
     FROM parallels),
 distances AS (
     SELECT station_id, lat_index, lon_index, {_KM} AS km

@@ -36,6 +36,10 @@ STREAM_LATEST_READINGS = f"""WITH {MESSAGES}
 SELECT station_id, message_id, event_time, {ALL_MEASURES} FROM messages WHERE event_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY event_time DESC, message_id DESC) = 1"""
 
+# Any message of a set of copies may be kept, so this leaves out ``message_id``.
+DISTINCT_MESSAGES = f"""WITH {MESSAGES}
+SELECT DISTINCT station_id, payload, event_time FROM messages WHERE event_time IS NOT NULL"""
+
 STREAM_SLIDING_HOUR_AQI = f"""WITH {MESSAGES},
 spread AS (
     SELECT *, time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(5 * unnest(range(12))) AS start FROM messages)

@@ -25,10 +25,6 @@ class Band(NamedTuple):
     i_low: float
     i_high: float
 
-    @property
-    def slope(self) -> float:
-        return (self.i_high - self.i_low) / (self.c_high - self.c_low)
-
 
 @dataclass(frozen=True)
 class Pollutant:

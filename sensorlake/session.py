@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # HotSpot does not compile longer methods, so Spark should rather split the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column triples the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

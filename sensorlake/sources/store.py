@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -49,6 +50,7 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    date_column: str | None = None
     folders: list[str] = field(default_factory=list)
     progress: Mapping[str, int] = field(default_factory=dict)
 
@@ -68,13 +70,14 @@ class Version:
 
 
 class StoredTable:
-    """A table at a path, optionally partitioned by one date column."""
+    """A table at a path. A new one is partitioned by ``date_column``, if given; an existing one remembers its own."""
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
         self.spark = spark
-        self.date_column = date_column
         self._root = Folder(spark, path)
         self.path = self._root.path
+        existing = self.version()
+        self.date_column = existing.date_column if existing.number else date_column
 
     def version(self) -> Version:
         """The newest version. Numbers have no gaps, so a binary search finds it without listing them all."""
@@ -136,6 +139,14 @@ class StoredTable:
         others = self.read(base, dates).join(rows.select(*keys).distinct(), list(keys), "left_anti")
         self.replace(others.unionByName(rows, allowMissingColumns=True), dates, base)
 
+    def merge_writes(self) -> None:
+        """Rewrite the dates, or the unpartitioned table, whose rows came in more than one write."""
+        base, dates = self.version(), None
+        if self.date_column:
+            dates = {day for day, writes in Counter(map(_date_of, base.folders)).items() if writes > 1}
+        if len(base.folders_of(dates)) > 1:
+            self.replace(self.read(base, dates), dates, base)
+
     def dates_in(self, rows: DataFrame) -> set[date | None]:
         """The partitions that rows belong to: at most one per calendar day."""
         return {row[0] for row in rows.select(self.date_column).distinct().collect()}
@@ -171,6 +182,7 @@ class StoredTable:
             successor = Version(
                 number=newest.number + 1,
                 schema=_widened(newest.schema, schema) if kept else schema.jsonValue(),
+                date_column=self.date_column,
                 folders=kept + added,
                 progress={**newest.progress, **dict([progress] if progress else [])},
             )

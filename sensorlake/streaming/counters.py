@@ -14,7 +14,7 @@ from sensorlake.streaming.runner import StreamRunner
 def start_reset_detection(
     samples: DataFrame, resets: StoredTable, state: StoredTable, runner: StreamRunner
 ) -> StreamingQuery:
-    """Append every fall of a counter. A sample older than one from an earlier batch is too late to judge.
+    """Append every fall of a counter. A sample older than one from an earlier batch comes too late, and is skipped.
 
     The state is a table of last samples rather than per-key state in Python, so that a long backlog of one series
     is ordered by many tasks. It is written after the resets, which makes a retry safe.

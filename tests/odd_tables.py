@@ -7,6 +7,7 @@ edges of windows, bands and tolerances come up all the time. One station holds a
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 from sensorlake.plans import dashboards
 from sensorlake.rules import DEVICE_MEASURES, POLLUTANTS, STANDARD_RULES
@@ -49,7 +50,7 @@ def write_empty_tables(folder):
 
 def write_odd_tables(folder, seed=7):
     rng = random.Random(seed)
-    devices = [(f"{kind}/{station}.{n}", station, kind) for station in (1, 2) for kind in DEVICE_MEASURES for n in (0, 1)]
+    devices = [(f"{kind}/{station}.{n}", station, kind) for station, kind, n in product((1, 2), DEVICE_MEASURES, "01")]
     devices += [("lonely", 3, "particulate"), ("other", 1, "other"), ("kindless", 1, None)]
     tables = {
         **_RULE_TABLES,
@@ -58,7 +59,7 @@ def write_odd_tables(folder, seed=7):
         "raw_readings": raw_readings(rng),
         "sensor_messages": sensor_messages(rng),
         "hourly_history": hourly_history(rng),
-        "monitor_hours": [(1, HISTORY_START + timedelta(hours=n), rng.choice((5.0, 9.0, *BAD_VALUES))) for n in range(99)],
+        "monitor_hours": monitor_hours(rng),
         "device_readings": [{"row_id": n, **_device_row(rng, devices)} for n in rng.sample(range(-50, 5000), 1500)],
         "export_files": export_files(rng, devices),
         "csv_files": csv_files(rng),
@@ -91,7 +92,7 @@ def sensor_messages(rng):
         station, start, levels = rng.choice(REPORTERS), NOW + timedelta(minutes=5 * rng.randrange(24)), _levels(rng)
         for _ in range(rng.choice((1, 15, 40, 200))):
             time = start + timedelta(seconds=15 * rng.randrange(21))
-            members = {STANDARD_RULES.measure(column).wire_name: value for column, value in _values(rng, levels).items()}
+            members = {STANDARD_RULES.wire_names[column]: value for column, value in _values(rng, levels).items()}
             members |= rng.choice([{}] * 30 + [{"humidity": "5"}, {"CO_ppm": True}, {"Humidity": 1}, {"note": "NaN"}])
             payload = json.dumps({**members, "event_time": _time_text(rng, time)})
             arrived = time + timedelta(minutes=rng.choice((0, 0, 0, 1, 5, 10, 61)))
@@ -115,9 +116,14 @@ def hourly_history(rng):
     return rows + rng.choices(rows, k=100)
 
 
+def monitor_hours(rng):
+    return [(1, HISTORY_START + timedelta(hours=hour), rng.choice((5.0, 9.0, *BAD_VALUES))) for hour in range(99)]
+
+
 def export_files(rng, devices):
-    names = {"time_text": "time", "lon": "long"} | {m.column: m.wire_name for m in STANDARD_RULES.measures}
-    bodies = [None, "", '{"error": "timed out"}', '{"columns": ["time"], "values": [["2025', '{"columns": [], "values": []}']
+    names = {"time_text": "time", "lon": "long"} | STANDARD_RULES.wire_names
+    bodies = [None, "", '{"error": "timed out"}', '{"columns": ["time"], "values": [["2025']
+    bodies.append('{"columns": [], "values": []}')
     for number in range(12):
         rows = [_device_row(rng, devices) | {"dust_2.5": None, "Humidity": "NaN"} for _ in range(100)]
         columns = rng.sample(sorted({column for row in rows for column in row}), k=len(rows[0]) - (number % 4 == 0))
@@ -145,7 +151,8 @@ def csv_files(rng):
 def metric_samples(rng):
     selected = (getattr(choice, "metric", choice) for choice in dashboards.PROCESSOR_VALUES)
     metrics = {"up", *selected, *dashboards.PROCESSOR_INCREASES, *dashboards.STATUS_LIGHTS, *dashboards.BROKER_RATES}
-    metrics |= {"aqi_max", "aqi_co", "co_raw_ppm", "go_threads", "kafka_topic_partitions", "odd_TOTAL", *dashboards.BROKER_SUMS}
+    metrics |= {"aqi_max", "aqi_co", "co_raw_ppm", "go_threads", "kafka_topic_partitions", "odd_TOTAL"}
+    metrics |= set(dashboards.BROKER_SUMS)
     label_sets = [
         {"instance": "processor-1", "area": "heap", "topic": "readings"},
         {"instance": "processor-1", "area": "Heap", "topic": "readings-old", "a1": "x", "a": "é"},

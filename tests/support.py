@@ -1,11 +1,15 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import io
 import math
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +52,21 @@ def tuples(result, *columns):
     return sorted((tuple(row[name] for name in columns or row) for row in records(result)), key=_sort_key)
 
 
+def evaluate(spark, data_type, values, expression):
+    """What a function of one column gives for each of the values, in their order."""
+    rows = frame(spark, f"place INT, value {data_type}", list(enumerate(values)))
+    results = records(rows.select("place", expression(F.col("value")).alias("result")))
+    return [row["result"] for row in sorted(results, key=lambda row: row["place"])]
+
+
+def grouped(pairs):
+    """The values of ``(key, value)`` pairs as lists by key."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
 def table_records(folder, name):
     return records(pq.read_table(f"{folder}/{name}.parquet"))
 
@@ -69,13 +88,14 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, folder, statement):
     expected = run_sql(folder, statement)
-    assert sorted(result.columns) == sorted(expected.column_names)
-    assert_same_rows(tuples(result), tuples(expected, *result.columns))
-    return expected.num_rows
+    assert expected.num_rows > 0
+    assert_same_rows(tuples(result, *expected.column_names), tuples(expected))
 
 
 def physical_plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
 
 
 def _plain(value):
