@@ -1,17 +1,27 @@
 """Stations near each other.
 
 The unit is the site, a struct of ``lat`` and ``lon``. Any number of stations may share one, such as a default
-position, without being paired with each other.
+position or a test field, without being paired with each other.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import cartesian_km, distance_km, is_on_earth
+from sensorlake.operators.groups import split_crowded
+from sensorlake.sources.workspace import materialize
 
 NEIGHBOUR_KM = 2.0
+# Positions are merged where more than this many lie in one block, a cube an eighth of the radius wide.
+BLOCK_LIMIT = 32
+
+_BLOCKS_PER_RADIUS = 8
+# Searches reach a little further than they must, so that no rounding can lose a pair.
+_SLACK = 1.001
 
 
 def station_sites(stations: DataFrame) -> DataFrame:
@@ -19,21 +29,52 @@ def station_sites(stations: DataFrame) -> DataFrame:
     return stations.select("station_id", F.struct("lat", "lon").alias("site")).where(is_on_earth(F.col("site")))
 
 
+def merged_sites(stations: DataFrame, radius_km: float = NEIGHBOUR_KM, limit: int = BLOCK_LIMIT) -> DataFrame:
+    """``station_sites`` with crowds moved onto a few shared sites, in a way that changes nobody's neighbours.
+
+    The sites of one block can disagree only about the sites on a thin ring around it. Those that agree on all of
+    these have the same neighbours, so one of them can stand for the others.
+    """
+    sites, width = station_sites(stations), radius_km / _BLOCKS_PER_RADIUS
+    blocks = sites.select("site").distinct().withColumn("block", _cube(F.col("site"), width))
+    crowded = split_crowded(blocks, ["block"], limit).crowded
+    if crowded is None:
+        return sites
+
+    diagonal = width * math.sqrt(3) * _SLACK
+    members = crowded.groupBy("block").agg(F.min("site").alias("site"))
+    ring = _with_near_sites(members, sites, radius_km + diagonal).where(_km() > radius_km - diagonal).drop("site")
+    view = F.bit_xor(F.when(_km() <= radius_km, F.xxhash64("near_site")).otherwise(0))
+    views = crowded.join(ring, "block", "left").groupBy("block", "site").agg(view.alias("view"))
+    stand_ins = views.join(views.groupBy("block", "view").agg(F.min("site").alias("stand_in")), ["block", "view"])
+    moved = sites.join(stand_ins, "site", "left")
+    return materialize(moved.select("station_id", F.coalesce("stand_in", "site").alias("site")))
+
+
 def nearby_sites(sites: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
-    """Each ``site`` with every ``near_site`` within the radius, itself included.
+    """Each distinct ``site`` with every ``near_site`` within the radius, itself included."""
+    return _with_near_sites(sites.select("site").distinct(), sites, radius_km)
 
-    Space is cut into cubes twice the radius wide. A site looks into the eight cubes that its radius touches, so
-    the candidates are a small multiple of the true neighbours.
+
+def _with_near_sites(rows: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Repeat each row for every ``near_site`` within the radius of its ``site``.
+
+    Space is cut into cubes twice the radius wide. A row looks into the eight cubes that its radius touches, so the
+    candidates are a small multiple of the true neighbours.
     """
-    reach = radius_km * (1 + 1e-9)
-    axes = dict(zip("xyz", cartesian_km(F.col("site"))))
-
-    def cube(coordinate: Column) -> Column:
-        return F.floor(coordinate / (2 * reach))
-
-    visitors = sites.select("site").distinct()
-    residents = visitors.select(F.col("site").alias("near_site"), *(cube(at).alias(axis) for axis, at in axes.items()))
-    for axis, at in axes.items():
-        visitors = visitors.withColumn(axis, F.explode(F.sequence(cube(at - reach), cube(at + reach))))
-    is_near = distance_km(F.col("site"), F.col("near_site")) <= radius_km
-    return visitors.join(residents, list(axes)).where(is_near).select("site", "near_site")
+    reach = radius_km * _SLACK
+    residents = sites.select(F.col("site").alias("near_site"), _cube(F.col("site"), 2 * reach).alias("cube")).distinct()
+    visitors = rows
+    for axis, coordinate in zip("xyz", cartesian_km(F.col("site"))):
+        first, last = (F.floor((coordinate + offset) / (2 * reach)) for offset in (-reach, reach))
+        visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
+    candidates = visitors.withColumn("cube", F.array("x", "y", "z")).join(residents, "cube")
+    return candidates.where(_km() <= radius_km).select(*rows.columns, "near_site")
+
+
+def _cube(site: Column, width_km: float) -> Column:
+    return F.array(*(F.floor(coordinate / width_km) for coordinate in cartesian_km(site)))
+
+
+def _km() -> Column:
+    return distance_km(F.col("site"), F.col("near_site"))

@@ -116,9 +116,9 @@ def category_hours(history: DataFrame, rules: Rules) -> DataFrame:
 
 def category_moves(history: DataFrame, rules: Rules) -> DataFrame:
     """How hours would move between health categories if the corrected index replaced the original."""
-    original = with_indices(history, rules, ONE_HOUR.min_count).withColumnRenamed("aqi_max", "original")
+    original = scored_hours(history, rules).withColumnRenamed("aqi_max", "original")
     return (
-        distinct_hours(with_corrected_indices(original, rules, ONE_HOUR.min_count))
+        with_corrected_indices(original, rules, ONE_HOUR.min_count)
         .groupBy(_category("original").alias("original_category"), _category("aqi_max").alias("corrected_category"))
         .agg(F.count("*").alias("hour_count"), F.count_distinct("station_id").alias("station_count"))
     )

@@ -106,9 +106,9 @@ def network_indices(readings: DataFrame, rules: Rules, period: Period = FIVE_MIN
 def missing_index_reasons(readings: DataFrame, rules: Rules, period: Period = FIVE_MINUTES) -> DataFrame:
     """Per station and pollutant, how many windows were scored and why the others were not."""
     reasons = (
-        F.when(F.col("reading_count") < period.min_count, "few_readings")
+        F.when(F.isnotnull(p.index), "scored")
+        .when(F.col("reading_count") < period.min_count, "few_readings")
         .when(F.col(p.count) < period.min_count, "few_valid")
-        .when(F.isnotnull(p.index), "scored")
         .when(F.col(p.mean) > max(band.c_high for band in rules.bands[p.name]), "above_bands")
         .otherwise("between_bands")
         .alias(p.name)

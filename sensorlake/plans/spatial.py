@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.geo import EARTH_RADIUS_KM, distance_km
 from sensorlake.functions.times import utc_date
 from sensorlake.operators.components import connected_components
-from sensorlake.operators.neighbours import NEIGHBOUR_KM, nearby_sites, station_sites
+from sensorlake.operators.neighbours import NEIGHBOUR_KM, merged_sites, nearby_sites, station_sites
 from sensorlake.operators.reshaping import union_by_name
 from sensorlake.plans.history import HOURS_FOR_A_DAY, continuous_levels, usable_mean, usable_pm2_5, with_episode
 from sensorlake.rules import PM2_5, UNHEALTHY_PM2_5
@@ -29,7 +29,7 @@ def neighbour_deviation(history: DataFrame, stations: DataFrame, radius_km: floa
     The values around a site, its own included, are ranked once per hour. Leaving out any one of them shifts the
     middle by at most one rank, so each station's median follows from the ranks there.
     """
-    sites = station_sites(stations)
+    sites = merged_sites(stations, radius_km)
     pool, level, rank = Window.partitionBy(*_SITE_HOUR), F.col("pm2_5_mean"), F.col("rank")
     neighbour_count = F.col("neighbour_count")
 
@@ -77,7 +77,7 @@ def pollution_events(
     A station's consecutive hours are one node from the start. Per site and hour, one node speaks for all that are
     there, so stations that share a site are not linked pair by pair.
     """
-    sites = station_sites(stations)
+    sites = merged_sites(stations, radius_km)
     hours = materialize(
         with_episode(usable_pm2_5(history.where(F.col("pm2_5_mean") >= polluted_from)))
         .join(sites, "station_id", "left")
@@ -113,7 +113,7 @@ def fill_from_neighbours(history: DataFrame, stations: DataFrame, radius_km: flo
     such neighbour before, so only the values of the previous pass need to be offered, and the work shrinks with
     the holes.
     """
-    sites = station_sites(stations)
+    sites = merged_sites(stations, radius_km)
     near = materialize(nearby_sites(sites, radius_km))
     hours = materialize(continuous_levels(history, usable_mean(PM2_5)).join(sites, "station_id"))
     has_level = F.isnotnull("level")

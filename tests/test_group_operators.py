@@ -11,13 +11,14 @@ from sensorlake.operators.clipping import sigma_clip
 from sensorlake.operators.components import connected_components
 from sensorlake.operators.groups import split_crowded
 from sensorlake.operators.medians import group_medians
+from sensorlake.operators.neighbours import merged_sites, nearby_sites
 from sensorlake.operators.profiling import distinct_values, drop_empty_columns, histograms, null_profile
 from sensorlake.operators.reshaping import union_by_name
 from sensorlake.plans.quality import spikes
 from sensorlake.queries.quality_sql import READING_SPIKES
 from sensorlake.rules import STANDARD_RULES
 from sensorlake.sources.catalog import Catalog
-from tests.brute_force import clipped, components
+from tests.brute_force import clipped, components, neighbours
 from tests.support import INF, NAN, assert_matches_sql, assert_same_rows, frame, grouped, tuples
 
 VALUES = "key STRING, value DOUBLE"
@@ -76,6 +77,19 @@ def test_components_of_a_chain_a_star_and_random_links(spark):
     assert sorted(found.values()) == sorted(map(sorted, components({node for link in links for node in link}, links)))
 
 
+def test_merging_a_crowd_changes_no_neighbours(spark):
+    rng = random.Random(3)
+    spreads = [0.001] * 150 + [0.03] * 60
+    stations = [
+        {"station_id": number, "lat": 52 + rng.uniform(-spread, spread), "lon": 4 + rng.uniform(-spread, spread)}
+        for number, spread in enumerate(spreads)
+    ]
+    sites = merged_sites(frame(spark, "stations", stations), limit=3)
+    assert sites.select("site").distinct().count() < 100
+    pairs = nearby_sites(sites).join(sites.toDF("a", "site"), "site").join(sites.toDF("b", "near_site"), "near_site")
+    assert grouped(tuples(pairs.where("a <> b"), "a", "b")) == neighbours(stations)
+
+
 def test_histograms_equal_numpy(spark, groups):
     spread = groups["even"]
     rows = [(value, 7.0, NAN) for value in spread] + [(INF, None, None)]
