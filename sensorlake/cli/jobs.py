@@ -22,6 +22,7 @@ from sensorlake.streaming.counters import start_reset_detection
 from sensorlake.streaming.fusion import LiveFusion
 from sensorlake.streaming.runner import StreamRunner, wait_for
 from sensorlake.streaming.service import ServiceTables, start_service
+from sensorlake.streaming.watermark import Watermark
 
 JOBS: dict[str, Callable[..., None]] = {}
 
@@ -39,28 +40,43 @@ def query(spark: SparkSession, name: str, tables: str, output: str) -> None:
 
 @job
 def service(
-    spark: SparkSession, topic: Topic, lake: str, interval: int | None, lateness: str, period: Period, rules: Rules
+    spark: SparkSession,
+    topic: Topic,
+    lake: str,
+    interval: int | None,
+    lateness: str,
+    max_lead: int | None,
+    period: Period,
+    rules: Rules,
 ) -> None:
     """Feed the raw archive, the validation report and the index store from a topic."""
     tables, runner = ServiceTables.under(spark, lake), _runner(lake, interval)
-    wait_for(*start_service(topic.subscribe(spark), rules, tables, runner, period, lateness))
+    wait_for(*start_service(topic.subscribe(spark), rules, tables, runner, period, Watermark(lateness, max_lead)))
 
 
 @job
 def watch_stations(
-    spark: SparkSession, topic: Topic, tables: str, lake: str, interval: int | None, rules: Rules
+    spark: SparkSession,
+    topic: Topic,
+    tables: str,
+    lake: str,
+    interval: int | None,
+    lateness: str,
+    max_lead: int | None,
+    rules: Rules,
 ) -> None:
     """Keep each station's alerts, newest reading, trailing-hour index and sessions up to date from a topic."""
-    stream, runner, register = topic.subscribe(spark), _runner(lake, interval), Catalog(spark, tables).table("stations")
+    stream, register = topic.subscribe(spark), Catalog(spark, tables).table("stations")
+    runner, watermark = _runner(lake, interval), Watermark(lateness, max_lead)
     alerts, states, latest, sliding, sessions = (
         StoredTable(spark, f"{lake}/{name}")
         for name in ("alerts", "alert_states", "latest_readings", "sliding_indices", "sessions")
     )
     wait_for(
-        start_alerts(stream, register, rules, alerts, states, runner),
+        start_alerts(stream, register, rules, alerts, states, runner, watermark=watermark),
         stations.start_latest(stream, rules, latest, runner),
-        runner.append("sliding", stations.sliding_indices(stream, rules), sliding),
-        stations.start_sessions(stations.finished_sessions(stream), sessions, runner),
+        runner.append("sliding", stations.sliding_indices(stream, rules, watermark=watermark), sliding),
+        stations.start_sessions(stations.finished_sessions(stream, watermark=watermark), sessions, runner),
     )
 
 

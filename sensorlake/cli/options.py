@@ -10,7 +10,7 @@ from sensorlake.plans.archive import RETENTION_DAYS
 from sensorlake.queries import named_queries
 from sensorlake.rules import FIVE_MINUTES, REPORTING_SECONDS, Period
 from sensorlake.sources.topics import FolderTopic, KafkaTopic, Topic
-from sensorlake.streaming.service import LATENESS
+from sensorlake.streaming.watermark import STANDARD_WATERMARK
 
 _TIMES = "an ISO time, in UTC unless it has a zone, or 'now' or 'now-<hours>h'"
 
@@ -49,7 +49,8 @@ OPTIONS = {
     "minutes": {"help": "length of the range", "type": int, "default": 60},
     "station": {"help": "station of files whose path names none", "type": int, "default": 0},
     "interval": {"help": "seconds between batches; without it, stop when all is read", "type": int, "default": None},
-    "lateness": {"help": "how long a window stays open after its end", "default": LATENESS},
+    "lateness": {"help": "how long a window stays open after its end", "default": STANDARD_WATERMARK.lateness},
+    "max_lead": {"help": "seconds that a clock may run ahead and still be scored", "type": int, "default": None},
     "period": {"help": "averaging period, as <seconds>[/<expected values>]", "type": period, "default": FIVE_MINUTES},
     "rules": {"help": "folder with measure_rules and aqi_bands, to replace the standard rules", "default": None},
 }

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sensorlake.functions.expressions import ColumnOrName
+from sensorlake.functions.values import clamp
 
 MICROS = 1_000_000
 HOUR_SECONDS = 3600
@@ -66,7 +67,9 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def utc_date(time: ColumnOrName) -> Column:
-    return F.date_from_unix_date(period_number(time, DAY_SECONDS).cast("int"))
+    """The date, held to the years 1 to 9999, so that no absurd clock makes a partition that Python cannot name."""
+    first, last = ((limit - _EPOCH.date()).days for limit in (date.min, date.max))
+    return F.date_from_unix_date(clamp(period_number(time, DAY_SECONDS), first, last).cast("int"))
 
 
 def utc_hour(time: ColumnOrName) -> Column:

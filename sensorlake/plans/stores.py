@@ -59,7 +59,8 @@ def revise_windows(
     if not dates:
         return
     date = F.col("event_date") if "event_date" in archive.columns else window_date
-    rebuilt = as_stored_windows(window_indices(timed.where(date.isin(sorted(dates))), rules, period))
+    touched = timed.where(date.isin([day.isoformat() for day in dates]))
+    rebuilt = as_stored_windows(window_indices(touched, rules, period))
 
     store.create(rebuilt.schema)
     base = store.version()

@@ -18,7 +18,11 @@ from sensorlake.sources.workspace import new_run_folder
 def expire_raw_readings(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, days: int = archive.RETENTION_DAYS
 ) -> DataFrame:
-    """Run the retention on a stored copy of the archive, and report per station what went."""
+    """Run the retention on a stored copy of the archive, and report per station what went.
+
+    Raw readings are bulky and only needed for a month. Those whose event time is more than ``days`` before ``as_of``
+    go; those without a time stay. One row per station, even if it loses everything.
+    """
     stored = archive.raw_archive(spark, new_run_folder(spark, "raw_archive"))
     stored.replace(archive.with_event_date(Catalog(spark, folder).table("raw_readings")))
     before = stored.read()
@@ -27,7 +31,11 @@ def expire_raw_readings(
 
 
 def compact_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the archive without the copies that redelivery left in it, and return that."""
+    """Store the archive without the copies that redelivery left in it, and return that.
+
+    Copies agree in station, time and all eight values, and would make a window look more complete than it is. The one
+    with the least id stays, with ``copy_count``.
+    """
     stored = archive.raw_archive(spark, new_run_folder(spark, "raw_archive"))
     stored.replace(archive.with_event_date(archive.without_copies(Catalog(spark, folder).table("raw_readings"))))
     return stored.read().drop("event_date")
@@ -36,13 +44,21 @@ def compact_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
 def read_recent_archive(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, span: timedelta = timedelta(hours=1)
 ) -> DataFrame:
-    """The last hour of raw readings, with each station's name and city."""
+    """The last hour of raw readings, with each station's name and city.
+
+    This is the view for looking into a current problem, so values are unchecked and both ends of the range count.
+    Unregistered stations have no name or city.
+    """
     catalog = Catalog(spark, folder)
     return archive.recent_readings(catalog.table("raw_readings"), catalog.table("stations"), as_of, span)
 
 
 def export_metric_snapshot(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Store and return each station's current raw values and indices as metrics with availability flags."""
+    """Store and return each station's current raw values and indices as metrics with availability flags.
+
+    Fourteen rows per station: eight from its newest reading of the last five minutes, and six from its last closed
+    window. What is missing is published as 0 with ``available`` 0.
+    """
     catalog = Catalog(spark, folder)
     readings, rules = catalog.table("raw_readings"), catalog.rules()
     stored = StoredTable(spark, new_run_folder(spark, "metric_snapshot"))
@@ -51,7 +67,10 @@ def export_metric_snapshot(spark: SparkSession, folder: str, as_of: datetime = A
 
 
 def snapshot_samples(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each station's snapshot as 28 labelled samples, values and flags, in the form that the dashboards read."""
+    """Each station's snapshot as 28 labelled samples, values and flags, in the form that the dashboards read.
+
+    One row per series, such as ``aqi_max{station_id=7}``, all stamped with ``as_of``.
+    """
     catalog = Catalog(spark, folder)
     readings, rules = catalog.table("raw_readings"), catalog.rules()
     current = snapshot.metric_snapshot(readings, window_indices(readings, rules), rules, as_of)
@@ -59,17 +78,27 @@ def snapshot_samples(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 
 
 def readings_to_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole archive as metric rows with availability flags, to backfill a metrics store."""
+    """The whole archive as metric rows with availability flags, to backfill a metrics store.
+
+    Eight rows per reading that has a time. Values are unchecked; a null is published as 0 with ``available`` 0.
+    """
     catalog = Catalog(spark, folder)
     return snapshot.reading_metrics(catalog.table("raw_readings"), catalog.rules())
 
 
 def resample_readings_on_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's readings as a scraper would have recorded them every 15 seconds."""
+    """Each station's readings as a scraper would have recorded them every 15 seconds.
+
+    One row per station and step, with the whole of its newest reading that is at most five minutes old. That makes
+    stations comparable moment by moment; longer silences give no rows.
+    """
     return snapshot.resample_readings(Catalog(spark, folder).table("raw_readings"))
 
 
 def latest_stored_aqi(spark: SparkSession, folder: str) -> DataFrame:
-    """The indices of each registered station's last stored hour, however old, with availability flags."""
+    """The indices of each registered station's last stored hour, however old, with availability flags.
+
+    Six rows per station. Older hours never fill in, and a station without history gets zeros.
+    """
     catalog = Catalog(spark, folder)
     return snapshot.latest_hour_metrics(catalog.table("stations"), catalog.table("hourly_history"), catalog.rules())

@@ -11,49 +11,79 @@ from sensorlake.sources.workspace import new_run_folder
 
 
 def device_null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns of the stacked export, ranked by how much is null or NaN."""
+    """The columns of the stacked export, ranked by how much is null or NaN.
+
+    One row per column. It is the first look at an export, and shows which columns are not worth keeping.
+    """
     return null_profile(Catalog(spark, folder).table("device_readings"))
 
 
 def metadata_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The devices, placements, applications, sites and rooms that occur, and how often."""
+    """The devices, placements, applications, sites and rooms that occur, and how often.
+
+    One row per column and value. Null is a value of its own and text is compared exactly, so that labels which differ
+    only in case or white space show up.
+    """
     return distinct_values(Catalog(spark, folder).table("device_readings"), devices.METADATA_COLUMNS)
 
 
 def device_capabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """Which columns each device fills, and how fully."""
+    """Which columns each device fills, and how fully.
+
+    One row per device and column that it fills at least once. It tells which devices can serve as a station's
+    particulate, gas and ozone source.
+    """
     return devices.capabilities(Catalog(spark, folder).table("device_readings"))
 
 
 def split_by_device(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the export so that each device reads back with only its own columns, and list the devices."""
+    """Store the export so that each device reads back with only its own columns, and list the devices.
+
+    One row per device, with its number of rows, its columns and the span of its readable times.
+    """
     store = devices.DeviceStore(spark, new_run_folder(spark, "by_device"))
     store.write(Catalog(spark, folder).table("device_readings"))
     return store.devices()
 
 
 def earliest_device_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each device's first five rows in time order."""
+    """Each device's first five rows in time order.
+
+    A preview of the series as fusion will see it: times are rounded to the second, and unreadable ones are left out.
+    """
     return devices.earliest_rows(Catalog(spark, folder).table("device_readings"))
 
 
 def device_cadence(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each device really reports, and how often its gaps are too wide for fusion."""
+    """How often each device really reports, and how often its gaps are too wide for fusion.
+
+    One row per device, from the gaps between its distinct seconds. A gap is wide above twice the fusion tolerance.
+    """
     return devices.cadence(Catalog(spark, folder).table("device_readings"))
 
 
 def asof_join_nearest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every particulate row with its station's nearest gas row within a minute."""
+    """Every particulate row with its station's nearest gas row within a minute.
+
+    Devices report on their own clocks, so their rows never line up. ``offset_seconds`` says how far off the match is;
+    without one, the gas columns are null.
+    """
     return fusion.nearest_gas_readings(_fusable_rows(spark, folder))
 
 
 def fuse_device_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The stacked export fused into complete readings, as a batch."""
+    """The stacked export fused into complete readings, as a batch.
+
+    One row per particulate row whose nearest gas and ozone rows within a minute give it all eight values.
+    """
     return fusion.fuse_sensors(_fusable_rows(spark, folder), ["row_id"])
 
 
 def fusion_yield(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows of each station fusion keeps at several tolerances, and where it loses the others."""
+    """How many rows of each station fusion keeps at several tolerances, and where it loses the others.
+
+    One row per station and tolerance of 15, 30, 60 and 120 seconds, as a basis for choosing the tolerance.
+    """
     return fusion.fusion_yield(_fusable_rows(spark, folder))
 
 

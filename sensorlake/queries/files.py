@@ -18,19 +18,30 @@ HISTOGRAM_MEASURES = ("humidity", "temperature", "bme_pressure", "co_ppm", "no2_
 
 
 def audit_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each export file's readability, shape, absent measures and earlier upload."""
+    """Each export file's readability, shape, absent measures and earlier upload.
+
+    One row per file, to be read before loading. ``duplicate_of`` is the first file with exactly the same text.
+    """
     catalog = Catalog(spark, folder)
     return exports.audit_files(catalog.files("export_files"), catalog.rules()).drop("file_name")
 
 
 def profile_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns of all export files, ranked by how much is missing."""
+    """The columns of all export files, ranked by how much is missing.
+
+    One row per name in any readable file. A cell is missing if it is null or NaN, or if its row or file lacks it.
+    Unreadable files are listed in a table of their own.
+    """
     unreadable = StoredTable(spark, new_run_folder(spark, "unreadable_exports"))
     return exports.profile_files(Catalog(spark, folder).files("export_files"), unreadable)
 
 
 def load_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the export files into one typed table, setting unreadable ones aside, and return the table."""
+    """Load the export files into one typed table, setting unreadable ones aside, and return the table.
+
+    One row per row of a readable file. Cells are found by that file's own column names, and are null where they
+    cannot be read.
+    """
     catalog, run = Catalog(spark, folder), new_run_folder(spark, "loaded_exports")
     table, quarantine = StoredTable(spark, f"{run}/rows"), StoredTable(spark, f"{run}/quarantine")
     exports.load_files(catalog.files("export_files"), catalog.rules(), table, quarantine)
@@ -38,7 +49,11 @@ def load_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuse_exports_to_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Fuse the export files into complete readings, write them as CSV and return what that reads back to."""
+    """Fuse the export files into complete readings, write them as CSV and return what that reads back to.
+
+    Each particulate row takes the nearest gas and ozone row of its station within a minute, and is kept if that gives
+    it all eight values. The counts of missing values before and after are stored beside the CSV.
+    """
     catalog, run = Catalog(spark, folder), new_run_folder(spark, "fused_exports")
     report = StoredTable(spark, f"{run}/report")
     exports.fuse_to_csv(catalog.files("export_files"), catalog.table("devices"), catalog.rules(), f"{run}/csv", report)
@@ -46,14 +61,20 @@ def fuse_exports_to_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fusion_missing_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each measure is missing in the export files, after matching and in the fused readings."""
+    """How much of each measure is missing in the export files, after matching and in the fused readings.
+
+    One row per stage and measure. It shows which kind of device costs fusion the most rows.
+    """
     catalog = Catalog(spark, folder)
     stages = exports.fusion_stages(catalog.files("export_files"), catalog.table("devices"), catalog.rules())
     return exports.fusion_report(stages)
 
 
 def exports_to_aqi(spark: SparkSession, folder: str) -> DataFrame:
-    """Carry the export files through fusion, messages and the archive, and return the index store."""
+    """Carry the export files through fusion, messages and the archive, and return the index store.
+
+    Old data so takes the same way as live data and gets the same indices. One row per station and five-minute window.
+    """
     catalog, run = Catalog(spark, folder), new_run_folder(spark, "replayed_exports")
     windows = window_store(spark, f"{run}/window_indices")
     exports.exports_to_indices(
@@ -68,7 +89,10 @@ def exports_to_aqi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the fused CSV files, each by its own header, into one typed table and return it."""
+    """Load the fused CSV files, each by its own header, into one typed table and return it.
+
+    One row per non-empty data line, with its original time. Cells that cannot be read are null; no line is dropped.
+    """
     catalog = Catalog(spark, folder)
     table = StoredTable(spark, new_run_folder(spark, "loaded_csv"))
     table.upsert(csv_readings(catalog.files("csv_files"), catalog.rules()), ["file_id"])
@@ -76,6 +100,9 @@ def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fused_histograms(spark: SparkSession, folder: str) -> DataFrame:
-    """The distribution of six fused measures, in thirty equal bins each."""
+    """The distribution of six fused measures, in thirty equal bins each.
+
+    One row per measure and bin, empty ones included. Values outside the valid range count, so that faults show.
+    """
     catalog = Catalog(spark, folder)
     return histograms(csv_readings(catalog.files("csv_files"), catalog.rules()), HISTOGRAM_MEASURES)

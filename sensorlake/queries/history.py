@@ -9,53 +9,85 @@ from sensorlake.sources.catalog import Catalog
 
 
 def aqi_category_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """How many hours each station spent in each health category."""
+    """How many hours each station spent in each health category.
+
+    One row per station and category that occurs, with its share of the station's hours. An hour without an index is
+    ``No index``, never Good.
+    """
     catalog = Catalog(spark, folder)
     return history.category_hours(catalog.table("hourly_history"), catalog.rules())
 
 
 def rescore_history(spark: SparkSession, folder: str) -> DataFrame:
-    """How stored hours would move between health categories under the corrected index."""
+    """How stored hours would move between health categories under the corrected index.
+
+    One row per pair of categories that occurs, to weigh a switch before making it.
+    """
     catalog = Catalog(spark, folder)
     return history.category_moves(catalog.table("hourly_history"), catalog.rules())
 
 
 def daily_aqi(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's daily index over the usual periods of 24 hours, 8 hours and 1 hour."""
+    """Each station's daily index over the usual periods of 24 hours, 8 hours and 1 hour.
+
+    One row per station and UTC date, with corrected, whole-number indices. It is not a regulatory figure.
+    """
     catalog = Catalog(spark, folder)
     return history.daily_indices(catalog.table("hourly_history"), catalog.rules())
 
 
 def nowcast_pm2_5(spark: SparkSession, folder: str) -> DataFrame:
-    """The weighted twelve-hour PM2.5 concentration with which current conditions are reported."""
+    """The weighted twelve-hour PM2.5 concentration with which current conditions are reported.
+
+    One row per stored station hour. Recent hours weigh more when the air changes fast; without two of the last three
+    hours there is no value.
+    """
     return history.nowcast(Catalog(spark, folder).table("hourly_history"))
 
 
 def dominant_pollutant(spark: SparkSession, folder: str) -> DataFrame:
-    """Which pollutant sets the index in each city, day by day."""
+    """Which pollutant sets the index in each city, day by day.
+
+    One row per city, date and pollutant that had the greatest sub-index in some station hour. It points to the kind
+    of source to look for.
+    """
     catalog = Catalog(spark, folder)
     return history.dominant_pollutants(catalog.table("hourly_history"), catalog.table("stations"), catalog.rules())
 
 
 def unhealthy_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's unbroken spells of unhealthy air, with their length and peak."""
+    """Each station's unbroken spells of unhealthy air, with their length and peak.
+
+    One row per run of consecutive hours with an index of at least 101. An absent or unscored hour ends a run.
+    """
     catalog = Catalog(spark, folder)
     return history.unhealthy_episodes(catalog.table("hourly_history"), catalog.rules())
 
 
 def worst_stations_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    """The three stations of each city with the largest share of unhealthy hours."""
+    """The three stations of each city with the largest share of unhealthy hours.
+
+    Only hours with an index count, and ties go to the least station id. Stations without a city are left out.
+    """
     catalog = Catalog(spark, folder)
     return history.worst_stations(catalog.table("hourly_history"), catalog.table("stations"), catalog.rules())
 
 
 def area_aqi_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily index report for every city, every province and the network."""
+    """The daily index report for every city, every province and the network.
+
+    One row per date and area, over the hours that have an index. Missing places are ``unknown``, so that every level
+    adds up to the network.
+    """
     catalog = Catalog(spark, folder)
     return history.area_rollup(catalog.table("hourly_history"), catalog.table("stations"), catalog.rules())
 
 
 def diurnal_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's typical pollution by hour of day, on weekdays and at weekends."""
+    """Each city's typical pollution by hour of day, on weekdays and at weekends.
+
+    One row per city, pollutant, kind of day and UTC hour, with the mean and the exact median. Rush hours and evening
+    heating show as peaks.
+    """
     catalog = Catalog(spark, folder)
     return history.diurnal_profile(catalog.table("hourly_history"), catalog.table("stations"))

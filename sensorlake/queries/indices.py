@@ -16,7 +16,11 @@ from sensorlake.sources.workspace import new_run_folder
 
 
 def window_aqi_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild every station's five-minute means and indices into an index store, and return the store."""
+    """Rebuild every station's five-minute means and indices into an index store, and return the store.
+
+    One row per station and window that holds a reading, however late that was archived. It gives the live service's
+    result for past data, or after a change of the rules.
+    """
     catalog = Catalog(spark, folder)
     store = stores.window_store(spark, new_run_folder(spark, "window_indices"))
     stores.backfill_windows(store, catalog.table("raw_readings"), catalog.rules())
@@ -24,34 +28,53 @@ def window_aqi_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_aqi_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-minute indices with NO2 in the unit of its bands, no gaps between bands and a value above them."""
+    """Five-minute indices with NO2 in the unit of its bands, no gaps between bands and a value above them.
+
+    One row per station and window, with whole-number indices and the health category. Unlike the plain index, it
+    never loses the worst pollutant.
+    """
     catalog = Catalog(spark, folder)
     windows = indices.corrected_window_indices(catalog.table("raw_readings"), catalog.rules())
     return windows.select("station_id", "window_start", *INDEX_COLUMNS, "category")
 
 
 def network_window_aqi(spark: SparkSession, folder: str) -> DataFrame:
-    """One five-minute index for the whole network, in which every reading weighs the same."""
+    """One five-minute index for the whole network, in which every reading weighs the same.
+
+    One row per window, with the number of stations behind it. A busy station weighs more than a quiet one.
+    """
     catalog = Catalog(spark, folder)
     windows = indices.network_indices(catalog.table("raw_readings"), catalog.rules())
     return windows.select("window_start", "window_end", "station_count", *indices.MEAN_COLUMNS, *INDEX_COLUMNS)
 
 
 def hourly_aqi(spark: SparkSession, folder: str) -> DataFrame:
-    """Every station's indices over clock hours, each of which needs 180 of 240 expected values."""
+    """Every station's indices over clock hours, each of which needs 180 of 240 expected values.
+
+    Five minutes suit a live display, but an hour is the period for judging the air. One row per station and hour that
+    holds a reading.
+    """
     catalog = Catalog(spark, folder)
     hours = indices.window_indices(catalog.table("raw_readings"), catalog.rules(), ONE_HOUR)
     return hours.select("station_id", *indices.WINDOW_COLUMNS)
 
 
 def aqi_missing_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Why five-minute indices are missing, counted per station and pollutant."""
+    """Why five-minute indices are missing, counted per station and pollutant.
+
+    Each window counts once: as scored, short of readings, short of valid values, above the bands or between two of
+    them.
+    """
     catalog = Catalog(spark, folder)
     return indices.missing_index_reasons(catalog.table("raw_readings"), catalog.rules())
 
 
 def upsert_late_windows(spark: SparkSession, folder: str, second_load_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
-    """Build an index store from the readings archived first, then revise it for those archived later."""
+    """Build an index store from the readings archived first, then revise it for those archived later.
+
+    One row per station and window, with what the second load did to it and its index before. The final indices are
+    those of a full rebuild.
+    """
     catalog = Catalog(spark, folder)
     readings, rules = catalog.table("raw_readings"), catalog.rules()
     store = stores.window_store(spark, new_run_folder(spark, "window_indices"))
@@ -61,7 +84,11 @@ def upsert_late_windows(spark: SparkSession, folder: str, second_load_from: date
 
 
 def merge_readings_into_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Start an hourly store from the history, merge the raw archive into it and return the store."""
+    """Start an hourly store from the history, merge the raw archive into it and return the store.
+
+    Hourly means are what is left once raw readings expire. One row per station and hour; stored and new values are
+    weighed by their counts.
+    """
     catalog = Catalog(spark, folder)
     store = stores.window_store(spark, new_run_folder(spark, "hourly_means"))
     stores.start_history(store, catalog.table("hourly_history"))

@@ -18,13 +18,20 @@ from sensorlake.sources.workspace import new_run_folder
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message of the topic as a typed, unchecked reading, without running a stream."""
+    """Every message of the topic as a typed, unchecked reading, without running a stream.
+
+    One row per message. A value of the wrong JSON type is null, and a broken payload gives nulls throughout.
+    """
     catalog = Catalog(spark, folder)
     return messages.decode_readings(catalog.table("sensor_messages"), catalog.rules()).drop("payload")
 
 
 def enforce_message_contract(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the topic into accepted and quarantined messages, and return each message's verdict."""
+    """Split the topic into accepted and quarantined messages, and return each message's verdict.
+
+    The verdict is the first that applies of ``not_object``, ``missing_time``, ``unknown_key`` and ``wrong_type``, or
+    ``accepted``. Only the form is checked, not the values.
+    """
     catalog = Catalog(spark, folder)
     destination = new_run_folder(spark, "checked_messages")
     checked = messages.enforce_contract(catalog.table("sensor_messages"), catalog.rules(), destination)
@@ -32,7 +39,11 @@ def enforce_message_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def republish_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the raw archive as messages again, and return what the topic then holds."""
+    """Publish the raw archive as messages again, and return what the topic then holds.
+
+    The live service can so reprocess history. One message per reading that has a time; it decodes to exactly the
+    reading's values.
+    """
     catalog = Catalog(spark, folder)
     topic = FolderTopic(new_run_folder(spark, "republished_topic"))
     messages.republish(catalog.table("raw_readings"), catalog.rules(), topic)
@@ -46,7 +57,11 @@ def republish_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_csv_readings(spark: SparkSession, folder: str, start: datetime = AS_OF) -> DataFrame:
-    """Publish the lines of the fused CSV files as messages, and return each line with its fate."""
+    """Publish the lines of the fused CSV files as messages, and return each line with its fate.
+
+    Lines get new times, 15 seconds apart from ``start``, so that recorded data can stand in for live sensors. Lines
+    that break the message contract are recorded instead of sent.
+    """
     catalog, run = Catalog(spark, folder), new_run_folder(spark, "published_csv")
     topic, skipped = FolderTopic(f"{run}/topic"), StoredTable(spark, f"{run}/skipped")
     lines = messages.publish_csv(catalog.files("csv_files"), catalog.rules(), start, topic, skipped)
@@ -54,5 +69,8 @@ def publish_csv_readings(spark: SparkSession, folder: str, start: datetime = AS_
 
 
 def late_message_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How many messages each station would lose under several limits on lateness."""
+    """How many messages each station would lose under several limits on lateness.
+
+    One row per station and allowance of 0, 1, 5, 15 and 60 minutes. A longer one loses less, but delays every index.
+    """
     return lateness_losses(Catalog(spark, folder).table("sensor_messages"))

@@ -20,67 +20,107 @@ PANEL_SELECTORS = (
 
 
 def select_series(spark: SparkSession, folder: str, selectors: Sequence[Selector] = PANEL_SELECTORS) -> DataFrame:
-    """The samples that dashboard panels pick by name, label value and label pattern, unchanged."""
+    """The samples that dashboard panels pick by name, label value and label pattern, unchanged.
+
+    A pattern must match a label's whole value, and an absent label counts as empty. Repeats, nulls and NaN all stay.
+    """
     return metrics.with_series(metrics.select(_samples(spark, folder), selectors)).drop("metric")
 
 
 def label_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The choices of the dashboards' topic and instance selectors."""
+    """The choices of the dashboards' topic and instance selectors.
+
+    One row per metric, label and non-empty value that has ever occurred.
+    """
     return metrics.label_values(_samples(spark, folder), dashboards.SELECTOR_LABELS)
 
 
 def sum_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Each metric added up over its live series every 15 seconds, though they are scraped at other moments."""
+    """Each metric added up over its live series every 15 seconds, though they are scraped at other moments.
+
+    One row per metric and step. A series is live while its latest sample is at most five minutes old.
+    """
     return metrics.sum_over_series(metrics.step_values(_samples(spark, folder)))
 
 
 def counter_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-second rates of the message, processor and network counters over a trailing minute."""
+    """Per-second rates of the message, processor and network counters over a trailing minute.
+
+    One row per series and 15-second step whose minute holds two samples. A counter that falls was restarted.
+    """
     return metrics.rates(_samples(spark, folder), dashboards.BROKER_RATES).drop("metric")
 
 
 def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
-    """How much the garbage collection counters grew in five minutes, and the processor counter in one."""
+    """How much the garbage collection counters grew in five minutes, and the processor counter in one.
+
+    One row per series and 15-second step whose range holds two samples. A counter that falls was restarted.
+    """
     return metrics.increases(_samples(spark, folder), dashboards.PROCESSOR_INCREASES).drop("metric")
 
 
 def target_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every period in which a service could not be scraped."""
+    """Every period in which a service could not be scraped.
+
+    One row per run of samples of ``up`` that are 0. An outage that still lasts has no ``recovered_at``.
+    """
     return metrics.outages(_samples(spark, folder))
 
 
 def resource_saturation(spark: SparkSession, folder: str) -> DataFrame:
-    """How close each process came to its memory and file descriptor limits, hour by hour."""
+    """How close each process came to its memory and file descriptor limits, hour by hour.
+
+    One row per series and hour, with the mean and the peak of use over limit. Limits of zero or less mean none.
+    """
     return metrics.saturation(_samples(spark, folder))
 
 
 def service_status_lights(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The last known state of brokers and databases, as red or green."""
+    """The last known state of brokers and databases, as red or green.
+
+    One row per series with a finite sample in the last hour.
+    """
     return dashboards.status_lights(_samples(spark, folder), as_of)
 
 
 def dashboard_air_status(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The air dashboard's tiles: last known indices and weather, with health category and colour."""
+    """The air dashboard's tiles: last known indices and weather, with health category and colour.
+
+    One row per series with a finite sample in the last half hour. Only ``aqi_max`` has a category.
+    """
     return dashboards.air_status(_samples(spark, folder), as_of)
 
 
 def dashboard_air_trends(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The air dashboard's charts for the last half hour: raw pollutants and the exporter's own health."""
+    """The air dashboard's charts for the last half hour: raw pollutants and the exporter's own health.
+
+    One row per series and 15-second step, with its latest sample of the last five minutes.
+    """
     return dashboards.air_trends(_samples(spark, folder), as_of)
 
 
 def dashboard_broker(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The message broker's charts for the last hour."""
+    """The message broker's charts for the last hour.
+
+    One row per series and 15-second step; ``calc`` says whether it shows a ``value``, a ``rate`` or a ``sum`` over
+    series.
+    """
     return dashboards.broker_charts(_samples(spark, folder), as_of)
 
 
 def dashboard_database(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The database's charts for the last hour."""
+    """The database's charts for the last hour.
+
+    One row per series and 15-second step; ``calc`` says whether it shows a ``value`` or a ``rate``.
+    """
     return dashboards.database_charts(_samples(spark, folder), as_of)
 
 
 def dashboard_processor(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The stream processor's charts for the last hour."""
+    """The stream processor's charts for the last hour.
+
+    One row per series of a JVM and 15-second step; ``calc`` says whether it shows a ``value`` or an ``increase``.
+    """
     return dashboards.processor_charts(_samples(spark, folder), as_of)
 
 

@@ -12,32 +12,56 @@ from sensorlake.sources.catalog import Catalog
 
 
 def forecast_next_hour_pm2_5(spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Learn from the hours before the cutoff, and forecast each later hour from the one before it."""
+    """Learn from the hours before the cutoff, and forecast each later hour from the one before it.
+
+    One row per usable station hour that follows a usable one, with the ``actual`` value and the naive guess
+    ``last_known`` to compare the ``forecast`` with.
+    """
     return forecasts.next_hour_forecasts(_history(spark, folder), cutoff)
 
 
 def predict_unhealthy_hours(spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Learn from the hours before the cutoff how likely PM2.5 is to be unhealthy six hours later."""
+    """Learn from the hours before the cutoff how likely PM2.5 is to be unhealthy six hours later.
+
+    One row per later station hour whose target hour is usable too, with the ``probability`` and what happened. It is
+    meant for early warnings.
+    """
     return forecasts.unhealthy_probabilities(_history(spark, folder), cutoff)
 
 
 def calibrate_pm2_5(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from a precise monitor how humidity inflates PM2.5, and correct the whole history."""
+    """Learn from a precise monitor how humidity inflates PM2.5, and correct the whole history.
+
+    One row per usable station hour. ``data_split`` says whether its label was used to ``train``, held out as
+    ``test``, or absent.
+    """
     return corrections.calibrate_pm2_5(_history(spark, folder), Catalog(spark, folder).table("monitor_hours"))
 
 
 def estimate_missing_ozone(spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Learn ozone from NO2, weather and time of day, to stand in when the ozone device is out."""
+    """Learn ozone from NO2, weather and time of day, to stand in when the ozone device is out.
+
+    One row per station hour that has NO2 and weather. ``data_split`` says whether its ozone was used to ``train``,
+    held out as ``test``, or ``missing``.
+    """
     return corrections.estimate_ozone(_history(spark, folder), cutoff)
 
 
 def cluster_daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn four typical shapes of a day's PM2.5, and assign each station day to one."""
+    """Learn four typical shapes of a day's PM2.5, and assign each station day to one.
+
+    Days are divided by their mean, so that clusters differ by when pollution comes, as with traffic or heating, and
+    not by how much. One row per station day with all 24 hours.
+    """
     return profiles.cluster_profiles(_history(spark, folder))
 
 
 def apportion_pollution_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn the signatures of traffic, smoke, dust and photochemistry, and split each hour among them."""
+    """Learn the signatures of traffic, smoke, dust and photochemistry, and split each hour among them.
+
+    One row per source and station hour that has all five pollutants, with the source's ``share`` and its part of
+    each.
+    """
     return apportionment.apportion_sources(_history(spark, folder))
 
 

@@ -16,7 +16,10 @@ from sensorlake.sources.workspace import new_run_folder
 
 
 def mask_invalid_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a copy of the archive in which impossible values are blank, and return it."""
+    """Store a copy of the archive in which impossible values are blank, and return it.
+
+    Every row stays. A value that is NaN or outside its range becomes null, so that later users need no checks.
+    """
     catalog = Catalog(spark, folder)
     clean = StoredTable(spark, new_run_folder(spark, "clean_readings"))
     masked = quality.mask_out_of_range(catalog.table("raw_readings"), catalog.rules())
@@ -25,20 +28,30 @@ def mask_invalid_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bad cell of the archive, with its reading and the reason."""
+    """Every bad cell of the archive, with its reading and the reason.
+
+    One row per reading and measure whose value is ``NULL``, ``NaN`` or ``OUT_OF_RANGE``, for tracing a fault to its
+    time.
+    """
     catalog = Catalog(spark, folder)
     cells = quality.rejected_values(catalog.table("raw_readings"), catalog.rules())
     return cells.select("reading_id", "measure", "station_id", "event_time", "bad_value", "status")
 
 
 def validation_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many values of each measure in the whole archive are null, NaN and out of range."""
+    """How many values of each measure in the whole archive are null, NaN and out of range.
+
+    One row per measure. ``total_invalid`` counts NaN twice, as it is also out of range; ``invalid_cells`` does not.
+    """
     catalog = Catalog(spark, folder)
     return quality.validation_counts(catalog.table("raw_readings"), catalog.rules())
 
 
 def violation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """In words, which measures of a station had bad values on each day of archiving."""
+    """In words, which measures of a station had bad values on each day of archiving.
+
+    One row per station, day and measure with a bad value, with ``issues`` such as ``3 missing, 2 out of range``.
+    """
     catalog = Catalog(spark, folder)
     readings = catalog.table("raw_readings").withColumn("stored_date", utc_date("stored_at"))
     counts = quality.validation_counts(readings, catalog.rules(), ["station_id", "stored_date"])
@@ -48,23 +61,35 @@ def violation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of a day's five-minute windows had enough values, per station and pollutant."""
+    """How many of a day's five-minute windows had enough values, per station and pollutant.
+
+    Five rows per station and date. ``complete_without_repeats`` shows where only copies made a window complete.
+    """
     catalog = Catalog(spark, folder)
     return quality.daily_completeness(catalog.table("raw_readings"), catalog.rules())
 
 
 def reporting_gaps(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The silences in which a station's published values would have been unavailable."""
+    """The silences in which a station's published values would have been unavailable.
+
+    One row per gap of more than five minutes between readings. One that lasts until ``as_of`` has no ``gap_end``.
+    """
     return quality.reporting_gaps(Catalog(spark, folder).table("raw_readings"), as_of)
 
 
 def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of twenty or more readings in which a sensor repeats one plausible value."""
+    """Runs of twenty or more readings in which a sensor repeats one plausible value.
+
+    Range checks cannot see this fault. One row per run; invalid values and silences do not end it.
+    """
     catalog = Catalog(spark, folder)
     return quality.stuck_runs(catalog.table("raw_readings"), catalog.rules())
 
 
 def reading_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """Single pollutant values that pass the range check but distort their window's mean."""
+    """Single pollutant values that pass the range check but distort their window's mean.
+
+    One row per value that is more than ten median absolute deviations from the median of its five-minute window.
+    """
     catalog = Catalog(spark, folder)
     return quality.spikes(catalog.table("raw_readings"), catalog.rules())

@@ -9,24 +9,38 @@ from sensorlake.sources.catalog import Catalog
 
 
 def neighbour_deviation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station hour against the median of its neighbours, to tell local causes from widespread ones."""
+    """Each station hour against the median of its neighbours, to tell local causes from widespread ones.
+
+    One row per usable station hour with at least two usable neighbours. A lasting deviation means a local source or a
+    faulty sensor.
+    """
     catalog = Catalog(spark, folder)
     return spatial.neighbour_deviation(catalog.table("hourly_history"), catalog.table("stations"))
 
 
 def pollution_map_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily PM2.5 interpolated onto a map grid of hundredths of a degree."""
+    """Daily PM2.5 interpolated onto a map grid of hundredths of a degree.
+
+    One row per date and grid point that has a station within two kilometres. Nearer stations weigh more.
+    """
     catalog = Catalog(spark, folder)
     return spatial.map_grid(catalog.table("hourly_history"), catalog.table("stations"))
 
 
 def pollution_event_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Polluted station hours grouped into events that spread between neighbours and through time."""
+    """Polluted station hours grouped into events that spread between neighbours and through time.
+
+    One row per event, with its span, its number of stations and its peak. An hour is polluted from 35.5 ug/m3.
+    """
     catalog = Catalog(spark, folder)
     return spatial.pollution_events(catalog.table("hourly_history"), catalog.table("stations"))
 
 
 def fill_hours_from_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing hours estimated from neighbours, working inwards where a whole district was out."""
+    """Missing hours estimated from neighbours, working inwards where a whole district was out.
+
+    One row per absent or unusable hour. ``fill_round`` counts the steps to the nearest measured value, and is null,
+    like the estimate, if there is none.
+    """
     catalog = Catalog(spark, folder)
     return spatial.fill_from_neighbours(catalog.table("hourly_history"), catalog.table("stations"))

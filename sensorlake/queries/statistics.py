@@ -11,36 +11,58 @@ from sensorlake.sources.workspace import new_run_folder
 
 
 def measure_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """How pollutants and weather move together at each station."""
+    """How pollutants and weather move together at each station.
+
+    One row per station and pair of measures, over the readings in which both are valid. PM that follows humidity, for
+    example, suggests a sensor that needs calibrating.
+    """
     catalog = Catalog(spark, folder)
     return statistics.correlations(catalog.table("raw_readings"), catalog.rules())
 
 
 def clipped_baselines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's background level of each pollutant, with plumes and spikes clipped away."""
+    """Each station's background level of each pollutant, with plumes and spikes clipped away.
+
+    Values more than three standard deviations from the mean are removed until none is. One row per station and
+    pollutant.
+    """
     catalog = Catalog(spark, folder)
     return statistics.baselines(catalog.table("raw_readings"), catalog.rules())
 
 
 def detect_sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's PM2.5 trend against the rest of its city."""
+    """Each station's PM2.5 trend against the rest of its city.
+
+    Weather moves a whole city, so a trend in the ratio to the city's median comes from the sensor. One row per
+    station with at least 72 comparable hours.
+    """
     catalog = Catalog(spark, folder)
     return statistics.sensor_drift(catalog.table("hourly_history"), catalog.table("stations"))
 
 
 def unusual_pollutant_mixes(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each hour's mix of the five pollutants is for its station."""
+    """How unusual each hour's mix of the five pollutants is for its station.
+
+    One row per complete hour of a station that has at least 48. It finds hours in which every value is plausible but
+    their combination is not.
+    """
     return statistics.unusual_mixes(Catalog(spark, folder).table("hourly_history"))
 
 
 def approx_measure_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The median and high percentiles of every measure at every station."""
+    """The median and high percentiles of every measure at every station.
+
+    One row per station and measure with a valid value. The count is exact; ranks are off by well under one percent.
+    """
     catalog = Catalog(spark, folder)
     return sketches.measure_percentiles(catalog.table("raw_readings"), catalog.rules())
 
 
 def approx_active_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Store daily sketches of who delivered each pollutant, and count stations per day and week from them."""
+    """Store daily sketches of who delivered each pollutant, and count stations per day and week from them.
+
+    The sketches are small enough to outlive the raw readings. One row per pollutant and date with an active station.
+    """
     catalog = Catalog(spark, folder)
     summaries = StoredTable(spark, new_run_folder(spark, "active_stations"))
     sketches.summarise_active_stations(summaries, catalog.table("raw_readings"), catalog.rules())
@@ -48,11 +70,17 @@ def approx_active_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_series_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """How many series and label values each metric has."""
+    """How many series and label values each metric has.
+
+    One row per metric and label, to find the labels that make the metrics store grow. The sample count is exact.
+    """
     return sketches.series_cardinality(Catalog(spark, folder).table("metric_samples"))
 
 
 def approx_frequent_bad_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Sensors' error codes, found as each measure's most frequent out-of-range values."""
+    """Sensors' error codes, found as each measure's most frequent out-of-range values.
+
+    A value is listed if it makes up two percent of its measure's finite bad values, and never below one percent.
+    """
     catalog = Catalog(spark, folder)
     return sketches.frequent_bad_values(catalog.table("raw_readings"), catalog.rules())

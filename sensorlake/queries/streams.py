@@ -27,7 +27,11 @@ from sensorlake.streaming.runner import StreamRunner, wait_for
 
 
 def stream_aqi_service(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed the raw archive, the validation report and the index store from one topic; return the last."""
+    """Feed the raw archive, the validation report and the index store from one topic; return the last.
+
+    One row per station and closed five-minute window. A window closes once some message is dated five minutes after
+    its end.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_service")
     tables = service.ServiceTables.under(spark, run)
     wait_for(*service.start_service(catalog.stream("sensor_messages"), catalog.rules(), tables, runner))
@@ -35,7 +39,11 @@ def stream_aqi_service(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Append every message, decoded but unchecked, to a raw archive."""
+    """Append every message, decoded but unchecked, to a raw archive.
+
+    One row per message, repeats and broken payloads included, so that nothing is lost to a rule that later proves
+    wrong.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_archive")
     archive = raw_archive(spark, f"{run}/raw_archive")
     wait_for(service.start_archive(catalog.stream("sensor_messages"), catalog.rules(), archive, runner))
@@ -44,7 +52,10 @@ def stream_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each measure's missing, NaN and out-of-range values per five minutes of arrival."""
+    """Count each measure's missing, NaN and out-of-range values per five minutes of arrival.
+
+    One row per period and measure, for all stations together. The bad values themselves are stored beside the counts.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_validation")
     counts, rejected = StoredTable(spark, f"{run}/counts"), StoredTable(spark, f"{run}/rejected")
     wait_for(service.start_validation(catalog.stream("sensor_messages"), catalog.rules(), counts, rejected, runner))
@@ -54,7 +65,8 @@ def stream_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_aqi_across_restarts(spark: SparkSession, folder: str, restarts: Sequence[datetime] = RESTARTS) -> DataFrame:
     """Replay the topic with the index stream stopped and resumed at the given times of arrival.
 
-    ``closed_after`` tells which delivery closed a window.
+    One row per station and closed window; ``closed_after`` tells which delivery closed it. Open windows keep their
+    content across a stop, and messages for closed ones are dropped.
     """
     catalog, run, runner = _prepare(spark, folder, "restarted_indices")
     rules, topic, store = catalog.rules(), FolderTopic(f"{run}/topic"), window_store(spark, f"{run}/window_indices")
@@ -70,7 +82,10 @@ def stream_aqi_across_restarts(spark: SparkSession, folder: str, restarts: Seque
 
 
 def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a table of each station's newest reading up to date."""
+    """Keep a table of each station's newest reading up to date.
+
+    One row per station, with the unchecked values of its message with the greatest event time.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_latest")
     latest = StoredTable(spark, f"{run}/latest")
     wait_for(stations.start_latest(catalog.stream("sensor_messages"), catalog.rules(), latest, runner))
@@ -78,7 +93,11 @@ def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_deduplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop redelivered messages, so that copies cannot make a window look complete."""
+    """Drop redelivered messages, so that copies cannot make a window look complete.
+
+    Copies have the same station and exactly the same payload. One row per set of them; messages without a time are
+    left out.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_distinct")
     messages = stations.distinct_messages(catalog.stream("sensor_messages"))
     output = Connector.parquet(f"{run}/messages")
@@ -87,7 +106,10 @@ def stream_deduplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sliding_hour_aqi(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each station's index over the trailing hour every five minutes."""
+    """Publish each station's index over the trailing hour every five minutes.
+
+    It is as steady as the hourly index and as fresh as the five-minute one. One row per station and closed window.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_sliding")
     windows = stations.sliding_indices(catalog.stream("sensor_messages"), catalog.rules())
     output = Connector.parquet(f"{run}/windows")
@@ -96,7 +118,10 @@ def stream_sliding_hour_aqi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_station_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Report each spell of a station's activity once it has gone silent."""
+    """Report each spell of a station's activity once it has gone silent.
+
+    A gap of more than five minutes, after which the station's values are stale, ends a spell.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_sessions")
     sessions = stations.finished_sessions(catalog.stream("sensor_messages"))
     output = Connector.parquet(f"{run}/sessions")
@@ -105,7 +130,11 @@ def stream_station_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_aqi_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise an alert when a station's index turns unhealthy, and clear it when the air recovers."""
+    """Raise an alert when a station's index turns unhealthy, and clear it when the air recovers.
+
+    One row per closed five-minute window in which the index crosses 101. Unscored windows and silences change
+    nothing.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_alerts")
     alerts, states = StoredTable(spark, f"{run}/alerts"), StoredTable(spark, f"{run}/states")
     messages = catalog.stream("sensor_messages")
@@ -114,7 +143,10 @@ def stream_aqi_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_counter_resets(spark: SparkSession, folder: str) -> DataFrame:
-    """Detect service restarts in the metric stream from counters that fall."""
+    """Detect service restarts in the metric stream from counters that fall.
+
+    One row per sample that is lower than the one before it in time, with both.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_resets")
     resets, state = StoredTable(spark, f"{run}/resets"), StoredTable(spark, f"{run}/last_samples")
     wait_for(start_reset_detection(catalog.stream("metric_samples"), resets, state, runner))
@@ -122,7 +154,11 @@ def stream_counter_resets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fuse_devices(spark: SparkSession, folder: str) -> DataFrame:
-    """Fuse the live feeds of particulate, gas and ozone devices by nearest time."""
+    """Fuse the live feeds of particulate, gas and ozone devices by nearest time.
+
+    A late row revises the readings that it is a nearer partner for, so the result is that of a batch in any order of
+    arrival.
+    """
     catalog, run, runner = _prepare(spark, folder, "live_fusion")
     fusion = LiveFusion(spark, run)
     wait_for(fusion.start(catalog.stream("device_readings"), catalog.table("devices"), runner))

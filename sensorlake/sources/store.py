@@ -107,8 +107,11 @@ class StoredTable:
             self._publish(Version(), schema, added=[], removed=set(), progress=None)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> bool:
-        """Add rows. Return False, without computing them, if the table already covers ``progress``."""
-        return self.replace(rows, dates=(), progress=progress)
+        """Add rows as their tasks hold them, without a shuffle.
+
+        Returns False, without computing them, if the table already covers ``progress``.
+        """
+        return self._commit(rows, self.version(), removed=[], progress=progress)
 
     def replace(
         self,
@@ -123,10 +126,10 @@ class StoredTable:
         then stays, so maintenance can run beside a stream.
         """
         base = based_on or self.version()
-        if base.covers(progress):
-            return False
-        self._publish(base, rows.schema, self._write(rows), set(base.folders_of(dates)), progress)
-        return True
+        if self.date_column:
+            # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
+            rows = rows.hint("rebalance", self.date_column)
+        return self._commit(rows, base, base.folders_of(dates), progress)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, in the place of stored rows with the same keys. Only their dates are rewritten."""
@@ -156,14 +159,13 @@ class StoredTable:
         stored = [folder for write in self._root.names_in("data") for folder in self._folders_in(write)]
         return [f"{self.path}/data/{folder}" for folder in sorted(set(stored) - set(self.version().folders))]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _commit(self, rows: DataFrame, base: Version, removed: list[str], progress: Progress | None) -> bool:
+        if base.covers(progress):
+            return False
         write = f"write=w{uuid.uuid4().hex}"
-        writer = rows.write
-        if self.date_column:
-            # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-            writer = rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
-        writer.parquet(f"{self.path}/data/{write}")
-        return self._folders_in(write)
+        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.date_column)
+        self._publish(base, rows.schema, self._folders_in(write), set(removed), progress)
+        return True
 
     def _folders_in(self, write: str) -> list[str]:
         if not self.date_column:

@@ -55,7 +55,13 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            # Lets every core decode, however few partitions the topic has.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+        }
         return self.to_messages(spark.readStream.format("kafka").options(**self._with(options)).load())
 
     def publish(self, messages: DataFrame) -> None:

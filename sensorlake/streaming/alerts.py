@@ -11,6 +11,7 @@ from sensorlake.rules import UNHEALTHY_INDEX, Rules
 from sensorlake.sources.store import Progress, StoredTable
 from sensorlake.streaming.runner import StreamRunner
 from sensorlake.streaming.service import closed_windows
+from sensorlake.streaming.watermark import STANDARD_WATERMARK, Watermark
 
 
 def start_alerts(
@@ -21,6 +22,7 @@ def start_alerts(
     states: StoredTable,
     runner: StreamRunner,
     raise_from: float = UNHEALTHY_INDEX,
+    watermark: Watermark = STANDARD_WATERMARK,
 ) -> StreamingQuery:
     """Append an alert whenever a station's index crosses ``raise_from``. Unscored windows change nothing.
 
@@ -28,7 +30,7 @@ def start_alerts(
     alerts, so that a batch that is retried between the two still sees the states from before it.
     """
     scored = (
-        closed_windows(messages, rules)
+        closed_windows(messages, rules, watermark=watermark)
         .select("station_id", "window_start", "aqi_max")
         .withColumn("raised", F.col("aqi_max") >= raise_from)
     )

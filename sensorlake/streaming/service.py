@@ -17,8 +17,7 @@ from sensorlake.plans.stores import as_stored_windows, window_store
 from sensorlake.rules import FIVE_MINUTES, Period, Rules
 from sensorlake.sources.store import Progress, StoredTable
 from sensorlake.streaming.runner import Destination, StreamRunner
-
-LATENESS = "5 minutes"
+from sensorlake.streaming.watermark import STANDARD_WATERMARK, Watermark
 
 _COUNTS = ("total_records", "null_count", "nan_count", "out_of_range_count", "total_invalid", "invalid_cells")
 
@@ -42,16 +41,11 @@ class ServiceTables:
         )
 
 
-def with_watermark(decoded: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """The decoded messages that have a time, with a watermark ``lateness`` behind the newest of any station."""
-    return decoded.where(F.isnotnull("event_time")).withWatermark("event_time", lateness)
-
-
 def closed_windows(
-    messages: DataFrame, rules: Rules, period: Period = FIVE_MINUTES, lateness: str = LATENESS
+    messages: DataFrame, rules: Rules, period: Period = FIVE_MINUTES, watermark: Watermark = STANDARD_WATERMARK
 ) -> DataFrame:
     """Each station's windows, once, as they close. A late message counts until then and is dropped after."""
-    return window_indices(with_watermark(decode_readings(messages, rules), lateness), rules, period)
+    return window_indices(watermark.apply(decode_readings(messages, rules)), rules, period)
 
 
 def start_indices(
@@ -60,10 +54,10 @@ def start_indices(
     store: Destination,
     runner: StreamRunner,
     period: Period = FIVE_MINUTES,
-    lateness: str = LATENESS,
+    watermark: Watermark = STANDARD_WATERMARK,
 ) -> StreamingQuery:
     """Append the ``closed_windows`` to the index store."""
-    return runner.append("indices", as_stored_windows(closed_windows(messages, rules, period, lateness)), store)
+    return runner.append("indices", as_stored_windows(closed_windows(messages, rules, period, watermark)), store)
 
 
 def start_archive(messages: DataFrame, rules: Rules, archive: Destination, runner: StreamRunner) -> StreamingQuery:
@@ -109,12 +103,12 @@ def start_service(
     tables: ServiceTables,
     runner: StreamRunner,
     period: Period = FIVE_MINUTES,
-    lateness: str = LATENESS,
+    watermark: Watermark = STANDARD_WATERMARK,
 ) -> list[StreamingQuery]:
     """Start the three outputs. Each has its own checkpoint; a running report is made once per period."""
     per_period = runner if runner.interval_seconds is None else replace(runner, interval_seconds=period.seconds)
     return [
-        start_indices(messages, rules, tables.windows, runner, period, lateness),
+        start_indices(messages, rules, tables.windows, runner, period, watermark),
         start_archive(messages, rules, tables.archive, runner),
         start_validation(messages, rules, tables.validation, tables.rejected, per_period, period),
     ]

@@ -12,7 +12,7 @@ from sensorlake.plans.messages import decode_readings, decode_times
 from sensorlake.rules import FIVE_MINUTES, INDEX_COLUMNS, MEASURE_COLUMNS, ONE_HOUR, STALE_SECONDS, Period, Rules
 from sensorlake.sources.store import Progress, StoredTable
 from sensorlake.streaming.runner import Destination, StreamRunner, query_settings
-from sensorlake.streaming.service import with_watermark
+from sensorlake.streaming.watermark import STANDARD_WATERMARK, Watermark
 
 REDELIVERY_HORIZON = "1 day"
 COPY_LANES = 16
@@ -53,14 +53,18 @@ def distinct_messages(messages: DataFrame, horizon: str = REDELIVERY_HORIZON, la
 
 
 def sliding_indices(
-    messages: DataFrame, rules: Rules, period: Period = ONE_HOUR, slide: Period = FIVE_MINUTES
+    messages: DataFrame,
+    rules: Rules,
+    period: Period = ONE_HOUR,
+    slide: Period = FIVE_MINUTES,
+    watermark: Watermark = STANDARD_WATERMARK,
 ) -> DataFrame:
     """Each station's index over a trailing period, once per slide.
 
     Messages are added up per slide first, so it is those totals that are copied into overlapping windows.
     """
     totals = (
-        window_totals(with_watermark(decode_readings(messages, rules)), rules, slide)
+        window_totals(watermark.apply(decode_readings(messages, rules)), rules, slide)
         .groupBy("station_id", F.window("window", period.duration, slide.duration))
         .agg(*added_totals())
     )
@@ -69,10 +73,12 @@ def sliding_indices(
     )
 
 
-def finished_sessions(messages: DataFrame, gap_seconds: int = STALE_SECONDS) -> DataFrame:
+def finished_sessions(
+    messages: DataFrame, gap_seconds: int = STALE_SECONDS, watermark: Watermark = STANDARD_WATERMARK
+) -> DataFrame:
     """Each spell of a station's activity, once a silence of more than the gap has ended it."""
     return (
-        with_watermark(decode_times(messages))
+        watermark.apply(decode_times(messages))
         .groupBy("station_id", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(
             F.min("event_time").alias("first_time"),

@@ -17,6 +17,7 @@ from tests.support import INF, NAN, write_table
 NOW = datetime(2025, 4, 5, 2)
 HISTORY_START = datetime(2025, 2, 20)
 BAD_VALUES = (None, NAN, INF, -INF, -999.0, 1e300)
+UNSET_CLOCKS = ("0001-01-01T00:00:00Z", "1970-01-01 00:00:00", "9999-12-31 23:50:00")
 LEVELS = {
     "pm10_ug_m3": (0.0, 54.0, 54.5, 155.0, 604.0, 700.0, 1000.0),
     "pm2_5_ug_m3": (0.0, 12.0, 12.0625, 35.5, 55.4375, 150.5, 500.0),
@@ -192,7 +193,8 @@ def _device_row(rng, devices):
     """Rows gather around midnight and the turn of an hour, where buckets and dates end."""
     device = rng.choice([*(device for device, _, _ in devices), "unlisted", "Lonely", "", None])
     time = datetime(2025, 1, 2, rng.choice((0, 5))) + timedelta(seconds=rng.randrange(-40, 40) * rng.choice((0.5, 30)))
-    row = _values(rng, _levels(rng)) | {"time_text": _time_text(rng, time), "device_id": device}
+    time_text = rng.choice(UNSET_CLOCKS) if rng.random() < 0.01 else _time_text(rng, time)
+    row = _values(rng, _levels(rng)) | {"time_text": time_text, "device_id": device}
     return row | {"site_id": rng.choice(("a", "A ", "", None)), "lon": NAN if device == "lonely" else 4.5}
 
 

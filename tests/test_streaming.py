@@ -3,6 +3,7 @@
 Rows are delivered in order of their time, so that none is late, except where a job promises to take any order.
 """
 
+import json
 import random
 from datetime import datetime
 
@@ -21,7 +22,8 @@ from sensorlake.streaming.alerts import start_alerts
 from sensorlake.streaming.counters import start_reset_detection
 from sensorlake.streaming.fusion import LiveFusion
 from sensorlake.streaming.runner import StreamRunner, wait_for
-from tests.support import assert_matches_sql, records, table_records, tuples, write_table
+from sensorlake.streaming.watermark import Watermark
+from tests.support import assert_matches_sql, at, records, table_records, tuples, write_table
 
 
 class Feed:
@@ -41,6 +43,7 @@ class Feed:
             stream = Catalog(self.spark, str(self.path)).stream(name)
             if crash and number:
                 with self.monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+                    patch.setattr(StoredTable, "append", dying_after(StoredTable.append))
                     patch.setattr(StoredTable, "replace", dying_after(StoredTable.replace))
                     wait_for(*start(stream))
             wait_for(*start(stream))
@@ -86,6 +89,19 @@ def test_the_service(spark, feed, odd, messages):
     assert tables.rejected.read().count() == sum(row["invalid_cells"] for row in records(report))
 
 
+def test_a_clock_far_ahead_can_be_kept_from_closing_windows(feed):
+    def message(station, arrived, sent):
+        return (0, station, arrived, json.dumps({"event_time": str(sent)}))
+
+    def start(rows):
+        return [service.start_indices(rows, STANDARD_RULES, windows, feed.runner, watermark=guarded)]
+
+    windows, guarded = feed.table("windows"), Watermark(max_lead_seconds=60)
+    punctual = [message(1, at(minutes=minute), at(minutes=minute + 1)) for minute in (0, 1, 9)]
+    feed.run("sensor_messages", [message(2, at(), at(days=365)), *punctual], start, crash=False)
+    assert tuples(windows.read(), "station_id", "window_start", "reading_count") == [(1, at(), 2)]
+
+
 def test_alerts(spark, feed, odd, messages):
     register, alerts, states = Catalog(spark, odd).table("stations"), feed.table("alerts"), feed.table("states")
 
