@@ -110,10 +110,12 @@ def recent(spark: SparkSession, lake: str, tables: str, output: str, as_of: date
 
 
 @job
-def backfill(spark: SparkSession, lake: str, until: datetime, period: Period, rules: Rules) -> None:
-    """Rebuild the index store from the raw archive, as is needed after a change of the rules."""
+def backfill(
+    spark: SparkSession, lake: str, since: datetime | None, until: datetime, period: Period, rules: Rules
+) -> None:
+    """Rebuild the index store after a change of the rules. Start it at a time from which no reading has expired."""
     tables = ServiceTables.under(spark, lake)
-    readings = stores.settled_readings(tables.archive.read(), until, period)
+    readings = stores.whole_windows(tables.archive.read(), since, until, period)
     stores.backfill_windows(tables.windows, readings, rules, period)
 
 
@@ -123,7 +125,7 @@ def revise(
 ) -> None:
     """Revise the stored windows for the readings that were archived too late to count."""
     tables = ServiceTables.under(spark, lake)
-    readings = stores.settled_readings(tables.archive.read(), until, period)
+    readings = stores.whole_windows(tables.archive.read(), None, until, period)
     stores.revise_windows(tables.windows, readings, since, rules, period)
 
 
@@ -143,7 +145,7 @@ def expire(spark: SparkSession, lake: str, as_of: datetime, days: int) -> None:
 
 @job
 def compact(spark: SparkSession, lake: str, since: datetime | None) -> None:
-    """Rewrite the raw archive without copies and small files."""
+    """Rewrite the raw archive without copies and small files. Run it after 'revise', which compares counts."""
     archive.compact_archive(ServiceTables.under(spark, lake).archive, since)
 
 

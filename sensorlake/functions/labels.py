@@ -24,4 +24,4 @@ def series_name(metric: ColumnOrName = "metric") -> Column:
         F.sort_array(F.map_entries("labels")),
         lambda entry: F.when(entry["value"] != "", F.concat_ws("=", entry["key"], entry["value"])),
     )
-    return F.concat(metric, F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+    return F.concat_ws("", metric, F.lit("{"), F.array_join(pairs, ","), F.lit("}"))

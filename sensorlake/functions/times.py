@@ -48,7 +48,7 @@ def round_event_time(time: ColumnOrName) -> Column:
     return F.timestamp_micros(F.bround(F.unix_micros(time), -6))
 
 
-def period_number(time: ColumnOrName, seconds: int) -> Column:
+def period_number(time: ColumnOrName, seconds: Column | int) -> Column:
     """The number of whole periods of this length between the epoch and the time."""
     return F.floor(F.unix_seconds(time) / seconds)
 

@@ -16,7 +16,7 @@ from sensorlake.functions.times import HOUR_SECONDS, period_number, plus_seconds
 
 
 def with_overlapping_buckets(
-    rows: DataFrame, time: str, bucket_seconds: int, before: Column | int = 0, after: Column | int = 0
+    rows: DataFrame, time: str, bucket_seconds: Column | int, before: Column | int = 0, after: Column | int = 0
 ) -> DataFrame:
     """Copy each row to every ``bucket`` that it can affect, from ``before`` to ``after`` seconds around it.
 

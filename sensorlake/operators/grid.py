@@ -18,13 +18,14 @@ from sensorlake.rules import REPORTING_SECONDS, STALE_SECONDS
 class Grid:
     """Steps from ``start`` to ``end``, both included, or without end. Its methods count in epoch microseconds.
 
-    One task orders ``bucket_steps`` steps of a series at a time, however long the series is.
+    A series is ordered in buckets of ``bucket_lookbacks`` times as far as a step looks back. With ten, a tenth of
+    the rows is needed in two buckets.
     """
 
     step_seconds: int = REPORTING_SECONDS
     start: datetime | None = None
     end: datetime | None = None
-    bucket_steps: int = 240
+    bucket_lookbacks: int = 10
 
     @property
     def step_micros(self) -> int:
@@ -43,17 +44,17 @@ class Grid:
         return micros + F.pmod(-micros, self.step_micros)
 
     def with_buckets(self, rows: DataFrame, time: str, lookback_seconds: Column | int) -> DataFrame:
-        return with_overlapping_buckets(rows, time, self.bucket_steps * self.step_seconds, after=lookback_seconds)
-
-    def with_steps(self, bucketed: DataFrame, first_step: Column, until: Column) -> DataFrame:
-        """Repeat rows for each ``step_micros`` of their bucket from ``first_step`` up to and including ``until``."""
-        bucket_micros = self.bucket_steps * self.step_micros
-        bucket_start = F.col("bucket") * bucket_micros
-        first, last = F.greatest(first_step, bucket_start), F.least(until, bucket_start + bucket_micros - 1)
-        if self.start:
-            first = F.greatest(first, self.first_step_from(F.lit(epoch_micros(self.start))))
-        if self.end:
-            last = F.least(last, F.lit(epoch_micros(self.end)))
+        """Copy each row to every ``bucket`` with a step that can see it."""
+        bucket_seconds = F.lit(lookback_seconds).cast("bigint") * self.bucket_lookbacks
+        bucketed = with_overlapping_buckets(rows, time, bucket_seconds, after=lookback_seconds)
+        return bucketed.withColumn("bucket_micros", bucket_seconds * MICROS)
+
+    def with_steps(self, bucketed: DataFrame, since: Column, until: Column) -> DataFrame:
+        """Repeat rows for each ``step_micros`` of their bucket from ``since`` to ``until``, both included."""
+        bucket_start = F.col("bucket") * F.col("bucket_micros")
+        bucket_end = bucket_start + F.col("bucket_micros") - 1
+        start, end = (F.lit(limit and epoch_micros(limit)) for limit in (self.start, self.end))
+        first, last = self.first_step_from(F.greatest(since, bucket_start, start)), F.least(until, bucket_end, end)
         steps = F.when(first <= last, F.sequence(first, last, F.lit(self.step_micros)))
         return bucketed.withColumn("step_micros", F.explode(steps))
 
@@ -111,7 +112,7 @@ def counter_increase(
     range_end = F.col("step_micros")
     range_start = range_end - range_micros
     ranges = (
-        grid.with_steps(rises, grid.first_step_from(micros), micros + range_micros - 1)
+        grid.with_steps(rises, micros, micros + range_micros - 1)
         .groupBy(*keys, "bucket", "step_micros")
         .agg(
             (F.count("*") - 1).alias("intervals"),

@@ -25,6 +25,9 @@ RATE_SECONDS = 60
 COUNTER_SUFFIXES = ("_total", "_count", "_sum")
 RESOURCE_LIMITS = {"jvm_memory_bytes_used": "jvm_memory_bytes_max", "process_open_fds": "process_max_fds"}
 
+# How much of one series a task orders at a time.
+_BUCKET_SECONDS = 600
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -119,7 +122,7 @@ def rates(samples: DataFrame, names: Iterable[str], grid: Grid = EVERY_STEP, sec
 def counter_resets(unique: DataFrame) -> DataFrame:
     """The ``unique_samples`` that are lower than the one before, however long ago that was."""
     return (
-        with_previous(unique, ["series"], "ts", ["sample_value"])
+        with_previous(unique, ["series"], "ts", ["sample_value"], _BUCKET_SECONDS)
         .where(F.col("sample_value") < F.col("previous.sample_value"))
         .select(
             "series",
@@ -138,7 +141,7 @@ def outages(samples: DataFrame) -> DataFrame:
     """
     scrapes, failed = unique_samples(finite_samples(select(samples, ["up"]))), F.col("sample_value") == 0
     return (
-        with_least_ahead(scrapes, ["series"], "ts", F.when(~failed, F.col("ts")), "recovered_at")
+        with_least_ahead(scrapes, ["series"], "ts", F.when(~failed, F.col("ts")), "recovered_at", _BUCKET_SECONDS)
         .where(failed)
         .groupBy("series", "recovered_at")
         .agg(F.min("ts").alias("down_from"), F.count("*").alias("failed_scrapes"))

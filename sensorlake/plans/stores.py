@@ -11,8 +11,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import MICROS, as_utc, epoch_micros, period_start, utc_date
+from sensorlake.functions.times import as_utc, epoch_micros, period_start, utc_date
 from sensorlake.functions.values import is_finite
+from sensorlake.plans.archive import readings_between
 from sensorlake.plans.indices import MEAN_COLUMNS, window_indices, window_means, window_totals
 from sensorlake.rules import FIVE_MINUTES, ONE_HOUR, POLLUTANTS, WEATHER_MEANS, Period, Rules
 from sensorlake.sources.store import Progress, StoredTable
@@ -33,10 +34,18 @@ def as_stored_windows(windows: DataFrame) -> DataFrame:
     return _with_window_date(windows.withColumns(unrevised))
 
 
-def settled_readings(readings: DataFrame, until: datetime, period: Period = FIVE_MINUTES) -> DataFrame:
-    """The readings whose window had ended by a time. Beside a live service, only those should be rebuilt."""
-    first_open = as_utc(until) - timedelta(microseconds=epoch_micros(until) % (period.seconds * MICROS))
-    return readings.where(F.col("event_time") < first_open)
+def whole_windows(
+    readings: DataFrame, since: datetime | None, until: datetime, period: Period = FIVE_MINUTES
+) -> DataFrame:
+    """The readings of the windows that lie wholly in a range of time.
+
+    Only those are safe to rebuild when earlier readings have expired, or later windows are open in the live service.
+    """
+    window_start = period_start("event_time", period.seconds)
+    is_inside = window_start <= as_utc(until) - timedelta(seconds=period.seconds)
+    if since:
+        is_inside &= window_start >= as_utc(since)
+    return readings_between(readings, since, until).where(is_inside)
 
 
 def backfill_windows(store: StoredTable, readings: DataFrame, rules: Rules, period: Period = FIVE_MINUTES) -> None:

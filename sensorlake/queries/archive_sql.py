@@ -44,7 +44,8 @@ SELECT unnest([metric, wire_name || '_available']) || '{{station_id=' || station
 FROM ({EXPORT_METRIC_SNAPSHOT}) JOIN flags USING (metric)"""
 
 READINGS_TO_METRICS = f"""WITH {READINGS}
-SELECT reading_id, metric, station_id, event_time, wire_name || '_available' AS flag_metric, {_FILLED}
+SELECT reading_id, metric, station_id, event_time, coalesce(value, 0) AS metric_value,
+    wire_name || '_available' AS flag_metric, (value IS NOT NULL)::INT AS available
 FROM {cells("readings")} WHERE event_time IS NOT NULL"""
 
 RESAMPLE_READINGS_ON_GRID = f"""WITH {READINGS},

@@ -78,7 +78,8 @@ shares AS (
     SELECT city, station_id, count(*) AS scored_hours, count(*) FILTER (aqi_max >= 101) AS unhealthy_hours,
         unhealthy_hours / scored_hours AS unhealthy_share
     FROM scored JOIN stations USING (station_id) WHERE aqi_max IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2)
-SELECT *, row_number() OVER (PARTITION BY city ORDER BY unhealthy_share DESC, station_id)::INT AS city_rank
+SELECT city, row_number() OVER (PARTITION BY city ORDER BY unhealthy_share DESC, station_id)::INT AS city_rank,
+    * EXCLUDE (city)
 FROM shares QUALIFY city_rank <= 3"""
 
 _AREA_FIGURES = """count(DISTINCT station_id) AS station_count, count(*) AS scored_hours,

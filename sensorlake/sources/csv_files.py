@@ -12,6 +12,8 @@ from sensorlake.rules import MEASURE_COLUMNS, Rules
 from sensorlake.sources.files import stack_rows
 
 TIME_NAME = "time"
+# A file is read back as one value, so it is kept to about 20 MB.
+LINES_PER_FILE = 250_000
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def write_station_csv(fused: DataFrame, rules: Rules, folder: str) -> None:
         format_event_time("reading_time").alias(TIME_NAME),
         *(F.col(column).alias(name) for column, name in rules.wire_names.items()),
     )
-    lines.sortWithinPartitions("station_id", TIME_NAME).write.partitionBy("station_id").csv(folder, header=True)
+    writer = lines.sortWithinPartitions("station_id", TIME_NAME).write.partitionBy("station_id")
+    writer.option("maxRecordsPerFile", LINES_PER_FILE).csv(folder, header=True)
 
 
 def read_station_csv(spark: SparkSession, folder: str) -> DataFrame:

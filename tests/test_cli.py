@@ -9,9 +9,10 @@ import pytest
 from sensorlake.cli import main, options
 from sensorlake.plans.exports import audit_files
 from sensorlake.queries import named_queries
-from sensorlake.rules import ONE_HOUR, STANDARD_RULES, Period
+from sensorlake.rules import DEVICE_MEASURES, ONE_HOUR, STANDARD_RULES, Period
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import FolderTopic, KafkaTopic
+from sensorlake.streaming.fusion import LiveFusion
 from tests.support import at, frame, tuples, write_table
 
 DEVICE_VALUES = {
@@ -105,6 +106,24 @@ def test_a_lake_is_maintained(run, stored, written):
     assert stored("lake/window_indices", "reading_count", "aqi_max") == [(10, None), (20, 101), (20, 101)]
 
 
+def test_tables_are_watched(spark, run, stored, tmp_path):
+    rows = [
+        {"row_id": number, "device_id": kind, "time_text": str(at(number))} | dict.fromkeys(columns, 1.0)
+        for number, (kind, columns) in enumerate(DEVICE_MEASURES.items())
+    ]
+    write_table(tmp_path / "device_readings.parquet", "device_readings", rows)
+    run("watch-devices --tables @ --lake @/lake")
+    assert tuples(LiveFusion(spark, tmp_path / "lake" / "fusion").readings()) == [(0, 7, at(), *[1.0] * 8)]
+
+    for second, value in enumerate([3.0, 2.0, 1.0]):
+        sample = ("sent_total", [], at(second), value)
+        write_table(tmp_path / "metric_samples.parquet" / f"{second}.parquet", "metric_samples", [sample])
+        if second:
+            run("watch-counters --tables @ --lake @/lake")
+    run("merge-files --table @/lake/counter_resets")
+    assert stored("lake/counter_resets", "previous_value", "new_value") == [(2, 1), (3, 2)]
+
+
 def test_named_queries_are_listed_and_run(run, written, sample_folder):
     assert [line.partition(":")[0] for line in run("list").splitlines()] == sorted(named_queries())
     run(f"query --name validation_counts --tables {sample_folder} --output @/counts")

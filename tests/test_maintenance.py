@@ -56,6 +56,12 @@ def test_a_second_backfill_replaces_its_windows(spark, windows):
     assert tuples(windows.read(dates={at().date()}), "window_start", "pm2_5_mean") == [(at(), 2), (at(300), 1)]
 
 
+def test_windows_that_a_range_cuts_are_not_rebuilt(spark):
+    rows = readings(spark, *((at(minutes=minute), at(), 1.0) for minute in (4, 5, 14, 15)))
+    for since, until in ((at(minutes=1), at(minutes=19)), (at(minutes=5), at(minutes=15))):
+        assert tuples(stores.whole_windows(rows, since, until), "reading_id") == [(1,), (2,)]
+
+
 def test_late_readings_revise_their_windows_once(spark, windows):
     first = [(at(minutes=minute), at(), 6.0) for minute in (0, 5, 10) for _ in range(15)]
     late = [(at(minutes=minute), at(days=2), 6.0 + 96 * (minute == 0)) for minute in (0, 10, 15)]

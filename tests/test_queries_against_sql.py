@@ -40,8 +40,8 @@ def test_result_equals_statement(results, folders, name, tables):
     expected = run_sql(folders[tables], statement_of(QUERIES[name]))
     actual = results[name, tables].result()
     assert expected.num_rows > 0
-    assert sorted(actual.column_names) == sorted(expected.column_names)
-    assert_same_rows(tuples(actual), tuples(expected, *actual.column_names))
+    assert actual.column_names == expected.column_names
+    assert_same_rows(tuples(actual), tuples(expected))
 
 
 @pytest.mark.parametrize("tables", ["empty"])

@@ -82,15 +82,16 @@ def test_runs_are_joined_across_batches(spark, batch_rows):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("grid", [Grid(bucket_steps=3), Grid(start=at(-100), end=at(400))])
-def test_each_step_shows_the_latest_fresh_row(spark, grid):
+@pytest.mark.parametrize("lookback", [50, 60])
+@pytest.mark.parametrize("grid", [Grid(bucket_lookbacks=1), Grid(start=at(-100), end=at(400))])
+def test_each_step_shows_the_latest_fresh_row(spark, grid, lookback):
     rows = random_series(6, 80, 900)
     expected = []
     for key, step in itertools.product("ab", map(at, range(-900, 1000, 15))):
-        fresh = [row for row in rows if row[0] == key and step - timedelta(seconds=60) <= row[1] <= step]
+        fresh = [row for row in rows if row[0] == key and step - timedelta(seconds=lookback) <= row[1] <= step]
         if fresh and (grid.start or step) <= step <= (grid.end or step):
             expected.append((key, step, *fresh[-1][1:]))
-    sampled = sample_on_grid(frame(spark, SERIES, rows), ["key"], "time", ["id", "value"], grid, lookback_seconds=60)
+    sampled = sample_on_grid(frame(spark, SERIES, rows), ["key"], "time", ["id", "value"], grid, lookback)
     assert tuples(sampled) == expected
 
 
@@ -103,7 +104,7 @@ def test_counter_growth_is_extrapolated_to_the_range(spark):
         "one sample inside": {0: 100, 60: 160},
     }
     rows = [(key, at(second), 0, float(value)) for key, series in counters.items() for second, value in series.items()]
-    one_step = Grid(start=at(60), end=at(60), bucket_steps=2)
+    one_step = Grid(start=at(60), end=at(60), bucket_lookbacks=1)
     arguments = (frame(spark, SERIES, rows), ["key"], "time", "value", 60, one_step)
     increases = {"steady": 60, "restarted": 35 * 60 / 45, "born at zero": 45, "ended early": 20}
     assert_same_rows(tuples(counter_increase(*arguments), "key", "increase"), increases.items())
