@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.plans import archive, exports, messages, sketches, stores
 from sensorlake.plans.snapshot import export_snapshot
@@ -13,6 +14,7 @@ from sensorlake.queries import named_queries
 from sensorlake.rules import Period, Rules
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.csv_files import csv_readings
+from sensorlake.sources.exports import parse_exports, stack_exports
 from sensorlake.sources.files import read_folder, read_station_folder
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import FolderTopic, Topic
@@ -174,6 +176,13 @@ def profile_exports(spark: SparkSession, files: str, output: str, quarantine: st
     exports.profile_files(_export_files(spark, files), StoredTable(spark, quarantine)).write.parquet(output)
 
 
+@job
+def convert_exports(spark: SparkSession, files: str, output: str, rules: Rules) -> None:
+    """Write a folder of export files as a table 'device_readings', for the named queries on devices."""
+    rows = stack_exports(parse_exports(_export_files(spark, files)), rules)
+    rows.select(F.monotonically_increasing_id().alias("row_id"), "*").write.parquet(output)
+
+
 @job
 def load_exports(spark: SparkSession, files: str, table: str, quarantine: str, rules: Rules) -> None:
     """Load a folder of export files into one typed table."""

@@ -13,7 +13,6 @@ from sensorlake.plans.fusion import TOLERANCE_SECONDS, timed_rows, with_event_ti
 from sensorlake.rules import MEASURE_COLUMNS
 from sensorlake.sources.store import StoredTable
 
-METADATA_COLUMNS = ("device_id", "placement", "application_id", "site_id", "room_id")
 USED_COLUMNS = ("time_text", "site_id", "room_id", *MEASURE_COLUMNS, "lat", "lon", "gps_spd")
 
 

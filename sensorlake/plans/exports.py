@@ -122,5 +122,5 @@ def exports_to_indices(
     encoded = encode_readings(fusion.fuse_sensors(rows, ROW_ORDER), rules, time="reading_time")
     messages.replace(encoded.select(F.xxhash64(*ROW_ORDER).alias("message_id"), "station_id", "payload"))
     readings = materialize(as_archived(decode_readings(messages.read(), rules)))
-    archive.upsert(readings, ["reading_id"])
+    archive.upsert(readings, ["station_id", "event_time", "reading_id"])
     backfill_windows(windows, readings, rules)

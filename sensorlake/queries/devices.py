@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.operators.profiling import distinct_values, null_profile
 from sensorlake.plans import devices, fusion
 from sensorlake.sources.catalog import Catalog
+from sensorlake.sources.exports import TEXT_COLUMNS
 from sensorlake.sources.workspace import new_run_folder
 
 
@@ -24,7 +25,7 @@ def metadata_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     One row per column and value. Null is a value of its own and text is compared exactly, so that labels which differ
     only in case or white space show up.
     """
-    return distinct_values(Catalog(spark, folder).table("device_readings"), devices.METADATA_COLUMNS)
+    return distinct_values(Catalog(spark, folder).table("device_readings"), TEXT_COLUMNS)
 
 
 def device_capabilities(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from sensorlake.plans.indices import WINDOW_COLUMNS
 from sensorlake.plans.stores import window_store
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.csv_files import csv_readings, read_station_csv
+from sensorlake.sources.exports import parse_exports, stack_exports
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.workspace import new_run_folder
 
@@ -36,6 +37,15 @@ def profile_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return exports.profile_files(Catalog(spark, folder).files("export_files"), unreadable)
 
 
+def stack_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The export files stacked into the wide, sparse form that the reports on devices read.
+
+    One row per row of a readable file, with all known columns and with its time still as text.
+    """
+    catalog = Catalog(spark, folder)
+    return stack_exports(parse_exports(catalog.files("export_files")), catalog.rules())
+
+
 def load_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the export files into one typed table, setting unreadable ones aside, and return the table.
 

@@ -67,6 +67,15 @@ missing AS (
     FROM (SELECT DISTINCT unnest(names) AS column_name FROM exports))
 {RANKED_PROFILE}"""
 
+_UNUSED = ("dust_2.5", "dust_1.0", "dust_0.5", "dust_0.3", "PM1_ug_m3", "O3_ug_m3", "CO2_ppm", "CH4", "NH3_ppm")
+
+STACK_EXPORT_FILES = f"""WITH {_LOADED}
+SELECT file_id, row_no, {_cell("'time'")} AS time_text, device_id,
+    {each(_cell("'$'") + " AS $", ["placement", "application_id"])}, site_id, room_id, {each("$")},
+    {", ".join(f"{decimal_number(_cell(repr(name)))} AS {name.lower().replace('.', '_')}" for name in _UNUSED)},
+    lat, lon, gps_spd
+FROM loaded JOIN export_lines USING (file_id, row_no)"""
+
 LOAD_EXPORT_FILES = f"WITH {_LOADED} SELECT * FROM loaded"
 
 FUSE_EXPORTS_TO_CSV = f"WITH {_FUSED} SELECT * FROM fused"

@@ -69,13 +69,13 @@ def stream_aqi_across_restarts(spark: SparkSession, folder: str, restarts: Seque
     content across a stop, and messages for closed ones are dropped.
     """
     catalog, run, runner = _prepare(spark, folder, "restarted_indices")
-    rules, topic, store = catalog.rules(), FolderTopic(f"{run}/topic"), window_store(spark, f"{run}/window_indices")
+    topic, store = FolderTopic(f"{run}/topic"), window_store(spark, f"{run}/window_indices")
+    windows = as_stored_windows(service.closed_windows(topic.subscribe(spark), catalog.rules()))
     waiting = catalog.table("sensor_messages")
     arrived_before = [*(F.col("arrived_at") < as_utc(restart) for restart in restarts), F.lit(True)]
     for delivery, has_arrived in enumerate(arrived_before, start=1):
         topic.publish(waiting.where(has_arrived))
         waiting = waiting.where(~has_arrived)
-        windows = as_stored_windows(service.closed_windows(topic.subscribe(spark), rules))
         wait_for(runner.append("indices", windows.withColumn("closed_after", F.lit(delivery)), store))
     message_count = F.col("reading_count").alias("message_count")
     return store.read().select("station_id", "window_start", "closed_after", message_count, "aqi_max")

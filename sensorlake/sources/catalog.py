@@ -43,7 +43,7 @@ class Catalog:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def files(self, name: str) -> DataFrame:
         """A table of one text file per row, ready to be parsed by every core.
@@ -60,8 +60,8 @@ class Catalog:
 
     def rules(self) -> Rules:
         """The two small rule tables, which jobs compile into literal expressions instead of joining them."""
-        both = self.table("measure_rules").unionByName(self.table("aqi_bands"), allowMissingColumns=True)
-        rows = both.coalesce(1).take(MAX_RULE_ROWS + 1)
+        reader = self.spark.read.schema(f"{SCHEMAS['measure_rules']}, {SCHEMAS['aqi_bands']}")
+        rows = reader.parquet(self._path("measure_rules"), self._path("aqi_bands")).coalesce(1).take(MAX_RULE_ROWS + 1)
         if len(rows) > MAX_RULE_ROWS:
             raise ValueError(f"the rule tables in {self.folder} have more than {MAX_RULE_ROWS} rows")
         measures, bands = {}, defaultdict(list)
@@ -74,3 +74,6 @@ class Catalog:
             measures=tuple(measures[column] for column in MEASURE_COLUMNS if column in measures),
             bands={pollutant: tuple(sorted(listed)) for pollutant, listed in bands.items()},
         )
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

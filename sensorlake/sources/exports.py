@@ -10,11 +10,25 @@ from sensorlake.functions.expressions import evaluated_once
 from sensorlake.functions.json_text import bare_nan_to_null, parse_object
 from sensorlake.functions.times import parse_event_time
 from sensorlake.functions.values import parse_decimal
-from sensorlake.rules import Rules
+from sensorlake.rules import MEASURE_COLUMNS, Rules
 from sensorlake.sources.files import stack_rows
 
-TEXT_COLUMNS = ("device_id", "site_id", "room_id")
-POSITION_COLUMNS = {"lat": "lat", "lon": "long", "gps_spd": "gps_spd"}
+TEXT_COLUMNS = ("device_id", "placement", "application_id", "site_id", "room_id")
+# The numeric columns besides the eight measures, with their names in the files.
+OTHER_NUMBERS = {
+    "dust_2_5": "dust_2.5",
+    "dust_1_0": "dust_1.0",
+    "dust_0_5": "dust_0.5",
+    "dust_0_3": "dust_0.3",
+    "pm1_ug_m3": "PM1_ug_m3",
+    "o3_ug_m3": "O3_ug_m3",
+    "co2_ppm": "CO2_ppm",
+    "ch4": "CH4",
+    "nh3_ppm": "NH3_ppm",
+    "lat": "lat",
+    "lon": "long",
+    "gps_spd": "gps_spd",
+}
 
 _EXPORT = StructType().add("columns", ArrayType(VariantType())).add("values", ArrayType(ArrayType(StringType())))
 
@@ -37,14 +51,16 @@ def parse_exports(files: DataFrame) -> DataFrame:
     return parsed.select(*files.columns, content)
 
 
+def stack_exports(exports: DataFrame, rules: Rules) -> DataFrame:
+    """Every row of the parsed files with its ``file_id``, its ``row_no`` and the columns of ``device_readings``."""
+    texts = {"time_text": "time"} | {column: column for column in TEXT_COLUMNS}
+    numbers = rules.wire_names | OTHER_NUMBERS
+    return stack_rows(exports, texts | numbers).withColumns({name: parse_decimal(F.col(name)) for name in numbers})
+
+
 def export_rows(exports: DataFrame, rules: Rules) -> DataFrame:
     """The time, device, place and measures of every row of the parsed files, typed. No row is dropped."""
-    numbers = rules.wire_names | POSITION_COLUMNS
-    sources = {"time_text": "time", **{column: column for column in TEXT_COLUMNS}, **numbers}
-    return stack_rows(exports, sources).select(
-        "file_id",
-        "row_no",
-        parse_event_time(F.col("time_text")).alias("event_time"),
-        *TEXT_COLUMNS,
-        *(parse_decimal(F.col(column)).alias(column) for column in numbers),
+    event_time = parse_event_time(F.col("time_text")).alias("event_time")
+    return stack_exports(exports, rules).select(
+        "file_id", "row_no", event_time, "device_id", "site_id", "room_id", *MEASURE_COLUMNS, "lat", "lon", "gps_spd"
     )

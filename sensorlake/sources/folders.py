@@ -16,6 +16,9 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._hadoop_path(self.path))
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 

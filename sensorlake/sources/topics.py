@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.sources.catalog import SCHEMAS
+from sensorlake.sources.folders import Folder
 
 # A Kafka offset takes the low bits of a message id and the partition the rest.
 _OFFSET_BITS = 48
@@ -31,6 +32,8 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        # The service may be started before anything is published.
+        Folder(spark, self.path).create()
         return spark.readStream.schema(SCHEMAS["sensor_messages"]).options(**self.options).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:

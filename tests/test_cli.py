@@ -124,10 +124,11 @@ def test_tables_are_watched(spark, run, stored, tmp_path):
     assert stored("lake/counter_resets", "previous_value", "new_value") == [(2, 1), (3, 2)]
 
 
-def test_named_queries_are_listed_and_run(run, written, sample_folder):
+def test_named_queries_are_listed_and_run_on_converted_exports(run, written, sample_folder):
     assert [line.partition(":")[0] for line in run("list").splitlines()] == sorted(named_queries())
-    run(f"query --name validation_counts --tables {sample_folder} --output @/counts")
-    assert len(written("counts")) == 8
+    run(f"convert-exports --files @/exports --output @/device_readings.parquet --rules {sample_folder}")
+    run("query --name device_cadence --tables @ --output @/cadence")
+    assert written("cadence") == [(kind, ROWS, 15, 15, 0) for kind in sorted(DEVICE_VALUES)]
 
 
 def test_options_are_parsed():
