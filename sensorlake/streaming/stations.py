@@ -10,8 +10,9 @@ from sensorlake.operators.groups import last_row
 from sensorlake.plans.indices import STATION, added_totals, window_means, window_totals, with_indices
 from sensorlake.plans.messages import decode_readings, decode_times
 from sensorlake.rules import FIVE_MINUTES, INDEX_COLUMNS, MEASURE_COLUMNS, ONE_HOUR, STALE_SECONDS, Period, Rules
+from sensorlake.session import temporary_settings
 from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.streaming.runner import Destination, StreamRunner, query_settings
+from sensorlake.streaming.runner import Destination, StreamRunner
 from sensorlake.streaming.watermark import STANDARD_WATERMARK, Watermark
 
 REDELIVERY_HORIZON = "1 day"
@@ -91,5 +92,5 @@ def finished_sessions(
 
 def start_sessions(sessions: DataFrame, destination: Destination, runner: StreamRunner) -> StreamingQuery:
     """Append ``finished_sessions``. Tasks merge their own messages first, so a busy station shuffles few rows."""
-    with query_settings(sessions.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
+    with temporary_settings(sessions.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
         return runner.append("sessions", sessions, destination)

@@ -11,6 +11,7 @@ from sensorlake.functions import aqi, times, values
 from sensorlake.functions.geo import distance_km
 from sensorlake.functions.labels import label_matches, series_name
 from sensorlake.rules import MEASURE_COLUMNS, NO2, O3, PM2_5, PM10, POLLUTANTS, STANDARD_RULES, Period, Rules
+from sensorlake.session import temporary_settings
 from sensorlake.sources.catalog import Catalog
 from tests.support import INF, NAN, at, evaluate, frame, tuples
 
@@ -40,7 +41,8 @@ def test_the_needed_count_is_rounded_down():
     assert [Period(300, expected).min_count for expected in (20, 21, 240)] == [15, 15, 180]
 
 
-def test_only_complete_real_times_are_readable(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/St_Johns"])
+def test_only_complete_real_times_are_readable(spark, zone):
     unreadable = ["", "2025", "2025-03-01", "12:30:00", "2025-02-29 00:00:00", "2025-03-01 24:00:00", None]
     unreadable += [" 2025-03-01 00:00:00", "2025-03-01 00:00:00\n", "2025-03-01 00:00:00.1234567", "2025-3-1 00:00:00"]
     readable = {
@@ -50,7 +52,8 @@ def test_only_complete_real_times_are_readable(spark):
         "2025-02-28 23:00:00.000001-01:00": at(0.000001),
         "2025-03-09 02:30:00": at(days=8, hours=2, minutes=30),
     }
-    assert_maps(spark, "STRING", times.parse_event_time, readable | dict.fromkeys(unreadable))
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
+        assert_maps(spark, "STRING", times.parse_event_time, readable | dict.fromkeys(unreadable))
 
 
 def test_times_are_rounded_as_pandas_does(spark):

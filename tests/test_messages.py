@@ -22,6 +22,7 @@ TIME = '"event_time": "2025-03-01 00:00:00"'
 MEMBERS = [
     *(f'"humidity": {value}' for value in ("1", "-2.5e1", "NaN", "-Infinity", "1e999", "null", "true", "[1]", "{}")),
     *(f'"CO_ppm":{value}' for value in ("0.25", '"1"', '"NaN"', '"Infinity"', '""', r'"\"1\""', "9" * 45)),
+    *(f'"NO2_ppm": {value}' for value in ("0.5", '"-INF"', '"+Infinity"', r'"Na\u004e"')),
     *(f'"O3_ppb": {value}' for value in ("7", "01", "1.", "+1", "'1'", r'"\q"', '"a\nb"')),
     *(f'"event_time": {value}' for value in ('""', '"soon"', "20250301", "null", r'"2025-03-01\u002000:00:00"')),
     *('"Humidity": 1', '" humidity": 1', r'"\u0068umidity": 3', '"end": "reached"', '"note": "} NaN é"', '"": 0'),

@@ -7,9 +7,9 @@ import pytest
 from sensorlake.plans import archive, messages
 from sensorlake.queries import named_queries
 from sensorlake.rules import STANDARD_RULES
+from sensorlake.session import temporary_settings
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.exports import export_rows, parse_exports
-from sensorlake.streaming.runner import query_settings
 from tests.support import at, frame, physical_plan
 
 # The queries that only read, with the number of shuffles that each may use when no table is small.
@@ -44,7 +44,7 @@ SHUFFLES = {
 @pytest.fixture(scope="module")
 def plan_of(spark, sample_folder):
     def plan(name):
-        with query_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             return physical_plan(named_queries()[name](spark, sample_folder))
 
     return plan

@@ -11,7 +11,7 @@ from sensorlake.operators.asof import asof_join_nearest
 from sensorlake.operators.buckets import with_least_ahead, with_previous
 from sensorlake.operators.grid import Grid, counter_increase, counter_rate, sample_on_grid
 from sensorlake.operators.runs import find_runs
-from sensorlake.streaming.runner import query_settings
+from sensorlake.session import temporary_settings
 from tests.support import assert_same_rows, at, frame, grouped, tuples
 
 SERIES = "key STRING, time TIMESTAMP, id BIGINT, value DOUBLE"
@@ -76,7 +76,7 @@ def test_runs_are_joined_across_batches(spark, batch_rows):
         if len(ids) >= 4:
             expected.append((key, value, ids[0], ids[-1], len(ids)))
 
-    with query_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(40 * batch_rows)}):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(40 * batch_rows)}):
         runs = find_runs(frame(spark, SERIES, rows[::-1]), ["key"], ["time", "id"], ["value"], min_length=4)
         found = tuples(runs.select("key", "value", runs.opening.id, runs.closing.id, "length"))
     assert_same_rows(found, expected)
