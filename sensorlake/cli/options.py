@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import UTC, datetime, timedelta
+from urllib.parse import parse_qsl
 
 from sensorlake.functions.times import as_utc
 from sensorlake.plans.archive import RETENTION_DAYS
@@ -27,16 +28,18 @@ def period(text: str) -> Period:
 
 
 def topic(text: str) -> Topic:
-    if kafka := re.fullmatch(r"kafka://([^/]+)/(.+)", text):
-        return KafkaTopic(servers=kafka[1], name=kafka[2])
-    return FolderTopic(text)
+    address, _, query = text.partition("?")
+    options = dict(parse_qsl(query))
+    if kafka := re.fullmatch(r"kafka://([^/]+)/(.+)", address):
+        return KafkaTopic(servers=kafka[1], name=kafka[2], options=options)
+    return FolderTopic(address, options)
 
 
 OPTIONS = {
     "name": {"help": "a query from the job 'list'", "choices": sorted(named_queries()), "metavar": "NAME"},
     "tables": {"help": "folder of input tables"},
     "lake": {"help": "folder of the raw archive and the other stored tables"},
-    "topic": {"help": "a folder of messages, or kafka://<servers>/<topic>", "type": topic},
+    "topic": {"help": "a folder or kafka://<servers>/<topic>, with any source options after a '?'", "type": topic},
     "files": {"help": "folder of input files"},
     "table": {"help": "path of a stored table"},
     "output": {"help": "a new folder for the result"},

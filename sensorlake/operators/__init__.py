@@ -1 +1 @@
-"""General operators that Spark lacks, written so that no key, however busy, has to fit in one task."""
+"""General operators that Spark lacks. Each says how it keeps a busy key from overloading one task."""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.expressions import all_of, evaluated_once
+from sensorlake.functions.expressions import all_of
 from sensorlake.functions.times import DAY_SECONDS
-from sensorlake.functions.values import is_finite
 from sensorlake.operators.clipping import sigma_clip
+from sensorlake.operators.mahalanobis import with_squared_distance
 from sensorlake.operators.medians import with_group_medians
 from sensorlake.plans.history import distinct_hours, is_usable, usable_pm2_5, with_city
 from sensorlake.plans.quality import mask_out_of_range
@@ -71,32 +71,11 @@ def sensor_drift(history: DataFrame, stations: DataFrame, min_stations: int = 3,
 
 
 def unusual_mixes(history: DataFrame, min_hours: int = 48) -> DataFrame:
-    """The squared Mahalanobis distance of each hour's five pollutants from its station's usual mix.
-
-    Gaussian elimination takes the place of a matrix inverse: each pollutant in turn is regressed out of the later
-    ones and their covariances. The score is then a sum of squared, scaled residuals, and the determinant of the
-    correlation matrix is the product of the shares of variance that are left.
-    """
-    station = Window.partitionBy("station_id")
-    means = [pollutant.mean for pollutant in POLLUTANTS]
-    varying = (F.min(mean).over(station) < F.max(mean).over(station) for mean in means)
-    start = {"can_fit": (F.count("*").over(station) >= min_hours) & all_of(varying)}
-    start |= {f"{a}_with_{b}": F.covar_samp(a, b).over(station) for a, b in combinations_with_replacement(means, 2)}
-    start |= {f"{mean}_variance": start[f"{mean}_with_{mean}"] for mean in means}
-    start |= {mean: F.col(mean) - F.avg(mean).over(station) for mean in means}
-    start |= {"score": F.lit(0.0), "determinant": F.lit(1.0)}
-    hours = distinct_hours(history.where(all_of(map(is_usable, POLLUTANTS)))).withColumns(start)
-
-    for position, pivot in enumerate(means):
-        later, residual, variance = means[position + 1 :], F.col(pivot), F.col(f"{pivot}_with_{pivot}")
-        slopes = {name: F.try_divide(f"{pivot}_with_{name}", variance) for name in later}
-        step = {name: F.col(name) - slope * residual for name, slope in slopes.items()}
-        for a, b in combinations_with_replacement(later, 2):
-            step[f"{a}_with_{b}"] = F.col(f"{a}_with_{b}") - slopes[a] * F.col(f"{pivot}_with_{b}")
-        step["score"] = F.col("score") + F.try_divide(residual * residual, variance)
-        step["determinant"] = F.col("determinant") * F.try_divide(variance, f"{pivot}_variance")
-        hours = hours.withColumns(step)
-
-    scored = hours.select("station_id", "window_start", "can_fit", evaluated_once(F.col("score"), F.col("determinant")))
-    fitted = scored.where(F.col("can_fit") & is_finite("determinant") & (F.col("determinant") >= MIN_DETERMINANT))
-    return fitted.select("station_id", "window_start", "score", (F.col("score") > UNUSUAL_SCORE).alias("unusual"))
+    """The squared Mahalanobis distance of each hour's five pollutants from its station's usual mix."""
+    hours = distinct_hours(history.where(all_of(map(is_usable, POLLUTANTS))))
+    means, score = [pollutant.mean for pollutant in POLLUTANTS], F.col("squared_distance")
+    return (
+        with_squared_distance(hours, ["station_id"], means, min_hours, MIN_DETERMINANT)
+        .where(score.isNotNull())
+        .select("station_id", "window_start", score.alias("score"), (score > UNUSUAL_SCORE).alias("unusual"))
+    )

@@ -65,17 +65,25 @@ class LiveFusion:
             .groupBy("station_id", (F.col("slot") + F.col("shift")).alias("slot"))
             .agg(F.bool_or(F.abs("shift") <= 1).alias("affected"))
         )
-        earliest, latest = (plus_seconds("reading_time", way * 3 * self.tolerance_seconds) for way in (-1, 1))
-        dates = F.flatten(F.collect_set(F.sequence(utc_date(earliest), utc_date(latest))))
-        dates, *span = fresh.agg(dates, F.unix_micros(F.min(earliest)), F.unix_micros(F.max(latest))).first()
         return (
-            self.received.read(dates=set(dates))
-            .where(F.col("reading_time").between(*(F.timestamp_micros(F.lit(micros)) for micros in span)))
+            self._received_during(fresh, 3 * self.tolerance_seconds)
             .withColumn("slot", self._slot())
-            .join(slots, ["station_id", "slot"])
+            # Adaptive execution splits a crowded slot only if both sides come straight from a shuffle.
+            .join(slots.hint("rebalance"), ["station_id", "slot"])
             .where(F.col("affected") | (F.col("device_kind") != fusion.ANCHOR_KIND))
         )
 
+    def _received_during(self, fresh: DataFrame, margin_seconds: int) -> DataFrame:
+        """The received rows on the dates and in the span of the fresh ones, so that other files are skipped."""
+        earliest, latest = plus_seconds("reading_time", -margin_seconds), plus_seconds("reading_time", margin_seconds)
+        span = fresh.agg(
+            F.flatten(F.collect_set(F.sequence(utc_date(earliest), utc_date(latest)))).alias("dates"),
+            F.unix_micros(F.min(earliest)).alias("start"),
+            F.unix_micros(F.max(latest)).alias("end"),
+        ).first()
+        start, end = F.timestamp_micros(F.lit(span.start)), F.timestamp_micros(F.lit(span.end))
+        return self.received.read(dates=set(span.dates)).where(F.col("reading_time").between(start, end))
+
     def _slot(self) -> Column:
         return period_number("reading_time", self.tolerance_seconds)
 

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -134,7 +134,7 @@ def test_named_queries_are_listed_and_run_on_converted_exports(run, written, sam
 def test_options_are_parsed():
     assert (options.period("3600"), options.period("600/10")) == (ONE_HOUR, Period(600, 10))
     assert options.topic("kafka://a:1,b:2/readings") == KafkaTopic("a:1,b:2", "readings")
-    assert options.topic("hdfs:///topic") == FolderTopic("hdfs:///topic")
+    assert options.topic("hdfs:///in?maxFilesPerTrigger=9") == FolderTopic("hdfs:///in", {"maxFilesPerTrigger": "9"})
     assert abs(options.moment("now-2h") + timedelta(hours=2) - datetime.now(UTC)) < timedelta(minutes=1)
 
 
