@@ -44,12 +44,16 @@ def write_table(path, schema, rows):
 def records(result):
     """A DataFrame or Arrow table as a list of dicts."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
+    return table.cast(pa.schema(map(_without_zone, table.schema))).to_pylist()
+
+
+def unsorted_tuples(result, *columns):
+    """The named columns of a result, by default all."""
+    return [tuple(row[name] for name in columns or row) for row in records(result)]
 
 
 def tuples(result, *columns):
-    """The named columns of a result, by default all, as sorted tuples."""
-    return sorted((tuple(row[name] for name in columns or row) for row in records(result)), key=_sort_key)
+    return sorted(unsorted_tuples(result, *columns), key=_sort_key)
 
 
 def evaluate(spark, data_type, values, expression):
@@ -82,14 +86,14 @@ def assert_same_rows(actual, expected):
     """Compare two collections of tuples in any order. NaN equals NaN, and doubles may differ in the last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
+        assert got == wanted or (len(got) == len(wanted) and all(map(_same, got, wanted))), f"{got} is not {wanted}"
     assert len(actual) == len(expected)
 
 
 def assert_matches_sql(result, folder, statement):
     expected = run_sql(folder, statement)
     assert expected.num_rows > 0
-    assert_same_rows(tuples(result, *expected.column_names), tuples(expected))
+    assert_same_rows(unsorted_tuples(result, *expected.column_names), unsorted_tuples(expected))
 
 
 def physical_plan(result):
@@ -98,12 +102,10 @@ def physical_plan(result):
     return text.getvalue()
 
 
-def _plain(value):
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(UTC).replace(tzinfo=None)
-    if isinstance(value, dict):
-        return {name: _plain(item) for name, item in value.items()}
-    return value
+def _without_zone(field):
+    if pa.types.is_struct(field.type):
+        return field.with_type(pa.struct(map(_without_zone, field.type)))
+    return field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
 
 
 def _same(got, wanted):
@@ -113,13 +115,13 @@ def _same(got, wanted):
 
 
 def _sort_key(row):
-    """An order in which null, NaN and doubles that differ in their last digits take the same place every time."""
+    return tuple(map(_rank, row))
 
-    def rank(value):
-        if value is None:
-            return (0, 0)
-        if isinstance(value, float):
-            return (1, 0) if math.isnan(value) else (2, float(f"{value:.7g}"))
-        return (2, value) if isinstance(value, int) else (3, str(value))
 
-    return [rank(value) for value in row]
+def _rank(value):
+    """An order in which null, NaN and doubles that differ in their last digits take the same place every time."""
+    if value is None:
+        return (0, 0)
+    if isinstance(value, float):
+        return (1, 0) if math.isnan(value) else (2, float(f"{value:.7g}"))
+    return (2, str(value) if isinstance(value, dict) else value)

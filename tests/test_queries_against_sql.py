@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from sensorlake.queries import named_queries
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, run_sql, tuples, unsorted_tuples
 
 
 def statement_of(query):
@@ -41,7 +41,7 @@ def test_result_equals_statement(results, folders, name, tables):
     actual = results[name, tables].result()
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
-    assert_same_rows(tuples(actual), tuples(expected))
+    assert_same_rows(unsorted_tuples(actual), unsorted_tuples(expected))
 
 
 @pytest.mark.parametrize("tables", ["empty"])
