@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans import archive, exports, messages, sketches, stores
@@ -15,7 +15,7 @@ from sensorlake.rules import Period, Rules
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.csv_files import csv_readings
 from sensorlake.sources.exports import parse_exports, stack_exports
-from sensorlake.sources.files import read_folder, read_station_folder
+from sensorlake.sources.files import read_csv_folder, read_export_folder
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import FolderTopic, Topic
 from sensorlake.streaming import stations
@@ -167,33 +167,34 @@ def check_messages(spark: SparkSession, files: str, output: str, rules: Rules) -
 @job
 def audit_exports(spark: SparkSession, files: str, output: str, rules: Rules) -> None:
     """Check a folder of export files before loading it, and write the findings as Parquet."""
-    exports.audit_files(_export_files(spark, files), rules).write.parquet(output)
+    exports.audit_files(read_export_folder(spark, files), rules).write.parquet(output)
 
 
 @job
 def profile_exports(spark: SparkSession, files: str, output: str, quarantine: str) -> None:
     """Rank the columns in a folder of export files by how much is missing, and write that as Parquet."""
-    exports.profile_files(_export_files(spark, files), StoredTable(spark, quarantine)).write.parquet(output)
+    exports.profile_files(read_export_folder(spark, files), StoredTable(spark, quarantine)).write.parquet(output)
 
 
 @job
 def convert_exports(spark: SparkSession, files: str, output: str, rules: Rules) -> None:
     """Write a folder of export files as a table 'device_readings', for the named queries on devices."""
-    rows = stack_exports(parse_exports(_export_files(spark, files)), rules)
+    rows = stack_exports(parse_exports(read_export_folder(spark, files)), rules)
     rows.select(F.monotonically_increasing_id().alias("row_id"), "*").write.parquet(output)
 
 
 @job
 def load_exports(spark: SparkSession, files: str, table: str, quarantine: str, rules: Rules) -> None:
     """Load a folder of export files into one typed table."""
-    exports.load_files(_export_files(spark, files), rules, StoredTable(spark, table), StoredTable(spark, quarantine))
+    loaded, unreadable = StoredTable(spark, table), StoredTable(spark, quarantine)
+    exports.load_files(read_export_folder(spark, files), rules, loaded, unreadable)
 
 
 @job
 def fuse_exports(spark: SparkSession, files: str, tables: str, output: str, report: str, rules: Rules) -> None:
     """Fuse a folder of export files into a folder of CSV files."""
     devices = Catalog(spark, tables).table("devices")
-    exports.fuse_to_csv(_export_files(spark, files), devices, rules, output, StoredTable(spark, report))
+    exports.fuse_to_csv(read_export_folder(spark, files), devices, rules, output, StoredTable(spark, report))
 
 
 @job
@@ -201,13 +202,13 @@ def replay_exports(spark: SparkSession, files: str, tables: str, lake: str, rule
     """Carry a folder of export files into the raw archive and the index store."""
     stored, devices = ServiceTables.under(spark, lake), Catalog(spark, tables).table("devices")
     sent = StoredTable(spark, f"{lake}/replayed_messages")
-    exports.exports_to_indices(_export_files(spark, files), devices, rules, sent, stored.archive, stored.windows)
+    exports.exports_to_indices(read_export_folder(spark, files), devices, rules, sent, stored.archive, stored.windows)
 
 
 @job
 def load_csv(spark: SparkSession, files: str, table: str, station: int, rules: Rules) -> None:
     """Load a folder of fused CSV files into one typed table."""
-    StoredTable(spark, table).upsert(csv_readings(read_station_folder(spark, files, station), rules), ["file_id"])
+    StoredTable(spark, table).upsert(csv_readings(read_csv_folder(spark, files, station), rules), ["file_id"])
 
 
 @job
@@ -216,7 +217,7 @@ def publish_csv(
 ) -> None:
     """Stamp the lines in a folder of fused CSV files with send times, and publish the valid ones."""
     skipped = StoredTable(spark, quarantine)
-    messages.publish_csv(read_station_folder(spark, files, station), rules, as_of, topic, skipped)
+    messages.publish_csv(read_csv_folder(spark, files, station), rules, as_of, topic, skipped)
 
 
 @job
@@ -234,7 +235,3 @@ def obsolete(spark: SparkSession, table: str) -> None:
 
 def _runner(lake: str, interval: int | None) -> StreamRunner:
     return StreamRunner(f"{lake}/checkpoints", interval)
-
-
-def _export_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_folder(spark, folder, "*.json")

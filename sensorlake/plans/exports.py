@@ -1,4 +1,4 @@
-"""Jobs on sets of device export files, from ``sources.files.read_folder`` or a table of files."""
+"""Jobs on sets of device export files, as ``sources.files`` describes them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Export and CSV files, here from tables that hold one file per row."""
+"""Export and CSV files, from the subfolders ``export_files`` and ``csv_files`` or from the tables of those names."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ HISTOGRAM_MEASURES = ("humidity", "temperature", "bme_pressure", "co_ppm", "no2_
 def audit_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each export file's readability, shape, absent measures and earlier upload.
 
-    One row per file, to be read before loading. ``duplicate_of`` is the first file with exactly the same text.
+    One row per file, to be read before loading. ``duplicate_of`` is the least id with exactly the same text.
     """
     catalog = Catalog(spark, folder)
     return exports.audit_files(catalog.files("export_files"), catalog.rules()).drop("file_name")

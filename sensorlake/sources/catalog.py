@@ -8,9 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.rules import MEASURE_COLUMNS, Band, Measure, Rules
+from sensorlake.sources.files import read_csv_folder, read_export_folder
+from sensorlake.sources.folders import Folder
 
 MAX_RULE_ROWS = 1000
 
+_FOLDER_READERS = {"export_files": read_export_folder, "csv_files": read_csv_folder}
 _MEASURES = ", ".join(f"{column} DOUBLE" for column in MEASURE_COLUMNS)
 
 SCHEMAS = {
@@ -46,11 +49,13 @@ class Catalog:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def files(self, name: str) -> DataFrame:
-        """A table of one text file per row, ready to be parsed by every core.
+        """A set of text files: those in the subfolder of this name if there is one, else the rows of the table.
 
-        Such text shrinks a hundredfold on disk, so a scan can fit a great deal of parsing into a few splits.
-        A table with more splits than cores is left as it is.
+        In a table, text is so compressed that a few splits can hold a great deal of parsing. A table that has no
+        more splits than there are cores is therefore spread over all of them.
         """
+        if Folder(self.spark, self.folder).exists(name):
+            return _FOLDER_READERS[name](self.spark, f"{self.folder}/{name}")
         files, cores = self.table(name), self.spark.sparkContext.defaultParallelism
         return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() <= cores else files
 

@@ -26,7 +26,11 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return filled.unionByName(empty).select(F.xxhash64("file_name").alias("file_id"), "file_name", "body")
 
 
-def read_station_folder(spark: SparkSession, folder: str, default_station: int = 0) -> DataFrame:
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return read_folder(spark, folder, "*.json")
+
+
+def read_csv_folder(spark: SparkSession, folder: str, default_station: int = 0) -> DataFrame:
     """CSV files with the station that a ``station_id=<n>`` part of their path names."""
     station = F.regexp_extract("file_name", r".*/station_id=(-?\d+)/", 1).try_cast("bigint")
     return read_folder(spark, folder, "*.csv").withColumn("station_id", F.coalesce(station, F.lit(default_station)))

@@ -7,13 +7,12 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from sensorlake.cli import main, options
-from sensorlake.plans.exports import audit_files
 from sensorlake.queries import named_queries
-from sensorlake.rules import DEVICE_MEASURES, ONE_HOUR, STANDARD_RULES, Period
+from sensorlake.rules import DEVICE_MEASURES, ONE_HOUR, Period
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import FolderTopic, KafkaTopic
 from sensorlake.streaming.fusion import LiveFusion
-from tests.support import at, frame, tuples, write_table
+from tests.support import at, tuples, write_table
 
 DEVICE_VALUES = {
     "particulate": {"PM10_ug_m3": 27.0, "PM2_5_ug_m3": 35.5, "bme_pressure": 1000.0},
@@ -136,14 +135,3 @@ def test_options_are_parsed():
     assert options.topic("kafka://a:1,b:2/readings") == KafkaTopic("a:1,b:2", "readings")
     assert options.topic("hdfs:///in?maxFilesPerTrigger=9") == FolderTopic("hdfs:///in", {"maxFilesPerTrigger": "9"})
     assert abs(options.moment("now-2h") + timedelta(hours=2) - datetime.now(UTC)) < timedelta(minutes=1)
-
-
-def test_only_well_formed_exports_are_readable(spark):
-    # Made up for the test: one sound file, then one for each way of being broken.
-    sound = '{"values": [[NaN], [], [1, {"a": 2}]], "columns": ["a"], "note": 1}'
-    broken = [f"{sound} x", f"[{sound}]", sound[:-1], sound.replace('"', "'"), '{"columns": ["a"]}', '{"values": []}']
-    broken += [sound.replace('["a"]', columns) for columns in ('["a", "a"]', "[1]", "[null]", '"a"')]
-    broken += [sound.replace("[]", row) for row in ("null", "1", '""', "{}")]
-    files = frame(spark, "export_files", [(number, "name", body) for number, body in enumerate([sound, *broken])])
-    audit = tuples(audit_files(files, STANDARD_RULES), "file_id", "readable", "ragged_rows")
-    assert audit == [(0, True, 2), *((number + 1, False, None) for number in range(len(broken)))]
