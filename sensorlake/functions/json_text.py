@@ -72,10 +72,13 @@ def is_plain_object(text: Column, string_key: str, number_keys: Sequence[str] |
     The numbers may have the given keys, by default any. Checking this takes a third of the time of
     ``parse_members``, which every text that fails the check still needs.
     """
-    key = r"\w++" if number_keys is None else "|".join(map(re.escape, number_keys))
-    number = rf'"(?:{key})": ?(?:{_NUMBER})'
-    string = rf'"{re.escape(string_key)}": ?"[^"\\\x00-\x1f]*+"'
-    return text.rlike(rf"^\{{(?:{number}, ?)*+{string}(?:, ?{number})*+\}}\z")
+    return text.rlike(_plain_object(string_key, number_keys))
+
+
+def parse_string(text: Column, key: str) -> Column:
+    """One member of an object, or null unless it is a string."""
+    quick = F.nullif(F.regexp_extract(text, _plain_object(key), 1), F.lit(""))
+    return F.coalesce(quick, member(parse_members(text), key)["string"])
 
 
 def parse_fields(text: Column, string_key: str, number_keys: Sequence[str]) -> Column:
@@ -104,6 +107,15 @@ def message_payload(event_time_text: Column, numbers: Mapping[str, Column]) -> C
     return F.concat(F.lit('{"event_time":"'), event_time_text, F.lit('"'), F.concat_ws("", *members), F.lit("}"))
 
 
+def _plain_object(string_key: str, number_keys: Sequence[str] | None = None) -> str:
+    """The pattern of ``is_plain_object``. Its only group is the string."""
+    name = re.escape(string_key)
+    other_name = rf'(?!{name}")\w++' if number_keys is None else "|".join(map(re.escape, number_keys))
+    number = rf'"(?:{other_name})": ?(?:{_NUMBER})'
+    string = rf'"{name}": ?"([^"\\\x00-\x1f]*+)"'
+    return rf"^\{{(?:{number}, ?)*+{string}(?:, ?{number})*+\}}\z"
+
+
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -7,14 +7,20 @@ nothing else. Bare ``NaN`` and ``Infinity`` are numbers. Ranges are no part of i
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensorlake.functions.expressions import any_of, evaluated_once
-from sensorlake.functions.json_text import is_plain_object, member, message_payload, parse_fields, parse_members
+from sensorlake.functions.json_text import (
+    is_plain_object,
+    member,
+    message_payload,
+    parse_fields,
+    parse_members,
+    parse_string,
+)
 from sensorlake.functions.times import as_utc, format_event_time, parse_event_time, plus_seconds
 from sensorlake.rules import MEASURE_COLUMNS, REPORTING_SECONDS, Rules
 from sensorlake.sources.catalog import SCHEMAS
@@ -33,12 +39,17 @@ def decode_readings(messages: DataFrame, rules: Rules) -> DataFrame:
     A cell is null unless it has the right JSON type, and all are null if the payload is no JSON object. Other keys
     are ignored, and of repeated keys the last counts.
     """
-    return _decode(messages, rules.wire_names)
+    fields, wire_names = F.col("fields"), rules.wire_names
+    event_time = parse_event_time(fields["event_time"]).alias("event_time")
+    measures = (fields[name].alias(column) for column, name in wire_names.items())
+    parsed = messages.withColumn("fields", parse_fields(F.col("payload"), "event_time", list(wire_names.values())))
+    return parsed.select(*messages.columns, evaluated_once(event_time, *measures))
 
 
 def decode_times(messages: DataFrame) -> DataFrame:
     """``decode_readings`` for jobs that need only ``event_time``."""
-    return _decode(messages, {})
+    parsed = messages.withColumn("time_text", parse_string(F.col("payload"), "event_time"))
+    return parsed.select(*messages.columns, evaluated_once(parse_event_time(F.col("time_text")).alias("event_time")))
 
 
 def with_verdict(messages: DataFrame, rules: Rules) -> DataFrame:
@@ -145,11 +156,3 @@ def _checked_lines(files: DataFrame, rules: Rules) -> DataFrame:
         .withColumn("has_unknown_name", F.size(unknown_names) > 0)
         .select("file_id", "station_id", "positions", lines)
     )
-
-
-def _decode(messages: DataFrame, wire_names: Mapping[str, str]) -> DataFrame:
-    fields = F.col("fields")
-    event_time = parse_event_time(fields["event_time"]).alias("event_time")
-    measures = (fields[name].alias(column) for column, name in wire_names.items())
-    parsed = messages.withColumn("fields", parse_fields(F.col("payload"), "event_time", list(wire_names.values())))
-    return parsed.select(*messages.columns, evaluated_once(event_time, *measures))
