@@ -18,8 +18,8 @@ from sensorlake.rules import REPORTING_SECONDS, STALE_SECONDS
 class Grid:
     """Steps from ``start`` to ``end``, both included, or without end. Its methods count in epoch microseconds.
 
-    A series is ordered in buckets of ``bucket_lookbacks`` times as far as a step looks back. With ten, a tenth of
-    the rows is needed in two buckets.
+    A series is ordered in time buckets, each ``bucket_lookbacks`` times as long as a step looks back. Shorter ones
+    spread a busy series over more tasks, but copy more rows into the next bucket.
     """
 
     step_seconds: int = REPORTING_SECONDS
@@ -45,7 +45,8 @@ class Grid:
 
     def with_buckets(self, rows: DataFrame, time: str, lookback_seconds: Column | int) -> DataFrame:
         """Copy each row to every ``bucket`` with a step that can see it."""
-        bucket_seconds = F.lit(lookback_seconds).cast("bigint") * self.bucket_lookbacks
+        reach = F.greatest(F.lit(lookback_seconds), F.lit(self.step_seconds))
+        bucket_seconds = reach.cast("bigint") * self.bucket_lookbacks
         bucketed = with_overlapping_buckets(rows, time, bucket_seconds, after=lookback_seconds)
         return bucketed.withColumn("bucket_micros", bucket_seconds * MICROS)
 

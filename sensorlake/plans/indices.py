@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,14 +70,14 @@ def with_indices(means: DataFrame, rules: Rules, min_count: int) -> DataFrame:
     top band has no index, and NO2, whose bands are in ppb, never scores above 1. ``with_corrected_indices`` mends
     all three.
     """
-    complete = means.withColumns({p.index: _complete_mean(p, min_count) for p in POLLUTANTS})
-    return _with_overall(complete, {p.index: breakpoint_index(F.col(p.index), rules.bands[p.name]) for p in POLLUTANTS})
+    levels = {p: _complete_mean(p, min_count) for p in POLLUTANTS}
+    return _scored(means, levels, lambda mean, p: breakpoint_index(mean, rules.bands[p.name]))
 
 
 def with_corrected_indices(means: DataFrame, rules: Rules, min_count: int | None = None) -> DataFrame:
     """Add whole-number indices for every finite, non-negative mean; with ``min_count``, only for complete ones."""
-    units = means.withColumns({p.index: band_units(_complete_mean(p, min_count), p) for p in POLLUTANTS})
-    return _with_overall(units, {p.index: corrected_index(F.col(p.index), p, rules.bands[p.name]) for p in POLLUTANTS})
+    levels = {p: band_units(_complete_mean(p, min_count), p) for p in POLLUTANTS}
+    return _scored(means, levels, lambda units, p: corrected_index(units, p, rules.bands[p.name]))
 
 
 def window_indices(
@@ -129,5 +129,10 @@ def _complete_mean(pollutant: Pollutant, min_count: int | None) -> Column:
     return F.when(F.col(pollutant.count) >= min_count, mean) if min_count else mean
 
 
-def _with_overall(rows: DataFrame, sub_indices: Mapping[str, Column]) -> DataFrame:
-    return rows.withColumns(dict(sub_indices)).withColumn("aqi_max", F.greatest(*sub_indices))
+def _scored(
+    rows: DataFrame, levels: Mapping[Pollutant, Column], sub_index: Callable[[Column, Pollutant], Column]
+) -> DataFrame:
+    """The levels become columns first, as an index uses its level many times."""
+    staged = {f"{p.name}_level": level for p, level in levels.items()}
+    indices = {p.index: sub_index(F.col(f"{p.name}_level"), p) for p in levels}
+    return rows.withColumns(staged).withColumns(indices).withColumn("aqi_max", F.greatest(*indices)).drop(*staged)

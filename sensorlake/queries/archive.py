@@ -24,10 +24,10 @@ def expire_raw_readings(
     go; those without a time stay. One row per station, even if it loses everything.
     """
     stored = archive.raw_archive(spark, new_run_folder(spark, "raw_archive"))
-    stored.replace(archive.with_event_date(Catalog(spark, folder).table("raw_readings")))
-    before = stored.read()
+    readings = Catalog(spark, folder).table("raw_readings")
+    stored.replace(archive.with_event_date(readings))
     archive.apply_retention(stored, as_of, days)
-    return archive.retention_report(before, stored.read())
+    return archive.retention_report(readings, stored.read())
 
 
 def compact_raw_archive(spark: SparkSession, folder: str) -> DataFrame:

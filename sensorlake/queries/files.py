@@ -83,7 +83,7 @@ def fusion_missing_report(spark: SparkSession, folder: str) -> DataFrame:
 def exports_to_aqi(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the export files through fusion, messages and the archive, and return the index store.
 
-    Old data so takes the same way as live data and gets the same indices. One row per station and five-minute window.
+    Old data takes the same way as live data, so it gets the same indices. One row per station and five-minute window.
     """
     catalog, run = Catalog(spark, folder), new_run_folder(spark, "replayed_exports")
     windows = window_store(spark, f"{run}/window_indices")

@@ -41,7 +41,7 @@ def enforce_message_contract(spark: SparkSession, folder: str) -> DataFrame:
 def republish_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the raw archive as messages again, and return what the topic then holds.
 
-    The live service can so reprocess history. One message per reading that has a time; it decodes to exactly the
+    This lets the live service redo history. One message per reading that has a time; it decodes to exactly the
     reading's values.
     """
     catalog = Catalog(spark, folder)

@@ -38,9 +38,11 @@ def start_latest(messages: DataFrame, rules: Rules, latest: StoredTable, runner:
 def distinct_messages(messages: DataFrame, horizon: str = REDELIVERY_HORIZON, lanes: int = COPY_LANES) -> DataFrame:
     """One of each station's messages with the same payload, among those that have a time.
 
-    A digest is remembered for ``horizon`` after arrival; station clocks are too unreliable to expire it by. Copies
-    are first thinned out in separate lanes, so that a flood of one message is shared by many tasks and at most
-    ``lanes`` of it meet in one.
+    A digest is remembered for ``horizon`` after arrival; station clocks are too unreliable to expire it by. The
+    topic must be read in order of arrival to within that horizon, or older messages are dropped as late.
+
+    Copies are first thinned out in separate lanes, so that a flood of one message is shared by many tasks and at
+    most ``lanes`` of it meet in one.
     """
     digest, lane = F.unhex(F.sha2("payload", 256)), F.pmod(F.xxhash64("message_id"), lanes)
     single = (

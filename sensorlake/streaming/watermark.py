@@ -14,7 +14,7 @@ from sensorlake.functions.times import plus_seconds
 class Watermark:
     """Windows close ``lateness`` behind the newest event time of any station.
 
-    One clock that runs far ahead would so close the windows of all stations. With ``max_lead_seconds``, messages
+    One clock that runs far ahead would thus close the windows of all stations. With ``max_lead_seconds``, messages
     dated more than that after their own arrival are left out.
     """
 

@@ -96,9 +96,9 @@ def assert_matches_sql(result, folder, statement):
     assert_same_rows(unsorted_tuples(result, *expected.column_names), unsorted_tuples(expected))
 
 
-def physical_plan(result):
+def physical_plan(result, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 

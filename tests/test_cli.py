@@ -30,6 +30,7 @@ def run(spark, tmp_path, capsys):
         rows = [[*values.values(), kind, str(at(15 * number + delay))] for number in reversed(range(ROWS))]
         export = {"columns": [*values, "device_id", "time"], "values": rows}
         (tmp_path / "exports" / "late upload" / f"{kind}.json").write_text(json.dumps(export, indent=1))
+    # Two broken uploads, made up for the test.
     (tmp_path / "exports" / "cut.json").write_text('{"columns": ["ti')
     (tmp_path / "exports" / "empty.json").touch()
     write_table(tmp_path / "devices.parquet", "devices", [(kind, 7, kind) for kind in DEVICE_VALUES])

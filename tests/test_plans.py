@@ -57,6 +57,15 @@ def test_no_step_needs_one_task_or_a_broadcast(plan_of, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= shuffles
 
 
+@pytest.mark.parametrize(
+    "name", ["hourly_aqi", "window_aqi_corrected", "aqi_missing_reasons", "rescore_history", "decode_messages"]
+)
+def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_folder, name):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = physical_plan(named_queries()[name](spark, sample_folder), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*In\(metric.*GreaterThanOrEqual\(ts", plan_of("dashboard_air_trends"))
     assert "ReadSchema: struct<station_id:bigint,event_time:timestamp>" in plan_of("reporting_gaps")

@@ -82,7 +82,7 @@ def test_runs_are_joined_across_batches(spark, batch_rows):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("lookback", [50, 60])
+@pytest.mark.parametrize("lookback", [0, 50, 60])
 @pytest.mark.parametrize("grid", [Grid(bucket_lookbacks=1), Grid(start=at(-100), end=at(400))])
 def test_each_step_shows_the_latest_fresh_row(spark, grid, lookback):
     rows = random_series(6, 80, 900)
