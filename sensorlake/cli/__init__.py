@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("sensorlake").setLevel(logging.INFO)
     spark = spark or build_session(f"sensorlake {job}")
     if "rules" in options:
-        options["rules"] = Catalog(spark, options["rules"]).rules() if options["rules"] else STANDARD_RULES
+        options["rules"] = Catalog(spark, options["rules"]).read_rules() if options["rules"] else STANDARD_RULES
     JOBS[job](spark, **options)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -35,9 +36,12 @@ def job(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @job
-def query(spark: SparkSession, name: str, tables: str, output: str) -> None:
-    """Run a named query on a folder of input tables, and write its result as Parquet."""
-    named_queries()[name](spark, tables).write.parquet(output)
+def query(spark: SparkSession, name: str, tables: str, output: str, as_of: datetime, cutoff: datetime) -> None:
+    """Run a named query on a folder of input tables or a lake, and write its result as Parquet."""
+    run = named_queries()[name]
+    times = {"as_of": as_of, "cutoff": cutoff}
+    wanted = {parameter: times[parameter] for parameter in inspect.signature(run).parameters if parameter in times}
+    run(spark, tables, **wanted).write.parquet(output)
 
 
 @job

@@ -48,6 +48,7 @@ OPTIONS = {
     "as_of": {"help": f"the current time: {_TIMES}", "type": moment, "default": "now"},
     "since": {"help": f"from when on to work, by default from the start: {_TIMES}", "type": moment, "default": None},
     "until": {"help": f"leave what is later to the live service: {_TIMES}", "type": moment, "default": "now-1h"},
+    "cutoff": {"help": f"models learn from the hours before it: {_TIMES}", "type": moment, "default": "now-168h"},
     "days": {"help": "days to keep", "type": int, "default": RETENTION_DAYS},
     "minutes": {"help": "length of the range", "type": int, "default": 60},
     "station": {"help": "station of files whose path names none", "type": int, "default": 0},

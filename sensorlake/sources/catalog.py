@@ -7,11 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.rules import MEASURE_COLUMNS, Band, Measure, Rules
+from sensorlake.rules import MEASURE_COLUMNS, STANDARD_RULES, Band, Measure, Rules
 from sensorlake.sources.files import read_csv_folder, read_export_folder
 from sensorlake.sources.folders import Folder
+from sensorlake.sources.store import StoredTable
 
 MAX_RULE_ROWS = 1000
+LAKE_TABLES = {"raw_readings": "raw_archive", "hourly_history": "hourly_means"}
 
 _FOLDER_READERS = {"export_files": read_export_folder, "csv_files": read_csv_folder}
 _MEASURES = ", ".join(f"{column} DOUBLE" for column in MEASURE_COLUMNS)
@@ -46,6 +48,9 @@ class Catalog:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """A table. In a lake, the readings and the history are the stored tables that the jobs keep there."""
+        if name in LAKE_TABLES and self._has(LAKE_TABLES[name]):
+            return StoredTable(self.spark, f"{self.folder}/{LAKE_TABLES[name]}").read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def files(self, name: str) -> DataFrame:
@@ -54,7 +59,7 @@ class Catalog:
         In a table, text is so compressed that a few splits can hold a great deal of parsing. A table that has no
         more splits than there are cores is therefore spread over all of them.
         """
-        if Folder(self.spark, self.folder).exists(name):
+        if self._has(name):
             return _FOLDER_READERS[name](self.spark, f"{self.folder}/{name}")
         files, cores = self.table(name), self.spark.sparkContext.defaultParallelism
         return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() <= cores else files
@@ -64,6 +69,11 @@ class Catalog:
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def rules(self) -> Rules:
+        """The folder's own rules, or the standard ones if it has no rule table."""
+        has_own = self._has("measure_rules.parquet") or self._has("aqi_bands.parquet")
+        return self.read_rules() if has_own else STANDARD_RULES
+
+    def read_rules(self) -> Rules:
         """The two small rule tables, which jobs compile into literal expressions instead of joining them."""
         reader = self.spark.read.schema(f"{SCHEMAS['measure_rules']}, {SCHEMAS['aqi_bands']}")
         rows = reader.parquet(self._path("measure_rules"), self._path("aqi_bands")).coalesce(1).take(MAX_RULE_ROWS + 1)
@@ -80,5 +90,8 @@ class Catalog:
             bands={pollutant: tuple(sorted(listed)) for pollutant, listed in bands.items()},
         )
 
+    def _has(self, entry: str) -> bool:
+        return Folder(self.spark, self.folder).exists(entry)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

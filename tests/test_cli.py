@@ -94,6 +94,10 @@ def test_a_lake_is_maintained(run, stored, written):
         run(f"{job} --lake @/lake")
     assert stored("lake/hourly_means", "window_start", "pm2_5_count") == [(at(), ROWS)]
     assert {("aqi_max", 101), ("o3_raw_ppb", 20)} <= set(stored("lake/metric_snapshot", "metric", "metric_value"))
+    run("query --name reporting_gaps --tables @/lake --output @/gaps --as-of 2025-03-01T01:00")
+    assert written("gaps") == [(7, at(735), None, 2865)]
+    run("query --name aqi_category_hours --tables @/lake --output @/categories")
+    assert written("categories") == [(7, "No index", 1, 1)]
     run("recent --lake @/lake --tables @ --output @/recent --as-of 2025-03-01T00:02 --minutes 1")
     assert written("recent", "city") == [("Aa",)] * 5
     assert run("republish --lake @/lake --topic @/topic") == "skipped 0 readings without a time\n"

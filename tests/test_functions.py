@@ -27,7 +27,7 @@ def assert_maps(spark, data_type, expression, expected):
 
 
 def test_standard_rules_equal_the_rule_tables(spark, sample_folder):
-    assert Catalog(spark, sample_folder).rules() == STANDARD_RULES
+    assert Catalog(spark, sample_folder).read_rules() == STANDARD_RULES
 
 
 def test_incomplete_rules_are_refused():
