@@ -2,7 +2,11 @@
 
 from datetime import UTC, datetime
 
+# The current time, for snapshots, dashboards and retention.
 AS_OF = datetime(2025, 4, 5, 2, tzinfo=UTC)
+# Models learn from the hours before this and are scored on the later ones.
 TRAINING_CUTOFF = datetime(2025, 2, 23, tzinfo=UTC)
+# Readings archived from this time on revise an index store that was built from the earlier ones.
 SECOND_LOAD_FROM = datetime(2025, 3, 25, tzinfo=UTC)
+# The times of arrival at which a replay of the topic stops and resumes the stream.
 RESTARTS = (datetime(2025, 4, 5, 2, 40, tzinfo=UTC), datetime(2025, 4, 5, 3, 20, tzinfo=UTC))
