@@ -24,6 +24,7 @@ from sensorlake.streaming.alerts import start_alerts
 from sensorlake.streaming.counters import start_reset_detection
 from sensorlake.streaming.fusion import LiveFusion
 from sensorlake.streaming.runner import StreamRunner, wait_for
+from sensorlake.streaming.watermark import REPLAY_WATERMARK
 
 
 def stream_aqi_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +34,8 @@ def stream_aqi_service(spark: SparkSession, folder: str) -> DataFrame:
     its end.
     """
     catalog, run, runner = _prepare(spark, folder, "live_service")
-    tables = service.ServiceTables.under(spark, run)
-    wait_for(*service.start_service(catalog.stream("sensor_messages"), catalog.rules(), tables, runner))
+    messages, tables = catalog.stream("sensor_messages"), service.ServiceTables.under(spark, run)
+    wait_for(*service.start_service(messages, catalog.rules(), tables, runner, watermark=REPLAY_WATERMARK))
     return tables.windows.read().select("station_id", *WINDOW_COLUMNS)
 
 
@@ -70,13 +71,14 @@ def stream_aqi_across_restarts(spark: SparkSession, folder: str, restarts: Seque
     """
     catalog, run, runner = _prepare(spark, folder, "restarted_indices")
     topic, store = FolderTopic(f"{run}/topic"), window_store(spark, f"{run}/window_indices")
-    windows = as_stored_windows(service.closed_windows(topic.subscribe(spark), catalog.rules()))
+    windows = service.closed_windows(topic.subscribe(spark), catalog.rules(), watermark=REPLAY_WATERMARK)
     waiting = catalog.table("sensor_messages")
     arrived_before = [*(F.col("arrived_at") < as_utc(restart) for restart in restarts), F.lit(True)]
     for delivery, has_arrived in enumerate(arrived_before, start=1):
         topic.publish(waiting.where(has_arrived))
         waiting = waiting.where(~has_arrived)
-        wait_for(runner.append("indices", windows.withColumn("closed_after", F.lit(delivery)), store))
+        marked = as_stored_windows(windows).withColumn("closed_after", F.lit(delivery))
+        wait_for(runner.append("indices", marked, store))
     message_count = F.col("reading_count").alias("message_count")
     return store.read().select("station_id", "window_start", "closed_after", message_count, "aqi_max")
 
@@ -111,7 +113,7 @@ def stream_sliding_hour_aqi(spark: SparkSession, folder: str) -> DataFrame:
     It is as steady as the hourly index and as fresh as the five-minute one. One row per station and closed window.
     """
     catalog, run, runner = _prepare(spark, folder, "live_sliding")
-    windows = stations.sliding_indices(catalog.stream("sensor_messages"), catalog.rules())
+    windows = stations.sliding_indices(catalog.stream("sensor_messages"), catalog.rules(), watermark=REPLAY_WATERMARK)
     output = Connector.parquet(f"{run}/windows")
     wait_for(runner.append("sliding", windows, output))
     return output.read(spark, windows.schema)
@@ -123,7 +125,7 @@ def stream_station_sessions(spark: SparkSession, folder: str) -> DataFrame:
     A gap of more than five minutes, after which the station's values are stale, ends a spell.
     """
     catalog, run, runner = _prepare(spark, folder, "live_sessions")
-    sessions = stations.finished_sessions(catalog.stream("sensor_messages"))
+    sessions = stations.finished_sessions(catalog.stream("sensor_messages"), watermark=REPLAY_WATERMARK)
     output = Connector.parquet(f"{run}/sessions")
     wait_for(stations.start_sessions(sessions, output, runner))
     return output.read(spark, sessions.schema)
@@ -137,8 +139,8 @@ def stream_aqi_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalog, run, runner = _prepare(spark, folder, "live_alerts")
     alerts, states = StoredTable(spark, f"{run}/alerts"), StoredTable(spark, f"{run}/states")
-    messages = catalog.stream("sensor_messages")
-    wait_for(start_alerts(messages, catalog.table("stations"), catalog.rules(), alerts, states, runner))
+    messages, register = catalog.stream("sensor_messages"), catalog.table("stations")
+    wait_for(start_alerts(messages, register, catalog.rules(), alerts, states, runner, watermark=REPLAY_WATERMARK))
     return alerts.read()
 
 

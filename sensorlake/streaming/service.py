@@ -45,7 +45,8 @@ def closed_windows(
     messages: DataFrame, rules: Rules, period: Period = FIVE_MINUTES, watermark: Watermark = STANDARD_WATERMARK
 ) -> DataFrame:
     """Each station's windows, once, as they close. A late message counts until then and is dropped after."""
-    return window_indices(watermark.apply(decode_readings(messages, rules)), rules, period)
+    readings = decode_readings(messages, rules)
+    return watermark.aggregate(readings, lambda timed: window_indices(timed, rules, period), period.seconds)
 
 
 def start_indices(

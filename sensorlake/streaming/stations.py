@@ -66,12 +66,13 @@ def sliding_indices(
 
     Messages are added up per slide first, so it is those totals that are copied into overlapping windows.
     """
-    totals = (
-        window_totals(watermark.apply(decode_readings(messages, rules)), rules, slide)
-        .groupBy("station_id", F.window("window", period.duration, slide.duration))
-        .agg(*added_totals())
-    )
-    return with_indices(window_means(totals), rules, period.min_count).select(
+
+    def means(timed: DataFrame) -> DataFrame:
+        trailing = F.window("window", period.duration, slide.duration)
+        return window_means(window_totals(timed, rules, slide).groupBy("station_id", trailing).agg(*added_totals()))
+
+    windows = watermark.aggregate(decode_readings(messages, rules), means, slide.seconds)
+    return with_indices(windows, rules, period.min_count).select(
         "station_id", "window_start", "window_end", F.col("reading_count").alias("message_count"), *INDEX_COLUMNS
     )
 
@@ -80,16 +81,15 @@ def finished_sessions(
     messages: DataFrame, gap_seconds: int = STALE_SECONDS, watermark: Watermark = STANDARD_WATERMARK
 ) -> DataFrame:
     """Each spell of a station's activity, once a silence of more than the gap has ended it."""
-    return (
-        watermark.apply(decode_times(messages))
-        .groupBy("station_id", F.session_window("event_time", f"{gap_seconds} seconds"))
-        .agg(
+
+    def sessions(timed: DataFrame) -> DataFrame:
+        return timed.groupBy("station_id", F.session_window("event_time", f"{gap_seconds} seconds")).agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.count("*").alias("message_count"),
         )
-        .drop("session_window")
-    )
+
+    return watermark.aggregate(decode_times(messages), sessions).drop("session_window")
 
 
 def start_sessions(sessions: DataFrame, destination: Destination, runner: StreamRunner) -> StreamingQuery:

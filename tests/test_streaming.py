@@ -11,8 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sensorlake.plans.messages import decode_times
-from sensorlake.queries import streams_sql
-from sensorlake.queries.streams import stream_deduplicate_messages
+from sensorlake.queries import streams, streams_sql
 from sensorlake.rules import STANDARD_RULES
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.connectors import Connector
@@ -23,6 +22,7 @@ from sensorlake.streaming.counters import start_reset_detection
 from sensorlake.streaming.fusion import LiveFusion
 from sensorlake.streaming.runner import StreamRunner, wait_for
 from sensorlake.streaming.watermark import Watermark
+from tests.odd_tables import write_empty_tables
 from tests.support import assert_matches_sql, at, records, table_records, tuples, write_table
 
 
@@ -102,6 +102,23 @@ def test_a_clock_far_ahead_can_be_kept_from_closing_windows(feed):
     assert tuples(windows.read(), "station_id", "window_start", "reading_count") == [(1, at(), 2)]
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (streams.stream_aqi_service, streams_sql.STREAM_AQI_SERVICE),
+        (streams.stream_sliding_hour_aqi, streams_sql.STREAM_SLIDING_HOUR_AQI),
+        (streams.stream_station_sessions, streams_sql.STREAM_STATION_SESSIONS),
+    ],
+    ids=["windows", "sliding", "sessions"],
+)
+def test_a_replay_counts_clocks_that_were_reset_to_before_1970(spark, tmp_path, query, statement):
+    times = ["1900-01-01 00:00:00", "1970-01-01T00:59:59+01:00", "1970-01-01 00:00:00", str(at())]
+    rows = [(number, 1, at(), json.dumps({"event_time": time})) for number, time in enumerate(times)]
+    folder = write_empty_tables(tmp_path)
+    write_table(tmp_path / "sensor_messages.parquet", "sensor_messages", rows)
+    assert_matches_sql(query(spark, folder), folder, statement)
+
+
 def test_alerts(spark, feed, odd, messages):
     register, alerts, states = Catalog(spark, odd).table("stations"), feed.table("alerts"), feed.table("states")
 
@@ -153,7 +170,7 @@ def test_copies_are_recognised_in_any_order(feed, odd, messages):
 
 
 def test_one_message_of_each_set_of_copies_is_kept(spark, folder):
-    kept = stream_deduplicate_messages(spark, folder)
+    kept = streams.stream_deduplicate_messages(spark, folder)
     assert_matches_sql(kept, folder, streams_sql.DISTINCT_MESSAGES)
     sent = {(row["message_id"], row["station_id"], row["payload"]) for row in table_records(folder, "sensor_messages")}
     assert set(tuples(kept, "message_id", "station_id", "payload")) <= sent
