@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,5 +52,14 @@ class Folder:
         self._fs.deleteOnExit(created)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a fresh name, and remove it when the block ends."""
+        created = self.new_scratch_folder(prefix)
+        try:
+            yield created
+        finally:
+            self._fs.delete(self._hadoop_path(created), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
