@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 # Texts are processed in slices of this size, whose working arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
+# What a row counts for besides its text, so that a slice of tiny texts is bounded too.
+ROW_BYTES = 512
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -70,6 +72,14 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]
     return keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in columns)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, in the order of the keys, and each key's number in that order."""
+    order = np.argsort(keys)
+    bounds, numbers = run_bounds(keys[order]), np.empty_like(order)
+    numbers[order] = owners(bounds)
+    return order[bounds[:-1]], numbers
+
+
 def unpack(cells: pa.Array | pa.ChunkedArray, dtype: np.dtype | type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of string or binary cells as one array of ``dtype``, and each cell's bounds in it. Null is empty."""
     cells = cells.cast(pa.large_binary()).fill_null(b"")
@@ -98,7 +108,7 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows, each with at most ``limit`` bytes besides those of its last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES
     for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit).tolist()):
         yield slice(start, stop)
 

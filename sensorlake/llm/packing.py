@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import bounds_of, keyed_runs, owners, pack, run_bounds
+from sensorlake.llm.arrays import ROW_BYTES, bounds_of, keyed_runs, owners, pack, run_bounds
 from sensorlake.llm.differencing import fill_windows
 from sensorlake.llm.frames import spare_name, with_position
 from sensorlake.llm.tokens import Vocabulary, encode, load_vocabulary
@@ -19,7 +19,6 @@ from sensorlake.llm.tokens import Vocabulary, encode, load_vocabulary
 _PIECE_COLUMNS = "start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, token_ids BINARY"
 _SEQUENCE_BITS = 32
 _RUN_BYTES = 8 << 20
-_ROW_BYTES = 256
 
 
 def pack_documents(
@@ -92,7 +91,7 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
         done = 0
         for batch in batches:
-            bounds = done + bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+            bounds = done + bounds_of(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
             numbers, done = bounds[:-1] // _RUN_BYTES, bounds[-1]
             yield from ((numbers[start], batch[start:stop]) for start, stop in pairwise(run_bounds(numbers).tolist()))
 

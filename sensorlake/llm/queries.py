@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from sensorlake.llm.exact_duplicates import fold_ascii_case, mark_exact_duplicates
 from sensorlake.llm.extraction import extract_main_text
 from sensorlake.llm.language_id import train_language_filters
+from sensorlake.llm.language_model import train_katz_model
 from sensorlake.llm.mixing import damped_weights, mix_sources, source_sizes
+from sensorlake.llm.near_duplicates import mark_near_duplicates
+from sensorlake.llm.neighbours import build_forest_index
 from sensorlake.llm.packing import pack_documents
 from sensorlake.llm.quality import QualityModel, train_quality_model
+from sensorlake.llm.repeats import remove_repeats
 
 FOLDS = 5
 QUALITY_THRESHOLD = 0.3
@@ -40,6 +44,12 @@ def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     return train_quality_model(read_table(spark, folder, "documents"), labels)
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every embedding whose id is a multiple of 100."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return build_forest_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training order of the documents, in which oversized sources are damped and all are evenly interleaved."""
     docs = read_table(spark, sf_dir, "documents")
@@ -47,6 +57,18 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixture.select("doc_id", "source", "position", "block", "release", "deadline", "slot")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur more than once, and a digest of the rest."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, and whether that suffices to keep it."""
     scored = quality_model(spark, sf_dir).score(read_table(spark, sf_dir, "documents"))
@@ -60,6 +82,20 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a backoff model of all documents outside the second fold."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = train_katz_model(docs.where(~held_out(1)))
+    trained = F.lit(model.discounts.tokens).cast("bigint").alias("train_tokens")
+    columns = ["doc_id", held_out(1).alias("held_out"), "n_tokens", "n_known", trained, "base_score", "score"]
+    return model.score(docs).select(*columns)
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, named by its smallest id, and whether it is the one that stays."""
+    return mark_near_duplicates(read_table(spark, sf_dir, "documents")).select("doc_id", "class_id", "kept")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, as learned from the labelled documents outside the first fold."""
     docs = read_table(spark, sf_dir, "documents")
