@@ -63,7 +63,8 @@ def mark_exact_duplicates(
         place = F.array_position(match["groups"]["content"], content)
         own = F.get(match["groups"], (place - 1).cast("int"))
         keep_id = F.when(own.isNull(), doc_id).otherwise(own["keep_id"])
-        first = F.row_number().over(Window.partitionBy(key, place).orderBy(doc_id.eqNullSafe(keep_id).desc())) == 1
-        return {"keep_id": keep_id, "group_size": F.coalesce(own["size"], F.lit(1)), "kept": first}
+        first_of_id = F.row_number().over(Window.partitionBy(key, place, doc_id).orderBy(doc_id)) == 1
+        kept = doc_id.eqNullSafe(keep_id) & first_of_id
+        return {"keep_id": keep_id, "group_size": F.coalesce(own["size"], F.lit(1)), "kept": kept}
 
     return annotate(docs, key, groups, verdict)
