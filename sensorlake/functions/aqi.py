@@ -15,6 +15,7 @@ from sensorlake.rules import Band, Pollutant
 
 # Absorbs the error of binary fractions, so that 0.29 * 100 is cut to 29 rather than 28.
 _CUT_TOLERANCE = 1e-9
+_EDGE_SCALE = 1e9
 
 
 class Category(NamedTuple):
@@ -41,6 +42,17 @@ def breakpoint_index(concentration: Column, bands: Sequence[Band]) -> Column:
     return (i_high - i_low) / (c_high - c_low) * F.when(concentration >= c_low, concentration - c_low) + i_low
 
 
+def snapped_to_edges(mean: Column, bands: Sequence[Band]) -> Column:
+    """The edge of a band if the mean equals it to nine decimals, else the mean.
+
+    Adding up decimal values in binary misses an edge by a hair, in a direction that depends on their order, and
+    the mean would then fall into the gap between two bands.
+    """
+    rounded = F.rint(mean * _EDGE_SCALE) / _EDGE_SCALE
+    edges = [float(edge) for band in bands for edge in (band.c_low, band.c_high)]
+    return F.when(F.array_contains(F.lit(edges), rounded), rounded).otherwise(mean)
+
+
 def band_units(mean: Column, pollutant: Pollutant) -> Column:
     """A finite mean as a whole number of the last digit that its bands are written in, cut downwards.
 

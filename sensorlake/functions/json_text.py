@@ -8,14 +8,26 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructField, StructType
 
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN|-?Infinity"
-_UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NUMBER = rf"{_DECIMAL}|NaN|-?Infinity"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_BARE_NAN = rf'\G((?:[^"N]++|{_STRING})*+)NaN'
+# The parser takes these spellings of infinity too.
+_ODD_INFINITY = rf'\A(?:[^"+I]++|{_STRING}|\+(?!I)|I(?!NF))*+(?:\+I|INF)'
+# The numbers that the parser, asked for their text, writes back as they were.
+_STABLE_NUMBER = r"(?:-?(?:[1-9]\d{0,6}+|0(?!\.000))\.(?:\d{1,8}+(?<!0)|0)|-?[1-9]\d*+|0)(?![\d.eE])"
+_UP_TO_UNSTABLE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_STABLE_NUMBER}|-(?!\d))*+)({_DECIMAL})(?!\s*+:)'
+# A code point that Unicode reserves for use inside programs.
+NUMBER_MARK = "\ufdd0"
+# A name that no text can contain by design.
+_ENVELOPE = uuid.uuid4().hex
 
 
 def parse_object(text: Column, data_type: StructType | MapType) -> Column:
@@ -25,15 +37,18 @@ def parse_object(text: Column, data_type: StructType | MapType) -> Column:
     """
     if isinstance(data_type, StructType):
         data_type = StructType([*data_type, StructField("end", StringType())])
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"end":"reached"}]}'))
+
+    def wrapped(inner: Column) -> Column:
+        is_odd = (inner.contains("INF") | inner.contains("+I")) & inner.rlike(_ODD_INFINITY)
+        return F.when(~is_odd, F.concat(F.lit(f'{{"{_ENVELOPE}":['), inner, F.lit(f',{{"end":"{_ENVELOPE}"}}]}}')))
 
     def content(envelope: Column) -> Column:
-        is_whole = envelope["broken"].isNull() & (F.get(envelope["items"], 1)["end"] == "reached")
-        return F.when(is_whole, F.get(envelope["items"], 0))
+        items = envelope[_ENVELOPE]
+        return F.when(envelope["broken"].isNull() & (F.get(items, 1)["end"] == _ENVELOPE), F.get(items, 0))
 
-    schema = StructType().add("items", ArrayType(data_type)).add("broken", StringType())
+    schema = StructType().add(_ENVELOPE, ArrayType(data_type)).add("broken", StringType())
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
-    return _with_value(F.from_json(wrapped, schema, options), content)
+    return _with_value(F.from_json(_with_value(text, wrapped), schema, options), content)
 
 
 def parse_members(text: Column) -> Column:
@@ -98,6 +113,17 @@ def bare_nan_to_null(text: Column) -> Column:
     return F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
 
 
+def protect_numbers(text: Column) -> Column:
+    """JSON text in which numbers that the parser would respell, such as ``2.10``, are marked strings."""
+    return F.regexp_replace(text, _UP_TO_UNSTABLE_NUMBER, f'$1"{NUMBER_MARK}$2"')
+
+
+def restore_numbers(value_text: Column) -> Column:
+    """The text of a value parsed after ``protect_numbers``, with all numbers in it as they were written."""
+    restored = F.regexp_replace(value_text, f'^{NUMBER_MARK}|"{NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(value_text.contains(NUMBER_MARK), restored).otherwise(value_text)
+
+
 def message_payload(event_time_text: Column, numbers: Mapping[str, Column]) -> Column:
     """A JSON object of an event time and the non-null numbers, under the given keys; null without a time.
 

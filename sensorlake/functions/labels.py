@@ -19,9 +19,15 @@ def label_matches(name: str, pattern: str) -> Column:
 
 
 def series_name(metric: ColumnOrName = "metric") -> Column:
-    """``metric{a=x,b=y}``, with the names in code point order: the identity of a series."""
-    pairs = F.transform(
-        F.sort_array(F.map_entries("labels")),
-        lambda entry: F.when(entry["value"] != "", F.concat_ws("=", entry["key"], entry["value"])),
-    )
+    """``metric{a=x,b=y}``, with the names in code point order and nothing escaped."""
+    pairs = F.transform(_present_labels(), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
     return F.concat_ws("", metric, F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def label_set() -> Column:
+    """A hash of the labels. It tells apart series whose names are equal because a label holds a comma."""
+    return F.xxhash64(_present_labels())
+
+
+def _present_labels() -> Column:
+    return F.sort_array(F.filter(F.map_entries("labels"), lambda entry: entry["value"] != ""))

@@ -27,6 +27,10 @@ def epoch_micros(moment: datetime) -> int:
     return (as_utc(moment) - _EPOCH) // timedelta(microseconds=1)
 
 
+def from_epoch_micros(micros: int) -> datetime:
+    return _EPOCH + timedelta(microseconds=micros)
+
+
 def parse_event_time(text: Column) -> Column:
     """The moment that ISO-like text names, in UTC unless it has a zone; null for any other text.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from sensorlake.functions.expressions import evaluated_once
-from sensorlake.functions.json_text import bare_nan_to_null, parse_object
+from sensorlake.functions.json_text import NUMBER_MARK, bare_nan_to_null, parse_object, protect_numbers, restore_numbers
 from sensorlake.functions.times import parse_event_time
 from sensorlake.functions.values import parse_decimal
 from sensorlake.rules import MEASURE_COLUMNS, Rules
@@ -37,30 +39,33 @@ def parse_exports(files: DataFrame) -> DataFrame:
     """Add ``names`` and ``cell_rows`` to each file; both are null if it is unreadable.
 
     A readable file has distinct names and rows that are arrays. Cells are text, and null where the file has
-    ``null`` or a bare ``NaN``.
+    ``null`` or a bare ``NaN``; ``restore_numbers`` gives their original spelling.
     """
     columns, cell_rows = F.col("export.columns"), F.col("export.values")
     names = columns.cast("array<string>")
     readable = (
         F.forall(columns, lambda name: F.schema_of_variant(name) == "STRING")
+        & ~F.exists(names, lambda name: name.startswith(NUMBER_MARK))
         & (F.size(F.array_distinct(names)) == F.size(columns))
         & F.forall(cell_rows, F.isnotnull)
     )
     content = evaluated_once(F.when(readable, names).alias("names"), F.when(readable, cell_rows).alias("cell_rows"))
-    parsed = files.withColumn("export", parse_object(bare_nan_to_null(F.col("body")), _EXPORT))
+    parsed = files.withColumn("export", parse_object(protect_numbers(bare_nan_to_null(F.col("body"))), _EXPORT))
     return parsed.select(*files.columns, content)
 
 
-def stack_exports(exports: DataFrame, rules: Rules) -> DataFrame:
-    """Every row of the parsed files with its ``file_id``, its ``row_no`` and the columns of ``device_readings``."""
+def stack_exports(exports: DataFrame, rules: Rules, keys: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Every row of the parsed files with its file's keys, its ``row_no`` and the columns of ``device_readings``."""
     texts = {"time_text": "time"} | {column: column for column in TEXT_COLUMNS}
     numbers = rules.wire_names | OTHER_NUMBERS
-    return stack_rows(exports, texts | numbers).withColumns({name: parse_decimal(F.col(name)) for name in numbers})
+    typed = {name: restore_numbers(F.col(name)) for name in texts}
+    typed |= {name: parse_decimal(F.ltrim(name, F.lit(NUMBER_MARK))) for name in numbers}
+    return stack_rows(exports, texts | numbers, keys).withColumns(typed)
 
 
-def export_rows(exports: DataFrame, rules: Rules) -> DataFrame:
+def export_rows(exports: DataFrame, rules: Rules, keys: Sequence[str] = ("file_id",)) -> DataFrame:
     """The time, device, place and measures of every row of the parsed files, typed. No row is dropped."""
     event_time = parse_event_time(F.col("time_text")).alias("event_time")
-    return stack_exports(exports, rules).select(
-        "file_id", "row_no", event_time, "device_id", "site_id", "room_id", *MEASURE_COLUMNS, "lat", "lon", "gps_spd"
+    return stack_exports(exports, rules, keys).select(
+        *keys, "row_no", event_time, "device_id", "site_id", "room_id", *MEASURE_COLUMNS, "lat", "lon", "gps_spd"
     )
