@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlake.sources.folders import Folder
+from sensorlake.sources.store import Progress, StoredTable
+
+# Text formats would otherwise cut times to milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Connector:
@@ -25,3 +33,56 @@ class Connector:
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         return spark.read.load(format=self.format, schema=schema, **self.options)
+
+
+@dataclass(frozen=True)
+class DocumentCollection:
+    """A named collection in a document store, which jobs append to and read like a ``StoredTable``.
+
+    A database gets the ``keys`` as each document's ``_id``, so that a retried batch replaces its own documents. A
+    connector with a ``path`` keeps the collection as files instead, in a folder per batch that appears whole.
+    """
+
+    spark: SparkSession
+    store: Connector
+    name: str
+    schema: StructType
+    keys: Sequence[str]
+    date_column: str
+
+    def create(self, _: StructType) -> None:
+        if self._has_files():
+            self._folder().create()
+
+    def append(self, rows: DataFrame, progress: Progress) -> bool:
+        documents = rows.withColumn("_id", F.to_json(F.struct(*self.keys), _EXACT_TIMES)).write.format(self.store.format)
+        if not self._has_files():
+            documents.mode("append").options(**self.store.options, collection=self.name).save()
+            return True
+        folder, batch = self._folder(), f"batch={progress.writer}-{progress.position}"
+        if folder.exists(batch):
+            return False
+        draft = folder.new_name("_draft")
+        documents.options(**self._file_options(f"{folder.path}/{draft}")).save()
+        folder.rename(draft, batch)
+        return True
+
+    def read(self) -> DataFrame:
+        options = self._file_options(self._folder().path) if self._has_files() else {**self.store.options, "collection": self.name}
+        return Connector(self.store.format, options).read(self.spark, self.schema).select(*self.schema.names)
+
+    def read_between(self, first: date, last: date = date.max) -> DataFrame:
+        """The documents of a closed range of dates; the store gets the filter."""
+        return self.read().where(F.col(self.date_column).between(first.isoformat(), last.isoformat()))
+
+    def _has_files(self) -> bool:
+        return "path" in self.store.options
+
+    def _folder(self) -> Folder:
+        return Folder(self.spark, f"{self.store.options['path']}/{self.name}")
+
+    def _file_options(self, path: str) -> dict[str, str]:
+        return {**_EXACT_TIMES, **self.store.options, "path": path}
+
+
+Store = StoredTable | DocumentCollection

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import count, takewhile
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own_names: set[str] = set()
 
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path))
@@ -28,6 +31,20 @@ class Folder:
         statuses = self._fs.listStatus(self._resolve(name)) if self.exists(name) else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def hidden_names(self) -> Iterator[str]:
+        """The entries at any depth that Spark's readers pass over, because their names begin with ``_`` or ``.``."""
+        root = len(self.absolute_path())
+        for above in takewhile(lambda above: self._glob(f"{above}*"), ("[^_.]*/" * depth for depth in count())):
+            yield from (status.getPath().toUri().getPath()[root + 1 :] for status in self._glob(f"{above}[_.]*"))
+
+    def absolute_path(self) -> str:
+        """The folder's path within its file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().getPath().rstrip("/")
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}")
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._resolve(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -44,12 +61,23 @@ class Folder:
             raise OSError(f"could not create {self.path}/{name}")
         return False
 
+    def new_name(self, prefix: str) -> str:
+        """A fresh name for an entry, which this object may later remove."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove an entry that has, or lies directly in one that has, a ``new_name`` of this object, and no other."""
+        parent, _, child = name.rpartition("/")
+        is_own = name in self._own_names or (parent in self._own_names and child != "..")
+        return is_own and self._fs.delete(self._resolve(name), True)
+
     def new_scratch_folder(self, prefix: str) -> str:
         """Create a subfolder with a fresh name, to be removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        created = self._resolve(name)
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
+        name = self.new_name(f"{prefix}-")
+        self._fs.mkdirs(self._resolve(name))
+        self._fs.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
 
     @contextmanager
@@ -59,7 +87,11 @@ class Folder:
         try:
             yield created
         finally:
-            self._fs.delete(self._hadoop_path(created), True)
+            self.remove_own(created.rpartition("/")[2])
+
+    def _glob(self, pattern: str):
+        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        return self._fs.globStatus(self._hadoop_path(f"{literal_path}/{pattern}")) or []
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -3,20 +3,21 @@
 An overwrite of plain Parquet that stops midway has already removed the old files. Here every write goes to a new
 folder, and a small numbered file then names the folders that make up the table::
 
-    data/write=<id>/event_date=2025-03-01/part-....parquet
+    data/write=<tier>w<id>/event_date=2025-03-01/part-....parquet
     versions/0000000007.json
 
-A reader sees the old table or the new one, never a mixture. No data is ever deleted; ``obsolete_folders`` tells
-the storage's own clean-up what may go. Writers may overlap where a rename refuses to overwrite, as on HDFS;
-elsewhere a table should have one writer at a time.
+A reader sees the old table or the new one, never a mixture. Folders that have left the table stay on disk until
+``purge`` or, guided by ``obsolete_folders``, the storage's own clean-up removes them. Writers may overlap where a
+rename refuses to overwrite, as on HDFS; elsewhere a table should have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import time
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -30,6 +31,9 @@ from sensorlake.sources.workspace import materialize
 
 Dates = Collection[date | None]
 
+# So many writes of one tier and date are merged into one of the next tier.
+MERGE_FAN_IN = 8
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -62,6 +66,9 @@ class Version:
     def dates(self) -> set[date | None]:
         return {_date_of(folder) for folder in self.folders}
 
+    def dates_changed_since(self, earlier: Version) -> set[date | None]:
+        return {_date_of(folder) for folder in set(self.folders) - set(earlier.folders)}
+
     def folders_of(self, dates: Dates | None) -> list[str]:
         """The folders of the given dates, or all."""
         if dates is None:
@@ -79,9 +86,9 @@ class StoredTable:
         existing = self.version()
         self.date_column = existing.date_column if existing.number else date_column
 
-    def version(self) -> Version:
-        """The newest version. Numbers have no gaps, so a binary search finds it without listing them all."""
-        newest, stride = 0, 1
+    def version(self, number: int | None = None) -> Version:
+        """A version, by default the newest. Numbers have no gaps, so a binary search finds it without a listing."""
+        newest, stride = (0, 1) if number is None else (number, 0)
         while stride:
             if self._root.exists(_version_file(newest + stride)):
                 newest, stride = newest + stride, stride * 2
@@ -94,24 +101,32 @@ class StoredTable:
         version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        folders = [f"{self.path}/data/{folder}" for folder in version.folders_of(dates)]
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*schema.names)
+        return self._scan(version, version.folders_of(dates)).drop("write")
+
+    def read_between(self, first: date, last: date = date.max) -> DataFrame:
+        """The rows of a closed range of dates."""
+        version = self.version()
+        return self.read(version, {day for day in version.dates() if day and first <= day <= last})
 
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one, so that it can be read before the first write."""
         if self.version().number == 0:
             self._publish(Version(), schema, added=[], removed=set(), progress=None)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> bool:
-        """Add rows as their tasks hold them, without a shuffle.
+    def append(
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> bool:
+        """Add rows. Returns False, without computing them, if the table already covers ``progress``.
 
-        Returns False, without computing them, if the table already covers ``progress``.
+        Small writes are merged as they pile up, through ``condense`` if one is given. So the folders of a date,
+        and the times that a row is rewritten, grow only with the logarithm of the number of writes.
         """
-        return self._commit(rows, self.version(), removed=[], progress=progress)
+        is_new = self._commit(rows, self.version(), removed=[], progress=progress)
+        self._merge_full_tiers(condense)
+        return is_new
 
     def replace(
         self,
@@ -126,21 +141,26 @@ class StoredTable:
         then stays, so maintenance can run beside a stream.
         """
         base = based_on or self.version()
-        if self.date_column:
-            # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-            rows = rows.hint("rebalance", self.date_column)
         return self._commit(rows, base, base.folders_of(dates), progress)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, in the place of stored rows with the same keys. Only their dates are rewritten."""
-        base = self.version()
-        if not base.folders:
-            self.replace(rows, based_on=base)
-            return
-        rows = materialize(rows)
-        dates = self.dates_in(rows) if self.date_column else None
-        others = self.read(base, dates).join(rows.select(*keys).distinct(), list(keys), "left_anti")
-        self.replace(others.unionByName(rows, allowMissingColumns=True), dates, base)
+    def upsert(self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None) -> None:
+        """Insert rows in the place of those with the same keys, or with the keys of ``replacing``.
+
+        Only the folders that hold such keys are rewritten, so new keys are merely appended.
+        """
+        base, touched = self.version(), []
+        if base.folders:
+            dates = None
+            if replacing is None:
+                rows = replacing = materialize(rows)
+                dates = self.dates_in(rows) if self.date_column else None
+            replaced = replacing.select(*keys).distinct()
+            touched = self._folders_holding(self._scan(base, base.folders_of(dates)).join(replaced, [*keys], "left_semi"))
+        if touched:
+            others = self._scan(base, touched).drop("write").join(replaced, [*keys], "left_anti")
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        self._commit(rows, base, touched, progress=None)
+        self._merge_full_tiers(None)
 
     def merge_writes(self) -> None:
         """Rewrite the dates, or the unpartitioned table, whose rows came in more than one write."""
@@ -154,17 +174,64 @@ class StoredTable:
         """The partitions that rows belong to: at most one per calendar day."""
         return {row[0] for row in rows.select(self.date_column).distinct().collect()}
 
-    def obsolete_folders(self) -> list[str]:
-        """Data folders outside the newest version: replaced, expired, abandoned or still being written."""
-        stored = [folder for write in self._root.names_in("data") for folder in self._folders_in(write)]
-        return [f"{self.path}/data/{folder}" for folder in sorted(set(stored) - set(self.version().folders))]
+    def obsolete_folders(self, grace_seconds: float = 0) -> list[str]:
+        """The folders on disk that left the table at least so long ago. One that is being written is never listed."""
+        return [f"{self.path}/{folder}" for folder in self._retired(grace_seconds)]
+
+    def purge(self, grace_seconds: float = 0) -> int:
+        """Free the space of those ``obsolete_folders`` that this very object wrote, and return their number."""
+        return sum(map(self._root.remove_own, self._retired(grace_seconds)))
+
+    def _retired(self, grace_seconds: float) -> list[str]:
+        notes = (json.loads(self._root.read_text(f"retired/{name}")) for name in self._root.names_in("retired") if name.endswith(".json"))
+        folders = {f"data/{folder}" for note in notes if note["at"] <= time.time() - grace_seconds for folder in note["folders"]}
+        return sorted(filter(self._root.exists, folders))
 
-    def _commit(self, rows: DataFrame, base: Version, removed: list[str], progress: Progress | None) -> bool:
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders, each with the name of its ``write``."""
+        schema = StructType.fromJson(version.schema).add("write", "string")
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(*schema.names)
+
+    def _folders_holding(self, scanned: DataFrame) -> list[str]:
+        parts = [F.concat(F.lit("write="), "write")]
+        if self.date_column:
+            day = F.coalesce(F.col(self.date_column).cast("string"), F.lit(_NULL_PARTITION))
+            parts.append(F.concat(F.lit(f"{self.date_column}="), day))
+        return [folder for (folder,) in scanned.select(F.concat_ws("/", *parts)).distinct().collect()]
+
+    def _merge_full_tiers(self, condense: Callable[[DataFrame], DataFrame] | None) -> None:
+        def pile(folder: str) -> tuple[int, str]:
+            return int(folder.removeprefix("write=").partition("w")[0] or 0), folder.partition("/")[2]
+
+        # If maintenance has just rewritten these folders, there is nothing left to merge.
+        with suppress(ConcurrentChange):
+            while True:
+                base = self.version()
+                full = {key for key, writes in Counter(map(pile, base.folders)).items() if writes >= MERGE_FAN_IN}
+                if not full:
+                    return
+                tier, _ = min(full)
+                folders = [folder for folder in base.folders if pile(folder) in full and pile(folder)[0] == tier]
+                rows = self._scan(base, folders).drop("write")
+                self._commit(condense(rows) if condense else rows, base, folders, progress=None, tier=tier + 1)
+
+    def _commit(
+        self, rows: DataFrame, base: Version, removed: list[str], progress: Progress | None, tier: int = 0
+    ) -> bool:
         if base.covers(progress):
             return False
-        write = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.date_column)
-        self._publish(base, rows.schema, self._folders_in(write), set(removed), progress)
+        if self.date_column:
+            # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
+            rows = rows.hint("rebalance", self.date_column)
+        write = self._root.new_name(f"data/write={tier}w")
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.date_column)
+        self._publish(base, rows.schema, self._folders_in(write.removeprefix("data/")), set(removed), progress)
+        if removed:
+            note = json.dumps({"at": time.time(), "folders": removed})
+            self._root.publish_text(f"retired/{write.rpartition('=')[2]}.json", note)
         return True
 
     def _folders_in(self, write: str) -> list[str]:

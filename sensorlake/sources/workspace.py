@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,28 +29,34 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as a written table, which lasts as long as the application.
+def working_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new place in the shared folder for tables that are needed only within a block, such as one batch."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder("sensorlake-scratch")
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once and return them as a written table, which lasts as long as the application or ``folder``.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()``, the copy is columnar
     and has a true size, from which Spark decides whether a join may broadcast it.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).new_scratch_folder('sensorlake-scratch')}/rows"
+    folder = folder or Folder(spark, shared_folder(spark)).new_scratch_folder("sensorlake-scratch")
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+def materialize_with(rows: DataFrame, aggregate: Column, folder: str | None = None) -> tuple[DataFrame, Any]:
     """``materialize``, and the value of a small aggregate that is taken while the rows are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, aggregate.alias("value")))
+    stored = materialize(rows.observe(written, aggregate.alias("value")), folder)
     return stored, written.get["value"]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows written."""
-    return materialize_with(rows, F.count("*"))
+    return materialize_with(rows, F.count("*"), folder)
 
 
 @functools.cache

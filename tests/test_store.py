@@ -73,6 +73,32 @@ def test_merging_leaves_one_folder_per_date(table, rows):
     assert tuples(table.read()) == [*FIRST_ROWS, (4, MONDAY, "d")]
 
 
+def test_fifty_appends_leave_few_folders(table, rows):
+    for number in range(50):
+        table.append(rows((10 + number, MONDAY, "z")), Progress("stream", number))
+    assert len(table.version().folders_of({MONDAY})) == 51 // 8 + 51 % 8
+    assert tuples(table.read(), "id") == [(number,) for number in (1, 2, 3, *range(10, 60))]
+
+
+def test_an_upsert_of_new_keys_rewrites_nothing(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path)
+    for number in (1, 2, 3):
+        table.upsert(rows((number, MONDAY, "old")), ["id"])
+    assert not table.obsolete_folders()
+    table.upsert(rows(), ["id"], replacing=rows((2, None, None)))
+    assert (tuples(table.read(), "id"), len(table.obsolete_folders())) == ([(1,), (3,)], 1)
+
+
+def test_only_own_folders_are_purged_and_only_after_the_grace_period(spark, table, rows):
+    being_written = Path(table.path) / "data" / "write=0wbusy" / f"day={MONDAY}"
+    being_written.mkdir(parents=True)
+    other_run = StoredTable(spark, table.path)
+    other_run.replace(rows((4, MONDAY, "d")), {MONDAY})
+    assert (table.obsolete_folders(grace_seconds=3600), len(table.obsolete_folders())) == ([], 1)
+    assert [other_run.purge(), table.purge(grace_seconds=3600), table.purge(), table.purge()] == [0, 0, 1, 0]
+    assert being_written.exists() and tuples(table.read(), "id") == [(2,), (3,), (4,)]
+
+
 def test_a_published_name_cannot_be_taken_again(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     assert [folder.publish_text("note", text) for text in ("première", "second")] == [True, False]
