@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.plans import archive, exports, messages, sketches, stores
-from sensorlake.plans.snapshot import export_snapshot
+from sensorlake.plans import archive, dashboards, exports, messages, sketches, stores
+from sensorlake.plans.rollups import MetricRollups
+from sensorlake.plans.snapshot import LakeSnapshots
+from sensorlake.plans.upkeep import run_night
 from sensorlake.queries import named_queries
 from sensorlake.rules import Period, Rules
+from sensorlake.sources import csv_files
 from sensorlake.sources.catalog import Catalog
-from sensorlake.sources.csv_files import csv_readings
+from sensorlake.sources.connectors import Connector
 from sensorlake.sources.exports import parse_exports, stack_exports
 from sensorlake.sources.files import read_csv_folder, read_export_folder
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import FolderTopic, Topic
 from sensorlake.streaming import stations
 from sensorlake.streaming.alerts import start_alerts
-from sensorlake.streaming.counters import start_reset_detection
+from sensorlake.streaming.clocks import ClockGuard
+from sensorlake.streaming.counters import LiveResets
+from sensorlake.streaming.feed import DashboardFeed
 from sensorlake.streaming.fusion import LiveFusion
 from sensorlake.streaming.runner import StreamRunner, wait_for
 from sensorlake.streaming.service import ServiceTables, start_service
@@ -50,14 +55,50 @@ def service(
     topic: Topic,
     lake: str,
     interval: int | None,
-    lateness: str,
+    lateness: int,
     max_lead: int | None,
     period: Period,
     rules: Rules,
+    documents: Connector | None,
 ) -> None:
     """Feed the raw archive, the validation report and the index store from a topic."""
-    tables, runner = ServiceTables.under(spark, lake), _runner(lake, interval)
-    wait_for(*start_service(topic.subscribe(spark), rules, tables, runner, period, Watermark(lateness, max_lead)))
+    tables, runner = ServiceTables.under(spark, lake, documents), _runner(lake, interval)
+    wait_for(start_service(topic.subscribe(spark), rules, tables, runner, period, Watermark(lateness, max_lead)))
+    for verdict, count in sorted(tables.set_aside.read().groupBy("verdict").count().collect()):
+        print(f"{count} messages were {verdict}, and so archived but not scored")
+
+
+@job
+def feed(
+    spark: SparkSession,
+    topic: Topic,
+    lake: str,
+    interval: int | None,
+    lateness: int,
+    max_lead: int | None,
+    rules: Rules,
+    documents: Connector | None,
+) -> None:
+    """Feed the raw archive, the index store and the air dashboards from a topic. Run it instead of 'service'."""
+    live = DashboardFeed.under(spark, lake, rules, watermark=Watermark(lateness, max_lead), documents=documents)
+    wait_for(live.start(topic.subscribe(spark), _runner(lake, interval)))
+
+
+@job
+def deduplicate(spark: SparkSession, topic: Topic, lake: str, interval: int | None) -> None:
+    """Keep a table of a topic's messages without the copies that redelivery made."""
+    kept = stations.message_store(spark, f"{lake}/distinct_messages")
+    wait_for(stations.start_deduplication(topic.subscribe(spark), kept, _runner(lake, interval)))
+
+
+@job
+def guard_clocks(
+    spark: SparkSession, tables: str, lake: str, interval: int | None, lateness: int, max_lead: int | None
+) -> None:
+    """Quarantine readings that are ahead, late or without a time as files are added to the table of raw readings."""
+    guard, readings = ClockGuard.under(spark, f"{lake}/clock_guard"), Catalog(spark, tables).stream("raw_readings")
+    wait_for(guard.start(readings, _runner(lake, interval), Watermark(lateness, max_lead)))
+    print(f"set aside {guard.set_aside()}")
 
 
 @job
@@ -67,7 +108,7 @@ def watch_stations(
     tables: str,
     lake: str,
     interval: int | None,
-    lateness: str,
+    lateness: int,
     max_lead: int | None,
     rules: Rules,
 ) -> None:
@@ -89,9 +130,7 @@ def watch_stations(
 @job
 def watch_counters(spark: SparkSession, tables: str, lake: str, interval: int | None) -> None:
     """Record the restarts of services as files are added to the table of metric samples."""
-    resets, state = StoredTable(spark, f"{lake}/counter_resets"), StoredTable(spark, f"{lake}/counter_states")
-    samples = Catalog(spark, tables).stream("metric_samples")
-    wait_for(start_reset_detection(samples, resets, state, _runner(lake, interval)))
+    wait_for(LiveResets(spark, lake).start(Catalog(spark, tables).stream("metric_samples"), _runner(lake, interval)))
 
 
 @job
@@ -102,26 +141,52 @@ def watch_devices(spark: SparkSession, tables: str, lake: str, interval: int | N
 
 
 @job
-def snapshot(spark: SparkSession, lake: str, as_of: datetime, rules: Rules) -> None:
-    """Replace the table of each station's current values and indices."""
-    tables, current = ServiceTables.under(spark, lake), StoredTable(spark, f"{lake}/metric_snapshot")
-    export_snapshot(current, tables.archive.read(), tables.windows.read(), rules, as_of)
+def snapshot(spark: SparkSession, lake: str, as_of: datetime, rules: Rules, documents: Connector | None) -> None:
+    """Replace the table of each station's current values and indices, and record them for the air dashboards."""
+    tables = ServiceTables.under(spark, lake, documents)
+    LakeSnapshots(spark, lake).take(tables.archive, tables.windows, rules, as_of)
 
 
 @job
-def recent(spark: SparkSession, lake: str, tables: str, output: str, as_of: datetime, minutes: int) -> None:
+def recent(
+    spark: SparkSession, lake: str, tables: str, output: str, as_of: datetime, minutes: int, documents: Connector | None
+) -> None:
     """Write the latest raw readings, with their station's name and city, as Parquet."""
-    readings, register = ServiceTables.under(spark, lake).archive.read(), Catalog(spark, tables).table("stations")
-    archive.recent_readings(readings, register, as_of, timedelta(minutes=minutes)).write.parquet(output)
+    span, stored = timedelta(minutes=minutes), ServiceTables.under(spark, lake, documents).archive
+    readings = stored.read_between((as_of - span).date(), as_of.date())
+    archive.recent_readings(readings, Catalog(spark, tables).table("stations"), as_of, span).write.parquet(output)
+
+
+@job
+def dashboard(
+    spark: SparkSession,
+    board: str,
+    tables: str,
+    output: str,
+    as_of: datetime,
+    minutes: int,
+    topics: list[str] | None,
+    instances: list[str] | None,
+) -> None:
+    """Write a dashboard's numbers for the chosen range, topics and instances as Parquet."""
+    view = dashboards.View(as_of - timedelta(minutes=minutes), as_of, topics, instances)
+    dashboards.show(board, Catalog(spark, tables).table("metric_samples"), view).write.parquet(output)
+
+
+@job
+def downsample(spark: SparkSession, tables: str, lake: str) -> None:
+    """Store five-minute and hourly summaries of the metric samples."""
+    MetricRollups(spark, f"{lake}/metric_rollups").update(Catalog(spark, tables).table("metric_samples"))
 
 
 @job
 def backfill(
     spark: SparkSession, lake: str, since: datetime | None, until: datetime, period: Period, rules: Rules
 ) -> None:
-    """Rebuild the index store after a change of the rules. Start it at a time from which no reading has expired."""
+    """Rebuild the index store after a change of the rules, from a time on or as far back as no reading has expired."""
     tables = ServiceTables.under(spark, lake)
-    readings = stores.whole_windows(tables.archive.read(), since, until, period)
+    since = max(filter(None, (since, archive.complete_from(tables.archive))), default=None)
+    readings = stores.whole_windows(tables.archive.read_between(since.date() if since else date.min), since, until, period)
     stores.backfill_windows(tables.windows, readings, rules, period)
 
 
@@ -132,7 +197,7 @@ def revise(
     """Revise the stored windows for the readings that were archived too late to count."""
     tables = ServiceTables.under(spark, lake)
     readings = stores.whole_windows(tables.archive.read(), None, until, period)
-    stores.revise_windows(tables.windows, readings, since, rules, period)
+    stores.revise_windows(tables.windows, readings, since, rules, period, archive.complete_from(tables.archive))
 
 
 @job
@@ -151,8 +216,16 @@ def expire(spark: SparkSession, lake: str, as_of: datetime, days: int) -> None:
 
 @job
 def compact(spark: SparkSession, lake: str, since: datetime | None) -> None:
-    """Rewrite the raw archive without copies and small files. Run it after 'revise', which compares counts."""
-    archive.compact_archive(ServiceTables.under(spark, lake).archive, since)
+    """Rewrite the raw archive without copies and small files."""
+    print(f"deleted {archive.compact_archive(ServiceTables.under(spark, lake).archive, since)} copies")
+
+
+@job
+def upkeep(spark: SparkSession, lake: str, as_of: datetime, days: int, free_space: bool, rules: Rules) -> None:
+    """Run a night's upkeep: merge new readings into the hourly means, remove copies and expire old readings."""
+    stored, hourly = ServiceTables.under(spark, lake).archive, stores.window_store(spark, f"{lake}/hourly_means")
+    report = run_night(stored, hourly, rules, as_of, days, free_space=free_space)
+    print(f"deleted {report.copies} copies and {report.expired} expired rows")
 
 
 @job
@@ -169,73 +242,91 @@ def check_messages(spark: SparkSession, files: str, output: str, rules: Rules) -
 
 
 @job
-def audit_exports(spark: SparkSession, files: str, output: str, rules: Rules) -> None:
+def audit_exports(spark: SparkSession, files: str, pattern: str | None, output: str, rules: Rules) -> None:
     """Check a folder of export files before loading it, and write the findings as Parquet."""
-    exports.audit_files(read_export_folder(spark, files), rules).write.parquet(output)
+    exports.audit_files(_exports(spark, files, pattern), rules).write.parquet(output)
 
 
 @job
-def profile_exports(spark: SparkSession, files: str, output: str, quarantine: str) -> None:
+def profile_exports(spark: SparkSession, files: str, pattern: str | None, output: str, quarantine: str) -> None:
     """Rank the columns in a folder of export files by how much is missing, and write that as Parquet."""
-    exports.profile_files(read_export_folder(spark, files), StoredTable(spark, quarantine)).write.parquet(output)
+    exports.profile_files(_exports(spark, files, pattern), StoredTable(spark, quarantine)).write.parquet(output)
 
 
 @job
-def convert_exports(spark: SparkSession, files: str, output: str, rules: Rules) -> None:
+def convert_exports(spark: SparkSession, files: str, pattern: str | None, output: str, rules: Rules) -> None:
     """Write a folder of export files as a table 'device_readings', for the named queries on devices."""
-    rows = stack_exports(parse_exports(read_export_folder(spark, files)), rules)
+    rows = stack_exports(parse_exports(_exports(spark, files, pattern)), rules)
     rows.select(F.monotonically_increasing_id().alias("row_id"), "*").write.parquet(output)
 
 
 @job
-def load_exports(spark: SparkSession, files: str, table: str, quarantine: str, rules: Rules) -> None:
+def load_exports(spark: SparkSession, files: str, pattern: str | None, table: str, quarantine: str, rules: Rules) -> None:
     """Load a folder of export files into one typed table."""
     loaded, unreadable = StoredTable(spark, table), StoredTable(spark, quarantine)
-    exports.load_files(read_export_folder(spark, files), rules, loaded, unreadable)
+    exports.load_files(_exports(spark, files, pattern), rules, loaded, unreadable)
 
 
 @job
-def fuse_exports(spark: SparkSession, files: str, tables: str, output: str, report: str, rules: Rules) -> None:
+def fuse_exports(spark: SparkSession, files: str, pattern: str | None, tables: str, output: str, report: str, rules: Rules) -> None:
     """Fuse a folder of export files into a folder of CSV files."""
     devices = Catalog(spark, tables).table("devices")
-    exports.fuse_to_csv(read_export_folder(spark, files), devices, rules, output, StoredTable(spark, report))
+    exports.fuse_to_csv(_exports(spark, files, pattern), devices, rules, output, StoredTable(spark, report))
 
 
 @job
-def replay_exports(spark: SparkSession, files: str, tables: str, lake: str, rules: Rules) -> None:
+def replay_exports(spark: SparkSession, files: str, pattern: str | None, tables: str, lake: str, rules: Rules) -> None:
     """Carry a folder of export files into the raw archive and the index store."""
     stored, devices = ServiceTables.under(spark, lake), Catalog(spark, tables).table("devices")
     sent = StoredTable(spark, f"{lake}/replayed_messages")
-    exports.exports_to_indices(read_export_folder(spark, files), devices, rules, sent, stored.archive, stored.windows)
+    exports.exports_to_indices(_exports(spark, files, pattern), devices, rules, sent, stored.archive, stored.windows)
 
 
 @job
-def load_csv(spark: SparkSession, files: str, table: str, station: int, rules: Rules) -> None:
+def load_csv(spark: SparkSession, files: str, pattern: str | None, table: str, station: int, rules: Rules) -> None:
     """Load a folder of fused CSV files into one typed table."""
-    StoredTable(spark, table).upsert(csv_readings(read_csv_folder(spark, files, station), rules), ["file_id"])
+    csv_files.load_csv(_reported(read_csv_folder(spark, files, station, pattern)), rules, StoredTable(spark, table))
 
 
 @job
 def publish_csv(
-    spark: SparkSession, files: str, topic: Topic, quarantine: str, station: int, as_of: datetime, rules: Rules
+    spark: SparkSession,
+    files: str,
+    pattern: str | None,
+    topic: Topic,
+    quarantine: str,
+    station: int,
+    as_of: datetime,
+    clock: str,
+    rules: Rules,
 ) -> None:
     """Stamp the lines in a folder of fused CSV files with send times, and publish the valid ones."""
-    skipped = StoredTable(spark, quarantine)
-    messages.publish_csv(read_csv_folder(spark, files, station), rules, as_of, topic, skipped)
+    texts = _reported(read_csv_folder(spark, files, station, pattern))
+    messages.publish_csv(texts, rules, as_of, topic, StoredTable(spark, quarantine), per_station=clock == "station")
 
 
 @job
 def merge_files(spark: SparkSession, table: str) -> None:
-    """Merge the small writes that a stream has left in a stored table."""
+    """Merge all writes of each date of a stored table into one."""
     StoredTable(spark, table).merge_writes()
 
 
 @job
-def obsolete(spark: SparkSession, table: str) -> None:
-    """List the data folders that no longer belong to a stored table, for the storage's own clean-up."""
-    for folder in StoredTable(spark, table).obsolete_folders():
+def obsolete(spark: SparkSession, table: str, grace: int) -> None:
+    """List the folders that left a stored table before the grace period. They are safe for a clean-up to remove."""
+    for folder in StoredTable(spark, table).obsolete_folders(grace):
         print(folder)
 
 
+def _exports(spark: SparkSession, folder: str, pattern: str | None) -> DataFrame:
+    return _reported(read_export_folder(spark, folder, pattern))
+
+
+def _reported(files: DataFrame) -> DataFrame:
+    for (name,) in files.where("skipped").select("file_name").toLocalIterator():
+        print(f"not read, because it is hidden or does not match the pattern: {name}")
+    return files
+
+
 def _runner(lake: str, interval: int | None) -> StreamRunner:
     return StreamRunner(f"{lake}/checkpoints", interval)

@@ -8,10 +8,12 @@ from urllib.parse import parse_qsl
 
 from sensorlake.functions.times import as_utc
 from sensorlake.plans.archive import RETENTION_DAYS
+from sensorlake.plans.dashboards import DASHBOARDS
 from sensorlake.queries import named_queries
 from sensorlake.rules import FIVE_MINUTES, REPORTING_SECONDS, Period
+from sensorlake.sources.connectors import Connector
 from sensorlake.sources.topics import FolderTopic, KafkaTopic, Topic
-from sensorlake.streaming.watermark import STANDARD_WATERMARK
+from sensorlake.streaming.watermark import GUARDED_WATERMARK
 
 _TIMES = "an ISO time, in UTC unless it has a zone, or 'now' or 'now-<hours>h'"
 
@@ -35,6 +37,15 @@ def topic(text: str) -> Topic:
     return FolderTopic(address, options)
 
 
+def connector(text: str) -> Connector:
+    data_source, _, query = text.partition("?")
+    return Connector(data_source, dict(parse_qsl(query)))
+
+
+def limit(text: str) -> int | None:
+    return None if text == "none" else int(text)
+
+
 OPTIONS = {
     "name": {"help": "a query from the job 'list'", "choices": sorted(named_queries()), "metavar": "NAME"},
     "tables": {"help": "folder of input tables"},
@@ -53,8 +64,28 @@ OPTIONS = {
     "minutes": {"help": "length of the range", "type": int, "default": 60},
     "station": {"help": "station of files whose path names none", "type": int, "default": 0},
     "interval": {"help": "seconds between batches; without it, stop when all is read", "type": int, "default": None},
-    "lateness": {"help": "how long a window stays open after its end", "default": STANDARD_WATERMARK.lateness},
-    "max_lead": {"help": "seconds that a clock may run ahead and still be scored", "type": int, "default": None},
+    "lateness": {
+        "help": "seconds that a window stays open after its end",
+        "type": int,
+        "default": GUARDED_WATERMARK.lateness_seconds,
+    },
+    "max_lead": {
+        "help": "seconds that a clock may run ahead and still be scored, or 'none'",
+        "type": limit,
+        "default": GUARDED_WATERMARK.max_lead_seconds,
+    },
+    "documents": {
+        "help": "keep the archive and the indices in a document store: <format>?<options>, such as json?path=/data/docs",
+        "type": connector,
+        "default": None,
+    },
+    "pattern": {"help": "names of the files to read, in any case; by default *.json or *.csv", "default": None},
+    "clock": {"help": "what gets send times of its own", "choices": ("station", "file"), "default": "station"},
+    "board": {"help": "the dashboard", "choices": list(DASHBOARDS)},
+    "topics": {"help": "topics to show, by default all", "nargs": "+", "default": None},
+    "instances": {"help": "instances to show, by default all", "nargs": "+", "default": None},
+    "grace": {"help": "seconds for which readers may still use a replaced folder", "type": int, "default": 86_400},
+    "free_space": {"help": "remove the folders that this run wrote and replaced", "action": "store_true", "default": False},
     "period": {"help": "averaging period, as <seconds>[/<expected values>]", "type": period, "default": FIVE_MINUTES},
     "rules": {"help": "folder with measure_rules and aqi_bands, to replace the standard rules", "default": None},
 }

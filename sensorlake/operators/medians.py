@@ -51,16 +51,35 @@ def with_group_medians(rows: DataFrame, keys: Sequence[str], *stages: Medians, l
     return ordinary if crowded is None else ordinary.unionByName(crowded)
 
 
+def middle_of_counts(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """For values with their ``count``: each group's ``size``, and as ``middle`` the three around rank size // 2."""
+    group, size, reached = Window.partitionBy(*keys), F.col("size"), F.col("reached")
+    at_ranks = (F.min(F.when(reached > F.floor(size / 2) + shift, F.col(value))) for shift in (-1, 0, 1))
+    ranked = counted.withColumns({"size": F.sum("count").over(group), "reached": F.sum("count").over(group.orderBy(value))})
+    return ranked.groupBy(*keys, "size").agg(F.array(*at_ranks).alias("middle"))
+
+
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str, largest: int) -> DataFrame:
+    """``middle_of_counts`` for crowded groups of up to ``largest`` single values."""
+    ends = rows.groupBy(*keys).agg(_enclosing_middle(value, largest).alias("ends"))
+    clamped = clamp(value, F.col("ends")[0], F.col("ends")[1]).alias(value)
+    return middle_of_counts(rows.join(materialize(ends), list(keys)).groupBy(*keys, clamped).count(), keys, value)
+
+
+def _enclosing_middle(value: ColumnOrName, largest: int) -> Column:
+    """Two values between which the middle three lie."""
+    accuracy = max(math.isqrt(largest), 12)
+    slack = 5 / accuracy
+    # With fewer values than the accuracy the slack is too few ranks to be safe, and clamping is needless.
+    return F.when(F.count(value) > accuracy, F.percentile_approx(value, [0.5 - slack, 0.5 + slack], accuracy))
+
+
 def _clamped_medians(
     rows: DataFrame, keys: Sequence[str], medians: Medians, aggregates: Sequence[Column], largest: int
 ) -> DataFrame:
-    accuracy = max(math.isqrt(largest), 10)
-    slack = 4 / accuracy
     enclosing, clamped = [], []
     for name, value in medians.items():
-        # With fewer values than the accuracy the slack is too few ranks to be safe, and clamping is needless.
-        sketched = F.percentile_approx(value, [0.5 - slack, 0.5 + slack], accuracy)
-        enclosing.append(F.when(F.count(value) > accuracy, sketched).alias(f"{name}_ends"))
+        enclosing.append(_enclosing_middle(value, largest).alias(f"{name}_ends"))
         ends = F.col(f"{name}_ends")
         clamped.append(F.median(clamp(value, ends[0], ends[1])).alias(name))
     enclosed = rows.join(materialize(rows.groupBy(*keys).agg(*enclosing)), list(keys))

@@ -26,14 +26,15 @@ def filled_counts(rows: DataFrame, keys: Sequence[str] = (), columns: Sequence[s
     return counts.select(*keys, F.explode("filled").alias("column_name", "filled_rows"), "total_rows")
 
 
-def rank_missing_columns(counts: DataFrame) -> DataFrame:
+def rank_missing_columns(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Turn ``filled_counts`` into percentages, halves to even, and ranks. There is only one row per column."""
     missing = F.col("total_rows") - F.col("filled_rows")
     percentage = F.rint(F.try_divide(missing * 10_000.0, "total_rows")) / 100
     profile = counts.select(
-        "column_name", "total_rows", missing.alias("missing_count"), percentage.alias("missing_pct")
+        *keys, "column_name", "total_rows", missing.alias("missing_count"), percentage.alias("missing_pct")
     )
-    return profile.withColumn("missing_rank", F.row_number().over(Window.orderBy(F.desc("missing_pct"), "column_name")))
+    emptiest_first = Window.partitionBy(*keys).orderBy(F.desc("missing_pct"), "column_name")
+    return profile.withColumn("missing_rank", F.row_number().over(emptiest_first))
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -59,21 +60,22 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataF
     """Counts of each column's finite values in equal bins from its least to its greatest value.
 
     Empty bins are listed, the last bin includes its upper edge, and a constant column spans 0.5 either way.
-    The input is read once; the edges and the bins both come from the counts of its distinct values.
+    The input is computed once. Its edges are found first, so that values are binned before the shuffle.
     """
-    cells = rows.unpivot([], [_named(name) for name in columns], "measure", "value").where(is_finite("value"))
-    counts = materialize(cells.groupBy("measure", "value").count())
+    named = [_named(name) for name in columns]
+    cells = materialize(rows.select(*named)).unpivot([], named, "measure", "value").where(is_finite("value"))
     least, greatest = F.min("value"), F.max("value")
     padding = F.when(least == greatest, 0.5).otherwise(0.0)
-    spans = counts.groupBy("measure").agg((least - padding).alias("low"), (greatest + padding).alias("high"))
+    spans = cells.groupBy("measure").agg((least - padding).alias("low"), (greatest + padding).alias("high"))
 
     low, width, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     bin_of_value = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)), F.lit(bins - 1)).cast("int")
     # There is one span per column, so they are safe to broadcast.
-    filled = counts.join(F.broadcast(spans), "measure").withColumn("bin_no", bin_of_value).drop("value")
+    filled = cells.join(F.broadcast(spans), "measure").withColumns({"bin_no": bin_of_value, "count": F.lit(1)})
     empty = spans.withColumn("count", F.lit(0)).withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return (
-        filled.unionByName(empty)
+        filled.drop("value")
+        .unionByName(empty)
         .groupBy("measure", "low", "high", "bin_no")
         .agg(F.sum("count").alias("value_count"))
         .select(

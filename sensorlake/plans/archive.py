@@ -6,16 +6,18 @@ import logging
 import operator
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import as_utc, utc_date
+from sensorlake.functions.times import as_utc, epoch_micros, from_epoch_micros, utc_date
 from sensorlake.rules import MEASURE_COLUMNS
-from sensorlake.sources.store import StoredTable
+from sensorlake.sources.store import Progress, StoredTable
 
 ARCHIVE_COLUMNS = ("reading_id", "station_id", "stored_at", "event_time", *MEASURE_COLUMNS)
 RETENTION_DAYS = 30
 
+_EXPIRED_BEFORE = "expired_before"
+
 logger = logging.getLogger(__name__)
 
 
@@ -33,6 +35,12 @@ def as_archived(decoded: DataFrame) -> DataFrame:
     return with_event_date(stamped.select(*ARCHIVE_COLUMNS))
 
 
+def copies_in(readings: DataFrame) -> Column:
+    """How many readings each row stands for: one, unless the archive was compacted."""
+    one = F.lit(1).cast("bigint")
+    return F.coalesce("copy_count", one) if "copy_count" in readings.columns else one
+
+
 def readings_between(readings: DataFrame, start: datetime | None, end: datetime | None = None) -> DataFrame:
     """Readings in a closed range of event time. Of a stored archive, only those dates are opened."""
     for bound, holds in ((start, operator.ge), (end, operator.le)):
@@ -60,11 +68,19 @@ def apply_retention(archive: StoredTable, as_of: datetime, days: int = RETENTION
     old_dates = {day for day in base.dates() if day is not None and day <= cutoff.date()}
     expired = archive.read(base, old_dates).where(F.col("event_time") < cutoff).count()
     if expired:
-        archive.replace(readings_between(archive.read(base, {cutoff.date()}), cutoff), old_dates, base)
+        mark = Progress(_EXPIRED_BEFORE, epoch_micros(cutoff))
+        kept = readings_between(archive.read(base, {cutoff.date()}), cutoff)
+        archive.replace(kept, old_dates, base, None if base.covers(mark) else mark)
     logger.info("removed %d readings from before %s from %s", expired, cutoff, archive.path)
     return expired
 
 
+def complete_from(archive: StoredTable) -> datetime | None:
+    """The time before which retention has removed readings, if it has."""
+    cutoff = archive.version().progress.get(_EXPIRED_BEFORE)
+    return None if cutoff is None else from_epoch_micros(cutoff)
+
+
 def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per station, what an archive held before retention and what it holds after."""
     held = before.groupBy("station_id").agg(F.count("*").alias("rows_before"))
@@ -80,21 +96,28 @@ def without_copies(readings: DataFrame) -> DataFrame:
     Readings without a time are never copies. Counts from an earlier compaction carry over. It is an aggregate,
     so a flood of copies shrinks before the shuffle.
     """
-    copies = F.coalesce("copy_count", F.lit(1)) if "copy_count" in readings.columns else F.lit(1)
     untimed_id = F.when(F.isnull("event_time"), F.col("reading_id"))
     return (
         readings.groupBy("station_id", "event_time", *MEASURE_COLUMNS, untimed_id)
         .agg(
             F.min("reading_id").alias("reading_id"),
             F.min_by("stored_at", "reading_id").alias("stored_at"),
-            F.sum(copies).alias("copy_count"),
+            F.sum(copies_in(readings)).alias("copy_count"),
         )
         .select(*ARCHIVE_COLUMNS, "copy_count")
     )
 
 
-def compact_archive(archive: StoredTable, since: datetime | None = None) -> None:
-    """Rewrite the archive without copies and small files; with ``since``, only from that date on."""
+def compact_archive(archive: StoredTable, since: datetime | None = None) -> int:
+    """Rewrite the dates that got new rows without copies and small files, and return how many rows went.
+
+    With ``since``, earlier dates are left alone.
+    """
     base = archive.version()
-    dates = since and {day for day in base.dates() if day is not None and day >= as_utc(since).date()}
-    archive.replace(with_event_date(without_copies(archive.read(base, dates))), dates, base)
+    rows = archive.read(base, since and {day for day in base.dates() if day and day >= as_utc(since).date()})
+    dates = archive.dates_in(rows.where(F.isnull("copy_count")) if "copy_count" in rows.columns else rows)
+    if not dates:
+        return 0
+    rows, kept = archive.read(base, dates), Observation()
+    archive.replace(with_event_date(without_copies(rows)).observe(kept, F.count("*").alias("rows")), dates, base)
+    return rows.count() - kept.get["rows"]

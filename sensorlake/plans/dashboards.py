@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.aqi import index_colour, threshold_band, tile_category
@@ -57,14 +59,12 @@ PROCESS_RATES = (
     "process_network_transmit_bytes_total",
 )
 BROKER_RATES = ("kafka_topic_partition_current_offset", *PROCESS_RATES)
-BROKER_VALUES = (
-    "kafka_topic_partitions",
+BROKER_TOPIC_METRICS = (
     "kafka_topic_partition_current_offset",
     "kafka_topic_partition_oldest_offset",
     "kafka_topic_partition_in_sync_replica",
-    *GO_RUNTIME,
-    *FILE_DESCRIPTORS,
 )
+BROKER_VALUES = ("kafka_topic_partitions", *BROKER_TOPIC_METRICS, *GO_RUNTIME, *FILE_DESCRIPTORS)
 BROKER_SUMS = ("kafka_topic_partition_under_replicated_partition",)
 DATABASE_VALUES = (*GO_RUNTIME, "go_gc_duration_seconds", *FILE_DESCRIPTORS)
 PROCESSOR_VALUES = (
@@ -94,10 +94,31 @@ PLAIN_COLOURS = ((0, "green"), (80, "red"))
 RUNNING_COLOURS = ((0, "red"), (1, "green"))
 
 
-def air_status(samples: DataFrame, as_of: datetime) -> DataFrame:
+@dataclass(frozen=True)
+class View:
+    """What a viewer chooses: a closed range of time, and the topics and instances by their exact names, or all.
+
+    Topics narrow the broker's partition charts, and instances the processor's charts. No choice changes a value.
+    """
+
+    start: datetime
+    end: datetime
+    topics: Collection[str] | None = None
+    instances: Collection[str] | None = None
+
+    @classmethod
+    def last(cls, span: timedelta, as_of: datetime) -> View:
+        return cls(as_of - span, as_of)
+
+    @property
+    def grid(self) -> Grid:
+        return Grid(start=self.start, end=self.end)
+
+
+def air_status(samples: DataFrame, view: View) -> DataFrame:
     """The air tiles. They ignore availability flags, so an index published as zero shows as Good."""
     value, is_overall = F.col("shown_value"), F.col("metric") == "aqi_max"
-    return metrics.last_values(metrics.select(samples, AIR_TILES), as_of - AIR_SPAN, as_of).select(
+    return metrics.last_values(metrics.select(samples, AIR_TILES), view.start, view.end).select(
         "series",
         "last_ts",
         value,
@@ -106,25 +127,26 @@ def air_status(samples: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def air_trends(samples: DataFrame, as_of: datetime) -> DataFrame:
+def air_trends(samples: DataFrame, view: View) -> DataFrame:
     """The air charts, with memory in megabytes."""
     value, is_memory = F.col("sample_value"), F.col("metric") == "process_resident_memory_bytes"
     shown = F.when(is_memory, bytes_to_megabytes(value)).otherwise(value)
-    points = metrics.step_values(metrics.select(samples, AIR_CHARTS), Grid(start=as_of - AIR_SPAN, end=as_of))
+    points = metrics.step_values(metrics.select(samples, AIR_CHARTS), view.grid)
     return points.select("series", "step", shown.alias("panel_value"))
 
 
-def status_lights(samples: DataFrame, as_of: datetime) -> DataFrame:
+def status_lights(samples: DataFrame, view: View) -> DataFrame:
     """The last known state of brokers and databases, as red or green."""
     value, is_info = F.col("shown_value"), F.col("metric") == "kafka_broker_info"
     colour = F.when(is_info, threshold_band(value, PLAIN_COLOURS)).otherwise(threshold_band(value, RUNNING_COLOURS))
-    lights = metrics.last_values(metrics.select(samples, STATUS_LIGHTS), as_of - SERVICE_SPAN, as_of)
+    lights = metrics.last_values(metrics.select(samples, STATUS_LIGHTS), view.start, view.end)
     return lights.select("series", "last_ts", value, colour.alias("colour"))
 
 
-def broker_charts(samples: DataFrame, as_of: datetime) -> DataFrame:
+def broker_charts(samples: DataFrame, view: View) -> DataFrame:
     """Partitions, offsets, message rates, replication and resources."""
-    grid = _last_hour(as_of)
+    grid = view.grid
+    samples = samples.where(~F.col("metric").isin(*BROKER_TOPIC_METRICS) | _is_chosen("topic", view.topics))
     sums = metrics.sum_over_series(metrics.step_values(metrics.select(samples, BROKER_SUMS), grid))
     return union_by_name(
         _chart("value", metrics.step_values(metrics.select(samples, BROKER_VALUES), grid), "sample_value"),
@@ -133,28 +155,44 @@ def broker_charts(samples: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def database_charts(samples: DataFrame, as_of: datetime) -> DataFrame:
+def database_charts(samples: DataFrame, view: View) -> DataFrame:
     """Processor and network rates, memory, threads, pauses and file descriptors."""
-    grid = _last_hour(as_of)
+    grid = view.grid
     return union_by_name(
         _chart("value", metrics.step_values(metrics.select(samples, DATABASE_VALUES), grid), "sample_value"),
         _chart("rate", metrics.rates(samples, PROCESS_RATES, grid), "rate_per_second"),
     )
 
 
-def processor_charts(samples: DataFrame, as_of: datetime) -> DataFrame:
-    """The charts of every instance that has ever reported JVM memory."""
-    grid = _last_hour(as_of)
+def processor_charts(samples: DataFrame, view: View) -> DataFrame:
+    """The charts of every chosen instance that has ever reported JVM memory."""
+    grid = view.grid
     instances = metrics.label_values(samples, [("jvm_memory_bytes_used", "instance")]).select("label_value")
-    shown = samples.withColumn("label_value", label("instance")).join(instances, "label_value", "left_semi")
+    chosen = samples.where(_is_chosen("instance", view.instances))
+    shown = chosen.withColumn("label_value", label("instance")).join(instances, "label_value", "left_semi")
     return union_by_name(
         _chart("value", metrics.step_values(metrics.select(shown, PROCESSOR_VALUES), grid), "sample_value"),
         _chart("increase", metrics.increases(shown, PROCESSOR_INCREASES, grid), "increase"),
     )
 
 
-def _last_hour(as_of: datetime) -> Grid:
-    return Grid(start=as_of - SERVICE_SPAN, end=as_of)
+DASHBOARDS = {
+    "air-status": air_status,
+    "air-trends": air_trends,
+    "status-lights": status_lights,
+    "broker": broker_charts,
+    "database": database_charts,
+    "processor": processor_charts,
+}
+
+
+def show(dashboard: str, samples: DataFrame, view: View) -> DataFrame:
+    """The numbers of one of the ``DASHBOARDS``, with its name."""
+    return DASHBOARDS[dashboard](samples, view).select(F.lit(dashboard).alias("dashboard"), "*")
+
+
+def _is_chosen(name: str, choices: Collection[str] | None) -> Column:
+    return F.lit(True) if choices is None else label(name).isin([choice for choice in choices if choice])
 
 
 def _chart(calc: str, points: DataFrame, value: str) -> DataFrame:

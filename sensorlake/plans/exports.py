@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.profiling import null_profile, rank_missing_columns
-from sensorlake.operators.reshaping import union_by_name
+from sensorlake.functions.expressions import all_of
+from sensorlake.functions.values import is_present
+from sensorlake.operators.profiling import rank_missing_columns
 from sensorlake.plans import fusion
 from sensorlake.plans.archive import as_archived
 from sensorlake.plans.messages import decode_readings, encode_readings
@@ -14,10 +16,11 @@ from sensorlake.plans.stores import backfill_windows
 from sensorlake.rules import MEASURE_COLUMNS, Rules
 from sensorlake.sources.csv_files import write_station_csv
 from sensorlake.sources.exports import export_rows, parse_exports
+from sensorlake.sources.files import with_file_order
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.workspace import materialize, materialize_with
 
-ROW_ORDER = ("file_id", "row_no")
+ROW_ORDER = ("file_order", "row_no")
 
 
 def audit_files(files: DataFrame, rules: Rules) -> DataFrame:
@@ -28,9 +31,10 @@ def audit_files(files: DataFrame, rules: Rules) -> DataFrame:
     ragged = F.filter("cell_rows", lambda cells: F.size(cells) != F.size("names"))
     absent = F.array_except(F.lit(sorted(rules.wire_names.values())), "names")
     audited = materialize(
-        parse_exports(files).select(
+        parse_exports(with_file_order(files)).select(
             "file_id",
             "file_name",
+            "file_order",
             F.isnotnull("names").alias("readable"),
             F.array_size("names").alias("column_count"),
             F.array_size("cell_rows").cast("bigint").alias("row_count"),
@@ -39,11 +43,12 @@ def audit_files(files: DataFrame, rules: Rules) -> DataFrame:
             F.coalesce(F.sha2("body", 256), F.col("file_id").cast("string")).alias("digest"),
         )
     )
-    uploads = audited.groupBy("digest").agg(F.min("file_id").alias("original"), F.count("*").alias("uploads"))
+    original = F.min_by("file_id", "file_order").alias("original")
+    uploads = audited.groupBy("digest").agg(original, F.count("*").alias("uploads"))
     return (
         audited.join(materialize(uploads.where(F.col("uploads") > 1)), "digest", "left")
-        .withColumn("duplicate_of", F.when(F.col("original") < F.col("file_id"), F.col("original")))
-        .drop("digest", "original", "uploads")
+        .withColumn("duplicate_of", F.nullif("original", "file_id"))
+        .drop("digest", "file_order", "original", "uploads")
     )
 
 
@@ -72,37 +77,35 @@ def profile_files(files: DataFrame, unreadable: StoredTable) -> DataFrame:
 def load_files(files: DataFrame, rules: Rules, table: StoredTable, quarantine: StoredTable) -> None:
     """Put the typed rows of readable files in one table, and unreadable files, whole, in another.
 
-    Each file is parsed once. Loading a file again replaces its rows.
+    Each file is parsed once. Loading a file again replaces all that either table held of it.
     """
     is_unreadable = F.isnull("names")
     parsed = materialize(parse_exports(files).withColumn("body", F.when(is_unreadable, F.col("body"))))
-    quarantine.upsert(parsed.where(is_unreadable).select("file_id", "file_name", "body"), ["file_id"])
-    table.upsert(export_rows(parsed, rules), ["file_id"])
+    quarantine.upsert(parsed.where(is_unreadable).select("file_id", "file_name", "body"), ["file_id"], parsed)
+    table.upsert(export_rows(parsed, rules), ["file_id"], parsed)
 
 
-def fusion_stages(
+def fuse_files(
     files: DataFrame, devices: DataFrame, rules: Rules, tolerance_seconds: int = fusion.TOLERANCE_SECONDS
-) -> dict[str, DataFrame]:
-    """The files' rows as ``exported``, the particulate rows once ``matched``, and the complete ones as ``fused``."""
-    stacked = export_rows(parse_exports(files), rules)
-    exported = materialize(stacked.select(*ROW_ORDER, "event_time", "device_id", *MEASURE_COLUMNS))
-    rows = fusion.fusable_rows(exported, devices, ROW_ORDER)
-    matched = materialize(fusion.combine_measures(fusion.match_devices(rows, ROW_ORDER, tolerance_seconds), ROW_ORDER))
-    return {"exported": exported, "matched": matched, "fused": fusion.complete_readings(matched)}
-
-
-def fusion_report(stages: dict[str, DataFrame]) -> DataFrame:
-    """The row count and the missing values per measure at each ``stage`` of ``fusion_stages``."""
-    return union_by_name(
-        *(null_profile(rows, MEASURE_COLUMNS).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
-    )
+) -> tuple[DataFrame, DataFrame]:
+    """The complete readings fused from the files, and a report of the missing values per measure and ``stage``.
+
+    The stages are the files' rows as ``exported``, the particulate rows once ``matched``, and those ``fused``. They
+    are counted while they are written, so the report costs no pass of its own.
+    """
+    exported, before = materialize_with(_ordered_rows(files, rules), _filled_counts("exported"))
+    matched = fusion.match_devices(fusion.fusable_rows(exported, devices, ROW_ORDER), ROW_ORDER, tolerance_seconds)
+    counts = F.concat(_filled_counts("matched"), _filled_counts("fused", all_of(map(is_present, MEASURE_COLUMNS))))
+    matched, after = materialize_with(fusion.combine_measures(matched, ROW_ORDER), counts)
+    counted = files.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in (*before, *after)]))
+    return fusion.complete_readings(matched), rank_missing_columns(counted, ["stage"])
 
 
 def fuse_to_csv(files: DataFrame, devices: DataFrame, rules: Rules, folder: str, report: StoredTable) -> None:
     """Fuse the files' rows, write them to a new folder as CSV, station by station, and store the report."""
-    stages = fusion_stages(files, devices, rules)
-    write_station_csv(stages["fused"], rules, folder)
-    report.replace(fusion_report(stages))
+    fused, missing = fuse_files(files, devices, rules)
+    write_station_csv(fused, rules, folder)
+    report.replace(missing)
 
 
 def exports_to_indices(
@@ -115,12 +118,25 @@ def exports_to_indices(
 ) -> None:
     """Carry old exports the way live data goes: fuse, encode as messages, decode, archive and score.
 
-    Messages keep the time of their reading. Their ids come from file and row, so a second run replaces what the
-    first one wrote.
+    Messages keep the time of their reading. Their ids come from file, row and time, so a second run replaces what
+    the first one wrote.
     """
-    rows = materialize(fusion.fusable_rows(export_rows(parse_exports(files), rules), devices, ROW_ORDER))
+    rows = materialize(fusion.fusable_rows(_ordered_rows(files, rules), devices, ROW_ORDER))
     encoded = encode_readings(fusion.fuse_sensors(rows, ROW_ORDER), rules, time="reading_time")
-    messages.replace(encoded.select(F.xxhash64(*ROW_ORDER).alias("message_id"), "station_id", "payload"))
+    message_id = F.xxhash64(*ROW_ORDER, "reading_time").alias("message_id")
+    messages.replace(encoded.select(message_id, "station_id", "payload"))
     readings = materialize(as_archived(decode_readings(messages.read(), rules)))
     archive.upsert(readings, ["station_id", "event_time", "reading_id"])
     backfill_windows(windows, readings, rules)
+
+
+def _ordered_rows(files: DataFrame, rules: Rules) -> DataFrame:
+    rows = export_rows(parse_exports(with_file_order(files)), rules, ["file_order"])
+    return rows.select(*ROW_ORDER, "event_time", "device_id", *MEASURE_COLUMNS)
+
+
+def _filled_counts(stage: str, counted: Column | bool = True) -> Column:
+    """An aggregate with an entry per measure: how many of the counted rows there are, and how many have it."""
+    total, name = F.count_if(F.lit(counted)).alias("total_rows"), F.lit(stage).alias("stage")
+    filled = {column: F.count_if(is_present(column) & counted).alias("filled_rows") for column in MEASURE_COLUMNS}
+    return F.array(*(F.struct(name, F.lit(column).alias("column_name"), total, rows) for column, rows in filled.items()))

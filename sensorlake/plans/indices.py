@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.aqi import band_units, breakpoint_index, corrected_index, health_category
-from sensorlake.functions.values import valid_value
+from sensorlake.functions.aqi import band_units, breakpoint_index, corrected_index, health_category, snapped_to_edges
+from sensorlake.functions.values import is_valid, valid_value
+from sensorlake.plans.archive import copies_in
 from sensorlake.rules import (
     FIVE_MINUTES,
     INDEX_COLUMNS,
@@ -30,18 +31,26 @@ _TOTALS = ("reading_count", *(f"{column}_{part}" for column in MEASURE_COLUMNS f
 
 
 def window_totals(
-    readings: DataFrame, rules: Rules, period: Period = FIVE_MINUTES, keys: Sequence[str] = STATION
+    readings: DataFrame,
+    rules: Rules,
+    period: Period = FIVE_MINUTES,
+    keys: Sequence[str] = STATION,
+    others: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per key and ``window`` of event time: the readings, and each measure's sum and number of valid values.
+    """Per key and ``window`` of event time: the readings, each measure's sum and number of valid values, and others.
 
     Totals combine before the shuffle, so a busy station costs no more there than a quiet one, and they can be
-    added up again into longer windows or larger areas.
+    added up again into longer windows or larger areas. A row of a compacted archive counts ``copy_count`` times.
     """
-    totals = [F.count("*").alias("reading_count")]
+    copies = copies_in(readings)
+    totals = [F.sum(copies).alias("reading_count")]
     for measure in rules.measures:
-        value = valid_value(measure)
-        totals += [F.sum(value).alias(f"{measure.column}_sum"), F.count(value).alias(f"{measure.column}_n")]
-    return readings.groupBy(*keys, F.window("event_time", period.duration)).agg(*totals)
+        valid_copies = F.when(is_valid(measure), copies).otherwise(0)
+        totals += [
+            F.sum(valid_value(measure) * copies).alias(f"{measure.column}_sum"),
+            F.sum(valid_copies).alias(f"{measure.column}_n"),
+        ]
+    return readings.groupBy(*keys, F.window("event_time", period.duration)).agg(*totals, *others)
 
 
 def added_totals() -> list[Column]:
@@ -66,11 +75,11 @@ def window_means(totals: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
 def with_indices(means: DataFrame, rules: Rules, min_count: int) -> DataFrame:
     """Add the five sub-indices and their greatest, ``aqi_max``. A sub-index needs ``min_count`` valid values.
 
-    Means are looked up in the bands as they are, and nothing is rounded. So a mean between two bands or above the
-    top band has no index, and NO2, whose bands are in ppb, never scores above 1. ``with_corrected_indices`` mends
-    all three.
+    Means are looked up in the bands to nine decimals, and no index is rounded. So a mean between two bands or
+    above the top band has no index, and NO2, whose bands are in ppb, never scores above 1.
+    ``with_corrected_indices`` mends all three.
     """
-    levels = {p: _complete_mean(p, min_count) for p in POLLUTANTS}
+    levels = {p: snapped_to_edges(_complete_mean(p, min_count), rules.bands[p.name]) for p in POLLUTANTS}
     return _scored(means, levels, lambda mean, p: breakpoint_index(mean, rules.bands[p.name]))
 
 

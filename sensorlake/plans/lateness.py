@@ -28,7 +28,7 @@ def lateness_losses(
     arrivals = materialize(timed.select("station_id", "arrived_at", period_start("event_time", 60).alias("minute")))
     losses = (F.count_if(F.col("arrived_at") > F.col(f"closed_{m}")).alias(f"lost_{m}") for m in allowances)
     totals = (
-        arrivals.join(materialize(_closing_times(arrivals, allowances, window_minutes)), "minute")
+        arrivals.join(materialize(closing_times(arrivals, allowances, window_minutes)), "minute")
         .groupBy("station_id")
         .agg(F.count("*").alias("messages"), *losses)
     )
@@ -36,7 +36,7 @@ def lateness_losses(
     return unpivot_groups(totals, ["station_id"], cells, "allowance_minutes", ["message_count", "lost_count"])
 
 
-def _closing_times(arrivals: DataFrame, allowances: Sequence[int], window_minutes: int) -> DataFrame:
+def closing_times(arrivals: DataFrame, allowances: Sequence[int], window_minutes: int = 5) -> DataFrame:
     """For each ``minute`` of event time, when its window closes under each allowance, as ``closed_<allowance>``."""
     minutes = arrivals.groupBy("minute").agg(F.min("arrived_at").alias("arrived_at"))
     deadline = plus_seconds(period_start("minute", window_minutes * 60), (F.col("allowance") + window_minutes) * 60)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.expressions import any_of, evaluated_once
@@ -25,7 +25,7 @@ from sensorlake.functions.times import as_utc, format_event_time, parse_event_ti
 from sensorlake.rules import MEASURE_COLUMNS, REPORTING_SECONDS, Rules
 from sensorlake.sources.catalog import SCHEMAS
 from sensorlake.sources.csv_files import TIME_NAME, csv_number, parse_csv_files
-from sensorlake.sources.files import cell, with_positions
+from sensorlake.sources.files import cell, with_file_order, with_positions
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import Topic
 from sensorlake.sources.workspace import materialize
@@ -103,11 +103,14 @@ def republish(readings: DataFrame, rules: Rules, topic: Topic) -> int:
     return skipped
 
 
-def stamp_csv_lines(files: DataFrame, rules: Rules, start: datetime, spacing: int = REPORTING_SECONDS) -> DataFrame:
+def stamp_csv_lines(
+    files: DataFrame, rules: Rules, start: datetime, spacing: int = REPORTING_SECONDS, per_station: bool = False
+) -> DataFrame:
     """Check each CSV line against the contract, and give those that pass a send time and a payload.
 
     ``status`` is ``sent`` or the verdict against the line. The file's own times are discarded: its sent lines are
-    ``spacing`` seconds apart from ``start``. An empty cell is sent as NaN.
+    ``spacing`` seconds apart from ``start``. With ``per_station``, a station's clock runs on from one file to the
+    next, so it does not matter where files were cut. An empty cell is sent as NaN.
     """
     is_sent, cells = F.isnull("line.fault"), F.col("line.cells")
 
@@ -115,7 +118,8 @@ def stamp_csv_lines(files: DataFrame, rules: Rules, start: datetime, spacing: in
         in_header = F.col("positions")[column] >= 0
         return F.when(is_sent & in_header, F.coalesce(csv_number(cell(cells, column)), F.lit(float("nan"))))
 
-    lines = _checked_lines(files, rules).select(
+    checked = _checked_lines(files, rules)
+    lines = (_ranked_per_station(checked) if per_station else checked).select(
         "file_id",
         "line.line_no",
         "station_id",
@@ -127,15 +131,27 @@ def stamp_csv_lines(files: DataFrame, rules: Rules, start: datetime, spacing: in
     return encode_readings(lines, rules).withColumn("event_time_text", format_event_time("event_time"))
 
 
-def publish_csv(files: DataFrame, rules: Rules, start: datetime, topic: Topic, skipped: StoredTable) -> DataFrame:
+def publish_csv(
+    files: DataFrame, rules: Rules, start: datetime, topic: Topic, skipped: StoredTable, per_station: bool = False
+) -> DataFrame:
     """Publish the lines that meet the contract and record the others. Returns all lines with their status."""
-    lines, is_sent = materialize(stamp_csv_lines(files, rules, start)), F.col("status") == "sent"
+    lines = materialize(stamp_csv_lines(files, rules, start, per_station=per_station))
+    is_sent, identity = F.col("status") == "sent", ("station_id", "payload") if per_station else ("file_id", "payload")
     refused = lines.where(~is_sent).select("file_id", "line_no", "station_id", "status", "skipped_line")
-    skipped.upsert(refused, ["file_id", "line_no"])
-    topic.publish(lines.where(is_sent).withColumn("message_id", F.xxhash64("file_id", "line_no")))
+    skipped.upsert(refused, ["file_id"], replacing=files)
+    topic.publish(lines.where(is_sent).withColumns({"message_id": F.xxhash64(*identity), "sent_at": F.col("event_time")}))
     return lines
 
 
+def _ranked_per_station(checked: DataFrame) -> DataFrame:
+    """Raise each ``rank`` by the lines sent from the station's earlier files. Only a row per file is ordered."""
+    checked = materialize(checked)
+    sent = checked.groupBy("station_id", "file_order", "file_id").agg(F.count_if(F.isnull("line.fault")).alias("sent"))
+    earlier = F.sum("sent").over(Window.partitionBy("station_id").orderBy("file_order")) - F.col("sent")
+    shifted = checked.join(sent.select("file_id", earlier.alias("earlier")), "file_id")
+    return shifted.withColumn("rank", F.col("rank") + F.col("earlier"))
+
+
 def _checked_lines(files: DataFrame, rules: Rules) -> DataFrame:
     """One row per data ``line``, a struct of its ``fault``, if any, its ``line_no`` and its ``cells``.
 
@@ -152,7 +168,7 @@ def _checked_lines(files: DataFrame, rules: Rules) -> DataFrame:
     unknown_names = F.array_except("names", F.lit([TIME_NAME, *rules.wire_names.values()]))
     lines = F.posexplode(F.sort_array(F.transform("cell_rows", check))).alias("rank", "line")
     return (
-        with_positions(parse_csv_files(files), rules.wire_names)
+        with_positions(parse_csv_files(with_file_order(files)), rules.wire_names)
         .withColumn("has_unknown_name", F.size(unknown_names) > 0)
-        .select("file_id", "station_id", "positions", lines)
+        .select("file_id", "file_order", "station_id", "positions", lines)
     )

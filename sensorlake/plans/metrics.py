@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.expressions import all_of, any_of, lookup
-from sensorlake.functions.labels import label, label_matches, series_name
+from sensorlake.functions.labels import label, label_matches, label_set, series_name
 from sensorlake.functions.times import HOUR_SECONDS, MICROS, as_utc, micros_between, period_start
 from sensorlake.functions.values import is_finite
 from sensorlake.operators.buckets import with_least_ahead, with_previous
 from sensorlake.operators.grid import EVERY_STEP, Grid, counter_increase, counter_rate, sample_on_grid
 from sensorlake.operators.groups import last_row
 
-SERIES = ("metric", "series")
+# What identifies a series. Results show only its name, ``series``.
+SERIES = ("metric", "series", "label_set")
 RATE_SECONDS = 60
 COUNTER_SUFFIXES = ("_total", "_count", "_sum")
 RESOURCE_LIMITS = {"jvm_memory_bytes_used": "jvm_memory_bytes_max", "process_open_fds": "process_max_fds"}
@@ -56,14 +57,19 @@ def select(samples: DataFrame, selectors: Iterable[Selector | str]) -> DataFrame
     return named
 
 
-def counters(samples: DataFrame) -> DataFrame:
-    """The samples of metrics that only ever grow, as their names tell."""
-    return samples.where(any_of(F.col("metric").endswith(suffix) for suffix in COUNTER_SUFFIXES))
+def is_counter() -> Column:
+    """Whether a sample's metric only ever grows, as its name tells."""
+    return any_of(F.col("metric").endswith(suffix) for suffix in COUNTER_SUFFIXES)
 
 
 def with_series(samples: DataFrame) -> DataFrame:
-    """Samples with the text ``series`` in the place of their labels."""
-    return samples.select("metric", series_name().alias("series"), "ts", "sample_value")
+    """Samples with the ``SERIES`` columns in the place of their labels."""
+    return samples.select("metric", series_name().alias("series"), label_set().alias("label_set"), "ts", "sample_value")
+
+
+def by_name(rows: DataFrame) -> DataFrame:
+    """Of the ``SERIES`` columns, keep only the name."""
+    return rows.drop("metric", "label_set")
 
 
 def finite_samples(samples: DataFrame) -> DataFrame:
@@ -122,10 +128,10 @@ def rates(samples: DataFrame, names: Iterable[str], grid: Grid = EVERY_STEP, sec
 def counter_resets(unique: DataFrame) -> DataFrame:
     """The ``unique_samples`` that are lower than the one before, however long ago that was."""
     return (
-        with_previous(unique, ["series"], "ts", ["sample_value"], _BUCKET_SECONDS)
+        with_previous(unique, SERIES, "ts", ["sample_value"], _BUCKET_SECONDS)
         .where(F.col("sample_value") < F.col("previous.sample_value"))
         .select(
-            "series",
+            *SERIES,
             "ts",
             F.col("previous.ts").alias("previous_ts"),
             F.col("previous.sample_value").alias("previous_value"),
@@ -141,9 +147,9 @@ def outages(samples: DataFrame) -> DataFrame:
     """
     scrapes, failed = unique_samples(finite_samples(select(samples, ["up"]))), F.col("sample_value") == 0
     return (
-        with_least_ahead(scrapes, ["series"], "ts", F.when(~failed, F.col("ts")), "recovered_at", _BUCKET_SECONDS)
+        with_least_ahead(scrapes, SERIES, "ts", F.when(~failed, F.col("ts")), "recovered_at", _BUCKET_SECONDS)
         .where(failed)
-        .groupBy("series", "recovered_at")
+        .groupBy(*SERIES, "recovered_at")
         .agg(F.min("ts").alias("down_from"), F.count("*").alias("failed_scrapes"))
         .select("series", "down_from", "failed_scrapes", "recovered_at")
         .withColumn("down_seconds", micros_between("down_from", "recovered_at") / MICROS)
@@ -157,13 +163,13 @@ def saturation(samples: DataFrame, limits: Mapping[str, str] = RESOURCE_LIMITS)
     """
     use_metric = F.coalesce(lookup({limit: use for use, limit in limits.items()}, "metric"), "metric")
     is_use, value = F.col("metric").isin(list(limits)), F.col("sample_value")
-    return (
+    return by_name(
         select(samples, [*limits, *limits.values()])
         .where(is_finite(value))
-        .groupBy(series_name(use_metric).alias("series"), "ts")
+        .groupBy(series_name(use_metric).alias("series"), label_set().alias("label_set"), "ts")
         .agg(F.max(F.when(is_use, value)).alias("used"), F.max(F.when(~is_use, value)).alias("allowed"))
         .where(F.isnotnull("used") & (F.col("allowed") > 0))
         .withColumn("ratio", F.col("used") / F.col("allowed"))
-        .groupBy("series", period_start("ts", HOUR_SECONDS).alias("hour_start"))
+        .groupBy("series", "label_set", period_start("ts", HOUR_SECONDS).alias("hour_start"))
         .agg(F.count("*").alias("pair_count"), F.avg("ratio").alias("mean_ratio"), F.max("ratio").alias("peak_ratio"))
     )

@@ -6,17 +6,22 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import as_utc
+from sensorlake.functions.labels import label
+from sensorlake.functions.times import as_utc, epoch_micros, from_epoch_micros, period_start, utc_date
 from sensorlake.operators.grid import EVERY_STEP, Grid, sample_on_grid
 from sensorlake.operators.groups import last_row
-from sensorlake.operators.reshaping import unpivot_groups
+from sensorlake.operators.reshaping import union_by_name, unpivot_groups
 from sensorlake.plans.archive import readings_between
-from sensorlake.plans.indices import POLLUTANT_COLUMNS, STATION, with_indices
-from sensorlake.rules import INDEX_COLUMNS, MEASURE_COLUMNS, ONE_HOUR, POLLUTANTS, STALE_SECONDS, Rules
-from sensorlake.sources.store import StoredTable
+from sensorlake.plans.indices import POLLUTANT_COLUMNS, STATION, window_indices, with_indices
+from sensorlake.rules import FIVE_MINUTES, INDEX_COLUMNS, MEASURE_COLUMNS, ONE_HOUR, POLLUTANTS, STALE_SECONDS, Rules
+from sensorlake.sources.connectors import Store
+from sensorlake.sources.store import Progress, StoredTable
+from sensorlake.sources.workspace import materialize
+
+_STALE = timedelta(seconds=STALE_SECONDS)
 
 
 class Gauge(NamedTuple):
@@ -37,13 +42,17 @@ def raw_gauges(rules: Rules) -> list[Gauge]:
     return [Gauge(measure.column, measure.metric, f"{measure.wire_name}_available") for measure in rules.measures]
 
 
-def to_metric_rows(rows: DataFrame, keys: Sequence[str], gauges: Sequence[Gauge]) -> DataFrame:
+def gauges(rules: Rules) -> list[Gauge]:
+    return [*raw_gauges(rules), *INDEX_GAUGES]
+
+
+def to_metric_rows(rows: DataFrame, keys: Sequence[str], published: Sequence[Gauge]) -> DataFrame:
     """One row per input row and gauge, with ``metric``, ``metric_value``, ``flag_metric`` and ``available``.
 
     A gauge cannot be null, so a null becomes 0 with ``available`` 0. NaN stays NaN and is available.
     """
     cells = {}
-    for column, metric, flag_metric in gauges:
+    for column, metric, flag_metric in published:
         filled = F.coalesce(F.col(column).try_cast("double"), F.lit(0.0))
         cells[metric] = [filled, F.lit(flag_metric), F.isnotnull(column).cast("int")]
     return unpivot_groups(rows, keys, cells, "metric", ["metric_value", "flag_metric", "available"])
@@ -56,36 +65,87 @@ def reading_metrics(readings: DataFrame, rules: Rules) -> DataFrame:
     return rows.select("reading_id", "metric", "station_id", "event_time", "metric_value", "flag_metric", "available")
 
 
-def metric_snapshot(
-    readings: DataFrame, windows: DataFrame, rules: Rules, as_of: datetime, stale_seconds: int = STALE_SECONDS
-) -> DataFrame:
+def metric_snapshot(readings: DataFrame, rules: Rules, as_of: datetime) -> DataFrame:
     """Fourteen metric rows for each station that has readings.
 
     Raw values come, unchecked, from its newest reading that is not stale. Indices come from its last window that
-    the live service would have closed by ``as_of``, however old that is.
+    the live service would have closed by ``as_of``, however old that is. A pass over two columns finds that window,
+    and no other is scored.
     """
-    fresh_from = as_utc(as_of) - timedelta(seconds=stale_seconds)
-    newest = last_row(readings_between(readings, fresh_from), STATION, ["event_time", "reading_id"], MEASURE_COLUMNS)
-    scored = last_row(windows.where(F.col("window_end") <= fresh_from), STATION, ["window_start"], INDEX_COLUMNS)
-    stations = readings.select("station_id").distinct()
-    current = stations.join(newest, "station_id", "left").join(scored, "station_id", "left")
-    return to_metric_rows(current, STATION, [*raw_gauges(rules), *INDEX_GAUGES])
-
-
-def export_snapshot(table: StoredTable, readings: DataFrame, windows: DataFrame, rules: Rules, as_of: datetime) -> None:
-    """Store the ``metric_snapshot`` in the place of the previous one."""
-    table.replace(metric_snapshot(readings, windows, rules, as_of))
-
-
-def as_samples(snapshot: DataFrame, as_of: datetime) -> DataFrame:
-    """A snapshot as the samples that one scrape would record, labelled by station, which dashboards can read.
-
-    Each value and each flag is a series of its own.
+    start = period_start("event_time", FIVE_MINUTES.seconds)
+    is_closed = start <= as_utc(as_of) - _STALE - timedelta(seconds=FIVE_MINUTES.seconds)
+    last = materialize(readings.groupBy("station_id").agg(F.max(F.when(is_closed, start)).alias("last_start")))
+    in_last = readings.withColumn("last_start", start).join(last, ["station_id", "last_start"], "left_semi")
+    return _with_newest(last.join(window_indices(in_last, rules), "station_id", "left"), readings, rules, as_of)
+
+
+class LakeSnapshots:
+    """The snapshot of a lake, the samples of all snapshots so far, and each station's last closed window."""
+
+    def __init__(self, spark: SparkSession, lake: str) -> None:
+        self.current = StoredTable(spark, f"{lake}/metric_snapshot")
+        self.samples = metric_store(spark, lake)
+        self.last_windows = StoredTable(spark, f"{lake}/last_windows")
+
+    def take(self, archive: Store, windows: Store, rules: Rules, as_of: datetime) -> None:
+        """Replace the ``metric_snapshot``, and append its samples unless those of a later one are there already."""
+        fresh_from = as_utc(as_of) - _STALE
+        self._update_last_windows(archive, windows, fresh_from)
+        self.current.replace(_with_newest(self.last_windows.read(), archive.read_between(fresh_from.date()), rules, as_of))
+        self.samples.append(with_sample_date(as_samples(self.current.read(), as_of)), Progress("snapshot", epoch_micros(as_of)))
+
+    def _update_last_windows(self, archive: Store, windows: Store, closed_by: datetime) -> None:
+        """Of stored tables, read only the dates that changed since the last snapshot or were not over by then."""
+        base, marks, known = self.last_windows.version(), {"closed_by": epoch_micros(closed_by)}, []
+        if not isinstance(archive, StoredTable):
+            readings, scored = archive.read(), windows.read()
+        else:
+            of_archive, of_windows = archive.version(), windows.version()
+            marks |= {"archive_version": of_archive.number, "windows_version": of_windows.number}
+            previous, reading_dates, window_dates = base.schema and self.last_windows.read(base), None, None
+            last = previous and previous.select("marks.*").first()
+            if last and "archive_version" in last and last.closed_by <= marks["closed_by"]:
+                open_from = (from_epoch_micros(last.closed_by) - timedelta(days=1)).date()
+                reading_dates = of_archive.dates_changed_since(archive.version(last.archive_version))
+                window_dates = of_windows.dates_changed_since(windows.version(last.windows_version))
+                window_dates |= {day for day in of_windows.dates() if day >= open_from}
+                known = [previous.withColumn("is_new", F.lit(False))]
+            readings, scored = archive.read(of_archive, reading_dates), windows.read(of_windows, window_dates)
+        closed = scored.where(F.col("window_end") <= closed_by).withColumn("is_new", F.lit(True))
+        candidates = union_by_name(closed, readings.select("station_id").distinct(), *known)
+        newest = last_row(candidates, STATION, ["window_start", "is_new"], INDEX_COLUMNS).drop("is_new")
+        marked = newest.withColumn("marks", F.struct(*(F.lit(mark).alias(name) for name, mark in marks.items())))
+        self.last_windows.replace(marked, based_on=base)
+
+
+def metric_store(spark: SparkSession, lake: str) -> StoredTable:
+    """The samples that named queries on the lake read as ``metric_samples``."""
+    return StoredTable(spark, f"{lake}/metric_store", "sample_date")
+
+
+def with_sample_date(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("sample_date", utc_date("ts"))
+
+
+def as_samples(snapshot: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Metric rows as the samples that a scrape at ``as_of``, or at their own ``ts``, records for the dashboards.
+
+    Each value and each flag is a series of its own, labelled by station.
     """
-    labels = F.create_map(F.lit("station_id"), F.col("station_id").cast("string"))
+    labels = F.create_map(F.lit("station_id"), F.col("station_id").cast("string")).alias("labels")
+    ts = F.lit(as_utc(as_of)).alias("ts") if as_of else F.col("ts")
     series = {"value": ["metric", "metric_value"], "flag": ["flag_metric", F.col("available").cast("double")]}
-    samples = unpivot_groups(snapshot, [labels.alias("labels")], series, "kind", ["metric", "sample_value"])
-    return samples.select("metric", "labels", F.lit(as_utc(as_of)).alias("ts"), "sample_value")
+    samples = unpivot_groups(snapshot, [labels, ts], series, "kind", ["metric", "sample_value"])
+    return samples.select("metric", "labels", "ts", "sample_value")
+
+
+def scraped_values(samples: DataFrame, rules: Rules) -> DataFrame:
+    """The reverse of ``as_samples``: one row per station and scrape, with null for what was flagged unavailable."""
+    values = []
+    for gauge in gauges(rules):
+        value, flag = (F.max(F.when(F.col("metric") == name, F.col("sample_value"))) for name in gauge[1:])
+        values.append(F.when(flag == 1, value).alias(gauge.metric))
+    return samples.groupBy(label("station_id").cast("bigint").alias("station_id"), "ts").agg(*values)
 
 
 def latest_hour_metrics(stations: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
@@ -100,3 +160,10 @@ def resample_readings(readings: DataFrame, grid: Grid = EVERY_STEP) -> DataFrame
     """The reading that a scraper would have seen at each step: the newest that is not stale."""
     sampled = sample_on_grid(readings, STATION, "event_time", ["reading_id", *MEASURE_COLUMNS], grid)
     return sampled.select("station_id", "step", "reading_id", "event_time", *MEASURE_COLUMNS)
+
+
+def _with_newest(stations: DataFrame, readings: DataFrame, rules: Rules, as_of: datetime) -> DataFrame:
+    """The metric rows of stations that have their indices, and get their newest reading that is not stale."""
+    fresh = readings_between(readings, as_utc(as_of) - _STALE)
+    newest = last_row(fresh, STATION, ["event_time", "reading_id"], MEASURE_COLUMNS)
+    return to_metric_rows(stations.join(newest, "station_id", "left"), STATION, gauges(rules))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sensorlake.functions.geo import EARTH_RADIUS_KM, distance_km
 from sensorlake.functions.times import utc_date
 from sensorlake.operators.components import connected_components
+from sensorlake.operators.groups import GROUP_LIMIT
+from sensorlake.operators.medians import middle_of_counts, middle_values
 from sensorlake.operators.neighbours import NEIGHBOUR_KM, merged_sites, nearby_sites, station_sites
 from sensorlake.operators.reshaping import union_by_name
 from sensorlake.plans.history import HOURS_FOR_A_DAY, continuous_levels, usable_mean, usable_pm2_5, with_episode
@@ -23,31 +25,38 @@ NEAREST_KM = 0.05
 _SITE_HOUR = ["site", "window_start"]
 
 
-def neighbour_deviation(history: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+def neighbour_deviation(
+    history: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM, limit: int = GROUP_LIMIT
+) -> DataFrame:
     """How far each station hour lies from the median of at least two neighbours.
 
-    The values around a site, its own included, are ranked once per hour. Leaving out any one of them shifts the
-    middle by at most one rank, so each station's median follows from the ranks there.
+    The values around a site, its own included, form one pool per hour. Leaving out any one of them shifts the
+    middle by at most one rank, so each station's median follows from the three values there. Equal values of a site
+    travel as one row, and a pool of more than ``limit`` stations is never gathered in one task.
     """
-    sites = merged_sites(stations, radius_km)
-    pool, level, rank = Window.partitionBy(*_SITE_HOUR), F.col("pm2_5_mean"), F.col("rank")
-    neighbour_count = F.col("neighbour_count")
-
-    def of_others(wanted: Column) -> Column:
-        """The value of this rank once the row's own is left out."""
-        same, following = (F.max(F.when(rank == wanted + shift, level)).over(pool) for shift in (0, 1))
-        return F.when(rank > wanted, same).otherwise(following)
-
-    median = (of_others(F.floor((neighbour_count - 1) / 2)) + of_others(F.floor(neighbour_count / 2))) / 2
+    level, sites = F.col("pm2_5_mean"), merged_sites(stations, radius_km)
+    hours = usable_pm2_5(history).join(sites, "station_id")
+    residents = sites.groupBy(F.col("site").alias("near_site")).count()
+    pooled_stations = F.sum("count").over(Window.partitionBy("site")).alias("pooled")
+    near = nearby_sites(sites, radius_km).join(residents, "near_site").select("site", "near_site", pooled_stations)
+    near, largest = materialize_with(near, F.coalesce(F.max("pooled"), F.lit(0)))
+
+    values = hours.select(F.col("site").alias("near_site"), "window_start", level)
+    counted = values.groupBy(*values.columns).count().join(near.where(F.col("pooled") <= limit), "near_site")
+    middles = middle_of_counts(counted, _SITE_HOUR, "pm2_5_mean")
+    if largest > limit:
+        crowded = values.join(near.where(F.col("pooled") > limit), "near_site")
+        middles = middles.unionByName(middle_values(crowded, _SITE_HOUR, "pm2_5_mean", largest))
+
+    def of_others(place: Column | int) -> Column:
+        """The value at this place of the middle once the row's own is left out."""
+        return F.when(level > F.get("middle", place), F.get("middle", place)).otherwise(F.get("middle", place + 1))
+
+    median = (of_others(0) + of_others((F.col("size") % 2).cast("int"))) / 2
     return (
-        usable_pm2_5(history)
-        .join(sites.withColumnRenamed("site", "near_site"), "station_id")
-        .join(nearby_sites(sites, radius_km), "near_site")
-        .withColumn("rank", F.row_number().over(pool.orderBy(level)) - 1)
-        .withColumn("neighbour_count", F.count("*").over(pool) - 1)
-        .withColumn("neighbour_median", median)
-        .where((F.col("site") == F.col("near_site")) & (neighbour_count >= 2))
-        .select("station_id", "window_start", level, neighbour_count, "neighbour_median")
+        hours.join(materialize(middles.where(F.col("size") > 2)), _SITE_HOUR)
+        .withColumns({"neighbour_count": F.col("size") - 1, "neighbour_median": median})
+        .select("station_id", "window_start", level, "neighbour_count", "neighbour_median")
         .withColumn("deviation", level - F.col("neighbour_median"))
     )
 

@@ -10,18 +10,20 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sensorlake.functions.times import as_utc, epoch_micros, period_start, utc_date
+from sensorlake.functions.times import as_utc, period_start, utc_date
 from sensorlake.functions.values import is_finite
-from sensorlake.plans.archive import readings_between
+from sensorlake.plans.archive import copies_in, readings_between, with_event_date
 from sensorlake.plans.indices import MEAN_COLUMNS, window_indices, window_means, window_totals
-from sensorlake.rules import FIVE_MINUTES, ONE_HOUR, POLLUTANTS, WEATHER_MEANS, Period, Rules
+from sensorlake.rules import FIVE_MINUTES, MEASURE_COLUMNS, ONE_HOUR, POLLUTANTS, WEATHER_MEANS, Period, Rules
 from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.sources.workspace import materialize
+from sensorlake.sources.workspace import materialize, materialize_counted, working_folder
 
 WINDOW_KEYS = ("station_id", "window_start")
 
-_MERGED_UNTIL = "merged_until"
+_MERGES = "merges"
+_LEDGER = "reading_id BIGINT, event_time TIMESTAMP, content BIGINT, copy_count BIGINT, merge_no INT, event_date DATE"
 
 
 def window_store(spark: SparkSession, path: str) -> StoredTable:
@@ -54,12 +56,18 @@ def backfill_windows(store: StoredTable, readings: DataFrame, rules: Rules, peri
 
 
 def revise_windows(
-    store: StoredTable, archive: DataFrame, stored_since: datetime | None, rules: Rules, period: Period = FIVE_MINUTES
+    store: StoredTable,
+    archive: DataFrame,
+    stored_since: datetime | None,
+    rules: Rules,
+    period: Period = FIVE_MINUTES,
+    complete_from: datetime | None = None,
 ) -> None:
     """Bring the index store up to date with the readings archived since a time. Only their dates are rewritten.
 
-    A window is rebuilt from all its readings in the archive, and takes the place of the stored one only if it now
-    has more. So a second run changes nothing, and a straggler cannot replace a window whose readings have expired.
+    A window is rebuilt from all its readings in the archive, compacted copies included, and takes the place of the
+    stored one if it now has more. So a second run changes nothing. A window that starts before ``complete_from``
+    may have lost readings to retention, and is only ever inserted.
     """
     window_date = utc_date(period_start("event_time", period.seconds)).alias("window_date")
     timed = archive.where(F.isnotnull("event_time"))
@@ -75,7 +83,9 @@ def revise_windows(
     base = store.version()
     stored = store.read(base, dates)
     both = stored.withColumn("is_new", F.lit(False)).unionByName(rebuilt.withColumn("is_new", F.lit(True)))
-    is_new, best_first = F.col("is_new"), Window.partitionBy(*WINDOW_KEYS).orderBy(F.desc("reading_count"), "is_new")
+    is_new = F.col("is_new")
+    is_partial = is_new & (F.col("window_start") < as_utc(complete_from) if complete_from else False)
+    best_first = Window.partitionBy(*WINDOW_KEYS).orderBy(is_partial, F.desc("reading_count"), is_new)
     action = F.when(F.lead("is_new").over(best_first).isNull(), "inserted").otherwise("updated")
     ranked = both.withColumns(
         {
@@ -93,25 +103,55 @@ def start_history(store: StoredTable, history: DataFrame) -> None:
     store.replace(_with_window_date(hours.withColumn("merge_action", F.lit("kept"))))
 
 
-def merge_into_history(store: StoredTable, archive: DataFrame, rules: Rules, until: datetime | None = None) -> bool:
-    """Add the readings archived before ``until``, by default all, to the hourly store.
+def merge_into_history(store: StoredTable, archive: DataFrame, rules: Rules) -> bool:
+    """Add the readings that the hourly store has not had yet, and return whether there were any.
 
-    The store remembers up to which ``stored_at`` it has merged and takes only later readings, so the job can be
-    pointed at the whole archive every night. Returns whether that mark moved.
+    A ledger beside the store lists the merged readings, so the job can be pointed at the whole archive every night,
+    whenever and however often they were archived. The ledger is written first, under the number of the merge, and
+    counts only once the store has reached that number.
     """
-    base = store.version()
-    mark = epoch_micros(until) if until else archive.agg(F.unix_micros(F.max("stored_at")) + 1).first()[0]
-    progress = Progress(_MERGED_UNTIL, mark)
-    if mark is None or base.covers(progress):
-        return False
-    fresh = archive.where(F.col("stored_at") < F.timestamp_micros(F.lit(mark)))
-    if _MERGED_UNTIL in base.progress:
-        fresh = fresh.where(F.col("stored_at") >= F.timestamp_micros(F.lit(base.progress[_MERGED_UNTIL])))
-    hours = window_means(window_totals(fresh, rules, ONE_HOUR)).select(*WINDOW_KEYS, *MEAN_COLUMNS)
-    added = materialize(_with_window_date(hours.withColumn("merge_action", F.lit("inserted"))))
-    dates = store.dates_in(added)
-    merged = _with_window_date(_merged_hours(store.read(base, dates), added)) if base.schema else added
-    return store.replace(merged, dates, base, progress)
+    base, ledger = store.version(), _ledger(store)
+    merge = Progress(_MERGES, base.progress.get(_MERGES, 0) + 1)
+    number = F.lit(merge.position).alias("merge_no")
+    with working_folder(store.spark) as folder:
+        fresh, count = materialize_counted(_unmerged(archive, merged_readings(store)), folder)
+        if not count:
+            return False
+        entries = with_event_date(fresh).select("*", number).select(*StructType.fromDDL(_LEDGER).names)
+        ledger.upsert(entries, ["merge_no"], replacing=store.spark.range(1).select(number))
+        hours = window_means(window_totals(fresh, rules, ONE_HOUR)).select(*WINDOW_KEYS, *MEAN_COLUMNS)
+        added = materialize(_with_window_date(hours.withColumn("merge_action", F.lit("inserted"))), folder)
+        dates = store.dates_in(added)
+        merged = _with_window_date(_merged_hours(store.read(base, dates), added)) if base.schema else added
+        return store.replace(merged, dates, base, merge)
+
+
+def merged_readings(store: StoredTable) -> DataFrame:
+    """The ledger of the readings that an hourly store has had, those without a time included."""
+    return _ledger(store).read().where(F.col("merge_no") <= store.version().progress.get(_MERGES, 0))
+
+
+def _ledger(store: StoredTable) -> StoredTable:
+    ledger = StoredTable(store.spark, f"{store.path}/merged_readings", "event_date")
+    ledger.create(StructType.fromDDL(_LEDGER))
+    return ledger
+
+
+def _unmerged(archive: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows of an archive that stand for readings that are not in the ledger, with their number as ``copy_count``.
+
+    A reading is known by its id. Compaction forgets the ids of copies, so those are counted by their content.
+    """
+    copies, same_content = F.col("copy_count"), ["content", "micros"]
+    content = F.xxhash64("station_id", *MEASURE_COLUMNS, *map(F.isnull, MEASURE_COLUMNS))
+    micros = F.coalesce(F.unix_micros("event_time"), F.lit(0))
+    rows = archive.withColumns({"content": content, "micros": micros, "copy_count": copies_in(archive)})
+    dates = [day.isoformat() for (day,) in archive.select(utc_date("event_time")).dropna().distinct().collect()]
+    merged = merged.where(F.isnull("event_date") | F.col("event_date").isin(dates)).withColumn("micros", micros)
+    single = rows.where(copies == 1).join(merged, ["reading_id", *same_content], "left_anti")
+    known = merged.groupBy(*same_content).agg(F.sum(copies).alias("known"))
+    folded = rows.where(copies > 1).join(known, same_content, "left").fillna(0, ["known"])
+    return single.unionByName(folded.withColumn("copy_count", copies - F.col("known")).where(copies > 0).drop("known"))
 
 
 def _merged_hours(stored: DataFrame, added: DataFrame) -> DataFrame:

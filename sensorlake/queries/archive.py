@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-
-from sensorlake.plans import archive, snapshot
-from sensorlake.plans.indices import window_indices
-from sensorlake.plans.metrics import with_series
-from sensorlake.queries.defaults import AS_OF
+from pyspark.sql import functions as F
+
+from sensorlake.functions.times import HOUR_SECONDS, period_start
+from sensorlake.plans import archive, snapshot, stores
+from sensorlake.plans.indices import POLLUTANT_COLUMNS
+from sensorlake.plans.metrics import by_name, with_series
+from sensorlake.plans.upkeep import run_night
+from sensorlake.queries.defaults import AS_OF, NIGHTS
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.workspace import new_run_folder
@@ -21,12 +25,13 @@ def expire_raw_readings(
     """Run the retention on a stored copy of the archive, and report per station what went.
 
     Raw readings are bulky and only needed for a month. Those whose event time is more than ``days`` before ``as_of``
-    go; those without a time stay. One row per station, even if it loses everything.
+    go, and their space is freed; those without a time stay. One row per station, even if it loses everything.
     """
     stored = archive.raw_archive(spark, new_run_folder(spark, "raw_archive"))
     readings = Catalog(spark, folder).table("raw_readings")
     stored.replace(archive.with_event_date(readings))
     archive.apply_retention(stored, as_of, days)
+    stored.purge()
     return archive.retention_report(readings, stored.read())
 
 
@@ -41,6 +46,27 @@ def compact_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read().drop("event_date")
 
 
+def nightly_archive_upkeep(
+    spark: SparkSession, folder: str, nights: Sequence[datetime] = NIGHTS, days: int = archive.RETENTION_DAYS
+) -> DataFrame:
+    """Run the archive's upkeep night after night, from an empty archive and the history, and return the hourly store.
+
+    Each night takes in what was stored since, summarises it by hour, and removes copies and expired readings. One row
+    per station and hour, with how many rows of it the archive still holds and how many readings those stand for.
+    """
+    catalog, run = Catalog(spark, folder), new_run_folder(spark, "upkeep")
+    stored, hourly = archive.raw_archive(spark, f"{run}/raw_archive"), stores.window_store(spark, f"{run}/hourly_means")
+    readings, rules = catalog.table("raw_readings"), catalog.rules()
+    stores.start_history(hourly, catalog.table("hourly_history"))
+    for as_of in nights:
+        run_night(stored, hourly, rules, as_of, days, readings, free_space=True)
+    left = stored.read().withColumn("window_start", period_start("event_time", HOUR_SECONDS))
+    counts = {"archived_rows": F.count("*"), "archived_readings": F.sum(archive.copies_in(left))}
+    archived = left.groupBy(*stores.WINDOW_KEYS).agg(*(count.alias(name) for name, count in counts.items()))
+    hours = hourly.read().select(*stores.WINDOW_KEYS, *POLLUTANT_COLUMNS)
+    return hours.join(archived, [*stores.WINDOW_KEYS], "left").fillna(0, [*counts])
+
+
 def read_recent_archive(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, span: timedelta = timedelta(hours=1)
 ) -> DataFrame:
@@ -60,9 +86,8 @@ def export_metric_snapshot(spark: SparkSession, folder: str, as_of: datetime = A
     window. What is missing is published as 0 with ``available`` 0.
     """
     catalog = Catalog(spark, folder)
-    readings, rules = catalog.table("raw_readings"), catalog.rules()
     stored = StoredTable(spark, new_run_folder(spark, "metric_snapshot"))
-    snapshot.export_snapshot(stored, readings, window_indices(readings, rules), rules, as_of)
+    stored.replace(snapshot.metric_snapshot(catalog.table("raw_readings"), catalog.rules(), as_of))
     return stored.read().drop("flag_metric")
 
 
@@ -72,9 +97,8 @@ def snapshot_samples(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     One row per series, such as ``aqi_max{station_id=7}``, all stamped with ``as_of``.
     """
     catalog = Catalog(spark, folder)
-    readings, rules = catalog.table("raw_readings"), catalog.rules()
-    current = snapshot.metric_snapshot(readings, window_indices(readings, rules), rules, as_of)
-    return with_series(snapshot.as_samples(current, as_of)).drop("metric")
+    current = snapshot.metric_snapshot(catalog.table("raw_readings"), catalog.rules(), as_of)
+    return by_name(with_series(snapshot.as_samples(current, as_of)))
 
 
 def readings_to_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the queries in ``archive`` return, in DuckDB's SQL."""
 
-from sensorlake.queries.common_sql import ALL_MEASURES, HOURS, NOW, READINGS, cells, means, scored
+from sensorlake.queries.common_sql import ALL_MEASURES, HOURS, NOW, READINGS, cells, means, per_pollutant, scored
+from sensorlake.queries.indices_sql import MERGED_MEAN
 
 _INDEX_METRICS = """SELECT *, unnest(['aqi_pm25', 'aqi_pm10', 'aqi_co', 'aqi_no2', 'aqi_o3', 'aqi_max']) AS metric,
     unnest([aqi_pm2_5, aqi_pm10, aqi_co, aqi_no2, aqi_o3, aqi_max]) AS value"""
@@ -59,3 +60,15 @@ LATEST_STORED_AQI = f"""WITH {HOURS},
 latest AS (SELECT * FROM {scored("hours", 180)} QUALIFY window_start = max(window_start) OVER (PARTITION BY station_id))
 SELECT station_id, metric, window_start, {_FILLED}
 FROM ({_INDEX_METRICS} FROM stations LEFT JOIN latest USING (station_id))"""
+
+NIGHTLY_ARCHIVE_UPKEEP = f"""WITH {READINGS}, {HOURS},
+taken AS (SELECT * FROM readings WHERE stored_at <= {NOW}),
+archived AS (
+    SELECT station_id, date_trunc('hour', event_time) AS window_start, count(*) AS copies
+    FROM taken WHERE event_time >= {NOW} - INTERVAL 30 DAY GROUP BY station_id, event_time, {ALL_MEASURES})
+SELECT station_id, window_start, {per_pollutant(MERGED_MEAN)},
+    coalesce(kept_rows, 0) AS archived_rows, coalesce(kept_readings, 0) AS archived_readings
+FROM hours stored FULL JOIN {means("taken", 60)} added USING (station_id, window_start)
+    LEFT JOIN (
+        SELECT station_id, window_start, count(*) AS kept_rows, sum(copies)::BIGINT AS kept_readings
+        FROM archived GROUP BY ALL) USING (station_id, window_start)"""

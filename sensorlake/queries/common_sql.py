@@ -88,7 +88,8 @@ def means(source: str, minutes: int = 5, keys: str = "station_id", start: str |
 
 def scored(source: str, min_count: int = 15) -> str:
     sub_index = f"""(SELECT (i_high - i_low) / (c_high - c_low) * ({{mean}} - c_low) + i_low FROM aqi_bands
-        WHERE pollutant = '{{name}}' AND {{mean}} BETWEEN c_low AND c_high AND {{name}}_count >= {min_count})"""
+        WHERE pollutant = '{{name}}' AND round({{mean}}, 9) BETWEEN c_low AND c_high
+            AND {{name}}_count >= {min_count})"""
     return f"""(SELECT *, greatest({per_pollutant("aqi_{name}")}) AS aqi_max
         FROM (SELECT *, {per_pollutant(sub_index + " AS aqi_{name}")} FROM {source}))"""
 

@@ -10,3 +10,7 @@ TRAINING_CUTOFF = datetime(2025, 2, 23, tzinfo=UTC)
 SECOND_LOAD_FROM = datetime(2025, 3, 25, tzinfo=UTC)
 # The times of arrival at which a replay of the topic stops and resumes the stream.
 RESTARTS = (datetime(2025, 4, 5, 2, 40, tzinfo=UTC), datetime(2025, 4, 5, 3, 20, tzinfo=UTC))
+# The times of archiving that divide the readings into deliveries for the clock guard.
+DELIVERIES = (datetime(2025, 3, 13, tzinfo=UTC), datetime(2025, 3, 25, tzinfo=UTC))
+# The nights on which the archive's upkeep runs.
+NIGHTS = (datetime(2025, 4, 1, 2, tzinfo=UTC), AS_OF)

@@ -10,7 +10,7 @@ from sensorlake.plans.archive import raw_archive
 from sensorlake.plans.indices import WINDOW_COLUMNS
 from sensorlake.plans.stores import window_store
 from sensorlake.sources.catalog import Catalog
-from sensorlake.sources.csv_files import csv_readings, read_station_csv
+from sensorlake.sources.csv_files import csv_readings, load_csv, read_station_csv
 from sensorlake.sources.exports import parse_exports, stack_exports
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.workspace import new_run_folder
@@ -76,8 +76,8 @@ def fusion_missing_report(spark: SparkSession, folder: str) -> DataFrame:
     One row per stage and measure. It shows which kind of device costs fusion the most rows.
     """
     catalog = Catalog(spark, folder)
-    stages = exports.fusion_stages(catalog.files("export_files"), catalog.table("devices"), catalog.rules())
-    return exports.fusion_report(stages)
+    _, report = exports.fuse_files(catalog.files("export_files"), catalog.table("devices"), catalog.rules())
+    return report
 
 
 def exports_to_aqi(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalog = Catalog(spark, folder)
     table = StoredTable(spark, new_run_folder(spark, "loaded_csv"))
-    table.upsert(csv_readings(catalog.files("csv_files"), catalog.rules()), ["file_id"])
+    load_csv(catalog.files("csv_files"), catalog.rules(), table)
     return table.read()
 
 

@@ -46,7 +46,7 @@ SELECT station_id, window_start,
 FROM {scored(means("readings"))} final LEFT JOIN {scored(means("first_load"))} early USING (station_id, window_start)"""
 
 _OLD_COUNT = "IF(isfinite(stored.{mean}), stored.{name}_count, 0)"
-_MERGED = f"""IF(added.station_id IS NULL, stored.{{mean}},
+MERGED_MEAN = f"""IF(added.station_id IS NULL, stored.{{mean}},
     (IF({_OLD_COUNT} > 0, stored.{{mean}} * {_OLD_COUNT}, 0) + coalesce(added.{{mean}} * added.{{name}}_count, 0))
         / nullif({_OLD_COUNT} + added.{{name}}_count, 0)) AS {{mean}},
 IF(added.station_id IS NULL, stored.{{name}}_count, {_OLD_COUNT} + added.{{name}}_count) AS {{name}}_count"""
@@ -55,5 +55,5 @@ MERGE_READINGS_INTO_HISTORY = f"""WITH {READINGS}, {HOURS}
 SELECT station_id, window_start,
     CASE WHEN added.station_id IS NULL THEN 'kept' WHEN stored.station_id IS NULL THEN 'inserted'
         ELSE 'updated' END AS merge_action,
-    {per_pollutant(_MERGED)}
+    {per_pollutant(MERGED_MEAN)}
 FROM hours stored FULL JOIN {means("readings", 60)} added USING (station_id, window_start)"""

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.operators.reshaping import union_by_name
 from sensorlake.plans import dashboards, metrics
+from sensorlake.plans.dashboards import AIR_SPAN, SERVICE_SPAN, View
 from sensorlake.plans.metrics import Selector
+from sensorlake.plans.rollups import MetricRollups
 from sensorlake.queries.defaults import AS_OF
 from sensorlake.sources.catalog import Catalog
+from sensorlake.sources.workspace import new_run_folder
 
 PANEL_SELECTORS = (
     Selector("jvm_memory_bytes_used", equal={"area": "heap"}, matching={"instance": "processor-.*"}),
     Selector("jvm_memory_pool_bytes_used", matching={"pool": ".*"}),
     Selector("kafka_topic_partition_current_offset", matching={"topic": "readings|notices"}),
 )
+SELECTED_VIEW = View(
+    start=AS_OF - timedelta(hours=3, minutes=2),
+    end=AS_OF - timedelta(minutes=2),
+    topics=("readings", "notices-1"),
+    instances=("processor-0.invalid:7101", "processor-3.invalid:7101"),
+)
 
 
 def select_series(spark: SparkSession, folder: str, selectors: Sequence[Selector] = PANEL_SELECTORS) -> DataFrame:
@@ -24,7 +34,7 @@ def select_series(spark: SparkSession, folder: str, selectors: Sequence[Selector
 
     A pattern must match a label's whole value, and an absent label counts as empty. Repeats, nulls and NaN all stay.
     """
-    return metrics.with_series(metrics.select(_samples(spark, folder), selectors)).drop("metric")
+    return metrics.by_name(metrics.with_series(metrics.select(_samples(spark, folder), selectors)))
 
 
 def label_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +58,7 @@ def counter_rate(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per series and 15-second step whose minute holds two samples. A counter that falls was restarted.
     """
-    return metrics.rates(_samples(spark, folder), dashboards.BROKER_RATES).drop("metric")
+    return metrics.by_name(metrics.rates(_samples(spark, folder), dashboards.BROKER_RATES))
 
 
 def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +66,7 @@ def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per series and 15-second step whose range holds two samples. A counter that falls was restarted.
     """
-    return metrics.increases(_samples(spark, folder), dashboards.PROCESSOR_INCREASES).drop("metric")
+    return metrics.by_name(metrics.increases(_samples(spark, folder), dashboards.PROCESSOR_INCREASES))
 
 
 def target_outages(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +90,7 @@ def service_status_lights(spark: SparkSession, folder: str, as_of: datetime = AS
 
     One row per series with a finite sample in the last hour.
     """
-    return dashboards.status_lights(_samples(spark, folder), as_of)
+    return dashboards.status_lights(_samples(spark, folder), View.last(SERVICE_SPAN, as_of))
 
 
 def dashboard_air_status(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -88,7 +98,7 @@ def dashboard_air_status(spark: SparkSession, folder: str, as_of: datetime = AS_
 
     One row per series with a finite sample in the last half hour. Only ``aqi_max`` has a category.
     """
-    return dashboards.air_status(_samples(spark, folder), as_of)
+    return dashboards.air_status(_samples(spark, folder), View.last(AIR_SPAN, as_of))
 
 
 def dashboard_air_trends(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -96,7 +106,7 @@ def dashboard_air_trends(spark: SparkSession, folder: str, as_of: datetime = AS_
 
     One row per series and 15-second step, with its latest sample of the last five minutes.
     """
-    return dashboards.air_trends(_samples(spark, folder), as_of)
+    return dashboards.air_trends(_samples(spark, folder), View.last(AIR_SPAN, as_of))
 
 
 def dashboard_broker(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -105,7 +115,7 @@ def dashboard_broker(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     One row per series and 15-second step; ``calc`` says whether it shows a ``value``, a ``rate`` or a ``sum`` over
     series.
     """
-    return dashboards.broker_charts(_samples(spark, folder), as_of)
+    return dashboards.broker_charts(_samples(spark, folder), View.last(SERVICE_SPAN, as_of))
 
 
 def dashboard_database(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -113,7 +123,7 @@ def dashboard_database(spark: SparkSession, folder: str, as_of: datetime = AS_OF
 
     One row per series and 15-second step; ``calc`` says whether it shows a ``value`` or a ``rate``.
     """
-    return dashboards.database_charts(_samples(spark, folder), as_of)
+    return dashboards.database_charts(_samples(spark, folder), View.last(SERVICE_SPAN, as_of))
 
 
 def dashboard_processor(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -121,7 +131,25 @@ def dashboard_processor(spark: SparkSession, folder: str, as_of: datetime = AS_O
 
     One row per series of a JVM and 15-second step; ``calc`` says whether it shows a ``value`` or an ``increase``.
     """
-    return dashboards.processor_charts(_samples(spark, folder), as_of)
+    return dashboards.processor_charts(_samples(spark, folder), View.last(SERVICE_SPAN, as_of))
+
+
+def dashboard_selected_views(spark: SparkSession, folder: str, view: View = SELECTED_VIEW) -> DataFrame:
+    """The broker's and the processor's charts for the range, topics and instances that a viewer chose.
+
+    One row per dashboard, calculation, series and 15-second step, with the value that the whole dashboard shows.
+    """
+    return union_by_name(*(dashboards.show(name, _samples(spark, folder), view) for name in ("broker", "processor")))
+
+
+def downsample_metric_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return five-minute and hourly summaries of every series, for charts over long ranges.
+
+    One row per series and period with its least, greatest, mean and last value, and for a counter its growth.
+    """
+    rollups = MetricRollups(spark, new_run_folder(spark, "metric_rollups"))
+    rollups.update(_samples(spark, folder))
+    return union_by_name(*map(rollups.read, rollups.tables))
 
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:

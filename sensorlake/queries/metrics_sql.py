@@ -105,15 +105,15 @@ WHERE step BETWEEN {NOW} - INTERVAL 30 MINUTE AND {NOW} AND metric IN (
     'process_cpu_seconds_total', 'python_gc_objects_collected_total', 'python_gc_objects_uncollectable_total',
     'python_gc_collections_total')"""
 
-DASHBOARD_BROKER = f"""WITH {_STEPS}
-SELECT * FROM (
+_BROKER = f"""SELECT * FROM (
     SELECT 'value' AS calc, series, step, value AS panel_value FROM latest
     WHERE metric IN ('kafka_topic_partitions', 'kafka_topic_partition_current_offset',
         'kafka_topic_partition_oldest_offset', 'kafka_topic_partition_in_sync_replica', {_GO_GAUGES})
     UNION ALL SELECT 'rate', series, step, increase / 60 FROM {_BROKER_GROWTH}
     UNION ALL SELECT 'sum', metric, step, sum(value) FROM latest
-    WHERE metric = 'kafka_topic_partition_under_replicated_partition' GROUP BY metric, step)
-WHERE {_LAST_HOUR}"""
+    WHERE metric = 'kafka_topic_partition_under_replicated_partition' GROUP BY metric, step)"""
+
+DASHBOARD_BROKER = f"WITH {_STEPS} {_BROKER} WHERE {_LAST_HOUR}"
 
 DASHBOARD_DATABASE = f"""WITH {_STEPS}
 SELECT * FROM (
@@ -122,13 +122,31 @@ SELECT * FROM (
     UNION ALL SELECT 'rate', series, step, increase / 60 FROM {_growth(_PROCESS_COUNTERS, 60)})
 WHERE {_LAST_HOUR}"""
 
-DASHBOARD_PROCESSOR = f"""WITH {_STEPS}
-SELECT * EXCLUDE (instance) FROM (
+_PROCESSOR = f"""SELECT * EXCLUDE (instance) FROM (
     SELECT 'value' AS calc, series, instance, step, value AS panel_value FROM latest
     WHERE (metric IN ('jvm_memory_bytes_used', 'jvm_memory_bytes_committed') AND area IN ('heap', 'nonheap'))
         OR (metric = 'jvm_memory_bytes_max' AND area = 'heap')
         OR metric IN ('jvm_memory_pool_bytes_used', 'jvm_memory_pool_bytes_committed', 'jvm_threads_current',
             'jvm_threads_peak', 'process_resident_memory_bytes', 'process_open_fds', 'process_max_fds')
     UNION ALL SELECT 'increase', * FROM {_PROCESSOR_GROWTH})
-WHERE {_LAST_HOUR} AND instance <> ''
+WHERE instance <> ''
     AND instance IN (SELECT labels['instance'] FROM metric_samples WHERE metric = 'jvm_memory_bytes_used')"""
+
+DASHBOARD_PROCESSOR = f"WITH {_STEPS} {_PROCESSOR} AND {_LAST_HOUR}"
+
+DASHBOARD_SELECTED_VIEWS = f"""WITH {_STEPS}
+SELECT * FROM (
+    SELECT 'broker' AS dashboard, * FROM ({_BROKER})
+    WHERE NOT regexp_matches(series, '^kafka_topic_partition_(current_offset|oldest_offset|in_sync_replica)')
+        OR series IN (SELECT {SERIES_NAME} FROM metric_samples WHERE labels['topic'] IN ('readings', 'notices-1'))
+    UNION ALL SELECT 'processor', *
+    FROM ({_PROCESSOR} AND instance IN ('processor-0.invalid:7101', 'processor-3.invalid:7101')))
+WHERE step BETWEEN TIMESTAMP '2025-04-04 22:58:00' AND TIMESTAMP '2025-04-05 01:58:00'"""
+
+DOWNSAMPLE_METRIC_HISTORY = f"""WITH {SAMPLES},
+paired AS (SELECT *, lag(value, 1, value) OVER (PARTITION BY series ORDER BY ts) AS before FROM samples)
+SELECT series, period_seconds, time_bucket(to_seconds(period_seconds), ts) AS period_start, count(*) AS sample_count,
+    min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value, arg_max(value, ts) AS end_value,
+    sum(IF(value < before, value, value - before))
+        FILTER (regexp_matches(metric, '_(total|count|sum)$|^kafka_topic_partition_current_offset$')) AS growth
+FROM (SELECT *, unnest([300, 3600]) AS period_seconds FROM paired) GROUP BY ALL"""

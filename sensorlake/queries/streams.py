@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import as_utc
+from sensorlake.operators.grid import Grid
 from sensorlake.plans.archive import raw_archive
 from sensorlake.plans.indices import WINDOW_COLUMNS
+from sensorlake.plans.snapshot import scraped_values
 from sensorlake.plans.stores import as_stored_windows, window_store
-from sensorlake.queries.defaults import RESTARTS
+from sensorlake.queries.defaults import AS_OF, DELIVERIES, RESTARTS
 from sensorlake.rules import MEASURE_COLUMNS
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.connectors import Connector
@@ -21,10 +24,14 @@ from sensorlake.sources.topics import FolderTopic
 from sensorlake.sources.workspace import new_run_folder
 from sensorlake.streaming import service, stations
 from sensorlake.streaming.alerts import start_alerts
-from sensorlake.streaming.counters import start_reset_detection
+from sensorlake.streaming.clocks import ClockGuard
+from sensorlake.streaming.counters import LiveResets
+from sensorlake.streaming.feed import DashboardFeed
 from sensorlake.streaming.fusion import LiveFusion
 from sensorlake.streaming.runner import StreamRunner, wait_for
-from sensorlake.streaming.watermark import REPLAY_WATERMARK
+from sensorlake.streaming.watermark import GUARDED_WATERMARK, Watermark
+
+logger = logging.getLogger(__name__)
 
 
 def stream_aqi_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +42,7 @@ def stream_aqi_service(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalog, run, runner = _prepare(spark, folder, "live_service")
     messages, tables = catalog.stream("sensor_messages"), service.ServiceTables.under(spark, run)
-    wait_for(*service.start_service(messages, catalog.rules(), tables, runner, watermark=REPLAY_WATERMARK))
+    wait_for(service.start_service(messages, catalog.rules(), tables, runner))
     return tables.windows.read().select("station_id", *WINDOW_COLUMNS)
 
 
@@ -71,18 +78,50 @@ def stream_aqi_across_restarts(spark: SparkSession, folder: str, restarts: Seque
     """
     catalog, run, runner = _prepare(spark, folder, "restarted_indices")
     topic, store = FolderTopic(f"{run}/topic"), window_store(spark, f"{run}/window_indices")
-    windows = service.closed_windows(topic.subscribe(spark), catalog.rules(), watermark=REPLAY_WATERMARK)
-    waiting = catalog.table("sensor_messages")
-    arrived_before = [*(F.col("arrived_at") < as_utc(restart) for restart in restarts), F.lit(True)]
-    for delivery, has_arrived in enumerate(arrived_before, start=1):
-        topic.publish(waiting.where(has_arrived))
-        waiting = waiting.where(~has_arrived)
+    windows = service.closed_windows(topic.subscribe(spark), catalog.rules())
+    for delivery in range(1, len(restarts) + 2):
+        topic.publish(catalog.table("sensor_messages").where(_delivery("arrived_at", restarts) == delivery))
         marked = as_stored_windows(windows).withColumn("closed_after", F.lit(delivery))
         wait_for(runner.append("indices", marked, store))
     message_count = F.col("reading_count").alias("message_count")
     return store.read().select("station_id", "window_start", "closed_after", message_count, "aqi_max")
 
 
+def stream_clock_guard(
+    spark: SparkSession, folder: str, deliveries: Sequence[datetime] = DELIVERIES, watermark: Watermark = GUARDED_WATERMARK
+) -> DataFrame:
+    """Replay the archive in deliveries through the guard against fast clocks, and return its verdicts.
+
+    One row per reading. ``late_without_guard`` shows what would be lost if readings that are ahead could close windows.
+    """
+    catalog, run, runner = _prepare(spark, folder, "clock_guard")
+    guard, number = ClockGuard.under(spark, run), _delivery("stored_at", deliveries)
+    for delivery in range(1, len(deliveries) + 2):
+        catalog.table("raw_readings").where(number == delivery).write.mode("append").parquet(f"{run}/raw_readings.parquet")
+        wait_for(guard.start(Catalog(spark, run).stream("raw_readings"), runner, watermark))
+    logger.info("set aside %s", guard.set_aside())
+    return guard.verdicts.read().select("reading_id", "station_id", number.alias("delivery"), "verdict", "late_without_guard")
+
+
+def stream_air_dashboard_feed(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    span: timedelta = timedelta(hours=2),
+    documents: Connector | None = None,
+) -> DataFrame:
+    """Feed the archive, the index store and the metric store from the topic, and return what the scrapes recorded.
+
+    One row per station and 15-second scrape in the ``span`` from ``as_of``, with its newest raw values of the last five
+    minutes and the indices of its last closed window. What was unavailable is null.
+    """
+    catalog, run, runner = _prepare(spark, folder, "dashboard_feed")
+    feed = DashboardFeed.under(spark, run, catalog.rules(), Grid(start=as_of, end=as_of + span), documents=documents)
+    wait_for(feed.start(catalog.stream("sensor_messages"), runner))
+    feed.scrape_until(as_of + span)
+    return scraped_values(feed.samples.read(), feed.rules)
+
+
 def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of each station's newest reading up to date.
 
@@ -101,10 +140,9 @@ def stream_deduplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     left out.
     """
     catalog, run, runner = _prepare(spark, folder, "live_distinct")
-    messages = stations.distinct_messages(catalog.stream("sensor_messages"))
-    output = Connector.parquet(f"{run}/messages")
-    wait_for(runner.append("distinct", messages, output))
-    return output.read(spark, messages.schema).select("station_id", "payload", "event_time", "message_id")
+    kept = stations.message_store(spark, f"{run}/messages")
+    wait_for(stations.start_deduplication(catalog.stream("sensor_messages"), kept, runner))
+    return kept.read().select("station_id", "payload", "event_time", "message_id")
 
 
 def stream_sliding_hour_aqi(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +151,7 @@ def stream_sliding_hour_aqi(spark: SparkSession, folder: str) -> DataFrame:
     It is as steady as the hourly index and as fresh as the five-minute one. One row per station and closed window.
     """
     catalog, run, runner = _prepare(spark, folder, "live_sliding")
-    windows = stations.sliding_indices(catalog.stream("sensor_messages"), catalog.rules(), watermark=REPLAY_WATERMARK)
+    windows = stations.sliding_indices(catalog.stream("sensor_messages"), catalog.rules())
     output = Connector.parquet(f"{run}/windows")
     wait_for(runner.append("sliding", windows, output))
     return output.read(spark, windows.schema)
@@ -125,7 +163,7 @@ def stream_station_sessions(spark: SparkSession, folder: str) -> DataFrame:
     A gap of more than five minutes, after which the station's values are stale, ends a spell.
     """
     catalog, run, runner = _prepare(spark, folder, "live_sessions")
-    sessions = stations.finished_sessions(catalog.stream("sensor_messages"), watermark=REPLAY_WATERMARK)
+    sessions = stations.finished_sessions(catalog.stream("sensor_messages"))
     output = Connector.parquet(f"{run}/sessions")
     wait_for(stations.start_sessions(sessions, output, runner))
     return output.read(spark, sessions.schema)
@@ -140,19 +178,19 @@ def stream_aqi_alerts(spark: SparkSession, folder: str) -> DataFrame:
     catalog, run, runner = _prepare(spark, folder, "live_alerts")
     alerts, states = StoredTable(spark, f"{run}/alerts"), StoredTable(spark, f"{run}/states")
     messages, register = catalog.stream("sensor_messages"), catalog.table("stations")
-    wait_for(start_alerts(messages, register, catalog.rules(), alerts, states, runner, watermark=REPLAY_WATERMARK))
+    wait_for(start_alerts(messages, register, catalog.rules(), alerts, states, runner))
     return alerts.read()
 
 
 def stream_counter_resets(spark: SparkSession, folder: str) -> DataFrame:
     """Detect service restarts in the metric stream from counters that fall.
 
-    One row per sample that is lower than the one before it in time, with both.
+    One row per sample that is lower than the one before it in time, with both, in whatever order they arrive.
     """
     catalog, run, runner = _prepare(spark, folder, "live_resets")
-    resets, state = StoredTable(spark, f"{run}/resets"), StoredTable(spark, f"{run}/last_samples")
-    wait_for(start_reset_detection(catalog.stream("metric_samples"), resets, state, runner))
-    return resets.read()
+    live = LiveResets(spark, run)
+    wait_for(live.start(catalog.stream("metric_samples"), runner))
+    return live.resets()
 
 
 def stream_fuse_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,6 +205,11 @@ def stream_fuse_devices(spark: SparkSession, folder: str) -> DataFrame:
     return fusion.readings()
 
 
+def _delivery(time: str, borders: Sequence[datetime]) -> Column:
+    """From 1, which of the spans between the borders a time lies in."""
+    return sum(((F.col(time) >= as_utc(border)).cast("int") for border in borders), F.lit(1))
+
+
 def _prepare(spark: SparkSession, folder: str, job: str) -> tuple[Catalog, str, StreamRunner]:
     run = new_run_folder(spark, job)
     return Catalog(spark, folder), run, StreamRunner(f"{run}/checkpoints")

@@ -1,6 +1,16 @@
 """What the queries in ``streams`` have stored once their input is used up, in DuckDB's SQL."""
 
-from sensorlake.queries.common_sql import ALL_MEASURES, INDICES, MEANS, MESSAGES, SAMPLES, cells, means, scored
+from sensorlake.queries.common_sql import (
+    ALL_MEASURES,
+    INDICES,
+    MEANS,
+    MESSAGES,
+    READINGS,
+    SAMPLES,
+    cells,
+    means,
+    scored,
+)
 from sensorlake.queries.devices_sql import FUSE_DEVICE_READINGS
 from sensorlake.queries.quality_sql import COUNTS
 
@@ -66,3 +76,38 @@ FROM samples WHERE regexp_matches(metric, '_(total|count|sum)$')
 WINDOW in_order AS (PARTITION BY series ORDER BY ts) QUALIFY new_value < previous_value"""
 
 STREAM_FUSE_DEVICES = FUSE_DEVICE_READINGS
+
+STREAM_CLOCK_GUARD = f"""WITH {READINGS},
+delivered AS (
+    SELECT *, 1 + (stored_at >= TIMESTAMP '2025-03-13')::INT + (stored_at >= TIMESTAMP '2025-03-25')::INT AS delivery,
+        event_time > stored_at + INTERVAL 5 MINUTE AS ahead,
+        time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 10 MINUTE AS closes_at
+    FROM readings)
+SELECT reading_id, station_id, delivery,
+    CASE WHEN event_time IS NULL THEN 'no_time' WHEN ahead THEN 'ahead'
+        WHEN closes_at <= (SELECT max(event_time) FROM delivered WHERE delivery < own.delivery AND NOT ahead) THEN 'late'
+        ELSE 'accepted' END AS verdict,
+    coalesce(closes_at <= (SELECT max(event_time) FROM delivered WHERE delivery < own.delivery), false)
+        AS late_without_guard
+FROM delivered own"""
+
+STREAM_AIR_DASHBOARD_FEED = f"""WITH {MESSAGES},
+timed AS (
+    SELECT *,
+        max(event_time) OVER (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) frontier
+    FROM messages WHERE event_time IS NOT NULL),
+counted AS (
+    SELECT * FROM timed WHERE coalesce(time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 10 MINUTE > frontier, true)),
+scrapes AS (
+    SELECT ts, (SELECT max(event_time) - INTERVAL 5 MINUTE FROM timed WHERE arrived_at <= ts) AS closed_by
+    FROM generate_series(TIMESTAMP '2025-04-05 02:00:00', TIMESTAMP '2025-04-05 04:00:00', INTERVAL 15 SECOND) s(ts)),
+newest AS (
+    SELECT station_id, ts, closed_by, arg_max(timed, (event_time, message_id)) AS message
+    FROM scrapes JOIN timed ON arrived_at <= ts GROUP BY ALL)
+SELECT newest.station_id, ts, fresh.pm10_ug_m3 AS pm10_raw_ug_m3, fresh.pm2_5_ug_m3 AS pm25_raw_ug_m3,
+    fresh.bme_pressure AS pressure_raw_hpa, fresh.temperature AS temperature_raw_celsius,
+    fresh.humidity AS humidity_raw_percent, fresh.co_ppm AS co_raw_ppm, fresh.no2_ppm AS no2_raw_ppm,
+    fresh.o3_ppb AS o3_raw_ppb, aqi_pm2_5 AS aqi_pm25, aqi_pm10, aqi_co, aqi_no2, aqi_o3, aqi_max
+FROM (SELECT *, IF(message.event_time >= ts - INTERVAL 5 MINUTE, message, NULL) AS fresh FROM newest) newest
+    ASOF LEFT JOIN {scored(means("counted"))} windows
+    ON newest.station_id = windows.station_id AND closed_by >= window_end"""

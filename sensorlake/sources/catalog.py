@@ -13,7 +13,7 @@ from sensorlake.sources.folders import Folder
 from sensorlake.sources.store import StoredTable
 
 MAX_RULE_ROWS = 1000
-LAKE_TABLES = {"raw_readings": "raw_archive", "hourly_history": "hourly_means"}
+LAKE_TABLES = {"raw_readings": "raw_archive", "hourly_history": "hourly_means", "metric_samples": "metric_store"}
 
 _FOLDER_READERS = {"export_files": read_export_folder, "csv_files": read_csv_folder}
 _MEASURES = ", ".join(f"{column} DOUBLE" for column in MEASURE_COLUMNS)
@@ -48,7 +48,7 @@ class Catalog:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """A table. In a lake, the readings and the history are the stored tables that the jobs keep there."""
+        """A table. In a lake, readings, history and samples are the stored tables that the jobs keep there."""
         if name in LAKE_TABLES and self._has(LAKE_TABLES[name]):
             return StoredTable(self.spark, f"{self.folder}/{LAKE_TABLES[name]}").read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from sensorlake.functions.expressions import evaluated_once
 from sensorlake.functions.times import format_event_time, parse_event_time
 from sensorlake.functions.values import parse_decimal
+from sensorlake.operators.groups import split_crowded
 from sensorlake.rules import MEASURE_COLUMNS, Rules
 from sensorlake.sources.files import stack_rows
+from sensorlake.sources.store import StoredTable
 
 TIME_NAME = "time"
 # A file is read back as one value, so it is kept to about 20 MB.
@@ -45,26 +47,31 @@ def csv_readings(files: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def write_station_csv(fused: DataFrame, rules: Rules, folder: str) -> None:
-    """Write fused readings to a new folder, under ``station_id=<n>`` and in time order.
+def load_csv(files: DataFrame, rules: Rules, table: StoredTable) -> None:
+    """Add the files' readings to a table. Loading a file again replaces its rows, even with none."""
+    table.upsert(csv_readings(files, rules), ["file_id"], replacing=files)
 
-    Tasks take equal ranges of rows, so a busy station gets several files, in the order of their names. The
-    other columns of ``fused`` break ties, so that even one crowded second can be split.
+
+def write_station_csv(fused: DataFrame, rules: Rules, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Write fused readings to a new folder, under ``station_id=<n>/period=<date>`` and in time order.
+
+    A day with more lines than a file holds is cut into its minutes, which different tasks write. So the files
+    depend on the readings alone, and their paths sort in time order.
     """
-    order = ["station_id", "reading_time"]
-    tie_breakers = [column for column in fused.columns if column not in (*order, *MEASURE_COLUMNS)]
-    tasks = int(fused.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = fused.repartitionByRange(tasks, *order, *tie_breakers).select(
-        "station_id",
-        format_event_time("reading_time").alias(TIME_NAME),
-        *(F.col(column).alias(name) for column, name in rules.wire_names.items()),
-    )
-    writer = lines.sortWithinPartitions("station_id", TIME_NAME).write.partitionBy("station_id")
-    writer.option("maxRecordsPerFile", LINES_PER_FILE).csv(folder, header=True)
+    time, keys = format_event_time("reading_time"), ["station_id", "period"]
+    measures = (F.col(column).alias(name) for column, name in rules.wire_names.items())
+    lines = fused.select("station_id", F.substring_index(time, " ", 1).alias("period"), time.alias(TIME_NAME), *measures)
+    lines, crowded, _ = split_crowded(lines, keys, lines_per_file)
+    if crowded is not None:
+        minute = F.translate(F.substring_index(TIME_NAME, ":", 2), " :", "T")
+        lines = lines.unionByName(crowded.withColumn("period", minute))
+    writer = lines.repartition(*keys).sortWithinPartitions(*lines.columns).write.partitionBy(*keys)
+    writer.option("maxRecordsPerFile", lines_per_file).csv(folder, header=True)
 
 
 def read_station_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what ``write_station_csv`` wrote."""
-    schema = f"{TIME_NAME} STRING, {', '.join(f'{column} DOUBLE' for column in MEASURE_COLUMNS)}, station_id BIGINT"
+    measures = ", ".join(f"{column} DOUBLE" for column in MEASURE_COLUMNS)
+    schema = f"{TIME_NAME} STRING, {measures}, station_id BIGINT, period STRING"
     lines = spark.read.schema(schema).csv(folder, header=True, positiveInf="Infinity", negativeInf="-Infinity")
     return lines.select("station_id", parse_event_time(F.col(TIME_NAME)).alias("reading_time"), *MEASURE_COLUMNS)

@@ -7,33 +7,61 @@ to list. A parsed file of either kind has ``names``, its column names, and ``cel
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.sources.folders import Folder
+
+EXPORT_PATTERN = "*.json"
+CSV_PATTERN = "*.csv"
+
+_WRITERS_MARKER = re.compile(r"(^|/)(_SUCCESS|\..*\.crc)$")
+
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file in or below a folder. ``file_id`` hashes the name, so it is the same in every run."""
-    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
-    file_name = F.input_file_name().alias("file_name")
-    filled = reader.text(folder, wholetext=True).select(file_name, F.col("value").alias("body"))
+    """One row per file in or below a folder, named by its path from there, which ``file_id`` hashes.
+
+    So ids and order stay the same when the folder is moved. ``pattern`` matches in any case. A file that it does not
+    match, or that Spark hides for a leading ``_`` or ``.``, is ``skipped``: it has no ``body``, and so is unreadable.
+    """
+    root, reader = Folder(spark, folder), spark.read.option("recursiveFileLookup", True)
+
+    def relative(address: Column) -> Column:
+        path = F.url_decode(F.replace(F.parse_url(address, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(root.absolute_path()) + 2)).alias("file_name")
+
     # A scan skips empty files, but they are in the listing that Spark made to plan it.
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(filled.inputFiles(), pa.string())}))
-    scanned = reader.format("binaryFile").load(folder).select(file_name)
-    empty = listed.join(scanned, "file_name", "left_anti").withColumn("body", F.lit(""))
-    return filled.unionByName(empty).select(F.xxhash64("file_name").alias("file_id"), "file_name", "body")
+    visible = _listing(reader.text(folder)).select(relative(F.col("value")))
+    reader = reader.option("pathGlobFilter", _in_any_case(pattern))
+    texts = reader.text(folder, wholetext=True)
+    matching = _listing(texts).select(relative(F.col("value")), F.lit("").alias("body"))
+    scanned = reader.format("binaryFile").load(folder).select(relative(F.input_file_name()))
+    hidden = pa.array([name for name in root.hidden_names() if not _WRITERS_MARKER.search(name)], pa.string())
+    unread = visible.join(scanned, "file_name", "left_anti").union(spark.createDataFrame(pa.table({"name": hidden})))
+    files = texts.select(relative(F.input_file_name()), F.col("value").alias("body"), F.lit(False).alias("skipped"))
+    files = files.unionByName(unread.join(matching, "file_name", "left").withColumn("skipped", F.isnull("body")))
+    return files.select(F.xxhash64("file_name").alias("file_id"), "*", F.col("file_name").alias("file_order"))
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return read_folder(spark, folder, "*.json")
+def read_export_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    return read_folder(spark, folder, pattern or EXPORT_PATTERN)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, default_station: int = 0) -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, default_station: int = 0, pattern: str | None = None) -> DataFrame:
     """CSV files with the station that a ``station_id=<n>`` part of their path names."""
-    station = F.regexp_extract("file_name", r".*/station_id=(-?\d+)/", 1).try_cast("bigint")
-    return read_folder(spark, folder, "*.csv").withColumn("station_id", F.coalesce(station, F.lit(default_station)))
+    path = F.concat(F.lit(f"/{folder}/"), "file_name")
+    station = F.coalesce(F.regexp_extract(path, r".*/station_id=(-?\d+)/", 1).try_cast("bigint"), F.lit(default_station))
+    files = read_folder(spark, folder, pattern or CSV_PATTERN).withColumn("station_id", station)
+    return files.withColumn("file_id", F.xxhash64("station_id", "file_name"))
+
+
+def with_file_order(files: DataFrame) -> DataFrame:
+    """Ensure ``file_order``, which breaks ties between files: in a folder their name, in a table their id."""
+    return files if "file_order" in files.columns else files.withColumn("file_order", F.col("file_id"))
 
 
 def with_positions(parsed: DataFrame, sources: Mapping[str, str]) -> DataFrame:
@@ -55,3 +83,14 @@ def stack_rows(parsed: DataFrame, sources: Mapping[str, str], keys: Sequence[str
     rows = with_positions(parsed, sources).select(*keys, "positions", F.posexplode("cell_rows").alias("index", "cells"))
     texts = (cell(F.col("cells"), column).alias(column) for column in sources)
     return rows.select(*keys, (F.col("index") + 1).alias("row_no"), *texts)
+
+
+def _in_any_case(pattern: str) -> str:
+    return re.sub(r"(\[.*?\])|[a-zA-Z]", lambda part: part[1] or f"[{part[0].lower()}{part[0].upper()}]", pattern)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan, as a table. The names stay in the JVM, which holds them anyway."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    return DataFrame(spark._jsparkSession.createDataset(names, spark._jvm.Encoders.STRING()).toDF(), spark)

@@ -40,7 +40,9 @@ class FolderTopic:
         return spark.read.schema(SCHEMAS["sensor_messages"]).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        stamped = messages.select("message_id", "station_id", F.current_timestamp().alias("arrived_at"), "payload")
+        """Messages arrive now, or at their ``sent_at`` if they are a paced replay."""
+        arrival = F.col("sent_at") if "sent_at" in messages.columns else F.current_timestamp()
+        stamped = messages.select("message_id", "station_id", arrival.alias("arrived_at"), "payload")
         stamped.write.mode("append").parquet(self.path)
 
 

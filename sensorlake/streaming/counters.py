@@ -1,37 +1,71 @@
-"""Service restarts, seen in the live metric stream as counters that fall."""
+"""Service restarts, seen in the live metric stream as counters that fall.
+
+A sample may arrive after later ones of its series. So each batch is put in order with the stored samples that it
+spans and their two neighbours, and the resets among those are worked out afresh. No sample is too late.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.plans.metrics import counter_resets, counters, finite_samples, last_samples, unique_samples
+from sensorlake.functions.times import utc_date
+from sensorlake.plans.metrics import SERIES, by_name, counter_resets, finite_samples, is_counter
 from sensorlake.sources.store import Progress, StoredTable
+from sensorlake.sources.workspace import materialize, working_folder
 from sensorlake.streaming.runner import StreamRunner
 
+_SERIES_DAY = [*SERIES, "sample_date"]
 
-def start_reset_detection(
-    samples: DataFrame, resets: StoredTable, state: StoredTable, runner: StreamRunner
-) -> StreamingQuery:
-    """Append every fall of a counter. A sample older than one from an earlier batch comes too late, and is skipped.
 
-    The state is a table of last samples rather than per-key state in Python, so that a long backlog of one series
-    is ordered by many tasks. It is written after the resets, which makes a retry safe.
-    """
-    counter_samples = finite_samples(counters(samples))
+class LiveResets:
+    """The counter samples received so far by date, the dates on which each series has some, and its resets."""
 
-    def detect(batch: DataFrame, progress: Progress) -> None:
-        base = state.version()
-        known = state.read(base)
-        in_time = (
-            batch.join(known.select("series", F.col("ts").alias("known_until")), "series", "left")
-            .where(F.isnull("known_until") | (F.col("ts") >= F.col("known_until")))
-            .drop("known_until")
-        )
-        resets.append(counter_resets(unique_samples(in_time.unionByName(known))), progress)
-        state.replace(last_samples(batch.unionByName(known)), based_on=base, progress=progress)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.received = StoredTable(spark, f"{folder}/counter_samples", "sample_date")
+        self.series_days = StoredTable(spark, f"{folder}/counter_days")
+        self.found = StoredTable(spark, f"{folder}/counter_resets")
+
+    def start(self, samples: DataFrame, runner: StreamRunner) -> StreamingQuery:
+        rows = finite_samples(samples.where(is_counter())).withColumn("sample_date", utc_date("ts"))
+        self.received.create(rows.schema)
+        self.series_days.create(rows.select(_SERIES_DAY).schema)
+        self.found.create(counter_resets(self.received.read(dates=())).schema)
+        return runner.each_cached_batch("resets", rows, self._detect)
+
+    def resets(self) -> DataFrame:
+        return by_name(self.found.read())
 
-    state.create(counter_samples.schema)
-    resets.create(counter_resets(state.read()).schema)
-    return runner.each_cached_batch("resets", counter_samples, detect)
+    def _detect(self, batch: DataFrame, progress: Progress) -> None:
+        """New resets are appended; stored ones are rewritten only where a late sample bears on them."""
+        self.received.append(batch, progress)
+        new_days = batch.select(_SERIES_DAY).distinct().join(self.series_days.read(), _SERIES_DAY, "left_anti")
+        self.series_days.append(new_days, progress)
+        with working_folder(batch.sparkSession) as folder:
+            samples = materialize(self._with_neighbours(batch), folder)
+            self.found.upsert(counter_resets(samples), [*SERIES, "ts"], replacing=samples.where(F.col("side") >= 0))
+
+    def _with_neighbours(self, batch: DataFrame) -> DataFrame:
+        """Each series' unique samples in the span of the batch (``side`` 0), and the nearest before and after."""
+        ts, day, first, last = (F.col(name) for name in ("ts", "sample_date", "first", "last"))
+        spans = batch.groupBy(*SERIES).agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
+        nearest_days = F.array(F.max(F.when(day < utc_date(first), day)), F.min(F.when(day > utc_date(last), day)))
+        spanned_days = F.collect_list(F.when(day.between(utc_date(first), utc_date(last)), day))
+        days = (
+            self.series_days.read()
+            .join(spans, [*SERIES])
+            .groupBy(*SERIES)
+            .agg(F.concat(nearest_days, spanned_days).alias("days"))
+            .select(F.explode("days").alias("sample_date"))
+        )
+        side = F.when(ts < first, -1).when(ts > last, 1).otherwise(0)
+        nearest = F.max(F.struct(-side * F.unix_micros(ts), ts, "sample_value")).alias("nearest")
+        return (
+            self.received.read(dates=self.received.dates_in(days))
+            # Adaptive execution splits a busy series only if both sides come straight from a shuffle.
+            .join(spans.hint("rebalance"), [*SERIES])
+            .groupBy(*SERIES, side.alias("side"), F.when(side == 0, ts))
+            .agg(nearest)
+            .select(*SERIES, "side", "nearest.ts", "nearest.sample_value")
+        )

@@ -15,19 +15,19 @@ from sensorlake.functions.times import period_number, plus_seconds, utc_date
 from sensorlake.operators.groups import last_row
 from sensorlake.plans import fusion
 from sensorlake.rules import MEASURE_COLUMNS
-from sensorlake.sources.store import Progress, StoredTable
+from sensorlake.sources.store import Dates, Progress, StoredTable
 from sensorlake.streaming.runner import StreamRunner
 
 _ROW_ID = ("row_id",)
-_REVISED = ("station_id", "reading_time", *MEASURE_COLUMNS)
+_REVISED = ("station_id", "reading_time", *MEASURE_COLUMNS, "reading_date")
 
 
 class LiveFusion:
-    """The device rows received so far, by date, and the log of what they were fused to."""
+    """The device rows received so far and the log of what they were fused to, both by date."""
 
     def __init__(self, spark: SparkSession, folder: str, tolerance_seconds: int = fusion.TOLERANCE_SECONDS) -> None:
         self.received = StoredTable(spark, f"{folder}/received", "reading_date")
-        self.revisions = StoredTable(spark, f"{folder}/revisions")
+        self.revisions = StoredTable(spark, f"{folder}/revisions", "reading_date")
         self.tolerance_seconds = tolerance_seconds
 
     def start(self, device_readings: DataFrame, devices: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -35,23 +35,23 @@ class LiveFusion:
         self.revisions.create(self._as_revision(rows).schema)
         return runner.each_cached_batch("fusion", rows.withColumn("reading_date", utc_date("reading_time")), self._fuse)
 
-    def readings(self) -> DataFrame:
-        """The fused readings as they stand: each particulate row's last revision, if it is complete."""
-        return fusion.complete_readings(_last_revisions(self.revisions.read()).drop("revision"))
+    def readings(self, dates: Dates | None = None) -> DataFrame:
+        """The fused readings of some dates, or all: each particulate row's last revision, if it is complete."""
+        return fusion.complete_readings(_last_revisions(self.revisions.read(dates=dates)).drop("revision", "reading_date"))
 
-    def compact(self) -> None:
-        """Forget superseded revisions."""
+    def compact(self, dates: Dates | None = None) -> None:
+        """Forget all superseded revisions. The stream forgets most of them whenever it merges its writes."""
         base = self.revisions.version()
-        self.revisions.replace(_last_revisions(self.revisions.read(base)), based_on=base)
+        self.revisions.replace(_last_revisions(self.revisions.read(base, dates)), dates, base)
 
     def _fuse(self, batch: DataFrame, progress: Progress) -> None:
         self.received.append(batch, progress)
         matched = fusion.match_devices(self._surroundings(batch), _ROW_ID, self.tolerance_seconds)
-        self.revisions.append(self._as_revision(fusion.combine_measures(matched, _ROW_ID)), progress)
+        self.revisions.append(self._as_revision(fusion.combine_measures(matched, _ROW_ID)), progress, _last_revisions)
 
     def _as_revision(self, readings: DataFrame) -> DataFrame:
         revision = F.lit(self.revisions.version().number).cast("bigint").alias("revision")
-        return readings.select(*_ROW_ID, revision, *_REVISED)
+        return readings.withColumn("reading_date", utc_date("reading_time")).select(*_ROW_ID, revision, *_REVISED)
 
     def _surroundings(self, fresh: DataFrame) -> DataFrame:
         """The received particulate rows that fresh rows may be partners of, and all their possible partners.

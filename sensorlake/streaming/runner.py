@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.sources.connectors import Connector
-from sensorlake.sources.store import Progress, StoredTable
+from sensorlake.sources.connectors import Connector, Store
+from sensorlake.sources.store import Progress
 
 BatchHandler = Callable[[DataFrame, Progress], None]
-Destination = StoredTable | Connector
+Destination = Store | Connector
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,19 @@ class StreamRunner:
         return writer.trigger(processingTime=f"{self.interval_seconds} seconds")
 
 
+def side_by_side(*handlers: BatchHandler) -> BatchHandler:
+    """Hand a batch to several functions at once. All have ended before an error of any is raised."""
+
+    def handle(batch: DataFrame, progress: Progress) -> None:
+        in_stream = inheritable_thread_target(batch.sparkSession)
+        with ThreadPoolExecutor(len(handlers)) as pool:
+            running = [pool.submit(in_stream(handler), batch, progress) for handler in handlers]
+        for handled in running:
+            handled.result()
+
+    return handle
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its error."""
     try:

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.times import period_start
-from sensorlake.plans.archive import as_archived, raw_archive
-from sensorlake.plans.indices import window_indices
+from sensorlake.plans.archive import as_archived, raw_archive, with_event_date
+from sensorlake.plans.indices import added_totals, window_indices, window_means, window_totals, with_indices
 from sensorlake.plans.messages import decode_readings
 from sensorlake.plans.quality import rejected_values, validation_counts
-from sensorlake.plans.stores import as_stored_windows, window_store
-from sensorlake.rules import FIVE_MINUTES, Period, Rules
+from sensorlake.plans.stores import WINDOW_KEYS, as_stored_windows, window_store
+from sensorlake.rules import FIVE_MINUTES, STANDARD_RULES, Period, Rules
+from sensorlake.sources.catalog import SCHEMAS
+from sensorlake.sources.connectors import Connector, DocumentCollection, Store
 from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.streaming.runner import Destination, StreamRunner
+from sensorlake.streaming.clocks import ACCEPTED, clock_verdict, is_closed
+from sensorlake.streaming.runner import BatchHandler, Destination, StreamRunner, side_by_side
 from sensorlake.streaming.watermark import STANDARD_WATERMARK, Watermark
 
 _COUNTS = ("total_records", "null_count", "nan_count", "out_of_range_count", "total_invalid", "invalid_cells")
@@ -24,27 +27,56 @@ _COUNTS = ("total_records", "null_count", "nan_count", "out_of_range_count", "to
 
 @dataclass(frozen=True)
 class ServiceTables:
-    """The destinations of the live service."""
+    """The destinations of the live service, and in ``open_windows`` its state.
 
-    archive: Destination
-    windows: Destination
+    ``set_aside`` lists the messages that were archived but not scored, because they were ``ahead`` or ``late``.
+    """
+
+    archive: Store
+    windows: Store
     validation: StoredTable
     rejected: StoredTable
+    set_aside: StoredTable
+    open_windows: StoredTable
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> ServiceTables:
-        return cls(
-            archive=raw_archive(spark, f"{folder}/raw_archive"),
-            windows=window_store(spark, f"{folder}/window_indices"),
-            validation=StoredTable(spark, f"{folder}/validation_counts"),
-            rejected=StoredTable(spark, f"{folder}/rejected_values"),
-        )
+    def under(cls, spark: SparkSession, folder: str, documents: Connector | None = None) -> ServiceTables:
+        """The tables of a lake. With ``documents``, the archive and the index store are collections there."""
+        archive, windows = raw_archive(spark, f"{folder}/raw_archive"), window_store(spark, f"{folder}/window_indices")
+        if documents:
+            readings = with_event_date(spark.createDataFrame([], SCHEMAS["raw_readings"]))
+            scored = as_stored_windows(window_indices(readings, STANDARD_RULES))
+            archive = DocumentCollection(spark, documents, "raw_archive", readings.schema, ["reading_id"], "event_date")
+            windows = DocumentCollection(spark, documents, "window_indices", scored.schema, WINDOW_KEYS, "window_date")
+        others = ("validation_counts", "rejected_values", "set_aside", "open_windows")
+        return cls(archive, windows, *(StoredTable(spark, f"{folder}/{name}") for name in others))
+
+
+def start_service(
+    messages: DataFrame,
+    rules: Rules,
+    tables: ServiceTables,
+    runner: StreamRunner,
+    period: Period = FIVE_MINUTES,
+    watermark: Watermark = STANDARD_WATERMARK,
+) -> StreamingQuery:
+    """Read and decode each batch once, and write all outputs from it side by side.
+
+    Each table remembers the last batch that it got, so a retry completes only what is missing.
+    """
+    readings = decode_readings(messages, rules).drop("payload")
+    outputs = side_by_side(
+        archiving(readings, tables.archive),
+        _validating(readings, rules, tables.validation, tables.rejected, period),
+        _scoring(readings, rules, tables, period, watermark),
+    )
+    return runner.each_cached_batch("service", readings, outputs)
 
 
 def closed_windows(
     messages: DataFrame, rules: Rules, period: Period = FIVE_MINUTES, watermark: Watermark = STANDARD_WATERMARK
 ) -> DataFrame:
-    """Each station's windows, once, as they close. A late message counts until then and is dropped after."""
+    """A stream of each station's windows as they close. A late message counts until then and is dropped after."""
     readings = decode_readings(messages, rules)
     return watermark.aggregate(readings, lambda timed: window_indices(timed, rules, period), period.seconds)
 
@@ -57,12 +89,12 @@ def start_indices(
     period: Period = FIVE_MINUTES,
     watermark: Watermark = STANDARD_WATERMARK,
 ) -> StreamingQuery:
-    """Append the ``closed_windows`` to the index store."""
+    """Only append the ``closed_windows`` to the index store."""
     return runner.append("indices", as_stored_windows(closed_windows(messages, rules, period, watermark)), store)
 
 
 def start_archive(messages: DataFrame, rules: Rules, archive: Destination, runner: StreamRunner) -> StreamingQuery:
-    """Append every message to the archive, before any check and however late."""
+    """Only append every message to the archive, before any check and however late."""
     return runner.append("archive", as_archived(decode_readings(messages, rules)), archive)
 
 
@@ -74,42 +106,79 @@ def start_validation(
     runner: StreamRunner,
     period: Period = FIVE_MINUTES,
 ) -> StreamingQuery:
-    """Store each batch's validation counts by period of arrival, and its bad values."""
-    decoded = decode_readings(messages, rules).drop("payload")
-    readings = decoded.withColumn("period_start", period_start("arrived_at", period.seconds))
+    """Only store each batch's validation counts by period of arrival, and its bad values."""
+    readings = decode_readings(messages, rules).drop("payload")
+    return runner.each_cached_batch("validation", readings, _validating(readings, rules, counts, rejected, period))
 
-    def counted(batch: DataFrame, batch_id: int) -> DataFrame:
-        return validation_counts(batch, rules, ["period_start"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    def listed(batch: DataFrame) -> DataFrame:
-        return rejected_values(batch, rules, ["message_id", "station_id", "event_time"])
+def validation_report(counts: StoredTable) -> DataFrame:
+    """The stored counts per period and measure, however the period was cut into batches."""
+    return counts.read().groupBy("period_start", "measure").agg(*(F.sum(count).alias(count) for count in _COUNTS))
 
-    def report(batch: DataFrame, progress: Progress) -> None:
-        counts.append(counted(batch, progress.position), progress)
-        rejected.append(listed(batch), progress)
 
-    counts.create(counted(readings, 0).schema)
-    rejected.create(listed(readings).schema)
-    return runner.each_cached_batch("validation", readings, report)
+def archiving(readings: DataFrame, archive: Store) -> BatchHandler:
+    """Create the archive, and return what appends a batch of these decoded messages to it."""
+    archive.create(as_archived(readings).schema)
+    return lambda batch, progress: archive.append(as_archived(batch), progress)
 
 
-def validation_report(counts: StoredTable) -> DataFrame:
-    """The stored counts per period and measure, however the period was cut into batches."""
-    return counts.read().groupBy("period_start", "measure").agg(*(F.sum(count).alias(count) for count in _COUNTS))
+def scored_totals(totals: DataFrame, rules: Rules, period: Period) -> DataFrame:
+    """The totals of closed windows as rows of the index store."""
+    return as_stored_windows(with_indices(window_means(totals), rules, period.min_count))
 
 
-def start_service(
-    messages: DataFrame,
-    rules: Rules,
-    tables: ServiceTables,
-    runner: StreamRunner,
-    period: Period = FIVE_MINUTES,
-    watermark: Watermark = STANDARD_WATERMARK,
-) -> list[StreamingQuery]:
-    """Start the three outputs. Each has its own checkpoint; a running report is made once per period."""
-    per_period = runner if runner.interval_seconds is None else replace(runner, interval_seconds=period.seconds)
-    return [
-        start_indices(messages, rules, tables.windows, runner, period, watermark),
-        start_archive(messages, rules, tables.archive, runner),
-        start_validation(messages, rules, tables.validation, tables.rejected, per_period, period),
-    ]
+def _validating(
+    readings: DataFrame, rules: Rules, counts: StoredTable, rejected: StoredTable, period: Period
+) -> BatchHandler:
+    def counted(batch: DataFrame, batch_id: int) -> DataFrame:
+        timed = batch.withColumn("period_start", period_start("arrived_at", period.seconds))
+        return validation_counts(timed, rules, ["period_start"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+    def listed(batch: DataFrame) -> DataFrame:
+        return rejected_values(batch, rules, ["message_id", "station_id", "event_time"])
+
+    counts.create(counted(readings, 0).schema)
+    rejected.create(listed(readings).schema)
+    return side_by_side(
+        lambda batch, progress: counts.append(counted(batch, progress.position), progress),
+        lambda batch, progress: rejected.append(listed(batch), progress),
+    )
+
+
+def _scoring(
+    readings: DataFrame, rules: Rules, tables: ServiceTables, period: Period, watermark: Watermark
+) -> BatchHandler:
+    """Close windows as ``closed_windows`` does, but with the totals of the open ones in a table.
+
+    A stream that aggregates cannot also hand on its rows. The newest accepted time lies in an open window, so the
+    table also tells the frontier. It is written last, and a retried batch thus sees it as it was.
+    """
+    newest, verdict = F.max("newest").alias("newest"), F.col("verdict")
+
+    def judged(batch: DataFrame, frontier: int | None) -> DataFrame:
+        verdicts = clock_verdict("arrived_at", frontier, watermark, period)
+        return batch.withColumns({"verdict": verdicts, "newest": F.unix_micros("event_time")})
+
+    def unscored(rows: DataFrame) -> DataFrame:
+        return rows.where(verdict.isin("ahead", "late")).select("message_id", "station_id", "event_time", verdict)
+
+    def score(batch: DataFrame, progress: Progress) -> None:
+        base = tables.open_windows.version()
+        still_open = tables.open_windows.read(base)
+        rows = judged(batch, still_open.agg(newest).first()[0] if base.folders else None)
+        tables.set_aside.append(unscored(rows), progress)
+        added = window_totals(rows.where(verdict == ACCEPTED), rules, period, others=[newest])
+        totals = added.unionByName(still_open).groupBy("station_id", "window").agg(*added_totals(), newest).persist()
+        try:
+            closed = is_closed("window.start", totals.agg(newest).first()[0], watermark, period)
+            tables.windows.append(scored_totals(totals.where(closed), rules, period), progress)
+            tables.open_windows.replace(totals.where(~closed), based_on=base, progress=progress)
+        finally:
+            totals.unpersist()
+
+    example = judged(readings, None)
+    example_totals = window_totals(example, rules, period, others=[newest])
+    tables.set_aside.create(unscored(example).schema)
+    tables.open_windows.create(example_totals.schema)
+    tables.windows.create(scored_totals(example_totals, rules, period).schema)
+    return score

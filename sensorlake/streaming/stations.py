@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorlake.functions.times import utc_date
 from sensorlake.operators.groups import last_row
 from sensorlake.plans.indices import STATION, added_totals, window_means, window_totals, with_indices
 from sensorlake.plans.messages import decode_readings, decode_times
@@ -15,9 +16,6 @@ from sensorlake.sources.store import Progress, StoredTable
 from sensorlake.streaming.runner import Destination, StreamRunner
 from sensorlake.streaming.watermark import STANDARD_WATERMARK, Watermark
 
-REDELIVERY_HORIZON = "1 day"
-COPY_LANES = 16
-
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
@@ -35,24 +33,28 @@ def start_latest(messages: DataFrame, rules: Rules, latest: StoredTable, runner:
     return runner.each_batch("latest", readings, upsert)
 
 
-def distinct_messages(messages: DataFrame, horizon: str = REDELIVERY_HORIZON, lanes: int = COPY_LANES) -> DataFrame:
-    """One of each station's messages with the same payload, among those that have a time.
+def message_store(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, "event_date")
+
 
-    A digest is remembered for ``horizon`` after arrival; station clocks are too unreliable to expire it by. The
-    topic must be read in order of arrival to within that horizon, or older messages are dropped as late.
+def start_deduplication(messages: DataFrame, kept: StoredTable, runner: StreamRunner) -> StreamingQuery:
+    """Append one of each station's messages with the same payload, among those that have a time.
 
-    Copies are first thinned out in separate lanes, so that a flood of one message is shared by many tasks and at
-    most ``lanes`` of it meet in one.
+    Copies share their event time. So a batch is compared with what the ``message_store`` holds in its own span of
+    time, and a copy is recognised however late or early it comes. A flood of copies shrinks before the shuffle.
     """
-    digest, lane = F.unhex(F.sha2("payload", 256)), F.pmod(F.xxhash64("message_id"), lanes)
-    single = (
-        messages.withColumns({"digest": digest, "lane": lane})
-        .withWatermark("arrived_at", horizon)
-        .dropDuplicatesWithinWatermark(["station_id", "digest", "lane"])
-        .dropDuplicatesWithinWatermark(["station_id", "digest"])
-        .select(*messages.columns)
-    )
-    return decode_times(single).where(F.isnotnull("event_time"))
+    identity, micros = ["station_id", "digest"], F.unix_micros("event_time")
+    timed = decode_times(messages).where(F.isnotnull("event_time"))
+    timed = timed.withColumns({"digest": F.unhex(F.sha2("payload", 256)), "event_date": utc_date("event_time")})
+
+    def append_new(batch: DataFrame, progress: Progress) -> None:
+        dates, *span = batch.agg(F.collect_set("event_date"), F.min(micros), F.max(micros)).first()
+        in_span = F.col("event_time").between(*(F.timestamp_micros(F.lit(bound)) for bound in span))
+        new = batch.dropDuplicates(identity).join(kept.read(dates=dates).where(in_span), identity, "left_anti")
+        kept.append(new.select(*timed.columns), progress)
+
+    kept.create(timed.schema)
+    return runner.each_cached_batch("distinct", timed, append_new)
 
 
 def sliding_indices(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import DAY_SECONDS, plus_seconds
@@ -15,35 +15,39 @@ _TWO_THOUSAND_YEARS = 730_485 * DAY_SECONDS
 
 @dataclass(frozen=True)
 class Watermark:
-    """Windows close ``lateness`` behind the newest event time of any station.
+    """Windows close ``lateness_seconds`` behind the newest event time of any station.
 
     Attributes:
         max_lead_seconds: leaves out messages dated more than this after their own arrival. Without it, one clock
             that runs far ahead closes the windows of all stations.
-        any_year: counts times before 1970, where Spark starts every watermark, in the first batch. Times are moved
-            forward inside the query for this, so its progress reports are two thousand years ahead.
     """
 
-    lateness: str = "5 minutes"
+    lateness_seconds: int = 300
     max_lead_seconds: int | None = None
-    any_year: bool = False
+
+    def is_ahead(self, arrival: str) -> Column:
+        if self.max_lead_seconds is None:
+            return F.lit(False)
+        return F.col("event_time") > plus_seconds(arrival, self.max_lead_seconds)
 
     def aggregate(
         self, decoded: DataFrame, aggregation: Callable[[DataFrame], DataFrame], window_step_seconds: int = 1
     ) -> DataFrame:
-        """Apply an aggregation by ``event_time`` to the decoded messages that have a usable one."""
-        timed = decoded.where(F.isnotnull("event_time"))
-        if self.max_lead_seconds is not None:
-            timed = timed.where(F.col("event_time") <= plus_seconds("arrived_at", self.max_lead_seconds))
-        shift = _TWO_THOUSAND_YEARS // window_step_seconds * window_step_seconds if self.any_year else 0
-        return _shifted(aggregation(_shifted(timed, shift).withWatermark("event_time", self.lateness)), -shift)
+        """Apply an aggregation by ``event_time`` to the decoded messages that have a usable one.
+
+        Spark starts every watermark at 1970 and would drop earlier times even from the first batch. Times are
+        therefore moved forward inside the query, and its progress reports are two thousand years ahead.
+        """
+        timed = decoded.where(F.isnotnull("event_time") & ~self.is_ahead("arrived_at"))
+        shift = _TWO_THOUSAND_YEARS // window_step_seconds * window_step_seconds
+        marked = _shifted(timed, shift).withWatermark("event_time", f"{self.lateness_seconds} seconds")
+        return _shifted(aggregation(marked), -shift)
 
 
 STANDARD_WATERMARK = Watermark()
-# For a topic that is all waiting at the start, so that no message is late.
-REPLAY_WATERMARK = Watermark(any_year=True)
+GUARDED_WATERMARK = Watermark(max_lead_seconds=300)
 
 
 def _shifted(rows: DataFrame, seconds: int) -> DataFrame:
     times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
-    return rows.withColumns({name: plus_seconds(name, seconds) for name in times}) if seconds else rows
+    return rows.withColumns({name: plus_seconds(name, seconds) for name in times})

@@ -9,6 +9,7 @@ import pytest
 from sensorlake.cli import main, options
 from sensorlake.queries import named_queries
 from sensorlake.rules import DEVICE_MEASURES, ONE_HOUR, Period
+from sensorlake.session import temporary_settings
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import FolderTopic, KafkaTopic
 from sensorlake.streaming.fusion import LiveFusion
@@ -68,7 +69,7 @@ def test_exports_go_through_csv_and_the_topic_to_indices_and_alerts(run, stored,
     run("fuse-exports --files @/exports --tables @ --output @/csv --report @/report")
     assert {("exported", 3 * ROWS), ("fused", ROWS)} <= set(stored("report", "stage", "total_rows"))
     values = {name: value for device in DEVICE_VALUES.values() for name, value in device.items()}
-    files = sorted((tmp_path / "csv" / "station_id=7").glob("*.csv"))
+    files = sorted((tmp_path / "csv" / "station_id=7").glob("*/*.csv"))
     lines = [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
     assert [line.pop("time") for line in lines] == [str(at(15 * number)) for number in range(ROWS)]
     assert all({name: float(text) for name, text in line.items()} == values for line in lines)
@@ -106,10 +107,43 @@ def test_a_lake_is_maintained(run, stored, written):
 
     assert run("expire --lake @/lake --as-of 2025-03-03T00:05 --days 2") == "deleted 20 readings\n"
     assert len(stored("lake/raw_archive")) == ROWS - 20
-    assert len(run("obsolete --table @/lake/raw_archive").splitlines()) == 3
+    assert len(run("obsolete --table @/lake/raw_archive --grace 0").splitlines()) == 3
+    assert not run("obsolete --table @/lake/raw_archive")
     assert stored("lake/window_indices", "reading_count", "aqi_max") == [(10, None), (20, 101), (20, 101)]
 
 
+def test_the_file_chain_gives_the_same_messages_on_any_cluster(spark, run, written):
+    for partitions in ("1", "4", "200"):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            run(f"fuse-exports --files @/exports --tables @ --output @/csv{partitions} --report @/report")
+            run(f"publish-csv --files @/csv{partitions} --topic @/topic{partitions} --quarantine @/skipped --as-of {at().date()}")
+    assert written("topic1") == written("topic4") == written("topic200")
+    assert written("topic1", "arrived_at") == [(at(15 * number),) for number in range(ROWS)]
+
+
+def test_a_document_store_feeds_snapshots_and_dashboards(run, stored, written, tmp_path):
+    times = [at(15 * number) for number in range(ROWS)] + [at(), at(days=365)]
+    payloads = (json.dumps({"event_time": str(time), "PM2_5_ug_m3": 35.5}) for time in times)
+    rows = [(number, 7, at(15 * number), payload) for number, payload in enumerate(payloads)]
+    write_table(tmp_path / "topic" / "0.parquet", "sensor_messages", rows)
+    lake = "--lake @/lake --documents json?path=@/documents"
+    assert run(f"service --topic @/topic {lake}") == "1 messages were ahead, and so archived but not scored\n"
+    assert not (tmp_path / "lake" / "raw_archive").exists()
+    run(f"recent {lake} --tables @ --output @/recent --as-of 2025-03-01T00:02 --minutes 1")
+    assert written("recent", "city") == [("Aa",)] * 5
+
+    run(f"snapshot {lake} --as-of 2025-03-01T00:12")
+    run("feed --topic @/topic --lake @/fed")
+    for name in ("lake", "fed"):
+        run(f"dashboard --board air-status --tables @/{name} --output @/{name}_tiles --as-of 2025-03-01T00:12")
+        assert ("aqi_max{station_id=7}", at(720), 101) in written(f"{name}_tiles", "series", "last_ts", "shown_value")
+    run("downsample --tables @/fed --lake @/fed")
+    assert len(stored("fed/metric_rollups/3600s")) == 28
+    assert run("upkeep --lake @/fed --as-of 2025-03-31T00:01 --free-space") == "deleted 1 copies and 4 expired rows\n"
+    run("deduplicate --topic @/topic --lake @/lake")
+    assert len(stored("lake/distinct_messages")) == ROWS + 1
+
+
 def test_tables_are_watched(spark, run, stored, tmp_path):
     rows = [
         {"row_id": number, "device_id": kind, "time_text": str(at(number))} | dict.fromkeys(columns, 1.0)

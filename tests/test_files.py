@@ -2,21 +2,26 @@
 
 import pytest
 
-from sensorlake.plans.exports import audit_files
+from sensorlake.plans.exports import audit_files, load_files
+from sensorlake.plans.messages import stamp_csv_lines
 from sensorlake.queries import files, files_sql
 from sensorlake.rules import STANDARD_RULES
-from tests.support import assert_matches_sql, frame, table_records, tuples
+from sensorlake.sources.csv_files import write_station_csv
+from sensorlake.sources.exports import export_rows, parse_exports
+from sensorlake.sources.files import read_csv_folder, read_export_folder
+from sensorlake.sources.store import StoredTable
+from tests.support import assert_matches_sql, at, frame, table_records, tuples
 
 
 @pytest.fixture
 def unpacked(folder, tmp_path):
     """The two tables of files as folders, beside the rules."""
-    for table, name in {"export_files": "{file_id}.json", "csv_files": "station_id={station_id}/{file_id}.csv"}.items():
+    for table, name in {"export_files": "{file_id:09}.json", "csv_files": "station_id={station_id}/{file_id}.csv"}.items():
         for file in table_records(folder, table):
             path = tmp_path / table / name.format(**file)
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes((file["body"] or "").encode())
-    for table in ("measure_rules", "aqi_bands"):
+    for table in ("measure_rules", "aqi_bands", "devices"):
         (tmp_path / f"{table}.parquet").symlink_to(f"{folder}/{table}.parquet")
     return str(tmp_path)
 
@@ -28,8 +33,9 @@ def unpacked(folder, tmp_path):
         (files.audit_export_files, f"SELECT * EXCLUDE (file_id, duplicate_of) FROM ({files_sql.AUDIT_EXPORT_FILES})"),
         (files.load_export_files, f"SELECT * EXCLUDE (file_id) FROM ({files_sql.LOAD_EXPORT_FILES})"),
         (files.load_csv_files, f"SELECT * EXCLUDE (file_id) FROM ({files_sql.LOAD_CSV_FILES})"),
+        (files.fuse_exports_to_csv, files_sql.FUSE_EXPORTS_TO_CSV),
     ],
-    ids=["profile", "audit", "exports", "csv"],
+    ids=["profile", "audit", "exports", "csv", "fusion"],
 )
 def test_a_folder_reads_like_the_table(spark, folder, unpacked, query, statement):
     assert_matches_sql(query(spark, unpacked), folder, statement)
@@ -41,6 +47,50 @@ def test_only_well_formed_exports_are_readable(spark):
     broken = [f"{sound} x", f"[{sound}]", sound[:-1], sound.replace('"', "'"), '{"columns": ["a"]}', '{"values": []}']
     broken += [sound.replace('["a"]', columns) for columns in ('["a", "a"]', "[1]", "[null]", '"a"')]
     broken += [sound.replace("[]", row) for row in ("null", "1", '""', "{}")]
+    broken += [sound + tail for tail in (',{"end":"reached"}', ',{"end":"reached"}]}', f'],"items":[{sound}')]
+    broken += [sound.replace("NaN", cell) for cell in ("+INF", "-INF", "+Infinity", "01.50", "{1.50: 2}")]
+    broken += [sound.replace('["a"]', "[1.50]")]
     bodies = frame(spark, "export_files", [(number, "name", body) for number, body in enumerate([sound, *broken])])
     audit = tuples(audit_files(bodies, STANDARD_RULES), "file_id", "readable", "ragged_rows")
     assert audit == [(0, True, 2), *((number + 1, False, None) for number in range(len(broken)))]
+
+
+def test_numbers_in_text_columns_keep_their_spelling(spark):
+    numbers = ["2.10", "1e2", "12345678.5", "0.0001", "-0", "-0.0", "1.5", "0.001", "0.1234567890123456789", "9" * 30]
+    cells = [*numbers, '{"a":[1.50,"2.10"]}', "true"]
+    body = '{"columns": ["device_id", "humidity"], "values": [%s]}' % ", ".join(f"[{cell}, {cell}]" for cell in cells)
+    rows = export_rows(parse_exports(frame(spark, "export_files", [(1, "name", body)])), STANDARD_RULES)
+    assert tuples(rows, "row_no", "device_id", "humidity") == [
+        (row_no, cell, float(cell) if cell in numbers else None) for row_no, cell in enumerate(cells, 1)
+    ]
+
+
+def test_every_file_is_read_or_reported_under_the_same_name_in_any_folder(spark, tmp_path):
+    read, skipped = ["B.JSON", "a+b %20é.json", "sub/x.Json"], [".d.json", "_c.json", "notes.txt", "sub/_e.json"]
+    listings = []
+    for folder in (tmp_path / "one", tmp_path / "an other+é"):
+        (folder / "sub").mkdir(parents=True)
+        for name in (*read, *skipped, "_SUCCESS"):
+            (folder / name).write_text("{}")
+        (folder / "empty.json").touch()
+        listings.append(tuples(read_export_folder(spark, str(folder)), "file_name", "body", "skipped", "file_id"))
+    expected = [(name, "{}", False) for name in read] + [(name, None, True) for name in skipped] + [("empty.json", "", False)]
+    assert listings[0] == listings[1] and [row[:3] for row in listings[0]] == sorted(expected)
+
+
+def test_a_file_that_is_loaded_again_is_in_exactly_one_table(spark, tmp_path):
+    table, quarantine = StoredTable(spark, tmp_path / "rows"), StoredTable(spark, tmp_path / "quarantine")
+    # The second body is cut short for the test.
+    bodies = ['{"columns": ["time"], "values": [[1]]}', '{"colu']
+    for first, second in (bodies, reversed(bodies)):
+        load_files(frame(spark, "export_files", [(1, "a", first), (2, "b", second)]), STANDARD_RULES, table, quarantine)
+    assert (tuples(quarantine.read(), "file_id"), tuples(table.read(), "file_id")) == ([(1,)], [(2,)])
+
+
+def test_a_station_clock_runs_on_across_the_files_of_a_crowded_day(spark, tmp_path):
+    rows = [{"station_id": 1, "event_time": at(4 * (number - 5)), "humidity": float(number)} for number in range(40)]
+    fused = frame(spark, "raw_readings", rows).withColumnRenamed("event_time", "reading_time")
+    write_station_csv(fused.repartition(3), STANDARD_RULES, f"{tmp_path}/csv", lines_per_file=10)
+    assert len(list(tmp_path.glob("csv/*/*/*.csv"))) == 6
+    lines = stamp_csv_lines(read_csv_folder(spark, f"{tmp_path}/csv"), STANDARD_RULES, at(), per_station=True)
+    assert tuples(lines, "event_time", "humidity") == [(at(15 * number), number) for number in range(40)]

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.plans import archive, dashboards, quality, snapshot, stores
 from sensorlake.plans.devices import DeviceStore
-from sensorlake.plans.indices import window_indices
+from sensorlake.plans.upkeep import run_night
 from sensorlake.rules import MEASURE_COLUMNS, STANDARD_RULES
 from sensorlake.sources.folders import Folder
+from sensorlake.sources.store import StoredTable
 from tests.support import NAN, at, frame, tuples
 
 
@@ -89,10 +90,80 @@ def test_readings_are_merged_into_the_history_once(spark, windows):
     ]
 
 
+def test_readings_are_merged_by_identity_whatever_their_stamp(spark, windows):
+    first, archived_again, stamped_early = (at(), at(days=5), 10.0), (at(), at(days=9), 10.0), (at(1), at(days=1), 40.0)
+    for rows in ([first], [archived_again], [first, stamped_early]):
+        stores.merge_into_history(windows, readings(spark, *rows), STANDARD_RULES)
+    assert tuples(windows.read(), "pm2_5_mean", "pm2_5_count") == [(25, 2)]
+
+
+def test_copies_count_once_each_whether_they_are_compacted_before_or_after_a_merge(spark, stored, windows):
+    for reading_ids in ([5, 6], [1], [9]):
+        for reading_id in reading_ids:
+            stored.append(readings(spark, (at(), at(), 10.0)).withColumn("reading_id", F.lit(reading_id).cast("bigint")))
+        if reading_ids != [9]:
+            archive.compact_archive(stored)
+        stores.merge_into_history(windows, stored.read(), STANDARD_RULES)
+    archive.compact_archive(stored)
+    assert not stores.merge_into_history(windows, stored.read(), STANDARD_RULES)
+    assert tuples(windows.read(), "pm2_5_count") == [(4,)]
+
+
+def test_a_late_reading_revises_a_compacted_window_but_not_an_expired_one(spark, stored, windows):
+    with_copies = [(at(days=40, seconds=second % 15), at(), 6.0) for second in range(17)]
+    stored.append(readings(spark, (at(), at(), 6.0), *with_copies))
+    stores.backfill_windows(windows, stored.read(), STANDARD_RULES)
+    assert (archive.compact_archive(stored), archive.apply_retention(stored, at(days=41))) == (2, 1)
+    stored.append(readings(spark, *((time, at(days=42), 402.0) for time in (at(1), at(2), at(days=40)))))
+    stores.revise_windows(windows, stored.read(), at(days=42), STANDARD_RULES, complete_from=archive.complete_from(stored))
+    assert tuples(windows.read(), "merge_action", "reading_count", "pm2_5_mean") == [("kept", 1, 6), ("updated", 18, 28)]
+
+
+@pytest.mark.parametrize("writes_before_the_stop", [1, 2, 3, 4])
+def test_a_night_can_stop_after_any_write_and_frees_what_it_deleted(spark, stored, windows, monkeypatch, writes_before_the_stop):
+    rows = [(at(), at(), 1.0), *[(at(days=40), at(days=40), 3.0)] * 2, (None, at(), 5.0), (at(days=40), at(days=50), 9.0)]
+    incoming, commit, writes = readings(spark, *rows).drop("event_date"), StoredTable._commit, iter(range(writes_before_the_stop))
+
+    def night():
+        return run_night(stored, windows, STANDARD_RULES, at(days=41), incoming=incoming, free_space=True)
+
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(StoredTable, "_commit", lambda *given, **named: (next(writes), commit(*given, **named))[1])
+        night()
+    assert night().expired == 1
+    assert night() == (0, 0, 0)
+    assert tuples(windows.read(), "pm2_5_mean", "pm2_5_count") == [(1, 1), (3, 2)]
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{stored.path}/data")
+    assert tuples(on_disk, "reading_id", "copy_count") == [(1, 2), (3, 1)]
+
+
+def test_a_later_snapshot_opens_no_old_date(spark, stored, windows, tmp_path):
+    def add(station, time, value):
+        rows = readings(spark, *[(time, time, value)] * 15).withColumn("station_id", F.lit(station).cast("bigint"))
+        stored.append(rows)
+        stores.backfill_windows(windows, rows, STANDARD_RULES)
+
+    def indices_at(as_of):
+        snapshots.take(stored, windows, STANDARD_RULES, as_of)
+        return tuples(snapshots.current.read().where("metric = 'aqi_max'"), "station_id", "metric_value")
+
+    snapshots = snapshot.LakeSnapshots(spark, tmp_path)
+    add(1, at(), 6.0)
+    add(2, at(days=9), 12.0)
+    assert indices_at(at(days=9, minutes=9)) == [(1, 25), (2, 0)]
+    for old_file in tmp_path.glob(f"*/data/*/*={at().date()}/*.parquet"):
+        old_file.write_text("spoilt for the test")
+    add(3, at(days=5), 35.5)
+    assert indices_at(at(days=9, minutes=10)) == [(1, 25), (2, 50), (3, 101)]
+    add(3, at(days=5), 0.0)
+    assert indices_at(at(days=9, minutes=10)) == [(1, 25), (2, 50), (3, 0)]
+    assert snapshots.samples.read().count() == 28 * 5
+
+
 def test_a_snapshot_feeds_the_air_dashboard(spark):
     rows = readings(spark, *[(at(), at(), 35.5)] * 15)
-    current = snapshot.metric_snapshot(rows, window_indices(rows, STANDARD_RULES), STANDARD_RULES, at(600))
-    tiles = tuples(dashboards.air_status(snapshot.as_samples(current, at(600)), at(600)))
+    current = snapshot.metric_snapshot(rows, STANDARD_RULES, at(600))
+    tiles = tuples(dashboards.air_status(snapshot.as_samples(current, at(600)), dashboards.View(at(), at(600))))
     assert ("aqi_max{station_id=1}", at(600), 101, "Unhealthy for Sensitive Groups", "orange") in tiles
     assert len(tiles) == len(dashboards.AIR_TILES)
 

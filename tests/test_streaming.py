@@ -5,24 +5,28 @@ Rows are delivered in order of their time, so that none is late, except where a
 
 import json
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sensorlake.operators.grid import Grid
 from sensorlake.plans.messages import decode_times
-from sensorlake.queries import streams, streams_sql
+from sensorlake.plans.snapshot import scraped_values
+from sensorlake.queries import metrics, streams, streams_sql
 from sensorlake.rules import STANDARD_RULES
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.connectors import Connector
 from sensorlake.sources.store import StoredTable
 from sensorlake.streaming import service, stations
 from sensorlake.streaming.alerts import start_alerts
-from sensorlake.streaming.counters import start_reset_detection
+from sensorlake.streaming.clocks import ClockGuard
+from sensorlake.streaming.counters import LiveResets
+from sensorlake.streaming.feed import DashboardFeed
 from sensorlake.streaming.fusion import LiveFusion
 from sensorlake.streaming.runner import StreamRunner, wait_for
 from sensorlake.streaming.watermark import Watermark
-from tests.odd_tables import write_empty_tables
+from tests.odd_tables import NOW, write_empty_tables
 from tests.support import assert_matches_sql, at, records, table_records, tuples, write_table
 
 
@@ -36,12 +40,13 @@ class Feed:
     def table(self, name):
         return StoredTable(self.spark, self.path / name)
 
-    def run(self, name, rows, start, crash=True):
-        """Deliver the rows in two parts. On the second, the job first dies right after its first write."""
-        for number, part in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2 :]]):
+    def run(self, name, rows, start, crash=True, parts=2):
+        """Deliver the rows in parts. On the second, the job first dies right after its first write."""
+        for number in range(parts):
+            part = rows[len(rows) * number // parts : len(rows) * (number + 1) // parts]
             write_table(self.path / f"{name}.parquet" / f"{number}.parquet", name, part)
             stream = Catalog(self.spark, str(self.path)).stream(name)
-            if crash and number:
+            if crash and number == 1:
                 with self.monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
                     patch.setattr(StoredTable, "append", dying_after(StoredTable.append))
                     patch.setattr(StoredTable, "replace", dying_after(StoredTable.replace))
@@ -73,13 +78,17 @@ def messages(spark, odd):
     return sorted(decoded, key=lambda message: message["event_time"] or datetime.min)
 
 
+def sent(message_id, arrived_at, event_time):
+    return (message_id, 1, arrived_at, json.dumps({"event_time": str(event_time)}))
+
+
 def shuffled(rows):
     return random.Random(1).sample(rows, len(rows))
 
 
 def test_the_service(spark, feed, odd, messages):
     tables = service.ServiceTables.under(spark, feed.path)
-    feed.run("sensor_messages", messages, lambda rows: service.start_service(rows, STANDARD_RULES, tables, feed.runner))
+    feed.run("sensor_messages", messages, lambda rows: [service.start_service(rows, STANDARD_RULES, tables, feed.runner)])
 
     assert_matches_sql(tables.windows.read(), odd, streams_sql.STREAM_AQI_SERVICE)
     archived = tables.archive.read().withColumnRenamed("reading_id", "message_id")
@@ -160,10 +169,10 @@ def test_latest_readings_in_any_order(feed, odd, messages):
 
 
 def test_copies_are_recognised_in_any_order(feed, odd, messages):
-    kept = feed.table("kept")
+    kept = stations.message_store(feed.spark, feed.path / "kept")
 
     def start(rows):
-        return [feed.runner.append("distinct", stations.distinct_messages(rows), kept)]
+        return [stations.start_deduplication(rows, kept, feed.runner)]
 
     feed.run("sensor_messages", shuffled(messages), start)
     assert_matches_sql(kept.read(), odd, streams_sql.DISTINCT_MESSAGES)
@@ -176,11 +185,68 @@ def test_one_message_of_each_set_of_copies_is_kept(spark, folder):
     assert set(tuples(kept, "message_id", "station_id", "payload")) <= sent
 
 
-def test_counter_resets(feed, odd):
-    samples = sorted(table_records(odd, "metric_samples"), key=lambda sample: (sample["ts"], sample["metric"]))
-    resets, state = feed.table("resets"), feed.table("state")
-    feed.run("metric_samples", samples, lambda rows: [start_reset_detection(rows, resets, state, feed.runner)])
-    assert_matches_sql(resets.read(), odd, streams_sql.STREAM_COUNTER_RESETS)
+def test_copies_are_recognised_weeks_apart_and_old_arrivals_are_kept(spark, feed):
+    kept = stations.message_store(spark, feed.path / "kept")
+    rows = [sent(1, at(days=7), at()), sent(2, at(days=14), at(1)), sent(3, at(days=21), at()), sent(4, at(), at(2))]
+    feed.run("sensor_messages", rows, lambda rows: [stations.start_deduplication(rows, kept, feed.runner)], parts=4)
+    assert tuples(kept.read(), "message_id") == [(1,), (2,), (4,)]
+
+
+def test_counter_resets_in_any_order(spark, feed, odd):
+    live, samples = LiveResets(spark, feed.path), shuffled(table_records(odd, "metric_samples"))
+    feed.run("metric_samples", samples, lambda rows: [live.start(rows, feed.runner)], parts=3)
+    assert_matches_sql(live.resets(), odd, streams_sql.STREAM_COUNTER_RESETS)
+
+
+def test_a_late_sample_finds_neighbours_weeks_away_and_moves_a_reset(spark, feed):
+    live = LiveResets(spark, feed.path)
+    samples = [("sent_total", [], at(days=day), value) for day, value in [(14, 5.0), (0, 9.0), (7, 2.0), (21, 6.0)]]
+    feed.run("metric_samples", samples, lambda rows: [live.start(rows, feed.runner)], parts=4)
+    assert tuples(live.resets()) == [("sent_total{}", at(days=7), at(), 9, 2)]
+
+
+def test_the_service_sets_fast_clocks_and_late_messages_aside(spark, feed):
+    tables, guarded = service.ServiceTables.under(spark, feed.path), Watermark(max_lead_seconds=60)
+    rows = [sent(1, at(), at(days=365)), sent(2, at(), at()), sent(3, at(600), at(600))]
+    rows += [sent(4, at(601), at(299)), sent(5, at(602), at(300)), sent(6, at(900), at(900))]
+
+    def start(rows):
+        return [service.start_service(rows, STANDARD_RULES, tables, feed.runner, watermark=guarded)]
+
+    feed.run("sensor_messages", rows, start)
+    assert tuples(tables.windows.read(), "window_start", "reading_count") == [(at(), 1), (at(300), 1)]
+    assert tuples(tables.set_aside.read(), "message_id", "verdict") == [(1, "ahead"), (4, "late")]
+    assert tables.archive.read().count() == 6
+
+
+def test_the_clock_guard_keeps_its_frontier_across_a_crash(spark, feed):
+    times = [(at(), at(days=365)), (at(300), at(600)), (at(), None), (at(700), at(299)), (at(700), at(300)), (at(), at(301))]
+    rows = [{"reading_id": n, "stored_at": stored, "event_time": time} for n, (stored, time) in enumerate(times)]
+    guard = ClockGuard.under(spark, feed.path)
+    feed.run("raw_readings", rows, lambda rows: [guard.start(rows, feed.runner)])
+    verdicts = ["ahead", "accepted", "no_time", "late", "accepted", "ahead"]
+    assert tuples(guard.verdicts.read(), "reading_id", "verdict", "late_without_guard") == [
+        (number, verdict, number > 2) for number, verdict in enumerate(verdicts)
+    ]
+    assert tuples(guard.accepted.read(), "reading_id") == [(1,), (4,)]
+    assert guard.set_aside() == {"ahead": 2, "late": 1, "no_time": 1}
+
+
+@pytest.mark.parametrize("documents", [False, True])
+def test_the_dashboard_feed_does_not_depend_on_batches(spark, feed, odd, messages, documents):
+    store, end = Connector("json", {"path": f"{feed.path}/documents"}) if documents else None, NOW + timedelta(hours=2)
+    live = DashboardFeed.under(spark, feed.path, STANDARD_RULES, Grid(start=NOW, end=end), documents=store)
+    by_arrival = sorted(messages, key=lambda message: message["arrived_at"])
+    feed.run("sensor_messages", by_arrival, lambda rows: [live.start(rows, feed.runner)], parts=4 - documents)
+    for _ in range(2):
+        live.scrape_until(end)
+    scrapes = scraped_values(live.samples.read(), STANDARD_RULES)
+    assert_matches_sql(scrapes, odd, streams_sql.STREAM_AIR_DASHBOARD_FEED)
+    assert live.samples.read().count() == 28 * scrapes.count()
+    assert_matches_sql(live.archive.read().withColumnRenamed("reading_id", "message_id"), odd, streams_sql.STREAM_RAW_ARCHIVE)
+    windows = tuples(live.windows.read(), "station_id", "window_start")
+    assert len(windows) == len(set(windows)) > 0
+    assert metrics.dashboard_air_status(spark, str(feed.path), end).count() > 0
 
 
 def test_fusion_in_any_order(spark, feed, odd):

@@ -56,6 +56,6 @@ def test_a_snapshot_shows_only_the_newest_reading_and_only_for_five_minutes(spar
         {"station_id": 4, "humidity": 0.0},
     ]
     archive = readings(spark, rows)
-    current = snapshot.metric_snapshot(archive, window_indices(archive, STANDARD_RULES), STANDARD_RULES, at(300))
+    current = snapshot.metric_snapshot(archive, STANDARD_RULES, at(300))
     humidity = tuples(current.where("metric = 'humidity_raw_percent'"), "station_id", "metric_value", "available")
     assert_same_rows(humidity, [(1, NAN, 1), (2, 0, 0), (3, 0, 0), (4, 0, 1)])
