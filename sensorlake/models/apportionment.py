@@ -7,11 +7,12 @@ divided by their network means, so that their units do not decide the fit.
 from __future__ import annotations
 
 import itertools
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.reshaping import unpivot_groups
@@ -31,6 +32,8 @@ STARTING_SIGNATURES = {
 # Mixes are pooled in steps of one sixteenth per pollutant, so there are fewer than 17**4 pools.
 _MIX_STEPS = 16
 _FIT_SWEEPS = 500
+# Passes over the hours go on until one lowers the squared error by less than this share.
+_LEAST_GAIN = 0.02
 _TINY = 1e-12
 _MEANS = [pollutant.mean for pollutant in POLLUTANTS]
 
@@ -51,13 +54,52 @@ def complete_hours(history: DataFrame) -> DataFrame:
 
 
 def fit_sources(hours: DataFrame) -> SourceModel:
-    """Learn signatures from all ``complete_hours``.
+    """Learn signatures from all ``complete_hours`` by alternating least squares.
 
-    A factorisation does not depend on how strong an hour is, only on its mix. Spark therefore pools hours
-    of nearly the same mix, and the alternating least squares run on that summary of bounded size.
+    In each pass Spark solves every hour's strengths and adds up the small normal equations of the signatures.
     """
+    model, error = _first_guess(hours), math.inf
+    scaled, sources = _scaled_means(model.scales), range(len(model.names))
+    strengths = [F.col("strengths")[source] for source in sources]
+    # Each hour is divided by its total, so that a few extreme ones do not decide the fit.
+    weight = F.try_divide(F.lit(1), sum(scaled) ** 2)
+    products = [F.sum(weight * own * other) for own in strengths for other in (*strengths, *scaled)]
+    squares = F.sum(weight * sum(value * value for value in scaled))
+    while True:
+        total, *sums = _with_strengths(hours, model).agg(squares, *products).first()
+        if total is None or not np.isfinite([total, *sums]).all():
+            return model
+        overlaps, projections = np.hsplit(np.reshape(sums, (len(sources), -1)), [len(sources)])
+        signatures, previous_error = model.signatures, error
+        error = total + np.sum(signatures * (overlaps @ signatures - 2 * projections))
+        if error >= previous_error * (1 - _LEAST_GAIN) - _TINY * total:
+            return model
+        for _ in range(_FIT_SWEEPS):
+            signatures = _descend(signatures.T, overlaps, projections.T).T
+        model = _with_signatures(signatures, model.scales)
+
+
+def split_hours(hours: DataFrame, model: SourceModel) -> DataFrame:
+    """One row per hour and source: its ``share`` of the hour, and how much of each pollutant it explains."""
+    strength = [F.col("strengths")[number] for number in range(len(model.names))]
+    cells = {
+        name: [F.coalesce(F.try_divide(own, sum(strength)), F.lit(0.0)), *(own * amount for amount in amounts)]
+        for name, own, amounts in zip(model.names, strength, (model.signatures * model.scales).tolist())
+    }
+    columns = ["share", *(mean.removesuffix("_mean") + "_part" for mean in _MEANS)]
+    return unpivot_groups(_with_strengths(hours, model), ["station_id", "window_start"], cells, "source", columns)
+
+
+def apportion_sources(history: DataFrame) -> DataFrame:
+    """Learn the sources from the history and split each of its complete hours among them."""
+    hours = materialize(complete_hours(history))
+    return split_hours(hours, fit_sources(hours))
+
+
+def _first_guess(hours: DataFrame) -> SourceModel:
+    """Fit a summary of bounded size, in which hours of nearly the same mix are pooled. That saves most passes."""
     scales = np.array([average or 1.0 for average in hours.agg(*map(F.avg, _MEANS)).first()])
-    scaled = [F.col(mean) / scale for mean, scale in zip(_MEANS, scales.tolist())]
+    scaled = _scaled_means(scales)
     shares = [F.try_divide(value, sum(scaled)) for value in scaled]
     pools = (
         hours.groupBy(*(F.floor(share * _MIX_STEPS) for share in shares[:-1]))
@@ -71,15 +113,20 @@ def fit_sources(hours: DataFrame) -> SourceModel:
         for _ in range(_FIT_SWEEPS):
             strengths = _improve(strengths, signatures, mixes)
             signatures = _improve(signatures.T, strengths.T, mixes.T).T
+    return _with_signatures(signatures, scales)
+
+
+def _with_signatures(signatures: np.ndarray, scales: np.ndarray) -> SourceModel:
     shares_of_one = signatures / np.maximum(signatures.sum(axis=1, keepdims=True), _TINY)
     return SourceModel(tuple(STARTING_SIGNATURES), shares_of_one, scales)
 
 
-def split_hours(hours: DataFrame, model: SourceModel) -> DataFrame:
-    """One row per hour and source: its ``share`` of the hour, and how much of each pollutant it explains.
+def _scaled_means(scales: np.ndarray) -> list[Column]:
+    return [F.col(mean) / scale for mean, scale in zip(_MEANS, scales.tolist())]
 
-    With so few sources, the non-negative fit is found exactly by trying every set of active ones.
-    """
+
+def _with_strengths(hours: DataFrame, model: SourceModel) -> DataFrame:
+    """With so few sources, each hour's non-negative fit is found exactly by trying every set of active ones."""
     signatures, scales = model.signatures, model.scales
     active_sets = itertools.product((0, 1), repeat=len(signatures))
     solvers = [np.linalg.pinv(signatures * np.array(active)[:, None]) * np.array(active) for active in active_sets]
@@ -91,26 +138,18 @@ def split_hours(hours: DataFrame, model: SourceModel) -> DataFrame:
         errors = ((candidates @ signatures - scaled) ** 2).sum(axis=2)
         return pd.Series(list(candidates[errors.argmin(axis=0), np.arange(len(scaled))]))
 
-    strength = [F.col("strengths")[number] for number in range(len(signatures))]
-    cells = {
-        name: [F.coalesce(F.try_divide(own, sum(strength)), F.lit(0.0)), *(own * amount for amount in amounts)]
-        for name, own, amounts in zip(model.names, strength, (signatures * scales).tolist())
-    }
-    columns = ["share", *(mean.removesuffix("_mean") + "_part" for mean in _MEANS)]
-    solved = hours.withColumn("strengths", strengths(F.struct(*_MEANS)))
-    return unpivot_groups(solved, ["station_id", "window_start"], cells, "source", columns)
-
-
-def apportion_sources(history: DataFrame) -> DataFrame:
-    """Learn the sources from the history and split each of its complete hours among them."""
-    hours = materialize(complete_hours(history))
-    return split_hours(hours, fit_sources(hours))
+    return hours.withColumn("strengths", strengths(F.struct(*_MEANS)))
 
 
 def _improve(factors: np.ndarray, basis: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """One sweep of coordinate descent towards the non-negative ``factors @ basis`` nearest to the targets."""
-    factors, overlaps, projections = factors.copy(), basis @ basis.T, targets @ basis.T
-    for column in range(len(basis)):
+    return _descend(factors, basis @ basis.T, targets @ basis.T)
+
+
+def _descend(factors: np.ndarray, overlaps: np.ndarray, projections: np.ndarray) -> np.ndarray:
+    """``_improve``, given its normal equations."""
+    factors = factors.copy()
+    for column in range(len(overlaps)):
         step = (projections[:, column] - factors @ overlaps[:, column]) / max(overlaps[column, column], _TINY)
         factors[:, column] = np.maximum(factors[:, column] + step, 0)
     return factors

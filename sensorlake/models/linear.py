@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 # Just enough shrinkage to keep features that are constant or repeat each other from breaking a fit.
 _RIDGE = 1e-4
 
+logger = logging.getLogger(__name__)
+
 
 def fit_least_squares(rows: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Return the prediction of the label from the features. Without rows to learn from, it is 0.
@@ -26,17 +29,23 @@ def fit_least_squares(rows: DataFrame, features: Sequence[Column], label: Column
     return _score(LinearRegression(solver="normal", regParam=_RIDGE).fit(_examples(rows, features, label)), features)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column, iterations: int = 25) -> Column:
+def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column, iterations: int = 200) -> Column:
     """Return the probability of a boolean label. With only one outcome to learn from, it is a smoothed constant."""
     positives, negatives = rows.agg(F.count_if(label), F.count_if(~label)).first()
     if positives and negatives:
         model = LogisticRegression(maxIter=iterations, regParam=_RIDGE, tol=1e-4).fit(_examples(rows, features, label))
+        warn_unless_converged("logistic regression", model.summary.totalIterations, iterations)
         log_odds = _score(model, features)
     else:
         log_odds = F.lit(math.log((positives + 1) / (negatives + 1)))
     return 1 / (1 + F.exp(-log_odds))
 
 
+def warn_unless_converged(fit: str, iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        logger.warning("%s stopped after %d iterations without reaching its tolerance", fit, iterations)
+
+
 def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     return rows.select(vector.alias("features"), label.cast("double").alias("label"))

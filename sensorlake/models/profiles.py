@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import utc_date
+from sensorlake.models.linear import warn_unless_converged
 from sensorlake.plans.history import usable_pm2_5
 from sensorlake.sources.workspace import materialize, materialize_counted
 
 _HOURS = range(24)
+_MAX_ITERATIONS = 200
 
 
 def daily_profiles(history: DataFrame) -> DataFrame:
@@ -33,8 +35,10 @@ def cluster_profiles(history: DataFrame, clusters: int = 4, seed: int = 1) -> Da
     if count:
         points = profiles.withColumn("features", array_to_vector("profile"))
         # The block solver fails when there are fewer distinct profiles than clusters.
-        k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, solver="row", predictionCol="cluster_id")
-        assigned = materialize(k_means.fit(points).transform(points).drop("features"))
+        k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.01, solver="row")
+        model = k_means.setPredictionCol("cluster_id").fit(points)
+        warn_unless_converged("k-means", model.summary.numIter, _MAX_ITERATIONS)
+        assigned = materialize(model.transform(points).drop("features"))
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     # The fitted centres lag the final assignment by one step. There is one row per cluster to broadcast.

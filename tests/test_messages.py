@@ -24,10 +24,12 @@ MEMBERS = [
     *(f'"CO_ppm":{value}' for value in ("0.25", '"1"', '"NaN"', '"Infinity"', '""', r'"\"1\""', "9" * 45)),
     *(f'"NO2_ppm": {value}' for value in ("0.5", '"-INF"', '"+Infinity"', r'"Na\u004e"')),
     *(f'"O3_ppb": {value}' for value in ("7", "01", "1.", "+1", "'1'", r'"\q"', '"a\nb"')),
+    *(f'"temperature": {value}' for value in ("+INF", "-INF", "+Infinity", "[+INF]", "1e+2", r'"\"+INF"')),
     *(f'"event_time": {value}' for value in ('""', '"soon"', "20250301", "null", r'"2025-03-01\u002000:00:00"')),
     *('"Humidity": 1', '" humidity": 1', r'"\u0068umidity": 3', '"end": "reached"', '"note": "} NaN é"', '"": 0'),
 ]
 DAMAGES = ["%s"] * 12 + [" %s\n", "%s x", "%s}", "%s{}", "%s,{}", "[%s]", '%s,{"end":"reached"}]}', "\ufeff%s"]
+DAMAGES += ['%s,{"end":"reached"}']
 
 
 @pytest.fixture(scope="module")

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from sensorlake.plans import archive, messages
+from sensorlake.plans import archive, messages, snapshot
 from sensorlake.queries import named_queries
 from sensorlake.rules import STANDARD_RULES
 from sensorlake.session import temporary_settings
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.exports import export_rows, parse_exports
+from sensorlake.streaming.runner import StreamRunner, wait_for
+from sensorlake.streaming.service import ServiceTables, start_service
 from tests.support import at, frame, physical_plan
 
 # The queries that only read, with the number of shuffles that each may use when no table is small.
@@ -93,3 +95,24 @@ def test_filters_do_not_repeat_a_parse(spark, sample_folder):
 def test_csv_lines_are_numbered_without_a_shuffle(spark, sample_folder):
     files = Catalog(spark, sample_folder).table("csv_files")
     assert "Exchange" not in physical_plan(messages.stamp_csv_lines(files, STANDARD_RULES, at()))
+
+
+def test_a_snapshot_picks_its_windows_before_it_adds_them_up(spark, sample_folder):
+    current = snapshot.metric_snapshot(Catalog(spark, sample_folder).table("raw_readings"), STANDARD_RULES, at(days=9))
+    assert re.search(r"partial_sum.*\n(.*\n){0,3}.*LeftSemi", physical_plan(current, "simple"))
+
+
+def test_the_nearest_time_join_reads_times_that_are_parsed_already(plan_of):
+    assert "time_text" not in plan_of("asof_join_nearest")
+
+
+def test_histograms_shuffle_bins_and_not_values(plan_of):
+    keys = re.findall(r"hashpartitioning\((.*)\)", plan_of("fused_histograms"))
+    assert keys and not any("value" in key for key in keys)
+
+
+def test_the_service_reads_each_message_once(spark, sample_folder, tmp_path):
+    catalog, tables = Catalog(spark, sample_folder), ServiceTables.under(spark, tmp_path)
+    query = start_service(catalog.stream("sensor_messages"), STANDARD_RULES, tables, StreamRunner(f"{tmp_path}/progress"))
+    wait_for(query)
+    assert sum(batch.numInputRows for batch in query.recentProgress) == catalog.table("sensor_messages").count()

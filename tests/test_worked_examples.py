@@ -1,10 +1,12 @@
 """The rules of the index, the report and the snapshot, on examples small enough to check by hand."""
 
+import random
+
 import pytest
 
 from sensorlake.plans import quality, snapshot
 from sensorlake.plans.indices import corrected_window_indices, window_indices
-from sensorlake.rules import INDEX_COLUMNS, STANDARD_RULES, Band, Period, Rules
+from sensorlake.rules import INDEX_COLUMNS, POLLUTANTS, STANDARD_RULES, Band, Period, Rules
 from tests.support import NAN, assert_same_rows, at, frame, tuples
 
 SMOG = {"pm2_5_ug_m3": 12.05, "pm10_ug_m3": 100.0, "co_ppm": 10.0, "no2_ppm": 0.1, "o3_ppb": 250.0}
@@ -23,6 +25,22 @@ def test_the_plain_index_loses_pollutants_that_the_corrected_one_keeps(spark):
     assert corrected == [(50, 73, 109, 100, 301, 301, "Hazardous")]
 
 
+@pytest.mark.parametrize("pollutant", POLLUTANTS, ids=lambda pollutant: pollutant.name)
+def test_equal_readings_on_a_band_edge_get_its_index(spark, pollutant):
+    edges = [edge for band in STANDARD_RULES.bands[pollutant.name] for edge in (band[0::2], band[1::2])]
+    values = {index: round(float(edge) * pollutant.mean_divisor, 6) for edge, index in edges}
+    valid = {index: value for index, value in values.items() if value <= STANDARD_RULES.measure(pollutant.measure).max_valid}
+    rows = readings(spark, [{"station_id": index, pollutant.measure: value} for index, value in valid.items()] * 20)
+    assert tuples(window_indices(rows, STANDARD_RULES), "station_id", "aqi_max") == [(index, index) for index in valid]
+
+
+def test_the_order_of_readings_does_not_move_a_mean_off_an_edge(spark):
+    values = [round(35.5 + sign * tenths / 10, 1) for sign in (1, -1) for tenths in range(1, 30, 3)]
+    orders = {station: random.Random(station).sample(values, 20) for station in range(200)}
+    rows = [{"station_id": station, "pm2_5_ug_m3": value} for station, order in orders.items() for value in order]
+    assert tuples(window_indices(readings(spark, rows), STANDARD_RULES), "aqi_max") == [(101,)] * 200
+
+
 def test_a_mean_needs_one_valid_value_and_an_index_fifteen(spark):
     values = {at(): [6.0] * 14 + [NAN, 501.0], at(599): [6.0] * 15, at(600): [None], None: [6.0]}
     rows = [{"event_time": time, "pm2_5_ug_m3": value} for time, listed in values.items() for value in listed]
