@@ -2,26 +2,28 @@
 
 Suffixes are partitioned by an anchor within their first ``length`` bytes, so equal windows meet in one suffix
 array. Anchors are counted before any text moves: one that was picked once belongs to no repeat. Equal segments are
-sorted once, and an anchor with too many different ones is split by longer anchors, at last the whole window. Hashes
-only route the work; bytes decide.
+sorted once. An anchor with too many different ones is dealt over several arrays, and one of each distinct window
+in them is searched again under a longer anchor, at last the whole window. Hashes only route work; bytes decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from sensorlake.llm.arrays import owners, run_bounds, slices, unpack
 from sensorlake.llm.frames import annotate, stage, stage_with, working_folder
-from sensorlake.llm.suffixes import anchored_segments, repeated_windows
+from sensorlake.llm.suffixes import anchored_segments, classify_windows
 
 _PIECE_WINDOWS = 1 << 14
 _ANCHORED_BYTES = 1 << 17
+_CUT = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
 
 
 def remove_repeats(
@@ -51,24 +53,37 @@ def remove_repeats(
         .select("key", F.col("offset").cast("bigint"), _cut("offset", F.lit(_PIECE_WINDOWS + length - 1)))
     )
     with working_folder(docs) as folder:
-        covered = []
-        for gram in sorted({max(1, length // 6), length - length // 6, length}):
-            segments, total = _shared_segments(pieces, length, gram, folder)
-            crowded, count = _crowded_anchors(segments, 2 * array_bytes, folder) if gram < length else (None, 0)
-            sortable = segments.join(crowded, "anchor", "left_anti") if count else segments
-            covered.append(_covered_ranges(sortable, length, total // array_bytes + 1))
-            if not count:
-                break
-            pieces = segments.join(crowded, "anchor", "left_semi").select(*pieces.columns)
-        ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
-        gathered = reduce(DataFrame.union, covered).groupBy("key").agg(ranges)
-        spans = stage(gathered.select("key", _merged(F.col("ranges")).alias("spans")))
+        grams = sorted({max(1, length // 6), length - length // 6, length})
+        covered = _covered_ranges(pieces, grams, array_bytes, folder)
+        ranges = stage(covered.groupBy("key").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("ranges")))
 
     def outputs(_: Column, match: Column) -> dict[str, Column]:
-        shortened = F.arrow_udf(_without_spans, "binary")(F.when(match.isNotNull(), content), match["spans"])
-        return {"removed_spans": F.coalesce(match["spans"], F.array()), "kept_bytes": F.coalesce(shortened, content)}
+        cut = F.arrow_udf(_cut_out, from_arrow_type(_CUT))(F.when(match.isNotNull(), content), match["ranges"])
+        return {"removed_spans": F.coalesce(cut["spans"], F.array()), "kept_bytes": F.coalesce(cut["kept"], content)}
 
-    return annotate(docs, key, spans, outputs)
+    return annotate(docs, key, ranges, outputs)
+
+
+def _covered_ranges(pieces: DataFrame, grams: Sequence[int], array_bytes: int, folder: str) -> DataFrame:
+    """For pieces ``(key, offset, bytes)``, the ranges ``(key, start, end)`` that runs of repeated windows cover."""
+    length = grams[-1]
+    segments, total = _shared_segments(pieces, length, grams[0], folder)
+    crowded, count = _crowded_anchors(segments, 2 * array_bytes, folder) if grams[1:] else (None, 0)
+    marked = segments.join(crowded, "anchor", "left") if count else segments.withColumn("crowded", F.lit(False))
+    array = F.pmod(F.xxhash64("anchor", F.when(F.col("crowded"), F.col("digest"))), F.lit(total // array_bytes + 1))
+    found = (
+        marked.groupBy(array.alias("array"), "crowded", "digest", "bytes")
+        .count()
+        .groupBy("array")
+        .applyInArrow(lambda rows: _search(rows, length), "digest BINARY, start BIGINT, end BIGINT, bytes BINARY")
+    )
+    if count:
+        found = stage(found, folder)
+        unsettled = found.dropna().drop("end").toDF("key", "offset", "bytes")
+        elsewhere = _covered_ranges(unsettled, grams[1:], array_bytes, folder)
+        found = found.where(F.isnull("bytes")).drop("bytes").union(elsewhere)
+    placed = segments.select("key", "offset", "digest").join(found, "digest")
+    return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
 def _shared_segments(pieces: DataFrame, length: int, gram: int, folder: str) -> tuple[DataFrame, int]:
@@ -100,45 +115,40 @@ def _shared_segments(pieces: DataFrame, length: int, gram: int, folder: str) ->
 
 def _crowded_anchors(segments: DataFrame, limit: int, folder: str) -> tuple[DataFrame, int]:
     sizes = segments.select("anchor", "digest", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("size"))
-    return stage_with(sizes.where(F.col("size") > limit), F.count("*"), folder)
+    return stage_with(sizes.where(F.col("size") > limit).select("anchor", F.lit(True).alias("crowded")), F.count("*"), folder)
 
 
-def _covered_ranges(segments: DataFrame, length: int, arrays: int) -> DataFrame:
-    """The ranges of each text that runs of repeated windows cover."""
+def _search(segments: pa.Table, length: int) -> pa.Table:
+    """The ranges that repeat within one suffix array; and, with their bytes, those that may repeat in another."""
+    data, bounds = unpack(segments["bytes"])
+    segment_of = owners(bounds)
 
-    def search(rows: pa.Table) -> pa.Table:
-        data, bounds = unpack(rows["bytes"])
-        repeated, segment_of = repeated_windows(data, bounds, rows["count"].to_numpy(), length), owners(bounds)
-        runs = run_bounds(repeated, segment_of)
-        found = np.flatnonzero(repeated[runs[:-1]])
-        segment = segment_of[runs[found]]
-        starts, ends = runs[found] - bounds[segment], runs[found + 1] - bounds[segment] + length - 1
-        return pa.table({"digest": rows["digest"].take(segment), "start": starts, "end": ends})
+    def as_ranges(starts_window: np.ndarray, with_bytes: bool) -> pa.Table:
+        runs = run_bounds(starts_window, segment_of)
+        chosen = np.flatnonzero(starts_window[runs[:-1]])
+        starts, ends, own = runs[chosen], runs[chosen + 1] + length - 1, segment_of[runs[chosen]]
+        cells = [data[start:end].tobytes() if with_bytes else None for start, end in zip(starts, ends)]
+        places = {"start": starts - bounds[own], "end": ends - bounds[own]}
+        return pa.table({"digest": segments["digest"].take(own), **places, "bytes": pa.array(cells, pa.binary())})
 
-    found = (
-        segments.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(arrays)).alias("array"), "digest", "bytes")
-        .count()
-        .groupBy("array")
-        .applyInArrow(search, "digest BINARY, start BIGINT, end BIGINT")
-    )
-    placed = segments.select("key", "offset", "digest").join(found, "digest")
-    return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    repeated, first = classify_windows(data, bounds, segments["count"].to_numpy(), length)
+    unsettled = first & segments["crowded"].fill_null(False).to_numpy()[segment_of]
+    return pa.concat_tables([as_ranges(repeated, with_bytes=False), as_ranges(unsettled, with_bytes=True)])
 
 
 def _cut(start: str, size: Column | str) -> Column:
     return F.substring("bytes", F.col(start) + 1, size).alias("bytes")
 
 
-def _merged(ranges: Column) -> Column:
-    """Join sorted ranges that touch. None contains another, as they come from disjoint runs of equal-sized windows."""
-    firsts = F.filter(ranges, lambda own, place: (place == 0) | (F.get(ranges, place - 1)["end"] < own["start"]))
-    lasts = F.filter(ranges, lambda own, place: F.coalesce(F.get(ranges, place + 1)["start"] > own["end"], F.lit(True)))
-    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
-
-
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def rest(text: bytes, removed: list[dict[str, int]]) -> bytes:
-        starts, ends = [0, *(span["end"] for span in removed)], [*(span["start"] for span in removed), len(text)]
-        return b"".join(text[start:end] for start, end in zip(starts, ends))
+def _cut_out(texts: pa.Array, sorted_ranges: pa.Array) -> pa.Array:
+    def cut(text: bytes, ranges: list[list[int]]) -> tuple[list[tuple[int, int]], bytes]:
+        edges = []
+        for start, end in ranges:
+            if edges and start <= edges[-1]:
+                edges[-1] = max(edges[-1], end)
+            else:
+                edges += [start, end]
+        kept = (text[start:end] for start, end in batched([0, *edges, len(text)], 2))
+        return list(batched(edges, 2)), b"".join(kept)
 
-    return pa.array([text and rest(text, removed) for text, removed in zip(texts.tolist(), spans.tolist())], pa.binary())
+    return pa.array([text and cut(text, ranges) for text, ranges in zip(texts.tolist(), sorted_ranges.tolist())], _CUT)

@@ -53,20 +53,23 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def repeated_windows(data: np.ndarray, bounds: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
-    """For texts that occur ``copies`` times each, at which bytes a window starts that also starts elsewhere."""
-    windows = np.diff(bounds) - length + 1
+def classify_windows(
+    data: np.ndarray, bounds: np.ndarray, copies: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For texts that occur ``copies`` times each: where a repeated window starts, and where one starts first."""
     starts_window = np.zeros(len(data), bool)
-    starts_window[ranges(bounds[:-1], windows)] = True
-    repeated = starts_window & np.repeat(copies > 1, np.diff(bounds))
+    starts_window[ranges(bounds[:-1], np.diff(bounds) - length + 1)] = True
     order = sort_suffixes(data, length)
     order = order[starts_window[order]]
     last_bytes, view = data[order + length - 1], sliding_window_view(data, length)
-    likely = np.flatnonzero(last_bytes[:-1] == last_bytes[1:])
+    equals_next = last_bytes[:-1] == last_bytes[1:]
+    likely = np.flatnonzero(equals_next)
     for places in np.array_split(likely, len(likely) * length // _COMPARED_BYTES + 1):
-        equal = places[(view[order[places]] == view[order[places + 1]]).all(axis=1)]
-        repeated[order[equal]] = repeated[order[equal + 1]] = True
-    return repeated
+        equals_next[places] = (view[order[places]] == view[order[places + 1]]).all(axis=1)
+    repeated, first = starts_window & np.repeat(copies > 1, np.diff(bounds)), np.zeros(len(data), bool)
+    repeated[order[:-1][equals_next]] = repeated[order[1:][equals_next]] = True
+    first[np.minimum.reduceat(order, np.flatnonzero(np.append(True, ~equals_next)))] = True
+    return repeated, first
 
 
 def anchored_segments(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> Segments:
