@@ -61,7 +61,8 @@ def remove_repeats(
         cut = F.arrow_udf(_cut_out, from_arrow_type(_CUT))(F.when(match.isNotNull(), content), match["ranges"])
         return {"removed_spans": F.coalesce(cut["spans"], F.array()), "kept_bytes": F.coalesce(cut["kept"], content)}
 
-    return annotate(docs, key, ranges, outputs)
+    # The ranges grow with the corpus and compress so well that their size on disk is no bound for a broadcast.
+    return annotate(docs, key, ranges.hint("merge"), outputs)
 
 
 def _covered_ranges(pieces: DataFrame, grams: Sequence[int], array_bytes: int, folder: str) -> DataFrame:
