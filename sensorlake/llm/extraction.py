@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +28,14 @@ _FURNITURE_WORDS = frozenset(
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _LABEL_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-sidebar" tell what is beside an element, not what it is.
+_REMARKS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _MAIN_TAGS = ("article", "main")
 _MOSTLY_LINKS = 0.7
+# Text counts so many times more where the markup declares an article, and again under the headline.
+_PREFERENCE = 4
+# A class of division that holds less than this share of an article's text is an insert, not its paragraphs.
+_INSERT_SHARE = 0.2
 
 
 class Block(NamedTuple):
@@ -95,71 +103,87 @@ def _furniture(page: Page) -> set[Element]:
     for element in reversed(page.elements):
         if element.tag in ("h1", "main") or element in wrappers:
             wrappers.update((element, element.parent))
-    furniture, in_article = set(), set()
-    for element in page.elements[1:]:
-        if element.tag in _MAIN_TAGS or element.parent in in_article:
-            in_article.add(element)
-        if element.parent in furniture:
-            furniture.add(element)
-        elif (element.label or element.tag in _FURNITURE_TAGS) and element.tag not in ("html", "body", *HEADINGS):
-            words = {word.lower() for word in _LABEL_WORDS.findall(element.label)}
-            marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-            if marks == {"header"}:
-                spared = element in in_article and element in wrappers
-            else:
-                spared = element in wrappers and 2 * element.characters > page.elements[0].characters
-            if marks and not spared:
-                furniture.add(element)
-    return furniture
+    declared = _within(page, (element for element in page.elements if element.tag in _MAIN_TAGS))
+    in_story = _within(page, (element for element in wrappers if element and element.tag == "article"))
+
+    def is_furniture(element: Element) -> bool:
+        words = {word.lower() for word in _LABEL_WORDS.findall(_REMARKS.sub("", element.label))}
+        marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
+        if element not in wrappers:
+            # An article within an article is a reader's comment on it.
+            return bool(marks) or (element.tag == "article" and element.parent in in_story)
+        if marks == {"header"}:
+            return element not in declared
+        return bool(marks) and element.tag not in _MAIN_TAGS and 2 * element.characters <= page.elements[0].characters
+
+    suspects = (element for element in page.elements if element.label or element.tag in (*_FURNITURE_TAGS, "article"))
+    return _within(page, (e for e in suspects if e.tag not in ("html", "body", *HEADINGS) and is_furniture(e)))
 
 
 def _article(page: Page, blocks: list[Block], dense: list[bool]) -> list[Block]:
     """The dense blocks of the main division, with the running text around them and the headline above."""
-    inside = _main_divisions(page, blocks, dense)
-    declared = any(element.tag == "article" for element in inside)
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    core = [place for place, block in enumerate(blocks) if dense[place] and block.element in inside]
-    core_styles = {_style(blocks[place].element) for place in core}
+    divisions = _main_divisions(page, blocks, dense)
+    inside, declared = _within(page, divisions), any(element.tag == "article" for element in divisions)
+    core, text_by_style = [place for place, block in enumerate(blocks) if dense[place] and block.element in inside], Counter()
+    for place in core:
+        text_by_style[_style(blocks[place].element)] += len(blocks[place].text)
+    least_text = _INSERT_SHARE * text_by_style.total()
 
     def belongs(place: int, block: Block) -> bool:
-        tag, enclosed = block.element.tag, core[0] <= place <= core[-1]
+        element, enclosed = block.element, core[0] <= place <= core[-1]
         if block.link_share > _MOSTLY_LINKS:
-            return tag == "h1" or (enclosed and (tag == "p" or tag in HEADINGS))
-        return declared or enclosed or tag in TEXT_BLOCKS or _style(block.element) in core_styles
-
-    written = [(place, block) for place, block in enumerate(blocks) if block.text]
-    kept = [place for place, block in written if block.element in inside and belongs(place, block)]
-    above = [place for place, _ in written if kept and place < kept[0]][-2:]
-    if not any(blocks[place].element.tag == "h1" for place in kept):
-        kept = [place for place in above if blocks[place].element.tag == "h1" and not blocks[place].link_share] + kept
+            return element.tag == "h1" or (enclosed and (element.tag == "p" or element.tag in HEADINGS))
+        if element.tag in TEXT_BLOCKS or text_by_style[_style(element)] >= least_text:
+            return True
+        return (declared or enclosed) and (element in divisions or not element.label)
+
+    written = [place for place, block in enumerate(blocks) if block.text]
+    kept = [place for place in written if blocks[place].element in inside and belongs(place, blocks[place])]
+    if kept and not any(blocks[place].element.tag == "h1" for place in kept):
+        above = [place for place in written if place < kept[0]][-2:]
+        kept = [place for place in above if _is_headline(blocks[place])] + kept
     return [blocks[place] for place in kept]
 
 
 def _main_divisions(page: Page, blocks: list[Block], dense: list[bool]) -> set[Element]:
     """The division with most dense text, and its siblings of the same style into which the article continues."""
-    lines_in = Counter(block.element for block in blocks)
-    parents = {element.parent.block for element in page.elements[1:] if element.block is element}
-    root = page.elements[0]
-    division, declared = {root: root}, set()
-    for element in page.elements[1:]:
-        outer = division[element.parent]
-        groups_lines = (element.tag in DIVISIONS or element.tag == "td") and (element in parents or lines_in[element] > 1)
-        division[element] = element if outer.tag != "article" and (groups_lines or element.tag in _MAIN_TAGS) else outer
-        if element.tag in _MAIN_TAGS or element.parent in declared:
-            declared.add(element)
-    votes = Counter()
-    for block, is_dense in zip(blocks, dense):
-        if is_dense:
-            votes[division[block.element]] += len(block.text) * (1 - block.link_share)
-    best = max(votes, key=lambda element: votes[element] * (4 if element in declared else 1))
+    division, votes = _enclosing_divisions(page), Counter()
+    for block in compress(blocks, dense):
+        votes[division[block.element]] += len(block.text) * (1 - block.link_share)
+    declared = _within(page, (element for element in page.elements if element.tag in _MAIN_TAGS))
+    headed = {division[below.element] for above, below in pairwise(blocks) if _is_headline(above)}
+    best = max(votes, key=lambda element: votes[element] * _PREFERENCE ** ((element in declared) + (element in headed)))
     needed = 0 if best.tag == "section" or (best.style_class and best.tag != "article") else votes[best] / 2
-    return {
-        element
-        for element, weight in votes.items()
-        if element.parent is best.parent and _style(element) == _style(best) and weight >= needed
-    }
+    siblings = (element for element in votes if element.parent is best.parent and _style(element) == _style(best))
+    return {element for element in siblings if votes[element] >= needed}
+
+
+def _enclosing_divisions(page: Page) -> dict[Element, Element]:
+    """For each element its article, or else the nearest division that is more than one paragraph among others."""
+    root, *others = page.elements
+    wraps_blocks = {element.parent.block for element in others if element.block is element}
+    single_lines = Counter((element.parent, _style(element)) for element in wraps_blocks if element.lines == 1)
+    division = {root: root}
+    for element in others:
+        outer, divides = division[element.parent], element.tag in _MAIN_TAGS
+        if element.tag in DIVISIONS or element.tag == "td":
+            stands_alone = element in wraps_blocks and single_lines[element.parent, _style(element)] == 1
+            divides |= element.lines > 1 or stands_alone
+        division[element] = element if divides and outer.tag != "article" else outer
+    return division
+
+
+def _within(page: Page, outer: Iterable[Element]) -> set[Element]:
+    """Some elements and all that lie in them."""
+    found = set(outer)
+    for element in page.elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _is_headline(block: Block) -> bool:
+    return block.element.tag == "h1" and bool(block.text) and not block.link_share
 
 
 def _style(element: Element) -> tuple[str, str]:

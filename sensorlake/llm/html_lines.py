@@ -36,12 +36,12 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 class Element:
-    """An element with the number of visible characters in it. ``label`` joins its class, id and role."""
+    """An element with the numbers of visible characters and lines in it. ``label`` joins its class, id and role."""
 
-    __slots__ = ("tag", "parent", "block", "style_class", "label", "hidden", "characters")
+    __slots__ = ("tag", "parent", "block", "style_class", "label", "hidden", "characters", "lines")
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]) -> None:
-        self.tag, self.parent, self.characters = tag, parent, 0
+        self.tag, self.parent, self.characters, self.lines = tag, parent, 0, 0
         self.block = self if parent is None or tag in _BLOCKS else parent.block
         self.hidden = tag in _INVISIBLE or (parent is not None and parent.hidden)
         self.style_class = self.label = ""
@@ -74,6 +74,7 @@ def read_page(html: str) -> Page:
     reader.end_line()
     for element in reversed(reader.elements[1:]):
         element.parent.characters += element.characters
+        element.parent.lines += element.lines
     return Page(reader.elements, reader.lines)
 
 
@@ -115,7 +116,9 @@ class _Reader(HTMLParser):
 
     def end_line(self) -> None:
         if self._pieces:
-            self.lines.append(Line(self._pieces[0][1].block, self._pieces, self._tags))
+            block = self._pieces[0][1].block
+            block.lines += 1
+            self.lines.append(Line(block, self._pieces, self._tags))
             self._pieces, self._tags = [], 0
 
     def _end(self, tag: str) -> None:

@@ -37,6 +37,9 @@ LAYOUTS = {
     "form around all": f"<form>{MENU}<div>{BODY}</div><button>Go</button></form><form><p>{OTHER}</p></form>",
     "sections": f"{MENU}<div><h1>Title</h1><section><p>{BLOCKS[0]}<p>{BLOCKS[1]}</section>"
     f"<section><p>{BLOCKS[2]}<p>{BLOCKS[3]}</section><section><p>{BLOCKS[4]}</section></div>{MENU}",
+    "wrapped paragraphs": f"{MENU}<div><h1>Title</h1>{PARAGRAPHS.replace('<p>', '<div><p>').replace('</p>', '</div>')}",
+    "longer replies": f'<div class="a no-ads">{BODY}</div><div class="b"><p>{prose(5, 200)}<p>{prose(6, 200)}</div>',
+    "inserts": f'<article>{BODY.replace("<p>Short", "<div class=x9>Buy now</div><p>Short")}<article>{OTHER}</article>',
     "flat": f"<title>x</title>{MENU}{BODY}{MENU}<div>(c) us</div>",
     "hidden parts": f'<div>{BODY}<p hidden>{OTHER}</p><div style="DISPLAY: none"><p>{OTHER}</div><!-- <p>{OTHER} -->'
     f'<script>a = "</p>{OTHER}"</script><style>p {{}}</style><noscript><p>{OTHER}</p></noscript>{MENU}</div>',
