@@ -186,7 +186,8 @@ def backfill(
     """Rebuild the index store after a change of the rules, from a time on or as far back as no reading has expired."""
     tables = ServiceTables.under(spark, lake)
     since = max(filter(None, (since, archive.complete_from(tables.archive))), default=None)
-    readings = stores.whole_windows(tables.archive.read_between(since.date() if since else date.min), since, until, period)
+    archived = tables.archive.read_between(since.date() if since else date.min)
+    readings = stores.whole_windows(archived, since, until, period)
     stores.backfill_windows(tables.windows, readings, rules, period)
 
 
@@ -261,14 +262,18 @@ def convert_exports(spark: SparkSession, files: str, pattern: str | None, output
 
 
 @job
-def load_exports(spark: SparkSession, files: str, pattern: str | None, table: str, quarantine: str, rules: Rules) -> None:
+def load_exports(
+    spark: SparkSession, files: str, pattern: str | None, table: str, quarantine: str, rules: Rules
+) -> None:
     """Load a folder of export files into one typed table."""
     loaded, unreadable = StoredTable(spark, table), StoredTable(spark, quarantine)
     exports.load_files(_exports(spark, files, pattern), rules, loaded, unreadable)
 
 
 @job
-def fuse_exports(spark: SparkSession, files: str, pattern: str | None, tables: str, output: str, report: str, rules: Rules) -> None:
+def fuse_exports(
+    spark: SparkSession, files: str, pattern: str | None, tables: str, output: str, report: str, rules: Rules
+) -> None:
     """Fuse a folder of export files into a folder of CSV files."""
     devices = Catalog(spark, tables).table("devices")
     exports.fuse_to_csv(_exports(spark, files, pattern), devices, rules, output, StoredTable(spark, report))

@@ -75,7 +75,7 @@ OPTIONS = {
         "default": GUARDED_WATERMARK.max_lead_seconds,
     },
     "documents": {
-        "help": "keep the archive and the indices in a document store: <format>?<options>, such as json?path=/data/docs",
+        "help": "a document store for the archive and the indices: <format>?<options>, such as json?path=/data/docs",
         "type": connector,
         "default": None,
     },
@@ -85,7 +85,7 @@ OPTIONS = {
     "topics": {"help": "topics to show, by default all", "nargs": "+", "default": None},
     "instances": {"help": "instances to show, by default all", "nargs": "+", "default": None},
     "grace": {"help": "seconds for which readers may still use a replaced folder", "type": int, "default": 86_400},
-    "free_space": {"help": "remove the folders that this run wrote and replaced", "action": "store_true", "default": False},
+    "free_space": {"help": "remove what this run wrote and then replaced", "action": "store_true", "default": False},
     "period": {"help": "averaging period, as <seconds>[/<expected values>]", "type": period, "default": FIVE_MINUTES},
     "rules": {"help": "folder with measure_rules and aqi_bands, to replace the standard rules", "default": None},
 }

@@ -55,7 +55,8 @@ def middle_of_counts(counted: DataFrame, keys: Sequence[str], value: str) -> Dat
     """For values with their ``count``: each group's ``size``, and as ``middle`` the three around rank size // 2."""
     group, size, reached = Window.partitionBy(*keys), F.col("size"), F.col("reached")
     at_ranks = (F.min(F.when(reached > F.floor(size / 2) + shift, F.col(value))) for shift in (-1, 0, 1))
-    ranked = counted.withColumns({"size": F.sum("count").over(group), "reached": F.sum("count").over(group.orderBy(value))})
+    rows = F.sum("count")
+    ranked = counted.withColumns({"size": rows.over(group), "reached": rows.over(group.orderBy(value))})
     return ranked.groupBy(*keys, "size").agg(F.array(*at_ranks).alias("middle"))
 
 

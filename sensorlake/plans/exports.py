@@ -139,4 +139,5 @@ def _filled_counts(stage: str, counted: Column | bool = True) -> Column:
     """An aggregate with an entry per measure: how many of the counted rows there are, and how many have it."""
     total, name = F.count_if(F.lit(counted)).alias("total_rows"), F.lit(stage).alias("stage")
     filled = {column: F.count_if(is_present(column) & counted).alias("filled_rows") for column in MEASURE_COLUMNS}
-    return F.array(*(F.struct(name, F.lit(column).alias("column_name"), total, rows) for column, rows in filled.items()))
+    entries = (F.struct(name, F.lit(column).alias("column_name"), total, rows) for column, rows in filled.items())
+    return F.array(*entries)

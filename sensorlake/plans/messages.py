@@ -139,7 +139,8 @@ def publish_csv(
     is_sent, identity = F.col("status") == "sent", ("station_id", "payload") if per_station else ("file_id", "payload")
     refused = lines.where(~is_sent).select("file_id", "line_no", "station_id", "status", "skipped_line")
     skipped.upsert(refused, ["file_id"], replacing=files)
-    topic.publish(lines.where(is_sent).withColumns({"message_id": F.xxhash64(*identity), "sent_at": F.col("event_time")}))
+    envelope = {"message_id": F.xxhash64(*identity), "sent_at": F.col("event_time")}
+    topic.publish(lines.where(is_sent).withColumns(envelope))
     return lines
 
 

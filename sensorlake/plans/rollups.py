@@ -45,7 +45,8 @@ class MetricRollups:
 
     def read(self, seconds: int, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The summaries of one length, by default all, else those that start in a closed range of time."""
-        rows = self.tables[seconds].read_between(as_utc(start or datetime.min).date(), as_utc(end or datetime.max).date())
+        first, last = as_utc(start or datetime.min).date(), as_utc(end or datetime.max).date()
+        rows = self.tables[seconds].read_between(first, last)
         if start:
             rows = rows.where(F.col("period_start") >= as_utc(start))
         if end:

@@ -91,8 +91,10 @@ class LakeSnapshots:
         """Replace the ``metric_snapshot``, and append its samples unless those of a later one are there already."""
         fresh_from = as_utc(as_of) - _STALE
         self._update_last_windows(archive, windows, fresh_from)
-        self.current.replace(_with_newest(self.last_windows.read(), archive.read_between(fresh_from.date()), rules, as_of))
-        self.samples.append(with_sample_date(as_samples(self.current.read(), as_of)), Progress("snapshot", epoch_micros(as_of)))
+        readings = archive.read_between(fresh_from.date())
+        self.current.replace(_with_newest(self.last_windows.read(), readings, rules, as_of))
+        samples = with_sample_date(as_samples(self.current.read(), as_of))
+        self.samples.append(samples, Progress("snapshot", epoch_micros(as_of)))
 
     def _update_last_windows(self, archive: Store, windows: Store, closed_by: datetime) -> None:
         """Of stored tables, read only the dates that changed since the last snapshot or were not over by then."""

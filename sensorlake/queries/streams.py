@@ -88,7 +88,10 @@ def stream_aqi_across_restarts(spark: SparkSession, folder: str, restarts: Seque
 
 
 def stream_clock_guard(
-    spark: SparkSession, folder: str, deliveries: Sequence[datetime] = DELIVERIES, watermark: Watermark = GUARDED_WATERMARK
+    spark: SparkSession,
+    folder: str,
+    deliveries: Sequence[datetime] = DELIVERIES,
+    watermark: Watermark = GUARDED_WATERMARK,
 ) -> DataFrame:
     """Replay the archive in deliveries through the guard against fast clocks, and return its verdicts.
 
@@ -97,10 +100,12 @@ def stream_clock_guard(
     catalog, run, runner = _prepare(spark, folder, "clock_guard")
     guard, number = ClockGuard.under(spark, run), _delivery("stored_at", deliveries)
     for delivery in range(1, len(deliveries) + 2):
-        catalog.table("raw_readings").where(number == delivery).write.mode("append").parquet(f"{run}/raw_readings.parquet")
+        delivered = catalog.table("raw_readings").where(number == delivery)
+        delivered.write.mode("append").parquet(f"{run}/raw_readings.parquet")
         wait_for(guard.start(Catalog(spark, run).stream("raw_readings"), runner, watermark))
     logger.info("set aside %s", guard.set_aside())
-    return guard.verdicts.read().select("reading_id", "station_id", number.alias("delivery"), "verdict", "late_without_guard")
+    verdicts = guard.verdicts.read().withColumn("delivery", number)
+    return verdicts.select("reading_id", "station_id", "delivery", "verdict", "late_without_guard")
 
 
 def stream_air_dashboard_feed(

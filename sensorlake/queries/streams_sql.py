@@ -85,7 +85,8 @@ delivered AS (
     FROM readings)
 SELECT reading_id, station_id, delivery,
     CASE WHEN event_time IS NULL THEN 'no_time' WHEN ahead THEN 'ahead'
-        WHEN closes_at <= (SELECT max(event_time) FROM delivered WHERE delivery < own.delivery AND NOT ahead) THEN 'late'
+        WHEN closes_at <= (SELECT max(event_time) FROM delivered WHERE delivery < own.delivery AND NOT ahead)
+            THEN 'late'
         ELSE 'accepted' END AS verdict,
     coalesce(closes_at <= (SELECT max(event_time) FROM delivered WHERE delivery < own.delivery), false)
         AS late_without_guard
@@ -97,7 +98,8 @@ timed AS (
         max(event_time) OVER (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) frontier
     FROM messages WHERE event_time IS NOT NULL),
 counted AS (
-    SELECT * FROM timed WHERE coalesce(time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 10 MINUTE > frontier, true)),
+    SELECT * FROM timed
+    WHERE coalesce(time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 10 MINUTE > frontier, true)),
 scrapes AS (
     SELECT ts, (SELECT max(event_time) - INTERVAL 5 MINUTE FROM timed WHERE arrived_at <= ts) AS closed_by
     FROM generate_series(TIMESTAMP '2025-04-05 02:00:00', TIMESTAMP '2025-04-05 04:00:00', INTERVAL 15 SECOND) s(ts)),

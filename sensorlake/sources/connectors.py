@@ -55,7 +55,8 @@ class DocumentCollection:
             self._folder().create()
 
     def append(self, rows: DataFrame, progress: Progress) -> bool:
-        documents = rows.withColumn("_id", F.to_json(F.struct(*self.keys), _EXACT_TIMES)).write.format(self.store.format)
+        identity = F.to_json(F.struct(*self.keys), _EXACT_TIMES)
+        documents = rows.withColumn("_id", identity).write.format(self.store.format)
         if not self._has_files():
             documents.mode("append").options(**self.store.options, collection=self.name).save()
             return True
@@ -68,7 +69,8 @@ class DocumentCollection:
         return True
 
     def read(self) -> DataFrame:
-        options = self._file_options(self._folder().path) if self._has_files() else {**self.store.options, "collection": self.name}
+        in_database = {**self.store.options, "collection": self.name}
+        options = self._file_options(self._folder().path) if self._has_files() else in_database
         return Connector(self.store.format, options).read(self.spark, self.schema).select(*self.schema.names)
 
     def read_between(self, first: date, last: date = date.max) -> DataFrame:

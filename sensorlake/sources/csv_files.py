@@ -60,7 +60,8 @@ def write_station_csv(fused: DataFrame, rules: Rules, folder: str, lines_per_fil
     """
     time, keys = format_event_time("reading_time"), ["station_id", "period"]
     measures = (F.col(column).alias(name) for column, name in rules.wire_names.items())
-    lines = fused.select("station_id", F.substring_index(time, " ", 1).alias("period"), time.alias(TIME_NAME), *measures)
+    day = F.substring_index(time, " ", 1)
+    lines = fused.select("station_id", day.alias("period"), time.alias(TIME_NAME), *measures)
     lines, crowded, _ = split_crowded(lines, keys, lines_per_file)
     if crowded is not None:
         minute = F.translate(F.substring_index(TIME_NAME, ":", 2), " :", "T")

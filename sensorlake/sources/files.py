@@ -51,10 +51,13 @@ def read_export_folder(spark: SparkSession, folder: str, pattern: str | None = N
     return read_folder(spark, folder, pattern or EXPORT_PATTERN)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, default_station: int = 0, pattern: str | None = None) -> DataFrame:
+def read_csv_folder(
+    spark: SparkSession, folder: str, default_station: int = 0, pattern: str | None = None
+) -> DataFrame:
     """CSV files with the station that a ``station_id=<n>`` part of their path names."""
     path = F.concat(F.lit(f"/{folder}/"), "file_name")
-    station = F.coalesce(F.regexp_extract(path, r".*/station_id=(-?\d+)/", 1).try_cast("bigint"), F.lit(default_station))
+    named = F.regexp_extract(path, r".*/station_id=(-?\d+)/", 1).try_cast("bigint")
+    station = F.coalesce(named, F.lit(default_station))
     files = read_folder(spark, folder, pattern or CSV_PATTERN).withColumn("station_id", station)
     return files.withColumn("file_id", F.xxhash64("station_id", "file_name"))
 

@@ -155,7 +155,8 @@ class StoredTable:
                 rows = replacing = materialize(rows)
                 dates = self.dates_in(rows) if self.date_column else None
             replaced = replacing.select(*keys).distinct()
-            touched = self._folders_holding(self._scan(base, base.folders_of(dates)).join(replaced, [*keys], "left_semi"))
+            stored = self._scan(base, base.folders_of(dates))
+            touched = self._folders_holding(stored.join(replaced, [*keys], "left_semi"))
         if touched:
             others = self._scan(base, touched).drop("write").join(replaced, [*keys], "left_anti")
             rows = rows.unionByName(others, allowMissingColumns=True)
@@ -183,8 +184,10 @@ class StoredTable:
         return sum(map(self._root.remove_own, self._retired(grace_seconds)))
 
     def _retired(self, grace_seconds: float) -> list[str]:
-        notes = (json.loads(self._root.read_text(f"retired/{name}")) for name in self._root.names_in("retired") if name.endswith(".json"))
-        folders = {f"data/{folder}" for note in notes if note["at"] <= time.time() - grace_seconds for folder in note["folders"]}
+        names = (name for name in self._root.names_in("retired") if name.endswith(".json"))
+        notes = (json.loads(self._root.read_text(f"retired/{name}")) for name in names)
+        deadline = time.time() - grace_seconds
+        folders = {f"data/{folder}" for note in notes if note["at"] <= deadline for folder in note["folders"]}
         return sorted(filter(self._root.exists, folders))
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,7 +72,8 @@ class DashboardFeed:
         self.windows.create(closed.schema)
         self.samples.create(self._as_samples(scrapes).schema)
         self.state.create(_as_state(nothing, totals, scrapes).schema)
-        return runner.each_cached_batch("feed", readings, side_by_side(archiving(readings, self.archive), self._advance))
+        outputs = side_by_side(archiving(readings, self.archive), self._advance)
+        return runner.each_cached_batch("feed", readings, outputs)
 
     def scrape_until(self, end: datetime) -> None:
         """While the stream is stopped, write the scrapes up to a time by which all messages are known to be in."""
@@ -101,7 +102,8 @@ class DashboardFeed:
             scrapes = materialize(self._scrapes(changes, scraped, horizon), folder)
             self.windows.append(closed, progress)
             self.samples.append(self._as_samples(scrapes), progress)
-            unclosed, last = totals.where(F.isnull("closed_at")).drop("closed_at"), scrapes.where(F.col("step") == horizon)
+            unclosed = totals.where(F.isnull("closed_at")).drop("closed_at")
+            last = scrapes.where(F.col("step") == horizon)
             self.state.replace(_as_state(waiting.where(arrival > horizon), unclosed, last), None, base, progress)
 
     def _last_step(self, complete_until: int | None) -> int | None:

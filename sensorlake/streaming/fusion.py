@@ -37,7 +37,8 @@ class LiveFusion:
 
     def readings(self, dates: Dates | None = None) -> DataFrame:
         """The fused readings of some dates, or all: each particulate row's last revision, if it is complete."""
-        return fusion.complete_readings(_last_revisions(self.revisions.read(dates=dates)).drop("revision", "reading_date"))
+        current = _last_revisions(self.revisions.read(dates=dates))
+        return fusion.complete_readings(current.drop("revision", "reading_date"))
 
     def compact(self, dates: Dates | None = None) -> None:
         """Forget all superseded revisions. The stream forgets most of them whenever it merges its writes."""

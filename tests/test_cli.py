@@ -116,7 +116,8 @@ def test_the_file_chain_gives_the_same_messages_on_any_cluster(spark, run, writt
     for partitions in ("1", "4", "200"):
         with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
             run(f"fuse-exports --files @/exports --tables @ --output @/csv{partitions} --report @/report")
-            run(f"publish-csv --files @/csv{partitions} --topic @/topic{partitions} --quarantine @/skipped --as-of {at().date()}")
+            places = f"--files @/csv{partitions} --topic @/topic{partitions} --quarantine @/skipped"
+            run(f"publish-csv {places} --as-of {at().date()}")
     assert written("topic1") == written("topic4") == written("topic200")
     assert written("topic1", "arrived_at") == [(at(15 * number),) for number in range(ROWS)]
 

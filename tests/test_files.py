@@ -16,7 +16,8 @@ from tests.support import assert_matches_sql, at, frame, table_records, tuples
 @pytest.fixture
 def unpacked(folder, tmp_path):
     """The two tables of files as folders, beside the rules."""
-    for table, name in {"export_files": "{file_id:09}.json", "csv_files": "station_id={station_id}/{file_id}.csv"}.items():
+    names = {"export_files": "{file_id:09}.json", "csv_files": "station_id={station_id}/{file_id}.csv"}
+    for table, name in names.items():
         for file in table_records(folder, table):
             path = tmp_path / table / name.format(**file)
             path.parent.mkdir(parents=True, exist_ok=True)
@@ -74,7 +75,8 @@ def test_every_file_is_read_or_reported_under_the_same_name_in_any_folder(spark,
             (folder / name).write_text("{}")
         (folder / "empty.json").touch()
         listings.append(tuples(read_export_folder(spark, str(folder)), "file_name", "body", "skipped", "file_id"))
-    expected = [(name, "{}", False) for name in read] + [(name, None, True) for name in skipped] + [("empty.json", "", False)]
+    expected = [(name, "{}", False) for name in read] + [(name, None, True) for name in skipped]
+    expected += [("empty.json", "", False)]
     assert listings[0] == listings[1] and [row[:3] for row in listings[0]] == sorted(expected)
 
 

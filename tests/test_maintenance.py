@@ -100,7 +100,8 @@ def test_readings_are_merged_by_identity_whatever_their_stamp(spark, windows):
 def test_copies_count_once_each_whether_they_are_compacted_before_or_after_a_merge(spark, stored, windows):
     for reading_ids in ([5, 6], [1], [9]):
         for reading_id in reading_ids:
-            stored.append(readings(spark, (at(), at(), 10.0)).withColumn("reading_id", F.lit(reading_id).cast("bigint")))
+            copy = readings(spark, (at(), at(), 10.0))
+            stored.append(copy.withColumn("reading_id", F.lit(reading_id).cast("bigint")))
         if reading_ids != [9]:
             archive.compact_archive(stored)
         stores.merge_into_history(windows, stored.read(), STANDARD_RULES)
@@ -115,14 +116,18 @@ def test_a_late_reading_revises_a_compacted_window_but_not_an_expired_one(spark,
     stores.backfill_windows(windows, stored.read(), STANDARD_RULES)
     assert (archive.compact_archive(stored), archive.apply_retention(stored, at(days=41))) == (2, 1)
     stored.append(readings(spark, *((time, at(days=42), 402.0) for time in (at(1), at(2), at(days=40)))))
-    stores.revise_windows(windows, stored.read(), at(days=42), STANDARD_RULES, complete_from=archive.complete_from(stored))
-    assert tuples(windows.read(), "merge_action", "reading_count", "pm2_5_mean") == [("kept", 1, 6), ("updated", 18, 28)]
+    cutoff = archive.complete_from(stored)
+    stores.revise_windows(windows, stored.read(), at(days=42), STANDARD_RULES, complete_from=cutoff)
+    revised = tuples(windows.read(), "merge_action", "reading_count", "pm2_5_mean")
+    assert revised == [("kept", 1, 6), ("updated", 18, 28)]
 
 
 @pytest.mark.parametrize("writes_before_the_stop", [1, 2, 3, 4])
-def test_a_night_can_stop_after_any_write_and_frees_what_it_deleted(spark, stored, windows, monkeypatch, writes_before_the_stop):
-    rows = [(at(), at(), 1.0), *[(at(days=40), at(days=40), 3.0)] * 2, (None, at(), 5.0), (at(days=40), at(days=50), 9.0)]
-    incoming, commit, writes = readings(spark, *rows).drop("event_date"), StoredTable._commit, iter(range(writes_before_the_stop))
+def test_a_night_can_stop_after_any_write_and_frees_space(spark, stored, windows, monkeypatch, writes_before_the_stop):
+    rows = [(at(), at(), 1.0), *[(at(days=40), at(days=40), 3.0)] * 2]
+    rows += [(None, at(), 5.0), (at(days=40), at(days=50), 9.0)]
+    incoming = readings(spark, *rows).drop("event_date")
+    commit, writes = StoredTable._commit, iter(range(writes_before_the_stop))
 
     def night():
         return run_night(stored, windows, STANDARD_RULES, at(days=41), incoming=incoming, free_space=True)

@@ -113,6 +113,7 @@ def test_histograms_shuffle_bins_and_not_values(plan_of):
 
 def test_the_service_reads_each_message_once(spark, sample_folder, tmp_path):
     catalog, tables = Catalog(spark, sample_folder), ServiceTables.under(spark, tmp_path)
-    query = start_service(catalog.stream("sensor_messages"), STANDARD_RULES, tables, StreamRunner(f"{tmp_path}/progress"))
+    runner = StreamRunner(f"{tmp_path}/checkpoints")
+    query = start_service(catalog.stream("sensor_messages"), STANDARD_RULES, tables, runner)
     wait_for(query)
     assert sum(batch.numInputRows for batch in query.recentProgress) == catalog.table("sensor_messages").count()

@@ -88,7 +88,11 @@ def shuffled(rows):
 
 def test_the_service(spark, feed, odd, messages):
     tables = service.ServiceTables.under(spark, feed.path)
-    feed.run("sensor_messages", messages, lambda rows: [service.start_service(rows, STANDARD_RULES, tables, feed.runner)])
+
+    def start(rows):
+        return [service.start_service(rows, STANDARD_RULES, tables, feed.runner)]
+
+    feed.run("sensor_messages", messages, start)
 
     assert_matches_sql(tables.windows.read(), odd, streams_sql.STREAM_AQI_SERVICE)
     archived = tables.archive.read().withColumnRenamed("reading_id", "message_id")
@@ -220,7 +224,8 @@ def test_the_service_sets_fast_clocks_and_late_messages_aside(spark, feed):
 
 
 def test_the_clock_guard_keeps_its_frontier_across_a_crash(spark, feed):
-    times = [(at(), at(days=365)), (at(300), at(600)), (at(), None), (at(700), at(299)), (at(700), at(300)), (at(), at(301))]
+    times = [(at(), at(days=365)), (at(300), at(600)), (at(), None)]
+    times += [(at(700), at(299)), (at(700), at(300)), (at(), at(301))]
     rows = [{"reading_id": n, "stored_at": stored, "event_time": time} for n, (stored, time) in enumerate(times)]
     guard = ClockGuard.under(spark, feed.path)
     feed.run("raw_readings", rows, lambda rows: [guard.start(rows, feed.runner)])
@@ -243,7 +248,8 @@ def test_the_dashboard_feed_does_not_depend_on_batches(spark, feed, odd, message
     scrapes = scraped_values(live.samples.read(), STANDARD_RULES)
     assert_matches_sql(scrapes, odd, streams_sql.STREAM_AIR_DASHBOARD_FEED)
     assert live.samples.read().count() == 28 * scrapes.count()
-    assert_matches_sql(live.archive.read().withColumnRenamed("reading_id", "message_id"), odd, streams_sql.STREAM_RAW_ARCHIVE)
+    archived = live.archive.read().withColumnRenamed("reading_id", "message_id")
+    assert_matches_sql(archived, odd, streams_sql.STREAM_RAW_ARCHIVE)
     windows = tuples(live.windows.read(), "station_id", "window_start")
     assert len(windows) == len(set(windows)) > 0
     assert metrics.dashboard_air_status(spark, str(feed.path), end).count() > 0

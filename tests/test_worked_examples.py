@@ -29,7 +29,8 @@ def test_the_plain_index_loses_pollutants_that_the_corrected_one_keeps(spark):
 def test_equal_readings_on_a_band_edge_get_its_index(spark, pollutant):
     edges = [edge for band in STANDARD_RULES.bands[pollutant.name] for edge in (band[0::2], band[1::2])]
     values = {index: round(float(edge) * pollutant.mean_divisor, 6) for edge, index in edges}
-    valid = {index: value for index, value in values.items() if value <= STANDARD_RULES.measure(pollutant.measure).max_valid}
+    greatest = STANDARD_RULES.measure(pollutant.measure).max_valid
+    valid = {index: value for index, value in values.items() if value <= greatest}
     rows = readings(spark, [{"station_id": index, pollutant.measure: value} for index, value in valid.items()] * 20)
     assert tuples(window_indices(rows, STANDARD_RULES), "station_id", "aqi_max") == [(index, index) for index in valid]
 

@@ -129,7 +129,8 @@ def test_only_a_good_scrape_ends_an_outage(spark, given):
 
 
 def test_series_that_are_written_alike_are_summed_apart(spark, given):
-    rows = samples("m", {0: 1}, a="x,b=y") + samples("m", {1: 2}, a="x", b="y") + samples("m", {1: 2}, b="y", a="x", c="")
+    rows = samples("m", {0: 1}, a="x,b=y") + samples("m", {1: 2}, a="x", b="y")
+    rows += samples("m", {1: 2}, b="y", a="x", c="")
     assert tuples(metrics.sum_series(spark, given(metric_samples=rows)), "step", "live_series", "total") == [
         (at(0), 1, 1),
         *((at(second), 2, 3) for second in range(15, 301, 15)),
