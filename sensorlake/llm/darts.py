@@ -38,7 +38,8 @@ class WeightedSets(NamedTuple):
         counts = np.ceil(self.weights).astype(np.int64)
         levels = ranges(0, counts)
         strips = combine(np.repeat(self.elements, counts), levels.view(np.uint64))
-        return WeightedSets(strips, np.minimum(np.repeat(self.weights, counts) - levels, 1), bounds_of(counts)[self.bounds])
+        widths = np.minimum(np.repeat(self.weights, counts) - levels, 1)
+        return WeightedSets(strips, widths, bounds_of(counts)[self.bounds])
 
 
 def weighted_shingles(texts: pa.Array, size: int) -> WeightedSets:

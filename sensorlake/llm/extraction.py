@@ -124,7 +124,8 @@ def _article(page: Page, blocks: list[Block], dense: list[bool]) -> list[Block]:
     """The dense blocks of the main division, with the running text around them and the headline above."""
     divisions = _main_divisions(page, blocks, dense)
     inside, declared = _within(page, divisions), any(element.tag == "article" for element in divisions)
-    core, text_by_style = [place for place, block in enumerate(blocks) if dense[place] and block.element in inside], Counter()
+    core = [place for place, block in enumerate(blocks) if dense[place] and block.element in inside]
+    text_by_style = Counter()
     for place in core:
         text_by_style[_style(blocks[place].element)] += len(blocks[place].text)
     least_text = _INSERT_SHARE * text_by_style.total()

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import pack
 from sensorlake.llm.darts import band_keys, dart_signatures, weighted_shingles
-from sensorlake.llm.frames import annotate, map_texts, spare_name, stage, working_folder
+from sensorlake.llm.frames import annotate, map_texts, spare_name, stage
 from sensorlake.llm.linking import shared_buckets, similarity_classes
+from sensorlake.sources.workspace import working_folder
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,8 @@ def _digest(text_column: str) -> Column:
 
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     """For each distinct text, its digest as ``key``, its ``class_id``, and whether it ``leads`` the class."""
-    texts = docs.select(_digest(text_column).alias("key"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    with working_folder(docs) as folder:
+    texts = docs.select(_digest(text_column), id_column, text_column).toDF("key", "id", "text")
+    with working_folder(docs.sparkSession) as folder:
         # Equal texts become one node before the shuffle, so that copies fill no bucket.
         nodes = stage(
             texts.withColumn("bands", map_texts("text", similarity.band_lists, "array<bigint>"))
@@ -95,8 +96,9 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
             folder,
         )
         classes = similarity_classes(members, sets, similarity.threshold, similarity.block_elements, folder)
-        labelled = nodes.join(classes, "node", "left").select("key", "id", F.coalesce("component", "node").alias("class"))
+        labelled = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
         rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
         leaders = stage(labelled.groupBy("class").agg(F.min(rank).alias("leader")), folder)
         led = labelled.join(leaders, "class")
-        return stage(led.select("key", F.col("leader.id").alias("class_id"), (led["key"] == led["leader.key"]).alias("leads")))
+        leads = F.col("key") == F.col("leader.key")
+        return stage(led.select("key", F.col("leader.id").alias("class_id"), leads.alias("leads")))

@@ -70,7 +70,7 @@ class ForestIndex:
         asking = _usable(queries, id_column, vector_column).where(F.size("vector") == self.dimension)
         vector_type = asking.schema["vector"].dataType.simpleString()
         probes = (
-            asking.mapInArrow(probe, f"id BIGINT, vector {vector_type}, leaves ARRAY<BIGINT>, first BIGINT, parts BIGINT")
+            asking.mapInArrow(probe, f"id BIGINT, vector {vector_type}, leaves ARRAY<LONG>, first LONG, parts LONG")
             .withColumn("block", F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1)))
             .drop("first", "parts")
         )
@@ -177,7 +177,13 @@ def _rerank(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.R
 
 
 def _nearest(
-    ids: np.ndarray, leaves: np.ndarray, vectors: np.ndarray, own: int, wanted: np.ndarray, query: np.ndarray, count: int
+    ids: np.ndarray,
+    leaves: np.ndarray,
+    vectors: np.ndarray,
+    own: int,
+    wanted: np.ndarray,
+    query: np.ndarray,
+    count: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.searchsorted(leaves, wanted)
     places = ranges(starts, np.searchsorted(leaves, wanted, "right") - starts)

@@ -46,7 +46,8 @@ def pack_documents(
     """
     if capacity < 1 or group_rows < 1:
         raise ValueError("capacity and group_rows must be positive")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(load_vocabulary(tokenizer_path, special_tokens_as_text)))
+    loaded = load_vocabulary(tokenizer_path, special_tokens_as_text)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(loaded))
     if position_column is None:
         position = F.xxhash64(id_column, text_column)
         group = F.pmod(position, F.lit(docs.count() // group_rows + 1))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from sensorlake.llm.arrays import owners, run_bounds, slices, unpack
-from sensorlake.llm.frames import annotate, stage, stage_with, working_folder
+from sensorlake.llm.frames import annotate, stage, stage_with
 from sensorlake.llm.suffixes import anchored_segments, classify_windows
+from sensorlake.sources.workspace import working_folder
 
 _PIECE_WINDOWS = 1 << 14
 _ANCHORED_BYTES = 1 << 17
@@ -52,7 +53,7 @@ def remove_repeats(
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("bytes") - length, F.lit(_PIECE_WINDOWS))))
         .select("key", F.col("offset").cast("bigint"), _cut("offset", F.lit(_PIECE_WINDOWS + length - 1)))
     )
-    with working_folder(docs) as folder:
+    with working_folder(docs.sparkSession) as folder:
         grams = sorted({max(1, length // 6), length - length // 6, length})
         covered = _covered_ranges(pieces, grams, array_bytes, folder)
         ranges = stage(covered.groupBy("key").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("ranges")))
@@ -97,7 +98,8 @@ def _shared_segments(pieces: DataFrame, length: int, gram: int, folder: str) ->
             yield pa.record_batch({"key": rows["key"].take(piece), "offset": rows["offset"].take(piece), **found})
 
     numbers = ", ".join(f"{name} BIGINT" for name in ("offset", "start", "size", "anchor", "picks"))
-    anchored = stage(pieces.mapInArrow(anchor, f"key {pieces.schema['key'].dataType.simpleString()}, {numbers}"), folder)
+    key_type = pieces.schema["key"].dataType.simpleString()
+    anchored = stage(pieces.mapInArrow(anchor, f"key {key_type}, {numbers}"), folder)
     # Once both sides are tables, adaptive execution can split a hot anchor's side of the join.
     shared = stage(anchored.groupBy("anchor").agg(F.sum("picks").alias("picks")).where(F.col("picks") > 1), folder)
     wanted = (
@@ -116,7 +118,8 @@ def _shared_segments(pieces: DataFrame, length: int, gram: int, folder: str) ->
 
 def _crowded_anchors(segments: DataFrame, limit: int, folder: str) -> tuple[DataFrame, int]:
     sizes = segments.select("anchor", "digest", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("size"))
-    return stage_with(sizes.where(F.col("size") > limit).select("anchor", F.lit(True).alias("crowded")), F.count("*"), folder)
+    crowded = sizes.where(F.col("size") > limit).select("anchor", F.lit(True).alias("crowded"))
+    return stage_with(crowded, F.count("*"), folder)
 
 
 def _search(segments: pa.Table, length: int) -> pa.Table:

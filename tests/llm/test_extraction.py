@@ -20,7 +20,7 @@ PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS)
 BODY = f"<h1>Title</h1>{PARAGRAPHS}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(8)) + "</ul>"
 OTHER = prose(9, 25)
-REPLIES = "".join(f'<div><div><a href="/u">user{n}</a> <span>May {n}</span></div><p>{prose(n, 50)}</p></div>' for n in range(9))
+REPLIES = "".join(f'<div><div><a href="/u">user{n}</a> <i>May {n}</i></div><p>{prose(n, 50)}</div>' for n in range(9))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title</h1></header>"
@@ -53,7 +53,8 @@ def test_the_article_is_found_whole_and_alone(page):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p>\n a&amp;b &lt;p&gt;\t&#233;&#x20AC; <b>bo</b>ld <a href=x>link</a> in a sentence.<ul><li>x<li>y</ul>"
+    page = "<article><p>\n a&amp;b &lt;p&gt;\t&#233;&#x20AC; <b>bo</b>ld <a href=x>link</a> in a sentence."
+    page += "<ul><li>x<li>y</ul>"
     assert main_text(page) == "a&b <p> é€ bold link in a sentence.\nx\ny"
 
 
@@ -86,7 +87,8 @@ def test_odd_pages(spark):
 
 
 def test_query_returns_the_articles_of_the_sample_pages(spark, sample_folder):
-    found, pages = by_id(queries.page_texts(spark, sample_folder), "page_id"), sample_rows(sample_folder, "pages", "page_id")
+    found = by_id(queries.page_texts(spark, sample_folder), "page_id")
+    pages = sample_rows(sample_folder, "pages", "page_id")
     assert found.keys() == pages.keys()
     for page_id, page in pages.items():
         blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import queries
 from sensorlake.llm.language_id import corrected_shares, train_language_filters
-from tests.llm.support import by_id, documents, prose, sample_rows
+from tests.llm.support import by_id, documents, sample_rows
 from tests.support import frame, tuples
 
 ALPHABETS = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx", "абв", "日本語"]
@@ -21,7 +21,8 @@ def sample(alphabet, seed, words=60):
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(alphabet, sample(alphabet, seed)) for alphabet in ALPHABETS for seed in range(20)]
-    return frame(spark, "lang STRING, text STRING", [*rows, (None, "zzz"), ("abc", None), ("abc", sample("def", 0, 30))])
+    rows += [(None, "zzz"), ("abc", None), ("abc", sample("def", 0, 30))]
+    return frame(spark, "lang STRING, text STRING", rows)
 
 
 def test_more_languages_than_a_byte_has_bits(spark, labelled):
@@ -49,4 +50,5 @@ def test_empty_tables(spark, labelled):
 def test_query_is_accurate_on_held_out_documents(spark, sample_folder):
     found, docs = by_id(queries.document_languages(spark, sample_folder)), sample_rows(sample_folder)
     assert found.keys() == docs.keys() and all(0 <= row["score"] <= 1 for row in found.values())
-    assert np.mean([row["lang_pred"] == docs[doc_id]["lang"] for doc_id, row in found.items() if row["held_out"]]) >= 0.98
+    held_out = (row for row in found.values() if row["held_out"])
+    assert np.mean([row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in held_out]) >= 0.98

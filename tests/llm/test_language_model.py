@@ -67,8 +67,10 @@ def test_good_turing_frees_the_mass_of_the_singletons():
 @pytest.mark.parametrize(("order", "shard_keys"), [(1, 10**6), (2, 500), (3, 1500), (4, 10**6)])
 def test_scores_match_the_textbook_recursion(spark, order, shard_keys):
     training = [*zipf_texts(1, 80), None, "", "É é E\te\x0bE e", "x" * 99, *["same again"] * 9]
-    texts = [*training[::3], *zipf_texts(2, 20, 300), None, " \n", "same same", "x" * 98 + "y", " ".join(zipf_texts(3, 40))]
-    model, textbook = train_katz_model(documents(spark, training), order, shard_keys=shard_keys), TextbookKatz(training, order)
+    texts = [*training[::3], *zipf_texts(2, 20, 300), " ".join(zipf_texts(3, 40))]
+    texts += [None, " \n", "same same", "x" * 98 + "y"]
+    model = train_katz_model(documents(spark, training), order, shard_keys=shard_keys)
+    textbook = TextbookKatz(training, order)
     scores = [score for _, score in tuples(model.score(documents(spark, texts)), "doc_id", "score")]
     assert scores == pytest.approx([textbook.score(text) for text in texts], rel=1e-9)
     for context in list(textbook.successors)[:40]:

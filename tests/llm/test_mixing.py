@@ -1,5 +1,6 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,8 @@ from tests.support import frame, tuples
 
 def corpus(spark, sizes):
     sources = [source for source, size in sizes.items() for _ in range(size)]
-    return frame(spark, "doc_id BIGINT, text STRING, source STRING", [(n, None, name) for n, name in enumerate(sources)])
+    rows = [(doc_id, None, source) for doc_id, source in enumerate(sources)]
+    return frame(spark, "doc_id BIGINT, text STRING, source STRING", rows)
 
 
 def assert_fair(order, weights):
@@ -27,14 +29,16 @@ def assert_fair(order, weights):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=9))
 def test_periods_are_fair_and_can_be_repeated(shares):
-    order = [source for _, source in sorted((slot, n) for n, slots in enumerate(period_slots(shares)) for slot in slots)]
+    turns = sorted((slot, source) for source, slots in enumerate(period_slots(shares)) for slot in slots)
+    order = [source for _, source in turns]
     assert_fair(order * 2, dict(enumerate(shares)))
 
 
 def test_weights():
     assert whole_shares({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0}) == {"a": 5, "b": 3, "c": 2}
     assert whole_shares({"a": 10**9 + 1, "b": 10**9}) == {"a": MAX_PERIOD // 2, "b": MAX_PERIOD // 2 - 1}
-    assert damped_weights({"hot": 400, "a": 49, "b": 49, "c": 1, None: 1}) == {"hot": 200, "a": 49, "b": 49, "c": 1, None: 1}
+    small = {"a": 49, "b": 49, "c": 1, None: 1}
+    assert damped_weights({"hot": 400} | small) == {"hot": 200} | small
 
 
 def test_the_mixture_is_fair_until_a_source_runs_out_on_any_partitioning(spark):
@@ -52,7 +56,7 @@ def test_blocks_and_epochs(spark):
     blocks = tuples(mixture.groupBy("slot", "source").count())
     assert_fair([source for _, source, _ in blocks], {"large": 3, "small": 1})
     assert sorted(rows for _, _, rows in blocks)[:2] == [2, 4]
-    assert tuples(mixture.where("source = 'small'"), "doc_id", "epoch") == [(n, e) for n in range(200, 210) for e in range(3)]
+    assert tuples(mixture.where("source = 'small'"), "doc_id", "epoch") == list(product(range(200, 210), range(3)))
 
 
 def test_repeated_rows_clashing_names_and_empty_tables(spark):

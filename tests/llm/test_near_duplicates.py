@@ -41,7 +41,8 @@ def edited(text, seed, edits):
 )
 def test_signatures_agree_as_often_as_the_weighted_similarity(first, second):
     weights = np.array([first, second], float)
-    sets = WeightedSets(np.nonzero(weights)[1].astype(np.uint64), weights[weights > 0], np.cumsum([0, *(weights > 0).sum(1)]))
+    elements, bounds = np.nonzero(weights)[1].astype(np.uint64), np.cumsum([0, *(weights > 0).sum(1)])
+    sets = WeightedSets(elements, weights[weights > 0], bounds)
     a, b = dart_signatures(sets, 4000)
     assert (a == b).mean() == pytest.approx(weights.min(0).sum() / weights.max(0).sum(), abs=0.03)
 
@@ -61,7 +62,7 @@ def test_classes_match_brute_force_in_crowded_buckets(spark, monkeypatch, block_
 
 def test_odd_texts_and_the_threshold_itself(spark):
     words, long = prose(1, 14).split(), prose(2, 150_000)
-    texts = [None, "", " \n", "one two", "ONE\ttwo", "one three", " ".join(words), " ".join(words[:12]), " ".join(words[3:])]
+    texts = [None, "", " \n", "one two", "ONE\ttwo", "one three", *map(" ".join, (words, words[:12], words[3:]))]
     texts += ["la " * 100, "la " * 90, "la " * 20, long, edited(long, 0, 300), "É", "é"]
     marked = tuples(mark_near_duplicates(documents(spark, texts)), "doc_id", "class_id", "kept")
     assert marked == brute_force_classes(texts)

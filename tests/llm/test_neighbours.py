@@ -42,12 +42,14 @@ def test_odd_vectors_ties_and_fewer_rows_than_asked_for(spark):
     rows = frame(spark, EMBEDDINGS, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
     rows = rows.withColumns({"id": F.lit("x"), "score": F.lit(0), "leaves": F.lit(1)})
     index = build_forest_index(rows, leaf_rows=1)
-    assert tuples(index.search(rows.where("vec_id = 1 OR vec_id >= 10"))) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, 5.0)]
+    found = tuples(index.search(rows.where("vec_id = 1 OR vec_id >= 10")))
+    assert found == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, 5.0)]
     assert index.search(rows.limit(0)).count() == 0
     assert build_forest_index(rows.limit(0)).search(rows).count() == 0
     assert build_forest_index(rows.where("vec_id = 1")).search(rows.where("vec_id = 1")).count() == 0
 
 
 def test_query_reaches_the_recall_on_diffuse_vectors(spark, large_folder):
-    vectors = np.array([row["embedding"] for _, row in sorted(sample_rows(large_folder, "embeddings", "vec_id").items())])
+    rows = sample_rows(large_folder, "embeddings", "vec_id")
+    vectors = np.array([rows[vec_id]["embedding"] for vec_id in range(len(rows))])
     assert recall(queries.nearest_embeddings(spark, large_folder), vectors, range(0, len(vectors), 100)) >= 0.9

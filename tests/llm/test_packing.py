@@ -16,7 +16,7 @@ from sensorlake.llm.tokens import encode, load_vocabulary
 from tests.llm.support import documents, prose, sample_rows
 from tests.support import grouped, records, tuples
 
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "\0", "'s", "'", "a", "Zé", "日本", "1", "!"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\0'a1!", "  ", "\r\n", "'s", "Zé", "日本"]
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +38,13 @@ def assert_gapless(pieces, capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("as_text", [False, True])
 def test_ids_are_those_of_the_tokenizer(tokenizer_folder, name, as_text):
-    vocabulary, plain = load_vocabulary(f"{tokenizer_folder}/{name}", as_text), Tokenizer.from_file(f"{tokenizer_folder}/{name}")
+    path = f"{tokenizer_folder}/{name}"
+    vocabulary, plain = load_vocabulary(path, as_text), Tokenizer.from_file(path)
+    fragment = st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)
     plain.encode_special_tokens = as_text
 
     @settings(deadline=None, max_examples=300, database=None)
-    @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join), min_size=1))
+    @given(st.lists(st.lists(fragment).map("".join), min_size=1))
     def check(texts):
         ids, bounds = encode(vocabulary, pa.array(texts, pa.string()))
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
@@ -66,7 +68,8 @@ def test_the_count_rises_when_a_window_overflows_unless_padding_is_limited():
 @given(st.lists(st.integers(1, 70)), st.sampled_from([None, 0.0, 0.1]))
 def test_windows_hold_every_unit_once(sizes, max_padding):
     windows = fill_windows(sizes, 32, max_padding)
-    units = sorted((item, start + unit) for window in windows for item, start, length in window for unit in range(length))
+    pieces = (piece for window in windows for piece in window)
+    units = sorted((item, start + unit) for item, start, length in pieces for unit in range(length))
     assert units == [(item, unit) for item, size in enumerate(sizes) for unit in range(size)]
     assert all(0 < sum(piece.length for piece in window) <= 32 for window in windows)
     assert max_padding is None or len(windows) < sum(sizes) * (1 + max_padding) / 32 + 1
@@ -78,7 +81,8 @@ def test_odd_documents_round_trip_on_any_partitioning(spark, path):
     one, many = (records(pack_documents(docs.repartition(n), path, 50256, 256, group_rows=64)) for n in (1, 5))
     assert sorted(map(str, one)) == sorted(map(str, many))
     assert_gapless(one, 256)
-    decoder, by_document = Tokenizer.from_file(path), grouped((row["doc_id"], (row["start"], row["token_ids"])) for row in one)
+    decoder = Tokenizer.from_file(path)
+    by_document = grouped((row["doc_id"], (row["start"], row["token_ids"])) for row in one)
     for doc_id, text in enumerate(texts):
         *ids, end = np.frombuffer(b"".join(ids for _, ids in sorted(by_document[doc_id])), "<u4").tolist()
         assert (decoder.decode(ids), end) == (text or "", 50256)
@@ -86,12 +90,14 @@ def test_odd_documents_round_trip_on_any_partitioning(spark, path):
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark, path):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, None)])
-    assert tuples(pack_documents(docs, path, 1), "doc_id", "length", "sequence_id") == [(None, 1, 0), (1, 2, 0), (1, 2, 0)]
+    pieces = tuples(pack_documents(docs, path, 1), "doc_id", "length", "sequence_id")
+    assert pieces == [(None, 1, 0), (1, 2, 0), (1, 2, 0)]
     assert pack_documents(docs.limit(0), path, 1).count() == 0
 
 
 def test_sequences_can_follow_the_stored_order(spark, path, tmp_path):
-    documents(spark, [prose(seed, seed) for seed in range(90)]).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    docs = documents(spark, [prose(seed, seed) for seed in range(90)])
+    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
     ordered = with_stored_position(spark.read.parquet(f"{tmp_path}/docs"), "position")
     assert tuples(ordered, "doc_id", "position") == [(n, n) for n in range(90)]
     pieces = pack_documents(ordered, path, 1, 128, group_rows=10, position_column="position")

@@ -46,7 +46,8 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
 
 def test_nulls_repeated_rows_and_clashing_columns_pass_through(spark, tmp_path):
-    rows = [(1, "a", None, None, None)] * 2 + [(None, prose(1, 100_000), "en", "x", 1), (2, None, "en", "y", 0), (3, "", "", "y", 0)]
+    rows = [(1, "a", None, None, None)] * 2
+    rows += [(None, prose(1, 100_000), "en", "x", 1), (2, None, "en", "y", 0), (3, "", "", "y", 0)]
     write_table(tmp_path / "documents.parquet", COLUMNS, rows)
     write_table(tmp_path / "labels.parquet", LABELS, [])
     extras = ("score", "kept", "class_id", "position", "slot", "carried_0")

@@ -65,6 +65,7 @@ def test_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, sample
         assert np.mean([row["predicted"] == quality for row in own if row["held_out"]]) >= 0.9
 
     flipped = F.when(queries.held_out(0), 1 - F.col("quality")).otherwise(F.col("quality"))
-    queries.read_table(spark, sample_folder, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    misleading = queries.read_table(spark, sample_folder, "labels").withColumn("quality", flipped)
+    misleading.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_folder}/documents.parquet")
     assert by_id(queries.quality_scores(spark, str(tmp_path))) == scores

@@ -76,7 +76,8 @@ def test_odd_texts(spark, length):
 
 def test_a_match_never_crosses_documents(spark):
     text = prose(1, 60).replace("é", "e")[:500]
-    rows = assert_matches_brute_force(documents(spark, [prose(2, 50) + text[:250], text[250:] + prose(3, 50), text], 1), 400)
+    docs = documents(spark, [prose(2, 50) + text[:250], text[250:] + prose(3, 50), text], partitions=1)
+    rows = assert_matches_brute_force(docs, 400)
     assert not any(row["removed_spans"] for row in rows)
 
 
@@ -87,7 +88,8 @@ def test_crowded_anchors_are_split_without_loss(spark):
 
 
 def test_other_columns_are_carried_and_an_empty_table_stays_empty(spark):
-    docs = documents(spark, ["abab", "c"]).withColumns({name: F.lit(7) for name in ("key", "_key", "bytes", "kept_bytes")})
+    clashing = {name: F.lit(7) for name in ("key", "_key", "bytes", "kept_bytes")}
+    docs = documents(spark, ["abab", "c"]).withColumns(clashing)
     assert {(row["key"], row["_key"], row["bytes"]) for row in assert_matches_brute_force(docs, 2)} == {(7, 7, 7)}
     assert remove_repeats(docs.limit(0)).count() == 0
 
@@ -97,5 +99,6 @@ def test_query_matches_brute_force(spark, small_folder):
     found = by_id(queries.repeated_passages(spark, small_folder))
     for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force(texts.values(), 400)):
         size = len(text.encode())
-        assert list(found[doc_id].values()) == [doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
+        digest = hashlib.sha256(kept).hexdigest()
+        assert list(found[doc_id].values()) == [doc_id, size, size - len(kept), len(spans), digest]
     assert len(found) == len(texts) and any(row["n_removed"] for row in found.values())
