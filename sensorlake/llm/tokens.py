@@ -1,10 +1,9 @@
-"""Token ids of many texts at once, for which each distinct word goes through the tokenizer only once."""
+"""Token ids of many texts at once, for which a frequent word goes through the tokenizer only once."""
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -20,14 +19,19 @@ _MAYBE_BLANK = b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _PLAIN_WORD = r"^ [^\s\p{Z}\p{C}]+$"
 _WORDS_PER_STRING = 128
 _BYTES_PER_CALL = 1 << 17
+_REMEMBERED_BYTES = 24 << 20
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer and, if its ids never span words, each id's bytes and which bytes surely begin a word."""
+    """A tokenizer and, if its ids never span words, each id's bytes and which bytes surely begin a word.
+
+    ``remembered`` fills, up to a fixed size, with the words that this copy has encoded and their ids.
+    """
 
     tokenizer: Tokenizer
     token_bytes: np.ndarray | None
     begins_word: np.ndarray | None
+    remembered: list[pa.RecordBatch]
 
 
 def load_vocabulary(path: str, special_tokens_as_text: bool = False) -> Vocabulary:
@@ -40,13 +44,13 @@ def load_vocabulary(path: str, special_tokens_as_text: bool = False) -> Vocabula
         settings["added_tokens"] = [token for token in settings["added_tokens"] if not token["special"]]
         tokenizer = Tokenizer.from_str(json.dumps(settings))
     if not _splits_at_words(settings):
-        return Vocabulary(tokenizer, None, None)
+        return Vocabulary(tokenizer, None, None, [])
     ids = tokenizer.get_vocab()
     token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
     token_bytes[list(ids.values())] = [len(token) for token in ids]
     begins_word = np.ones(256, bool)
     begins_word[[*_MAYBE_BLANK, *(ord(token["content"][0]) for token in settings["added_tokens"])]] = False
-    return Vocabulary(tokenizer, token_bytes, begins_word)
+    return Vocabulary(tokenizer, token_bytes, begins_word, [])
 
 
 def encode(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +63,7 @@ def encode(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     data, bounds = unpack(texts)
     cuts = _word_cuts(data, bounds, vocabulary.begins_word)
     words = pack(data, cuts).dictionary_encode()
-    ids, word_bounds = unpack(_encode_words(vocabulary, words.dictionary.cast(pa.string())).take(words.indices), "<u4")
+    ids, word_bounds = unpack(_recall_or_encode(vocabulary, words.dictionary).take(words.indices), "<u4")
     return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
 
@@ -92,6 +96,18 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray, begins_word: np.ndarray) ->
     return np.flatnonzero(cut)
 
 
+def _recall_or_encode(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
+    known = pa.Table.from_batches(vocabulary.remembered, pa.schema({"word": pa.binary(), "ids": pa.binary()}))
+    places = pc.index_in(known["word"], words)
+    recalled, places = known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+    others = np.delete(np.arange(len(words)), places)
+    encoded = _encode_words(vocabulary, words.take(others).cast(pa.string()))
+    if known.nbytes + encoded.nbytes < _REMEMBERED_BYTES:
+        learned = pa.record_batch({"word": words.take(others), "ids": encoded})
+        vocabulary.remembered[:] = [pa.concat_batches([*vocabulary.remembered, learned])]
+    return pa.concat_arrays([*recalled.chunks, encoded]).take(np.argsort(np.concatenate((places, others))))
+
+
 def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
     """Each word's ids as a binary cell. Plain words share a call, and are told apart by the bytes of their ids."""
     plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
@@ -107,7 +123,7 @@ def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     ids, sizes = [np.zeros(0, "<u4")], []
     for part in slices(texts, _BYTES_PER_CALL):
         encodings = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-        encoded: Sequence[list[int]] = [encoding.ids for encoding in encodings]
+        encoded = [encoding.ids for encoding in encodings]
         ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
         sizes += map(len, encoded)
     return np.concatenate(ids), bounds_of(sizes)
