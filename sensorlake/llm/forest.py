@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_TILT = 0.01
+
 
 class Forest(NamedTuple):
     """Inner node ``n`` sends a vector to ``children[n, 1]`` if it lies above its plane, else to ``children[n, 0]``.
@@ -85,9 +87,8 @@ def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 def _median_plane(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, float, np.ndarray] | None:
     first, second = points[random.choice(len(points), 2, replace=False)]
-    direction = first - second if (first != second).any() else random.standard_normal(len(first))
-    direction /= np.abs(direction).max()
-    normal = direction / np.linalg.norm(direction)
+    # The slight tilt separates sparse points, most of which would otherwise lie on the plane.
+    normal = _unit(_unit(first - second) + _TILT * _unit(random.standard_normal(len(first))))
     projections = np.einsum("ij,j->i", points, normal)
     ordered = np.sort(projections)
     gaps = np.flatnonzero(ordered[1:] > ordered[:-1])
@@ -95,3 +96,10 @@ def _median_plane(points: np.ndarray, random: np.random.Generator) -> tuple[np.n
         return None
     gap = gaps[np.abs(gaps + 1 - len(points) / 2).argmin()]
     return normal, ordered[gap : gap + 2].mean(), projections > ordered[gap]
+
+
+def _unit(direction: np.ndarray) -> np.ndarray:
+    if not direction.any():
+        return direction
+    scaled = direction / np.abs(direction).max()
+    return scaled / np.linalg.norm(scaled)

@@ -108,7 +108,7 @@ def build_forest_index(
     usable = _usable(rows, id_column, vector_column)
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
     dimension, total = lengths.first() or (1, 0)
-    usable = usable.where(F.size("vector") == dimension).distinct()
+    usable = usable.where(F.size("vector") == dimension)
     sample = _matrix(bounded_sample(usable, "id", max(1, sample_values // dimension), total).toArrow()["vector"])
     forest = grow_forest(sample, trees, leaf_rows, seed)
     shared = rows.sparkSession.sparkContext.broadcast(tuple(forest))
@@ -117,7 +117,7 @@ def build_forest_index(
         leaves = Forest(*shared.value).leaves(_matrix(vectors))
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * trees, leaves.ravel())
 
-    indexed = stage(usable.withColumn("leaves", F.arrow_udf(file_under_leaves, "array<bigint>")("vector")))
+    indexed = stage(usable.distinct().withColumn("leaves", F.arrow_udf(file_under_leaves, "array<bigint>")("vector")))
     leaf_sizes = np.zeros(len(forest.tree_of_leaf), np.int64)
     counted = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
     leaf_sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()

@@ -8,17 +8,19 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import ROW_BYTES, bounds_of, keyed_runs, owners, pack, run_bounds
-from sensorlake.llm.differencing import fill_windows
-from sensorlake.llm.frames import spare_name, with_position
+from sensorlake.llm.differencing import Piece, fill_windows
+from sensorlake.llm.frames import spare_name, stage, with_position
 from sensorlake.llm.tokens import Vocabulary, encode, load_vocabulary
 
 _PIECE_COLUMNS = "start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, token_ids BINARY"
 _SEQUENCE_BITS = 32
 _RUN_BYTES = 8 << 20
+_ROWS_PER_PART = 50_000
 
 
 def pack_documents(
@@ -79,11 +81,15 @@ def pack_documents(
 
 
 def with_stored_position(docs: DataFrame, name: str) -> DataFrame:
-    """Number rows that were read from files in the order in which they were written: by file, then by row."""
-    row, file = spare_name(docs, "row"), F.input_file_name()
-    split = F.struct(F.length(file), file, F.input_file_block_start())
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    return with_position(numbered, name, F.lit(0), split, [F.col(row)]).drop(row)
+    """Number the rows of Parquet files in the order in which they were written. Other rows are written first."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_position(stage(docs), name)
+    place = spare_name(docs, "place")
+    path, row = F.col(place)["file_path"], F.col(place)["row_index"]
+    part = F.struct(F.length(path), path, F.floor(row / _ROWS_PER_PART))
+    return with_position(docs.withColumn(place, stored), name, F.lit(0), part, [row]).drop(place)
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +106,9 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([rows for _, rows in parts])
 
 
-def _pieces(doc_ids: pa.Array, tokens: list[np.ndarray], windows: list[list], first_sequence: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, tokens: list[np.ndarray], windows: list[list[Piece]], first_sequence: int
+) -> pa.RecordBatch:
     pieces = [piece for window in windows for piece in window]
     documents, starts, lengths = np.array(pieces, np.int64).T
     window_bounds, token_bounds = bounds_of([len(window) for window in windows]), bounds_of(lengths)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm import queries
+from sensorlake.llm.forest import grow_forest
 from sensorlake.llm.neighbours import build_forest_index
 from tests.llm.support import sample_rows
 from tests.support import INF, NAN, frame, grouped, tuples
@@ -36,6 +37,11 @@ def test_clustered_vectors_need_few_leaves_and_a_crowd_of_copies_is_dealt_out(sp
     assert recall(index.search(rows.where("vec_id % 20 = 0"), block_rows=400), vectors, range(0, 4500, 20)) >= 0.95
 
 
+def test_one_hot_vectors_give_balanced_trees():
+    forest = grow_forest(np.eye(1536), trees=1, leaf_rows=12, seed=0)
+    assert np.bincount(forest.leaves(np.eye(1536)).ravel()).tolist() == [12] * 128
+
+
 def test_odd_vectors_ties_and_fewer_rows_than_asked_for(spark):
     usable = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (3, [9.0, 9.0]), (4, [4.0, 4.0])]
     unusable = [None, [], [0.0, -0.0], [NAN, 1.0], [1.0, -INF], [None, 1.0], [1.0]]

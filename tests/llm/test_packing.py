@@ -97,9 +97,11 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark, path):
 
 def test_sequences_can_follow_the_stored_order(spark, path, tmp_path):
     docs = documents(spark, [prose(seed, seed) for seed in range(90)])
-    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
-    ordered = with_stored_position(spark.read.parquet(f"{tmp_path}/docs"), "position")
-    assert tuples(ordered, "doc_id", "position") == [(n, n) for n in range(90)]
+    in_order = docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+    in_order.write.parquet(f"{tmp_path}/docs")
+    for rows in (in_order, spark.read.parquet(f"{tmp_path}/docs").select("doc_id", "text")):
+        ordered = with_stored_position(rows, "position")
+        assert tuples(ordered, "doc_id", "position") == [(n, n) for n in range(90)]
     pieces = pack_documents(ordered, path, 1, 128, group_rows=10, position_column="position")
     groups = [doc_id // 10 for _, doc_id in tuples(pieces, "sequence_id", "doc_id")]
     assert groups == sorted(groups)

@@ -57,6 +57,12 @@ def test_nulls_repeated_rows_and_clashing_columns_pass_through(spark, tmp_path):
     assert ids_of(packed) == {None, 1, 2}
 
 
+def test_stages_can_be_chained_without_writing_them(spark, small_folder):
+    docs = read_table(spark, small_folder, "documents")
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, small_folder)
+    assert ids_of(corpus_pipeline.pack_in_order(spark, mixed, small_folder)) == ids_of(docs)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_table(tmp_path / "documents.parquet", COLUMNS, [])
     write_table(tmp_path / "labels.parquet", LABELS, [(1, 1)])
