@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import annotate, lane_of
+from sensorlake.llm.frames import annotate, lane_of, spare_name
 
 _CHOICES = {"smallest": F.min, "largest": F.max}
 
@@ -49,9 +49,12 @@ def mark_exact_duplicates(
     group = F.struct(
         "content", choose("id").over(same_bytes).alias("keep_id"), F.sum("rows").over(same_bytes).alias("size")
     )
+    # Both joins start from the same keyed rows, so that Spark can serve them from one shuffle of the texts.
+    key_name = spare_name(docs, "key")
     groups = (
-        docs.select(doc_id.alias("id"), content.alias("content"), key.alias("key"))
-        .join(shared, "key", "left_semi")
+        docs.withColumn(key_name, key)
+        .join(shared.select(F.col("key").alias(key_name)).hint("merge"), key_name)
+        .select(doc_id.alias("id"), content.alias("content"), F.col(key_name).alias("key"))
         .groupBy("key", "content")
         .agg(choose("id").alias("id"), F.count("*").alias("rows"))
         .select("key", group.alias("group"))
@@ -67,4 +70,4 @@ def mark_exact_duplicates(
         kept = doc_id.eqNullSafe(keep_id) & first_of_id
         return {"keep_id": keep_id, "group_size": F.coalesce(own["size"], F.lit(1)), "kept": kept}
 
-    return annotate(docs, key, groups, verdict)
+    return annotate(docs, key, groups.hint("merge"), verdict)

@@ -56,3 +56,4 @@ def test_query_matches_its_statement_and_runs_no_python(spark, sample_folder):
         connection.read_parquet(f"{sample_folder}/documents.parquet").create_view("documents")
         assert tuples(result) == sorted(connection.sql(queries_sql.EXACT_COPIES).fetchall())
     assert not re.search("Python|Pandas|Arrow|RDD", physical_plan(result))
+    assert "ReusedExchange" in physical_plan(result)
