@@ -12,7 +12,9 @@ import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,35 +75,44 @@ def mix_sources(
         return cycles * period + slots[turn]
 
     length = min(map(first_missing_slot, shares, turns), default=0)
-    spark, source = docs.sparkSession, F.col(source_column).cast("string")
-    sources = spark.createDataFrame(
-        [((name,), sizes[name], share) for name, share in shares.items()],
-        "key STRUCT<source: STRING>, rows BIGINT, share BIGINT",
+    counts = np.array(list(shares.values()), np.int64)
+    sources = pa.table(
+        {
+            "key": pa.array([(name,) for name in shares], pa.struct({"source": pa.string()})),
+            "rows": np.array([sizes[name] for name in shares], np.int64),
+            "share": counts,
+            "turns_before": counts.cumsum() - counts,
+        }
     )
-    schedule = spark.createDataFrame(_schedule_table(list(shares), turns))
-    schedule = schedule.select(F.struct("source", "turn").alias("key"), "slot", "release", "deadline")
+    slots = np.fromiter(chain.from_iterable(turns), np.int64)
+    schedule = pa.table({"key": np.arange(len(slots)), "slot": slots})
+    # Neither has more than MAX_PERIOD rows.
+    sources, schedule = (F.broadcast(docs.sparkSession.createDataFrame(table)) for table in (sources, schedule))
 
-    index, share = spare_name(docs, "index"), spare_name(docs, "share")
+    index, own = spare_name(docs, "index"), spare_name(docs, "source")
+    source, block, share = F.col(source_column).cast("string"), F.col("block"), F.col(own)["share"]
     draw = F.xxhash64(*identity, F.lit(seed))
     part_bits = max(_PARTS_PER_SOURCE - 1, max(sizes.values(), default=0) // _ROWS_PER_PART).bit_length()
     ranked = with_position(docs, index, source, F.shiftright(draw, 64 - part_bits), [draw, *identity])
 
     def in_epochs(_: Column, match: Column) -> dict[str, Column]:
         number = F.col("epoch") * match["rows"] + F.col(index)
-        return {index: number, share: match["share"], "block": _quotient(number, F.lit(block_rows))}
+        return {index: number, own: match, "block": _quotient(number, F.lit(block_rows))}
 
     def in_time(_: Column, match: Column) -> dict[str, Column]:
-        start = _quotient(F.col("block"), F.col(share)) * period
-        return {name: start + match[name] for name in ("release", "deadline", "slot")}
+        return {
+            "release": _quotient(block * period, share),
+            "deadline": _quotient((block + 1) * period + share - 1, share),
+            "slot": _quotient(block, share) * period + match["slot"],
+        }
 
     repeated = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    blocks = annotate(repeated, F.struct(source.alias("source")), F.broadcast(sources), in_epochs)
-    turn = F.struct(source.alias("source"), (F.col("block") % F.col(share)).alias("turn"))
+    blocks = annotate(repeated, F.struct(source.alias("source")), sources, in_epochs)
     return (
-        annotate(blocks, turn, F.broadcast(schedule), in_time)
+        annotate(blocks, F.col(own)["turns_before"] + block % share, schedule, in_time)
         .where(F.col("slot") < length)
         .withColumn("position", F.col("slot") * block_rows + F.col(index) % block_rows)
-        .drop(index, share)
+        .drop(index, own)
     )
 
 
@@ -132,16 +143,5 @@ def _window(block: int, share: int, period: int) -> tuple[int, int]:
     return block * period // share, -(-(block + 1) * period // share)
 
 
-def _schedule_table(sources: Sequence[str | None], turns: Sequence[Sequence[int]]) -> pa.Table:
-    period = sum(map(len, turns))
-    numbers = [(name, pa.int64()) for name in ("turn", "slot", "release", "deadline")]
-    rows = [
-        (source, turn, slot, *_window(turn, len(slots), period))
-        for source, slots in zip(sources, turns)
-        for turn, slot in enumerate(slots)
-    ]
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct([("source", pa.string()), *numbers])))
-
-
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
