@@ -41,6 +41,8 @@ NOWCAST_HOURS = 12
 # Indices this close are taken to be equal.
 _TIE = 1e-6
 
+_WEEK_HOURS = 7 * 24
+
 
 def distinct_hours(history: DataFrame) -> DataFrame:
     """Each station's hours once; restarts write whole rows again."""
@@ -84,7 +86,9 @@ def continuous_levels(history: DataFrame, level: Column, longest_gap: int | None
     return (
         distinct_hours(history.select("station_id", "window_start", level.alias("level")))
         .withColumn("absent", F.least(absent, F.lit(longest_gap)))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "absent")))
+        # An absence may last for years, so it is listed week by week.
+        .withColumn("week", F.explode(F.sequence(F.lit(0), "absent", F.lit(_WEEK_HOURS))))
+        .withColumn("offset", F.explode(F.sequence("week", F.least(F.col("week") + _WEEK_HOURS - 1, "absent"))))
         .select(
             "station_id",
             plus_seconds("window_start", F.col("offset") * HOUR_SECONDS).alias("window_start"),

@@ -79,6 +79,14 @@ def metric_snapshot(readings: DataFrame, rules: Rules, as_of: datetime) -> DataF
     return _with_newest(last.join(window_indices(in_last, rules), "station_id", "left"), readings, rules, as_of)
 
 
+class _Seen(NamedTuple):
+    """Up to which time, in epoch microseconds, a snapshot took windows, and from which versions of the tables."""
+
+    closed_by: int = 0
+    archive_version: int = 0
+    windows_version: int = 0
+
+
 class LakeSnapshots:
     """The snapshot of a lake, the samples of all snapshots so far, and each station's last closed window."""
 
@@ -98,26 +106,27 @@ class LakeSnapshots:
 
     def _update_last_windows(self, archive: Store, windows: Store, closed_by: datetime) -> None:
         """Of stored tables, read only the dates that changed since the last snapshot or were not over by then."""
-        base, marks, known = self.last_windows.version(), {"closed_by": epoch_micros(closed_by)}, []
-        if not isinstance(archive, StoredTable):
-            readings, scored = archive.read(), windows.read()
+        seen, known = _Seen(epoch_micros(closed_by)), []
+        if isinstance(archive, StoredTable):
+            earlier, of_archive, of_windows = self._seen_before(seen.closed_by), archive.version(), windows.version()
+            seen = _Seen(seen.closed_by, of_archive.number, of_windows.number)
+            open_from = (from_epoch_micros(earlier.closed_by) - timedelta(days=1)).date()
+            window_dates = of_windows.dates_changed_since(windows.version(earlier.windows_version))
+            scored = windows.read(of_windows, window_dates | {day for day in of_windows.dates() if day >= open_from})
+            reading_dates = of_archive.dates_changed_since(archive.version(earlier.archive_version))
+            readings = archive.read(of_archive, reading_dates)
+            known = [self.last_windows.read()] if earlier.archive_version else []
         else:
-            of_archive, of_windows = archive.version(), windows.version()
-            marks |= {"archive_version": of_archive.number, "windows_version": of_windows.number}
-            previous, reading_dates, window_dates = base.schema and self.last_windows.read(base), None, None
-            last = previous and previous.select("marks.*").first()
-            if last and "archive_version" in last and last.closed_by <= marks["closed_by"]:
-                open_from = (from_epoch_micros(last.closed_by) - timedelta(days=1)).date()
-                reading_dates = of_archive.dates_changed_since(archive.version(last.archive_version))
-                window_dates = of_windows.dates_changed_since(windows.version(last.windows_version))
-                window_dates |= {day for day in of_windows.dates() if day >= open_from}
-                known = [previous.withColumn("is_new", F.lit(False))]
-            readings, scored = archive.read(of_archive, reading_dates), windows.read(of_windows, window_dates)
+            readings, scored = archive.read(), windows.read()
         closed = scored.where(F.col("window_end") <= closed_by).withColumn("is_new", F.lit(True))
         candidates = union_by_name(closed, readings.select("station_id").distinct(), *known)
         newest = last_row(candidates, STATION, ["window_start", "is_new"], INDEX_COLUMNS).drop("is_new")
-        marked = newest.withColumn("marks", F.struct(*(F.lit(mark).alias(name) for name, mark in marks.items())))
-        self.last_windows.replace(marked, based_on=base)
+        self.last_windows.replace(newest.withColumns({name: F.lit(mark) for name, mark in seen._asdict().items()}))
+
+    def _seen_before(self, closed_by: int) -> _Seen:
+        """What the last snapshot had seen; nothing if there is none, or if it was taken for a later time."""
+        marks = self.last_windows.read().select(*_Seen._fields).first() if self.last_windows.version().number else None
+        return _Seen(*marks) if marks and marks.closed_by <= closed_by else _Seen()
 
 
 def metric_store(spark: SparkSession, lake: str) -> StoredTable:

@@ -41,6 +41,9 @@ class Folder:
         """The folder's path within its file system."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().getPath().rstrip("/")
 
+    def size_of(self, name: str) -> int:
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"could not create {self.path}/{new_name}")

@@ -3,7 +3,7 @@
 An overwrite of plain Parquet that stops midway has already removed the old files. Here every write goes to a new
 folder, and a small numbered file then names the folders that make up the table::
 
-    data/write=<tier>w<id>/event_date=2025-03-01/part-....parquet
+    data/write=<id>/event_date=2025-03-01/part-....parquet
     versions/0000000007.json
 
 A reader sees the old table or the new one, never a mixture. Folders that have left the table stay on disk until
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import time
+from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
@@ -31,8 +32,11 @@ from sensorlake.sources.workspace import materialize
 
 Dates = Collection[date | None]
 
-# So many writes of one tier and date are merged into one of the next tier.
+# So many folders of one date and class of size are merged into one. Those beyond the last class are left alone.
 MERGE_FAN_IN = 8
+SIZE_CLASSES = (1 << 22, 1 << 25, 1 << 28)
+# With this session setting, a table that is being written calls ``purge`` by itself, with so many seconds of grace.
+PURGE_SETTING = "spark.sensorlake.purgeAfterSeconds"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,6 +61,7 @@ class Version:
     date_column: str | None = None
     folders: list[str] = field(default_factory=list)
     progress: Mapping[str, int] = field(default_factory=dict)
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
     def covers(self, progress: Progress | None) -> bool:
         if progress is None or progress.writer not in self.progress:
@@ -69,6 +74,12 @@ class Version:
     def dates_changed_since(self, earlier: Version) -> set[date | None]:
         return {_date_of(folder) for folder in set(self.folders) - set(earlier.folders)}
 
+    def piled_up(self) -> list[str]:
+        """The small folders of which there are enough alike to merge."""
+        piles = {folder: (folder.partition("/")[2], bisect(SIZE_CLASSES, size)) for folder, size in self.sizes.items()}
+        heights = Counter(pile for pile in piles.values() if pile[1] < len(SIZE_CLASSES))
+        return [folder for folder, pile in piles.items() if heights[pile] >= MERGE_FAN_IN]
+
     def folders_of(self, dates: Dates | None) -> list[str]:
         """The folders of the given dates, or all."""
         if dates is None:
@@ -82,6 +93,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
+        self._purged_at = time.time()
         self.path = self._root.path
         existing = self.version()
         self.date_column = existing.date_column if existing.number else date_column
@@ -121,11 +133,11 @@ class StoredTable:
     ) -> bool:
         """Add rows. Returns False, without computing them, if the table already covers ``progress``.
 
-        Small writes are merged as they pile up, through ``condense`` if one is given. So the folders of a date,
-        and the times that a row is rewritten, grow only with the logarithm of the number of writes.
+        Small writes are merged as they pile up, through ``condense`` if one is given. So a date has few small
+        folders, and a row is rewritten only a few times.
         """
         is_new = self._commit(rows, self.version(), removed=[], progress=progress)
-        self._merge_full_tiers(condense)
+        self._merge_piles(condense)
         return is_new
 
     def replace(
@@ -161,7 +173,7 @@ class StoredTable:
             others = self._scan(base, touched).drop("write").join(replaced, [*keys], "left_anti")
             rows = rows.unionByName(others, allowMissingColumns=True)
         self._commit(rows, base, touched, progress=None)
-        self._merge_full_tiers(None)
+        self._merge_piles(None)
 
     def merge_writes(self) -> None:
         """Rewrite the dates, or the unpartitioned table, whose rows came in more than one write."""
@@ -177,18 +189,26 @@ class StoredTable:
 
     def obsolete_folders(self, grace_seconds: float = 0) -> list[str]:
         """The folders on disk that left the table at least so long ago. One that is being written is never listed."""
-        return [f"{self.path}/{folder}" for folder in self._retired(grace_seconds)]
+        retired = {f"data/{folder}" for folders in self._retirements(grace_seconds).values() for folder in folders}
+        return [f"{self.path}/{folder}" for folder in sorted(retired) if self._root.exists(folder)]
 
     def purge(self, grace_seconds: float = 0) -> int:
         """Free the space of those ``obsolete_folders`` that this very object wrote, and return their number."""
-        return sum(map(self._root.remove_own, self._retired(grace_seconds)))
-
-    def _retired(self, grace_seconds: float) -> list[str]:
-        names = (name for name in self._root.names_in("retired") if name.endswith(".json"))
-        notes = (json.loads(self._root.read_text(f"retired/{name}")) for name in names)
-        deadline = time.time() - grace_seconds
-        folders = {f"data/{folder}" for note in notes if note["at"] <= deadline for folder in note["folders"]}
-        return sorted(filter(self._root.exists, folders))
+        self._purged_at, freed = time.time(), 0
+        for note, folders in self._retirements(grace_seconds).items():
+            freed += sum(self._root.remove_own(f"data/{folder}") for folder in folders)
+            for write in {folder.partition("/")[0] for folder in folders}:
+                if not self._folders_in(write):
+                    self._root.remove_own(f"data/{write}")
+            if not any(self._root.exists(f"data/{folder}") for folder in folders):
+                self._root.remove_own(note)
+        return freed
+
+    def _retirements(self, grace_seconds: float) -> dict[str, list[str]]:
+        """The folders that left the table at least so long ago, by the note that records it."""
+        names = (f"retired/{name}" for name in self._root.names_in("retired") if "." not in name)
+        notes = {name: json.loads(self._root.read_text(name)) for name in names}
+        return {name: note["folders"] for name, note in notes.items() if note["at"] <= time.time() - grace_seconds}
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders, each with the name of its ``write``."""
@@ -205,36 +225,28 @@ class StoredTable:
             parts.append(F.concat(F.lit(f"{self.date_column}="), day))
         return [folder for (folder,) in scanned.select(F.concat_ws("/", *parts)).distinct().collect()]
 
-    def _merge_full_tiers(self, condense: Callable[[DataFrame], DataFrame] | None) -> None:
-        def pile(folder: str) -> tuple[int, str]:
-            return int(folder.removeprefix("write=").partition("w")[0] or 0), folder.partition("/")[2]
-
-        # If maintenance has just rewritten these folders, there is nothing left to merge.
-        with suppress(ConcurrentChange):
-            while True:
-                base = self.version()
-                full = {key for key, writes in Counter(map(pile, base.folders)).items() if writes >= MERGE_FAN_IN}
-                if not full:
-                    return
-                tier, _ = min(full)
-                folders = [folder for folder in base.folders if pile(folder) in full and pile(folder)[0] == tier]
-                rows = self._scan(base, folders).drop("write")
-                self._commit(condense(rows) if condense else rows, base, folders, progress=None, tier=tier + 1)
-
-    def _commit(
-        self, rows: DataFrame, base: Version, removed: list[str], progress: Progress | None, tier: int = 0
-    ) -> bool:
+    def _merge_piles(self, condense: Callable[[DataFrame], DataFrame] | None) -> None:
+        base = self.version()
+        if folders := base.piled_up():
+            rows = self._scan(base, folders).drop("write")
+            # If maintenance has just rewritten these folders, there is nothing left to merge.
+            with suppress(ConcurrentChange):
+                self._commit((condense(rows) if condense else rows).hint("rebalance"), base, folders, progress=None)
+
+    def _commit(self, rows: DataFrame, base: Version, removed: list[str], progress: Progress | None) -> bool:
         if base.covers(progress):
             return False
         if self.date_column:
             # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
             rows = rows.hint("rebalance", self.date_column)
-        write = self._root.new_name(f"data/write={tier}w")
+        write = self._root.new_name("data/write=w")
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.date_column)
         self._publish(base, rows.schema, self._folders_in(write.removeprefix("data/")), set(removed), progress)
         if removed:
-            note = json.dumps({"at": time.time(), "folders": removed})
-            self._root.publish_text(f"retired/{write.rpartition('=')[2]}.json", note)
+            note = {"at": time.time(), "folders": removed}
+            self._root.publish_text(self._root.new_name("retired/"), json.dumps(note))
+        if time.time() - self._purged_at >= (grace := float(self.spark.conf.get(PURGE_SETTING, "inf"))):
+            self.purge(grace)
         return True
 
     def _folders_in(self, write: str) -> list[str]:
@@ -245,6 +257,7 @@ class StoredTable:
     def _publish(
         self, base: Version, schema: StructType, added: list[str], removed: set[str], progress: Progress | None
     ) -> None:
+        sizes = {folder: self._root.size_of(f"data/{folder}") for folder in added}
         while True:
             newest = self.version()
             overtaken = progress and newest.progress.get(progress.writer) != base.progress.get(progress.writer)
@@ -257,6 +270,7 @@ class StoredTable:
                 date_column=self.date_column,
                 folders=kept + added,
                 progress={**newest.progress, **dict([progress] if progress else [])},
+                sizes={folder: size for folder, size in newest.sizes.items() if folder not in removed} | sizes,
             )
             if self._root.publish_text(_version_file(successor.number), json.dumps(asdict(successor))):
                 return

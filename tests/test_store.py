@@ -7,6 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.session import temporary_settings
+from sensorlake.sources import store
 from sensorlake.sources.folders import Folder
 from sensorlake.sources.store import ConcurrentChange, Progress, StoredTable
 from sensorlake.sources.workspace import materialize_counted, shared_folder
@@ -73,13 +75,24 @@ def test_merging_leaves_one_folder_per_date(table, rows):
     assert tuples(table.read()) == [*FIRST_ROWS, (4, MONDAY, "d")]
 
 
-def test_fifty_appends_leave_few_folders(table, rows):
-    for number in range(50):
-        table.append(rows((10 + number, MONDAY, "z")), Progress("stream", number))
-    assert len(table.version().folders_of({MONDAY})) == 51 // 8 + 51 % 8
+def test_fifty_appends_leave_few_folders_in_the_table_and_on_disk(spark, table, rows):
+    with temporary_settings(spark, {store.PURGE_SETTING: "0"}):
+        for number in range(50):
+            table.append(rows((10 + number, MONDAY, "z")), Progress("stream", number))
+    assert len(table.version().folders_of({MONDAY})) < store.MERGE_FAN_IN
+    assert len([*Path(table.path).glob("data/*"), *Path(table.path).glob("retired/*")]) <= store.MERGE_FAN_IN
     assert tuples(table.read(), "id") == [(number,) for number in (1, 2, 3, *range(10, 60))]
 
 
+def test_a_large_folder_is_never_merged(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(store, "SIZE_CLASSES", (20_000,))
+    table.replace(rows(*((number, MONDAY, str(number)) for number in range(9000))))
+    (large,) = table.version().folders
+    for _ in range(store.MERGE_FAN_IN):
+        table.append(rows((0, MONDAY, "z")))
+    assert table.version().folders[0] == large and len(table.version().folders) == 2
+
+
 def test_an_upsert_of_new_keys_rewrites_nothing(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path)
     for number in (1, 2, 3):
