@@ -72,10 +72,14 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]
     return keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in columns)
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct key, in the order of the keys, and each key's number in that order."""
-    order = np.argsort(keys)
-    bounds, numbers = run_bounds(keys[order]), np.empty_like(order)
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct hash, in the order of the hashes, and each hash's number in that order."""
+    # A plain sort with the place in the low bits is several times faster than argsort, and leaves little to mend.
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    nearly_sorted = hashes[order]
+    mended = np.argsort(nearly_sorted, kind="stable")
+    order, bounds, numbers = order[mended], run_bounds(nearly_sorted[mended]), np.empty_like(order)
     numbers[order] = owners(bounds)
     return order[bounds[:-1]], numbers
 

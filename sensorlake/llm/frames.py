@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -41,11 +40,6 @@ def stage_with(rows: DataFrame, aggregate: Column, folder: str | None = None) ->
     return stage(rows.observe(written, aggregate.alias("value")), folder), written.get["value"]
 
 
-def working_folder(rows: DataFrame) -> AbstractContextManager[str]:
-    """A new place in the shared folder for tables that are needed only within a block."""
-    return Folder(rows.sparkSession, shared_folder(rows.sparkSession)).temporary_subfolder("corpus")
-
-
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """Apply a function of an array of texts to a column, a slice of bounded size at a time."""
 

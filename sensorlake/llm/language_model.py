@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import bounds_of, distinct, pack, run_sums, sum_by_key, unpack
-from sensorlake.llm.frames import stage, working_folder
+from sensorlake.llm.arrays import distinct, run_sums, sum_by_key, unpack
+from sensorlake.llm.frames import stage
 from sensorlake.llm.ngram_tables import (
+    COUNTS,
     MAX_ORDER,
     NO_NGRAM,
     Sharding,
+    as_cells,
     column,
     in_waves,
     look_up,
@@ -32,13 +34,18 @@ from sensorlake.llm.ngram_tables import (
     token_blocks,
     with_answers,
 )
+from sensorlake.sources.workspace import working_folder
 
 MAX_DISCOUNTED = 5
 # Taken off higher counts, so that a context with only frequent successors leaves something for unseen ones.
 RESERVE = 0.05
 # Taken off a low count where the counts of counts are too irregular for a Good-Turing estimate.
 FALLBACK_DISCOUNT = 0.5
+
 _BINS = MAX_DISCOUNTED + 3
+_ANSWERS = f"shard BIGINT, block BIGINT, count {COUNTS}, backoff BINARY"
+_COUNTED = f"""shard BIGINT, key BINARY, count {COUNTS}, histogram ARRAY<BIGINT>,
+    block BIGINT, known_count {COUNTS}, elected BINARY"""
 
 
 @dataclass(frozen=True)
@@ -101,13 +108,6 @@ class KatzModel:
         sharding, discounts = self.sharding, self.discounts
         tables = self.counts.unionByName(self.backoffs, allowMissingColumns=True)
 
-        def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            keys, bounds = unpack(questions["key"], np.uint64)
-            contexts = orders_of(keys) < sharding.order
-            counts = pack(look_up(shard, "count", keys, 0), bounds)
-            backoffs = pack(look_up(shard, "backoff", keys[contexts], 1.0), bounds_of(contexts)[bounds])
-            return pa.table({"shard": questions["shard"], "block": questions["block"], "count": counts, "backoff": backoffs})
-
         def ask(wave: int) -> DataFrame:
             # A corpus much larger than the training text asks each shard in several lanes.
             lanes = tokens // (2 * max(discounts.tokens, 1 << 19)) + 1
@@ -116,9 +116,9 @@ class KatzModel:
             shards = tables.where(F.col("wave") == wave)
             shards = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
             paired = questions.groupBy("shard", "lane").cogroup(shards.groupBy("shard", "lane"))
-            return paired.applyInArrow(answer, "shard BIGINT, block BIGINT, count BINARY, backoff BINARY")
+            return paired.applyInArrow(lambda asked, shard: _answer(asked, shard, sharding.order), _ANSWERS)
 
-        with working_folder(docs) as folder:
+        with working_folder(docs.sparkSession) as folder:
             blocks, tokens = token_blocks(docs, id_column, text_column, folder)
             id_type = blocks.schema["ids"].dataType.elementType.simpleString()
             return with_answers(
@@ -140,7 +140,7 @@ def train_katz_model(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
-    with working_folder(docs) as folder:
+    with working_folder(docs.sparkSession) as folder:
         blocks, tokens = token_blocks(docs, id_column, text_column, folder)
         sharding = Sharding(order, tokens * order // shard_keys + 1)
         counted = in_waves(
@@ -164,11 +164,6 @@ def train_katz_model(
     return KatzModel(sharding, discounts, counted.select("shard", "key", "count", "wave").dropna(), backoffs)
 
 
-_COUNTED = (
-    "shard BIGINT, key BINARY, count BINARY, histogram ARRAY<BIGINT>, block BIGINT, known_count BINARY, elected BINARY"
-)
-
-
 def _count_shard(questions: pa.Table) -> pa.Table:
     """A row with the shard's counts, and an answer for each block. For each n-gram, one block is elected."""
     keys, bounds = unpack(questions["key"], np.uint64)
@@ -176,12 +171,24 @@ def _count_shard(questions: pa.Table) -> pa.Table:
     counts, elected = np.bincount(numbers, column(questions, "uses")).astype(np.int64), np.zeros(len(keys), bool)
     elected[places] = True
     histogram = np.bincount(orders_of(keys[places]) * _BINS + np.minimum(counts, _BINS - 1))
-    own = {"key": [keys[places].tobytes()], "count": [counts.tobytes()], "histogram": [histogram]}
-    answers = {"block": questions["block"], "known_count": pack(counts[numbers], bounds), "elected": pack(elected, bounds)}
-    rows = [pa.table({"shard": questions["shard"][:1], **own}), pa.table({"shard": questions["shard"], **answers})]
+    own = {"key": as_cells(keys[places]), "count": as_cells(counts), "histogram": [histogram]}
+    answers = {"known_count": as_cells(counts[numbers], bounds), "elected": as_cells(elected, bounds)}
+    rows = [pa.table({"shard": questions["shard"][:1], **own}), _addressed(questions, answers)]
     return pa.concat_tables(rows, promote_options="default")
 
 
+def _answer(questions: pa.Table, shard: pa.Table, order: int) -> pa.Table:
+    """For each block, the counts of all that it asked for, and the backoff weights of what can be a context."""
+    keys, bounds = unpack(questions["key"], np.uint64)
+    contexts = np.flatnonzero(orders_of(keys) < order)
+    backoffs = as_cells(look_up(shard, "backoff", keys[contexts], 1.0), np.searchsorted(contexts, bounds))
+    return _addressed(questions, {"count": as_cells(look_up(shard, "count", keys, 0), bounds), "backoff": backoffs})
+
+
+def _addressed(questions: pa.Table, answers: dict[str, pa.Array]) -> pa.Table:
+    return pa.table({"shard": questions["shard"], "block": questions["block"], **answers})
+
+
 def _seen_masses(block: pa.Table, answers: pa.Table, sharding: Sharding, discounts: Discounts) -> pa.Table:
     """Per context, the probability of the successors for which this block was elected, there and one order lower."""
     keys = ngram_keys(block, sharding.order)
@@ -198,7 +205,7 @@ def _seen_masses(block: pa.Table, answers: pa.Table, sharding: Sharding, discoun
 def _weigh_backoffs(masses: pa.Table) -> pa.Table:
     contexts, mass, shorter_mass = sum_by_key(*(column(masses, name) for name in ("key", "mass", "shorter_mass")))
     left, shorter_left = (np.maximum(1 - seen, np.finfo(float).eps) for seen in (mass, shorter_mass))
-    return pa.table({"shard": masses["shard"][:1], "key": [contexts.tobytes()], "backoff": [(left / shorter_left).tobytes()]})
+    return pa.table({"shard": masses["shard"][:1], "key": as_cells(contexts), "backoff": as_cells(left / shorter_left)})
 
 
 def _score_block(block: pa.Table, answers: pa.Table, discounts: Discounts) -> pa.Table:

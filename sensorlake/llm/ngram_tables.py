@@ -24,11 +24,13 @@ from sensorlake.llm.words import split_words
 # The low bits of a key hold the order of its n-gram. Order 0 marks one that would begin before its text does.
 MAX_ORDER = 7
 NO_NGRAM = 0
+COUNTS = "STRUCT<small: BINARY, large: BINARY>"
 
 _BOUNDARY = np.uint64(1 << 63)
 _BLOCK_BYTES = 8 << 20
 _MAX_WAVES = 4
-_CELL_TYPES = {"key": np.uint64, "uses": np.int32, "count": np.int64, "known_count": np.int64, "elected": np.bool_}
+_LARGE_COUNT = 255
+_CELL_TYPES = {"key": np.uint64, "elected": np.bool_}
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Sharding:
         """Sorted keys and their values as one row per shard."""
         shards = self.shard_of(keys)
         bounds = run_bounds(shards)
-        cells = {name: pack(values, bounds) for name, values in {"key": keys, **columns}.items()}
+        cells = {name: as_cells(values, bounds) for name, values in {"key": keys, **columns}.items()}
         return pa.record_batch({"shard": shards[bounds[:-1]], **cells})
 
 
@@ -70,10 +72,10 @@ def questions_of(sharding: Sharding, blocks: DataFrame, wave: int) -> DataFrame:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             keys = ngram_keys(block, sharding.order).ravel()
             keys, uses = np.unique(keys[in_wave[sharding.shard_of(keys)]], return_counts=True)
-            rows = sharding.split(keys, uses=uses.astype(np.int32))
+            rows = sharding.split(keys, uses=uses)
             yield rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
 
-    return blocks.drop("ids").mapInArrow(ask, "shard BIGINT, key BINARY, uses BINARY, block BIGINT")
+    return blocks.drop("ids").mapInArrow(ask, f"shard BIGINT, key BINARY, uses {COUNTS}, block BIGINT")
 
 
 def with_answers(
@@ -142,9 +144,24 @@ def orders_of(keys: np.ndarray) -> np.ndarray:
     return (keys & MAX_ORDER).view(np.int64)
 
 
+def as_cells(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """One packed cell per run of values, or for all. ``COUNTS`` take a byte each, and the few large ones eight more."""
+    bounds = np.array([0, len(values)]) if bounds is None else bounds
+    if values.dtype != np.int64:
+        return pack(values, bounds)
+    small, large = np.minimum(values, _LARGE_COUNT).astype(np.uint8), np.flatnonzero(values >= _LARGE_COUNT)
+    parts = [pack(small, bounds), pack(values[large], np.searchsorted(large, bounds))]
+    return pa.StructArray.from_arrays(parts, ["small", "large"])
+
+
 def column(rows: pa.Table, name: str) -> np.ndarray:
-    """The values of a packed column, row after row."""
-    return unpack(rows[name], _CELL_TYPES.get(name, np.float64))[0]
+    """The values in a column of packed cells, row after row."""
+    if not pa.types.is_struct(rows[name].type):
+        return unpack(rows[name], _CELL_TYPES.get(name, np.float64))[0]
+    small, large = rows[name].flatten()
+    counts = unpack(small)[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = unpack(large, np.int64)[0]
+    return counts
 
 
 def look_up(shard: pa.Table, name: str, keys: np.ndarray, default: float) -> np.ndarray:
