@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.functions.expressions import first_case
+from sensorlake.functions.expressions import double_array, first_case
 from sensorlake.functions.values import is_finite
 from sensorlake.rules import Band, Pollutant
 
@@ -49,8 +49,8 @@ def snapped_to_edges(mean: Column, bands: Sequence[Band]) -> Column:
     the mean would then fall into the gap between two bands.
     """
     rounded = F.rint(mean * _EDGE_SCALE) / _EDGE_SCALE
-    edges = [float(edge) for band in bands for edge in (band.c_low, band.c_high)]
-    return F.when(F.array_contains(F.lit(edges), rounded), rounded).otherwise(mean)
+    edges = double_array(edge for band in bands for edge in (band.c_low, band.c_high))
+    return F.when(F.array_contains(edges, rounded), rounded).otherwise(mean)
 
 
 def band_units(mean: Column, pollutant: Pollutant) -> Column:
@@ -106,4 +106,4 @@ def _first_band_reaching(concentration: Column, bands: Sequence[Band]) -> list[C
     """
     ordered = sorted(bands)
     place = first_case((concentration <= band.c_high, number) for number, band in enumerate(ordered))
-    return [F.get(F.lit(list(map(float, field))), place) for field in zip(*ordered)]
+    return [F.get(double_array(field), place) for field in zip(*ordered)]

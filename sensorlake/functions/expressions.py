@@ -31,6 +31,11 @@ def lookup(table: Mapping[str, str | int], key: ColumnOrName) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array. Unlike ``lit`` of a list, it takes one call to the JVM and not several per element."""
+    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
+
+
 def evaluated_once(*columns: Column) -> Column:
     """Costly named columns for a ``select``, computed once per row.
 

@@ -39,14 +39,14 @@ def match_nearest(
 
     The struct holds ``time``, ``order`` and the partner's columns, all from one row, and is null if none lies
     within the inclusive tolerance. Equal distances go to the earlier time. Among rows of one time the last in
-    ``order`` wins, but the first if that time is after the anchor's.
+    ``order`` wins, but the first if that time is after the anchor's. An order of one column must have no ties or nulls.
     """
     in_order = Window.partitionBy(*keys, "bucket").orderBy(time)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     candidates, neighbours = [], {}
     for name, condition, columns in partners:
-        row = F.when(condition, F.struct(time, *order, *columns))
-        candidates += [F.min(row).alias(f"{name}_first"), F.max(row).alias(f"{name}_last")]
+        first, last = _first_and_last(condition, time, order, columns)
+        candidates += [first.alias(f"{name}_first"), last.alias(f"{name}_last")]
         neighbours[f"{name}_before"] = F.last(f"{name}_last", ignorenulls=True).over(so_far)
         # Unlike a frame that reaches to the end of the bucket, this looks at every row only once.
         neighbours[f"{name}_after"] = F.expr(f"lead({name}_first) IGNORE NULLS").over(in_order)
@@ -82,6 +82,17 @@ def asof_join_nearest(
     return matched.select("left_row.*", "nearest")
 
 
+def _first_and_last(condition: Column, time: str, order: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """Aggregates that give the first and the last row of a moment among those that meet the condition."""
+    if len(order) != 1:
+        row = F.when(condition, F.struct(time, *order, *columns))
+        return [F.min(row), F.max(row)]
+    # Picking plain columns by a plain id lets Spark aggregate in a hash table; structs would make it sort.
+    rank = F.when(condition, F.col(order[0]))
+    picked = ([pick(name, rank).alias(name) for name in (*order, *columns)] for pick in (F.min_by, F.max_by))
+    return [F.when(F.bool_or(condition), F.struct(time, *fields)) for fields in picked]
+
+
 def _nearer(name: str, time: str, tolerance_seconds: int) -> Column:
     before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
     back, ahead = micros_between(before[time], time), micros_between(time, after[time])

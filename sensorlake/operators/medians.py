@@ -51,20 +51,18 @@ def with_group_medians(rows: DataFrame, keys: Sequence[str], *stages: Medians, l
     return ordinary if crowded is None else ordinary.unionByName(crowded)
 
 
-def middle_of_counts(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """For values with their ``count``: each group's ``size``, and as ``middle`` the three around rank size // 2."""
-    group, size, reached = Window.partitionBy(*keys), F.col("size"), F.col("reached")
-    at_ranks = (F.min(F.when(reached > F.floor(size / 2) + shift, F.col(value))) for shift in (-1, 0, 1))
-    rows = F.sum("count")
-    ranked = counted.withColumns({"size": rows.over(group), "reached": rows.over(group.orderBy(value))})
-    return ranked.groupBy(*keys, "size").agg(F.array(*at_ranks).alias("middle"))
-
-
 def middle_values(rows: DataFrame, keys: Sequence[str], value: str, largest: int) -> DataFrame:
-    """``middle_of_counts`` for crowded groups of up to ``largest`` single values."""
-    ends = rows.groupBy(*keys).agg(_enclosing_middle(value, largest).alias("ends"))
-    clamped = clamp(value, F.col("ends")[0], F.col("ends")[1]).alias(value)
-    return middle_of_counts(rows.join(materialize(ends), list(keys)).groupBy(*keys, clamped).count(), keys, value)
+    """For groups of up to ``largest`` rows: the ``size``, and as ``middle`` the three values around rank size // 2."""
+    group, size, ends = Window.partitionBy(*keys), F.col("size"), F.col("ends")
+    at_ranks = (F.min(F.when(F.col("reached") > F.floor(size / 2) + shift, F.col(value))) for shift in (-1, 0, 1))
+    return (
+        rows.join(materialize(rows.groupBy(*keys).agg(_enclosing_middle(value, largest).alias("ends"))), list(keys))
+        .groupBy(*keys, clamp(value, ends[0], ends[1]).alias(value))
+        .count()
+        .withColumns({"size": F.sum("count").over(group), "reached": F.sum("count").over(group.orderBy(value))})
+        .groupBy(*keys, "size")
+        .agg(F.array(*at_ranks).alias("middle"))
+    )
 
 
 def _enclosing_middle(value: ColumnOrName, largest: int) -> Column:

@@ -98,7 +98,7 @@ def fuse_files(
     counts = F.concat(_filled_counts("matched"), _filled_counts("fused", all_of(map(is_present, MEASURE_COLUMNS))))
     matched, after = materialize_with(fusion.combine_measures(matched, ROW_ORDER), counts)
     counted = files.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in (*before, *after)]))
-    return fusion.complete_readings(matched), rank_missing_columns(counted, ["stage"])
+    return fusion.complete_readings(matched), rank_missing_columns(counted.coalesce(1), ["stage"])
 
 
 def fuse_to_csv(files: DataFrame, devices: DataFrame, rules: Rules, folder: str, report: StoredTable) -> None:

@@ -32,11 +32,13 @@ def timed_rows(rows: DataFrame) -> DataFrame:
 def fusable_rows(rows: DataFrame, devices: DataFrame, order: Sequence[str]) -> DataFrame:
     """The ``timed_rows`` of registered devices of the three kinds, with their station and kind.
 
-    ``order`` names the columns that rank rows of one second.
+    ``order`` names the columns that rank rows of one second. Rows without an ``event_time`` get it only after their
+    kind is known, so that a step that needs one kind parses the times of no other.
     """
     known = devices.where(F.col("device_kind").isin(list(DEVICE_MEASURES)))
-    registered = timed_rows(rows).join(known, "device_id")
-    return registered.select(*order, "station_id", "device_kind", "reading_time", *MEASURE_COLUMNS)
+    registered = rows.join(known, "device_id")
+    timed = timed_rows(registered if "event_time" in rows.columns else with_event_time(registered))
+    return timed.select(*order, "station_id", "device_kind", "reading_time", *MEASURE_COLUMNS)
 
 
 def match_devices(

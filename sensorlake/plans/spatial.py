@@ -11,7 +11,7 @@ from sensorlake.functions.geo import EARTH_RADIUS_KM, distance_km
 from sensorlake.functions.times import utc_date
 from sensorlake.operators.components import connected_components
 from sensorlake.operators.groups import GROUP_LIMIT
-from sensorlake.operators.medians import middle_of_counts, middle_values
+from sensorlake.operators.medians import middle_values
 from sensorlake.operators.neighbours import NEIGHBOUR_KM, merged_sites, nearby_sites, station_sites
 from sensorlake.operators.reshaping import union_by_name
 from sensorlake.plans.history import HOURS_FOR_A_DAY, continuous_levels, usable_mean, usable_pm2_5, with_episode
@@ -31,31 +31,37 @@ def neighbour_deviation(
     """How far each station hour lies from the median of at least two neighbours.
 
     The values around a site, its own included, form one pool per hour. Leaving out any one of them shifts the
-    middle by at most one rank, so each station's median follows from the three values there. Equal values of a site
-    travel as one row, and a pool of more than ``limit`` stations is never gathered in one task.
+    middle by at most one rank, so each station's median follows from the three values there. A pool of more than
+    ``limit`` stations, such as those at a default position, is never gathered in one task.
     """
     level, sites = F.col("pm2_5_mean"), merged_sites(stations, radius_km)
-    hours = usable_pm2_5(history).join(sites, "station_id")
-    residents = sites.groupBy(F.col("site").alias("near_site")).count()
-    pooled_stations = F.sum("count").over(Window.partitionBy("site")).alias("pooled")
-    near = nearby_sites(sites, radius_km).join(residents, "near_site").select("site", "near_site", pooled_stations)
+    located = sites.withColumnRenamed("site", "near_site")
+    near = nearby_sites(sites, radius_km).join(located.groupBy("near_site").count(), "near_site")
+    near = near.select("site", "near_site", F.sum("count").over(Window.partitionBy("site")).alias("pooled"))
     near, largest = materialize_with(near, F.coalesce(F.max("pooled"), F.lit(0)))
-
-    values = hours.select(F.col("site").alias("near_site"), "window_start", level)
-    counted = values.groupBy(*values.columns).count().join(near.where(F.col("pooled") <= limit), "near_site")
-    middles = middle_of_counts(counted, _SITE_HOUR, "pm2_5_mean")
+    pools = usable_pm2_5(history).join(located, "station_id").join(near, "near_site")
+
+    pool, size, is_own = Window.partitionBy(*_SITE_HOUR), F.col("size"), F.col("site") == F.col("near_site")
+    at_ranks = (F.max(F.when(F.col("rank") == F.floor(size / 2) + shift, level)).over(pool) for shift in (-1, 0, 1))
+    hours = (
+        pools.where(F.col("pooled") <= limit)
+        .withColumns({"rank": F.row_number().over(pool.orderBy(level)) - 1, "size": F.count("*").over(pool)})
+        .withColumn("middle", F.array(*at_ranks))
+        .where(is_own)
+    )
     if largest > limit:
-        crowded = values.join(near.where(F.col("pooled") > limit), "near_site")
-        middles = middles.unionByName(middle_values(crowded, _SITE_HOUR, "pm2_5_mean", largest))
+        crowded = pools.where(F.col("pooled") > limit)
+        middles = materialize(middle_values(crowded, _SITE_HOUR, "pm2_5_mean", largest))
+        hours = union_by_name(hours, crowded.where(is_own).join(middles, _SITE_HOUR))
 
     def of_others(place: Column | int) -> Column:
         """The value at this place of the middle once the row's own is left out."""
         return F.when(level > F.get("middle", place), F.get("middle", place)).otherwise(F.get("middle", place + 1))
 
-    median = (of_others(0) + of_others((F.col("size") % 2).cast("int"))) / 2
+    median = (of_others(0) + of_others((size % 2).cast("int"))) / 2
     return (
-        hours.join(materialize(middles.where(F.col("size") > 2)), _SITE_HOUR)
-        .withColumns({"neighbour_count": F.col("size") - 1, "neighbour_median": median})
+        hours.where(size > 2)
+        .withColumns({"neighbour_count": size - 1, "neighbour_median": median})
         .select("station_id", "window_start", level, "neighbour_count", "neighbour_median")
         .withColumn("deviation", level - F.col("neighbour_median"))
     )

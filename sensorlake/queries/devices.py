@@ -8,7 +8,7 @@ from sensorlake.operators.profiling import distinct_values, null_profile
 from sensorlake.plans import devices, fusion
 from sensorlake.sources.catalog import Catalog
 from sensorlake.sources.exports import TEXT_COLUMNS
-from sensorlake.sources.workspace import materialize, new_run_folder
+from sensorlake.sources.workspace import new_run_folder
 
 
 def device_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,5 @@ def fusion_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fusable_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored, because the nearest-time join reads its input twice and times are costly to parse."""
     catalog = Catalog(spark, folder)
-    timed = fusion.with_event_time(catalog.table("device_readings"))
-    return materialize(fusion.fusable_rows(timed, catalog.table("devices"), ["row_id"]))
+    return fusion.fusable_rows(catalog.table("device_readings"), catalog.table("devices"), ["row_id"])

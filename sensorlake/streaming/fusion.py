@@ -31,7 +31,7 @@ class LiveFusion:
         self.tolerance_seconds = tolerance_seconds
 
     def start(self, device_readings: DataFrame, devices: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        rows = fusion.fusable_rows(fusion.with_event_time(device_readings), devices, _ROW_ID)
+        rows = fusion.fusable_rows(device_readings, devices, _ROW_ID)
         self.revisions.create(self._as_revision(rows).schema)
         return runner.each_cached_batch("fusion", rows.withColumn("reading_date", utc_date("reading_time")), self._fuse)
 

@@ -102,8 +102,8 @@ def test_a_snapshot_picks_its_windows_before_it_adds_them_up(spark, sample_folde
     assert re.search(r"partial_sum.*\n(.*\n){0,3}.*LeftSemi", physical_plan(current, "simple"))
 
 
-def test_the_nearest_time_join_reads_times_that_are_parsed_already(plan_of):
-    assert "time_text" not in plan_of("asof_join_nearest")
+def test_the_nearest_time_join_aggregates_without_sorting(plan_of):
+    assert "SortAggregate" not in plan_of("asof_join_nearest")
 
 
 def test_histograms_shuffle_bins_and_not_values(plan_of):

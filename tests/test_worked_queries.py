@@ -7,6 +7,7 @@ import pytest
 
 from sensorlake.plans.dashboards import View
 from sensorlake.plans.rollups import MetricRollups
+from sensorlake.plans.spatial import neighbour_deviation
 from sensorlake.queries import history, messages, metrics, spatial, streams
 from tests.odd_tables import NOW, write_empty_tables
 from tests.support import NAN, assert_same_rows, at, frame, tuples, write_table
@@ -82,17 +83,25 @@ def test_areas_add_up_to_the_network(spark, given):
     ]
 
 
-def test_a_station_is_no_neighbour_of_itself(spark, given):
+@pytest.mark.parametrize("limit", [1, 100])
+def test_a_station_is_no_neighbour_of_itself(spark, limit):
     levels = {1: 10, 2: 20, 3: 20, 4: 40, 5: 100, 6: 999}
     stations = [{"station_id": n, "lat": 0.0, "lon": 1.0 if n == 6 else n % 2 / 100} for n in levels]
     rows = [row for n, level in levels.items() for row in hours({0: level} | ({1: level} if n > 1 else {}), n)]
-    result = spatial.neighbour_deviation(spark, given(hourly_history=rows, stations=stations))
+    result = neighbour_deviation(frame(spark, "hourly_history", rows), frame(spark, "stations", stations), limit=limit)
     assert tuples(result, "neighbour_count", "station_id", "neighbour_median") == [
         *((3, station, median) for station, median in {2: 40, 3: 40, 4: 20, 5: 20}.items()),
         *((4, station, median) for station, median in {1: 30, 2: 30, 3: 30, 4: 20, 5: 20}.items()),
     ]
 
 
+def test_a_crowd_at_a_default_position_gets_exact_medians(spark):
+    stations = frame(spark, "stations", [{"station_id": n, "lat": 0.0, "lon": 0.0} for n in range(2001)])
+    rows = frame(spark, "hourly_history", [row for n in range(2001) for row in hours({0: n}, n)])
+    medians = tuples(neighbour_deviation(rows, stations, limit=50), "station_id", "neighbour_median")
+    assert medians == list(enumerate([1000.5] * 1000 + [1000] + [999.5] * 1000))
+
+
 def test_the_map_averages_halfway_between_two_stations(spark, given):
     stations = [{"station_id": 1, "lat": 0.0, "lon": 0.0}, {"station_id": 2, "lat": 0.0, "lon": 0.02}]
     rows = hours(dict.fromkeys(range(18), 10)) + hours(dict.fromkeys(range(18), 40), station=2)
