@@ -17,7 +17,7 @@ from sensorlake.sources.workspace import shared_folder
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Staged rows can hold megabytes each, so row groups are small and the writer checks their size often.
-_STAGE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+WIDE_ROW_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or Folder(spark, shared_folder(spark)).new_scratch_folder("corpus")
     path = f"{folder}/{uuid.uuid4().hex}"
     with temporary_settings(spark, _DROP_SHUFFLE_FILES):
-        rows.write.options(**_STAGE_OPTIONS).parquet(path)
+        rows.write.options(**WIDE_ROW_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

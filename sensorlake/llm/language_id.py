@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import bounds_of, mix, octets, ranges, run_sums, slices, sum_by_key
+from sensorlake.llm.arrays import SLICE_BYTES, bounds_of, mix, octets, ranges, run_sums, slices, sum_by_key
 from sensorlake.llm.frames import map_texts, spare_name, stage
 from sensorlake.llm.words import spaced
 
@@ -113,7 +113,7 @@ def train_language_filters(
 def corrected_shares(texts: pa.Array, masks: np.ndarray, false_positive_rates: np.ndarray) -> np.ndarray:
     """Per text and language, the share of n-grams in the language's filter, less the share expected by chance."""
     hits, totals = np.zeros((len(texts), len(false_positive_rates))), np.zeros((len(texts), 1))
-    for ngrams, bounds in ngrams_by_size(texts):
+    for ngrams, bounds in ngram_portions(texts):
         probed = [masks.take(rows, axis=0) for rows in _probes(ngrams, len(masks).bit_length() - 1)]
         containing = np.bitwise_and.reduce(probed)
         totals[:, 0] += np.diff(bounds)
@@ -122,8 +122,8 @@ def corrected_shares(texts: pa.Array, masks: np.ndarray, false_positive_rates: n
     return ((hits / np.maximum(totals, 1) - false_positive_rates) / np.maximum(1 - false_positive_rates, 1e-9)).clip(0)
 
 
-def ngrams_by_size(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the byte n-grams as numbers and each text's bounds.
+def ngram_portions(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The byte n-grams as numbers, in portions of bounded size, each with the bounds of every text in it.
 
     Texts are lower-cased, and each run of ASCII characters other than letters reads as one space.
     """
@@ -133,10 +133,13 @@ def ngrams_by_size(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = spelling.take(data)
     surplus = np.concatenate(([False], (data[1:] == ord(" ")) & (data[:-1] == ord(" "))))
     surplus[bounds[:-1]] = False
-    loads, bounds = octets(data[~surplus]).copy(), bounds - np.searchsorted(np.flatnonzero(surplus), bounds)
-    for size in NGRAM_BYTES:
-        counts = np.maximum(np.diff(bounds) - size + 1, 0)
-        yield loads.take(ranges(bounds[:-1], counts)) & ((1 << 8 * size) - 1), bounds_of(counts)
+    loads, bounds = octets(data[~surplus]), bounds - np.searchsorted(np.flatnonzero(surplus), bounds)
+    for first in range(0, len(loads), 2 * SLICE_BYTES):
+        stretch = loads[first : first + 2 * SLICE_BYTES].copy()
+        starts = (bounds[:-1] - first).clip(0, len(stretch))
+        for size in NGRAM_BYTES:
+            counts = (bounds[1:] - first - size + 1).clip(starts, len(stretch)) - starts
+            yield stretch.take(ranges(starts, counts)) & ((1 << 8 * size) - 1), bounds_of(counts)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +149,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counted = [
                 np.unique(ngrams, return_counts=True)
                 for part in slices(texts)
-                for ngrams, _ in ngrams_by_size(texts[part])
+                for ngrams, _ in ngram_portions(texts[part])
             ]
             ngrams, counts = sum_by_key(*map(np.concatenate, zip(*counted)))
             yield pa.record_batch(

@@ -8,16 +8,17 @@ Each backoff weight makes its context's probabilities add up to one. No n-gram i
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import distinct, run_sums, sum_by_key, unpack
-from sensorlake.llm.frames import stage
+from sensorlake.llm.frames import WIDE_ROW_OPTIONS, stage
 from sensorlake.llm.ngram_tables import (
     COUNTS,
     MAX_ORDER,
@@ -34,6 +35,7 @@ from sensorlake.llm.ngram_tables import (
     token_blocks,
     with_answers,
 )
+from sensorlake.sources.folders import Folder
 from sensorlake.sources.workspace import working_folder
 
 MAX_DISCOUNTED = 5
@@ -42,6 +44,7 @@ RESERVE = 0.05
 # Taken off a low count where the counts of counts are too irregular for a Good-Turing estimate.
 FALLBACK_DISCOUNT = 0.5
 
+_SETTINGS_FILE = "model.json"
 _BINS = MAX_DISCOUNTED + 3
 _ANSWERS = f"shard BIGINT, block BIGINT, count {COUNTS}, backoff BINARY"
 _COUNTED = f"""shard BIGINT, key BINARY, count {COUNTS}, histogram ARRAY<BIGINT>,
@@ -98,6 +101,19 @@ class KatzModel:
     counts: DataFrame
     backoffs: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KatzModel:
+        sharding, discounts = json.loads(Folder(spark, path).read_text(_SETTINGS_FILE))
+        tables = (spark.read.parquet(f"{path}/{name}") for name in ("counts", "backoffs"))
+        return cls(Sharding(**sharding), Discounts(**discounts | {"taken": np.array(discounts["taken"])}), *tables)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, so that it outlasts the application. Its settings come last."""
+        self.counts.write.options(**WIDE_ROW_OPTIONS).parquet(f"{path}/counts")
+        self.backoffs.write.options(**WIDE_ROW_OPTIONS).parquet(f"{path}/backoffs")
+        settings = json.dumps([asdict(self.sharding), asdict(self.discounts)], default=np.ndarray.tolist)
+        Folder(self.counts.sparkSession, path).publish_text(_SETTINGS_FILE, settings)
+
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """For each row, ``doc_id``, ``n_tokens``, ``n_known``, and its log10 probability twice.
 

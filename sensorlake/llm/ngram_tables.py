@@ -28,7 +28,8 @@ COUNTS = "STRUCT<small: BINARY, large: BINARY>"
 
 _BOUNDARY = np.uint64(1 << 63)
 _BLOCK_BYTES = 8 << 20
-_MAX_WAVES = 4
+# A power of two.
+_WAVES = 4
 _LARGE_COUNT = 255
 _CELL_TYPES = {"key": np.uint64, "elected": np.bool_}
 
@@ -46,7 +47,10 @@ class Sharding:
 
     @property
     def waves(self) -> int:
-        return min(_MAX_WAVES, self.shards)
+        return _WAVES if self.shards >= _WAVES else 1
+
+    def wave_of(self, shards: np.ndarray) -> np.ndarray:
+        return shards & (self.waves - 1)
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return ((keys >> 32) * self.shards >> 32).view(np.int64)
@@ -66,12 +70,11 @@ def in_waves(sharding: Sharding, step: Callable[[int], DataFrame], folder: str |
 
 def questions_of(sharding: Sharding, blocks: DataFrame, wave: int) -> DataFrame:
     """For each block and each shard of the wave, the block's distinct keys there and their uses in the block."""
-    in_wave = np.arange(sharding.shards) % sharding.waves == wave
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             keys = ngram_keys(block, sharding.order).ravel()
-            keys, uses = np.unique(keys[in_wave[sharding.shard_of(keys)]], return_counts=True)
+            keys, uses = np.unique(keys[sharding.wave_of(sharding.shard_of(keys)) == wave], return_counts=True)
             rows = sharding.split(keys, uses=uses)
             yield rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm import queries
-from sensorlake.llm.language_model import FALLBACK_DISCOUNT, RESERVE, good_turing, train_katz_model
+from sensorlake.llm.language_model import FALLBACK_DISCOUNT, RESERVE, KatzModel, good_turing, train_katz_model
 from tests.llm.support import WORDS, by_id, documents, sample_rows
 from tests.support import records, tuples
 
@@ -87,6 +87,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert set(tuples(train_katz_model(docs.limit(0)).score(docs), "n_known", "base_score", "score")) == {(0, 0, 0)}
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, zipf_texts(1, 30))
+    model = train_katz_model(docs.where("doc_id < 20"))
+    model.save(str(tmp_path))
+    assert tuples(KatzModel.load(spark, str(tmp_path)).score(docs)) == tuples(model.score(docs))
+
+
 def test_a_very_long_text_is_scored_whole_by_a_small_model(spark):
     model = train_katz_model(documents(spark, ["a b a b"]))
     scores = by_id(model.score(documents(spark, ["a b " * times for times in (1, 2, 600_001)])))
