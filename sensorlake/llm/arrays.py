@@ -123,3 +123,9 @@ def keyed_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[in
         batch[start:stop] for batch in batches for start, stop in pairwise(run_bounds(batch[key].to_numpy()).tolist())
     )
     return groupby(parts, lambda part: part[key][0].as_py())
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

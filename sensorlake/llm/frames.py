@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import slices
+from sensorlake.llm.arrays import release_memory, slices
 from sensorlake.session import temporary_settings
 from sensorlake.sources.folders import Folder
 from sensorlake.sources.workspace import shared_folder
@@ -44,7 +44,9 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], retu
     """Apply a function of an array of texts to a column, a slice of bounded size at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        results = pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        release_memory()
+        return results
 
     return F.arrow_udf(apply, returns)(text)
 

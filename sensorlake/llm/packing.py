@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import ROW_BYTES, bounds_of, keyed_runs, owners, pack, run_bounds
+from sensorlake.llm.arrays import ROW_BYTES, bounds_of, keyed_runs, owners, pack, release_memory, run_bounds
 from sensorlake.llm.differencing import Piece, fill_windows
 from sensorlake.llm.frames import spare_name, stage, with_position
 from sensorlake.llm.tokens import Vocabulary, encode, load_vocabulary
@@ -57,15 +57,20 @@ def pack_documents(
         position = F.coalesce(F.col(position_column).cast("bigint"), F.lit(0))
         group = F.call_function("div", position, F.lit(group_rows))
 
+    def pack_run(run: pa.RecordBatch, first_sequence: int) -> pa.RecordBatch:
+        ids, bounds = encode(Vocabulary(*vocabulary.value), run["text"])
+        tokens = [np.append(ids[start:stop], np.uint32(end_id)) for start, stop in pairwise(bounds)]
+        windows = fill_windows([len(document) for document in tokens], capacity, max_padding)
+        return _pieces(run["doc_id"], tokens, windows, first_sequence)
+
     def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in keyed_runs(batches, "group"):
             sequence_id = number << _SEQUENCE_BITS
             for run in _runs(rows):
-                ids, bounds = encode(Vocabulary(*vocabulary.value), run["text"])
-                tokens = [np.append(ids[start:stop], np.uint32(end_id)) for start, stop in pairwise(bounds)]
-                windows = fill_windows([len(document) for document in tokens], capacity, max_padding)
-                yield _pieces(run["doc_id"], tokens, windows, sequence_id)
-                sequence_id += len(windows)
+                pieces = pack_run(run, sequence_id)
+                sequence_id = pieces["sequence_id"][-1].as_py() + 1
+                release_memory()
+                yield pieces
 
     rows = docs.select(
         group.alias("group"),
