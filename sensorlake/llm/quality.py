@@ -30,10 +30,10 @@ class Training:
     sample_rows: int = 20_000
     updates: int = 40_000
     max_passes: int = 20
-    alpha: float = 1.0
-    beta: float = 1.0
-    l1: float = 0.01
-    l2: float = 0.1
+    alpha: float = 4.0
+    beta: float = 0.1
+    l1: float = 0.5
+    l2: float = 0.01
 
 
 class FollowTheRegularisedLeader:
