@@ -66,7 +66,9 @@ def write_station_csv(fused: DataFrame, rules: Rules, folder: str, lines_per_fil
     if crowded is not None:
         minute = F.translate(F.substring_index(TIME_NAME, ":", 2), " :", "T")
         lines = lines.unionByName(crowded.withColumn("period", minute))
-    writer = lines.repartition(*keys).sortWithinPartitions(*lines.columns).write.partitionBy(*keys)
+    # Opening files costs more than filling them, so these tasks must not be merged for their small size.
+    tasks = int(fused.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = lines.repartition(tasks, *keys).sortWithinPartitions(*lines.columns).write.partitionBy(*keys)
     writer.option("maxRecordsPerFile", lines_per_file).csv(folder, header=True)
 
 

@@ -163,6 +163,20 @@ def test_tables_are_watched(spark, run, stored, tmp_path):
     assert stored("lake/counter_resets", "previous_value", "new_value") == [(2, 1), (3, 2)]
 
 
+def test_fast_clocks_are_quarantined_by_default(run, tmp_path):
+    rows = [{"reading_id": lead, "stored_at": at(), "event_time": at(lead)} for lead in (300, 301)]
+    write_table(tmp_path / "raw_readings.parquet", "raw_readings", rows)
+    assert run("guard-clocks --tables @ --lake @/lake") == "set aside {'ahead': 1}\n"
+    assert run("guard-clocks --tables @ --lake @/unguarded --max-lead none") == "set aside {}\n"
+
+
+def test_a_dashboard_shows_the_chosen_instances(run, written, tmp_path):
+    rows = [("jvm_memory_bytes_used", [("area", "heap"), ("instance", name)], at(), 1.0) for name in "abc"]
+    write_table(tmp_path / "metric_samples.parquet", "metric_samples", rows)
+    run("dashboard --board processor --instances a c --tables @ --output @/shown --as-of 2025-03-01 --minutes 0")
+    assert written("shown", "series") == [(f"jvm_memory_bytes_used{{area=heap,instance={name}}}",) for name in "ac"]
+
+
 def test_named_queries_are_listed_and_run_on_converted_exports(run, written, sample_folder):
     assert [line.partition(":")[0] for line in run("list").splitlines()] == sorted(named_queries())
     run(f"convert-exports --files @/exports --output @/device_readings.parquet --rules {sample_folder}")
