@@ -13,6 +13,7 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,14 @@ _ROWS_PER_PART = 50_000
 Weights = Mapping[str | None, float]
 
 
+class _Plan(NamedTuple):
+    """A row per source; the slot of each turn of a period, source after source; and the slots of the mixture."""
+
+    sources: pa.Table
+    schedule: pa.Table
+    length: int
+
+
 def source_sizes(docs: DataFrame, source_column: str = "source") -> dict[str | None, int]:
     """The number of rows of each source. Null is a source of its own."""
     sizes = docs.groupBy(F.col(source_column).cast("string")).count().take(MAX_PERIOD + 1)
@@ -61,33 +70,17 @@ def mix_sources(
     the source with its ``release``, ``deadline`` and ``slot``, and their ``position``, which orders the mixture.
 
     Weights are relative, and are rounded down to multiples of ``1 / MAX_PERIOD`` unless a shorter period states
-    them exactly. Sources without weight are left out, and so are weights without rows. Null is a source like any
-    other; null texts and ids and repeated rows are rows like any other. An empty table gives an empty mixture.
+    them exactly. One that is smaller still gets a turn per period until it has had its share, and leaves it empty
+    after. Sources without weight are left out, and so are weights without rows. Null is a source like any other;
+    null texts and ids and repeated rows are rows like any other. An empty table gives an empty mixture.
     """
     if block_rows < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_rows and epochs must be positive, and weights finite and not negative")
     sizes = source_sizes(docs, source_column)
-    shares = whole_shares({source: weights.get(source, 0) for source in sorted(sizes, key=repr)})
-    turns, period = period_slots(list(shares.values())), max(1, sum(shares.values()))
-
-    def first_missing_slot(source: str | None, slots: list[int]) -> int:
-        cycles, turn = divmod(math.ceil(sizes[source] * epochs / block_rows), len(slots))
-        return cycles * period + slots[turn]
-
-    length = min(map(first_missing_slot, shares, turns), default=0)
-    counts = np.array(list(shares.values()), np.int64)
-    sources = pa.table(
-        {
-            "key": pa.array([(name,) for name in shares], pa.struct({"source": pa.string()})),
-            "rows": np.array([sizes[name] for name in shares], np.int64),
-            "share": counts,
-            "turns_before": counts.cumsum() - counts,
-        }
-    )
-    slots = np.fromiter(chain.from_iterable(turns), np.int64)
-    schedule = pa.table({"key": np.arange(len(slots)), "slot": slots})
-    # Neither has more than MAX_PERIOD rows.
-    sources, schedule = (F.broadcast(docs.sparkSession.createDataFrame(table)) for table in (sources, schedule))
+    plan = _plan(sizes, weights, block_rows, epochs)
+    # Neither has more than twice MAX_PERIOD rows.
+    sources, schedule = (F.broadcast(docs.sparkSession.createDataFrame(table)) for table in plan[:2])
+    period = len(plan.schedule)
 
     index, own = spare_name(docs, "index"), spare_name(docs, "source")
     source, block, share = F.col(source_column).cast("string"), F.col("block"), F.col(own)["share"]
@@ -110,18 +103,18 @@ def mix_sources(
     blocks = annotate(repeated, F.struct(source.alias("source")), sources, in_epochs)
     return (
         annotate(blocks, F.col(own)["turns_before"] + block % share, schedule, in_time)
-        .where(F.col("slot") < length)
+        .where((F.col("slot") < plan.length) & (block < F.col(own)["quota"]))
         .withColumn("position", F.col("slot") * block_rows + F.col(index) % block_rows)
         .drop(index, own)
     )
 
 
 def whole_shares(weights: Weights) -> dict[str | None, int]:
-    """The positive weights as whole numbers that add up to at most ``MAX_PERIOD``."""
+    """The positive weights rounded down to whole numbers that add up to at most ``MAX_PERIOD``."""
     exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight > 0}
     total = sum(exact.values())
     period = min(MAX_PERIOD, math.lcm(*((weight / total).denominator for weight in exact.values())))
-    return {source: share for source, weight in exact.items() if (share := weight * period // total)}
+    return {source: weight * period // total for source, weight in exact.items()}
 
 
 def period_slots(shares: Sequence[int]) -> list[list[int]]:
@@ -138,6 +131,28 @@ def period_slots(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _plan(sizes: dict[str | None, int], weights: Weights, block_rows: int, epochs: int) -> _Plan:
+    weights = {source: weights.get(source, 0) for source in sorted(sizes, key=repr)}
+    shares, total = whole_shares(weights), sum(weights.values())
+    turns = period_slots([max(1, share) for share in shares.values()])
+    counts, slots = np.array([len(own) for own in turns], np.int64), np.fromiter(chain.from_iterable(turns), np.int64)
+
+    def first_missing_slot(source: str | None, own: list[int]) -> int:
+        cycles, turn = divmod(math.ceil(sizes[source] * epochs / block_rows), len(own))
+        return cycles * len(slots) + own[turn]
+
+    length = min((first_missing_slot(source, own) for source, own in zip(shares, turns) if shares[source]), default=0)
+    quotas = [length if share else math.ceil(weights[source] / total * length) for source, share in shares.items()]
+    sources = {
+        "key": pa.array([(source,) for source in shares], pa.struct({"source": pa.string()})),
+        "rows": np.array([sizes[source] for source in shares], np.int64),
+        "share": counts,
+        "turns_before": counts.cumsum() - counts,
+        "quota": np.array(quotas, np.int64),
+    }
+    return _Plan(pa.table(sources), pa.table({"key": np.arange(len(slots)), "slot": slots}), length)
+
+
 def _window(block: int, share: int, period: int) -> tuple[int, int]:
     """A block's release time and deadline."""
     return block * period // share, -(-(block + 1) * period // share)

@@ -1,8 +1,8 @@
 """Tables of n-grams that are partitioned by hash, and the blocks of tokens that ask them for values.
 
 A Spark row per token would cost many times the corpus in shuffles. A block of about a million tokens therefore asks
-for each of its distinct n-grams once, which also leaves no hot key, and all that goes between one block and one
-shard travels as one row of packed columns. Answers come back in the order of the questions, without the keys.
+for each of its distinct n-grams once, however frequent, and all that goes between one block and one shard travels as
+one row of packed columns. Answers come back in the order of the questions, without the keys.
 """
 
 from __future__ import annotations

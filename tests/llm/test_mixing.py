@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sensorlake.llm import queries
+from sensorlake.llm import mixing, queries
 from sensorlake.llm.mixing import MAX_PERIOD, damped_weights, mix_sources, period_slots, whole_shares
 from tests.support import frame, tuples
 
@@ -51,6 +51,13 @@ def test_the_mixture_is_fair_until_a_source_runs_out_on_any_partitioning(spark):
     assert_fair(sources, weights)
 
 
+def test_a_weight_below_the_resolution_still_gets_its_share(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
+    docs = corpus(spark, {"a": 450, "b": 450, "rare": 1, "damped": 99})
+    mixture = mix_sources(docs, {"a": 498, "b": 498, "rare": 1, "damped": 2.5})
+    assert tuples(mixture.groupBy("source").count()) == [("a", 450), ("b", 450), ("damped", 3), ("rare", 1)]
+
+
 def test_blocks_and_epochs(spark):
     mixture = mix_sources(corpus(spark, {"large": 200, "small": 10}), {"large": 3, "small": 1}, block_rows=4, epochs=3)
     blocks = tuples(mixture.groupBy("slot", "source").count())
