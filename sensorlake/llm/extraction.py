@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
-from itertools import compress, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import compress, pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -30,10 +30,16 @@ _FURNITURE_WORDS = frozenset(
 _LABEL_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" tell what is beside an element, not what it is.
 _REMARKS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_REPLIES_HEADING = re.compile(
+    r"[\W\d]*(reader |user |leave a )?(comments?|repl(y|ies)|kommentare?|commentaires?|comentarios?)[\W\d]*", re.I
+)
 _MAIN_TAGS = ("article", "main")
 _MOSTLY_LINKS = 0.7
 # Text counts so many times more where the markup declares an article, and again under the headline.
 _PREFERENCE = 4
+# Comments follow an article, so the first division with this share of the greatest weight is preferred.
+_HEAD_START = 0.4
 # A class of division that holds less than this share of an article's text is an insert, not its paragraphs.
 _INSERT_SHARE = 0.2
 
@@ -117,7 +123,17 @@ def _furniture(page: Page) -> set[Element]:
         return bool(marks) and element.tag not in _MAIN_TAGS and 2 * element.characters <= page.elements[0].characters
 
     suspects = (element for element in page.elements if element.label or element.tag in (*_FURNITURE_TAGS, "article"))
-    return _within(page, (e for e in suspects if e.tag not in ("html", "body", *HEADINGS) and is_furniture(e)))
+    marked = filter(is_furniture, (element for element in suspects if element.tag not in ("html", "body", *HEADINGS)))
+    return _within(page, [*marked, *(element for element in _reply_sections(page) if element not in wrappers)])
+
+
+def _reply_sections(page: Page) -> Iterator[Element]:
+    """The divisions whose first line is a heading such as "3 comments"."""
+    for place, line in enumerate(page.lines):
+        section = line.block.parent
+        opens_section = line.block.tag in HEADINGS and section.tag in ("div", "section") and section.first_line == place
+        if opens_section and _REPLIES_HEADING.fullmatch("".join(text for text, _, _ in line.pieces)):
+            yield section
 
 
 def _article(page: Page, blocks: list[Block], dense: list[bool]) -> list[Block]:
@@ -142,7 +158,7 @@ def _article(page: Page, blocks: list[Block], dense: list[bool]) -> list[Block]:
     kept = [place for place in written if blocks[place].element in inside and belongs(place, blocks[place])]
     if kept and not any(blocks[place].element.tag == "h1" for place in kept):
         above = [place for place in written if place < kept[0]][-2:]
-        kept = [place for place in above if _is_headline(blocks[place])] + kept
+        kept = [place for place in above if _is_headline(blocks[place], page)] + kept
     return [blocks[place] for place in kept]
 
 
@@ -152,11 +168,17 @@ def _main_divisions(page: Page, blocks: list[Block], dense: list[bool]) -> set[E
     for block in compress(blocks, dense):
         votes[division[block.element]] += len(block.text) * (1 - block.link_share)
     declared = _within(page, (element for element in page.elements if element.tag in _MAIN_TAGS))
-    headed = {division[below.element] for above, below in pairwise(blocks) if _is_headline(above)}
-    best = max(votes, key=lambda element: votes[element] * _PREFERENCE ** ((element in declared) + (element in headed)))
-    needed = 0 if best.tag == "section" or (best.style_class and best.tag != "article") else votes[best] / 2
-    siblings = (element for element in votes if element.parent is best.parent and _style(element) == _style(best))
-    return {element for element in siblings if votes[element] >= needed}
+    headed = {division[below.element] for above, below in pairwise(blocks) if _is_headline(above, page)}
+    weights = {own: text * _PREFERENCE ** ((own in declared) + (own in headed)) for own, text in votes.items()}
+    greatest = max(weights.values())
+    best = next(own for own, weight in weights.items() if weight >= greatest * (_HEAD_START if own.lines > 1 else 1))
+    siblings = [element for element in votes if element.parent is best.parent and _style(element) == _style(best)]
+    if best.tag == "section" or (best.style_class and best.tag != "article"):
+        return set(siblings)
+    # Without a class to go by, only a long continuation that has no heading of its own is trusted.
+    titled = {division[block.element] for block in blocks if block.element.tag in HEADINGS}
+    following = siblings[siblings.index(best) + 1 :]
+    return {best, *takewhile(lambda element: element not in titled and 2 * votes[element] >= votes[best], following)}
 
 
 def _enclosing_divisions(page: Page) -> dict[Element, Element]:
@@ -183,8 +205,10 @@ def _within(page: Page, outer: Iterable[Element]) -> set[Element]:
     return found
 
 
-def _is_headline(block: Block) -> bool:
-    return block.element.tag == "h1" and bool(block.text) and not block.link_share
+def _is_headline(block: Block, page: Page) -> bool:
+    if block.element.tag not in HEADINGS or not block.text or block.link_share:
+        return False
+    return block.element.tag == "h1" or (3 * len(block.text) >= len(page.title) and block.text in page.title)
 
 
 def _style(element: Element) -> tuple[str, str]:

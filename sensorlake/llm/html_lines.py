@@ -38,10 +38,11 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 class Element:
     """An element with the numbers of visible characters and lines in it. ``label`` joins its class, id and role."""
 
-    __slots__ = ("tag", "parent", "block", "style_class", "label", "hidden", "characters", "lines")
+    __slots__ = ("tag", "parent", "block", "style_class", "label", "hidden", "characters", "lines", "first_line")
 
-    def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]) -> None:
-        self.tag, self.parent, self.characters, self.lines = tag, parent, 0, 0
+    def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None], first_line: int) -> None:
+        self.tag, self.parent, self.first_line = tag, parent, first_line
+        self.characters = self.lines = 0
         self.block = self if parent is None or tag in _BLOCKS else parent.block
         self.hidden = tag in _INVISIBLE or (parent is not None and parent.hidden)
         self.style_class = self.label = ""
@@ -63,6 +64,7 @@ class Line(NamedTuple):
 class Page(NamedTuple):
     elements: list[Element]
     lines: list[Line]
+    title: str
 
 
 def read_page(html: str) -> Page:
@@ -75,14 +77,14 @@ def read_page(html: str) -> Page:
     for element in reversed(reader.elements[1:]):
         element.parent.characters += element.characters
         element.parent.lines += element.lines
-    return Page(reader.elements, reader.lines)
+    return Page(reader.elements, reader.lines, " ".join(reader.title.split()))
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.current = Element("html", None, {})
-        self.elements, self.lines = [self.current], []
+        self.current = Element("html", None, {}, 0)
+        self.elements, self.lines, self.title = [self.current], [], ""
         self._open, self._pieces, self._tags = Counter(), [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -95,7 +97,7 @@ class _Reader(HTMLParser):
             self._end("a")
         self._tags += 1
         if tag not in _VOID:
-            self.current = Element(tag, self.current, dict(attrs))
+            self.current = Element(tag, self.current, dict(attrs), len(self.lines))
             self.elements.append(self.current)
             self._open[tag] += 1
 
@@ -106,7 +108,9 @@ class _Reader(HTMLParser):
         self._end(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.current.hidden and (self._pieces or not data.isspace()):
+        if self.current.tag == "title":
+            self.title += data
+        elif not self.current.hidden and (self._pieces or not data.isspace()):
             self._pieces.append((data, self.current, self._open["a"] > 0))
             self.current.characters += len(data.strip())
 

@@ -39,6 +39,9 @@ LAYOUTS = {
     f"<section><p>{BLOCKS[2]}<p>{BLOCKS[3]}</section><section><p>{BLOCKS[4]}</section></div>{MENU}",
     "wrapped paragraphs": f"{MENU}<div><h1>Title</h1>{PARAGRAPHS.replace('<p>', '<div><p>').replace('</p>', '</div>')}",
     "longer replies": f'<div class="a no-ads">{BODY}</div><div class="b"><p>{prose(5, 200)}<p>{prose(6, 200)}</div>',
+    "headed replies": f"<main>{BODY}<div><h3>2 Comments</h3><p>{prose(5, 900)}<p>{prose(6, 900)}</div></main>",
+    "headline from the title": f"<title>Title | Us</title><div><p>{prose(5, 90)}<p>{prose(6, 90)}</div>"
+    f"<div><h2>Title</h2>{PARAGRAPHS}</div>",
     "inserts": f'<article>{BODY.replace("<p>Short", "<div class=x9>Buy now</div><p>Short")}<article>{OTHER}</article>',
     "flat": f"<title>x</title>{MENU}{BODY}{MENU}<div>(c) us</div>",
     "hidden parts": f'<div>{BODY}<p hidden>{OTHER}</p><div style="DISPLAY: none"><p>{OTHER}</div><!-- <p>{OTHER} -->'
