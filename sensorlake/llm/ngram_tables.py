@@ -30,6 +30,7 @@ _BOUNDARY = np.uint64(1 << 63)
 _BLOCK_BYTES = 8 << 20
 # A power of two.
 _WAVES = 4
+_SHARDS_WORTH_WAVES = 16
 _LARGE_COUNT = 255
 _CELL_TYPES = {"key": np.uint64, "elected": np.bool_}
 
@@ -47,7 +48,7 @@ class Sharding:
 
     @property
     def waves(self) -> int:
-        return _WAVES if self.shards >= _WAVES else 1
+        return _WAVES if self.shards >= _SHARDS_WORTH_WAVES else 1
 
     def wave_of(self, shards: np.ndarray) -> np.ndarray:
         return shards & (self.waves - 1)

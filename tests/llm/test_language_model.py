@@ -64,7 +64,7 @@ def test_good_turing_frees_the_mass_of_the_singletons():
     assert good_turing([0, 0, 3, 0, 0, 0, 0, 1])[2::5] == [FALLBACK_DISCOUNT, RESERVE]
 
 
-@pytest.mark.parametrize(("order", "shard_keys"), [(1, 10**6), (2, 500), (3, 1500), (4, 10**6)])
+@pytest.mark.parametrize(("order", "shard_keys"), [(1, 10**6), (2, 500), (3, 150), (4, 10**6)])
 def test_scores_match_the_textbook_recursion(spark, order, shard_keys):
     training = [*zipf_texts(1, 80), None, "", "É é E\te\x0bE e", "x" * 99, *["same again"] * 9]
     texts = [*training[::3], *zipf_texts(2, 20, 300), " ".join(zipf_texts(3, 40))]
