@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import as_utc, epoch_micros, from_epoch_micros, utc_date
 from sensorlake.rules import MEASURE_COLUMNS
-from sensorlake.sources.store import Progress, StoredTable
+from sensorlake.sources.store import ConcurrentChange, Dates, Progress, StoredTable
 
 ARCHIVE_COLUMNS = ("reading_id", "station_id", "stored_at", "event_time", *MEASURE_COLUMNS)
 RETENTION_DAYS = 30
@@ -111,13 +111,27 @@ def without_copies(readings: DataFrame) -> DataFrame:
 def compact_archive(archive: StoredTable, since: datetime | None = None) -> int:
     """Rewrite the dates that got new rows without copies and small files, and return how many rows went.
 
-    With ``since``, earlier dates are left alone.
+    With ``since``, earlier dates are left alone. A date whose files a running stream merges meanwhile is left for
+    the next time, and holds up no other.
     """
     base = archive.version()
     rows = archive.read(base, since and {day for day in base.dates() if day and day >= as_utc(since).date()})
     dates = archive.dates_in(rows.where(F.isnull("copy_count")) if "copy_count" in rows.columns else rows)
-    if not dates:
-        return 0
-    rows, kept = archive.read(base, dates), Observation()
+    try:
+        return _compact_dates(archive, dates) if dates else 0
+    except ConcurrentChange:
+        removed = 0
+        for day in dates:
+            try:
+                removed += _compact_dates(archive, {day})
+            except ConcurrentChange:
+                logger.warning("%s of %s is being written to and was not compacted", day, archive.path)
+        return removed
+
+
+def _compact_dates(archive: StoredTable, dates: Dates) -> int:
+    base, kept = archive.version(), Observation()
+    rows = archive.read(base, dates)
+    held = rows.count()
     archive.replace(with_event_date(without_copies(rows)).observe(kept, F.count("*").alias("rows")), dates, base)
-    return rows.count() - kept.get["rows"]
+    return held - kept.get["rows"]

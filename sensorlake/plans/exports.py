@@ -16,7 +16,7 @@ from sensorlake.plans.stores import backfill_windows
 from sensorlake.rules import MEASURE_COLUMNS, Rules
 from sensorlake.sources.csv_files import write_station_csv
 from sensorlake.sources.exports import export_rows, parse_exports
-from sensorlake.sources.files import with_file_order
+from sensorlake.sources.files import opened, with_file_order
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.workspace import materialize, materialize_with
 
@@ -81,8 +81,9 @@ def load_files(files: DataFrame, rules: Rules, table: StoredTable, quarantine: S
     """
     is_unreadable = F.isnull("names")
     parsed = materialize(parse_exports(files).withColumn("body", F.when(is_unreadable, F.col("body"))))
-    quarantine.upsert(parsed.where(is_unreadable).select("file_id", "file_name", "body"), ["file_id"], parsed)
-    table.upsert(export_rows(parsed, rules), ["file_id"], parsed)
+    table.upsert(export_rows(parsed, rules), ["file_id"], opened(parsed))
+    unloaded = parsed.where(is_unreadable).join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+    quarantine.upsert(unloaded.select("file_id", "file_name", "body"), ["file_id"], parsed)
 
 
 def fuse_files(

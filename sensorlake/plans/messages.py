@@ -25,7 +25,7 @@ from sensorlake.functions.times import as_utc, format_event_time, parse_event_ti
 from sensorlake.rules import MEASURE_COLUMNS, REPORTING_SECONDS, Rules
 from sensorlake.sources.catalog import SCHEMAS
 from sensorlake.sources.csv_files import TIME_NAME, csv_number, parse_csv_files
-from sensorlake.sources.files import cell, with_file_order, with_positions
+from sensorlake.sources.files import cell, opened, with_file_order, with_positions
 from sensorlake.sources.store import StoredTable
 from sensorlake.sources.topics import Topic
 from sensorlake.sources.workspace import materialize
@@ -138,7 +138,7 @@ def publish_csv(
     lines = materialize(stamp_csv_lines(files, rules, start, per_station=per_station))
     is_sent, identity = F.col("status") == "sent", ("station_id", "payload") if per_station else ("file_id", "payload")
     refused = lines.where(~is_sent).select("file_id", "line_no", "station_id", "status", "skipped_line")
-    skipped.upsert(refused, ["file_id"], replacing=files)
+    skipped.upsert(refused, ["file_id"], replacing=opened(files))
     envelope = {"message_id": F.xxhash64(*identity), "sent_at": F.col("event_time")}
     topic.publish(lines.where(is_sent).withColumns(envelope))
     return lines

@@ -108,7 +108,7 @@ def merge_into_history(store: StoredTable, archive: DataFrame, rules: Rules) ->
 
     A ledger beside the store lists the merged readings, so the job can be pointed at the whole archive every night,
     whenever and however often they were archived. The ledger is written first, under the number of the merge, and
-    counts only once the store has reached that number.
+    counts only once the store has reached that number; the entries of an attempt that stopped between are replaced.
     """
     base, ledger = store.version(), _ledger(store)
     merge = Progress(_MERGES, base.progress.get(_MERGES, 0) + 1)
@@ -118,7 +118,8 @@ def merge_into_history(store: StoredTable, archive: DataFrame, rules: Rules) ->
         if not count:
             return False
         entries = with_event_date(fresh).select("*", number).select(*StructType.fromDDL(_LEDGER).names)
-        ledger.upsert(entries, ["merge_no"], replacing=store.spark.range(1).select(number))
+        if not ledger.append(entries, merge):
+            ledger.upsert(entries, ["merge_no"], replacing=store.spark.range(1).select(number))
         hours = window_means(window_totals(fresh, rules, ONE_HOUR)).select(*WINDOW_KEYS, *MEAN_COLUMNS)
         added = materialize(_with_window_date(hours.withColumn("merge_action", F.lit("inserted"))), folder)
         dates = store.dates_in(added)

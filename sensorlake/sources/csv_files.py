@@ -10,7 +10,7 @@ from sensorlake.functions.times import format_event_time, parse_event_time
 from sensorlake.functions.values import parse_decimal
 from sensorlake.operators.groups import split_crowded
 from sensorlake.rules import MEASURE_COLUMNS, Rules
-from sensorlake.sources.files import stack_rows
+from sensorlake.sources.files import opened, stack_rows
 from sensorlake.sources.store import StoredTable
 
 TIME_NAME = "time"
@@ -49,7 +49,7 @@ def csv_readings(files: DataFrame, rules: Rules) -> DataFrame:
 
 def load_csv(files: DataFrame, rules: Rules, table: StoredTable) -> None:
     """Add the files' readings to a table. Loading a file again replaces its rows, even with none."""
-    table.upsert(csv_readings(files, rules), ["file_id"], replacing=files)
+    table.upsert(csv_readings(files, rules), ["file_id"], replacing=opened(files))
 
 
 def write_station_csv(fused: DataFrame, rules: Rules, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:

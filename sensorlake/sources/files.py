@@ -29,10 +29,11 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     match, or that Spark hides for a leading ``_`` or ``.``, is ``skipped``: it has no ``body``, and so is unreadable.
     """
     root, reader = Folder(spark, folder), spark.read.option("recursiveFileLookup", True)
+    prefix = f"{root.absolute_path()}/"
 
     def relative(address: Column) -> Column:
         path = F.url_decode(F.replace(F.parse_url(address, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(root.absolute_path()) + 2)).alias("file_name")
+        return F.substr(path, F.when(path.startswith(prefix), len(prefix) + 1).otherwise(1)).alias("file_name")
 
     # A scan skips empty files, but they are in the listing that Spark made to plan it.
     visible = _listing(reader.text(folder)).select(relative(F.col("value")))
@@ -62,6 +63,11 @@ def read_csv_folder(
     return files.withColumn("file_id", F.xxhash64("station_id", "file_name"))
 
 
+def opened(files: DataFrame) -> DataFrame:
+    """The files that were not ``skipped``. Only they may replace what an earlier load of them stored."""
+    return files.where(~F.col("skipped")) if "skipped" in files.columns else files
+
+
 def with_file_order(files: DataFrame) -> DataFrame:
     """Ensure ``file_order``, which breaks ties between files: in a folder their name, in a table their id."""
     return files if "file_order" in files.columns else files.withColumn("file_order", F.col("file_id"))

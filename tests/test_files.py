@@ -89,6 +89,16 @@ def test_a_file_that_is_loaded_again_is_in_exactly_one_table(spark, tmp_path):
     assert (tuples(quarantine.read(), "file_id"), tuples(table.read(), "file_id")) == ([(1,)], [(2,)])
 
 
+def test_a_narrower_pattern_unloads_nothing(spark, tmp_path):
+    table, quarantine = StoredTable(spark, tmp_path / "rows"), StoredTable(spark, tmp_path / "quarantine")
+    (tmp_path / "in").mkdir()
+    for name in ("old.json", "new.json", "notes.txt"):
+        (tmp_path / "in" / name).write_text('{"columns": ["time"], "values": [[1]]}')
+    for pattern in ("old.*", "new.*"):
+        load_files(read_export_folder(spark, f"{tmp_path}/in", pattern), STANDARD_RULES, table, quarantine)
+    assert (table.read().count(), tuples(quarantine.read(), "file_name")) == (2, [("notes.txt",)])
+
+
 def test_a_station_clock_runs_on_across_the_files_of_a_crowded_day(spark, tmp_path):
     rows = [{"station_id": 1, "event_time": at(4 * (number - 5)), "humidity": float(number)} for number in range(40)]
     fused = frame(spark, "raw_readings", rows).withColumnRenamed("event_time", "reading_time")

@@ -51,6 +51,19 @@ def test_compaction_adds_up_copies_over_several_runs(spark, stored):
     assert tuples(stored.read(), "reading_id", "copy_count") == [(0, 3), (2, 1), (3, 2), (5, 1), (6, 1)]
 
 
+def test_a_date_that_a_stream_keeps_merging_holds_up_no_other(spark, stored, monkeypatch):
+    def while_the_stream_merges(rows):
+        stored.replace(stored.read(dates={today}), {today})
+        return without_copies(rows)
+
+    today, without_copies = at(days=1).date(), archive.without_copies
+    stored.append(readings(spark, *[(at(), at(), 1.0), (at(days=1), at(), 1.0)] * 2))
+    with monkeypatch.context() as patch:
+        patch.setattr(archive, "without_copies", while_the_stream_merges)
+        assert archive.compact_archive(stored) == 1
+    assert [archive.compact_archive(stored) for _ in range(2)] == [1, 0]
+
+
 def test_a_second_backfill_replaces_its_windows(spark, windows):
     stores.backfill_windows(windows, readings(spark, (at(), at(), 1.0), (at(300), at(), 1.0)), STANDARD_RULES)
     stores.backfill_windows(windows, readings(spark, (at(299), at(), 2.0)), STANDARD_RULES)
