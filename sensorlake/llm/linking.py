@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import bounds_of, distinct, ranges, run_sums, unpack
@@ -26,32 +26,40 @@ _ROUNDING = 1e-9
 
 
 def shared_buckets(banded: DataFrame, folder: str) -> DataFrame:
-    """For ``(node, bands)``, each ``node`` in each ``bucket`` that it shares, with the bucket's ``pivot``."""
+    """For ``(node, bands)``, each ``node`` in each ``bucket`` that it shares, with the bucket's ``count``."""
     members = banded.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     # Once both sides are tables, adaptive execution can split a hot bucket's side of the join.
-    return stage(members.join(stage(buckets.where(F.col("members") > 1).drop("members"), folder), "bucket"), folder)
+    buckets = stage(members.groupBy("bucket").count().where(F.col("count") > 1), folder)
+    return stage(members.join(buckets, "bucket"), folder)
 
 
 def similarity_classes(
     members: DataFrame, sets: DataFrame, threshold: float, block_elements: int, folder: str
 ) -> DataFrame:
     """Each linked ``node`` with its ``component``, for ``shared_buckets`` and their ``(node, bands, elements)``."""
-    followers = members.where(F.col("node") != F.col("pivot"))
+    followers = _followers(members, folder)
     links, count = stage_with(_pivot_links(followers, sets, threshold), F.count("*"), folder)
     classes = _components(links, count, folder)
     contenders, unsettled = stage_with(_contenders(followers, classes, folder), F.count("*"), folder)
     if not unsettled:
         return classes
-    hopeful = stage(contenders.join(_with_possible_partner(contenders, sets, threshold), "node"), folder)
+    hopeful = stage(_with_possible_partner(contenders, sets, threshold, folder), folder)
     further, added = stage_with(_tile_links(hopeful, threshold, block_elements, folder), F.count("*"), folder)
     return _components(links.union(further), count + added, folder) if added else classes
 
 
-def _similar(shared: np.ndarray, total: np.ndarray, threshold: float) -> np.ndarray:
+def _similar(shared: np.ndarray | Column, total: np.ndarray | Column, threshold: float) -> np.ndarray | Column:
+    """Whether two sets with so many common elements, and so many counting both, reach the threshold."""
     return shared >= threshold * (total - shared) - _ROUNDING
 
 
+def _followers(members: DataFrame, folder: str) -> DataFrame:
+    """The members other than their bucket's ``pivot``: the one that meets most others, and so is the most typical."""
+    met = F.sum("count").over(Window.partitionBy("node")).alias("met")
+    pivots = members.select("*", met).groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("pivot"))
+    return members.drop("count").join(stage(pivots, folder), "bucket").where(F.col("node") != F.col("pivot"))
+
+
 def _pivot_links(followers: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,8 +93,11 @@ def _contenders(followers: DataFrame, classes: DataFrame, folder: str) -> DataFr
     return labelled.join(stage(mixed, folder), "bucket").select("group", "node", "component").distinct()
 
 
-def _with_possible_partner(contenders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The contenders' sets, less those with too many elements that no other has. This rules out mere boilerplate."""
+def _with_possible_partner(contenders: DataFrame, sets: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """The contenders with their sets, less those that share too little with all others together to match any one.
+
+    This rules out mere boilerplate, and copies that were edited too much, at linear cost.
+    """
     own = sets.join(contenders, "node", "left_semi")
 
     def as_lists(cells: pa.Array) -> pa.Array:
@@ -101,8 +112,12 @@ def _with_possible_partner(contenders: DataFrame, sets: DataFrame, threshold: fl
         .groupBy("node")
         .count()
     )
-    allowed = (1 - threshold + _ROUNDING) * F.length("elements") / 8
-    return own.join(unshared, "node", "left").where(F.coalesce("count", F.lit(0)) <= allowed).drop("count")
+    size = F.length("elements") / 8
+    sizes = sets.select("node", size.alias("size"))
+    sized = own.join(unshared, "node", "left").withColumn("shared", size - F.coalesce("count", F.lit(0))).drop("count")
+    smallest = stage(contenders.join(sizes, "node").groupBy("group").agg(F.min("size").alias("smallest")), folder)
+    best_case = _similar(F.col("shared"), size + F.greatest("shared", "smallest"), threshold)
+    return contenders.join(smallest, "group").join(sized, "node").where(best_case)
 
 
 def _tile_links(hopeful: DataFrame, threshold: float, block_elements: int, folder: str) -> DataFrame:
@@ -132,10 +147,11 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     elements, bounds = unpack(tile["elements"], np.uint64)
     _, elements = distinct(elements)
     sizes, in_own, untried = np.diff(bounds), np.zeros(len(elements), bool), np.ones(len(tile), bool)
-    links = []
+    common, links = run_sums(np.bincount(elements)[elements] > 1, bounds), []
     for place in np.flatnonzero(classes != tile["group"].to_numpy()):
         untried[place] = False
-        partners = np.flatnonzero(untried & (classes != classes[place]))
+        possible = _similar(np.minimum(common, common[place]), sizes + sizes[place], threshold)
+        partners = np.flatnonzero(untried & possible & (classes != classes[place]))
         partners = partners[(bands[partners] == bands[place]).any(axis=1)]
         own = elements[bounds[place] : bounds[place + 1]]
         in_own[own] = True
