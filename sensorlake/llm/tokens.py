@@ -87,11 +87,12 @@ def _splits_at_words(settings: dict) -> bool:
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
     """Places that no id spans: around texts, before the space before a word, and around a line break before one."""
-    cut = np.zeros(len(data) + 1, bool)
-    before_word = begins_word[data[1:]]
-    line_break = (data[:-1] == ord("\n")) & before_word
-    cut[:-2] = ((data[:-1] == ord(" ")) & before_word) | line_break
-    cut[1:-1] |= line_break
+    word_starts = np.append(begins_word[data], False)
+    # White space at the end of a text is not followed by the first word of the next.
+    word_starts[bounds] = False
+    line_break = (data == ord("\n")) & word_starts[1:]
+    cut = np.append(((data == ord(" ")) & word_starts[1:]) | line_break, False)
+    cut[1:] |= line_break
     cut[bounds] = True
     return np.flatnonzero(cut)
 

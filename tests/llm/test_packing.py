@@ -4,7 +4,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -45,6 +45,7 @@ def test_ids_are_those_of_the_tokenizer(tokenizer_folder, name, as_text):
 
     @settings(deadline=None, max_examples=300, database=None)
     @given(st.lists(st.lists(fragment).map("".join), min_size=1))
+    @example(["\n\n", "a  ", "", "b"])
     def check(texts):
         ids, bounds = encode(vocabulary, pa.array(texts, pa.string()))
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
