@@ -13,8 +13,12 @@ from sensorlake.llm.arrays import pack
 from sensorlake.llm.darts import band_keys, dart_signatures, weighted_shingles
 from sensorlake.llm.frames import annotate, map_texts, spare_name, stage
 from sensorlake.llm.linking import shared_buckets, similarity_classes
+from sensorlake.session import temporary_settings
 from sensorlake.sources.workspace import working_folder
 
+# A batch of texts or shingles is held outside the heap, by the executor and by its worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -78,7 +82,7 @@ def _digest(text_column: str) -> Column:
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     """For each distinct text, its digest as ``key``, its ``class_id``, and whether it ``leads`` the class."""
     texts = docs.select(_digest(text_column), id_column, text_column).toDF("key", "id", "text")
-    with working_folder(docs.sparkSession) as folder:
+    with working_folder(docs.sparkSession) as folder, temporary_settings(docs.sparkSession, _SMALL_BATCHES):
         # Equal texts become one node before the shuffle, so that copies fill no bucket.
         nodes = stage(
             texts.withColumn("bands", map_texts("text", similarity.band_lists, "array<bigint>"))
