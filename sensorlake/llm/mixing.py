@@ -2,46 +2,53 @@
 
 Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
 Giving each slot to the released block with the earliest deadline keeps every source less than one block from its
-weight's share of every prefix. With weights that are whole shares of a period the schedule repeats, so one period
-is worked out and every block finds its slot by arithmetic, in parallel.
+weight's share of every prefix. The slots are cut into bounded ranges that are scheduled in parallel. Each starts
+from the remainders that the ranges before it leave, so together they equal one unbroken run on the exact weights.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import chain
+from itertools import count, islice, takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.arrays import ranges
 from sensorlake.llm.frames import annotate, spare_name, with_position
 
-MAX_PERIOD = 200_000
+MAX_SOURCES = 200_000
 _PARTS_PER_SOURCE = 256
 _ROWS_PER_PART = 50_000
+_RANGE_SLOTS = 1 << 16
+# Starting a range takes a step per source, so ranges are longer where sources are many.
+_RANGE_SLOTS_PER_SOURCE = 8
+_TURNS_PER_BATCH = 10_000
 
 Weights = Mapping[str | None, float]
 
 
-class _Plan(NamedTuple):
-    """A row per source; the slot of each turn of a period, source after source; and the slots of the mixture."""
+class Turn(NamedTuple):
+    """A block of the source with some number, and its place in the schedule."""
 
-    sources: pa.Table
-    schedule: pa.Table
-    length: int
+    number: int
+    block: int
+    release: int
+    deadline: int
+    slot: int
 
 
 def source_sizes(docs: DataFrame, source_column: str = "source") -> dict[str | None, int]:
     """The number of rows of each source. Null is a source of its own."""
-    sizes = docs.groupBy(F.col(source_column).cast("string")).count().take(MAX_PERIOD + 1)
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"{source_column} has more than {MAX_PERIOD} values; group them before mixing")
+    sizes = docs.groupBy(F.col(source_column).cast("string")).count().take(MAX_SOURCES + 1)
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"{source_column} has more than {MAX_SOURCES} values; group them before mixing")
     return {source: rows for source, rows in sizes}
 
 
@@ -69,21 +76,26 @@ def mix_sources(
     which the last may be short. Rows gain, in place of columns of those names, their ``epoch``, their ``block`` in
     the source with its ``release``, ``deadline`` and ``slot``, and their ``position``, which orders the mixture.
 
-    Weights are relative, and are rounded down to multiples of ``1 / MAX_PERIOD`` unless a shorter period states
-    them exactly. One that is smaller still gets a turn per period until it has had its share, and leaves it empty
-    after. Sources without weight are left out, and so are weights without rows. Null is a source like any other;
-    null texts and ids and repeated rows are rows like any other. An empty table gives an empty mixture.
+    Weights are relative and are never rounded. Sources without weight are left out, and so are weights without
+    rows. Null is a source like any other; null texts and ids and repeated rows are rows like any other. An empty
+    table gives an empty mixture.
     """
     if block_rows < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_rows and epochs must be positive, and weights finite and not negative")
     sizes = source_sizes(docs, source_column)
-    plan = _plan(sizes, weights, block_rows, epochs)
-    # Neither has more than twice MAX_PERIOD rows.
-    sources, schedule = (F.broadcast(docs.sparkSession.createDataFrame(table)) for table in plan[:2])
-    period = len(plan.schedule)
+    shares = whole_shares({source: weights.get(source, 0) for source in sorted(sizes, key=repr)})
+    numbered = {
+        "key": pa.array([(source,) for source in shares], pa.struct({"source": pa.string()})),
+        "number": np.arange(len(shares)),
+        "rows": np.array([sizes[source] for source in shares], np.int64),
+    }
+    sources = F.broadcast(docs.sparkSession.createDataFrame(pa.table(numbered)))
+    supplies = [-(-sizes[source] * epochs // block_rows) for source in shares]
+    # The schedule has a row per block, but Spark would judge it by its few ranges and broadcast it.
+    schedule = _schedule(docs.sparkSession, [*shares.values()], supplies).hint("merge")
 
     index, own = spare_name(docs, "index"), spare_name(docs, "source")
-    source, block, share = F.col(source_column).cast("string"), F.col("block"), F.col(own)["share"]
+    source = F.col(source_column).cast("string")
     draw = F.xxhash64(*identity, F.lit(seed))
     part_bits = max(_PARTS_PER_SOURCE - 1, max(sizes.values(), default=0) // _ROWS_PER_PART).bit_length()
     ranked = with_position(docs, index, source, F.shiftright(draw, 64 - part_bits), [draw, *identity])
@@ -93,64 +105,90 @@ def mix_sources(
         return {index: number, own: match, "block": _quotient(number, F.lit(block_rows))}
 
     def in_time(_: Column, match: Column) -> dict[str, Column]:
-        return {
-            "release": _quotient(block * period, share),
-            "deadline": _quotient((block + 1) * period + share - 1, share),
-            "slot": _quotient(block, share) * period + match["slot"],
-        }
+        return {name: match[name] for name in ("release", "deadline", "slot")}
 
     repeated = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     blocks = annotate(repeated, F.struct(source.alias("source")), sources, in_epochs)
     return (
-        annotate(blocks, F.col(own)["turns_before"] + block % share, schedule, in_time)
-        .where((F.col("slot") < plan.length) & (block < F.col(own)["quota"]))
+        annotate(blocks, F.struct(F.col(own)["number"].alias("number"), "block"), schedule, in_time)
+        .where(F.col("slot").isNotNull())
         .withColumn("position", F.col("slot") * block_rows + F.col(index) % block_rows)
         .drop(index, own)
     )
 
 
 def whole_shares(weights: Weights) -> dict[str | None, int]:
-    """The positive weights rounded down to whole numbers that add up to at most ``MAX_PERIOD``."""
+    """The smallest whole numbers in exactly the proportions of the positive weights."""
     exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight > 0}
     total = sum(exact.values())
-    period = min(MAX_PERIOD, math.lcm(*((weight / total).denominator for weight in exact.values())))
+    period = math.lcm(*((weight / total).denominator for weight in exact.values()))
     return {source: weight * period // total for source, weight in exact.items()}
 
 
-def period_slots(shares: Sequence[int]) -> list[list[int]]:
-    """Each source's slots in one period under earliest deadline first. Equal deadlines go to the earlier source."""
-    period, slots = sum(shares), [[] for _ in shares]
-    waiting, released = [(*_window(0, share, period), source) for source, share in enumerate(shares)], []
+def earliest_deadline_first(shares: Sequence[int], served: Sequence[int]) -> Iterator[Turn]:
+    """The endless schedule after each source has had ``served`` blocks. Equal deadlines go to the earlier source."""
+    period, blocks, released = sum(shares), list(served), []
+    waiting = [(*_window(blocks[number], share, period), number) for number, share in enumerate(shares)]
     heapq.heapify(waiting)
-    for slot in range(period):
+    for slot in count(sum(served)):
         while waiting and waiting[0][0] <= slot:
-            heapq.heappush(released, heapq.heappop(waiting)[1:])
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (*_window(len(slots[source]), shares[source], period), source))
-    return slots
-
-
-def _plan(sizes: dict[str | None, int], weights: Weights, block_rows: int, epochs: int) -> _Plan:
-    weights = {source: weights.get(source, 0) for source in sorted(sizes, key=repr)}
-    shares, total = whole_shares(weights), sum(weights.values())
-    turns = period_slots([max(1, share) for share in shares.values()])
-    counts, slots = np.array([len(own) for own in turns], np.int64), np.fromiter(chain.from_iterable(turns), np.int64)
-
-    def first_missing_slot(source: str | None, own: list[int]) -> int:
-        cycles, turn = divmod(math.ceil(sizes[source] * epochs / block_rows), len(own))
-        return cycles * len(slots) + own[turn]
-
-    length = min((first_missing_slot(source, own) for source, own in zip(shares, turns) if shares[source]), default=0)
-    quotas = [length if share else math.ceil(weights[source] / total * length) for source, share in shares.items()]
-    sources = {
-        "key": pa.array([(source,) for source in shares], pa.struct({"source": pa.string()})),
-        "rows": np.array([sizes[source] for source in shares], np.int64),
-        "share": counts,
-        "turns_before": counts.cumsum() - counts,
-        "quota": np.array(quotas, np.int64),
-    }
-    return _Plan(pa.table(sources), pa.table({"key": np.arange(len(slots)), "slot": slots}), length)
+            release, deadline, number = heapq.heappop(waiting)
+            heapq.heappush(released, (deadline, number, release))
+        deadline, number, release = heapq.heappop(released)
+        yield Turn(number, blocks[number], release, deadline, slot)
+        blocks[number] += 1
+        heapq.heappush(waiting, (*_window(blocks[number], shares[number], period), number))
+
+
+def served_after(shares: Sequence[int], served: Sequence[int], slots: int) -> list[int]:
+    """Each source's number of blocks after ``earliest_deadline_first`` has filled so many more slots.
+
+    The blocks that are due by then precede all others, and the slots that they leave free follow from their
+    releases alone. Only those slots, fewer than there are sources, have to be given out one by one.
+    """
+    period, start = sum(shares), sum(served)
+    blocks = [max(had, share * (start + slots) // period) for share, had in zip(shares, served)]
+    integers = np.int64 if (start + slots) * period < 1 << 63 else object
+    due = np.subtract(blocks, served)
+    releases = ranges(np.array(served), due).astype(integers) * period // np.array(shares, integers).repeat(due)
+    arrived = np.bincount((releases.astype(np.int64) - start).clip(0), minlength=slots).cumsum()
+    free_so_far = np.maximum.accumulate((np.arange(1, slots + 1) - arrived).clip(0))
+    waiting, released = [(*_window(blocks[number], share, period), number) for number, share in enumerate(shares)], []
+    waiting.sort(reverse=True)
+    for slot in (start + np.flatnonzero(np.diff(free_so_far, prepend=0))).tolist():
+        while waiting and waiting[-1][0] <= slot:
+            heapq.heappush(released, waiting.pop()[1:])
+        blocks[heapq.heappop(released)[1]] += 1
+    return blocks
+
+
+def _schedule(spark: SparkSession, shares: list[int], supplies: list[int]) -> DataFrame:
+    """The turns before the first one for which a source has no block left, by a ``key`` of number and block."""
+    period, slots = sum(shares), max(_RANGE_SLOTS, _RANGE_SLOTS_PER_SOURCE * len(shares))
+
+    def due_by(slot: int) -> np.ndarray:
+        return np.array([share * slot // period for share in shares])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            had = due_by(row["start"]) + np.unpackbits(np.frombuffer(row["ahead"], np.uint8), count=len(shares))
+            turns = islice(earliest_deadline_first(shares, had.tolist()), slots)
+            supplied = takewhile(lambda turn: turn.block < supplies[turn.number], turns)
+            while portion := list(islice(supplied, _TURNS_PER_BATCH)):
+                yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*portion)], [*Turn._fields])
+
+    # A source has had the blocks that are due or one more, so a bit per source carries its remainder into a range.
+    starts, ahead, served = [], [], [0] * len(shares)
+    while shares and all(had <= supply for had, supply in zip(served, supplies)):
+        starts.append(sum(served))
+        ahead.append(np.packbits(due_by(starts[-1]) < served).tobytes())
+        served = served_after(shares, served, slots)
+    return (
+        spark.createDataFrame(pa.table({"start": pa.array(starts, pa.int64()), "ahead": pa.array(ahead, pa.binary())}))
+        .repartition(max(len(starts), 1))
+        .mapInArrow(fill, ", ".join(f"{name} BIGINT" for name in Turn._fields))
+        .select(F.struct("number", "block").alias("key"), "release", "deadline", "slot")
+    )
 
 
 def _window(block: int, share: int, period: int) -> tuple[int, int]:

@@ -1,14 +1,15 @@
 from collections import Counter
 from fractions import Fraction
-from itertools import product
+from itertools import islice, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorlake.llm import mixing, queries
-from sensorlake.llm.mixing import MAX_PERIOD, damped_weights, mix_sources, period_slots, whole_shares
+from sensorlake.llm.mixing import damped_weights, mix_sources, whole_shares
 from tests.support import frame, tuples
 
 
@@ -29,14 +30,23 @@ def assert_fair(order, weights):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=9))
 def test_periods_are_fair_and_can_be_repeated(shares):
-    turns = sorted((slot, source) for source, slots in enumerate(period_slots(shares)) for slot in slots)
-    order = [source for _, source in turns]
+    order = [turn.number for turn in islice(mixing.earliest_deadline_first(shares, [0] * len(shares)), sum(shares))]
     assert_fair(order * 2, dict(enumerate(shares)))
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.integers(1, 5) | st.integers(1, 300) | st.integers(1, 10**25), min_size=1), st.integers(1, 60))
+def test_ranges_continue_each_other_like_one_unbroken_run(shares, slots):
+    served = [0] * len(shares)
+    unbroken = mixing.earliest_deadline_first(shares, served)
+    for _ in range(12):
+        assert [*islice(mixing.earliest_deadline_first(shares, served), slots)] == [*islice(unbroken, slots)]
+        served = mixing.served_after(shares, served, slots)
+
+
 def test_weights():
     assert whole_shares({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0}) == {"a": 5, "b": 3, "c": 2}
-    assert whole_shares({"a": 10**9 + 1, "b": 10**9}) == {"a": MAX_PERIOD // 2, "b": MAX_PERIOD // 2 - 1}
+    assert whole_shares({"a": 10**9 + 1, "b": 10**9}) == {"a": 10**9 + 1, "b": 10**9}
     small = {"a": 49, "b": 49, "c": 1, None: 1}
     assert damped_weights({"hot": 400} | small) == {"hot": 200} | small
 
@@ -51,11 +61,27 @@ def test_the_mixture_is_fair_until_a_source_runs_out_on_any_partitioning(spark):
     assert_fair(sources, weights)
 
 
-def test_a_weight_below_the_resolution_still_gets_its_share(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
+def test_a_tiny_weight_still_gets_its_share(spark):
     docs = corpus(spark, {"a": 450, "b": 450, "rare": 1, "damped": 99})
     mixture = mix_sources(docs, {"a": 498, "b": 498, "rare": 1, "damped": 2.5})
-    assert tuples(mixture.groupBy("source").count()) == [("a", 450), ("b", 450), ("damped", 3), ("rare", 1)]
+    assert tuples(mixture.groupBy("source").count()) == [("a", 450), ("b", 450), ("damped", 2), ("rare", 1)]
+    order = [source for _, source in tuples(mixture, "slot", "source")]
+    assert_fair(order, {"a": 996, "b": 996, "rare": 2, "damped": 5})
+
+
+def test_many_small_sources_stay_whole_and_fair_in_a_long_mixture(spark):
+    sizes = {"hot": 130_000} | {f"small{number}": 100 + number * 37 % 800 for number in range(520)}
+    docs = frame(spark, "source STRING, size INT", [*sizes.items()])
+    docs = docs.select("source", F.explode(F.sequence(F.lit(1), "size")).alias("doc_id"), F.lit("").alias("text"))
+    weights = damped_weights(sizes)
+    total, mixture = sum(weights.values()), mix_sources(docs, weights).toArrow().to_pandas().sort_values("slot")
+    assert total > 200_000 and (Counter(weights) - Counter(mixture["source"])).total() == 0
+    assert mixture["slot"].tolist() == list(range(len(mixture))) and not mixture.duplicated(["source", "doc_id"]).any()
+    for source, own in mixture.groupby("source"):
+        # A source is furthest ahead just after each of its slots, and furthest behind just before or at the end.
+        slots, had = own["slot"].to_numpy(), np.arange(len(own) + 1)
+        assert (had[1:] * total - weights[source] * (slots + 1) < total).all()
+        assert (weights[source] * np.append(slots, len(mixture)) - had * total < total).all()
 
 
 def test_blocks_and_epochs(spark):
