@@ -1,13 +1,14 @@
 """The main text of web pages, by clustering smoothed text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Lines with much text per tag form the content regions. The division that holds most of them is the article, and it
-is then taken whole, so that its headings, lists and short paragraphs are not lost for their low ratios.
+Lines with much text per tag form the content regions. The division that holds most of them is the article, with the
+divisions beside it into which its text runs on. They are taken whole, so that headings, lists and short paragraphs
+are not lost for their low ratios.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import compress, pairwise, takewhile
 from typing import NamedTuple
@@ -42,6 +43,8 @@ _PREFERENCE = 4
 _HEAD_START = 0.4
 # A class of division that holds less than this share of an article's text is an insert, not its paragraphs.
 _INSERT_SHARE = 0.2
+# A first line with this share of its text in links is the start of a menu or the signature of a reply.
+_SIGNATURE_LINKS = 0.25
 
 
 class Block(NamedTuple):
@@ -163,7 +166,7 @@ def _article(page: Page, blocks: list[Block], dense: list[bool]) -> list[Block]:
 
 
 def _main_divisions(page: Page, blocks: list[Block], dense: list[bool]) -> set[Element]:
-    """The division with most dense text, and its siblings of the same style into which the article continues."""
+    """The division with most dense text, and those beside it into which the article continues."""
     division, votes = _enclosing_divisions(page), Counter()
     for block in compress(blocks, dense):
         votes[division[block.element]] += len(block.text) * (1 - block.link_share)
@@ -173,12 +176,60 @@ def _main_divisions(page: Page, blocks: list[Block], dense: list[bool]) -> set[E
     greatest = max(weights.values())
     best = next(own for own, weight in weights.items() if weight >= greatest * (_HEAD_START if own.lines > 1 else 1))
     siblings = [element for element in votes if element.parent is best.parent and _style(element) == _style(best)]
+    found = {best, *_continuations(page, blocks, dense, best, best in headed)}
     if best.tag == "section" or (best.style_class and best.tag != "article"):
-        return set(siblings)
-    # Without a class to go by, only a long continuation that has no heading of its own is trusted.
+        return found.union(siblings)
+    # Further off and without a class to go by, only a long continuation that has no heading of its own is trusted.
     titled = {division[block.element] for block in blocks if block.element.tag in HEADINGS}
     following = siblings[siblings.index(best) + 1 :]
-    return {best, *takewhile(lambda element: element not in titled and 2 * votes[element] >= votes[best], following)}
+    return found.union(takewhile(lambda other: other not in titled and 2 * votes[other] >= votes[best], following))
+
+
+def _continuations(page: Page, blocks: list[Block], dense: list[bool], main: Element, headed: bool) -> list[Element]:
+    """The siblings of the main division, or of its wrapper, that carry its text on, back to the headline."""
+    while main.tag in ("div", "section") and main.parent.lines == main.lines:
+        main = main.parent
+    # A declared article ends where its markup says, and the siblings of a table cell are other columns.
+    if main.parent is None or main.tag in (*_MAIN_TAGS, "td"):
+        return []
+    holder, parts = {}, defaultdict(list)
+    for element in page.elements:
+        holder[element] = element if element.parent is main.parent else holder.get(element.parent)
+    for block in blocks:
+        if block.text and holder[block.element]:
+            parts[holder[block.element]].append(block)
+    selected = {holder[block.element] for block in compress(blocks, dense)}
+    longest = max(len(block.text) for block in parts[main])
+
+    def is_foreign(sibling: Element) -> bool:
+        lines, opening = parts[sibling], parts[sibling][0]
+        if 2 * sum(line.link_share > _MOSTLY_LINKS for line in lines) > len(lines):
+            return True
+        if opening.element.tag in HEADINGS:
+            return False
+        if opening.element.tag != "p" and opening.link_share >= _SIGNATURE_LINKS:
+            return True
+        # Unsigned replies show only by another style together with paragraphs of quite another length.
+        return _style(sibling) != _style(main) and all(len(line.text) > 2 * longest for line in lines)
+
+    def is_running_text(sibling: Element) -> bool:
+        # Smoothing can pull a lone paragraph beside a menu out of the dense cluster, so its length counts too.
+        lines = parts[sibling]
+        lengths = (len(line.text) * (1 - line.link_share) for line in lines if line.element.tag in TEXT_BLOCKS)
+        return (sibling in selected and len(lines) > 1) or max(lengths, default=0) >= _INSERT_SHARE * longest
+
+    def run_on(siblings: Iterable[Element]) -> list[Element]:
+        run = [*takewhile(lambda sibling: not is_foreign(sibling), siblings)]
+        while run and not is_running_text(run[-1]):
+            run.pop()
+        return [sibling for sibling in run if is_running_text(sibling) or sibling.tag in TEXT_BLOCKS]
+
+    order = [*parts]
+    place = order.index(main)
+    headlines = [at for at, lines in enumerate(parts.values()) if any(_is_headline(line, page) for line in lines)]
+    start = place if headed else max((at for at in headlines if at <= place), default=0)
+    end = min((at for at in headlines if at > place), default=len(order))
+    return run_on(reversed(order[start:place])) + run_on(order[place + 1 : end])
 
 
 def _enclosing_divisions(page: Page) -> dict[Element, Element]:

@@ -55,6 +55,32 @@ def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == ARTICLE
 
 
+SPLIT_LAYOUTS = {
+    "subheading": "<div><h1>Title</h1><p>{0}<p>{1}</div><div><h2>Part</h2><p>{2}<p>{3}</div>",
+    "other class": '<div class="a"><h1>Title</h1><p>{0}<p>{1}</div><div class="b"><p>{2}<p>{3}</div>',
+    "short end": "<div><h1>Title</h1><p>{0}<p>{1}<p>{2}</div><div><p>{3}</div>",
+    "short start": '<div class="a"><p>{0}</div><div class="b"><h2>Part</h2><p>{1}<p>{2}<p>{3}</div>',
+    "heading between": '<div><h1>Title</h1><p>{0}<p>{1}</div><h2>Part</h2><div class="b"><p>{2}<p>{3}</div>',
+    "advert between": '<div><h1>Title</h1><p>{0}<p>{1}</div><div class="ad">Buy</div><div class="b"><p>{2}<p>{3}</div>',
+    "wrapped": "<div><div><h1>Title</h1><p>{0}<p>{1}</div></div><div><div><h2>Part</h2><p>{2}<p>{3}</div></div>",
+}
+ENDINGS = {
+    "nothing": "",
+    "comments": f'<div class="comments"><p>{OTHER}<p>{OTHER}</div>',
+    "signed replies": REPLIES,
+    "menu": f"<div>{MENU}<p>{OTHER}</div>",
+    "notice": "<div class=n><p>(c) us</div>",
+}
+
+
+@pytest.mark.parametrize("ending", ENDINGS.values(), ids=ENDINGS)
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS.values(), ids=SPLIT_LAYOUTS)
+def test_an_article_split_over_divisions_is_found_whole_and_alone(layout, ending):
+    article = layout.format(*(prose(seed, 60) for seed in range(11, 15)))
+    lines = [line for line in re.split("<[^>]*>", article) if line not in ("", "Buy")]
+    assert main_text(f"<div>{MENU}</div>{article}{ending}") == "\n".join(lines)
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p>\n a&amp;b &lt;p&gt;\t&#233;&#x20AC; <b>bo</b>ld <a href=x>link</a> in a sentence."
     page += "<ul><li>x<li>y</ul>"
