@@ -20,6 +20,11 @@ UNDETERMINED = "und"
 NGRAM_BYTES = (3, 5)
 MAX_LANGUAGES = 512
 _PROBES = 3
+_BITS_PER_NGRAM = 8
+_MIN_FILTER_BITS = 20
+# All probes of an n-gram fall in one segment of a filter, so that segments can be filled apart.
+_SEGMENT_BITS = 14
+_MAX_FILTER_BITS = 64 - (_PROBES - 1) * _SEGMENT_BITS
 
 
 @dataclass(frozen=True)
@@ -62,19 +67,18 @@ def train_language_filters(
     docs: DataFrame,
     language_column: str = "lang",
     text_column: str = "text",
-    filter_bits: int = 20,
-    min_share: float = 5e-6,
+    filter_bits: int | None = None,
     min_relative_share: float = 0.2,
 ) -> LanguageFilters:
     """Count the n-grams of all labelled texts, and put each language's typical ones in its filter.
 
-    An n-gram is typical if it makes up ``min_share`` of the language's n-grams, which bounds a filter's load by
-    ``1 / min_share``, and if that share is ``min_relative_share`` of its greatest share in any language, which
-    keeps quotations and wrong labels out. A filter has ``2 ** filter_bits`` bits. Null languages and texts teach
-    nothing; repeated rows count again.
+    An n-gram is typical, however rare, if its share of the language's n-grams is ``min_relative_share`` of its
+    greatest share in any language, which keeps quotations and wrong labels out. A filter has ``2 ** filter_bits``
+    bits, by default enough for the language with most distinct n-grams; the filters must fit in memory. Null
+    languages and texts teach nothing; repeated rows count again.
     """
-    if not 3 <= filter_bits <= 64 // _PROBES:
-        raise ValueError(f"filter_bits must be from 3 to {64 // _PROBES}")
+    if filter_bits is not None and not 3 <= filter_bits <= _MAX_FILTER_BITS:
+        raise ValueError(f"filter_bits must be from 3 to {_MAX_FILTER_BITS}")
     labelled = docs.select(F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text"))
     counts = stage(
         labelled.dropna()
@@ -82,32 +86,39 @@ def train_language_filters(
         .groupBy("language", "ngram")
         .agg(F.sum("count").alias("count"))
     )
-    totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
+    totals = counts.groupBy("language").agg(F.sum("count").alias("total"), F.count("*").alias("distinct"))
     ranked = totals.orderBy(F.desc("total"), "language").limit(MAX_LANGUAGES + 1).toArrow()
     if len(ranked) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")
+    languages = tuple(ranked["language"].to_pylist())
+    if filter_bits is None:
+        needed = _BITS_PER_NGRAM * max(ranked["distinct"].to_pylist(), default=1)
+        filter_bits = max(_MIN_FILTER_BITS, (needed - 1).bit_length())
+    segment_rows, width = 1 << min(filter_bits, _SEGMENT_BITS), (len(languages) + 7) // 8
+
+    def segment_of(ngrams: pa.Array) -> pa.Array:
+        return pa.array(_segments(mix(ngrams.to_numpy().view(np.uint64)), filter_bits))
 
     def fill(ngrams: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << filter_bits, bool)
+        bits = np.zeros((segment_rows, 8 * width), bool)
         for rows in _probes(ngrams["ngram"].to_numpy().view(np.uint64), filter_bits):
-            bits[rows] = True
-        return pa.table({"language": ngrams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+            bits[rows % segment_rows, ngrams["number"].to_numpy()] = True
+        return pa.table({"segment": ngrams["segment"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    filters = (
-        counts.join(F.broadcast(docs.sparkSession.createDataFrame(ranked)), "language")
+    numbered = docs.sparkSession.createDataFrame(ranked.append_column("number", pa.array(np.arange(len(ranked)))))
+    segments = (
+        counts.join(F.broadcast(numbered), "language")
         .withColumn("share", F.col("count") / F.col("total"))
         .withColumn("greatest", F.max("share").over(Window.partitionBy("ngram")))
-        .where(F.col("share") >= F.greatest(F.lit(min_share), min_relative_share * F.col("greatest")))
-        .select("language", "ngram")
-        .groupBy("language")
-        .applyInArrow(fill, "language STRING, bits BINARY")
+        .where(F.col("share") >= min_relative_share * F.col("greatest"))
+        .select(F.arrow_udf(segment_of, "bigint")("ngram").alias("segment"), "number", "ngram")
+        .groupBy("segment")
+        .applyInArrow(fill, "segment BIGINT, bits BINARY")
     )
-    languages = tuple(ranked["language"].to_pylist())
-    masks = np.zeros((1 << filter_bits, (len(languages) + 7) // 8), np.uint8)
-    for language, bits in filters.collect():
-        byte, bit = divmod(languages.index(language), 8)
-        masks[:, byte] |= np.unpackbits(np.frombuffer(bits, np.uint8)) << bit
-    return LanguageFilters(languages, masks)
+    masks = np.zeros(((1 << filter_bits) // segment_rows, segment_rows * width), np.uint8)
+    for segment, bits in segments.collect():
+        masks[segment] = np.frombuffer(bits, np.uint8)
+    return LanguageFilters(languages, masks.reshape(1 << filter_bits, width))
 
 
 def corrected_shares(texts: pa.Array, masks: np.ndarray, false_positive_rates: np.ndarray) -> np.ndarray:
@@ -158,9 +169,14 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _probes(ngrams: np.ndarray, filter_bits: int) -> Iterator[np.ndarray]:
-    hashes = mix(ngrams).view(np.int64)
+    hashes, bits = mix(ngrams), min(filter_bits, _SEGMENT_BITS)
+    first_rows = _segments(hashes, filter_bits) << bits
     for probe in range(_PROBES):
-        yield (hashes >> probe * filter_bits) & ((1 << filter_bits) - 1)
+        yield first_rows | (hashes.view(np.int64) >> probe * bits) & ((1 << bits) - 1)
+
+
+def _segments(hashes: np.ndarray, filter_bits: int) -> np.ndarray:
+    return (hashes >> _PROBES * _SEGMENT_BITS).view(np.int64) & ((1 << max(filter_bits - _SEGMENT_BITS, 0)) - 1)
 
 
 def _bit(masks: np.ndarray, language: int) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,20 @@ def test_hits_by_chance_in_an_overfull_filter_are_discounted(labelled):
     assert corrected_shares(foreign, filters.masks, chance).max() < 0.12
 
 
+def test_a_word_seen_once_in_much_text_still_tells_its_language(spark):
+    rows = [("larger", sample("abc", 0, 60_000)), ("smaller", sample("def", 0, 50_000) + " quizzy")]
+    filters = train_language_filters(frame(spark, "lang STRING, text STRING", rows))
+    assert tuples(filters.identify(documents(spark, ["quizzy"])), "lang_pred", "score") == [("smaller", 1)]
+
+
+def test_filters_grow_to_hold_every_distinct_ngram(spark):
+    text = sample(string.ascii_lowercase, 0, 200_000)
+    filters = train_language_filters(frame(spark, "lang STRING, text STRING", [("varied", text)]))
+    chance = filters.false_positive_rates()
+    assert len(filters.masks) > 1 << 20 and chance.max() < 0.04
+    assert corrected_shares(pa.array([text]), filters.masks, chance).tolist() == [[1]]
+
+
 def test_empty_tables(spark, labelled):
     filters, docs = train_language_filters(labelled.limit(0)), documents(spark, [(1, "abc"), (1, "abc")])
     assert tuples(filters.identify(docs), "lang_pred", "score") == [("und", 0)] * 2
