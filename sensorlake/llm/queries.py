@@ -83,9 +83,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability under a backoff model of all documents outside the second fold."""
+    """Each document's log10 probability under a trigram backoff model of all documents outside the second fold."""
     docs = read_table(spark, sf_dir, "documents")
-    model = train_katz_model(docs.where(~held_out(1)))
+    model = train_katz_model(docs.where(~held_out(1)), order=3)
     trained = F.lit(model.discounts.tokens).cast("bigint").alias("train_tokens")
     columns = ["doc_id", held_out(1).alias("held_out"), "n_tokens", "n_known", trained, "base_score", "score"]
     return model.score(docs).select(*columns)

@@ -101,6 +101,16 @@ def test_a_very_long_text_is_scored_whole_by_a_small_model(spark):
     assert scores[2]["score"] == pytest.approx(scores[0]["score"] + 600_000 * step)
 
 
+def test_query_scores_each_word_by_the_two_before_it(spark, tmp_path):
+    docs = documents(spark, zipf_texts(4, 60))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    training = [text for _, text in tuples(docs.where(~queries.held_out(1)), "doc_id", "text")]
+    textbook = TextbookKatz(training, 3)
+    expected = {doc_id: textbook.score(text) for doc_id, text in tuples(docs, "doc_id", "text")}
+    scores = dict(tuples(queries.language_model_scores(spark, str(tmp_path)), "doc_id", "score"))
+    assert scores == pytest.approx(expected, rel=1e-9)
+
+
 def test_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, sample_folder):
     tokens = {doc_id: tokens_of(row["text"]) for doc_id, row in sample_rows(sample_folder).items()}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 5 == 1}
