@@ -3,13 +3,17 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm import queries
 from sensorlake.llm.language_model import FALLBACK_DISCOUNT, RESERVE, KatzModel, good_turing, train_katz_model
-from tests.llm.support import WORDS, by_id, documents, sample_rows
+from sensorlake.llm.ngram_tables import as_cells, unpack_gaps
+from sensorlake.sources.workspace import shared_folder
+from tests.llm.support import WORDS, by_id, documents, prose, sample_rows
 from tests.support import records, tuples
 
 END = None
@@ -94,6 +98,21 @@ def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
     assert tuples(KatzModel.load(spark, str(tmp_path)).score(docs)) == tuples(model.score(docs))
 
 
+def test_training_leaves_under_ten_bytes_per_ngram_on_disk(spark):
+    texts, shared = [prose(seed, 1000) for seed in range(100)], Path(shared_folder(spark))
+    tokens = [[END, *tokens_of(text)] for text in texts]
+    ngrams = {tuple(own[at : at + size]) for own in tokens for size in (1, 2, 3) for at in range(len(own))}
+    before = set(shared.rglob("*.parquet"))
+    train_katz_model(documents(spark, texts), order=3)
+    assert sum(path.stat().st_size for path in set(shared.rglob("*.parquet")) - before) < 10 * len(ngrams)
+
+
+def test_keys_are_restored_from_their_gaps():
+    keys, bounds = [0, 2**64 - 1, 5, 5, 2**63, 1], [0, 0, 2, 2, 5, 6, 6]
+    restored = unpack_gaps(as_cells(np.array(keys, np.uint64), np.array(bounds)))
+    assert [values.tolist() for values in restored] == [keys, bounds]
+
+
 def test_a_very_long_text_is_scored_whole_by_a_small_model(spark):
     model = train_katz_model(documents(spark, ["a b a b"]))
     scores = by_id(model.score(documents(spark, ["a b " * times for times in (1, 2, 600_001)])))
