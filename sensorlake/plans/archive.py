@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import as_utc, epoch_micros, from_epoch_micros, utc_date
 from sensorlake.rules import MEASURE_COLUMNS
-from sensorlake.sources.store import ConcurrentChange, Dates, Progress, StoredTable
+from sensorlake.sources.store import ConcurrentChange, Dates, Progress, StoredTable, Version
 
 ARCHIVE_COLUMNS = ("reading_id", "station_id", "stored_at", "event_time", *MEASURE_COLUMNS)
 RETENTION_DAYS = 30
+# About so many rows of one station and time are too many to send to one task before their copies are combined.
+FLOOD_ROWS = 100_000
 
 _EXPIRED_BEFORE = "expired_before"
+_ROWS_PER_TASK = 500_000
+_DRAWS_PER_FLOOD = 100
 
 logger = logging.getLogger(__name__)
 
@@ -131,7 +135,25 @@ def compact_archive(archive: StoredTable, since: datetime | None = None) -> int:
 
 def _compact_dates(archive: StoredTable, dates: Dates) -> int:
     base, kept = archive.version(), Observation()
-    rows = archive.read(base, dates)
-    held = rows.count()
-    archive.replace(with_event_date(without_copies(rows)).observe(kept, F.count("*").alias("rows")), dates, base)
+    held = archive.read(base, dates).count()
+    compacted = _compacted_by_date(archive, base, dates, held).observe(kept, F.count("*").alias("rows"))
+    in_order = compacted.sortWithinPartitions("event_date", "station_id", "event_time")
+    archive.replace(in_order, dates, base, arranged=True)
     return held - kept.get["rows"]
+
+
+def _compacted_by_date(archive: StoredTable, base: Version, dates: Dates, held: int) -> DataFrame:
+    """All the ``held`` rows of some dates without copies, in partitions of few dates each.
+
+    One shuffle into ranges of time brings together both the copies and the dates. A date with a flood takes two, so
+    that the flood shrinks first. The sample that finds those dates only chooses the way, and never changes the rows.
+    """
+    drawn = archive.read(base, dates).sample(_DRAWS_PER_FLOOD / FLOOD_ROWS, seed=0)
+    moments = drawn.groupBy("event_date", "station_id", "event_time").count()
+    flooded = archive.dates_in(moments.where(F.col("count") >= _DRAWS_PER_FLOOD))
+    calm = archive.read(base, set(dates) - flooded)
+    ranges = calm.repartitionByRange(held // _ROWS_PER_TASK + 1, "event_time", "station_id")
+    compacted = with_event_date(without_copies(ranges))
+    if not flooded:
+        return compacted
+    return compacted.union(with_event_date(without_copies(archive.read(base, flooded))).hint("rebalance", "event_date"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,8 @@ from sensorlake.functions.values import is_finite
 from sensorlake.plans.archive import copies_in, readings_between, with_event_date
 from sensorlake.plans.indices import MEAN_COLUMNS, window_indices, window_means, window_totals
 from sensorlake.rules import FIVE_MINUTES, MEASURE_COLUMNS, ONE_HOUR, POLLUTANTS, WEATHER_MEANS, Period, Rules
-from sensorlake.sources.store import Progress, StoredTable
-from sensorlake.sources.workspace import materialize, materialize_counted, working_folder
+from sensorlake.sources.store import Dates, Progress, StoredTable
+from sensorlake.sources.workspace import materialize, working_folder
 
 WINDOW_KEYS = ("station_id", "window_start")
 
@@ -103,19 +103,22 @@ def start_history(store: StoredTable, history: DataFrame) -> None:
     store.replace(_with_window_date(hours.withColumn("merge_action", F.lit("kept"))))
 
 
-def merge_into_history(store: StoredTable, archive: DataFrame, rules: Rules) -> bool:
+def merge_into_history(store: StoredTable, archive: DataFrame, rules: Rules, stable: bool = False) -> bool:
     """Add the readings that the hourly store has not had yet, and return whether there were any.
 
     A ledger beside the store lists the merged readings, so the job can be pointed at the whole archive every night,
     whenever and however often they were archived. The ledger is written first, under the number of the merge, and
     counts only once the store has reached that number; the entries of an attempt that stopped between are replaced.
+
+    The new readings are first copied aside, unless the archive is ``stable``: the same whenever it is read, as files
+    and a version of a stored table are.
     """
     base, ledger = store.version(), _ledger(store)
     merge = Progress(_MERGES, base.progress.get(_MERGES, 0) + 1)
     number = F.lit(merge.position).alias("merge_no")
     with working_folder(store.spark) as folder:
-        fresh, count = materialize_counted(_unmerged(archive, merged_readings(store)), folder)
-        if not count:
+        fresh = _fresh_readings(store, archive, stable, folder)
+        if fresh.isEmpty():
             return False
         entries = with_event_date(fresh).select("*", number).select(*StructType.fromDDL(_LEDGER).names)
         if not ledger.append(entries, merge):
@@ -138,21 +141,42 @@ def _ledger(store: StoredTable) -> StoredTable:
     return ledger
 
 
-def _unmerged(archive: DataFrame, merged: DataFrame) -> DataFrame:
+def _fresh_readings(store: StoredTable, archive: DataFrame, stable: bool, folder: str) -> DataFrame:
+    """The readings to merge, with their ``content``. Dates of which the ledger knows nothing need no join."""
+    rows = archive.withColumn("copy_count", copies_in(archive))
+    rows = rows.select("reading_id", "station_id", "event_time", *MEASURE_COLUMNS, "copy_count")
+    dates = _ledger(store).version().dates()
+    dates = dates and dates & {day for (day,) in rows.select(utc_date("event_time")).distinct().collect()}
+    merged = merged_readings(store).where(_is_among(F.col("event_date"), dates))
+    is_known = _is_among(utc_date("event_time"), dates)
+    fresh = rows.where(~is_known)
+    if dates:
+        late = _unmerged(rows.where(is_known), merged)
+        fresh = fresh.unionByName(materialize(late, folder) if stable else late)
+    return (fresh if stable else materialize(fresh, folder)).withColumn("content", _content())
+
+
+def _is_among(day: Column, dates: Dates) -> Column:
+    return F.when(day.isNull(), None in dates).otherwise(day.isin([own.isoformat() for own in dates if own]))
+
+
+def _content() -> Column:
+    return F.xxhash64("station_id", *MEASURE_COLUMNS, *map(F.isnull, MEASURE_COLUMNS))
+
+
+def _unmerged(rows: DataFrame, merged: DataFrame) -> DataFrame:
     """The rows of an archive that stand for readings that are not in the ledger, with their number as ``copy_count``.
 
     A reading is known by its id. Compaction forgets the ids of copies, so those are counted by their content.
     """
-    copies, same_content = F.col("copy_count"), ["content", "micros"]
-    content = F.xxhash64("station_id", *MEASURE_COLUMNS, *map(F.isnull, MEASURE_COLUMNS))
-    micros = F.coalesce(F.unix_micros("event_time"), F.lit(0))
-    rows = archive.withColumns({"content": content, "micros": micros, "copy_count": copies_in(archive)})
-    dates = [day.isoformat() for (day,) in archive.select(utc_date("event_time")).dropna().distinct().collect()]
-    merged = merged.where(F.isnull("event_date") | F.col("event_date").isin(dates)).withColumn("micros", micros)
-    single = rows.where(copies == 1).join(merged, ["reading_id", *same_content], "left_anti")
-    known = merged.groupBy(*same_content).agg(F.sum(copies).alias("known"))
-    folded = rows.where(copies > 1).join(known, same_content, "left").fillna(0, ["known"])
-    return single.unionByName(folded.withColumn("copy_count", copies - F.col("known")).where(copies > 0).drop("known"))
+    copies, micros = F.col("copy_count"), F.coalesce(F.unix_micros("event_time"), F.lit(0))
+    entries = merged.select("reading_id", "content", micros, copies).toDF("merged_id", "content", "micros", "known")
+    # As expressions in the condition, the keys of the rows do not travel through the shuffle beside them.
+    alike = (_content() == F.col("content")) & (micros == F.col("micros"))
+    single = rows.where(copies == 1).join(entries, alike & (F.col("reading_id") == F.col("merged_id")), "left_anti")
+    known = entries.groupBy("content", "micros").agg(F.sum("known").alias("known"))
+    folded = rows.where(copies > 1).join(known, alike, "left").fillna(0, ["known"])
+    return single.union(folded.withColumn("copy_count", copies - F.col("known")).where(copies > 0).select(rows.columns))
 
 
 def _merged_hours(stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -45,9 +45,26 @@ def run_night(
         due = with_event_date(incoming.where(F.col("stored_at") <= as_utc(as_of)))
         archive.create(due.schema)
         taken = archive.read().select("reading_id").union(merged_readings(hourly).select("reading_id"))
-        archive.append(due.join(taken, "reading_id", "left_anti"))
-    merge_into_history(hourly, archive.read(), rules)
+        archive.append(_untaken(due, taken))
+    merge_into_history(hourly, archive.read(), rules, stable=True)
     copies, expired = compact_archive(archive), apply_retention(archive, as_of, days)
     report = NightReport(copies, expired, archive.purge() + hourly.purge() if free_space else 0)
     logger.info("the night of %s deleted %d copies and %d expired rows, and freed %d folders", as_of, *report)
     return report
+
+
+def _untaken(due: DataFrame, taken: DataFrame) -> DataFrame:
+    """The readings whose id is not among those taken.
+
+    Ids alone tell in which span of ``stored_at`` taken and new readings mingle. Whole rows are joined only there.
+    """
+    stamp, is_new = F.unix_micros(F.col("stored_at").cast("timestamp")), F.isnull("is_taken")
+    marks = taken.distinct().withColumn("is_taken", F.lit(True))
+    marked = due.select("reading_id", "stored_at").join(marks, "reading_id", "left")
+    first_new, last_taken = marked.agg(F.min(F.when(is_new, stamp)), F.max(F.when(~is_new, stamp))).first()
+    if first_new is None:
+        return due.limit(0)
+    if last_taken is None or last_taken < first_new:
+        return due.where(stamp >= first_new)
+    mingled = due.where(stamp.between(first_new, last_taken)).join(taken, "reading_id", "left_anti")
+    return due.where(stamp > last_taken).unionByName(mingled)

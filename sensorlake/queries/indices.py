@@ -92,5 +92,5 @@ def merge_readings_into_history(spark: SparkSession, folder: str) -> DataFrame:
     catalog = Catalog(spark, folder)
     store = stores.window_store(spark, new_run_folder(spark, "hourly_means"))
     stores.start_history(store, catalog.table("hourly_history"))
-    stores.merge_into_history(store, catalog.table("raw_readings"), catalog.rules())
+    stores.merge_into_history(store, catalog.table("raw_readings"), catalog.rules(), stable=True)
     return store.read().select(*stores.WINDOW_KEYS, "merge_action", *indices.POLLUTANT_COLUMNS)

@@ -1,6 +1,7 @@
 """The nightly jobs can be repeated and interrupted."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorlake.plans import archive, dashboards, quality, snapshot, stores
@@ -9,7 +10,7 @@ from sensorlake.plans.upkeep import run_night
 from sensorlake.rules import MEASURE_COLUMNS, STANDARD_RULES
 from sensorlake.sources.folders import Folder
 from sensorlake.sources.store import StoredTable
-from tests.support import NAN, at, frame, tuples
+from tests.support import NAN, at, frame, physical_plan, tuples
 
 
 def readings(spark, *rows):
@@ -155,6 +156,36 @@ def test_a_night_can_stop_after_any_write_and_frees_space(spark, stored, windows
     assert tuples(on_disk, "reading_id", "copy_count") == [(1, 2), (3, 1)]
 
 
+def test_a_night_writes_new_readings_twice_with_one_shuffle_each(spark, stored, windows, monkeypatch):
+    def recording(writer, path, **options):
+        write(writer, path, **options)
+        if "pm2_5_ug_m3" in writer._df.columns and not spark.read.parquet(path).isEmpty():
+            exchanges.append(physical_plan(writer._df, "simple").count("Exchange"))
+
+    write, exchanges = DataFrameWriter.parquet, []
+    incoming = readings(spark, *[(at(), at(), 1.0), (at(days=2), at(days=2), 3.0)] * 2).drop("event_date")
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    for day in (1, 3):
+        assert run_night(stored, windows, STANDARD_RULES, at(days=day), incoming=incoming).copies == 1
+    assert exchanges == [1, 1, 1, 1]
+    assert tuples(windows.read(), "pm2_5_mean", "pm2_5_count") == [(1, 2), (3, 2)]
+
+
+def test_a_night_takes_readings_that_were_stored_among_those_taken_before(spark, stored, windows):
+    incoming = readings(spark, *((at(number), at(stamp), 1.0) for number, stamp in enumerate([0, 1, 2, 3, 3, 4])))
+    for rows in (incoming.where("reading_id IN (1, 3)"), incoming):
+        run_night(stored, windows, STANDARD_RULES, at(days=1), incoming=rows)
+    assert tuples(stored.read(), "reading_id", "copy_count") == [(number, 1) for number in range(6)]
+    assert tuples(windows.read(), "pm2_5_count") == [(6,)]
+
+
+def test_a_flooded_date_is_compacted_beside_a_calm_one(spark, stored, monkeypatch):
+    monkeypatch.setattr(archive, "FLOOD_ROWS", 100)
+    stored.append(readings(spark, *[(at(), at(), 1.0)] * 2, *[(at(days=1), at(), 1.0)] * 150, (None, at(), 1.0)))
+    assert archive.compact_archive(stored) == 150
+    assert tuples(stored.read(), "reading_id", "copy_count") == [(0, 2), (2, 150), (152, 1)]
+
+
 def test_a_later_snapshot_opens_no_old_date(spark, stored, windows, tmp_path):
     def add(station, time, value):
         rows = readings(spark, *[(time, time, value)] * 15).withColumn("station_id", F.lit(station).cast("bigint"))
